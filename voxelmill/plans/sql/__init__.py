@@ -1,0 +1,29 @@
+"""What the jobs compute, stated once more as plain DuckDB SQL over the input tables.
+
+The statements favour clarity over speed; the tests compare the jobs with them. Each file is one SELECT. A
+first line ``-- uses: a, b`` makes the results of other files available under their names.
+"""
+
+import re
+from importlib.resources import files
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """A self-contained statement: the named one, preceded by all that it uses."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        if part not in parts:
+            text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+            header = re.match(r"-- uses: (.*)", text)
+            for used in header[1].split(", ") if header else ():
+                include(used)
+            parts[part] = text
+
+    include(name)
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
