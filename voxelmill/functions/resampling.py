@@ -14,6 +14,12 @@ def gradients(image: np.ndarray) -> np.ndarray:
     return np.reshape(slopes, (3, -1))
 
 
+def curvatures(image: np.ndarray) -> np.ndarray:
+    """The second difference along x, y and z at every voxel. Beyond the grid the edge continues."""
+    bends = [np.diff(image, 2, axis, image.take([0], axis), image.take([-1], axis)) for axis in (2, 1, 0)]
+    return np.reshape(bends, (3, -1))
+
+
 def interpolate(images: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Trilinear values of a stack of images, each at its own points. Beyond the grid the edge continues."""
     count, nz, ny, nx = images.shape

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from voxelmill.functions.columns import derive, named
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
-from voxelmill.functions.resampling import gradients, grid_points, interpolate
+from voxelmill.functions.resampling import curvatures, gradients, grid_points, interpolate
 from voxelmill.operators.slabs import GRID
 from voxelmill.operators.timing import SliceOrder, slice_delays
 from voxelmill.protocol import HEAD_RADIUS_MM, MOTION_PARAMETERS, RUN_KEY, SLICE_ORDER, TASK_KEY
@@ -82,21 +82,23 @@ def _register_rigidly(images: np.ndarray, target: np.ndarray, voxel_mm: float) -
     """Gauss-Newton least squares for all volumes at once. A volume stops when a step no longer helps it."""
     points = grid_points(target.shape)
     centre = points.mean(axis=1, keepdims=True)
-    offsets, slopes, wanted = points - centre, gradients(target), target.ravel()
-    effects = np.vstack([np.cross(offsets, slopes, axis=0), slopes / voxel_mm, wanted])
-    solver = np.linalg.pinv(effects, rcond=1e-6)
+    offsets, slopes = points - centre, gradients(target)
+    # A change of brightness, and the blur that interpolation adds along each axis, must not pass for movement.
+    appearance = np.vstack([target.ravel(), curvatures(target)]).astype(float)
+    movement = np.vstack([np.cross(offsets, slopes, axis=0), slopes / voxel_mm])
+    solver = np.linalg.pinv(np.vstack([movement, appearance]), rcond=1e-6)
+    appearance_solver = np.linalg.pinv(appearance, rcond=1e-6)
     step_to_mm = np.repeat([HEAD_RADIUS_MM, 1], 3)
 
     def misfit(rows: np.ndarray) -> np.ndarray:
-        gain = rows @ wanted / (wanted @ wanted)
-        return np.sqrt(np.square(rows - gain[:, None] * wanted).mean(axis=1))
+        return np.sqrt(np.square(rows - rows @ appearance_solver @ appearance).mean(axis=1))
 
     aligned, poses = images.reshape(len(images), -1).copy(), np.zeros((len(images), 6))
     before = misfit(aligned)
     after, moving = before.copy(), np.arange(len(images))
     for _ in range(_MAX_ITERATIONS):
         solved = aligned[moving] @ solver
-        steps = solved[:, :6] / np.maximum(solved[:, 6:], 0.1)
+        steps = solved[:, :6] / np.maximum(solved[:, 6:7], 0.1)
         worthwhile = np.abs(steps) @ step_to_mm >= _SMALLEST_STEP_MM
         moving = moving[worthwhile]
         if not len(moving):
