@@ -92,11 +92,11 @@ def test_a_map_follows_its_brain_into_standard_space(spark, tmp_path):
     )
     assert [row.correlation > 0.99 for row in aligned.where("image = 't1'").collect()] == [True, True]
 
-    values = functional.ravel().tolist()
+    places, values = np.flatnonzero(functional).tolist(), functional[functional != 0].tolist()
     maps = spark.createDataFrame(
-        [(1, "GNG1", 14, 13, 12, 0, 30, [4], [value > 0 for value in values], [values], [values])],
-        "session_id bigint, run string, nx int, ny int, nz int, first_voxel int, dof int, contrast_nos array<int>,"
-        " fitted array<boolean>, cope array<array<double>>, varcope array<array<double>>",
+        [(1, "GNG1", 14, 13, 12, 30, [4], places, [values], [values])],
+        "session_id bigint, run string, nx int, ny int, nz int, dof int, contrast_nos array<int>,"
+        " places array<int>, cope array<array<double>>, varcope array<array<double>>",
     )
     (carried,) = registration.carry_maps(maps, aligned).collect()
     assert (carried.contrast_no, carried.nx, carried.ny, carried.nz) == (4, 16, 17, 15)

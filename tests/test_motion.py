@@ -9,13 +9,14 @@ from voxelmill.operators import motion as operators
 from voxelmill.plans import motion
 from voxelmill.sinks.store import Store
 
-SCHEMA = "session_id bigint, run string, t int, rx double, ry double, rz double, tx double, ty double, tz double"
+SCHEMA = "session_id int, run string, t int, " + ", ".join(f"{p} double" for p in brute_force.PARAMETERS)
 
 
 def test_displacements_by_hand(spark):
     points = [(0, 0, 0, 0, 0, 0), (0.01, 0, 0, 1, 0, 0), (0, 0, 0, 0, 0, -1), (0, 0, 0, 0, 0, 2)]
     rows = spark.createDataFrame([(1, "Rest", t, *map(float, point)) for t, point in enumerate(points)], SCHEMA)
-    series = operators.displacement(rows).join(operators.framewise_displacement(rows), "t").orderBy("t")
+    runs = operators.by_run(rows)
+    series = operators.displacement(runs).join(operators.framewise_displacement(runs), "t").orderBy("t")
     assert series.select("abs_disp", "rel_disp", "fd", "is_outlier").collect() == [
         (0, None, 0, False),
         (1.5, 1.5, 1.5, False),
@@ -26,7 +27,8 @@ def test_displacements_by_hand(spark):
 
 def test_no_displacement_is_measured_across_a_missing_volume(spark):
     rows = spark.createDataFrame([(1, "Rest", t, *[float(t)] * 6) for t in (0, 2, 3)], SCHEMA)
-    assert [row.fd for row in operators.framewise_displacement(rows).orderBy("t").collect()] == [0, None, 153]
+    series = operators.framewise_displacement(operators.by_run(rows))
+    assert [row.fd for row in series.orderBy("t").collect()] == [0, None, 153]
 
 
 def test_first_component(spark, study):

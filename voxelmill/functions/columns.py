@@ -17,7 +17,9 @@ def named(**expressions: str) -> list[Column]:
 
 def derive(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns given as ``name="expression"``."""
-    return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    columns = {name: f"`{name}`" for name in frame.columns}
+    columns |= {name: f"{expression} AS `{name}`" for name, expression in expressions.items()}
+    return frame.selectExpr(*columns.values())
 
 
 def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Joining tables that all grow with the study."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def merge_join(rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each of ``others`` to ``rows`` without ever broadcasting one.
+
+    Images and masks compress so well that their size on disk would tempt Spark to broadcast them. Tables
+    that were just grouped by the join key are also in place already, so merging them moves nothing.
+    """
+    for other in others:
+        rows = rows.join(other.hint("merge"), list(on), how)
+    return rows

@@ -2,10 +2,12 @@
 
 Spark does the partitioning, grouping and joining. A kernel only does the dense arithmetic on one bounded
 row, for which Spark's array functions would box every element. Arrays cross over in Arrow buffers:
-``array<T>`` is a vector, ``array<array<T>>`` a matrix and null is ``None``.
+``array<T>`` is a vector, ``array<array<T>>`` a matrix and null is ``None``. A ``binary`` column holds an
+array *packed* in numpy's ``.npy`` format, which Spark moves and stores without touching its elements.
 """
 
 import inspect
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
@@ -74,7 +76,9 @@ def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield dict(zip(names, cells))
 
 
-def _to_cells(column: pa.Array) -> list:
+def _to_cells(column: pa.Array) -> Iterable:
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        return (np.load(io.BytesIO(cell.as_py())) if cell.is_valid else None for cell in column)
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     bounds, values = column.offsets.to_numpy(), column.values
@@ -107,6 +111,8 @@ def _to_batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _to_column(cells: Sequence, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_binary(kind):
+        return pa.array([None if cell is None else _pack(cell) for cell in cells], kind)
     if not pa.types.is_list(kind):
         return pa.array([cell.item() if isinstance(cell, np.generic) else cell for cell in cells], kind)
     present = [np.asarray(cell) for cell in cells if cell is not None]
@@ -122,5 +128,11 @@ def _to_column(cells: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(_offsets(lengths), values, kind, mask=pa.array([cell is None for cell in cells]))
 
 
+def _pack(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
 def _offsets(lengths: Sequence[int]) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), pa.int32())

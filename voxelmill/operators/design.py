@@ -3,17 +3,25 @@
 An event is expanded to just the volumes it touches, so no range join is needed.
 """
 
+from functools import partial
 from math import exp, factorial
 
+import numpy as np
 from pyspark.sql import DataFrame
-
-from voxelmill.functions.arrays import indices
-from voxelmill.functions.columns import derive, derive_once, literal, named
-from voxelmill.operators.events import CONDITION_KEY, expected_variables
+from pyspark.sql import functions as F
+
+from voxelmill.functions.arrays import collect_ordered
+from voxelmill.functions.columns import derive, derive_once, named
+from voxelmill.functions.joins import merge_join
+from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.labels import task_of
+from voxelmill.operators.events import CONDITION_KEY
 from voxelmill.protocol import RUN_KEY, TR_MS, VOLUME_KEY
 
 RESPONSE_SECONDS = 32
 
+_ONSET_MS = "bigint(rint(onset_s * 1000))"
+_END_MS = f"{_ONSET_MS} + bigint(rint(duration_s * 1000))"
 _OVERLAP_MS = f"least(end_ms, (t + 1L) * {TR_MS}) - greatest(start_ms, bigint(t) * {TR_MS})"
 
 
@@ -26,11 +34,10 @@ def response_kernel() -> list[float]:
 
 def _within_scan(events: DataFrame, runs: DataFrame) -> DataFrame:
     """The events of imaged runs, in whole milliseconds and cut to the time that was scanned."""
-    onset, duration = "bigint(rint(onset_s * 1000))", "bigint(rint(duration_s * 1000))"
     return derive(
-        events.join(runs, list(RUN_KEY)),
-        start_ms=f"greatest({onset}, 0)",
-        end_ms=f"least({onset} + {duration}, n_volumes * {TR_MS}L)",
+        merge_join(events, runs, on=RUN_KEY, how="inner"),
+        start_ms=f"greatest({_ONSET_MS}, 0)",
+        end_ms=f"least({_END_MS}, n_volumes * {TR_MS}L)",
     )
 
 
@@ -41,33 +48,58 @@ def volume_overlap(events: DataFrame, lengths: DataFrame) -> DataFrame:
     return overlaps.groupBy(*CONDITION_KEY, "t").agg(*named(n_events="count(*)", covered_ms=f"sum({_OVERLAP_MS})"))
 
 
-def task_columns(events: DataFrame, lengths: DataFrame, model_evs: DataFrame) -> DataFrame:
-    """One row per run in ``lengths`` and variable of its task's model.
+def task_designs(events: DataFrame, lengths: DataFrame, model_evs: DataFrame) -> DataFrame:
+    """One row per task run in ``lengths``, with the ``ev_names``, ``ev_nos`` and ``weights`` of its model.
 
-    ``coverage`` holds the share of each volume that the variable's events cover, and ``regressor`` that
-    series convolved with the response kernel. Both are all 0 for a variable without events.
+    Per variable, ``coverages`` holds the share of each volume that its events cover, and ``regressors``
+    that series convolved with the response kernel. Both are all 0 for a variable without events.
     """
-    per_volume = named(covered="map_from_entries(collect_list(struct(t, covered_ms)))")
-    covered = volume_overlap(events, lengths).groupBy(*CONDITION_KEY).agg(*per_volume)
-    variables = lengths.join(expected_variables(model_evs), "run").join(covered, list(CONDITION_KEY), "left")
-    share = f"coalesce(try_element_at(covered, t), 0) / {TR_MS}"
-    variables = derive_once(variables, coverage=f"transform({indices('n_volumes')}, t -> {share})")
-    response = " + ".join(
-        f"{literal(weight)} * coalesce(get(coverage, t - {lag}), 0D)" for lag, weight in enumerate(response_kernel())
+    listed = {"ev_names": "ev_name", "ev_nos": "ev_no", "weights": "weights"}
+    variables = model_evs.groupBy("task").agg(*named(**{k: collect_ordered(v, "ev_no") for k, v in listed.items()}))
+    timed = named(events=f"collect_list(struct(ev_name, {_ONSET_MS} AS start_ms, {_END_MS} AS end_ms))")
+    runs = derive(
+        merge_join(lengths, events.groupBy(*RUN_KEY).agg(*timed), on=RUN_KEY),
+        task=task_of(),
+        names="events.ev_name",
+        starts_ms="events.start_ms",
+        ends_ms="events.end_ms",
+    )
+    # One row per task of the protocol, whatever the size of the study.
+    runs = runs.join(F.broadcast(variables), "task")
+    returns = "coverages array<array<double>>, regressors array<array<double>>"
+    return map_rows(runs, partial(_convolve, kernel=response_kernel()), returns, keep=[*RUN_KEY, *listed])
+
+
+def _convolve(
+    n_volumes: int,
+    ev_names: np.ndarray,
+    names: np.ndarray | None,
+    starts_ms: np.ndarray | None,
+    ends_ms: np.ndarray | None,
+    *,
+    kernel: list[float],
+) -> dict:
+    coverages = np.zeros((len(ev_names), n_volumes))
+    if names is not None:
+        edges = TR_MS * np.arange(n_volumes + 1.0)
+        overlaps = np.minimum(ends_ms[:, None], edges[1:]) - np.maximum(starts_ms[:, None], edges[:-1])
+        coverages = (ev_names[:, None] == names) @ np.maximum(overlaps, 0) / TR_MS
+    return {"coverages": coverages, "regressors": np.array([np.convolve(row, kernel)[:n_volumes] for row in coverages])}
+
+
+def design_rows(designs: DataFrame, *extra: str) -> DataFrame:
+    """``task_designs`` as one row per variable and volume, plus any ``extra`` SQL columns."""
+    variables = designs.selectExpr("*", "posexplode(ev_names) AS (place, ev_name)")
+    volumes = variables.selectExpr("*", "posexplode(coverages[place]) AS (t, coverage)")
+    return volumes.selectExpr(
+        *CONDITION_KEY, "t", "ev_nos[place] AS ev_no", "coverage", "regressors[place][t] AS regressor", *extra
     )
-    variables = derive_once(variables, regressor=f"transform(coverage, (share, t) -> {response})")
-    return variables.select(*CONDITION_KEY, "ev_no", "weights", "coverage", "regressor")
-
-
-def design_rows(columns: DataFrame) -> DataFrame:
-    """``task_columns`` as one row per variable and volume."""
-    volumes = columns.selectExpr(*CONDITION_KEY, "ev_no", "regressor", "posexplode(coverage) AS (t, coverage)")
-    return volumes.selectExpr(*CONDITION_KEY, "t", "ev_no", "coverage", "regressor[t] AS regressor")
 
 
-def motion_correlation(design: DataFrame, fd: DataFrame) -> DataFrame:
-    """Correlate every variable in ``design_rows`` with framewise displacement; null if either is flat."""
-    pairs = design.join(fd.where("t > 0 AND fd IS NOT NULL"), list(VOLUME_KEY), "left")
+def motion_correlation(designs: DataFrame, fd: DataFrame) -> DataFrame:
+    """Correlate every variable of ``task_designs`` with framewise displacement; null if either is flat."""
+    movement = fd.groupBy(*RUN_KEY).agg(*named(steps=collect_ordered("if(t > 0, fd, NULL)", "t")))
+    pairs = design_rows(merge_join(designs, movement, on=RUN_KEY), "get(steps, t) AS fd")
     pairs = derive(pairs, paired="if(fd IS NULL, NULL, regressor)")
     correlation = """
         CASE WHEN count(fd) >= 3 AND least(max(fd) - min(fd), max(paired) - min(paired)) >= 1e-9

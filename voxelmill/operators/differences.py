@@ -64,7 +64,7 @@ def volume_differences(slices: DataFrame) -> DataFrame:
 
 def difference_images(slabs: DataFrame) -> DataFrame:
     """Slabs whose ``series`` holds the squared difference of every pair of neighbouring volumes."""
-    return map_rows(slabs, _squared_steps, "series array<array<float>>", keep=PLACEMENT)
+    return map_rows(slabs, _squared_steps, "series binary", keep=PLACEMENT)
 
 
 def _squared_steps(series: np.ndarray) -> dict | None:

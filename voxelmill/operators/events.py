@@ -13,7 +13,7 @@ from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, literal, literals, lookup, named, over, struct
 from voxelmill.functions.labels import folder_of, task_of
 from voxelmill.functions.text import join_lines
-from voxelmill.operators.trials import in_run, scanned_trials, trigger
+from voxelmill.operators.trials import SHOWS_FILLER, in_run, scanned_trials, trigger
 from voxelmill.protocol import RUN_KEY, TASK_RUNS
 from voxelmill.sources.schemas import FILLERS
 
@@ -141,19 +141,20 @@ def _recall_rules(combined: str = "sum", by_response: bool = False) -> list[str]
 
 
 def _filler_rules() -> list[str]:
-    rules = []
-    for name in FILLERS:
-        shown_at, shown_ms = f"{name}_simpson_onset_time", f"{name}_simpson_onset_to_onset_time"
-        mark = _mark(literal(FILLER), shown_at, shown_ms, filler=literal(name))
-        rules.append(_rule(f"{shown_at} > 0 AND NOT startswith(run, 'GNG')", mark))
-    return rules
+    marks = ", ".join(
+        _mark(literal(FILLER), f"{name}_simpson_onset_time", f"{name}_simpson_onset_to_onset_time", filler=literal(name))
+        for name in FILLERS
+    )
+    shown = f"filter(array({marks}), mark -> mark.clock_ms > 0)"
+    return [f"if({SHOWS_FILLER} AND NOT startswith(run, 'GNG'), {shown}, array())"]
 
 
 def _marks(trials: DataFrame, rules: Sequence[str], zero: str, keep: Sequence[str] = ()) -> DataFrame:
     """The distinct marks of a log; ``at_ms`` is their time since the line's own trigger."""
-    marks = scanned_trials(trials).selectExpr(
-        *RUN_KEY, "line_no", *keep, f"{trigger(zero)} AS zero_ms", f"inline(concat({', '.join(rules)}))"
-    )
+    line = [*RUN_KEY, "line_no", *keep]
+    lines = scanned_trials(trials).selectExpr(*line, f"{trigger(zero)} AS zero_ms", f"concat({', '.join(rules)}) AS marks")
+    # A plain inline would make Spark evaluate the rules once more, to filter out lines without marks.
+    marks = lines.selectExpr(*line, "zero_ms", "inline_outer(marks)").where("edge IS NOT NULL")
     return derive(marks.distinct(), at_ms="clock_ms - zero_ms")
 
 
@@ -162,7 +163,7 @@ def _events(trials: DataFrame, rules: Sequence[str], zero: str) -> DataFrame:
     # The pooled list of missed go trials is ordered by its onsets as text, so 100.5 comes before 20.1.
     as_text = f"CASE WHEN ev_name = '{ALL_MISSED}' THEN string(at_ms * 0.001) END"
     order = f"{as_text} NULLS LAST, line_no, clock_ms, filler"
-    marks = _marks(trials, rules, zero).where("edge != 'inside'").repartition(*CONDITION_KEY)
+    marks = _marks(trials, rules, zero).where("edge != 'inside'").repartition(*RUN_KEY)
     numbered = derive(marks, seq=f"row_number() {over([*CONDITION_KEY, 'edge'], order)}")
     start, end = "max(at_ms) FILTER (WHERE edge != 'closing')", "max(at_ms) FILTER (WHERE edge = 'closing')"
     measures = named(

@@ -1,7 +1,6 @@
 """The linear model of one run, fitted to every brain voxel.
 
-A run's design is built and checked once. It is then spread to the run's slabs, each of which is fitted in
-one matrix product.
+A run's task and nuisance columns are spread to its slabs, each of which is fitted in one matrix product.
 """
 
 from functools import partial
@@ -9,13 +8,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.arrays import collect_ordered
+from voxelmill.functions.arrays import coordinates
 from voxelmill.functions.columns import derive, named
-from voxelmill.functions.kernels import map_rows, unmask
-from voxelmill.operators.slabs import PLACEMENT, SLAB_KEY, attach, spread, to_voxels
+from voxelmill.functions.joins import merge_join
+from voxelmill.functions.kernels import map_rows
+from voxelmill.operators.slabs import PLACEMENT, SLAB_KEY, attach, spread
 from voxelmill.protocol import REST, RUN_KEY
 
-ESTIMABLE = "estimable"
 PREWHITENING_PASSES = 3
 
 # Voxels with a smaller residual sum of squares, such as constant ones, have no usable variance.
@@ -39,94 +38,77 @@ def standardise(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return centred / lengths, varies, lengths
 
 
-def build_models(task_columns: DataFrame, nuisance: DataFrame) -> DataFrame:
-    """One row per imaged task run with its model, or with the reason why there is none.
+def fit(brain_slabs: DataFrame, designs: DataFrame, nuisance: DataFrame, prewhiten: bool = False) -> DataFrame:
+    """Fit the task runs. Per slab, ``cope`` and ``varcope`` hold one map per entry of ``contrast_nos``.
 
-    ``status`` is ``estimable``, ``no_log``, ``incomplete_nuisance``, ``no_task_column``,
-    ``too_few_volumes`` or ``rank_deficient``. ``left_out`` names the variables whose column is constant.
-    The design is held as an orthonormal ``basis`` of its columns, and ``contrasts`` refer to that basis.
+    The maps have values for the image positions in ``places``. ``left_out`` names the variables whose column
+    is constant. A slab without maps has a ``problem``: ``no_log``, ``incomplete_nuisance``, ``no_task_column``,
+    ``too_few_volumes``, ``rank_deficient`` or ``no_voxels``. With ``prewhiten`` every voxel is refitted under
+    its own first-order autocorrelation ``rho`` (Prais and Winsten 1954).
     """
-    variable = "struct(ev_name, weights, regressor)"
-    tasks = task_columns.groupBy(*RUN_KEY).agg(*named(variables=collect_ordered(variable, "ev_no")))
-    runs = derive(
-        nuisance.where(f"run != '{REST}'").join(tasks, list(RUN_KEY), "left"),
-        ev_names="variables.ev_name",
-        regressors="variables.regressor",
-        weights="variables.weights",
-    )
-    returns = """
-        status string, left_out array<string>, dof int,
-        basis array<array<double>>, contrast_nos array<int>, contrasts array<array<double>>"""
-    return map_rows(runs, _build_model, returns, keep=[*RUN_KEY, "image_voxels"])
+    runs = merge_join(nuisance.where(f"run != '{REST}'"), designs, on=RUN_KEY)
+    returns = f"""
+        problem string, left_out array<string>, dof int, contrast_nos array<int>, peak_t double, places array<int>,
+        {"rho array<double>," if prewhiten else ""} cope array<array<double>>, varcope array<array<double>>"""
+    slabs = attach(brain_slabs, spread(runs, "image_voxels"))
+    return map_rows(slabs, partial(_fit_slab, prewhiten=prewhiten), returns, keep=PLACEMENT)
 
 
-def _build_model(
+def _fit_slab(
+    series: np.ndarray,
+    brain: np.ndarray,
+    first_voxel: int,
     ev_names: np.ndarray | None,
     regressors: np.ndarray | None,
     weights: np.ndarray | None,
     confounds: np.ndarray,
     spikes: np.ndarray,
-    is_complete: bool,
+    *,
+    prewhiten: bool,
 ) -> dict:
     if regressors is None:
-        return {"status": "no_log"}
+        return {"problem": "no_log"}
     task, used, lengths = standardise(regressors.T)
-    model = {"left_out": ev_names[~used]}
-    if not is_complete:
-        return model | {"status": "incomplete_nuisance"}
+    outcome = {"left_out": ev_names[~used]}
+    if np.isnan(confounds).any():
+        return outcome | {"problem": "incomplete_nuisance"}
     if not used.any():
-        return model | {"status": "no_task_column"}
-    constant = np.full((len(task), 1), len(task) ** -0.5)
-    design = np.hstack([task, standardise(nuisance_matrix(confounds, spikes))[0], constant])
-    dof = design.shape[0] - design.shape[1]
+        return outcome | {"problem": "no_task_column"}
+    # All columns and series are centred, which stands in for the constant column and costs one degree of freedom.
+    design = np.hstack([task, standardise(nuisance_matrix(confounds, spikes))[0]])
+    dof = design.shape[0] - design.shape[1] - 1
     if dof < 1:
-        return model | {"status": "too_few_volumes"}
+        return outcome | {"problem": "too_few_volumes"}
     basis, singular, rotation = np.linalg.svd(design, full_matrices=False)
     if singular[-1] <= RANK_TOLERANCE * singular[0]:
-        return model | {"status": "rank_deficient"}
+        return outcome | {"problem": "rank_deficient"}
     wanted = np.flatnonzero(weights[used].any(axis=0))
-    on_scaled_columns = weights[used][:, wanted].T / lengths
-    contrasts = on_scaled_columns @ rotation.T[: len(lengths)] / singular
-    return model | {"status": ESTIMABLE, "dof": dof, "basis": basis, "contrast_nos": wanted + 1, "contrasts": contrasts}
-
-
-def fit(brain_slabs: DataFrame, models: DataFrame, prewhiten: bool = False) -> DataFrame:
-    """Fit the estimable ``models``. Per slab, ``cope`` and ``varcope`` hold one map per contrast.
-
-    ``fitted`` marks the voxels that have values. With ``prewhiten`` every voxel is refitted under its own
-    first-order autocorrelation ``rho`` (Prais and Winsten 1954).
-    """
-    estimable = spread(models.where(f"status = '{ESTIMABLE}'"), "image_voxels")
-    slabs = attach(brain_slabs, estimable.select(*SLAB_KEY, "dof", "basis", "contrast_nos", "contrasts"))
-    returns = "fitted array<boolean>, cope array<array<double>>, varcope array<array<double>>"
-    if prewhiten:
-        returns += ", rho array<double>"
-    return map_rows(slabs, partial(_fit_slab, prewhiten=prewhiten), returns, keep=[*PLACEMENT, "dof", "contrast_nos"])
-
-
-def _fit_slab(
-    series: np.ndarray, brain: np.ndarray | None, basis: np.ndarray, contrasts: np.ndarray, dof: int, *, prewhiten: bool
-) -> dict | None:
-    if brain is None or not len(contrasts):
-        return None
-    values = series[:, brain] - series[:, brain].mean(axis=0)
+    contrasts = (weights[used][:, wanted].T / lengths) @ rotation.T[: len(lengths)] / singular
+    maps = _fit_voxels(series[:, brain], basis, contrasts, dof, prewhiten)
+    if maps is None:
+        return outcome | {"problem": "no_voxels"}
+    places = first_voxel + np.flatnonzero(brain)[maps.pop("usable")]
+    outcome |= {"dof": dof, "contrast_nos": wanted + 1, "peak_t": (maps["cope"] / np.sqrt(maps["varcope"])).max()}
+    return outcome | maps | {"places": places}
+
+
+def _fit_voxels(series: np.ndarray, basis: np.ndarray, contrasts: np.ndarray, dof: int, prewhiten: bool) -> dict | None:
+    """Least squares on an orthonormal basis of the design, in terms of which the contrasts are given."""
+    values = series - series.mean(axis=0)
     beta = basis.T @ values
     residuals = values - basis @ beta
     rss = np.square(residuals).sum(axis=0)
     usable = rss >= _MIN_RESIDUAL
-    if not usable.any():
+    if not usable.any() or not len(contrasts):
         return None
-    if prewhiten:
-        voxels = np.flatnonzero(usable)
-        step = max(1, _PREWHITENING_ELEMENTS // basis.shape[1] ** 2)
-        chunks = np.split(voxels, range(step, len(voxels), step))
-        parts = [_refit_prewhitened(basis, contrasts, beta[:, chunk], residuals[:, chunk], dof) for chunk in chunks]
-        maps = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
-    else:
-        spread_of_contrasts = np.square(contrasts).sum(axis=1)
-        maps = {"cope": contrasts @ beta[:, usable], "varcope": np.outer(spread_of_contrasts, rss[usable] / dof)}
-    fitted = unmask(usable, brain)
-    return {"fitted": fitted, **{name: unmask(image, fitted) for name, image in maps.items()}}
+    if not prewhiten:
+        unit_variances = np.square(contrasts).sum(axis=1)
+        varcope = np.outer(unit_variances, rss[usable] / dof)
+        return {"usable": usable, "cope": contrasts @ beta[:, usable], "varcope": varcope}
+    voxels, step = np.flatnonzero(usable), max(1, _PREWHITENING_ELEMENTS // basis.shape[1] ** 2)
+    chunks = np.split(voxels, range(step, len(voxels), step))
+    parts = [_refit_prewhitened(basis, contrasts, beta[:, chunk], residuals[:, chunk], dof) for chunk in chunks]
+    return {"usable": usable} | {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
 
 
 def _refit_prewhitened(
@@ -136,6 +118,7 @@ def _refit_prewhitened(
 
     The whitened cross-product is a quadratic in rho, so the design itself is never transformed.
     """
+    basis = np.hstack([basis, np.full((len(basis), 1), len(basis) ** -0.5)])
     lagged = basis[1:].T @ basis[:-1]
     terms = np.stack([np.eye(basis.shape[1]), -(lagged + lagged.T), basis[1:-1].T @ basis[1:-1]])
     moments = np.stack(
@@ -153,24 +136,26 @@ def _refit_prewhitened(
         correction = np.linalg.solve(gram, np.einsum("vk,kpv->vp", powers, moments)[..., None])[..., 0].T
         residuals = plain_residuals - basis @ correction
     rss = (1 - rho**2) * residuals[0] ** 2 + np.square(residuals[1:] - rho * residuals[:-1]).sum(axis=0)
-    spread_of_contrasts = np.einsum("cp,vpc->cv", contrasts, np.linalg.solve(gram, contrasts.T))
-    return {"cope": contrasts @ (beta + correction), "varcope": spread_of_contrasts * rss / dof, "rho": rho}
+    with_constant = np.pad(contrasts, ((0, 0), (0, 1)))
+    unit_variances = np.einsum("cp,vpc->cv", with_constant, np.linalg.solve(gram, with_constant.T))
+    return {"cope": contrasts @ (beta + correction[:-1]), "varcope": unit_variances * rss / dof, "rho": rho}
 
 
 def contrast_voxels(maps: DataFrame) -> DataFrame:
     """The maps of ``fit`` as one row per run, contrast and fitted voxel, with the t statistic."""
     contrasts = maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)")
-    contrasts = derive(contrasts, cope="cope[number]", varcope="varcope[number]")
-    images = [name for name in ("rho", "cope", "varcope") if name in maps.columns]
-    voxels = to_voxels(contrasts, *images, inside="fitted", key=[*RUN_KEY, "contrast_no", "dof"])
-    return voxels.selectExpr(*RUN_KEY, "contrast_no", "x", "y", "z", *images, "cope / sqrt(varcope) AS tstat", "dof")
+    values = {"rho": "rho[member]"} if "rho" in maps.columns else {}
+    values |= {"cope": "cope[number][member]", "varcope": "varcope[number][member]"}
+    voxels = derive(contrasts.selectExpr("*", "posexplode(places) AS (member, place)"), **coordinates("place"), **values)
+    return voxels.selectExpr(*RUN_KEY, "contrast_no", "x", "y", "z", *values, "cope / sqrt(varcope) AS tstat", "dof")
 
 
-def fit_report(models: DataFrame, maps: DataFrame) -> DataFrame:
-    """Per run of ``models``: ``fitted`` or the reason why not, its degrees of freedom and its ``peak_t``."""
-    peaks = contrast_voxels(maps).groupBy(*RUN_KEY).agg(*named(peak_t="max(tstat)"))
+def fit_report(maps: DataFrame) -> DataFrame:
+    """Per run of ``fit``: ``fitted`` or its problem, its degrees of freedom, ``peak_t`` and ``left_out``."""
     outcome = named(
-        status=f"CASE WHEN peak_t IS NOT NULL THEN 'fitted' WHEN status = '{ESTIMABLE}' THEN 'no_voxels' ELSE status END",
-        dof="if(peak_t IS NULL, NULL, dof)",
+        status="if(any(problem IS NULL), 'fitted', max(problem))",
+        dof="max(dof)",
+        peak_t="max(peak_t)",
+        left_out="first(left_out)",
     )
-    return models.join(peaks, list(RUN_KEY), "left").select(*RUN_KEY, *outcome, "peak_t", "left_out")
+    return maps.groupBy(*RUN_KEY).agg(*outcome)

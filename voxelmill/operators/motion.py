@@ -1,15 +1,17 @@
 """Head movement: displacement series, expanded regressors and their first principal component.
 
-Windows here span one run, a single continuous scan, so they stay small however large the study is.
+``by_run`` shuffles the motion table once, into one row per run. A run is a single continuous scan, so that row
+stays small however large the study is. All other operators start from it and need no further shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, literal, named, over, struct
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import run_file
 from voxelmill.functions.text import fixed_point, join_lines
@@ -23,46 +25,56 @@ from voxelmill.protocol import (
     VOLUME_KEY,
 )
 
-_IN_TIME = over(RUN_KEY, "t")
 _IN_RUN = over(RUN_KEY)
 
 
-def distinct_points(motion: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per run and ``t``. Copies collapse before the shuffle, however many there are."""
-    return motion.selectExpr(*VOLUME_KEY, *keep, *MOTION_PARAMETERS).dropDuplicates(list(VOLUME_KEY))
+def by_run(motion: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per run: its ``points`` in time order. Copies collapse before the shuffle, however many there are."""
+    points = f"sort_array(collect_set(struct(t, {', '.join(MOTION_PARAMETERS)})))"
+    return motion.groupBy(*RUN_KEY, *keep).agg(*named(points=points))
 
 
-def _travel(template: str) -> str:
-    """SQL for the millimetres that six values amount to, with rotations as arcs on a head-sized sphere."""
+def time_points(runs: DataFrame) -> DataFrame:
+    """One row per run and ``t`` with the six parameters."""
+    return runs.selectExpr(*RUN_KEY, "inline(points)")
 
-    def add_up(names: Sequence[str]) -> str:
-        return " + ".join(f"abs({template.format(name)})" for name in names)
 
-    return f"{HEAD_RADIUS_MM} * ({add_up(ROTATIONS)}) + {add_up(TRANSLATIONS)}"
+def _neighbours(runs: DataFrame) -> DataFrame:
+    """One row per point ``now``, with the point ``before`` it."""
+    points = runs.selectExpr("*", "posexplode(points) AS (place, now)")
+    return points.selectExpr("*", "now.t", "get(points, place - 1) AS before")
 
 
-def backward_differences(motion: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Add ``d_rx`` to ``d_tz``, each parameter's change from t - 1: 0 at the start, null after a gap."""
-    follows = f"lag(t) {_IN_TIME} = t - 1"
-    changes = {
-        f"d_{name}": f"CASE WHEN t = 0 THEN 0D WHEN {follows} THEN {name} - lag({name}) {_IN_TIME} END"
-        for name in MOTION_PARAMETERS
-    }
-    return derive(distinct_points(motion, keep), **changes)
+def _change(name: str) -> str:
+    """SQL for a parameter's change from t - 1: 0 at the start, and null after a gap."""
+    return f"CASE WHEN t = 0 THEN 0D WHEN before.t = t - 1 THEN now.{name} - before.{name} END"
+
+
+def _travel(value_of: Callable[[str], str]) -> str:
+    """SQL for the millimetres that six values amount to, with rotations as arcs on a head-sized sphere."""
+    turns, shifts = (" + ".join(f"abs({value_of(name)})" for name in names) for names in (ROTATIONS, TRANSLATIONS))
+    return f"({HEAD_RADIUS_MM} * ({turns}) + {shifts})"
+
+
+def backward_differences(runs: DataFrame) -> DataFrame:
+    """The six parameters with their changes ``d_rx`` to ``d_tz``."""
+    values = (f"now.{name}" for name in MOTION_PARAMETERS)
+    changes = (f"{_change(name)} AS d_{name}" for name in MOTION_PARAMETERS)
+    return _neighbours(runs).selectExpr(*VOLUME_KEY, *values, *changes)
 
 
 def framewise_displacement(
-    motion: DataFrame, threshold_mm: float = FD_THRESHOLD_MM, keep: Sequence[str] = ()
+    runs: DataFrame, threshold_mm: float = FD_THRESHOLD_MM, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Framewise displacement ``fd`` (Power et al. 2012), and whether it reaches the threshold."""
-    series = backward_differences(motion, keep).select(*VOLUME_KEY, *keep, *named(fd=_travel("d_{}")))
+    series = _neighbours(runs).selectExpr(*VOLUME_KEY, *keep, f"{_travel(_change)} AS fd")
     return derive(series, is_outlier=f"coalesce(fd >= {literal(threshold_mm - 1e-9)}, false)")
 
 
-def displacement(motion: DataFrame) -> DataFrame:
+def displacement(runs: DataFrame) -> DataFrame:
     """``abs_disp``, the head's distance from its zero position, and ``rel_disp``, the change of that distance."""
-    series = distinct_points(motion).select(*VOLUME_KEY, *named(abs_disp=_travel("{}")))
-    return derive(series, rel_disp=f"abs(abs_disp - lag(abs_disp) {_IN_TIME})")
+    now, before = _travel("now.{}".format), _travel("before.{}".format)
+    return _neighbours(runs).selectExpr(*VOLUME_KEY, f"{now} AS abs_disp", f"abs({now} - {before}) AS rel_disp")
 
 
 def displacement_statistics(series: DataFrame) -> DataFrame:
@@ -77,13 +89,13 @@ def displacement_statistics(series: DataFrame) -> DataFrame:
     return series.groupBy(*RUN_KEY).agg(*measures)
 
 
-def expand_to_24(motion: DataFrame) -> DataFrame:
+def expand_to_24(runs: DataFrame) -> DataFrame:
     """The six parameters, their backward differences, and the squares of both."""
     linear = [*MOTION_PARAMETERS, *(f"d_{name}" for name in MOTION_PARAMETERS)]
-    return derive(backward_differences(motion), **{f"sq_{name}": f"{name} * {name}" for name in linear})
+    return derive(backward_differences(runs), **{f"sq_{name}": f"{name} * {name}" for name in linear})
 
 
-def long_z_scores(motion: DataFrame) -> DataFrame:
+def long_z_scores(runs: DataFrame) -> DataFrame:
     """One row per time point and parameter, raw and standardised within the run."""
     scores = {
         f"z_{name}": f"""
@@ -102,23 +114,18 @@ def long_z_scores(motion: DataFrame) -> DataFrame:
         )
         for name in MOTION_PARAMETERS
     )
-    return derive(distinct_points(motion), **scores).selectExpr(*VOLUME_KEY, f"inline(array({rows}))")
-
-
-def motion_matrices(motion: DataFrame) -> DataFrame:
-    """One row per run; ``points`` holds an array of the six parameters for every ``t``."""
-    points = f"sort_array(collect_set(struct(t, array({', '.join(MOTION_PARAMETERS)}) AS point))).point"
-    return motion.groupBy(*RUN_KEY).agg(*named(points=points))
+    return derive(time_points(runs), **scores).selectExpr(*VOLUME_KEY, f"inline(array({rows}))")
 
 
-def first_components(motion: DataFrame) -> DataFrame:
+def first_components(runs: DataFrame) -> DataFrame:
     """The leading principal time course ``pc1`` of each run's positions (``abs``) and changes (``rel``).
 
     Runs with a missing parameter, and series without any variation, have none.
     """
-    complete = motion_matrices(motion).selectExpr("*", "explode(array('abs', 'rel')) AS series_kind")
+    matrix = f"transform(points, point -> array({', '.join(f'point.{name}' for name in MOTION_PARAMETERS)}))"
+    kinds = runs.selectExpr(*RUN_KEY, f"{matrix} AS points", "explode(array('abs', 'rel')) AS series_kind")
     returns = "pc1 array<double>, pc1_percent double"
-    return map_rows(complete, _first_component, returns, keep=[*RUN_KEY, "series_kind"])
+    return map_rows(kinds, _first_component, returns, keep=[*RUN_KEY, "series_kind"])
 
 
 def _first_component(points: np.ndarray, series_kind: str) -> dict | None:
@@ -140,7 +147,7 @@ def motion_statistics(series: DataFrame, components: DataFrame) -> DataFrame:
     """``displacement_statistics`` plus the share of variance of both ``first_components``."""
     shares = {f"{kind}_pc1_percent": f"max(if(series_kind = '{kind}', pc1_percent, NULL))" for kind in ("abs", "rel")}
     per_run = components.groupBy(*RUN_KEY).agg(*named(**shares))
-    return displacement_statistics(series).join(per_run, list(RUN_KEY), "left")
+    return merge_join(displacement_statistics(series), per_run, on=RUN_KEY)
 
 
 def series_files(series: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,11 +163,11 @@ def series_files(series: DataFrame, components: DataFrame) -> DataFrame:
     return displacements.unionByName(courses).select(*files)
 
 
-def merge_estimates(motion: DataFrame, estimates: DataFrame) -> DataFrame:
+def merge_estimates(runs: DataFrame, estimates: DataFrame) -> DataFrame:
     """Replace or add whole runs. ``estimates`` has one row per run, with ``points`` in time order."""
     values = {name: f"point[{place}]" for place, name in enumerate(MOTION_PARAMETERS)}
     new = estimates.selectExpr(*RUN_KEY, "posexplode(points) AS (t, point)")
-    kept = distinct_points(motion).join(estimates, list(RUN_KEY), "anti")
+    kept = time_points(merge_join(runs, estimates, on=RUN_KEY, how="anti"))
     return derive(kept, from_file="false").unionByName(new.select(*VOLUME_KEY, *named(**values, from_file="true")))
 
 

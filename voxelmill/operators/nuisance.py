@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices
 from voxelmill.functions.columns import derive, derive_once, literal, named, struct
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import run_file
 from voxelmill.functions.text import join_lines
-from voxelmill.operators.motion import motion_matrices
 from voxelmill.operators.outliers import SPIKE_NO, spike_cells
 from voxelmill.operators.regions import TISSUES
 from voxelmill.protocol import MOTION_PARAMETERS, RUN_KEY, VOLUME_KEY
@@ -16,14 +16,13 @@ NUISANCE_COLUMNS = (*RUN_KEY, "n_volumes", "image_voxels", "n_motion_points", "c
 
 
 def assemble(outliers: DataFrame, tissue: DataFrame, motion: DataFrame) -> DataFrame:
-    """Join ``run_outliers``, ``tissue_means`` and the motion table into one row per imaged run.
+    """Join ``run_outliers``, ``tissue_means`` and the motion ``by_run`` into one row per imaged run.
 
     ``confounds`` has a row per volume with the eight ``SERIES``, null where one is missing; motion beyond
     the image is ignored. ``is_complete`` tells whether it is free of nulls. The spike columns stay a list.
     """
-    runs = outliers.join(tissue, list(RUN_KEY), "left").join(motion_matrices(motion), list(RUN_KEY), "left")
-    position = f"coalesce(get(points, t), array_repeat(double(NULL), {len(MOTION_PARAMETERS)}))"
-    row = f"concat(array(get(csf, t), get(wm, t)), {position})"
+    runs = merge_join(outliers, tissue, motion, on=RUN_KEY)
+    row = f"array(get(csf, t), get(wm, t), {', '.join(f'get(points, t).{name}' for name in MOTION_PARAMETERS)})"
     runs = derive_once(runs, confounds=f"transform({indices('n_volumes')}, t -> {row})")
     return derive(
         runs,

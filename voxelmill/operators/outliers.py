@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices, quantile, upper_fence
 from voxelmill.functions.columns import derive, derive_once, literal, named, over
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import run_file
 from voxelmill.functions.text import join_lines
 from voxelmill.protocol import FD_THRESHOLD_MM, NOISE_SPIKE_THRESHOLD, RUN_KEY, VOLUME_KEY
@@ -83,7 +84,7 @@ def run_outliers(lengths: DataFrame, flags: DataFrame) -> DataFrame:
         return f"coalesce(array_distinct(filter(flags, flag -> {condition}).t), array())"
 
     lists = derive(
-        lengths.join(per_run, list(RUN_KEY), "left"),
+        merge_join(lengths, per_run, on=RUN_KEY),
         spikes=listed("flag.t < n_volumes"),
         beyond_image=listed("flag.t >= n_volumes"),
         **{f"{name}_spikes": listed(f"flag.t < n_volumes AND flag.source = '{name}'") for name in SOURCES},

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, named
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows, unmask
 from voxelmill.operators.despiking import SPIKE_FROM, despike_series
 from voxelmill.operators.regions import TISSUE_SUMS, TISSUES, tissue_aggregates, tissue_sums
@@ -20,11 +21,7 @@ def despiked_tissue_means(masked_slabs: DataFrame) -> DataFrame:
     return sums.groupBy(*RUN_KEY).agg(*totals)
 
 
-def _despiked_sums(
-    series: np.ndarray, brain: np.ndarray | None, csf: np.ndarray | None, wm: np.ndarray | None
-) -> dict | None:
-    if brain is None:
-        return None
+def _despiked_sums(series: np.ndarray, brain: np.ndarray, csf: np.ndarray, wm: np.ndarray) -> dict:
     values, spikiness = despike_series(series[:, brain])
     counts = {"n_brain": brain.sum(), "n_despiked": (spikiness > SPIKE_FROM).sum()}
     return tissue_sums(unmask(values, brain), csf, wm) | counts
@@ -41,7 +38,7 @@ def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
     )
     levels = to_voxels(smoothed, *SMOOTH_MAPS, inside="brain").groupBy(*RUN_KEY).agg(*pooled)
     status = """
-        CASE WHEN coalesce(n_brain, 0) = 0 THEN 'no_mask'
+        CASE WHEN n_brain = 0 THEN 'no_mask'
              WHEN NOT is_complete THEN 'incomplete_nuisance'
              ELSE 'ok' END"""
     measures = {
@@ -51,5 +48,5 @@ def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
         "smooth_sd": "pooled_sd",
     }
     if_masked = {name: f"CASE WHEN status != 'no_mask' THEN {measure} END" for name, measure in measures.items()}
-    runs = derive(nuisance, status=status).join(levels, list(RUN_KEY), "left")
+    runs = merge_join(derive(nuisance, status=status), levels, on=RUN_KEY)
     return runs.select(*RUN_KEY, "status", "n_volumes", *named(n_outliers="size(spikes)", **if_masked))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import lower_fence, upper_fence
 from voxelmill.functions.columns import derive, literal, literals, named, over
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.quantiles import exact_quantiles
 from voxelmill.protocol import FD_THRESHOLD_MM, RUN_KEY, SLICE_ORDER, SMOOTHING_HALF_WIDTH_MM, TR_MS
@@ -28,7 +29,7 @@ def run_report(outliers: DataFrame, movement: DataFrame, headers: DataFrame) ->
     )
     sources = {"fd_list": "fd_spikes", "dvars_list": "dvars_spikes", "noise_list": "noise_spikes", "all_list": "spikes"}
     lists = named(**{name: f"array_join(cast({spikes} AS array<string>), ' ')" for name, spikes in sources.items()})
-    runs = outliers.join(scans, list(RUN_KEY), "left").join(movement, list(RUN_KEY), "left")
+    runs = merge_join(outliers, scans, movement, on=RUN_KEY)
     return runs.select(
         *(*RUN_KEY, "n_volumes", "header_file_id", *PARAMETERS, *settings),
         *("mean_abs", "max_abs", "mean_rel", "max_rel", *lists, "percent_outliers"),
@@ -49,7 +50,7 @@ def steps_of(fd: DataFrame) -> DataFrame:
 def run_measures(runs: DataFrame, roster: DataFrame, fd: DataFrame, median_tsnr: DataFrame) -> DataFrame:
     """Site, task, mean framewise displacement and median signal-to-noise ratio of the given runs."""
     movement = steps_of(fd).groupBy(*RUN_KEY).agg(*named(mean_fd="avg(fd)"))
-    measured = runs.select(*RUN_KEY).join(movement, list(RUN_KEY), "left").join(median_tsnr, list(RUN_KEY), "left")
+    measured = merge_join(runs.select(*RUN_KEY), movement, median_tsnr, on=RUN_KEY)
     return derive(with_site(measured, roster), task=task_of())
 
 

@@ -13,12 +13,11 @@ TISSUES = ("csf", "wm")
 TISSUE_SUMS = ", ".join(f"n_{roi} int, {roi}_sums array<double>" for roi in TISSUES)
 
 
-def tissue_sums(series: np.ndarray, csf: np.ndarray | None, wm: np.ndarray | None) -> dict:
-    """One slab's share of both tissue signals, as ``TISSUE_SUMS``. A missing mask has no members."""
+def tissue_sums(series: np.ndarray, csf: np.ndarray, wm: np.ndarray) -> dict:
+    """One slab's share of both tissue signals, as ``TISSUE_SUMS``."""
     sums = {}
     for roi, mask in zip(TISSUES, (csf, wm)):
-        members = series[:, :0] if mask is None else series[:, mask]
-        sums |= {f"n_{roi}": members.shape[1], f"{roi}_sums": members.sum(axis=1, dtype=float)}
+        sums |= {f"n_{roi}": mask.sum(), f"{roi}_sums": series[:, mask].sum(axis=1, dtype=float)}
     return sums
 
 
@@ -77,7 +76,7 @@ def with_outside_mask(slabs: DataFrame, masks: DataFrame) -> DataFrame:
 def outside_body(outside_slabs: DataFrame) -> DataFrame:
     """Restrict slabs to their ``outside`` mask, and measure every volume there."""
     returns = """
-        series array<array<smallint>>, n_outside int,
+        series binary, n_outside int,
         sums array<bigint>, maxima array<int>, peak_sums array<bigint>, peak_slices array<int>"""
     return map_rows(outside_slabs, _restrict_to_outside, returns, keep=[*PLACEMENT, "outside"])
 

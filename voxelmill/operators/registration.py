@@ -72,11 +72,10 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     """
     contrasts = derive(
         maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)"),
-        places="sequence(first_voxel, first_voxel + size(fitted) - 1)",
         cope="cope[number]",
         varcope="varcope[number]",
     )
-    images = ("places", "fitted", "cope", "varcope")
+    images = ("places", "cope", "varcope")
     whole = {name: f"flatten(collect_list(struct({', '.join(images)})).{name})" for name in images}
     native = contrasts.groupBy(*RUN_KEY, "contrast_no").agg(*named(shape=f"first({_SHAPE})", dof="max(dof)", **whole))
     links = registered.where(f"template_name = {literal(template)}")
@@ -183,7 +182,6 @@ def _follow_chain(
 
 def _carry_map(
     places: np.ndarray,
-    fitted: np.ndarray,
     cope: np.ndarray,
     varcope: np.ndarray,
     shape: np.ndarray,
@@ -193,7 +191,7 @@ def _carry_map(
     nz: int,
 ) -> dict:
     images = np.zeros((3, shape.prod()))
-    images[:, places] = fitted, cope, varcope
+    images[:, places] = np.ones(len(places)), cope, varcope
     share, cope, varcope = warp(images.reshape(3, *shape), affine, (nz, ny, nx)).reshape(3, -1)
     scale = np.divide(1, share, out=np.zeros_like(share), where=share >= 0.5)
     return {"fitted": share >= 0.5, "cope": cope * scale, "varcope": varcope * scale}

@@ -7,14 +7,19 @@ image therefore spreads over many tasks, and no task holds more than one stretch
 
 Slab numbers depend on nothing but the number of voxels. Small per-run inputs, such as masks and designs,
 are *spread* to those numbers and joined on the slab key, so the images are shuffled only once.
+
+Operators that make a new 4-D image return it packed; ``to_volumes`` turns it into plain volume rows.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import collect_ordered, coordinates
-from voxelmill.functions.columns import derive, derive_once, literal, literals, named
+from voxelmill.functions.columns import derive, derive_once, literal, literals, named, struct
+from voxelmill.functions.joins import merge_join
+from voxelmill.functions.kernels import map_rows
 from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY
 
 SLAB_VOXELS_SETTING = "spark.voxelmill.slabVoxels"
@@ -60,22 +65,19 @@ def to_slabs(
         pieces.where("end_voxel > first_voxel"),
         piece=f"if({start} = 0 AND {end} >= size(vox), vox, slice(vox, {start} + 1, {end} - {start}))",
     )
-    columns = named(
-        **{name: f"max({name})" for name in (*GRID, "first_voxel")},
-        n_voxels="max(end_voxel - first_voxel)",
-        halo_voxels=f"max(first_voxel - {start})",
-        series=f"sort_array(collect_set(struct({', '.join(order)}, piece))).piece",
+    # As one struct the layout cannot be pruned differently for different uses, so they all share the shuffle.
+    layout = struct(
+        **{name: name for name in (*GRID, "first_voxel")},
+        n_voxels="end_voxel - first_voxel",
+        halo_voxels=f"first_voxel - {start}",
     )
-    return pieces.groupBy(*key, "slab").agg(*columns)
+    columns = named(layout=f"first({layout})", series=f"sort_array(collect_set(struct({', '.join(order)}, piece))).piece")
+    return pieces.groupBy(*key, "slab").agg(*columns).selectExpr(*key, "slab", "layout.*", "series")
 
 
 def attach(slabs: DataFrame, spread_rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``spread`` rows to their slabs.
-
-    The join is pinned to a merge join: images and masks compress so well that their size on disk would
-    tempt Spark to broadcast them.
-    """
-    return slabs.join(spread_rows.hint("merge"), list(SLAB_KEY), how)
+    """Join ``spread`` rows to their slabs."""
+    return merge_join(slabs, spread_rows, on=SLAB_KEY, how=how)
 
 
 def spread_masks(masks: DataFrame, *rois: str) -> DataFrame:
@@ -87,12 +89,10 @@ def spread_masks(masks: DataFrame, *rois: str) -> DataFrame:
 
 
 def with_masks(slabs: DataFrame, masks: DataFrame, *rois: str) -> DataFrame:
-    """Add one boolean vector per region that lines up with the columns of ``series``.
-
-    A missing mask is null. Runs that have none of the masks are left out.
-    """
-    cut = {roi: f"slice({roi}, first_voxel - halo_voxels + 1, size(series[0]))" for roi in rois}
-    return derive(attach(slabs, spread_masks(masks, *rois)), **cut)
+    """Add one boolean vector per region that lines up with the columns of ``series``. A missing mask is empty."""
+    start, width = "first_voxel - halo_voxels + 1", "size(series[0])"
+    cut = {roi: f"coalesce(slice({roi}, {start}, {width}), array_repeat(false, {width}))" for roi in rois}
+    return derive(attach(slabs, spread_masks(masks, *rois), "left"), **cut)
 
 
 def to_voxels(maps: DataFrame, *images: str, inside: str | None = None, key: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -103,11 +103,22 @@ def to_voxels(maps: DataFrame, *images: str, inside: str | None = None, key: Seq
     return (voxels.where("member") if inside else voxels).select(*key, *values)
 
 
+def pack(slabs: DataFrame) -> DataFrame:
+    """Pack ``series`` for storing. Parquet writes one block of bytes many times faster than nested lists."""
+    return map_rows(slabs, _same_series, "series binary", keep=[name for name in slabs.columns if name != "series"])
+
+
 def to_volumes(slabs: DataFrame, image: str = "series", key: Sequence[str] = RUN_KEY) -> DataFrame:
-    """Put a 4-D image held in slabs back together as one row per volume."""
-    pieces = slabs.selectExpr(*key, *GRID, "slab", f"posexplode({image}) AS (t, piece)")
+    """Put a 4-D image held in slabs, packed or not, back together as one row per volume."""
+    placement = [*key, *GRID, "slab"]
+    unpacked = map_rows(derive(slabs, series=image), _same_series, "series array<array<double>>", keep=placement)
+    pieces = unpacked.selectExpr(*placement, "posexplode(series) AS (t, piece)")
     return pieces.groupBy(*key, "t", *GRID).agg(*named(vox=f"flatten({collect_ordered('piece', 'slab')})"))
 
 
+def _same_series(series: np.ndarray) -> dict:
+    return {"series": series}
+
+
 def _slab_voxels(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SLAB_VOXELS_SETTING, str(DEFAULT_SLAB_VOXELS)))

@@ -10,7 +10,7 @@ from voxelmill.functions.arrays import sum_arrays, total
 from voxelmill.functions.columns import derive, named, over
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
-from voxelmill.operators.slabs import PLACEMENT, to_slabs
+from voxelmill.operators.slabs import PLACEMENT, pack, to_slabs
 from voxelmill.protocol import DUMMY_VOLUMES, RUN_KEY, SLICE_ORDER, TASK_KEY, VOLUME_KEY
 
 SliceOrder = str | Sequence[int]
@@ -32,7 +32,7 @@ def slice_delays(nz: int, order: SliceOrder = SLICE_ORDER) -> np.ndarray:
 
 def correct_slice_timing(slabs: DataFrame, order: SliceOrder = SLICE_ORDER) -> DataFrame:
     """Interpolate every slice back to the start of its volume. The first volume stays as it is."""
-    returns = "series array<array<float>>, sums array<double>, shifts array<double>"
+    returns = "series binary, sums array<double>, shifts array<double>"
     return map_rows(slabs, partial(_shift_slices, order=order), returns, keep=PLACEMENT)
 
 
@@ -41,7 +41,7 @@ def _shift_slices(series: np.ndarray, nx: int, ny: int, nz: int, first_voxel: in
     values = series.astype(float)
     shift = delays * np.diff(values, axis=0, prepend=values[:1])
     values -= shift
-    return {"series": values, "sums": values.sum(axis=1), "shifts": np.abs(shift).sum(axis=1)}
+    return {"series": values.astype(np.float32), "sums": values.sum(axis=1), "shifts": np.abs(shift).sum(axis=1)}
 
 
 def timing_shifts(corrected: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def timing_shifts(corrected: DataFrame) -> DataFrame:
 
 def merged_images(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:
     """Slabs of one continuous image per session and task, without the runs' dummy volumes."""
-    return to_slabs(_kept(volumes, n_dummies), key=TASK_KEY, order=("run", "t"))
+    return pack(to_slabs(_kept(volumes, n_dummies), key=TASK_KEY, order=("run", "t")))
 
 
 def merged_index(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:

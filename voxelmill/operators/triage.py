@@ -5,10 +5,8 @@ is scored by a model that never saw its verdicts.
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from math import ceil, log
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +14,8 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, literal, named
+from voxelmill.functions.concurrency import side_by_side
+from voxelmill.functions.joins import merge_join
 from voxelmill.operators.quality import steps_of
 from voxelmill.protocol import RUN_KEY
 
@@ -34,6 +34,7 @@ TYPICAL = {
     "percent_noisy": 1.0,
 }
 
+_NO_FOLD = -1
 _MOVING_MM = 0.5
 _REGULARISATION = 0.01
 _RUNS_PER_PARTITION = 500_000
@@ -47,8 +48,7 @@ def run_features(outliers: DataFrame, fd: DataFrame, dvars_steps: DataFrame, med
     movement = steps_of(fd).groupBy(*RUN_KEY).agg(*named(mean_fd="avg(fd)", max_fd="max(fd)", percent_moving=moving))
     jumps = named(mean_dvars=f"try_divide({total('steps')}, size(steps))", max_dvars="array_max(steps)")
     runs = derive(outliers, percent_noisy="100 * size(noise_spikes) / n_volumes")
-    for measures in (movement, dvars_steps.select(*RUN_KEY, *jumps), median_tsnr):
-        runs = runs.join(measures, list(RUN_KEY), "left")
+    runs = merge_join(runs, movement, dvars_steps.select(*RUN_KEY, *jumps), median_tsnr, on=RUN_KEY)
     logs = {name: f"round(coalesce(ln((1 + {name} / {literal(usual)}) / 2), 0), 9)" for name, usual in TYPICAL.items()}
     return runs.select(*RUN_KEY, *named(**logs))
 
@@ -79,11 +79,8 @@ def train(labelled: DataFrame) -> tuple[Model, list[Model]]:
         fitted = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
         return {INTERCEPT: fitted.intercept, **dict(zip(TYPICAL, fitted.coefficients.toArray().tolist()))}
 
-    with ThreadPoolExecutor(N_FOLDS + 1) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(labelled.sparkSession)(fit_without), fold)
-            for fold in range(-1, N_FOLDS)
-        ]
+    with side_by_side(labelled.sparkSession) as start:
+        fits = [start(fit_without, fold) for fold in (_NO_FOLD, *range(N_FOLDS))]
     final, *held_out = (fit.result() for fit in fits)
     return final, held_out
 

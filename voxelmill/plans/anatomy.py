@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import named
-from voxelmill.operators import anatomy, first_level, registration, segmentation
+from voxelmill.operators import anatomy, registration, segmentation
 from voxelmill.plans.scans import Scans
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
@@ -70,7 +70,7 @@ def register_to_template(spark: SparkSession, data_dir: str, out_dir: str | None
     functional = registration.functional_links(study["bold_volumes"], structure)
     with Outputs(spark, out_dir).store("registration").batch() as batch:
         aligning = batch.add("images", registration.to_templates(batch.cache(structural), functional, templates))
-        native = batch.write("native_maps", first_level.fit(scans.brain_slabs, scans.models))
+        native = batch.write("native_maps", scans.fit())
         images = aligning.result()
         maps = batch.write("maps", registration.carry_maps(native, images))
     key = ["session_id", "image", "template_name"]

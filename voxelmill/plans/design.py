@@ -17,16 +17,16 @@ def event_volume_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the model's task columns: events on the volume grid, convolved with the response kernel.
 
-    Writes one row per run and variable to ``task_design/columns``.
+    Writes one row per run to ``task_design/designs``.
     """
     with Outputs(spark, out_dir).store("task_design").batch() as batch:
-        return design.design_rows(batch.write("columns", Scans(Study(spark, data_dir)).task_columns))
+        return design.design_rows(batch.write("designs", Scans(Study(spark, data_dir)).task_designs))
 
 
 def task_motion_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find task columns that go together with head movement, which would bias their estimates."""
     scans = Scans(Study(spark, data_dir))
-    return design.motion_correlation(design.design_rows(scans.task_columns), scans.fd)
+    return design.motion_correlation(scans.task_designs, scans.fd)
 
 
 def events_lost_to_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def raw_logs_to_event_files(spark: SparkSession, data_dir: str, out_dir: str | N
             write_text_files(derive(files, file_path=f"{log_folder} || file_path"), text_folder)
             write_text_files(derive(logs, file_path=f"{log_folder} || '_DONE'", file_text="''"), text_folder)
 
-        refresh(store, current.select("session_id", "file_id"), build)
+        origins = current.select("session_id", "file_id")
+        refresh(store, origins, origins, build)
     return store.read("files").drop("file_id")
 
 

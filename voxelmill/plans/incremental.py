@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.sinks.files import materialise
 from voxelmill.sinks.store import Batch, Store
 
 INPUTS = "inputs"
@@ -13,25 +14,28 @@ KEYS_PER_BATCH_SETTING = "spark.voxelmill.keysPerBatch"
 DEFAULT_KEYS_PER_BATCH = 100_000
 
 
-def refresh(store: Store, wanted: DataFrame, build: Callable[[Batch, DataFrame], None]) -> int:
-    """Rebuild the keys whose row in ``wanted`` is not the one they were last built from; return their number.
+def refresh(store: Store, keys: DataFrame, inputs: DataFrame, build: Callable[[Batch, DataFrame], None]) -> None:
+    """Rebuild those of the ``keys`` whose row in ``inputs`` is not the one they were last built from.
 
-    ``wanted`` has one row per key: the key, and whatever identifies its inputs. The work is cut into ranges
-    of sessions, each committed as its own batch. ``build`` writes the batch for the rows it is given. These
+    ``inputs`` has one row per key: the key, and whatever identifies its inputs. The work is cut into ranges
+    of sessions, each committed as its own batch. ``build`` writes the batch for the keys it is given. These
     are counted and limited in number, so they carry a broadcast hint.
     """
     limit = int(store.spark.conf.get(KEYS_PER_BATCH_SETTING, str(DEFAULT_KEYS_PER_BATCH)))
-    pending = store.not_in(INPUTS, wanted, on=wanted.columns).persist()
-    try:
-        count = pending.count()
-        if count or store.is_empty():
-            for portion in _session_ranges(pending, ceil(count / limit)):
-                with store.batch(replacing=portion) as batch:
-                    batch.add(INPUTS, portion)
-                    build(batch, F.broadcast(portion))
-        return count
-    finally:
-        pending.unpersist()
+
+    def commit(portion: DataFrame, built_from: DataFrame) -> None:
+        with store.batch(replacing=portion) as batch:
+            batch.add(INPUTS, built_from)
+            build(batch, F.broadcast(portion))
+
+    if store.is_empty() and keys.count() <= limit:
+        # There is nothing to compare the inputs with, so the work need not wait for them.
+        commit(keys, inputs)
+        return
+    pending = materialise(store.not_in(INPUTS, inputs, on=inputs.columns))
+    if count := pending.count():
+        for portion in _session_ranges(pending, ceil(count / limit)):
+            commit(portion, portion)
 
 
 def _session_ranges(rows: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -17,17 +17,16 @@ from voxelmill.sources.study import Study
 def _fit_runs(study: Study, store: Store, prewhiten: bool) -> DataFrame:
     scans = Scans.of_tasks(study)
     with store.batch(replacing=scans.volumes) as batch:
-        models = batch.write("models", scans.models)
-        maps = batch.write("maps", first_level.fit(scans.brain_slabs, models, prewhiten))
-        batch.add("runs", first_level.fit_report(models, maps))
+        maps = batch.write("maps", scans.fit(prewhiten))
+        batch.add("runs", first_level.fit_report(maps))
     return first_level.contrast_voxels(maps)
 
 
 def first_level_glm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the task model to every brain voxel of every task run, and compute its contrasts.
 
-    Writes ``first_level/models``, ``first_level/maps`` and ``first_level/runs``, which tells why a run was
-    skipped and which variables were left out. A new fit replaces everything stored for its run.
+    Writes ``first_level/maps`` and ``first_level/runs``, which tells why a run was skipped and which
+    variables were left out. A new fit replaces everything stored for its run.
     """
     return _fit_runs(Study(spark, data_dir), Outputs(spark, out_dir).store("first_level", RUN_KEY), prewhiten=False)
 
@@ -45,9 +44,8 @@ def _second_level(
 ) -> DataFrame:
     scans = Scans.of_tasks(study)
     with store.batch(replacing=derive(scans.volumes, task=task_of())) as batch:
-        models = batch.cache(scans.models)
-        maps = batch.cache(first_level.fit(scans.brain_slabs, models))
-        batch.add("incomplete", higher_levels.incomplete_tasks(first_level.fit_report(models, maps), needed))
+        maps = batch.cache(scans.fit())
+        batch.add("incomplete", higher_levels.incomplete_tasks(first_level.fit_report(maps), needed))
         return batch.write("maps", combine(first_level.contrast_voxels(maps)))
 
 
@@ -72,7 +70,7 @@ def second_level_compared(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _combined_maps(scans: Scans) -> DataFrame:
-    return higher_levels.combine_runs(first_level.contrast_voxels(first_level.fit(scans.brain_slabs, scans.models)))
+    return higher_levels.combine_runs(first_level.contrast_voxels(scans.fit()))
 
 
 def activation_clusters(

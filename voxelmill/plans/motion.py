@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.operators import motion
+from voxelmill.plans.scans import Scans
 from voxelmill.protocol import RUN_KEY
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources import work_files
@@ -11,22 +12,22 @@ from voxelmill.sources.study import Study
 
 def displacement_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the absolute and relative displacement of the head at every time point."""
-    return motion.displacement(Study(spark, data_dir)["motion_params"])
+    return motion.displacement(Scans(Study(spark, data_dir)).motion)
 
 
 def motion_24_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the six motion parameters to 24 regressors: values, changes and the squares of both."""
-    return motion.expand_to_24(Study(spark, data_dir)["motion_params"])
+    return motion.expand_to_24(Scans(Study(spark, data_dir)).motion)
 
 
 def motion_long_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the motion parameters in long form for plotting, raw and standardised within each run."""
-    return motion.long_z_scores(Study(spark, data_dir)["motion_params"])
+    return motion.long_z_scores(Scans(Study(spark, data_dir)).motion)
 
 
 def motion_first_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each run's six motion series, and their changes, to one time course each."""
-    components = motion.first_components(Study(spark, data_dir)["motion_params"])
+    components = motion.first_components(Scans(Study(spark, data_dir)).motion)
     return components.selectExpr(*RUN_KEY, "series_kind", "posexplode(pc1) AS (t, pc1)", "pc1_percent")
 
 
@@ -36,9 +37,9 @@ def motion_regressors(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``motion_regressors/statistics`` and, below ``motion_regressors/text``, the files ``_abs_disp``,
     ``_rel_disp``, ``_abs_pc1`` and ``_rel_pc1`` of every run.
     """
-    points = Study(spark, data_dir)["motion_params"]
+    runs = Scans(Study(spark, data_dir)).motion
     with Outputs(spark, out_dir).store("motion_regressors").batch() as batch:
-        series, components = batch.cache(motion.displacement(points)), batch.cache(motion.first_components(points))
+        series, components = batch.cache(motion.displacement(runs)), batch.cache(motion.first_components(runs))
         batch.add_text("text", motion.series_files(series, components))
         return batch.write("statistics", motion.motion_statistics(series, components))
 
@@ -55,4 +56,4 @@ def motion_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         valid = files.where("fault IS NULL")
         batch.add("rejects", files.where("fault IS NOT NULL").drop("points"))
         batch.add_text("text", motion.estimate_files(valid))
-        return batch.write("motion", motion.merge_estimates(study["motion_params"], valid))
+        return batch.write("motion", motion.merge_estimates(Scans(study).motion, valid))

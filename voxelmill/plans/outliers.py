@@ -24,7 +24,7 @@ def fd_outliers(
 
     Writes ``fd_outliers/series``, and each run's threshold and outlier list to ``fd_outliers/flagged``.
     """
-    series = motion.framewise_displacement(Study(spark, data_dir)["motion_params"], threshold)
+    series = motion.framewise_displacement(Scans(Study(spark, data_dir)).motion, threshold)
     with Outputs(spark, out_dir).store("fd_outliers").batch() as batch:
         return _write_metric(batch, derive(series, cutoff=literal(float(threshold)))).drop("cutoff")
 

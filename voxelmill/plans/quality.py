@@ -55,8 +55,8 @@ def subject_motion_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_motion_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cohort's percentiles of framewise displacement per task, to set thresholds from the data."""
-    fd = motion.framewise_displacement(Study(spark, data_dir)["motion_params"], keep=["subject_id"])
-    return quality.motion_norms(fd)
+    runs = motion.by_run(Study(spark, data_dir)["motion_params"], keep=["subject_id"])
+    return quality.motion_norms(motion.framewise_displacement(runs, keep=["subject_id"]))
 
 
 def _run_features(scans: Scans) -> DataFrame:

@@ -19,7 +19,7 @@ class Scans:
     """
 
     study: Study
-    condition: str | None = None
+    condition: str = "true"
     among: DataFrame | None = None
 
     @classmethod
@@ -33,7 +33,8 @@ class Scans:
         return cls(study, f"run != '{REST}'")
 
     def _narrow(self, rows: DataFrame) -> DataFrame:
-        rows = rows if self.condition is None else rows.where(self.condition)
+        # Joins would add these null checks to some uses of a table only, and its shuffle could not be shared.
+        rows = rows.where(f"session_id IS NOT NULL AND run IS NOT NULL AND ({self.condition})")
         return rows if self.among is None else rows.join(self.among, list(RUN_KEY), "semi")
 
     @cached_property
@@ -46,7 +47,7 @@ class Scans:
 
     @cached_property
     def motion(self) -> DataFrame:
-        return self._narrow(self.study["motion_params"])
+        return motion.by_run(self._narrow(self.study["motion_params"]))
 
     @cached_property
     def noise_files(self) -> DataFrame:
@@ -101,10 +102,10 @@ class Scans:
         return events.extract_events(self.study["trial_log"])
 
     @cached_property
-    def task_columns(self) -> DataFrame:
-        logged = self.lengths.join(self.study["trial_log"].select("session_id").distinct(), "session_id", "semi")
-        return design.task_columns(self.events, logged, self.study["model_evs"])
+    def task_designs(self) -> DataFrame:
+        designs = design.task_designs(self.events, self.lengths, self.study["model_evs"])
+        return designs.join(self.study["trial_log"].select("session_id").distinct(), "session_id", "semi")
 
-    @cached_property
-    def models(self) -> DataFrame:
-        return first_level.build_models(self.task_columns, self.nuisance)
+    def fit(self, prewhiten: bool = False) -> DataFrame:
+        """The first-level maps of the original images."""
+        return first_level.fit(self.brain_slabs, self.task_designs, self.nuisance, prewhiten)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -51,7 +51,14 @@ def fresh_shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("pass an output folder, or set spark.checkpoint.dir to a folder shared by the cluster")
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voxelmill-"))
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/voxelmill-{uuid.uuid4().hex}"
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a table once, into the shared folder, where it outlives any executor."""
+    folder = fresh_shared_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

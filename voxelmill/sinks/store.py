@@ -12,14 +12,14 @@ everything before it or just the keys that it names. Nothing is ever overwritten
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voxelmill.functions.columns import named
+from voxelmill.functions.concurrency import side_by_side
 from voxelmill.sinks.files import Folder, fresh_shared_folder
 from voxelmill.sinks.text_files import write_text_files
 
@@ -86,12 +86,11 @@ class Store:
         partial = replacing is not None and not self.is_empty()
         number = max(self._numbers(".started"), default=0) + 1
         self._log.create(f"{number}.started")
-        with ExitStack() as cleanup, ThreadPoolExecutor(max_workers=6) as pool:
-            batch = Batch(self, number, pool, cleanup)
+        with ExitStack() as cleanup, side_by_side(self.spark) as start:
+            batch = Batch(self, number, start, cleanup)
             if partial:
                 batch.add(_REPLACED_KEYS, replacing.select(*self.key).distinct())
             yield batch
-            batch.wait()
         commit = {"key": self.key if partial else None, "tables": batch.schemas}
         self._log.publish(f"{number}.committed", json.dumps(commit))
 
@@ -126,10 +125,9 @@ class Store:
 class Batch:
     """The writes of one batch. Those started with ``add...`` run side by side and end before the commit."""
 
-    def __init__(self, store: Store, number: int, pool: ThreadPoolExecutor, cleanup: ExitStack):
+    def __init__(self, store: Store, number: int, start: Callable[..., Future], cleanup: ExitStack):
         self.schemas: dict[str, dict] = {}
-        self._store, self._number, self._pool, self._cleanup = store, number, pool, cleanup
-        self._running: list[Future] = []
+        self._store, self._number, self._start, self._cleanup = store, number, start, cleanup
 
     def folder(self, name: str) -> str:
         """Where this batch keeps the output of that name."""
@@ -150,7 +148,7 @@ class Batch:
 
     def add(self, table: str, frame: DataFrame, split_by: Sequence[str] = ()) -> Future[DataFrame]:
         """Start writing a table. The future gives the table as written."""
-        return self._start(lambda: self.write(table, frame, split_by))
+        return self._start(self.write, table, frame, split_by)
 
     def add_csv(self, name: str, frame: DataFrame) -> None:
         """Start writing comma-separated text with a header. Cells are written exactly as they are."""
@@ -159,20 +157,11 @@ class Batch:
 
     def add_text(self, name: str, files: DataFrame) -> None:
         """Start writing one text file per row of ``file_path`` and ``file_text``."""
-        self._start(lambda: write_text_files(files, self.folder(name)))
-
-    def wait(self) -> None:
-        """Wait for the writes that were started, and raise the first error."""
-        for write in self._running:
-            write.result()
-
-    def _start(self, write: Callable[[], object]) -> Future:
-        self._running.append(self._pool.submit(inheritable_thread_target(self._store.spark)(write)))
-        return self._running[-1]
+        self._start(write_text_files, files, self.folder(name))
 
 
 def _parquet_options(schema: StructType) -> dict[str, str]:
     """Rows with images are few and large, and dictionaries do not pay for their values."""
-    if any(kind in schema.simpleString() for kind in ("array<float>", "array<double>", "array<smallint>")):
+    if any(kind in schema.simpleString() for kind in (":binary", "array<float>", "array<double>")):
         return {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
     return {}

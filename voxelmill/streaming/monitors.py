@@ -8,7 +8,7 @@ returns the stored result. ``files_per_batch`` limits the size of a micro-batch.
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.operators.events import EVENT_KEY
-from voxelmill.operators.motion import framewise_displacement
+from voxelmill.operators.motion import by_run, framewise_displacement
 from voxelmill.plans.events import apply_logs
 from voxelmill.plans.logs import screened_logs
 from voxelmill.protocol import RUN_KEY, SESSION_KEY
@@ -77,13 +77,13 @@ def stream_motion_alerts(
     store = Outputs(spark, out_dir).store("motion_alerts", RUN_KEY)
 
     def apply(runs: DataFrame) -> None:
-        fd = framewise_displacement(runs.selectExpr(*RUN_KEY, "inline(points)"))
+        fd = framewise_displacement(runs)
         with store.batch(replacing=runs) as batch:
             batch.add("alerts", states.movement_alerts(fd))
             batch.add("runs", states.movement_summary(fd))
 
     estimates = Study(spark, data_dir).stream("motion_params", files_per_batch)
-    keep_current(store, states.run_points(estimates), apply, every)
+    keep_current(store, by_run(estimates), apply, every)
     return store.read("runs")
 
 
