@@ -13,7 +13,6 @@ from voxelmill.session import session_builder
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that timestamps without a zone are left alone.
         "spark.sql.session.timeZone": "Europe/Berlin",

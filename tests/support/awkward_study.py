@@ -314,6 +314,8 @@ def _work_files() -> list[dict]:
         "WMFaces1.par": "\n",
         "WMFaces1_Two_Part.txt": "10 2 1\n\n4.5\t1 1\r\n4.5 1 1\n1 2\n1 2 x\n1 2 3 4",
         "WMFaces1_calm-EMPTY.txt": "",
+        "WMFaces2_calm-EMPTY.txt": "",
+        "GNG3_ALL_Go_Incorrect.txt": "1 1 1",
         "WMFaces1-Onsets.txt": "",
         "WMFaces1_.txt": "1 2 3",
         "WMFaces9_calm.txt": "1 2 3",

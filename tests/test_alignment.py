@@ -5,12 +5,12 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.awkward_study import head, image_columns, volume_rows
-from tests.support.tables import as_pandas, assert_same_rows, write_study
+from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
 from voxelmill.functions.resampling import warp
 from voxelmill.operators import realignment, registration, timing
-from voxelmill.plans import anatomy, images
+from voxelmill.plans import anatomy, images, outliers
 from voxelmill.sinks.store import Store
-from voxelmill.sources.study import Study
+from voxelmill.sources.study import INPUT_SETTING, Study
 
 SHAPE = (16, 20, 18)
 
@@ -110,3 +110,33 @@ def test_all_fitted_maps_of_registered_runs_are_carried(spark, study):
     maps = brute_force.first_level(study).groupby(brute_force.RUN).contrast_no.nunique()
     carried = fits[fits.n_maps > 0].set_index(["session_id", "image"]).n_maps
     assert carried.to_dict() == {run: count for run, count in maps.items() if run[0] in set(fits.session_id)}
+
+
+def test_realigned_volumes_can_feed_other_jobs(spark, moved_study, tmp_path):
+    images.realign_volumes(spark, moved_study, tmp_path)
+    before = images.time_difference_analysis(spark, moved_study).where("run = 'GNG2'").groupBy().max("volume_diff")
+    output = tmp_path / "realigned" / "volumes"
+    with setting(spark, f"{INPUT_SETTING}.bold_volumes", output):
+        after = images.time_difference_analysis(spark, moved_study).where("run = 'GNG2'").groupBy().max("volume_diff")
+    assert after.first()[0] < before.first()[0] / 4
+    with setting(spark, f"{INPUT_SETTING}.motion_params", output):
+        moved = outliers.fd_outliers(spark, moved_study, threshold=1).where("is_outlier")
+    assert set(moved.select("run", "t").collect()) == {("GNG2", 3), ("GNG2", 4)}
+
+
+def test_carried_brain_masks_match_the_supplied_ones(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    scores = as_pandas(anatomy.build_run_masks(spark, data, tmp_path)).set_index(["session_id", "run", "roi"])
+    assert scores.dice[:, :, "brain"].min() > 0.85
+    for row in Store(spark, tmp_path / "run_masks").read("masks").collect():
+        ours, theirs = np.array(row.weights) >= 0.5, brute_force.mask(data, row[:2], row.roi).ravel()
+        assert scores.n_voxels[row[:3]] == ours.sum()
+        if theirs.any():
+            assert scores.dice[row[:3]] == pytest.approx(2 * (ours & theirs).sum() / (ours.sum() + theirs.sum()))
+
+
+def test_eroding_first_only_shrinks_the_tissue_masks(spark, awkward):
+    plain, eroded = (as_pandas(anatomy.build_run_masks(spark, awkward, eroded=choice)) for choice in (False, True))
+    both = plain.merge(eroded, on=["session_id", "run", "roi"], validate="1:1")
+    loss = (both.n_voxels_x - both.n_voxels_y).groupby(both.roi)
+    assert loss.min().min() == loss.max()["brain"] == 0 and loss.max()["wm"] > 0

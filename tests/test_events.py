@@ -38,7 +38,8 @@ def test_a_block_runs_from_its_first_to_the_end_of_its_last_sub_trial(spark, zer
 @pytest.mark.parametrize("combined, seconds", [("sum", 4.0), ("span", 4.5), ("end_diff", 2.5)])
 def test_lengths_of_the_combined_recall_event(spark, combined, seconds):
     found = events.recall_events(log_of(spark, RECALL), combined).select("ev_name", "onset_s", "duration_s")
-    assert set(found.collect()) == {("CSPlus_Image", 10, 2), ("CSPlus_Response", 12.5, 2), ("CSPlus_ImageResponse", 10, seconds)}
+    parts = {("CSPlus_Image", 10, 2), ("CSPlus_Response", 12.5, 2)}
+    assert set(found.collect()) == {*parts, ("CSPlus_ImageResponse", 10, seconds)}
 
 
 def test_unknown_variants_are_refused(spark):
@@ -48,12 +49,19 @@ def test_unknown_variants_are_refused(spark):
         events.extract_events(log_of(spark, RECALL), "offset")
 
 
-def test_missed_go_trials_are_ordered_as_text(spark):
-    miss = {"block": 9, "procedure_sub_trial": "TwoGoProc", "condition_log_level5": "Go", "trigger_wait_rt_time_trial": 0}
-    miss |= {"gng_cue_rt": 0, "jittered_iti_rt": 0}
+def test_threat_blocks_of_another_length(spark):
+    face = {"procedure_block": "ThreatReactivityRun1", "emotion": "F"}
+    log = log_of(spark, *(face | {"sub_trial": no, "reactivity_iti_onset_time": 14_000 + no * 1000} for no in (1, 20)))
+    assert events.threat_events(log, sub_trials=20, tail_ms=0).select("onset_s", "duration_s").collect() == [(5, 19)]
+
+
+@pytest.mark.parametrize("order, later", [("text", [100.5, 20.1]), ("number", [20.1, 100.5])])
+def test_orders_of_the_missed_go_trials(spark, order, later):
+    miss = {"block": 9, "procedure_sub_trial": "TwoGoProc", "condition_log_level5": "Go"}
+    miss |= {"trigger_wait_rt_time_trial": 0, "gng_cue_rt": 0, "jittered_iti_rt": 0}
     log = log_of(spark, *(miss | {"gng_cue_onset_time": at} for at in (None, 20_100, 100_500, 0, -500)))
-    pooled = events.gng_events(log).where("run = 'GNG3' AND ev_name = 'ALL_Go_Incorrect'").orderBy("seq")
-    assert [row.onset_s for row in pooled.collect()] == [-0.5, 0, 100.5, 20.1, None]
+    pooled = events.gng_events(log, missed_order=order).where("run = 'GNG3' AND ev_name = 'ALL_Go_Incorrect'")
+    assert [row.onset_s for row in pooled.orderBy("seq").collect()] == [-0.5, 0, *later, None]
 
 
 def test_a_no_go_trial_with_one_clean_period_counts_as_correct(spark):

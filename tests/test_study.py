@@ -5,6 +5,7 @@ import pytest
 from tests.support import awkward_study, brute_force
 from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
 from voxelmill.operators import preparation
+from voxelmill.plans.images import tsnr_maps
 from voxelmill.plans.incremental import KEYS_PER_BATCH_SETTING
 from voxelmill.plans.study import preprocess_runs, process_study
 from voxelmill.sinks.store import Store
@@ -81,3 +82,31 @@ def test_a_stopped_job_resumes_with_the_unfinished_runs(spark, awkward_dir, tmp_
 
     assert_same_rows(preprocess_runs(spark, awkward_dir, tmp_path), brute_force.prepared(awkward_dir)[0], atol=1e-8)
     assert finished and finished.isdisjoint(built_in(spark, store, 3))
+
+
+def test_runs_whose_inputs_do_not_fit_are_reported_and_stop_no_other(spark, awkward, tmp_path):
+    tables = awkward_study.tables()
+
+    def alter(table, run, column, value, change):
+        hit = [row for row in tables[table] if (row["session_id"], row["run"], row[column]) == (6, run, value)]
+        tables[table] = [row for row in tables[table] if row not in hit] + change(hit[0])
+
+    alter("bold_volumes", "GNG1", "t", 3, lambda row: [])
+    alter("bold_volumes", "GNG2", "t", 3, lambda row: [row | {"vox": row["vox"][:-1]}])
+    alter("bold_volumes", "GNG3", "t", 3, lambda row: [row, row | {"vox": [9, *row["vox"][1:]]}])
+    alter("bold_volumes", "Rest", "t", 3, lambda row: [row | {"nx": row["ny"], "ny": row["nx"]}])
+    alter("run_masks", "WMFaces1", "roi", "brain", lambda row: [row | {"weights": row["weights"] * 2}])
+    alter("motion_params", "WMFaces2", "t", 3, lambda row: [row | {"tx": float("inf")}])
+    data = write_study(tmp_path / "data", tables)
+
+    report = as_pandas(process_study(spark, data, tmp_path, subjects=[14])).set_index("run", drop=False)
+    faulty = dict.fromkeys(["GNG1", "GNG2", "GNG3", "Rest"], "broken_image")
+    faulty |= {"WMFaces1": "no_mask", "WMFaces2": "incomplete_nuisance"}
+    assert report.status[list(faulty)].to_dict() == faulty and report.peak_t[list(faulty)].isna().all()
+    expected = brute_force.study_progress(awkward).query(f"session_id == 6 and run not in {list(faulty)}")
+    assert_same_rows(report.drop(list(faulty)).reset_index(drop=True), expected, atol=1e-6)
+    masks = Store(spark, tmp_path / "prepared").read("unusable_masks")
+    assert masks.collect() == [(6, "WMFaces1", "brain", "wrong_size")]
+
+    with pytest.raises(Exception, match="of session 6 has missing or ill-fitting volumes"):
+        tsnr_maps(spark, data)

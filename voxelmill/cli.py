@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from voxelmill.plans import anatomy, design, events, images, intake, logs, models, motion, outliers, quality, study
 from voxelmill.session import session_builder
+from voxelmill.sources.study import INPUT_SETTING
 from voxelmill.streaming import monitors
 
 _MODULES = (study, intake, logs, events, motion, outliers, images, anatomy, design, models, quality, monitors)
@@ -36,6 +37,9 @@ _OPTIONS = {
     "files_per_batch": {"type": int},
     "slice_order": {"type": _slice_order},
     "write_images": {"action": "store_true"},
+    "eroded": {"action": "store_true"},
+    "sub_trials": {"type": int},
+    "tail_ms": {"type": int},
 }
 
 
@@ -48,7 +52,16 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_OPTIONS.get(parameter.name, {}))
+            option = "--" + parameter.name.replace("_", "-")
+            command.add_argument(option, **presence, **_OPTIONS.get(parameter.name, {}))
+        command.add_argument(
+            "--input",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "OUTPUT"),
+            help="read an input table from an earlier job's output, such as out/realigned/volumes",
+        )
         command.add_argument("--save", metavar="FOLDER", help="write the returned table to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
     return parser
@@ -57,8 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of the table that it returns."""
     options = vars(build_parser().parse_args(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    spark = session_builder(f"voxelmill {name}").getOrCreate()
+    name, inputs, save, show = (options.pop(key) for key in ("job", "input", "save", "show"))
+    replacements = {f"{INPUT_SETTING}.{table}": output for table, output in inputs}
+    spark = session_builder(f"voxelmill {name}").config(map=replacements).getOrCreate()
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)

@@ -24,15 +24,16 @@ def images_of(anatomy: DataFrame, kind: str) -> DataFrame:
 
 
 def tissue_masks(anatomy: DataFrame) -> DataFrame:
-    """Per session: a 0/1 image of each region (``wm``, ``csf``, ``gm``) and of its eroded ``<region>_core``."""
-    returns = ", ".join(f"{roi} array<smallint>, {roi}_core array<smallint>" for roi in REGIONS)
+    """0/1 images of the ``brain``, of ``wm``, ``csf`` and ``gm``, and of each eroded ``<region>_core``."""
+    returns = ", ".join(f"{name} array<smallint>" for name in ("brain", *REGIONS, *(f"{roi}_core" for roi in REGIONS)))
     return map_rows(images_of(anatomy, "labels"), _split_labels, returns, keep=["session_id", *SHAPE])
 
 
 def _split_labels(vox: np.ndarray, nx: int, ny: int, nz: int) -> dict:
     masks = {roi: np.isin(vox, labels) for roi, labels in TISSUE_LABELS.items()}
     masks["gm"] = (vox != 0) & ~masks["wm"] & ~masks["csf"]
-    return masks | {f"{roi}_core": _erode(mask.reshape(nz, ny, nx)).ravel() for roi, mask in masks.items()}
+    cores = {f"{roi}_core": _erode(mask.reshape(nz, ny, nx)).ravel() for roi, mask in masks.items()}
+    return {"brain": vox != 0} | masks | cores
 
 
 def _erode(mask: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
 from voxelmill.operators.events import CONDITION_KEY
-from voxelmill.protocol import RUN_KEY, TR_MS, VOLUME_KEY
+from voxelmill.protocol import RUN_KEY, TR_MS
 
 RESPONSE_SECONDS = 32
 

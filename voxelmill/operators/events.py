@@ -8,6 +8,7 @@ numbered in log order, and edges with the same number make one event.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, literal, literals, lookup, named, over, struct
@@ -60,6 +61,8 @@ IS_GNG_TRIAL = (
 RECALL_TYPE = lookup("stimulus_trial", RECALL_STIMULI)
 IS_RECALL_TRIAL = f"startswith(run, 'ExtinctionRecall') AND stimulus_trial IN ({literals(RECALL_STIMULI)})"
 
+_MISSED_ORDERS = {"text": "string(at_ms * 0.001)", "number": "at_ms"}
+
 
 def _mark(
     ev_name: str,
@@ -102,10 +105,10 @@ def _memory_rules() -> list[str]:
     return rules
 
 
-def _threat_rules() -> list[str]:
+def _threat_rules(sub_trials: int = THREAT_SUB_TRIALS, tail_ms: int = THREAT_TAIL_MS) -> list[str]:
     applies = f"startswith(run, 'ThreatReactivity') AND emotion IN ({literals(EMOTIONS)})"
     clock = in_run("reactivity_iti_onset_time")
-    return [_block_rule(applies, "emotion", clock, f"{clock} + {THREAT_TAIL_MS}", THREAT_SUB_TRIALS)]
+    return [_block_rule(applies, "emotion", clock, f"{clock} + {tail_ms}", sub_trials)]
 
 
 def _gng_rules() -> list[str]:
@@ -141,10 +144,8 @@ def _recall_rules(combined: str = "sum", by_response: bool = False) -> list[str]
 
 
 def _filler_rules() -> list[str]:
-    marks = ", ".join(
-        _mark(literal(FILLER), f"{name}_simpson_onset_time", f"{name}_simpson_onset_to_onset_time", filler=literal(name))
-        for name in FILLERS
-    )
+    timings = {name: (f"{name}_simpson_onset_time", f"{name}_simpson_onset_to_onset_time") for name in FILLERS}
+    marks = ", ".join(_mark(literal(FILLER), *timing, filler=literal(name)) for name, timing in timings.items())
     shown = f"filter(array({marks}), mark -> mark.clock_ms > 0)"
     return [f"if({SHOWS_FILLER} AND NOT startswith(run, 'GNG'), {shown}, array())"]
 
@@ -152,17 +153,16 @@ def _filler_rules() -> list[str]:
 def _marks(trials: DataFrame, rules: Sequence[str], zero: str, keep: Sequence[str] = ()) -> DataFrame:
     """The distinct marks of a log; ``at_ms`` is their time since the line's own trigger."""
     line = [*RUN_KEY, "line_no", *keep]
-    lines = scanned_trials(trials).selectExpr(*line, f"{trigger(zero)} AS zero_ms", f"concat({', '.join(rules)}) AS marks")
+    lines = scanned_trials(trials).select(*line, *named(zero_ms=trigger(zero), marks=f"concat({', '.join(rules)})"))
     # A plain inline would make Spark evaluate the rules once more, to filter out lines without marks.
     marks = lines.selectExpr(*line, "zero_ms", "inline_outer(marks)").where("edge IS NOT NULL")
     return derive(marks.distinct(), at_ms="clock_ms - zero_ms")
 
 
-def _events(trials: DataFrame, rules: Sequence[str], zero: str) -> DataFrame:
+def _events(trials: DataFrame, rules: Sequence[str], zero: str, missed_order: str = "text") -> DataFrame:
     """Number the marks of each condition and merge those with the same number."""
-    # The pooled list of missed go trials is ordered by its onsets as text, so 100.5 comes before 20.1.
-    as_text = f"CASE WHEN ev_name = '{ALL_MISSED}' THEN string(at_ms * 0.001) END"
-    order = f"{as_text} NULLS LAST, line_no, clock_ms, filler"
+    pooled = f"CASE WHEN ev_name = '{ALL_MISSED}' THEN {_MISSED_ORDERS[missed_order]} END"
+    order = f"{pooled} NULLS LAST, line_no, clock_ms, filler"
     marks = _marks(trials, rules, zero).where("edge != 'inside'").repartition(*RUN_KEY)
     numbered = derive(marks, seq=f"row_number() {over([*CONDITION_KEY, 'edge'], order)}")
     start, end = "max(at_ms) FILTER (WHERE edge != 'closing')", "max(at_ms) FILTER (WHERE edge = 'closing')"
@@ -181,14 +181,25 @@ def memory_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
     return _events(trials, _memory_rules(), zero).select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
 
 
-def threat_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
-    """Threat blocks: the n-th first sub-trial of an emotion is paired with its n-th last one."""
-    return _events(trials, _threat_rules(), zero).select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
+def threat_events(
+    trials: DataFrame, zero: str = "rt", sub_trials: int = THREAT_SUB_TRIALS, tail_ms: int = THREAT_TAIL_MS
+) -> DataFrame:
+    """Threat blocks: the n-th first sub-trial of an emotion is paired with its n-th last one.
 
+    Other versions of the task have blocks of other lengths, or show the last face for another ``tail_ms``.
+    """
+    events = _events(trials, _threat_rules(sub_trials, tail_ms), zero)
+    return events.select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
 
-def gng_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
-    """Go/no-go trials by load, cue and outcome, and the missed go trials of all loads once more."""
-    return _events(trials, _gng_rules(), zero).select(*EVENT_KEY, "onset_s", "duration_s")
+
+def gng_events(trials: DataFrame, zero: str = "rt", missed_order: str = "text") -> DataFrame:
+    """Go/no-go trials by load, cue and outcome, and the missed go trials of all loads once more.
+
+    That pooled list is ordered by onset, as ``text`` (100.5 comes before 20.1) or as a ``number``.
+    """
+    if missed_order not in _MISSED_ORDERS:
+        raise ValueError(f"missed_order must be one of {', '.join(_MISSED_ORDERS)}, not {missed_order!r}")
+    return _events(trials, _gng_rules(), zero, missed_order).select(*EVENT_KEY, "onset_s", "duration_s")
 
 
 def recall_events(trials: DataFrame, combined: str = "sum", by_response: bool = False, zero: str = "rt") -> DataFrame:
@@ -257,19 +268,41 @@ def expected_variables(model_evs: DataFrame) -> DataFrame:
     return runs.selectExpr("concat(task, run_no) AS run", "ev_no", "ev_name", "weights")
 
 
+def _expected_in(sessions: DataFrame, model_evs: DataFrame) -> DataFrame:
+    runs = sessions.select("session_id").distinct().selectExpr("*", f"explode(array({literals(TASK_RUNS)})) AS run")
+    # The variables belong to the protocol: a few dozen rows, whatever the size of the study.
+    return runs.join(F.broadcast(expected_variables(model_evs)), "run")
+
+
 def variable_status(events: DataFrame, sessions: DataFrame, model_evs: DataFrame) -> DataFrame:
     """Count the events of every variable that the model expects in the given sessions."""
-    runs = sessions.select("session_id").distinct().selectExpr("*", f"explode(array({literals(TASK_RUNS)})) AS run")
     counts = events.groupBy(*CONDITION_KEY).count()
     status = named(
         n_events="coalesce(count, 0)",
         is_empty="count IS NULL",
         model_shape=f"if(count IS NULL, {SHAPE_EMPTY}, {SHAPE_EVENT_FILE})",
     )
-    expected = runs.join(expected_variables(model_evs), "run")
+    expected = _expected_in(sessions, model_evs)
     return expected.join(counts, list(CONDITION_KEY), "left").select(*CONDITION_KEY, "ev_no", *status)
 
 
+def event_file_status(inventory: DataFrame, model_evs: DataFrame) -> DataFrame:
+    """Check the files of every session in ``event_inventory`` against the variables that the model expects.
+
+    A variable is ``present``, ``empty`` (it has only the marker), ``missing``, or in ``conflict`` (it has
+    both). The last two have no ``model_shape``: someone has to look at them.
+    """
+    found = derive(inventory, stem="regexp_replace(file_name, '(-EMPTY)?[.]txt$', '')")
+    roles = named(has_events="any(file_role = 'events')", has_marker="any(file_role = 'empty_marker')")
+    expected = derive(_expected_in(inventory, model_evs), stem="concat(run, '_', ev_name)")
+    status = """
+        CASE WHEN has_events AND has_marker THEN 'conflict' WHEN has_events THEN 'present'
+             WHEN has_marker THEN 'empty' ELSE 'missing' END"""
+    checked = expected.join(found.groupBy("session_id", "stem").agg(*roles), ["session_id", "stem"], "left")
+    shape = named(model_shape=lookup("status", {"present": SHAPE_EVENT_FILE, "empty": SHAPE_EMPTY}))
+    return derive(checked, status=status).select(*CONDITION_KEY, "ev_no", "status", *shape)
+
+
 def event_files(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """The three-column file, or the marker that there is none, for every condition of each ``sessions`` row."""
 

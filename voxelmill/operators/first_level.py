@@ -12,7 +12,7 @@ from voxelmill.functions.arrays import coordinates
 from voxelmill.functions.columns import derive, named
 from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
-from voxelmill.operators.slabs import PLACEMENT, SLAB_KEY, attach, spread
+from voxelmill.operators.slabs import PLACEMENT, attach, spread
 from voxelmill.protocol import REST, RUN_KEY
 
 PREWHITENING_PASSES = 3
@@ -70,7 +70,7 @@ def _fit_slab(
         return {"problem": "no_log"}
     task, used, lengths = standardise(regressors.T)
     outcome = {"left_out": ev_names[~used]}
-    if np.isnan(confounds).any():
+    if not np.isfinite(confounds).all():
         return outcome | {"problem": "incomplete_nuisance"}
     if not used.any():
         return outcome | {"problem": "no_task_column"}
@@ -146,7 +146,8 @@ def contrast_voxels(maps: DataFrame) -> DataFrame:
     contrasts = maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)")
     values = {"rho": "rho[member]"} if "rho" in maps.columns else {}
     values |= {"cope": "cope[number][member]", "varcope": "varcope[number][member]"}
-    voxels = derive(contrasts.selectExpr("*", "posexplode(places) AS (member, place)"), **coordinates("place"), **values)
+    members = contrasts.selectExpr("*", "posexplode(places) AS (member, place)")
+    voxels = derive(members, **coordinates("place"), **values)
     return voxels.selectExpr(*RUN_KEY, "contrast_no", "x", "y", "z", *values, "cope / sqrt(varcope) AS tstat", "dof")
 
 

@@ -129,7 +129,7 @@ def first_components(runs: DataFrame) -> DataFrame:
 
 
 def _first_component(points: np.ndarray, series_kind: str) -> dict | None:
-    if np.isnan(points).any():
+    if not np.isfinite(points).all():
         return None
     series = np.diff(points, axis=0, prepend=points[:1]) if series_kind == "rel" else points
     varies = np.ptp(series, axis=0) > 0

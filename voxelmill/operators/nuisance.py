@@ -19,7 +19,7 @@ def assemble(outliers: DataFrame, tissue: DataFrame, motion: DataFrame) -> DataF
     """Join ``run_outliers``, ``tissue_means`` and the motion ``by_run`` into one row per imaged run.
 
     ``confounds`` has a row per volume with the eight ``SERIES``, null where one is missing; motion beyond
-    the image is ignored. ``is_complete`` tells whether it is free of nulls. The spike columns stay a list.
+    the image is ignored. ``is_complete`` tells whether all are there and finite. The spike columns stay a list.
     """
     runs = merge_join(outliers, tissue, motion, on=RUN_KEY)
     row = f"array(get(csf, t), get(wm, t), {', '.join(f'get(points, t).{name}' for name in MOTION_PARAMETERS)})"
@@ -27,7 +27,7 @@ def assemble(outliers: DataFrame, tissue: DataFrame, motion: DataFrame) -> DataF
     return derive(
         runs,
         n_motion_points="coalesce(array_size(points), 0)",
-        is_complete="NOT exists(flatten(confounds), value -> value IS NULL)",
+        is_complete="forall(flatten(confounds), value -> abs(value) < double('inf')) IS TRUE",
     ).drop("points")
 
 

@@ -13,11 +13,18 @@ from voxelmill.operators.slabs import to_voxels
 from voxelmill.operators.smoothing import SMOOTH_MAPS
 from voxelmill.protocol import RUN_KEY
 
+IS_INTACT = "intact_voxels <=> image_voxels"
+
 
 def despiked_tissue_means(masked_slabs: DataFrame) -> DataFrame:
-    """Like ``tissue_means``, but on the masked and despiked image. Adds ``n_brain`` and ``n_despiked``."""
-    sums = map_rows(masked_slabs, _despiked_sums, f"{TISSUE_SUMS}, n_brain int, n_despiked bigint", keep=RUN_KEY)
-    totals = named(**tissue_aggregates(), n_brain="sum(n_brain)", n_despiked="sum(n_despiked)")
+    """Like ``tissue_means``, but on the masked and despiked image.
+
+    Adds the counts ``n_brain`` and ``n_despiked``, and the ``intact_voxels`` that the slabs cover.
+    """
+    returns = f"{TISSUE_SUMS}, n_brain int, n_despiked bigint"
+    sums = map_rows(masked_slabs, _despiked_sums, returns, keep=[*RUN_KEY, "n_voxels"])
+    counts = {"n_brain": "sum(n_brain)", "n_despiked": "sum(n_despiked)", "intact_voxels": "sum(n_voxels)"}
+    totals = named(**tissue_aggregates(), **counts)
     return sums.groupBy(*RUN_KEY).agg(*totals)
 
 
@@ -37,8 +44,9 @@ def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
         pooled_mean="avg(smooth_mean)", pooled_sd="sqrt(avg(smooth_sd * smooth_sd) + var_pop(smooth_mean))"
     )
     levels = to_voxels(smoothed, *SMOOTH_MAPS, inside="brain").groupBy(*RUN_KEY).agg(*pooled)
-    status = """
-        CASE WHEN n_brain = 0 THEN 'no_mask'
+    status = f"""
+        CASE WHEN NOT ({IS_INTACT}) THEN 'broken_image'
+             WHEN n_brain = 0 THEN 'no_mask'
              WHEN NOT is_complete THEN 'incomplete_nuisance'
              ELSE 'ok' END"""
     measures = {
@@ -47,6 +55,6 @@ def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
         "smooth_mean": "pooled_mean",
         "smooth_sd": "pooled_sd",
     }
-    if_masked = {name: f"CASE WHEN status != 'no_mask' THEN {measure} END" for name, measure in measures.items()}
+    if_masked = {name: f"CASE WHEN n_brain > 0 THEN {measure} END" for name, measure in measures.items()}
     runs = merge_join(derive(nuisance, status=status), levels, on=RUN_KEY)
     return runs.select(*RUN_KEY, "status", "n_volumes", *named(n_outliers="size(spikes)", **if_masked))

@@ -7,7 +7,16 @@ from voxelmill.functions.columns import derive, literal, literals, named, over
 from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.quantiles import exact_quantiles
-from voxelmill.protocol import FD_THRESHOLD_MM, RUN_KEY, SLICE_ORDER, SMOOTHING_HALF_WIDTH_MM, TR_MS
+from voxelmill.protocol import (
+    FD_THRESHOLD_MM,
+    RUN_KEY,
+    SLICE_ORDER,
+    SMOOTHING_HALF_WIDTH_MM,
+    STANDARD_TEMPLATE,
+    STRUCTURAL_SCAN,
+    STUDY_TEMPLATE,
+    TR_MS,
+)
 from voxelmill.sources.scan_headers import PARAMETERS, catalogue, read_parameters
 
 UNKNOWN_SITE = "unknown"
@@ -36,6 +45,28 @@ def run_report(outliers: DataFrame, movement: DataFrame, headers: DataFrame) ->
     )
 
 
+def structural_report(
+    sessions: DataFrame, headers: DataFrame, agreement: DataFrame, tissue: DataFrame, similarity: DataFrame
+) -> DataFrame:
+    """Per session: the structural scan's main parameters, and how skull strip, segmentation and warps went."""
+    kept = catalogue(read_parameters(headers)).where(f"status = 'kept' AND scan_name = '{STRUCTURAL_SCAN}'")
+    scans = kept.selectExpr("session_id", "file_id AS header_file_id", "resolution", "thickness", "orientation")
+    shares = named(n_brain="count(*)", **{f"{roi}_share": f"avg(p_{roi})" for roi in ("csf", "gm", "wm")})
+    fits = {
+        f"{name}_{score}": f"max({score}) FILTER (WHERE template_name = '{name}')"
+        for name in (STUDY_TEMPLATE, STANDARD_TEMPLATE)
+        for score in ("cc", "mi")
+    }
+    return merge_join(
+        sessions.select("session_id", "subject_id").dropDuplicates(["session_id"]),
+        scans,
+        agreement.selectExpr("session_id", "dice AS skull_strip_dice"),
+        tissue.groupBy("session_id").agg(*shares),
+        similarity.groupBy("session_id").agg(*named(**fits)),
+        on=["session_id"],
+    )
+
+
 def with_site(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the ``site`` of each row's session, ``unknown`` if the roster does not name one."""
     joined = rows.join(roster.select("session_id", "site"), "session_id", "left")

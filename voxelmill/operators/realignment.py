@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, named
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.resampling import curvatures, gradients, grid_points, interpolate
@@ -21,45 +22,53 @@ from voxelmill.protocol import HEAD_RADIUS_MM, MOTION_PARAMETERS, RUN_KEY, SLICE
 CHUNK_VALUES = 1 << 21
 
 _CHUNK_KEY = (*RUN_KEY, "chunk")
+_TARGET_VOLUMES = 3
 _MAX_ITERATIONS, _SMALLEST_STEP_MM = 20, 0.005
 
 
 def realign(volumes: DataFrame, order: SliceOrder = SLICE_ORDER, chunk_values: int = CHUNK_VALUES) -> DataFrame:
     """One row per volume: the realigned ``vox``, the head's position and the RMS misfit before and after.
 
-    The target is the first volume of the task's earliest run that starts with any signal. Positions are
-    relative to it, about the centre of the grid; they are null if the task has no such volume.
+    The target is the median of the task's first three volumes, so one scanner spike does not spoil it; blank
+    ones are passed over. Positions are relative to it, about the centre of the grid. They are null if all
+    of the task's runs start blank.
     """
     length = f"greatest(4, int({chunk_values} div (nx * ny * nz)))"
     # The last volume of a chunk also goes to the next, whose first volume is interpolated from it.
     members = volumes.selectExpr("*", f"explode(sequence(int(t div {length}), int((t + 1) div {length}))) AS chunk")
+    frames = "sort_array(collect_set(struct(t, acquired_at, vox)))"
     contents = named(
-        **{name: f"max({name})" for name in GRID},
+        **{name: f"max({name})" for name in ("subject_id", *GRID)},
         first_t=f"max(chunk * {length})",
-        series="sort_array(collect_set(struct(t, vox))).vox",
+        series=f"{frames}.vox",
+        times=f"{frames}.acquired_at",
     )
     chunks = members.groupBy(*_CHUNK_KEY).agg(*contents)
 
-    starts = derive(volumes.where("t = 0 AND array_max(vox) > 0"), task=task_of())
-    targets = starts.groupBy(*TASK_KEY).agg(*named(target="min_by(vox, run)"))
-    wanted = derive(members.select(*_CHUNK_KEY).distinct(), task=task_of()).join(targets.hint("merge"), list(TASK_KEY))
+    starts = derive(volumes.where(f"t < {_TARGET_VOLUMES} AND array_max(vox) > 0"), task=task_of())
+    earliest = f"slice(sort_array(collect_set(struct(run, t, vox))), 1, {_TARGET_VOLUMES}).vox"
+    targets = starts.groupBy(*TASK_KEY).agg(*named(earliest=earliest))
+    wanted = merge_join(derive(members.select(*_CHUNK_KEY).distinct(), task=task_of()), targets, on=TASK_KEY)
 
-    returns = "vox array<array<float>>, poses array<array<double>>, rms_before array<double>, rms_after array<double>"
-    joined = chunks.join(wanted.hint("merge"), list(_CHUNK_KEY), "left")
-    aligned = map_rows(joined, partial(_realign_chunk, order=order), returns, keep=[*RUN_KEY, *GRID, "first_t"])
+    returns = """
+        vox array<array<smallint>>, poses array<array<double>>, rms_before array<double>, rms_after array<double>"""
+    joined = merge_join(chunks, wanted, on=_CHUNK_KEY)
+    carried = [*RUN_KEY, "subject_id", *GRID]
+    aligned = map_rows(joined, partial(_realign_chunk, order=order), returns, keep=[*carried, "first_t", "times"])
     per_volume = named(
         t="first_t + place",
+        acquired_at="times[place + int(first_t > 0)]",
         **{name: f"poses[place][{index}]" for index, name in enumerate(MOTION_PARAMETERS)},
         rms_before="rms_before[place]",
         rms_after="rms_after[place]",
         vox="volume",
     )
-    return aligned.selectExpr("*", "posexplode(vox) AS (place, volume)").select(*RUN_KEY, *per_volume, *GRID)
+    return aligned.selectExpr("*", "posexplode(vox) AS (place, volume)").select(*carried, *per_volume)
 
 
 def _realign_chunk(
     series: np.ndarray,
-    target: np.ndarray | None,
+    earliest: np.ndarray | None,
     chunk: int,
     nx: int,
     ny: int,
@@ -73,47 +82,58 @@ def _realign_chunk(
     images = values[1:] if chunk else values
     if not len(images):
         return None
-    if target is None:
-        return {"vox": images.reshape(len(images), -1)}
-    return _register_rigidly(images, target.astype(np.float32).reshape(nz, ny, nx), voxel_mm)
+    if earliest is None:
+        return {"vox": np.rint(images.reshape(len(images), -1))}
+    return _register_rigidly(images, np.median(earliest, axis=0).reshape(nz, ny, nx), voxel_mm)
 
 
 def _register_rigidly(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
+    # A single saturated voxel would outweigh all the others, so positions are estimated on clipped images.
+    ceiling = np.float32(1.25 * np.quantile(target, 0.98) or np.inf)
+    estimates = _estimate_poses(np.minimum(images, ceiling), np.minimum(target, ceiling), voxel_mm)
+    return estimates | {"vox": np.rint(_resample(images, estimates["poses"], voxel_mm))}
+
+
+def _estimate_poses(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
     """Gauss-Newton least squares for all volumes at once. A volume stops when a step no longer helps it."""
-    points = grid_points(target.shape)
-    centre = points.mean(axis=1, keepdims=True)
-    offsets, slopes = points - centre, gradients(target)
+    points, slopes = grid_points(target.shape), gradients(target)
+    movement = np.vstack([np.cross(points - points.mean(axis=1, keepdims=True), slopes, axis=0), slopes / voxel_mm])
     # A change of brightness, and the blur that interpolation adds along each axis, must not pass for movement.
-    appearance = np.vstack([target.ravel(), curvatures(target)]).astype(float)
-    movement = np.vstack([np.cross(offsets, slopes, axis=0), slopes / voxel_mm])
+    appearance = np.vstack([target.ravel(), curvatures(target)])
     solver = np.linalg.pinv(np.vstack([movement, appearance]), rcond=1e-6)
     appearance_solver = np.linalg.pinv(appearance, rcond=1e-6)
-    step_to_mm = np.repeat([HEAD_RADIUS_MM, 1], 3)
 
     def misfit(rows: np.ndarray) -> np.ndarray:
         return np.sqrt(np.square(rows - rows @ appearance_solver @ appearance).mean(axis=1))
 
-    aligned, poses = images.reshape(len(images), -1).copy(), np.zeros((len(images), 6))
-    before = misfit(aligned)
+    current, poses = images.reshape(len(images), -1), np.zeros((len(images), 6))
+    before = misfit(current)
     after, moving = before.copy(), np.arange(len(images))
     for _ in range(_MAX_ITERATIONS):
-        solved = aligned[moving] @ solver
+        solved = current @ solver
         steps = solved[:, :6] / np.maximum(solved[:, 6:7], 0.1)
-        worthwhile = np.abs(steps) @ step_to_mm >= _SMALLEST_STEP_MM
+        worthwhile = np.abs(steps) @ np.repeat([HEAD_RADIUS_MM, 1], 3) >= _SMALLEST_STEP_MM
         moving = moving[worthwhile]
         if not len(moving):
             break
         trial = poses[moving] - steps[worthwhile]
-        moved = rotation_matrices(trial[:, :3]) @ offsets + (centre + trial[:, 3:, None] / voxel_mm)
-        resampled = interpolate(images[moving], moved.astype(np.float32))
+        resampled = _resample(images[moving], trial, voxel_mm)
         errors = misfit(resampled)
         better = errors < after[moving]
-        moving = moving[better]
-        aligned[moving], poses[moving], after[moving] = resampled[better], trial[better], errors[better]
-    return {"vox": aligned, "poses": poses, "rms_before": before, "rms_after": after}
+        moving, current = moving[better], resampled[better]
+        poses[moving], after[moving] = trial[better], errors[better]
+    return {"poses": poses, "rms_before": before, "rms_after": after}
+
+
+def _resample(images: np.ndarray, poses: np.ndarray, voxel_mm: float) -> np.ndarray:
+    """Each volume as it would look had the head not moved to its pose."""
+    points = grid_points(images.shape[1:])
+    centre = points.mean(axis=1, keepdims=True)
+    moved = _rotation_matrices(poses[:, :3]) @ (points - centre) + (centre + poses[:, 3:, None] / voxel_mm)
+    return interpolate(images, moved.astype(np.float32))
 
 
-def rotation_matrices(vectors: np.ndarray) -> np.ndarray:
+def _rotation_matrices(vectors: np.ndarray) -> np.ndarray:
     """The matrix of each rotation vector (Rodrigues' formula)."""
     angles = np.linalg.norm(vectors, axis=1)[:, None, None]
     cross = np.cross(np.eye(3), vectors[:, None, :])

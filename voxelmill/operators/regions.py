@@ -1,10 +1,13 @@
 """Signals inside masks: tissue means, the long voxel table and the signal outside the body."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.arrays import coordinates, indices, sum_arrays
+from voxelmill.functions.arrays import coordinates, indices, sum_arrays, total
 from voxelmill.functions.columns import derive, literal, literals, named, struct
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.operators.slabs import PLACEMENT, attach, spread_masks
 from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY, VOLUME_KEY
@@ -44,13 +47,16 @@ def tissue_series(means: DataFrame) -> DataFrame:
     return volumes.select(*RUN_KEY, "roi", "t", "n_voxels", "mean_value")
 
 
-def unusable_masks(runs: DataFrame, masks: DataFrame) -> DataFrame:
-    """The tissue masks of the given runs that are ``missing`` or ``empty``."""
-    wanted = runs.selectExpr(*RUN_KEY, f"explode(array({literals(TISSUES)})) AS roi")
-    found = masks.groupBy(*RUN_KEY, "roi").agg(*named(peak="max(array_max(weights))"))
-    problem = f"CASE WHEN peak IS NULL THEN 'missing' WHEN peak < {literal(MASK_THRESHOLD)} THEN 'empty' END"
-    judged = derive(wanted.join(found, [*RUN_KEY, "roi"], "left"), problem=problem)
-    return judged.where("problem IS NOT NULL").drop("peak")
+def unusable_masks(lengths: DataFrame, masks: DataFrame, rois: Sequence[str] = TISSUES) -> DataFrame:
+    """The masks that the runs of ``run_lengths`` need but that are ``missing``, of the ``wrong_size`` or ``empty``."""
+    wanted = lengths.selectExpr(*RUN_KEY, "image_voxels", f"explode(array({literals(rois)})) AS roi")
+    found = masks.groupBy(*RUN_KEY, "roi").agg(*named(length="max(size(weights))", peak="max(array_max(weights))"))
+    problem = f"""
+        CASE WHEN length IS NULL THEN 'missing'
+             WHEN length != image_voxels THEN 'wrong_size'
+             WHEN peak < {literal(MASK_THRESHOLD)} THEN 'empty' END"""
+    judged = merge_join(wanted, found, on=[*RUN_KEY, "roi"]).select(*RUN_KEY, "roi", *named(problem=problem))
+    return judged.where("problem IS NOT NULL")
 
 
 def brain_voxels(brain_slabs: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def centres_of_mass(voxels: DataFrame) -> DataFrame:
 
 def with_outside_mask(slabs: DataFrame, masks: DataFrame) -> DataFrame:
     """Add the mask ``outside``: the voxels with no brain above or below them in any slice."""
-    whole_brain = attach(slabs, spread_masks(masks, "brain"))
+    whole_brain = attach(slabs, spread_masks(masks, "brain")).where("size(brain) = nx * ny * nz")
     outline = f"transform({indices('nx * ny')}, xy -> NOT exists({indices('nz')}, z -> brain[xy + z * nx * ny]))"
     return derive(whole_brain, outside=f"flatten(array_repeat({outline}, int(n_voxels div (nx * ny))))").drop("brain")
 
@@ -107,3 +113,14 @@ def outside_signal(outside: DataFrame) -> DataFrame:
     }
     if_any = {name: f"CASE WHEN sum(n) > 0 THEN {measure} END" for name, measure in measures.items()}
     return parts.groupBy(*VOLUME_KEY).agg(*named(n_outside="int(sum(n))", **if_any))
+
+
+def compare_masks(masks: DataFrame, others: DataFrame) -> DataFrame:
+    """Per mask: its number of members and, if ``others`` has the same mask, that one's and their Dice overlap."""
+    key, members = [*RUN_KEY, "roi"], f"transform(weights, weight -> int(weight >= {literal(MASK_THRESHOLD)}))"
+    ours = masks.select(*key, *named(ours=members))
+    theirs = others.select(*key, *named(theirs=members)).dropDuplicates(key)
+    counts = named(n_voxels=total("ours", "0"), n_supplied=total("theirs", "0"))
+    shared = named(n_shared=total("zip_with(ours, theirs, (a, b) -> a * b)", "0"))
+    pairs = merge_join(ours, theirs, on=key).select(*key, *counts, *shared)
+    return derive(pairs, dice="try_divide(2 * n_shared, n_voxels + n_supplied)").drop("n_shared")

@@ -7,14 +7,17 @@ to standard template. They are multiplied, so any image is resampled only once.
 The templates are a fixed pair of images that does not grow with the study, so they are broadcast.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.columns import derive, literal, named
+from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.resampling import gradients, grid_points, warp
-from voxelmill.protocol import RUN_KEY, STANDARD_TEMPLATE, STUDY_TEMPLATE
+from voxelmill.protocol import RUN_KEY, SESSION_KEY, STANDARD_TEMPLATE, STUDY_TEMPLATE
 
 _SHAPE = "array(nz, ny, nx)"
 _AFFINE = "affine array<array<double>>"
@@ -32,7 +35,7 @@ def functional_links(volumes: DataFrame, anatomy: DataFrame) -> DataFrame:
     """Per run: its first volume as ``vox`` and ``shape``, and the ``affine`` from the structural image to it."""
     firsts = volumes.where("t = 0").selectExpr(*RUN_KEY, "vox", f"{_SHAPE} AS shape").dropDuplicates(list(RUN_KEY))
     brains = _structural(anatomy).selectExpr("session_id", "vox AS brain", "shape AS brain_shape")
-    pairs = firsts.join(brains.hint("merge"), "session_id")
+    pairs = merge_join(firsts, brains, on=SESSION_KEY, how="inner")
     return map_rows(pairs, _link_by_outline, _AFFINE, keep=[*RUN_KEY, "vox", "shape"])
 
 
@@ -57,7 +60,7 @@ def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFr
     """
     own = structural.selectExpr("session_id", "'t1' AS image", "vox", "shape", "via", "affine AS to_t1")
     runs = functional.selectExpr("session_id", "run AS image", "vox", "shape", "affine AS to_run")
-    runs = runs.join(own.select("session_id", "via", "to_t1").hint("merge"), "session_id")
+    runs = merge_join(runs, own.select("session_id", "via", "to_t1"), on=SESSION_KEY, how="inner")
     onward = template_links(templates).withColumnRenamed("affine", "to_study")
     chains = runs.unionByName(own, allowMissingColumns=True).join(F.broadcast(onward), "via")
     returns = f"nx int, ny int, nz int, vox array<float>, {_AFFINE}, overlap double, correlation double"
@@ -80,15 +83,15 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     native = contrasts.groupBy(*RUN_KEY, "contrast_no").agg(*named(shape=f"first({_SHAPE})", dof="max(dof)", **whole))
     links = registered.where(f"template_name = {literal(template)}")
     links = links.selectExpr("session_id", "image AS run", "template_name", "nx", "ny", "nz", "affine")
-    pairs = native.join(links.hint("merge"), list(RUN_KEY))
+    pairs = merge_join(native, links, on=RUN_KEY, how="inner")
     keep = [*RUN_KEY, "contrast_no", "template_name", "nx", "ny", "nz", "dof"]
     return map_rows(pairs, _carry_map, "fitted array<boolean>, cope array<float>, varcope array<float>", keep=keep)
 
 
-def carry_masks(masks: DataFrame, functional: DataFrame, rois: tuple[str, ...]) -> DataFrame:
+def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str]) -> DataFrame:
     """Resample structural 0/1 masks, one column per region, onto each run's grid as rows of ``run_masks``."""
     stacked = masks.selectExpr("session_id", f"array({', '.join(rois)}) AS masks", f"{_SHAPE} AS mask_shape")
-    pairs = functional.join(stacked.hint("merge"), "session_id")
+    pairs = merge_join(functional, stacked, on=SESSION_KEY, how="inner")
     carried = map_rows(pairs, _carry_masks, "shares array<array<float>>", keep=RUN_KEY)
     regions = ", ".join(f"{literal(roi)}, shares[{place}]" for place, roi in enumerate(rois))
     return carried.selectExpr(*RUN_KEY, f"stack({len(rois)}, {regions}) AS (roi, weights)")

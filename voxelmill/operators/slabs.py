@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.arrays import collect_ordered, coordinates
+from voxelmill.functions.arrays import collect_ordered, coordinates, indices
 from voxelmill.functions.columns import derive, derive_once, literal, literals, named, struct
 from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
@@ -29,6 +29,8 @@ SLAB_KEY = (*RUN_KEY, "slab")
 GRID = ("nx", "ny", "nz", "voxel_mm")
 PLACEMENT = (*SLAB_KEY, *GRID, "first_voxel")
 
+_GRID_CODE = "xxhash64(nx, ny, nz)"
+
 
 def run_lengths(volumes: DataFrame) -> DataFrame:
     """Per run: ``n_volumes`` and the ``image_voxels`` in each, found without reading any image."""
@@ -46,23 +48,34 @@ def spread(rows: DataFrame, n_voxels: str = "nx * ny * nz") -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(0, int(({n_voxels} - 1) div {_slab_voxels(rows)}))) AS slab")
 
 
-def to_slabs(
-    volumes: DataFrame, halo: int = 0, key: Sequence[str] = RUN_KEY, order: Sequence[str] = ("t",)
-) -> DataFrame:
-    """Cut volume rows into slabs. Copies of a volume collapse before the shuffle.
+def to_slabs(volumes: DataFrame, halo: int = 0, skip_broken: bool = False) -> DataFrame:
+    """Cut volume rows into slabs. Copies of a volume collapse before the shuffle, however many there are.
 
     With a ``halo``, ``series`` also covers that many neighbouring slices on either side. Its first
     ``halo_voxels`` columns lie before the slab's own ``n_voxels``.
+
+    A run is broken if it lacks a volume, has two different ones for a ``t``, or has one that does not fill
+    its grid. That is an error, unless ``skip_broken`` leaves such slabs out for the caller to report.
     """
-    size, plane = _slab_voxels(volumes), "(nx * ny)"
+    slabs = _gather(volumes, halo, RUN_KEY, "t")
+    intact = f"frames.t = {indices('size(frames)')} AND frames.grid <=> array_repeat({_GRID_CODE}, size(frames))"
+    error = "raise_error(format_string('run %s of session %s has missing or ill-fitting volumes', run, session_id))"
+    checked = slabs.where(intact if skip_broken else f"if({intact}, true, {error})")
+    return checked.selectExpr("* EXCEPT (frames)", "frames.piece AS series")
+
 
-    def first_position(slab: str) -> str:
-        return f"int(least(ceil({slab} * {size}L / {plane}), nz) * {plane})"
+def chained_slabs(volumes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Slabs in which the runs that share a ``key``, and a grid, follow each other in time."""
+    return _gather(volumes, 0, key, "run, t").selectExpr("* EXCEPT (frames)", "frames.piece AS series")
 
-    pieces = derive(spread(volumes), first_voxel=first_position("slab"), end_voxel=first_position("(slab + 1)"))
+
+def _gather(volumes: DataFrame, halo: int, key: Sequence[str], order: str) -> DataFrame:
+    size, plane = _slab_voxels(volumes), "(nx * ny)"
+    first, last = (f"int(least(ceil({slab} * {size}L / {plane}), nz) * {plane})" for slab in ("slab", "(slab + 1)"))
     start, end = f"greatest(first_voxel - {halo} * {plane}, 0)", f"(end_voxel + {halo} * {plane})"
     pieces = derive_once(
-        pieces.where("end_voxel > first_voxel"),
+        derive(spread(volumes), first_voxel=first, end_voxel=last).where("end_voxel > first_voxel"),
+        grid=f"if(size(vox) = nx * ny * nz, {_GRID_CODE}, NULL)",
         piece=f"if({start} = 0 AND {end} >= size(vox), vox, slice(vox, {start} + 1, {end} - {start}))",
     )
     # As one struct the layout cannot be pruned differently for different uses, so they all share the shuffle.
@@ -71,8 +84,8 @@ def to_slabs(
         n_voxels="end_voxel - first_voxel",
         halo_voxels=f"first_voxel - {start}",
     )
-    columns = named(layout=f"first({layout})", series=f"sort_array(collect_set(struct({', '.join(order)}, piece))).piece")
-    return pieces.groupBy(*key, "slab").agg(*columns).selectExpr(*key, "slab", "layout.*", "series")
+    columns = named(layout=f"first({layout})", frames=f"sort_array(collect_set(struct({order}, grid, piece)))")
+    return pieces.groupBy(*key, "slab").agg(*columns).selectExpr(*key, "slab", "layout.*", "frames")
 
 
 def attach(slabs: DataFrame, spread_rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -89,9 +102,15 @@ def spread_masks(masks: DataFrame, *rois: str) -> DataFrame:
 
 
 def with_masks(slabs: DataFrame, masks: DataFrame, *rois: str) -> DataFrame:
-    """Add one boolean vector per region that lines up with the columns of ``series``. A missing mask is empty."""
+    """Add one boolean vector per region that lines up with the columns of ``series``.
+
+    A mask that is missing, or is not as large as the image, has no members.
+    """
     start, width = "first_voxel - halo_voxels + 1", "size(series[0])"
-    cut = {roi: f"coalesce(slice({roi}, {start}, {width}), array_repeat(false, {width}))" for roi in rois}
+    cut = {
+        roi: f"if(size({roi}) = nx * ny * nz, slice({roi}, {start}, {width}), array_repeat(false, {width}))"
+        for roi in rois
+    }
     return derive(attach(slabs, spread_masks(masks, *rois), "left"), **cut)
 
 

@@ -10,7 +10,7 @@ from voxelmill.functions.arrays import sum_arrays, total
 from voxelmill.functions.columns import derive, named, over
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
-from voxelmill.operators.slabs import PLACEMENT, pack, to_slabs
+from voxelmill.operators.slabs import PLACEMENT, chained_slabs, pack
 from voxelmill.protocol import DUMMY_VOLUMES, RUN_KEY, SLICE_ORDER, TASK_KEY, VOLUME_KEY
 
 SliceOrder = str | Sequence[int]
@@ -53,7 +53,7 @@ def timing_shifts(corrected: DataFrame) -> DataFrame:
 
 def merged_images(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:
     """Slabs of one continuous image per session and task, without the runs' dummy volumes."""
-    return pack(to_slabs(_kept(volumes, n_dummies), key=TASK_KEY, order=("run", "t")))
+    return pack(chained_slabs(_kept(volumes, n_dummies), TASK_KEY))
 
 
 def merged_index(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.functions.columns import named
-from voxelmill.operators import anatomy, registration, segmentation
+from voxelmill.functions.columns import derive, named
+from voxelmill.operators import anatomy, regions, registration, segmentation
 from voxelmill.plans.scans import Scans
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
@@ -19,6 +19,22 @@ def tissue_masks_from_labels(spark: SparkSession, data_dir: str, out_dir: str |
     return anatomy.tissue_voxels(masks)
 
 
+def build_run_masks(spark: SparkSession, data_dir: str, out_dir: str | None = None, eroded: bool = False) -> DataFrame:
+    """Carry the brain, white-matter and fluid masks from each label image onto the grid of every run.
+
+    Writes ``run_masks/masks``, which other jobs can read in place of the supplied masks, and returns how
+    well the two agree. With ``eroded`` the tissues are eroded first, which suits grids of a few millimetres.
+    """
+    study = Study(spark, data_dir)
+    structural = anatomy.tissue_masks(study["anat_images"])
+    if eroded:
+        structural = derive(structural, **{roi: f"{roi}_core" for roi in regions.TISSUES})
+    links = registration.functional_links(study["bold_volumes"], study["anat_images"])
+    with Outputs(spark, out_dir).store("run_masks").batch() as batch:
+        masks = batch.write("masks", registration.carry_masks(structural, links, ("brain", *regions.TISSUES)))
+    return regions.compare_masks(masks, study["run_masks"])
+
+
 def tissue_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split every structural brain image into fluid, grey and white matter by its own intensities.
 

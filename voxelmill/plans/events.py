@@ -83,24 +83,30 @@ def raw_logs_to_event_files(spark: SparkSession, data_dir: str, out_dir: str | N
     return store.read("files").drop("file_id")
 
 
-def wm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def wm_events(spark: SparkSession, data_dir: str, zero: str = "rt") -> DataFrame:
     """Make the block events of both working-memory tasks, and flag blocks that lack a partner."""
-    return events.memory_events(Study(spark, data_dir)["trial_log"])
+    return events.memory_events(Study(spark, data_dir)["trial_log"], zero)
 
 
-def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def threat_events(
+    spark: SparkSession,
+    data_dir: str,
+    zero: str = "rt",
+    sub_trials: int = events.THREAT_SUB_TRIALS,
+    tail_ms: int = events.THREAT_TAIL_MS,
+) -> DataFrame:
     """Make the block events of the threat task, and flag blocks that lack a partner."""
-    return events.threat_events(Study(spark, data_dir)["trial_log"])
+    return events.threat_events(Study(spark, data_dir)["trial_log"], zero, sub_trials, tail_ms)
 
 
-def gng_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def gng_events(spark: SparkSession, data_dir: str, zero: str = "rt", missed_order: str = "text") -> DataFrame:
     """Make the go/no-go trial events by load, cue and outcome, plus the list of all missed go trials."""
-    return events.gng_events(Study(spark, data_dir)["trial_log"])
+    return events.gng_events(Study(spark, data_dir)["trial_log"], zero, missed_order)
 
 
-def recall_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_events(spark: SparkSession, data_dir: str, zero: str = "rt", combined: str = "sum") -> DataFrame:
     """Make an image, a response and a combined event for every trial of the recall task."""
-    return events.recall_events(Study(spark, data_dir)["trial_log"]).drop("end_diff_s")
+    return events.recall_events(Study(spark, data_dir)["trial_log"], combined, zero=zero).drop("end_diff_s")
 
 
 def recall_events_by_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def smooth_volumes(
     """Smooth every volume within the brain, without blurring across edges. Writes ``smoothed/images``."""
     scans = Scans(Study(spark, data_dir))
     with Outputs(spark, out_dir).store("smoothed").batch() as batch:
-        images = batch.write("images", smoothing.smooth(scans.volumes, scans.masks, half_width_mm=half_width_mm))
+        images = batch.write("images", smoothing.smooth(scans.halo_slabs, half_width_mm=half_width_mm))
     return to_voxels(images, *smoothing.SMOOTH_MAPS, inside="brain")
 
 
@@ -133,11 +133,12 @@ def realign_volumes(
 ) -> DataFrame:
     """Correct head movement and slice timing over all runs of a task, and return the motion estimates.
 
-    Writes every realigned volume with its six parameters to ``realigned/volumes``.
+    Writes every realigned volume with its six parameters to ``realigned/volumes``, which other jobs can
+    read in place of both ``bold_volumes`` and ``motion_params``.
     """
     with Outputs(spark, out_dir).store("realigned").batch() as batch:
         volumes = batch.write("volumes", realignment.realign(Study(spark, data_dir)["bold_volumes"], slice_order))
-    return volumes.drop("vox", *GRID)
+    return volumes.drop("subject_id", "acquired_at", "vox", *GRID)
 
 
 def merge_task_runs(

@@ -2,12 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.operators import bookkeeping
+from voxelmill.operators import bookkeeping, events
 from voxelmill.sinks.store import Outputs
-from voxelmill.sources import scan_headers, work_files
+from voxelmill.sources import folders, scan_headers, work_files
 from voxelmill.sources.study import Study
 
 
+def import_folders(spark: SparkSession, data_dir: str, sessions_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the booked sessions' folders into tables, and count the files found in each.
+
+    Writes ``imported/scan_headers``, ``imported/log_drops`` and ``imported/work_files``, which other jobs
+    can read in place of the inputs of the same names.
+    """
+    with Outputs(spark, out_dir).store("imported").batch() as batch:
+        files = batch.cache(folders.session_files(Study(spark, data_dir)["scan_sessions"], sessions_dir))
+        for name, table in folders.as_input_tables(files).items():
+            batch.add(name, table)
+        return batch.write("counts", files.groupBy("session_id", "folder").count())
+
+
 def session_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name the delivered scanner exports and file the latest of each scan in the catalogue.
 
@@ -41,6 +54,12 @@ def event_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_files.event_sheets(Study(spark, data_dir)["work_files"])
 
 
+def event_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the working folders for the event file, or the empty marker, of every variable in the model."""
+    study = Study(spark, data_dir)
+    return events.event_file_status(work_files.event_inventory(study["work_files"]), study["model_evs"])
+
+
 def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files in the working folders that are missing or older than what they are made from."""
     return bookkeeping.stale_outputs(Study(spark, data_dir)["work_files"])

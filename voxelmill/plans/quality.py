@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.operators import bookkeeping, events, motion, quality, triage, voxel_maps
+from voxelmill.operators import anatomy, bookkeeping, events, motion, quality, segmentation, triage, voxel_maps
 from voxelmill.plans.scans import Scans
-from voxelmill.protocol import RUN_KEY
+from voxelmill.protocol import RUN_KEY, SESSION_KEY
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.scan_headers import PARAMETERS
 from voxelmill.sources.study import Study
@@ -27,6 +27,24 @@ def qa_run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return report.select(*leading, *(name for name in report.columns if name not in (*leading, *PARAMETERS)))
 
 
+def structural_qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gather the numbers of every structural scan's quality report: skull strip, tissue shares and warps.
+
+    Writes ``structural_report/sessions``; a session's new report replaces its old one.
+    """
+    study = Study(spark, data_dir)
+    images = study["anat_images"]
+    report = quality.structural_report(
+        images,
+        study["scan_headers"],
+        anatomy.mask_agreement(images),
+        segmentation.segmented_voxels(segmentation.segment(images)),
+        anatomy.template_similarity(images, study["std_templates"]),
+    )
+    with Outputs(spark, out_dir).store("structural_report", SESSION_KEY).batch(replacing=images) as batch:
+        return batch.write("sessions", report)
+
+
 def session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every booked session whether its runs have all that the model needs, and which do not."""
     study = Study(spark, data_dir)

@@ -21,6 +21,7 @@ class Scans:
     study: Study
     condition: str = "true"
     among: DataFrame | None = None
+    skip_broken: bool = False
 
     @classmethod
     def resting(cls, study: Study) -> "Scans":
@@ -59,12 +60,16 @@ class Scans:
 
     @cached_property
     def slabs(self) -> DataFrame:
-        return slabs.to_slabs(self.volumes)
+        return slabs.to_slabs(self.volumes, skip_broken=self.skip_broken)
 
     @cached_property
     def brain_slabs(self) -> DataFrame:
         return slabs.with_masks(self.slabs, self.masks, "brain")
 
+    @cached_property
+    def halo_slabs(self) -> DataFrame:
+        return slabs.with_masks(slabs.to_slabs(self.volumes, 1, self.skip_broken), self.masks, "brain")
+
     @cached_property
     def fd(self) -> DataFrame:
         return motion.framewise_displacement(self.motion)

@@ -1,8 +1,10 @@
 """Folders and small marker files on the cluster's file system."""
 
+import re
 import tempfile
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,6 +48,13 @@ class Folder:
             raise OSError(f"cannot publish {self.uri}/{name}")
 
 
+def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path through which Python code in a task reaches a ``Folder``'s ``uri``."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def fresh_shared_folder(spark: SparkSession) -> str:
     """Name an unused folder that every executor can reach, below ``spark.checkpoint.dir``."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,15 +1,14 @@
 """Write many small text files under exact names, which Spark's own text writer cannot choose."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voxelmill.sinks.files import Folder
+from voxelmill.sinks.files import Folder, task_file_system
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
@@ -20,7 +19,7 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(uri)
+        system, root = task_file_system(uri)
         attempt, last_parent = uuid.uuid4().hex, None
         for batch in batches:
             for path, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -34,11 +33,8 @@ def write_text_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, f"{parent}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    written = files.select("file_path", "file_text").mapInArrow(write, "n_files bigint")
+    # Creating a file costs far more than its row's size suggests, so all cores get a share of the folders.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    shares = files.select("file_path", "file_text").repartition(cores, F.expr("substring_index(file_path, '/', 2)"))
+    written = shares.sortWithinPartitions("file_path").mapInArrow(write, "n_files bigint")
     written.write.format("noop").mode("append").save()
-
-
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

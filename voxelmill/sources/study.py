@@ -5,15 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from voxelmill.sinks.store import Store
 from voxelmill.sources.schemas import SCHEMAS
 
+INPUT_SETTING = "spark.voxelmill.input"
+
 
 @dataclass(frozen=True)
 class Study:
     """The input tables of a study, read with their declared schemas: ``study["trial_log"]``.
 
-    With ``subjects``, tables hold only the sessions of those subjects.
+    With ``subjects``, tables hold only the sessions of those subjects. The session setting
+    ``spark.voxelmill.input.<table>`` replaces a table by an earlier job's output, ``<store folder>/<table>``.
     """
 
     spark: SparkSession
@@ -21,7 +26,11 @@ class Study:
     subjects: Collection[int] | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        if replacement := self.spark.conf.get(f"{INPUT_SETTING}.{table}", None):
+            folder, _, name = replacement.rstrip("/").rpartition("/")
+            rows = Store(self.spark, folder).read(name).to(StructType.fromDDL(SCHEMAS[table]))
+        else:
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
         if self.subjects is None or "session_id" not in rows.columns:
             return rows
         if "subject_id" in rows.columns:
