@@ -89,7 +89,7 @@ def _realign_chunk(
 
 def _register_rigidly(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
     # A single saturated voxel would outweigh all the others, so positions are estimated on clipped images.
-    ceiling = np.float32(1.25 * np.quantile(target, 0.98) or np.inf)
+    ceiling = np.float32(1.25 * np.quantile(target[target >= target.mean()], 0.98, method="lower"))
     estimates = _estimate_poses(np.minimum(images, ceiling), np.minimum(target, ceiling), voxel_mm)
     return estimates | {"vox": np.rint(_resample(images, estimates["poses"], voxel_mm))}
 
