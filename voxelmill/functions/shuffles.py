@@ -1,4 +1,4 @@
-"""Joining tables that all grow with the study."""
+"""Steering shuffles where the size of the data on disk would mislead Spark."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,10 @@ def merge_join(rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str
     for other in others:
         rows = rows.join(other.hint("merge"), list(on), how)
     return rows
+
+
+def across_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` for work that is heavy per byte, which adaptive execution would give to few tasks."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *key)

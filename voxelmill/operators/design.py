@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, derive_once, named
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.events import CONDITION_KEY
 from voxelmill.protocol import RUN_KEY, TR_MS
 

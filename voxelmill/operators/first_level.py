@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import coordinates
 from voxelmill.functions.columns import derive, named
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.slabs import PLACEMENT, attach, spread
 from voxelmill.protocol import REST, RUN_KEY
 

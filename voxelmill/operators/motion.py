@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, literal, named, over, struct
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import run_file
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.functions.text import fixed_point, join_lines
 from voxelmill.protocol import (
     FD_THRESHOLD_MM,

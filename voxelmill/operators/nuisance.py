@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices
 from voxelmill.functions.columns import derive, derive_once, literal, named, struct
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import run_file
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.functions.text import join_lines
 from voxelmill.operators.outliers import SPIKE_NO, spike_cells
 from voxelmill.operators.regions import TISSUES

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices, quantile, upper_fence
 from voxelmill.functions.columns import derive, derive_once, literal, named, over
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import run_file
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.functions.text import join_lines
 from voxelmill.protocol import FD_THRESHOLD_MM, NOISE_SPIKE_THRESHOLD, RUN_KEY, VOLUME_KEY
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, named
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.despiking import SPIKE_FROM, despike_series
 from voxelmill.operators.regions import TISSUE_SUMS, TISSUES, tissue_aggregates, tissue_sums
 from voxelmill.operators.slabs import to_voxels

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import lower_fence, upper_fence
 from voxelmill.functions.columns import derive, literal, literals, named, over
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.quantiles import exact_quantiles
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.protocol import (
     FD_THRESHOLD_MM,
     RUN_KEY,

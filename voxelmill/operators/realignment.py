@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, named
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.resampling import curvatures, gradients, grid_points, interpolate
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.slabs import GRID
 from voxelmill.operators.timing import SliceOrder, slice_delays
 from voxelmill.protocol import HEAD_RADIUS_MM, MOTION_PARAMETERS, RUN_KEY, SLICE_ORDER, TASK_KEY

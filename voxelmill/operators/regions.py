@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import coordinates, indices, sum_arrays, total
 from voxelmill.functions.columns import derive, literal, literals, named, struct
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.slabs import PLACEMENT, attach, spread_masks
 from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY, VOLUME_KEY
 

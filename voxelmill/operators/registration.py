@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.columns import derive, literal, named
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.resampling import gradients, grid_points, warp
+from voxelmill.functions.shuffles import across_cores, merge_join
 from voxelmill.protocol import RUN_KEY, SESSION_KEY, STANDARD_TEMPLATE, STUDY_TEMPLATE
 
 _SHAPE = "array(nz, ny, nx)"
@@ -35,7 +35,7 @@ def functional_links(volumes: DataFrame, anatomy: DataFrame) -> DataFrame:
     """Per run: its first volume as ``vox`` and ``shape``, and the ``affine`` from the structural image to it."""
     firsts = volumes.where("t = 0").selectExpr(*RUN_KEY, "vox", f"{_SHAPE} AS shape").dropDuplicates(list(RUN_KEY))
     brains = _structural(anatomy).selectExpr("session_id", "vox AS brain", "shape AS brain_shape")
-    pairs = merge_join(firsts, brains, on=SESSION_KEY, how="inner")
+    pairs = merge_join(across_cores(firsts, *SESSION_KEY), brains, on=SESSION_KEY, how="inner")
     return map_rows(pairs, _link_by_outline, _AFFINE, keep=[*RUN_KEY, "vox", "shape"])
 
 
@@ -80,7 +80,8 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     )
     images = ("places", "cope", "varcope")
     whole = {name: f"flatten(collect_list(struct({', '.join(images)})).{name})" for name in images}
-    native = contrasts.groupBy(*RUN_KEY, "contrast_no").agg(*named(shape=f"first({_SHAPE})", dof="max(dof)", **whole))
+    per_map = named(shape=f"first({_SHAPE})", dof="max(dof)", **whole)
+    native = across_cores(contrasts, *RUN_KEY).groupBy(*RUN_KEY, "contrast_no").agg(*per_map)
     links = registered.where(f"template_name = {literal(template)}")
     links = links.selectExpr("session_id", "image AS run", "template_name", "nx", "ny", "nz", "affine")
     pairs = merge_join(native, links, on=RUN_KEY, how="inner")

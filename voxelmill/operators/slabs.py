@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import collect_ordered, coordinates, indices
 from voxelmill.functions.columns import derive, derive_once, literal, literals, named, struct
-from voxelmill.functions.joins import merge_join
 from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY
 
 SLAB_VOXELS_SETTING = "spark.voxelmill.slabVoxels"

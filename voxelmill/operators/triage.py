@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, literal, named
 from voxelmill.functions.concurrency import side_by_side
-from voxelmill.functions.joins import merge_join
+from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.quality import steps_of
 from voxelmill.protocol import RUN_KEY
 

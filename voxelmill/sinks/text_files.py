@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from voxelmill.functions.columns import derive
+from voxelmill.functions.shuffles import across_cores
 from voxelmill.sinks.files import Folder, task_file_system
 
 
@@ -33,8 +34,6 @@ def write_text_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, f"{parent}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    # Creating a file costs far more than its row's size suggests, so all cores get a share of the folders.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    shares = files.select("file_path", "file_text").repartition(cores, F.expr("substring_index(file_path, '/', 2)"))
-    written = shares.sortWithinPartitions("file_path").mapInArrow(write, "n_files bigint")
-    written.write.format("noop").mode("append").save()
+    shares = across_cores(derive(files, folder="substring_index(file_path, '/', 2)"), "folder")
+    in_order = shares.select("file_path", "file_text").sortWithinPartitions("file_path")
+    in_order.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
