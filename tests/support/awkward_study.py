@@ -370,7 +370,7 @@ def _headers() -> list[dict]:
             "session_id": session,
             "subject_code": "17",
             "file_name": name,
-            "arrived_at": START + timedelta(minutes=no % 5 * 20, microseconds=no % 5),
+            "arrived_at": START + timedelta(minutes=no % 5 * 10, microseconds=no % 5),
             "body": bodies[no % len(bodies)],
         }
         for no, (session, name) in enumerate(files)

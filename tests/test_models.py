@@ -73,7 +73,8 @@ def test_skipped_runs_and_unused_variables_are_reported(spark, awkward, tmp_path
 
 def test_second_level_reports_gaps_and_replaces_its_maps(spark, awkward, tmp_path):
     first = models.second_level_compared(spark, awkward, tmp_path)
-    models.second_level_compared(spark, awkward, tmp_path)
+    models.first_level_glm(spark, awkward, tmp_path)
+    models.second_level_compared(spark, "unused", tmp_path, maps_from=tmp_path / "first_level")
     store = Store(spark, tmp_path / "compared")
     assert_same_rows(store.read("maps"), first)
     gaps = {(row.session_id, row.task): row.lacking for row in store.read("incomplete").collect()}

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_ACTIONS = 8
 
@@ -23,3 +23,12 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
         yield start
     for action in started:
         action.result()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table that several actions share, for the length of a ``with`` block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, named
 from voxelmill.operators import anatomy, regions, registration, segmentation
-from voxelmill.plans.scans import Scans
+from voxelmill.plans.models import first_level_maps
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 
@@ -74,19 +74,22 @@ def study_template(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return voxels
 
 
-def register_to_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_to_template(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, maps_from: str | None = None
+) -> DataFrame:
     """Align structural images and runs with the templates, and carry the contrast maps into standard space.
 
     Writes the aligned images with their matrices to ``registration/images`` and the first-level maps on
-    the standard grid to ``registration/maps``. Returns how well each image fits each template.
+    the standard grid to ``registration/maps``. Returns how well each image fits each template. The runs
+    are fitted first unless ``maps_from`` names a store.
     """
     study = Study(spark, data_dir)
-    scans, structure, templates = Scans.of_tasks(study), study["anat_images"], study["std_templates"]
+    structure, templates = study["anat_images"], study["std_templates"]
     structural = registration.structural_links(structure, templates)
     functional = registration.functional_links(study["bold_volumes"], structure)
     with Outputs(spark, out_dir).store("registration").batch() as batch:
         aligning = batch.add("images", registration.to_templates(batch.cache(structural), functional, templates))
-        native = batch.write("native_maps", scans.fit())
+        native = batch.write("native_maps", first_level_maps(study, maps_from))
         images = aligning.result()
         maps = batch.write("maps", registration.carry_maps(native, images))
     key = ["session_id", "image", "template_name"]

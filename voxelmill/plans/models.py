@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive
+from voxelmill.functions.concurrency import cached
 from voxelmill.functions.labels import task_of
 from voxelmill.operators import clusters, components, denoising, first_level, higher_levels, nuisance
 from voxelmill.operators.slabs import to_voxels
@@ -39,63 +40,78 @@ def prewhitened_glm(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _fit_runs(Study(spark, data_dir), Outputs(spark, out_dir).store("prewhitened", RUN_KEY), prewhiten=True)
 
 
+def first_level_maps(study: Study, maps_from: str | None) -> DataFrame:
+    """The maps in the store ``maps_from``, such as ``<out_dir>/study_models``, or else those of a new fit."""
+    return Scans.of_tasks(study).fit() if maps_from is None else Store(study.spark, maps_from).read("maps")
+
+
 def _second_level(
-    study: Study, store: Store, combine: Callable[[DataFrame], DataFrame], needed: tuple[str, ...]
+    maps: DataFrame, store: Store, combine: Callable[[DataFrame], DataFrame], needed: tuple[str, ...]
 ) -> DataFrame:
-    scans = Scans.of_tasks(study)
-    with store.batch(replacing=derive(scans.volumes, task=task_of())) as batch:
-        maps = batch.cache(scans.fit())
+    with cached(maps), store.batch(replacing=derive(maps, task=task_of())) as batch:
         batch.add("incomplete", higher_levels.incomplete_tasks(first_level.fit_report(maps), needed))
         return batch.write("maps", combine(first_level.contrast_voxels(maps)))
 
 
-def second_level_combined(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def second_level_combined(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, maps_from: str | None = None
+) -> DataFrame:
     """Combine a session's runs of each task into one fixed-effects map per contrast.
 
     Writes ``combined/maps``, replacing earlier ones of the same session and task, and the tasks that lack
-    a fitted run to ``combined/incomplete``.
+    a fitted run to ``combined/incomplete``. The runs are fitted first unless ``maps_from`` names a store.
     """
+    maps = first_level_maps(Study(spark, data_dir), maps_from)
     store = Outputs(spark, out_dir).store("combined", TASK_KEY)
-    return _second_level(Study(spark, data_dir), store, higher_levels.combine_runs, TASK_RUNS)
+    return _second_level(maps, store, higher_levels.combine_runs, TASK_RUNS)
 
 
-def second_level_compared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def second_level_compared(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, maps_from: str | None = None
+) -> DataFrame:
     """Compare the second run of each task with the first, voxel by voxel.
 
     Writes ``compared/maps``, replacing earlier ones of the same session and task, and the tasks that lack
-    a fitted run to ``compared/incomplete``.
+    a fitted run to ``compared/incomplete``. The runs are fitted first unless ``maps_from`` names a store.
     """
+    maps = first_level_maps(Study(spark, data_dir), maps_from)
     store = Outputs(spark, out_dir).store("compared", TASK_KEY)
-    return _second_level(Study(spark, data_dir), store, higher_levels.compare_runs, higher_levels.COMPARED_RUNS)
+    return _second_level(maps, store, higher_levels.compare_runs, higher_levels.COMPARED_RUNS)
 
 
-def _combined_maps(scans: Scans) -> DataFrame:
-    return higher_levels.combine_runs(first_level.contrast_voxels(scans.fit()))
+def _combined_maps(study: Study, maps_from: str | None) -> DataFrame:
+    return higher_levels.combine_runs(first_level.contrast_voxels(first_level_maps(study, maps_from)))
 
 
 def activation_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = CLUSTER_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    maps_from: str | None = None,
+    threshold: float = CLUSTER_THRESHOLD,
 ) -> DataFrame:
     """Threshold the combined maps and find their connected clusters, with size and peak.
 
-    Writes the active voxels with their cluster numbers to ``clusters/voxels``.
+    Writes the active voxels with their cluster numbers to ``clusters/voxels``. The runs are fitted first
+    unless ``maps_from`` names a store.
     """
-    combined = _combined_maps(Scans.of_tasks(Study(spark, data_dir)))
+    combined = _combined_maps(Study(spark, data_dir), maps_from)
     with Outputs(spark, out_dir).store("clusters").batch() as batch:
         return clusters.describe_clusters(batch.write("voxels", clusters.label_clusters(combined, threshold)))
 
 
-def group_activation_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def group_activation_map(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, maps_from: str | None = None
+) -> DataFrame:
     """Test every contrast over all subjects, after rescaling their maps to the standard template's grid.
 
-    Writes ``group/maps``.
+    Writes ``group/maps``. The runs are fitted first unless ``maps_from`` names a store.
     """
     study = Study(spark, data_dir)
     grid = study["std_templates"].where(f"template_name = '{STANDARD_TEMPLATE}'").select("nx", "ny", "nz").first()
     if grid is None:
         raise ValueError(f"std_templates lacks the template {STANDARD_TEMPLATE!r}")
-    scans = Scans.of_tasks(study)
-    common = higher_levels.rescale(_combined_maps(scans), scans.volumes, tuple(grid))
+    common = higher_levels.rescale(_combined_maps(study, maps_from), study["bold_volumes"], tuple(grid))
     with Outputs(spark, out_dir).store("group").batch() as batch:
         return batch.write("maps", higher_levels.group_test(common))
 

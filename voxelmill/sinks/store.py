@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voxelmill.functions.columns import named
-from voxelmill.functions.concurrency import side_by_side
+from voxelmill.functions.concurrency import cached, side_by_side
 from voxelmill.sinks.files import Folder, fresh_shared_folder
 from voxelmill.sinks.text_files import write_text_files
 
@@ -135,8 +135,7 @@ class Batch:
 
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep a table that several outputs share until the batch ends."""
-        self._cleanup.callback(frame.unpersist)
-        return frame.persist()
+        return self._cleanup.enter_context(cached(frame))
 
     def write(self, table: str, frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write a table now and return it as written, which also cuts its lineage."""

@@ -12,21 +12,12 @@ from voxelmill.operators.motion import by_run, framewise_displacement
 from voxelmill.plans.events import apply_logs
 from voxelmill.plans.logs import screened_logs
 from voxelmill.protocol import RUN_KEY, SESSION_KEY
-from voxelmill.sinks.store import Outputs, Store
+from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 from voxelmill.streaming import states
 from voxelmill.streaming.runner import keep_current
 
 
-def _upsert(store: Store, table: str, updates: DataFrame, every: str | None) -> DataFrame:
-    def apply(rows: DataFrame) -> None:
-        with store.batch(replacing=rows) as batch:
-            batch.write(table, rows)
-
-    keep_current(store, updates, apply, every)
-    return store.read(table)
-
-
 def stream_log_events(
     spark: SparkSession,
     data_dir: str,
@@ -59,8 +50,15 @@ def stream_scan_arrivals(
     every: str | None = None,
 ) -> DataFrame:
     """Track scanner deliveries, and keep in ``scan_arrivals/sessions`` which scans each session still lacks."""
-    arrivals = states.session_arrivals(Study(spark, data_dir).stream("scan_headers", files_per_batch))
-    return _upsert(Outputs(spark, out_dir).store("scan_arrivals", SESSION_KEY), "sessions", arrivals, every)
+    store = Outputs(spark, out_dir).store("scan_arrivals", SESSION_KEY)
+
+    def apply(sessions: DataFrame) -> None:
+        with store.batch(replacing=sessions) as batch:
+            batch.write("sessions", sessions)
+
+    deliveries = Study(spark, data_dir).stream("scan_headers", files_per_batch)
+    keep_current(store, states.session_arrivals(deliveries), apply, every)
+    return store.read("sessions")
 
 
 def stream_motion_alerts(
@@ -95,6 +93,15 @@ def stream_scanner_monitor(
     every: str | None = None,
 ) -> DataFrame:
     """Monitor each site's scanner in ``scanner_monitor/hours``. A late volume updates its own hour."""
-    study = Study(spark, data_dir)
-    hours = states.scanner_hours(study.stream("bold_volumes", files_per_batch), study["scan_sessions"])
-    return _upsert(Outputs(spark, out_dir).store("scanner_monitor", ["site", "hour_start"]), "hours", hours, every)
+    study, store = Study(spark, data_dir), Outputs(spark, out_dir).store("scanner_monitor", ["hour_start"])
+
+    def apply(runs: DataFrame) -> None:
+        with store.batch(replacing=runs) as batch:
+            if not store.is_empty():
+                same_hours = store.read("runs").join(runs.select("hour_start").distinct(), "hour_start", "semi")
+                runs = runs.unionByName(same_hours.join(runs, list(states.RUN_HOUR_KEY), "anti"))
+            batch.add("runs", runs)
+            batch.add("hours", states.site_hours(runs, study["scan_sessions"]))
+
+    keep_current(store, states.run_hours(study.stream("bold_volumes", files_per_batch)), apply, every)
+    return store.read("hours")

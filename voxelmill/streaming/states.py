@@ -1,17 +1,19 @@
 """The running states of the monitors. They work on streams and on plain tables alike.
 
 Rows may come in any order and however late, so there is no watermark. The state per key is bounded: a few
-timestamps per session, the points of one run, or the key of one volume.
+timestamps per session, or a few numbers per volume of one run.
 """
 
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices, total
-from voxelmill.functions.columns import derive, literal, literals, named, over
+from voxelmill.functions.columns import derive, literal, literals, named, over, struct
 from voxelmill.operators.quality import with_site
 from voxelmill.protocol import RUN_KEY, VOLUME_KEY
 from voxelmill.sources.scan_headers import NEEDED_SCANS, name_scans
 
+RUN_HOUR_KEY = (*RUN_KEY, "hour_start")
+
 
 def session_arrivals(headers: DataFrame) -> DataFrame:
     """Per session: its deliveries so far, the scans still missing, and how long it took to have them all."""
@@ -23,7 +25,7 @@ def session_arrivals(headers: DataFrame) -> DataFrame:
         missing_scans=f"array_join(filter(array({literals(needed)}), (name, i) -> firsts[i] IS NULL), ',')",
         wait_s=f"""
             CASE WHEN size(array_compact(firsts)) = {len(needed)}
-                 THEN timestampdiff(MICROSECOND, started, array_max(firsts)) / 1e6 END""",
+                 THEN double(cast(array_max(firsts) - started AS decimal(20, 6))) END""",
     )
     return name_scans(headers).groupBy("session_id").agg(*state).select("session_id", "n_files", *columns)
 
@@ -47,23 +49,34 @@ def movement_summary(fd: DataFrame) -> DataFrame:
     return points.groupBy(*RUN_KEY).agg(*summary)
 
 
-def scanner_hours(volumes: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per site and clock hour: the signal level, and how many volumes were blank or lost a slice.
+def run_hours(volumes: DataFrame) -> DataFrame:
+    """Per run and clock hour: the summed signal, and how many volumes there were, were blank or lost a slice.
 
     Volumes are reduced to a few numbers where they are read, so no image is ever shuffled or kept.
     """
     lost_slice = f"exists({indices('nz')}, z -> array_max(slice(vox, z * nx * ny + 1, nx * ny)) = 0)"
     hour = ", ".join(f"{part}(acquired_at)" for part in ("year", "month", "day", "hour"))
-    measures = named(
-        hour_start=f"make_timestamp_ntz({hour}, 0, 0)",
-        signal=f"{total('vox', '0L')} / size(vox)",
-        lost_slice=f"array_contains(vox, 0S) AND {lost_slice}",
+    measures = struct(t="t", signal=f"{total('vox', '0L')} / size(vox)", lost=f"array_min(vox) = 0 AND {lost_slice}")
+    state = (
+        derive(volumes, hour_start=f"make_timestamp_ntz({hour}, 0, 0)")
+        .groupBy(*RUN_HOUR_KEY)
+        .agg(*named(seen=f"collect_set({measures})"))
+    )
+    sums = named(
+        n_volumes="size(seen)",
+        signal=total("seen.signal"),
+        n_blank="size(filter(seen, volume -> volume.signal = 0))",
+        n_dropouts="size(filter(seen, volume -> volume.signal > 0 AND volume.lost))",
     )
-    once = volumes.select(*VOLUME_KEY, *measures).dropDuplicates(list(VOLUME_KEY))
+    return state.select(*RUN_HOUR_KEY, *sums)
+
+
+def site_hours(runs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add up ``run_hours`` per site and hour."""
     hourly = named(
-        n_volumes="count(*)",
-        mean_signal="avg(signal)",
-        n_blank="count_if(signal = 0)",
-        n_dropouts="count_if(signal > 0 AND lost_slice)",
+        n_volumes="sum(n_volumes)",
+        mean_signal="sum(signal) / sum(n_volumes)",
+        n_blank="sum(n_blank)",
+        n_dropouts="sum(n_dropouts)",
     )
-    return with_site(once, roster).groupBy("site", "hour_start").agg(*hourly)
+    return with_site(runs, roster).groupBy("site", "hour_start").agg(*hourly)
