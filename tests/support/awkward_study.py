@@ -14,13 +14,14 @@ START = datetime(2021, 3, 28, 1, 59)
 # Session 4 is only booked, 5 is only logged, 3 has no log, and 2 and 7 have the odd runs.
 SUBJECTS = {1: 10, 2: 10, 3: 11, 4: 12, 5: 13, 6: 14, 7: 10, 8: 10}
 
+LOADS = ("Two", "Three", "Four")
 MODEL_VARIABLES = {
     "ExtinctionRecall": ["CSPlus_ImageResponse", "CSMinus_ImageResponse", "Simpson"],
     "ThreatReactivity": ["F", "C", "S", "Simpson"],
     "WMShapes": ["low", "high", "Simpson"],
     "WMFaces": ["calm", "angry", "Simpson"],
     "GNG": [
-        *(f"{load}_{kind}" for kind in ("NoGo_Correct", "Go_Correct", "NoGo_Incorrect") for load in ("Two", "Three", "Four")),
+        *(f"{load}_{kind}" for kind in ("NoGo_Correct", "Go_Correct", "NoGo_Incorrect") for load in LOADS),
         "ALL_Go_Incorrect",
     ],
 }
@@ -195,13 +196,13 @@ def _drops() -> list[dict]:
     broken[20:20] = [broken[20] + digits for digits in (" ", ".0", "٣", "1234567890", "\r\r")]
     return [
         drop(1, 1, 0, "\n".join(log_text(trial_log(1, seed=1))) + "\n"),
-        drop(2, 1, 5, "﻿\r\n" + "\r\n".join(log_text(corrected))),
+        drop(2, 1, 5, "\N{BYTE ORDER MARK}\r\n" + "\r\n".join(log_text(corrected))),
         drop(3, 1, 9, "Block;Procedure[Block]\n1;GNGRun1\n"),
         drop(4, 3, 2, "\n".join(log_text(trial_log(3, seed=1)))),
         drop(5, 3, 2, "\n".join(broken)),
         drop(6, 2, 1, None),
         drop(7, 2, 2, ""),
-        drop(8, 2, 3, "Block\tProcedure[Block]\t\tTrialListThreat2.Cycle\tX1prep2\tBlocK\n\n"),
+        drop(8, 2, 3, "Block\tProcedure[Block]\t\tTrialListThreat2.Cycle\tX1prep2\tBloc\N{KELVIN SIGN}\n\n"),
         drop(9, 2, 4, "Block\tProcedure[Block]\nx\tGNGRun1\n1\n"),
         drop(10, 5, 0, "BLOCK\tProcedure[Block]\tBlock\n1\tPractice\t2\n"),
         drop(11, 6, 0, "\n".join(log_text(trial_log(6) + trial_log(6, seed=2)[:9]))),
@@ -211,7 +212,8 @@ def _drops() -> list[dict]:
 def head(shape: tuple[int, int, int], shift=(0.0, 0.0, 0.0), scale: float = 1.0) -> np.ndarray:
     """A smooth, lopsided blob on a grid indexed [z, y, x]; ``shift`` is in voxels along x, y and z."""
     z, y, x = (
-        (axis - (size - 1) / 2 - moved) / (size * scale / 2) for axis, size, moved in zip(np.indices(shape), shape, shift[::-1])
+        (axis - (size - 1) / 2 - moved) / (size * scale / 2)
+        for axis, size, moved in zip(np.indices(shape), shape, shift[::-1])
     )
     inside = np.clip(1 - (x * x + y * y + z * z) / 0.7, 0, None) ** 2
     return 1000 * inside * (1 + 0.5 * np.sin(4 * x + 1) * np.cos(3 * y) + 0.4 * np.sin(3 * z + 2 * y))
@@ -245,8 +247,8 @@ def _functional() -> dict[str, list[dict]]:
             ids = {"session_id": session, "subject_id": SUBJECTS[session], "run": run}
             rows["bold_volumes"] += volume_rows(session, run, series, 2 + session / 4)
             rows["motion_params"] += [
-                ids | {"t": t, "acquired_at": START} | {p: v for p, v in zip(MOTION_PARAMETERS, point) if not np.isnan(v)}
-                for t, point in enumerate(motion)
+                ids | {"t": t, "acquired_at": START} | dict(zip(MOTION_PARAMETERS, point))
+                for t, point in enumerate(np.where(np.isnan(motion), None, motion))
             ]
             rows["run_masks"] += [ids | {"roi": roi, "weights": mask.ravel().tolist()} for roi, mask in masks.items()]
     return rows
@@ -331,7 +333,7 @@ def _work_files() -> list[dict]:
             if rng.random() > 0.08:
                 files.append((1, run + suffix, step + rng.choice([0] * 10 + [-1, -4]), None))
     return [
-        {"file_id": no, "session_id": session, "file_name": name, "modified_at": START + timedelta(minutes=age), "body": body}
+        dict(file_id=no, session_id=session, file_name=name, modified_at=START + timedelta(minutes=age), body=body)
         for no, (session, name, age, body) in enumerate(files)
     ]
 
@@ -356,13 +358,15 @@ def _headers() -> list[dict]:
         "",
         "# end",
     ])
-    bodies = [text, text + "\n", text.replace("\n", "\r\n") + "\r\n", text + "\nextra\n", text[:333], None, "", "\n", "# FOV\n" + text]
+    bodies = [text, text + "\n", text.replace("\n", "\r\n") + "\r\n", text + "\nextra\n"]
+    bodies += [text[:333], None, "", "\n", "# FOV\n" + text]
     typed = """
         ExtRecall1 Ext_Recall_2 FaceReactivity1 Face_Reactivity_2 WMShape1 WMShapes2 WMFACE1 WM_Face_2 GNG1 GNG_2 GNG3
         RS_eyes MPRAGE GNG1 GNG1 DTI32 Scout WMFace12 WMFaceé gng1 _
     """.split()
     names = [f"DT17_WIP_{name}_SENSE_{9 - place % 9}_1.PAR" for place, name in enumerate(typed)]
-    names += ["DT18_WIP_GNG1_SENSE_1_1.PAR", "DT17_WIP_GNG2_SENSE_7.PAR", "xDT17_WIP_GNG3.PAR", "DT17_WIP_", "DT17_WIP_A.PAR.par"]
+    names += ["DT18_WIP_GNG1_SENSE_1_1.PAR", "DT17_WIP_GNG2_SENSE_7.PAR", "xDT17_WIP_GNG3.PAR"]
+    names += ["DT17_WIP_", "DT17_WIP_A.PAR.par"]
     files = [(session, name) for session, count in ((1, len(names)), (2, 9)) for name in names[:count]] + [(5, "x")]
     return [
         {
@@ -384,9 +388,9 @@ def _anatomy() -> list[dict]:
         depth = head((9, 11, 10), scale=1.4)
         labels = np.select([depth > 1100, depth > 400, depth > 0], [rng.choice([4, 43], depth.shape), 2, 1001])
         labels[:, :, 5:][labels[:, :, 5:] == 2] = 41
-        t1 = np.select([depth > 1100, depth > 400, depth > 0], [50, 200, 125]) * session * rng.normal(1, 0.04, depth.shape)
+        t1 = np.select([depth > 1100, depth > 400, depth > 0], [50, 200, 125]) * rng.normal(1, 0.04, depth.shape)
         images = {
-            "t1": t1 * (session != 3),
+            "t1": t1 * session * (session != 3),
             "labels": labels,
             "alt_mask": (depth > 50 * (session - 1)) * (session != 3),
             "to_child": head((5, 6, 5), rng.normal(0, 0.4, 3)) * (session != 2),

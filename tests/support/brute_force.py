@@ -235,7 +235,8 @@ def delivered_trials(study: str) -> list[dict]:
     for file in read_rows(study, "log_drops"):
         if file["file_id"] not in current:
             continue
-        header, *lines = (line.split("\t") for line in re.split("\r?\n", file["body"].removeprefix("﻿")) if line)
+        text = file["body"].removeprefix("\N{BYTE ORDER MARK}")
+        header, *lines = (line.split("\t") for line in re.split("\r?\n", text) if line)
         line_no = 0
         for cells in lines:
             pairs = [(column_of[raw], cell) for raw, cell in zip(header, cells) if raw in column_of]

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from voxelmill.plans import sql
+from voxelmill import statements
 from voxelmill.sources.schemas import SCHEMAS
 
 _TYPES = {
@@ -48,10 +48,11 @@ def read_rows(study: str, name: str) -> list[dict]:
 def by_sql(study: str, name: str, **replaced: list[dict]) -> pd.DataFrame:
     """The result of one of the library's SQL statements, optionally with other rows for some tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            rows = arrow_table(table, replaced[table]) if table in replaced else pq.read_table(f"{study}/{table}.parquet")
-            connection.register(table, rows)
-        return connection.sql(sql.statement(name)).to_arrow_table().to_pandas()
+        for table in SCHEMAS.keys() - replaced.keys():
+            connection.register(table, pq.read_table(f"{study}/{table}.parquet"))
+        for table, rows in replaced.items():
+            connection.register(table, arrow_table(table, rows))
+        return connection.sql(statements.statement(name)).to_arrow_table().to_pandas()
 
 
 def as_pandas(rows: DataFrame | pd.DataFrame | list[dict]) -> pd.DataFrame:

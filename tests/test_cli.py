@@ -7,9 +7,11 @@ from voxelmill import cli
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path, capsys):
     saved = str(tmp_path / "result")
-    cli.main(["fd_outliers", "--data-dir", awkward_dir, "--out-dir", str(tmp_path), "--threshold", "0.2", "--save", saved])
+    folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path)]
+    cli.main(["fd_outliers", *folders, "--threshold", "0.2", "--save", saved])
     assert "is_outlier" in capsys.readouterr().out
-    assert spark.read.parquet(saved).where("is_outlier").selectExpr("min(fd)").first()[0] == pytest.approx(0.2, abs=0.01)
+    (least_flagged,) = spark.read.parquet(saved).where("is_outlier").selectExpr("min(fd)").first()
+    assert least_flagged == pytest.approx(0.2, abs=0.01)
     assert (tmp_path / "fd_outliers" / "flagged").is_dir()
 
 

@@ -12,7 +12,9 @@ from voxelmill.functions.quantiles import exact_quantiles
 from voxelmill.functions.text import number
 
 
-@pytest.mark.parametrize("other", [[("a", 1.0)], [("a", 1.0), ("c", None)], [("a", 1.00001), ("b", None)], [("a", 1), ("b", 0)]])
+@pytest.mark.parametrize(
+    "other", [[("a", 1.0)], [("a", 1.0), ("c", None)], [("a", 1.00001), ("b", None)], [("a", 1), ("b", 0)]]
+)
 def test_the_comparison_notices_differences(other):
     rows = pd.DataFrame([("a", 1.0), ("b", None)])
     assert_same_rows(rows, rows[::-1])
@@ -36,7 +38,8 @@ def test_literals_survive_quoting(spark):
 def test_merged_histograms_give_exact_quantiles(kind):
     values = np.random.default_rng(0).normal(0, 300, 1001).astype(kind)
     merged = histograms.merge(map(histograms.histogram, np.split(values, [0, 1, 400])))
-    assert histograms.quantiles(merged, [0, 0.02, 0.3337, 1]) == pytest.approx(np.quantile(values, [0, 0.02, 0.3337, 1]))
+    shares = [0, 0.02, 0.3337, 1]
+    assert histograms.quantiles(merged, shares) == pytest.approx(np.quantile(values, shares))
 
 
 def test_distributed_quantiles_are_exact(spark):
@@ -50,13 +53,14 @@ def test_distributed_quantiles_are_exact(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]] + [("void", None)]
     found = exact_quantiles(spark.createDataFrame(rows, "kind string, value double"), ["kind"], {"low": 0.25, "top": 1})
-    expected = [{"kind": name, "low": np.quantile(values, 0.25), "top": values.max()} for name, values in groups.items()]
+    expected = [dict(kind=name, low=np.quantile(values, 0.25), top=values.max()) for name, values in groups.items()]
     assert_same_rows(found, expected, rtol=1e-14)
 
 
 def test_arrays_cross_to_numpy_and_back(spark):
     cells = "flags array<boolean>, matrix array<array<double>>, names array<string>"
-    rows = [(0, [True, False], [[1.0, 2.0], [3.0, 4.0]], ["a"]), (1, None, None, None), (2, [], [], []), (3, [], [[]], [])]
+    rows = [(0, [True, False], [[1.0, 2.0], [3.0, 4.0]], ["a"]), (1, None, None, None)]
+    rows += [(2, [], [], []), (3, [], [[]], [])]
     frame = spark.createDataFrame(rows, f"id int, {cells}").coalesce(1)
 
     def echo(flags, matrix, names):

@@ -58,7 +58,7 @@ def test_descending_slice_timing(spark, awkward, tmp_path):
 
 def test_a_single_bright_volume_flags_itself_and_the_next(spark):
     steps = np.abs(np.diff([3.0, 1, 2, 696, 1])).tolist()
-    runs = spark.createDataFrame([(1, "Rest", 5, steps)], "session_id int, run string, n_volumes int, steps array<double>")
+    runs = spark.createDataFrame([(1, "Rest", 5, steps)], ["session_id", "run", "n_volumes", "steps"])
     flags = operators.flag_steps(runs, "change", threshold=100).where("is_outlier").selectExpr("*", "'fd' AS source")
     matrix = operators.spike_matrix(operators.run_outliers(runs, flags)).orderBy("t").collect()
     assert [row.matrix_line for row in matrix] == ["0\t0", "0\t0", "0\t0", "1\t0", "0\t1"]

@@ -46,7 +46,8 @@ def test_mixed_sources_are_recovered_across_slabs(spark, tmp_path):
     series = 1000 + 30 * rng.normal(size=(40, 3)) @ sources
     data = write_study(tmp_path, {"bold_volumes": volume_rows(1, "Rest", series.reshape(40, 10, 10, 10))})
     with setting(spark, slabs.SLAB_VOXELS_SETTING, 300):
-        cut = slabs.to_slabs(Study(spark, data)["bold_volumes"]).selectExpr("*", "array_repeat(true, n_voxels) AS whole")
+        cut = slabs.to_slabs(Study(spark, data)["bold_volumes"])
+        cut = cut.selectExpr("*", "array_repeat(true, n_voxels) AS whole")
         (result,) = components.decompose(cut, "whole", n_components=3).collect()
     assert result.converged
     assert (np.abs(np.corrcoef(sources, result.maps)[:3, 3:]).max(axis=1) > 0.98).all()
@@ -104,6 +105,18 @@ def test_triage_ranks_the_failed_runs_of_held_out_subjects_first(spark, data_roo
     assert both.fail_score_x.corr(both.fail_score_y) > 0.95
 
 
+def test_triage_copes_with_few_verdicts_and_gaps_in_the_motion(spark, data_root, tmp_path):
+    names = ("scan_sessions", "bold_volumes", "motion_params", "run_masks", "work_files")
+    tables = {name: read_rows(data_root / "sf0.01", name) for name in names}
+    for row in tables["motion_params"][::9]:
+        row["tx"] = None
+    scores = as_pandas(quality.run_quality_classifier(spark, write_study(tmp_path / "few", tables))).dropna()
+    assert area_under_curve(scores.fail_score, scores.was_failed.astype(bool)) >= 0.7
+
+    blind = quality.run_quality_classifier(spark, write_study(tmp_path / "none", tables | {"scan_sessions": []}))
+    assert as_pandas(blind).fail_score.between(0, 1).all()
+
+
 def test_a_subjects_own_verdicts_do_not_touch_their_scores(spark, awkward_dir, tmp_path):
     tables = awkward_study.tables()
     for session in tables["scan_sessions"]:

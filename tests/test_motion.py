@@ -7,6 +7,7 @@ from tests.support import brute_force
 from tests.support.tables import assert_same_rows, by_sql
 from voxelmill.operators import motion as operators
 from voxelmill.plans import motion
+from voxelmill.plans.outliers import fd_outliers
 from voxelmill.sinks.store import Store
 
 SCHEMA = "session_id int, run string, t int, " + ", ".join(f"{p} double" for p in brute_force.PARAMETERS)
@@ -31,6 +32,15 @@ def test_no_displacement_is_measured_across_a_missing_volume(spark):
     assert [row.fd for row in series.orderBy("t").collect()] == [0, None, 153]
 
 
+def test_displacement_outliers_by_the_box_plot_rule_after_dummy_volumes(spark, awkward_dir):
+    expected = by_sql(awkward_dir, "fd_outliers").query("t >= 2").eval("t = t - 2")
+    steps = expected.fd.where(expected.t > 0).groupby([expected.session_id, expected.run])
+    p25, p75 = (steps.transform("quantile", share) for share in (0.25, 0.75))
+    expected["fd"] = expected.fd.where(expected.t > 0, 0)
+    expected["is_outlier"] = (expected.fd > 0) & (expected.fd >= p75 + 1.5 * (p75 - p25))
+    assert_same_rows(fd_outliers(spark, awkward_dir, threshold=None, n_dummies=2), expected)
+
+
 def test_first_component(spark, study):
     assert_same_rows(motion.motion_first_component(spark, study), brute_force.first_components(study), atol=1e-9)
 

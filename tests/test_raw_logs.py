@@ -62,7 +62,8 @@ def test_event_store_refresh(spark, study, tmp_path):
     replaced = {row["session_id"] for row in brute_force.delivered_trials(study)}
     new = pd.concat([old[~old.session_id.isin(replaced)], delivered])
     pairs = new.merge(old, on=EVENT_KEY, how="outer", suffixes=("", "_old"), indicator="side")
-    pairs["change_kind"] = pairs.side.astype(str).map({"left_only": "added", "right_only": "removed", "both": "changed"})
+    kinds = {"left_only": "added", "right_only": "removed", "both": "changed"}
+    pairs["change_kind"] = pairs.side.astype(str).map(kinds)
     pairs.loc[(pairs.onset_s == pairs.onset_s_old) & (pairs.duration_s == pairs.duration_s_old), "change_kind"] = "same"
     changes = events.event_store_refresh(spark, study, tmp_path)
     assert_same_rows(changes, pairs[changes.columns])
@@ -81,11 +82,13 @@ def test_streamed_events(spark, study):
 def test_event_files(spark, study, tmp_path):
     texts = defaultdict(str)
     for row in delivered_events(study).sort_values("seq").itertuples():
-        texts[row.session_id, f"{row.task.lower()}/{row.run}_{row.ev_name}.txt"] += f"{row.onset_s} {row.duration_s} 1\n"
+        path = f"{row.task.lower()}/{row.run}_{row.ev_name}.txt"
+        texts[row.session_id, path] += f"{row.onset_s} {row.duration_s} 1\n"
     file_of = {row["session_id"]: row["file_id"] for row in brute_force.delivered_trials(study)}
 
     files = events.raw_logs_to_event_files(spark, study, tmp_path).collect()
-    assert len(files) == len({(row.session_id, row.file_path.replace("-EMPTY", "")) for row in files}) == 73 * len(file_of)
+    conditions = {(row.session_id, row.file_path.replace("-EMPTY", "")) for row in files}
+    assert len(files) == len(conditions) == 73 * len(file_of)
     assert {(row.session_id, row.file_path): row.file_text for row in files if row.n_lines} == texts
     for row in files:
         assert row.n_lines == row.file_text.count("\n")
@@ -96,7 +99,8 @@ def test_event_files(spark, study, tmp_path):
 
 
 def test_event_files_skip_finished_sessions_and_keep_logs_apart(spark, tmp_path):
-    data = write_study(tmp_path / "data", {"log_drops": [drop(s, s, 0, "\n".join(log_text(trial_log(s)))) for s in (1, 6)]})
+    drops = [drop(session, session, 0, "\n".join(log_text(trial_log(session)))) for session in (1, 6)]
+    data = write_study(tmp_path / "data", {"log_drops": drops})
     events.raw_logs_to_event_files(spark, data, tmp_path)
     text = tmp_path / "event_files" / "text"
     finished_at = (text / "6" / "log_6" / "_DONE").stat().st_mtime_ns
@@ -104,7 +108,7 @@ def test_event_files_skip_finished_sessions_and_keep_logs_apart(spark, tmp_path)
     write_study(data, {"log_drops": [drop(9, 1, 5, "\n".join(log_text(trial_log(1)[:2])))]})
     assert events.raw_logs_to_event_files(spark, data, tmp_path).count() == 2 * 73
     assert (text / "6" / "log_6" / "_DONE").stat().st_mtime_ns == finished_at
-    assert [path.name for path in (text / "1" / "log_9" / "wmfaces").glob("WMFaces1_calm*")] == ["WMFaces1_calm-EMPTY.txt"]
+    assert [path.name for path in text.glob("1/log_9/wmfaces/WMFaces1_calm*")] == ["WMFaces1_calm-EMPTY.txt"]
 
 
 def test_rejects_are_quarantined_with_position_and_reason(spark, awkward, tmp_path):

@@ -15,10 +15,10 @@ def rows(store, *pairs):
     return store.spark.createDataFrame(list(pairs), "session_id int, value string")
 
 
-def write(store, *pairs, replacing=None):
+def write(store, *pairs, replacing=None, split_by=()):
     keys = None if replacing is None else rows(store, *((key, None) for key in replacing))
     with store.batch(replacing=keys) as batch:
-        return batch.write("rows", rows(store, *pairs))
+        return batch.write("rows", rows(store, *pairs), split_by)
 
 
 def stored(store):
@@ -48,12 +48,15 @@ def test_a_failed_batch_stays_invisible(store):
     assert stored(store) == [(1, "a"), (2, "b")]
 
 
-def test_compaction_keeps_the_rows(store):
+@pytest.mark.parametrize("split_by", [(), ["value"]])
+def test_compaction_keeps_the_rows_and_the_layout(store, split_by):
     for key in range(3):
-        write(store, (key % 2, str(key)), replacing=[key % 2])
+        write(store, (key % 2, str(key)), replacing=[key % 2], split_by=split_by)
     store.compact()
     assert stored(store) == [(0, "2"), (1, "1")]
     assert all("batch=4" in path for path in store.read("rows").inputFiles())
+    write(store, (1, "x"), replacing=[1], split_by=split_by)
+    assert stored(store) == [(0, "2"), (1, "x")]
 
 
 def test_only_later_versions_count_as_newer(store):
@@ -73,5 +76,5 @@ def test_text_files_get_their_exact_names(spark, tmp_path):
     files = {"1/gng/a.txt": "1 2\n", "1/gng/b-EMPTY.txt": "", "2/ü.gz": "plain"}
     for _ in range(2):
         write_text_files(spark.createDataFrame(list(files.items()), ["file_path", "file_text"]), tmp_path / "a b")
-    found = {str(path.relative_to(tmp_path / "a b")): path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
-    assert found == files
+    found = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert {str(path.relative_to(tmp_path / "a b")): path.read_text() for path in found} == files

@@ -22,6 +22,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _threshold(text: str) -> float | None:
+    return None if text == "box-plot" else float(text)
+
+
 def _slice_order(text: str) -> str | list[int]:
     return [int(number) for number in text.split(",")] if text[0].isdigit() else text
 
@@ -30,7 +34,7 @@ def _slice_order(text: str) -> str | list[int]:
 _OPTIONS = {
     "subjects": {"type": int, "nargs": "+"},
     "stages": {"choices": study.STAGES, "nargs": "+"},
-    "threshold": {"type": float},
+    "threshold": {"type": _threshold, "help": "a number, or box-plot where the job flags outliers"},
     "half_width_mm": {"type": float},
     "n_dummies": {"type": int},
     "n_components": {"type": int},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, lookup, named
-from voxelmill.operators.events import GO_LOAD, IS_GNG_TRIAL, IS_RECALL_TRIAL, RECALL_TYPE
+from voxelmill.operators.event_rules import GO_LOAD, IS_GNG_TRIAL, IS_RECALL_TRIAL, RECALL_TYPE
 from voxelmill.operators.trials import LINE_KEY, in_run, scanned_trials
 from voxelmill.protocol import RUN_KEY
 

@@ -16,6 +16,7 @@ from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.events import CONDITION_KEY
+from voxelmill.operators.motion import displacement_steps
 from voxelmill.protocol import RUN_KEY, TR_MS
 
 RESPONSE_SECONDS = 32
@@ -98,8 +99,7 @@ def design_rows(designs: DataFrame, *extra: str) -> DataFrame:
 
 def motion_correlation(designs: DataFrame, fd: DataFrame) -> DataFrame:
     """Correlate every variable of ``task_designs`` with framewise displacement; null if either is flat."""
-    movement = fd.groupBy(*RUN_KEY).agg(*named(steps=collect_ordered("if(t > 0, fd, NULL)", "t")))
-    pairs = design_rows(merge_join(designs, movement, on=RUN_KEY), "get(steps, t) AS fd")
+    pairs = design_rows(merge_join(designs, displacement_steps(fd), on=RUN_KEY), "get(steps, t - 1) AS fd")
     pairs = derive(pairs, paired="if(fd IS NULL, NULL, regressor)")
     correlation = """
         CASE WHEN count(fd) >= 3 AND least(max(fd) - min(fd), max(paired) - min(paired)) >= 1e-9

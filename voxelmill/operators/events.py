@@ -1,155 +1,26 @@
 """From trial logs to events: an onset and a duration, on the run's own clock, for each condition.
 
-Each task has a *rule*: an expression that turns one log line into *marks*. A mark is a whole event, or the
-opening or closing edge of a stimulus block. All rules are applied in one scan of the log; marks are then
-numbered in log order, and edges with the same number make one event.
+The ``event_rules`` of all tasks are applied in one scan of the log. Their marks are then numbered in log order,
+and block edges with the same number make one event.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voxelmill.functions.arrays import collect_ordered
-from voxelmill.functions.columns import derive, literal, literals, lookup, named, over, struct
-from voxelmill.functions.labels import folder_of, task_of
-from voxelmill.functions.text import join_lines
-from voxelmill.operators.trials import SHOWS_FILLER, in_run, scanned_trials, trigger
-from voxelmill.protocol import RUN_KEY, TASK_RUNS
-from voxelmill.sources.schemas import FILLERS
+from voxelmill.functions.columns import derive, named, over
+from voxelmill.functions.labels import task_of
+from voxelmill.operators import event_rules
+from voxelmill.operators.trials import scanned_trials, trigger
+from voxelmill.protocol import RUN_KEY
 
 CONDITION_KEY = (*RUN_KEY, "ev_name")
 EVENT_KEY = (*CONDITION_KEY, "seq")
 EVENT_COLUMNS = (*EVENT_KEY, "task", "onset_s", "duration_s", "amplitude")
 
-# Block designs: their conditions, the sub-trials in a block, and how long the last stimulus stays on.
-FACE_CONDITIONS = ("calm", "angry")
-SHAPE_CONDITIONS = ("low", "high")
-MEMORY_SUB_TRIALS, MEMORY_TAIL_MS = 5, 1500
-EMOTIONS = ("C", "S", "F")
-THREAT_SUB_TRIALS, THREAT_TAIL_MS = 36, 500
-
-# Trial designs: labels in the log and the names they get.
-GO_LOADS = {"TwoGoProc": "Two", "ThreeGoProc": "Three", "FourGoProc": "Four"}
-CUES = ("Go", "NoGo")
-OUTCOMES = {1: "Correct", 0: "Incorrect"}
-ALL_MISSED = "ALL_Go_Incorrect"
-RECALL_STIMULI = {"CSPlus_Threat": "CSPlus", "CSMinus_Threat": "CSMinus"}
-RECALL_PARTS = ("Image", "Response", "ImageResponse")
-FILLER = "Simpson"
-
-# Every condition that a task can produce.
-TASK_CONDITIONS = {
-    "ExtinctionRecall": (*(f"{kind}_{part}" for kind in RECALL_STIMULI.values() for part in RECALL_PARTS), FILLER),
-    "ThreatReactivity": (*EMOTIONS, FILLER),
-    "WMShapes": (*SHAPE_CONDITIONS, FILLER),
-    "WMFaces": (*FACE_CONDITIONS, FILLER),
-    "GNG": (
-        *(f"{load}_{cue}_{outcome}" for load in GO_LOADS.values() for cue in CUES for outcome in OUTCOMES.values()),
-        ALL_MISSED,
-    ),
-}
-
-# Codes with which a model set-up declares a three-column event file, or switches the variable off.
-SHAPE_EVENT_FILE, SHAPE_EMPTY = 3, 10
-
-GO_LOAD = lookup("procedure_sub_trial", GO_LOADS)
-IS_GNG_TRIAL = (
-    f"startswith(run, 'GNG') AND procedure_sub_trial IN ({literals(GO_LOADS)})"
-    f" AND condition_log_level5 IN ({literals(CUES)}) AND gng_acc IS NOT NULL"
-)
-RECALL_TYPE = lookup("stimulus_trial", RECALL_STIMULI)
-IS_RECALL_TRIAL = f"startswith(run, 'ExtinctionRecall') AND stimulus_trial IN ({literals(RECALL_STIMULI)})"
-
 _MISSED_ORDERS = {"text": "string(at_ms * 0.001)", "number": "at_ms"}
 
 
-def _mark(
-    ev_name: str,
-    clock_ms: str,
-    length_ms: str = "NULL",
-    edge: str = "'whole'",
-    filler: str = "NULL",
-    end_diff_ms: str = "NULL",
-) -> str:
-    return struct(
-        ev_name=ev_name,
-        edge=edge,
-        clock_ms=clock_ms,
-        length_ms=f"bigint({length_ms})",
-        filler=f"string({filler})",
-        end_diff_ms=f"bigint({end_diff_ms})",
-    )
-
-
-def _rule(applies: str, *marks: str) -> str:
-    return f"if({applies}, array({', '.join(marks)}), array())"
-
-
-def _block_rule(applies: str, ev_name: str, opens_at: str, closes_at: str, sub_trials: int) -> str:
-    edge = f"CASE sub_trial WHEN 1 THEN 'opening' WHEN {sub_trials} THEN 'closing' ELSE 'inside' END"
-    return _rule(applies, _mark(ev_name, f"if(sub_trial = 1, {opens_at}, {closes_at})", edge=edge))
-
-
-def _memory_rules() -> list[str]:
-    rules = []
-    for task, prefix, conditions in (("WMFaces", "", FACE_CONDITIONS), ("WMShapes", "wms_", SHAPE_CONDITIONS)):
-        applies = (
-            f"run = '{task}1' AND procedure_trial IN ({literals(conditions)})"
-            f" OR run = '{task}2' AND procedure_trial IN ({literals(name + '2' for name in conditions)})"
-        )
-        opens_at = in_run(f"{prefix}prep_onset_time")
-        closes_at = f"{in_run(f'{prefix}probe_onset_time')} + {MEMORY_TAIL_MS}"
-        ev_name = "trim(TRAILING '2' FROM procedure_trial)"
-        rules.append(_block_rule(applies, ev_name, opens_at, closes_at, MEMORY_SUB_TRIALS))
-    return rules
-
-
-def _threat_rules(sub_trials: int = THREAT_SUB_TRIALS, tail_ms: int = THREAT_TAIL_MS) -> list[str]:
-    applies = f"startswith(run, 'ThreatReactivity') AND emotion IN ({literals(EMOTIONS)})"
-    clock = in_run("reactivity_iti_onset_time")
-    return [_block_rule(applies, "emotion", clock, f"{clock} + {tail_ms}", sub_trials)]
-
-
-def _gng_rules() -> list[str]:
-    ev_name = f"concat_ws('_', {GO_LOAD}, condition_log_level5, {lookup('gng_acc', OUTCOMES)})"
-    timing = ("gng_cue_onset_time", "gng_cue_onset_to_onset_time")
-    missed = f"{IS_GNG_TRIAL} AND condition_log_level5 = 'Go' AND gng_acc = 0"
-    return [_rule(IS_GNG_TRIAL, _mark(ev_name, *timing)), _rule(missed, _mark(literal(ALL_MISSED), *timing))]
-
-
-def _recall_rules(combined: str = "sum", by_response: bool = False) -> list[str]:
-    image_at, image_ms = in_run("cs_image_recall_onset_time"), in_run("cs_image_recall_onset_to_onset_time")
-    answer_at, answer_ms = in_run("threat_resp_onset_time"), in_run("threat_resp_onset_to_onset_time")
-    lengths = {
-        "sum": f"{image_ms} + {answer_ms}",
-        "span": f"{answer_at} + {answer_ms} - {image_at}",
-        "end_diff": f"{answer_at} + {answer_ms} - {image_at} - {image_ms}",
-    }
-    if combined not in lengths:
-        raise ValueError(f"combined must be one of {', '.join(lengths)}, not {combined!r}")
-    applies, suffix = IS_RECALL_TRIAL, "''"
-    if by_response:
-        reaction = in_run("threat_resp_rt")
-        applies, suffix = f"{applies} AND {reaction} >= 0", f"if({reaction} > 0, '_R', '_NR')"
-    image, answer, both = (f"concat({RECALL_TYPE}, '_{part}', {suffix})" for part in RECALL_PARTS)
-    return [
-        _rule(
-            applies,
-            _mark(image, image_at, image_ms),
-            _mark(answer, answer_at, answer_ms),
-            _mark(both, image_at, lengths[combined], end_diff_ms=lengths["end_diff"]),
-        )
-    ]
-
-
-def _filler_rules() -> list[str]:
-    timings = {name: (f"{name}_simpson_onset_time", f"{name}_simpson_onset_to_onset_time") for name in FILLERS}
-    marks = ", ".join(_mark(literal(FILLER), *timing, filler=literal(name)) for name, timing in timings.items())
-    shown = f"filter(array({marks}), mark -> mark.clock_ms > 0)"
-    return [f"if({SHOWS_FILLER} AND NOT startswith(run, 'GNG'), {shown}, array())"]
-
-
 def _marks(trials: DataFrame, rules: Sequence[str], zero: str, keep: Sequence[str] = ()) -> DataFrame:
     """The distinct marks of a log; ``at_ms`` is their time since the line's own trigger."""
     line = [*RUN_KEY, "line_no", *keep]
@@ -161,7 +32,7 @@ def _marks(trials: DataFrame, rules: Sequence[str], zero: str, keep: Sequence[st
 
 def _events(trials: DataFrame, rules: Sequence[str], zero: str, missed_order: str = "text") -> DataFrame:
     """Number the marks of each condition and merge those with the same number."""
-    pooled = f"CASE WHEN ev_name = '{ALL_MISSED}' THEN {_MISSED_ORDERS[missed_order]} END"
+    pooled = f"CASE WHEN ev_name = '{event_rules.ALL_MISSED}' THEN {_MISSED_ORDERS[missed_order]} END"
     order = f"{pooled} NULLS LAST, line_no, clock_ms, filler"
     marks = _marks(trials, rules, zero).where("edge != 'inside'").repartition(*RUN_KEY)
     numbered = derive(marks, seq=f"row_number() {over([*CONDITION_KEY, 'edge'], order)}")
@@ -178,17 +49,20 @@ def _events(trials: DataFrame, rules: Sequence[str], zero: str, missed_order: st
 
 def memory_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
     """Working-memory blocks: the n-th first sub-trial of a condition is paired with its n-th last one."""
-    return _events(trials, _memory_rules(), zero).select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
+    return _events(trials, event_rules.memory(), zero).select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
 
 
 def threat_events(
-    trials: DataFrame, zero: str = "rt", sub_trials: int = THREAT_SUB_TRIALS, tail_ms: int = THREAT_TAIL_MS
+    trials: DataFrame,
+    zero: str = "rt",
+    sub_trials: int = event_rules.THREAT_SUB_TRIALS,
+    tail_ms: int = event_rules.THREAT_TAIL_MS,
 ) -> DataFrame:
     """Threat blocks: the n-th first sub-trial of an emotion is paired with its n-th last one.
 
     Other versions of the task have blocks of other lengths, or show the last face for another ``tail_ms``.
     """
-    events = _events(trials, _threat_rules(sub_trials, tail_ms), zero)
+    events = _events(trials, event_rules.threat(sub_trials, tail_ms), zero)
     return events.select(*EVENT_KEY, "onset_s", "duration_s", "pair_ok")
 
 
@@ -199,7 +73,7 @@ def gng_events(trials: DataFrame, zero: str = "rt", missed_order: str = "text")
     """
     if missed_order not in _MISSED_ORDERS:
         raise ValueError(f"missed_order must be one of {', '.join(_MISSED_ORDERS)}, not {missed_order!r}")
-    return _events(trials, _gng_rules(), zero, missed_order).select(*EVENT_KEY, "onset_s", "duration_s")
+    return _events(trials, event_rules.gng(), zero, missed_order).select(*EVENT_KEY, "onset_s", "duration_s")
 
 
 def recall_events(trials: DataFrame, combined: str = "sum", by_response: bool = False, zero: str = "rt") -> DataFrame:
@@ -208,13 +82,13 @@ def recall_events(trials: DataFrame, combined: str = "sum", by_response: bool =
     The combined event lasts the ``sum`` of both parts, their ``span``, or the time between their ends
     (``end_diff``). With ``by_response`` names end in ``_R`` or ``_NR`` for answered and unanswered trials.
     """
-    events = _events(trials, _recall_rules(combined, by_response), zero)
+    events = _events(trials, event_rules.recall(combined, by_response), zero)
     return events.select(*EVENT_KEY, "onset_s", "duration_s", "end_diff_s")
 
 
 def filler_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
     """One event per filler picture shown."""
-    return _events(trials, _filler_rules(), zero).select(*EVENT_KEY, "filler", "onset_s", "duration_s")
+    return _events(trials, event_rules.filler(), zero).select(*EVENT_KEY, "filler", "onset_s", "duration_s")
 
 
 def judged_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
@@ -222,12 +96,12 @@ def judged_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
 
     One missing block edge shifts every later pair, so it spoils all of its condition's events.
     """
-    rules = [*_memory_rules(), *_threat_rules(), *_gng_rules(), *_recall_rules(), *_filler_rules()]
     reason = f"""
         CASE WHEN NOT min(pair_ok) {over(CONDITION_KEY)} THEN 'unpaired_blocks'
              WHEN onset_s IS NULL THEN 'no_onset'
              WHEN duration_s IS NULL THEN 'no_duration' END"""
-    return _events(trials, rules, zero).select(*EVENT_KEY, "onset_s", "duration_s", *named(reason=reason))
+    events = _events(trials, event_rules.all_tasks(), zero)
+    return events.select(*EVENT_KEY, "onset_s", "duration_s", *named(reason=reason))
 
 
 def usable_events(judged: DataFrame) -> DataFrame:
@@ -248,8 +122,8 @@ def extract_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
 
 def block_integrity(trials: DataFrame, zero: str = "rt") -> DataFrame:
     """Time each stimulus block by its own counters, and tell whether it has each sub-trial exactly once."""
-    marks = _marks(trials, [*_memory_rules(), *_threat_rules()], zero, keep=("block", "trial", "sub_trial"))
-    length = f"if(startswith(run, 'WM'), {MEMORY_SUB_TRIALS}, {THREAT_SUB_TRIALS})"
+    marks = _marks(trials, [*event_rules.memory(), *event_rules.threat()], zero, keep=("block", "trial", "sub_trial"))
+    length = f"if(startswith(run, 'WM'), {event_rules.MEMORY_SUB_TRIALS}, {event_rules.THREAT_SUB_TRIALS})"
     seen = f"bit_or(if(sub_trial BETWEEN 1 AND {length}, shiftleft(1L, int(sub_trial)), 0L))"
     start, end = "min(at_ms) FILTER (WHERE edge = 'opening')", "max(at_ms) FILTER (WHERE edge = 'closing')"
     measures = named(
@@ -262,65 +136,6 @@ def block_integrity(trials: DataFrame, zero: str = "rt") -> DataFrame:
     return counted.groupBy(*CONDITION_KEY, "block", "trial").agg(*measures)
 
 
-def expected_variables(model_evs: DataFrame) -> DataFrame:
-    """The model's event variables for every run of their task: ``run``, ``ev_no``, ``ev_name``, ``weights``."""
-    runs = model_evs.where("n_runs > 0").selectExpr("*", "explode(sequence(1, n_runs)) AS run_no")
-    return runs.selectExpr("concat(task, run_no) AS run", "ev_no", "ev_name", "weights")
-
-
-def _expected_in(sessions: DataFrame, model_evs: DataFrame) -> DataFrame:
-    runs = sessions.select("session_id").distinct().selectExpr("*", f"explode(array({literals(TASK_RUNS)})) AS run")
-    # The variables belong to the protocol: a few dozen rows, whatever the size of the study.
-    return runs.join(F.broadcast(expected_variables(model_evs)), "run")
-
-
-def variable_status(events: DataFrame, sessions: DataFrame, model_evs: DataFrame) -> DataFrame:
-    """Count the events of every variable that the model expects in the given sessions."""
-    counts = events.groupBy(*CONDITION_KEY).count()
-    status = named(
-        n_events="coalesce(count, 0)",
-        is_empty="count IS NULL",
-        model_shape=f"if(count IS NULL, {SHAPE_EMPTY}, {SHAPE_EVENT_FILE})",
-    )
-    expected = _expected_in(sessions, model_evs)
-    return expected.join(counts, list(CONDITION_KEY), "left").select(*CONDITION_KEY, "ev_no", *status)
-
-
-def event_file_status(inventory: DataFrame, model_evs: DataFrame) -> DataFrame:
-    """Check the files of every session in ``event_inventory`` against the variables that the model expects.
-
-    A variable is ``present``, ``empty`` (it has only the marker), ``missing``, or in ``conflict`` (it has
-    both). The last two have no ``model_shape``: someone has to look at them.
-    """
-    found = derive(inventory, stem="regexp_replace(file_name, '(-EMPTY)?[.]txt$', '')")
-    roles = named(has_events="any(file_role = 'events')", has_marker="any(file_role = 'empty_marker')")
-    expected = derive(_expected_in(inventory, model_evs), stem="concat(run, '_', ev_name)")
-    status = """
-        CASE WHEN has_events AND has_marker THEN 'conflict' WHEN has_events THEN 'present'
-             WHEN has_marker THEN 'empty' ELSE 'missing' END"""
-    checked = expected.join(found.groupBy("session_id", "stem").agg(*roles), ["session_id", "stem"], "left")
-    shape = named(model_shape=lookup("status", {"present": SHAPE_EVENT_FILE, "empty": SHAPE_EMPTY}))
-    return derive(checked, status=status).select(*CONDITION_KEY, "ev_no", "status", *shape)
-
-
-def event_files(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The three-column file, or the marker that there is none, for every condition of each ``sessions`` row."""
-
-    def seconds(column: str) -> str:
-        return f"regexp_replace(string(cast({column} AS decimal(18, 3))), '0{{1,2}}$', '')"
-
-    line = f"concat_ws(' ', {seconds('onset_s')}, {seconds('duration_s')}, '1')"
-    lines = events.groupBy(*CONDITION_KEY).agg(*named(lines=collect_ordered(line, "seq")))
-    conditions = ", ".join(f"({literals([run, name])})" for run in TASK_RUNS for name in TASK_CONDITIONS[run[:-1]])
-    possible = sessions.selectExpr("*", f"inline(array({conditions})) AS (run, ev_name)")
-    files = named(
-        file_path=f"concat({folder_of()}, '/', run, '_', ev_name, if(lines IS NULL, '-EMPTY', ''), '.txt')",
-        n_lines="coalesce(array_size(lines), 0)",
-        file_text=join_lines("lines"),
-    )
-    return possible.join(lines, list(CONDITION_KEY), "left").select(*sessions.columns, *files)
-
-
 def event_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two event tables, event by event, to the millisecond."""
     before = old.select(*EVENT_KEY, *named(old_onset_s="onset_s", old_duration_s="duration_s"))

@@ -71,6 +71,11 @@ def framewise_displacement(
     return derive(series, is_outlier=f"coalesce(fd >= {literal(threshold_mm - 1e-9)}, false)")
 
 
+def displacement_steps(fd: DataFrame) -> DataFrame:
+    """``framewise_displacement`` as one row per run, with its values from t = 1 on as ``steps``."""
+    return fd.groupBy(*RUN_KEY).agg(*named(steps=f"slice({collect_ordered('fd', 't')}, 2, int(count(*)))"))
+
+
 def displacement(runs: DataFrame) -> DataFrame:
     """``abs_disp``, the head's distance from its zero position, and ``rel_disp``, the change of that distance."""
     now, before = _travel("now.{}".format), _travel("before.{}".format)

@@ -53,7 +53,7 @@ def problems(nuisance: DataFrame) -> DataFrame:
         "no_motion": "n_motion_points = 0",
         "motion_shorter_than_image": "n_motion_points > 0 AND n_motion_points < n_volumes",
         "motion_longer_than_image": "n_motion_points > n_volumes",
-        "null_motion_values": f"exists(slice(confounds, 1, n_motion_points), row -> {has_gap})",
+        "null_motion_values": f"NOT is_complete AND exists(slice(confounds, 1, n_motion_points), row -> {has_gap})",
     }
     found = ", ".join(f"CASE WHEN {check} THEN '{problem}' END" for problem, check in checks.items())
     listed = nuisance.selectExpr(*RUN_KEY, "n_volumes", "n_motion_points", f"explode(array({found})) AS problem")

@@ -28,7 +28,7 @@ def flag_steps(
     Arrays named in ``alongside`` hold one value per volume and are unpacked too.
     """
     fence = upper_fence(quantile("ranked", 0.25), quantile("ranked", 0.75))
-    runs = derive_once(runs, ranked="sort_array(steps)", from_zero="array_prepend(steps, 0D)")
+    runs = derive_once(runs, ranked="sort_array(array_compact(steps))", from_zero="array_prepend(steps, 0D)")
     runs = derive(runs, cutoff=fence if threshold is None else literal(float(threshold)))
     return runs.selectExpr("*", f"posexplode(from_zero) AS (t, {metric})").selectExpr(
         *VOLUME_KEY,

@@ -5,12 +5,12 @@ is scored by a model that never saw its verdicts.
 """
 
 from collections.abc import Mapping
-from math import ceil, log
+from math import inf
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, literal, named
@@ -34,9 +34,11 @@ TYPICAL = {
     "percent_noisy": 1.0,
 }
 
-_NO_FOLD = -1
+_HIGHER_IS_BETTER = ("median_tsnr",)
 _MOVING_MM = 0.5
-_REGULARISATION = 0.01
+_PRIOR_PRECISION = 0.3
+# Training also sees this many unremarkable runs that passed, and as many that failed with 0.7 mm mean movement.
+_IMAGINED_RUNS = 2.0
 _RUNS_PER_PARTITION = 500_000
 
 Model = Mapping[str, float]
@@ -64,25 +66,28 @@ def with_verdicts(features: DataFrame, volumes: DataFrame, roster: DataFrame) ->
 def train(labelled: DataFrame) -> tuple[Model, list[Model]]:
     """Fit the model on all verdicts, and once more without each fold's. Pass a written or cached table."""
     inspected = labelled.where("was_failed IS NOT NULL")
-    tally = inspected.groupBy("fold", "was_failed").agg(*named(n="count(*)")).collect()
-
-    def fit_without(fold: int) -> Model:
-        n_passed, n_failed = (
-            sum(row.n for row in tally if row.fold != fold and row.was_failed == verdict) for verdict in (False, True)
-        )
-        if not n_passed or not n_failed:
-            return {INTERCEPT: log((n_failed + 1) / (n_passed + 1)), **dict.fromkeys(TYPICAL, 0.0)}
-        # A fixed layout of the rows makes the sums, and so the fit, repeatable.
-        partitions = ceil((n_passed + n_failed) / _RUNS_PER_PARTITION)
-        rows = inspected.where(f"fold != {fold}").repartition(partitions, *RUN_KEY).sortWithinPartitions(*RUN_KEY)
-        examples = rows.select(array_to_vector(F.array(*TYPICAL)).alias("features"), *named(label="double(was_failed)"))
-        fitted = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
-        return {INTERCEPT: fitted.intercept, **dict(zip(TYPICAL, fitted.coefficients.toArray().tolist()))}
-
+    sizes = dict(inspected.groupBy("fold").count().collect())
+    n_runs = sum(sizes.values())
     with side_by_side(labelled.sparkSession) as start:
-        fits = [start(fit_without, fold) for fold in (_NO_FOLD, *range(N_FOLDS))]
-    final, *held_out = (fit.result() for fit in fits)
-    return final, held_out
+        final = start(_fit, inspected, n_runs)
+        others = [(inspected.where(f"fold != {fold}"), n_runs - sizes.get(fold, 0)) for fold in range(N_FOLDS)]
+        held_out = [start(_fit, *training) for training in others]
+    return final.result(), [fit.result() for fit in held_out]
+
+
+def _fit(inspected: DataFrame, n_runs: int) -> Model:
+    """With few verdicts the fit leans on the imagined runs, and a measure that counts the wrong way is dropped."""
+    imagined = ", ".join("double(id)" if name == "mean_fd" else "0D" for name in TYPICAL)
+    rows = inspected.select(*named(measures=f"array({', '.join(TYPICAL)})", label="double(was_failed)", weight="1D"))
+    rows = rows.union(inspected.sparkSession.range(2).selectExpr(f"array({imagined})", "id", literal(_IMAGINED_RUNS)))
+    # A fixed layout of the rows makes the sums, and so the fit, repeatable.
+    rows = rows.repartition(n_runs // _RUNS_PER_PARTITION + 1, "measures").sortWithinPartitions(*rows.columns)
+    penalty = _PRIOR_PRECISION / (n_runs + 2 * _IMAGINED_RUNS)
+    learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-4)
+    fitted = learner.fit(rows.withColumn("features", array_to_vector("measures")))
+    weights = zip(TYPICAL, fitted.coefficients.toArray().tolist())
+    sensible = {name: min(weight, 0.0) if name in _HIGHER_IS_BETTER else max(weight, 0.0) for name, weight in weights}
+    return {INTERCEPT: fitted.intercept, **sensible}
 
 
 def _chance(model: Model) -> str:

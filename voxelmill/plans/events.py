@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, named
-from voxelmill.operators import behaviour, events
+from voxelmill.operators import behaviour, event_files, event_rules, events
 from voxelmill.plans.incremental import refresh
 from voxelmill.plans.logs import screened_logs
 from voxelmill.protocol import SESSION_KEY
@@ -74,7 +74,7 @@ def raw_logs_to_event_files(spark: SparkSession, data_dir: str, out_dir: str | N
         def build(batch: Batch, sessions: DataFrame) -> None:
             logs = current.join(sessions, "file_id", "semi")
             found = events.extract_events(raw_logs.read_trials(logs))
-            files = batch.write("files", events.event_files(found, logs.select("session_id", "file_id")))
+            files = batch.write("files", event_files.file_texts(found, logs.select("session_id", "file_id")))
             write_text_files(derive(files, file_path=f"{log_folder} || file_path"), text_folder)
             write_text_files(derive(logs, file_path=f"{log_folder} || '_DONE'", file_text="''"), text_folder)
 
@@ -92,8 +92,8 @@ def threat_events(
     spark: SparkSession,
     data_dir: str,
     zero: str = "rt",
-    sub_trials: int = events.THREAT_SUB_TRIALS,
-    tail_ms: int = events.THREAT_TAIL_MS,
+    sub_trials: int = event_rules.THREAT_SUB_TRIALS,
+    tail_ms: int = event_rules.THREAT_TAIL_MS,
 ) -> DataFrame:
     """Make the block events of the threat task, and flag blocks that lack a partner."""
     return events.threat_events(Study(spark, data_dir)["trial_log"], zero, sub_trials, tail_ms)
@@ -130,7 +130,8 @@ def ev_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     Writes ``ev_status/variables`` for the model stage.
     """
     study = Study(spark, data_dir)
-    status = events.variable_status(events.extract_events(study["trial_log"]), study["trial_log"], study["model_evs"])
+    trials = study["trial_log"]
+    status = event_files.variable_status(events.extract_events(trials), trials, study["model_evs"])
     with Outputs(spark, out_dir).store("ev_status").batch() as batch:
         return batch.write("variables", status)
 

@@ -113,9 +113,9 @@ def smooth_volumes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM
 ) -> DataFrame:
     """Smooth every volume within the brain, without blurring across edges. Writes ``smoothed/images``."""
-    scans = Scans(Study(spark, data_dir))
+    slabs = Scans(Study(spark, data_dir)).halo_slabs
     with Outputs(spark, out_dir).store("smoothed").batch() as batch:
-        images = batch.write("images", smoothing.smooth(scans.halo_slabs, half_width_mm=half_width_mm))
+        images = batch.write("images", smoothing.smooth(slabs, half_width_mm=half_width_mm, stored_as="float32"))
     return to_voxels(images, *smoothing.SMOOTH_MAPS, inside="brain")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.operators import bookkeeping, events
+from voxelmill.operators import bookkeeping, event_files
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources import folders, scan_headers, work_files
 from voxelmill.sources.study import Study
@@ -57,7 +57,7 @@ def event_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the working folders for the event file, or the empty marker, of every variable in the model."""
     study = Study(spark, data_dir)
-    return events.event_file_status(work_files.event_inventory(study["work_files"]), study["model_evs"])
+    return event_files.file_status(work_files.event_inventory(study["work_files"]), study["model_evs"])
 
 
 def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:

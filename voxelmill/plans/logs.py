@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voxelmill.functions.columns import named
 from voxelmill.operators import trials
 from voxelmill.protocol import SESSION_KEY
-from voxelmill.sinks.store import Outputs
+from voxelmill.sinks.store import MAX_LIVE_BATCHES, Outputs
 from voxelmill.sources import raw_logs
 from voxelmill.sources.schemas import LOG_COLUMNS
 from voxelmill.sources.study import Study
@@ -17,10 +17,12 @@ from voxelmill.sources.study import Study
 @contextmanager
 def screened_logs(drops: DataFrame, outputs: Outputs) -> Iterator[DataFrame]:
     """Judge dropped logs once for the ``with`` block, while the rejects go to ``log_quarantine/rejects``."""
-    with outputs.store("log_quarantine", ["file_id"]).batch(replacing=drops) as batch:
+    quarantine = outputs.store("log_quarantine", ["file_id"])
+    with quarantine.batch(replacing=drops) as batch:
         judged = batch.cache(raw_logs.judge_files(drops))
         batch.add("rejects", raw_logs.quarantine(judged))
         yield judged
+    quarantine.compact(MAX_LIVE_BATCHES)
 
 
 def log_file_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that find outlier volumes and turn them into regressors."""
+"""Jobs that find outlier volumes and turn them into regressors.
+
+Where a job takes ``n_dummies``, it drops that many volumes from the start of each run and counts the rest from 0.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,11 @@ from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
 
+def _brain_slabs(study: Study, n_dummies: int) -> DataFrame:
+    images = slabs.to_slabs(slabs.time_range(study["bold_volumes"], n_dummies))
+    return slabs.with_masks(images, study["run_masks"], "brain")
+
+
 def _write_metric(batch: Batch, series: DataFrame) -> DataFrame:
     written = batch.write("series", series)
     batch.add("flagged", outliers.flagged_volumes(written))
@@ -18,27 +26,36 @@ def _write_metric(batch: Batch, series: DataFrame) -> DataFrame:
 
 
 def fd_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = FD_THRESHOLD_MM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float | None = FD_THRESHOLD_MM,
+    n_dummies: int = 0,
 ) -> DataFrame:
     """Flag the volumes at which the head moved by ``threshold`` millimetres or more.
 
-    Writes ``fd_outliers/series``, and each run's threshold and outlier list to ``fd_outliers/flagged``.
+    Without a threshold the box-plot rule applies. Writes ``fd_outliers/series``, and each run's threshold
+    and outlier list to ``fd_outliers/flagged``.
     """
-    series = motion.framewise_displacement(Scans(Study(spark, data_dir)).motion, threshold)
+    runs = motion.by_run(slabs.time_range(Study(spark, data_dir)["motion_params"], n_dummies))
+    if threshold is None:
+        series = outliers.flag_steps(motion.displacement_steps(motion.framewise_displacement(runs)), "fd")
+    else:
+        series = derive(motion.framewise_displacement(runs, threshold), cutoff=literal(float(threshold)))
     with Outputs(spark, out_dir).store("fd_outliers").batch() as batch:
-        return _write_metric(batch, derive(series, cutoff=literal(float(threshold)))).drop("cutoff")
+        return _write_metric(batch, series).drop("cutoff")
 
 
 def dvars_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float | None = None, n_dummies: int = 0
 ) -> DataFrame:
     """Flag the volumes whose brain intensity jumps from the one before, by the box-plot rule or a threshold.
 
     Writes ``dvars_outliers/series``, and each run's cutoff and outlier list to ``dvars_outliers/flagged``.
     """
-    series = outliers.flag_steps(Scans(Study(spark, data_dir)).dvars_steps, "dvars", threshold)
+    steps = intensity.dvars(_brain_slabs(Study(spark, data_dir), n_dummies))
     with Outputs(spark, out_dir).store("dvars_outliers").batch() as batch:
-        return _write_metric(batch, series)
+        return _write_metric(batch, outliers.flag_steps(steps, "dvars", threshold))
 
 
 def fdrms_outliers(
@@ -66,13 +83,8 @@ def refrms_outliers(
 def refmse_outliers(
     spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = DUMMY_VOLUMES
 ) -> DataFrame:
-    """Flag sudden changes in the mean squared distance from a run's middle volume, within its brain mask.
-
-    The first ``n_dummies`` volumes are dropped, and ``t`` counts the rest from 0.
-    """
-    study = Study(spark, data_dir)
-    images = slabs.to_slabs(slabs.time_range(study["bold_volumes"], n_dummies))
-    distances = intensity.distance_from_middle(slabs.with_masks(images, study["run_masks"], "brain"), root=False)
+    """Flag sudden changes in the mean squared distance from a run's middle volume, within its brain mask."""
+    distances = intensity.distance_from_middle(_brain_slabs(Study(spark, data_dir), n_dummies), root=False)
     return outliers.flag_steps(distances, "refmse", threshold, alongside=["ref_distance"])
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.operators import anatomy, bookkeeping, events, motion, quality, segmentation, triage, voxel_maps
+from voxelmill.operators import anatomy, bookkeeping, event_files, motion, quality, segmentation, triage, voxel_maps
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import RUN_KEY, SESSION_KEY
 from voxelmill.sinks.store import Outputs
@@ -49,7 +49,7 @@ def session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every booked session whether its runs have all that the model needs, and which do not."""
     study = Study(spark, data_dir)
     scans, roster = Scans(study), study["scan_sessions"]
-    variables = events.variable_status(scans.events, roster, study["model_evs"])
+    variables = event_files.variable_status(scans.events, roster, study["model_evs"])
     return bookkeeping.session_completeness(roster, scans.nuisance, scans.masks, variables)
 
 

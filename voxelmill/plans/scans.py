@@ -15,7 +15,8 @@ from voxelmill.sources.study import Study
 class Scans:
     """The lazily derived tables of a study's runs. They share one plan for the slabs, and so one shuffle.
 
-    ``condition`` (SQL on ``run``) and ``among`` (a table of run keys) narrow all inputs alike.
+    ``condition`` (SQL on ``run``) and ``among`` (a table of run keys) narrow all image inputs alike.
+    ``skip_broken`` is passed on to ``to_slabs``.
     """
 
     study: Study
@@ -40,74 +41,92 @@ class Scans:
 
     @cached_property
     def volumes(self) -> DataFrame:
+        """The functional volumes."""
         return self._narrow(self.study["bold_volumes"])
 
     @cached_property
     def masks(self) -> DataFrame:
+        """The supplied masks."""
         return self._narrow(self.study["run_masks"])
 
     @cached_property
     def motion(self) -> DataFrame:
+        """The motion estimates, one row per run."""
         return motion.by_run(self._narrow(self.study["motion_params"]))
 
     @cached_property
     def noise_files(self) -> DataFrame:
+        """The files with the time courses of noise components."""
         return self._narrow(work_files.noise_component_files(self.study["work_files"]))
 
     @cached_property
     def lengths(self) -> DataFrame:
+        """The size of each run."""
         return slabs.run_lengths(self.volumes)
 
     @cached_property
     def slabs(self) -> DataFrame:
+        """The images as slabs."""
         return slabs.to_slabs(self.volumes, skip_broken=self.skip_broken)
 
     @cached_property
     def brain_slabs(self) -> DataFrame:
+        """The slabs with their brain mask."""
         return slabs.with_masks(self.slabs, self.masks, "brain")
 
     @cached_property
     def halo_slabs(self) -> DataFrame:
+        """Slabs with their brain mask and one neighbouring slice on either side."""
         return slabs.with_masks(slabs.to_slabs(self.volumes, 1, self.skip_broken), self.masks, "brain")
 
     @cached_property
     def fd(self) -> DataFrame:
+        """Framewise displacement per volume, with its outliers."""
         return motion.framewise_displacement(self.motion)
 
     @cached_property
     def dvars_steps(self) -> DataFrame:
+        """DVARS, one row per run."""
         return intensity.dvars(self.brain_slabs)
 
     @cached_property
     def dvars(self) -> DataFrame:
+        """DVARS per volume, with its outliers."""
         return outliers.flag_steps(self.dvars_steps, "dvars")
 
     @cached_property
     def noise_spikes(self) -> DataFrame:
+        """The volumes at which a noise component spikes."""
         return outliers.component_spikes(work_files.noise_components(self.noise_files))
 
     @cached_property
     def flags(self) -> DataFrame:
+        """The outliers of all three sources."""
         return outliers.flags_by_source(self.dvars, self.fd, self.noise_spikes)
 
     @cached_property
     def outliers(self) -> DataFrame:
+        """The outlier lists of each imaged run."""
         return outliers.run_outliers(self.lengths, self.flags)
 
     @cached_property
     def tissue_means(self) -> DataFrame:
+        """The fluid and white-matter series of each run."""
         return regions.tissue_means(slabs.with_masks(self.slabs, self.masks, *regions.TISSUES))
 
     @cached_property
     def nuisance(self) -> DataFrame:
+        """The confounds of each imaged run."""
         return nuisance.assemble(self.outliers, self.tissue_means, self.motion)
 
     @cached_property
     def events(self) -> DataFrame:
+        """The event table of the whole study."""
         return events.extract_events(self.study["trial_log"])
 
     @cached_property
     def task_designs(self) -> DataFrame:
+        """The task columns of the imaged runs whose session has a log."""
         designs = design.task_designs(self.events, self.lengths, self.study["model_evs"])
         return designs.join(self.study["trial_log"].select("session_id").distinct(), "session_id", "semi")
 

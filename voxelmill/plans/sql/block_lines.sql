@@ -17,7 +17,8 @@ FROM corrected_lines JOIN conditions USING (run)
 WHERE procedure_trial = label
 UNION ALL
 SELECT session_id, run, emotion, line_no, block, trial, sub_trial, 36,
-       if(run LIKE '%2', reactivity_iti_onset_time2, reactivity_iti_onset_time) - trigger_wait_rt_time_block AS start_ms,
+       if(run LIKE '%2', reactivity_iti_onset_time2, reactivity_iti_onset_time)
+       - trigger_wait_rt_time_block AS start_ms,
        start_ms + 500
 FROM corrected_lines
 WHERE run LIKE 'ThreatReactivity%' AND emotion IN ('C', 'S', 'F')

@@ -6,7 +6,8 @@ WITH movement AS (
     FROM tsnr_maps SEMI JOIN brain_voxels USING (session_id, run, x, y, z) GROUP BY ALL
 ), runs AS (
     SELECT session_id, run, coalesce(site, 'unknown') AS site, mean_fd, median_tsnr,
-           quantile_cont(mean_fd, [0.25, 0.75]) OVER peers AS f, quantile_cont(median_tsnr, [0.25, 0.75]) OVER peers AS s
+           quantile_cont(mean_fd, [0.25, 0.75]) OVER peers AS f,
+           quantile_cont(median_tsnr, [0.25, 0.75]) OVER peers AS s
     FROM imaged_runs
     LEFT JOIN scan_sessions USING (session_id)
     LEFT JOIN movement USING (session_id, run)

@@ -9,7 +9,8 @@ WITH levels AS (
 ), steps AS (
     SELECT session_id, run, t, 1000 / level * sqrt(avg(change * change)) AS step
     FROM masked
-    JOIN (SELECT session_id, run, median(value) AS level FROM masked WHERE value <> 0 GROUP BY ALL) USING (session_id, run)
+    JOIN (SELECT session_id, run, median(value) AS level FROM masked WHERE value <> 0 GROUP BY ALL)
+         USING (session_id, run)
     GROUP BY session_id, run, t, level
 )
 SELECT session_id, run, t, coalesce(step, 0) AS dvars, q[2] + 1.5 * (q[2] - q[1]) AS cutoff,

@@ -1,8 +1,7 @@
 -- uses: extract_events
 WITH expected AS (
     SELECT session_id, task || unnest(range(1, n_runs + 1)) AS run, ev_name, ev_no
-    FROM (SELECT DISTINCT session_id, unnest(['ExtinctionRecall', 'ThreatReactivity', 'WMShapes', 'WMFaces', 'GNG']) AS task
-          FROM trial_log)
+    FROM (SELECT DISTINCT session_id, unnest((SELECT list(DISTINCT task) FROM model_evs)) AS task FROM trial_log)
     JOIN model_evs USING (task)
 )
 SELECT session_id, run, ev_name, ev_no, count(seq) AS n_events, count(seq) = 0 AS is_empty,

@@ -6,7 +6,8 @@ WITH raw AS (
 ), stripped AS (
     SELECT *, replace(replace(replace(raw_name, '[', ''), ']', ''), '.', '') AS bare FROM raw
 ), moved AS (
-    SELECT *, CASE WHEN regexp_matches(bare, 'prep2|probe2|ReactivityITI2|CSImageRecall2|RecallITI2|Threat2|ThreatResp2')
+    SELECT *, CASE WHEN regexp_matches(bare,
+                                       'prep2|probe2|ReactivityITI2|CSImageRecall2|RecallITI2|Threat2|ThreatResp2')
                    THEN regexp_replace(bare, '[0-9]', '') || regexp_extract(bare, '[0-9]') ELSE bare END AS label
     FROM stripped
 ), cleaned AS (

@@ -6,7 +6,8 @@ WITH typed AS (
     FROM scan_headers
 ), cut AS (
     SELECT *, instr(typed, '_SENSE_') AS cut_at,
-           replace(if(cut_at > 0 AND contains(typed[cut_at + 7:], '_'), left(typed, cut_at - 1), typed), '_', '') AS bare,
+           replace(if(cut_at > 0 AND contains(typed[cut_at + 7:], '_'), left(typed, cut_at - 1), typed), '_', '')
+           AS bare,
            if(contains(bare, 'RS'), 'Rest', replace(bare, 'WMFACE', 'WMFace')) AS stem
     FROM typed
 )

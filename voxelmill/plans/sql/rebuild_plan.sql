@@ -1,8 +1,13 @@
 -- uses: run_files
 WITH RECURSIVE recipes (suffix, inputs) AS (
-    VALUES ('_mc.nii.gz', ['.nii.gz']), ('_bet.nii.gz', ['_mc.nii.gz']), ('_SN_outliers.txt', ['.nii.gz', '_bet.nii.gz']),
-           ('_all_outliers.txt', ['_bet.nii.gz', '_SN_outliers.txt']), ('_despike.nii.gz', ['_bet.nii.gz']),
-           ('_ssmooth.nii.gz', ['_despike.nii.gz']), ('_csf.txt', ['_despike.nii.gz']), ('_wm.txt', ['_despike.nii.gz']),
+    VALUES ('_mc.nii.gz', ['.nii.gz']),
+           ('_bet.nii.gz', ['_mc.nii.gz']),
+           ('_SN_outliers.txt', ['.nii.gz', '_bet.nii.gz']),
+           ('_all_outliers.txt', ['_bet.nii.gz', '_SN_outliers.txt']),
+           ('_despike.nii.gz', ['_bet.nii.gz']),
+           ('_ssmooth.nii.gz', ['_despike.nii.gz']),
+           ('_csf.txt', ['_despike.nii.gz']),
+           ('_wm.txt', ['_despike.nii.gz']),
            ('_outlier_regressors.txt', ['.nii.gz', '_all_outliers.txt']),
            ('_nuisance_regressors.txt', ['_csf.txt', '_wm.txt', '_outlier_regressors.txt', '_bet.nii.gz'])
 ), needs AS (

@@ -4,11 +4,14 @@ WITH kept AS (
 ), distances AS (
     SELECT session_id, run, t, avg(pow((value - middle) / level, 2)) AS ref_distance
     FROM kept
-    JOIN (SELECT session_id, run, place, value AS middle FROM kept WHERE t = n_volumes // 2) USING (session_id, run, place)
-    JOIN (SELECT session_id, run, median(value) AS level FROM kept WHERE value <> 0 GROUP BY ALL) USING (session_id, run)
+    JOIN (SELECT session_id, run, place, value AS middle FROM kept WHERE t = n_volumes // 2)
+         USING (session_id, run, place)
+    JOIN (SELECT session_id, run, median(value) AS level FROM kept WHERE value <> 0 GROUP BY ALL)
+         USING (session_id, run)
     GROUP BY ALL
 ), steps AS (
-    SELECT *, abs(ref_distance - lag(ref_distance) OVER (PARTITION BY session_id, run ORDER BY t)) AS step FROM distances
+    SELECT *, abs(ref_distance - lag(ref_distance) OVER (PARTITION BY session_id, run ORDER BY t)) AS step
+    FROM distances
 )
 SELECT session_id, run, t, ref_distance, coalesce(step, 0) AS refmse, q[2] + 1.5 * (q[2] - q[1]) AS cutoff,
        coalesce(step > 0 AND step >= cutoff * (1 - 1e-9), false) AS is_outlier

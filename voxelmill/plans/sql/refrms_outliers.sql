@@ -7,7 +7,8 @@ WITH distances AS (
     JOIN intensity_normalisation USING (session_id, run)
     GROUP BY ALL
 ), steps AS (
-    SELECT *, abs(ref_distance - lag(ref_distance) OVER (PARTITION BY session_id, run ORDER BY t)) AS step FROM distances
+    SELECT *, abs(ref_distance - lag(ref_distance) OVER (PARTITION BY session_id, run ORDER BY t)) AS step
+    FROM distances
 )
 SELECT session_id, run, t, ref_distance, coalesce(step, 0) AS refrms, q[2] + 1.5 * (q[2] - q[1]) AS cutoff,
        coalesce(step > 0 AND step >= cutoff * (1 - 1e-9), false) AS is_outlier

@@ -17,12 +17,9 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
 
-    def names(self) -> list[str]:
-        """The names in the folder; none if it does not exist."""
-        root = self._path(self.uri)
-        if not self._files.exists(root):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(root)]
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file of that name."""
+        return self._files.exists(self._path(self.uri, name))
 
     def read(self, name: str) -> str:
         """The text of a small file."""

@@ -11,9 +11,11 @@ everything before it or just the keys that it names. Nothing is ever overwritten
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +25,9 @@ from voxelmill.functions.concurrency import cached, side_by_side
 from voxelmill.sinks.files import Folder, fresh_shared_folder
 from voxelmill.sinks.text_files import write_text_files
 
+# Stores that get many small batches, as from a stream, are compacted beyond this number.
+MAX_LIVE_BATCHES = 50
+
 _REPLACED_KEYS = "replaced_keys"
 
 
@@ -47,13 +52,11 @@ class Store:
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._numbers(".committed")
+        return next(self._live_commits(), None) is None
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        commits = self._live_commits()
-        if not any(table in commit["tables"] for commit in commits.values()):
-            raise FileNotFoundError(f"no committed table {table!r} in {self.path}")
+        commits = dict(self._live_commits())
         rows = self._read_batches(table, commits)
         columns = [name for name in rows.columns if name != "batch"]
         if len(commits) > 1:
@@ -84,39 +87,48 @@ class Store:
         if replacing is not None and not self.key:
             raise ValueError("a store needs a key to be replaced in parts")
         partial = replacing is not None and not self.is_empty()
-        number = max(self._numbers(".started"), default=0) + 1
+        number = self._next_number()
         self._log.create(f"{number}.started")
         with ExitStack() as cleanup, side_by_side(self.spark) as start:
             batch = Batch(self, number, start, cleanup)
             if partial:
                 batch.add(_REPLACED_KEYS, replacing.select(*self.key).distinct())
             yield batch
-        commit = {"key": self.key if partial else None, "tables": batch.schemas}
+        commit = {"key": self.key if partial else None, "tables": batch.tables}
         self._log.publish(f"{number}.committed", json.dumps(commit))
 
     def compact(self, max_batches: int = 1) -> None:
         """Rewrite the current rows as one batch if readers would have to merge more than ``max_batches``."""
-        commits = self._live_commits()
+        commits = dict(self._live_commits())
         if len(commits) > max_batches:
+            tables = {name: layout for commit in commits.values() for name, layout in commit["tables"].items()}
             with self.batch() as batch:
-                for table in {name for commit in commits.values() for name in commit["tables"]} - {_REPLACED_KEYS}:
-                    batch.add(table, self.read(table))
+                for name in tables.keys() - {_REPLACED_KEYS}:
+                    batch.add(name, self.read(name), tables[name]["split_by"])
+
+    def _next_number(self) -> int:
+        """Numbers have no gaps, so bisection finds the first free one without listing a long log."""
 
-    def _numbers(self, suffix: str) -> list[int]:
-        return [int(name.removesuffix(suffix)) for name in self._log.names() if name.endswith(suffix)]
+        def is_free(number: int) -> bool:
+            return not self._log.has(f"{number}.started")
 
-    def _live_commits(self) -> dict[int, dict]:
-        """The last batch that replaced everything, and the partial ones since."""
-        commits = {}
-        for number in sorted(self._numbers(".committed"), reverse=True):
-            commits[number] = json.loads(self._log.read(f"{number}.committed"))
-            if commits[number]["key"] is None:
-                break
-        return commits
+        limit = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free)
+
+    def _live_commits(self) -> Iterator[tuple[int, dict]]:
+        """The committed batches, from the latest back to the last one that replaced everything."""
+        for number in reversed(range(1, self._next_number())):
+            if self._log.has(f"{number}.committed"):
+                commit = json.loads(self._log.read(f"{number}.committed"))
+                yield number, commit
+                if commit["key"] is None:
+                    return
 
     def _read_batches(self, table: str, commits: dict[int, dict]) -> DataFrame:
         numbers = [number for number, commit in commits.items() if table in commit["tables"]]
-        schema = StructType.fromJson(commits[max(numbers)]["tables"][table]).add("batch", "integer")
+        if not numbers:
+            raise FileNotFoundError(f"no committed table {table!r} in {self.path}")
+        schema = StructType.fromJson(commits[max(numbers)]["tables"][table]["schema"]).add("batch", "integer")
         folder = f"{self.path}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={number}" for number in numbers)).select(*schema.names)
@@ -126,7 +138,7 @@ class Batch:
     """The writes of one batch. Those started with ``add...`` run side by side and end before the commit."""
 
     def __init__(self, store: Store, number: int, start: Callable[..., Future], cleanup: ExitStack):
-        self.schemas: dict[str, dict] = {}
+        self.tables: dict[str, dict] = {}
         self._store, self._number, self._start, self._cleanup = store, number, start, cleanup
 
     def folder(self, name: str) -> str:
@@ -141,7 +153,7 @@ class Batch:
         """Write a table now and return it as written, which also cuts its lineage."""
         schema = frame.schema.toNullable()
         frame.write.options(**_parquet_options(schema)).partitionBy(*split_by).parquet(self.folder(table))
-        self.schemas[table] = schema.jsonValue()
+        self.tables[table] = {"schema": schema.jsonValue(), "split_by": list(split_by)}
         written = self._store.spark.read.schema(schema).parquet(self.folder(table))
         return written.select(*schema.names) if split_by else written
 

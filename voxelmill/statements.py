@@ -1,25 +1,32 @@
 """What the jobs compute, stated once more as plain DuckDB SQL over the input tables.
 
-The statements favour clarity over speed; the tests compare the jobs with them. Each file is one SELECT. A
-first line ``-- uses: a, b`` makes the results of other files available under their names.
+The statements lie in the ``sql`` folders beside the jobs, and the tests compare the two. Each file is one SELECT
+that favours clarity over speed. A first line ``-- uses: a, b`` makes the results of other files available under
+their names.
 """
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def _sql_files() -> dict[str, Traversable]:
+    folders = (files("voxelmill") / package / "sql" for package in ("plans", "streaming"))
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
 
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted(_sql_files())
 
 
 def statement(name: str) -> str:
     """A self-contained statement: the named one, preceded by all that it uses."""
-    parts: dict[str, str] = {}
+    sources, parts = _sql_files(), {}
 
     def include(part: str) -> None:
         if part not in parts:
-            text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+            text = sources[part].read_text(encoding="utf-8")
             header = re.match(r"-- uses: (.*)", text)
             for used in header[1].split(", ") if header else ():
                 include(used)
