@@ -1,4 +1,7 @@
-"""Structural images: tissue masks, checks on skull stripping and warping, and the study's own template."""
+"""Structural images: tissue masks, checks on skull stripping and warping, and the study's own template.
+
+The standard templates are a fixed pair of images that does not grow with the study, so they are broadcast.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -85,7 +88,6 @@ def _warps(anatomy: DataFrame) -> DataFrame:
 
 def template_similarity(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
     """Mean squared difference, correlation and mutual information between each warp and its template."""
-    # The templates are a fixed pair of images that does not grow with the study.
     pairs = _warps(anatomy).join(F.broadcast(templates.selectExpr("template_name", "vox AS template")), "template_name")
     return map_rows(pairs, _similarity, "msq double, cc double, mi double", keep=["session_id", "template_name"])
 
@@ -111,7 +113,7 @@ def study_template(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
 
     A subject's sessions are averaged first, voxel by voxel, so no task sees all images of anyone.
     """
-    warps = _warps(anatomy).join(templates.select("template_name"), "template_name", "semi")
+    warps = _warps(anatomy).join(F.broadcast(templates.select("template_name")), "template_name", "semi")
     positive = "filter(vox, value -> value > 0)"
     warps = derive_once(warps.where("array_max(vox) > 0"), brightness=f"{total(positive, '0L')} / size({positive})")
     voxel = ["template_name", "nx", "ny", "place"]

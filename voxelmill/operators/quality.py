@@ -20,6 +20,7 @@ from voxelmill.protocol import (
 from voxelmill.sources.scan_headers import PARAMETERS, catalogue, read_parameters
 
 UNKNOWN_SITE = "unknown"
+PEER_KEY = ("site", "task")
 NORM_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # The sketches of the motion norms: a rank error of 1 in 2,000, and a relative error under 1 percent.
@@ -85,20 +86,23 @@ def run_measures(runs: DataFrame, roster: DataFrame, fd: DataFrame, median_tsnr:
     return derive(with_site(measured, roster), task=task_of())
 
 
-def cohort_outliers(measures: DataFrame) -> DataFrame:
-    """Judge ``run_measures`` by the exact box-plot limits of all runs of the same site and task."""
-    peers = ["site", "task"]
-    values = measures.selectExpr(*peers, "stack(2, 'fd', mean_fd, 'tsnr', median_tsnr) AS (measure, value)")
+def peer_limits(measures: DataFrame) -> DataFrame:
+    """The exact box-plot limits of ``run_measures`` among all runs of the same site and task."""
+    values = measures.selectExpr(*PEER_KEY, "stack(2, 'fd', mean_fd, 'tsnr', median_tsnr) AS (measure, value)")
     fences = named(
         fd_limit=f"max({upper_fence('p25', 'p75')}) FILTER (WHERE measure = 'fd')",
         tsnr_limit=f"max({lower_fence('p25', 'p75')}) FILTER (WHERE measure = 'tsnr')",
     )
-    limits = exact_quantiles(values, [*peers, "measure"], {"p25": 0.25, "p75": 0.75}).groupBy(*peers).agg(*fences)
+    return exact_quantiles(values, [*PEER_KEY, "measure"], {"p25": 0.25, "p75": 0.75}).groupBy(*PEER_KEY).agg(*fences)
+
+
+def cohort_outliers(measures: DataFrame, limits: DataFrame) -> DataFrame:
+    """Judge ``run_measures`` by their ``peer_limits``. Pass those as written, so Spark knows how small they are."""
     flags = named(
         high_motion="coalesce(mean_fd - fd_limit > 1e-9, false)",
         low_tsnr="coalesce(tsnr_limit - median_tsnr > 1e-9, false)",
     )
-    judged = measures.join(limits, peers, "left")
+    judged = measures.join(limits, list(PEER_KEY), "left")
     return judged.select(*RUN_KEY, "site", "mean_fd", "median_tsnr", "fd_limit", "tsnr_limit", *flags)
 
 

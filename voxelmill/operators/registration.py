@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.columns import derive, literal, named
+from voxelmill.functions.columns import derive, literal, literals, named
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.resampling import gradients, grid_points, warp
 from voxelmill.functions.shuffles import across_cores, merge_join
@@ -26,9 +26,8 @@ _MAX_ITERATIONS, _MIN_GAIN = 30, 1e-3
 
 def structural_links(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
     """Per session: its ``t1`` image as ``vox`` and ``shape``, and the ``affine`` from the study template to it."""
-    targets = templates.selectExpr("template_name AS via", "vox AS fixed", f"{_SHAPE} AS fixed_shape")
-    pairs = derive(_structural(anatomy), via=literal(STUDY_TEMPLATE)).join(F.broadcast(targets), "via")
-    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["session_id", "via", "vox", "shape"])
+    pairs = _for_templates(_structural(anatomy), _fixed(templates), STUDY_TEMPLATE)
+    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["session_id", "vox", "shape"])
 
 
 def functional_links(volumes: DataFrame, anatomy: DataFrame) -> DataFrame:
@@ -41,15 +40,9 @@ def functional_links(volumes: DataFrame, anatomy: DataFrame) -> DataFrame:
 
 def template_links(templates: DataFrame) -> DataFrame:
     """Per template: its image as ``fixed`` and ``fixed_shape``, and the ``affine`` from it to the study template."""
-    targets = templates.selectExpr("template_name", "vox AS fixed", f"{_SHAPE} AS fixed_shape")
-    study = templates.where(f"template_name = '{STUDY_TEMPLATE}'").selectExpr(
-        "template_name AS via",
-        "vox",
-        f"{_SHAPE} AS shape",
-        f"explode(array('{STUDY_TEMPLATE}', '{STANDARD_TEMPLATE}')) AS target",
-    )
-    pairs = study.withColumnRenamed("target", "template_name").join(targets, "template_name")
-    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["template_name", "via", "fixed", "fixed_shape"])
+    study = templates.where(f"template_name = '{STUDY_TEMPLATE}'").selectExpr("vox", f"{_SHAPE} AS shape")
+    pairs = _for_templates(study, _fixed(templates), STUDY_TEMPLATE, STANDARD_TEMPLATE)
+    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["template_name", "fixed", "fixed_shape"])
 
 
 def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFrame) -> DataFrame:
@@ -58,11 +51,11 @@ def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFr
     It holds the resampled ``vox``, the ``affine`` from the template to the image, the ``overlap`` (Dice)
     of the two brain outlines and the ``correlation`` of the intensities.
     """
-    own = structural.selectExpr("session_id", "'t1' AS image", "vox", "shape", "via", "affine AS to_t1")
+    own = structural.selectExpr("session_id", "'t1' AS image", "vox", "shape", "affine AS to_t1")
     runs = functional.selectExpr("session_id", "run AS image", "vox", "shape", "affine AS to_run")
-    runs = merge_join(runs, own.select("session_id", "via", "to_t1"), on=SESSION_KEY, how="inner")
+    runs = merge_join(runs, own.select("session_id", "to_t1"), on=SESSION_KEY, how="inner")
     onward = template_links(templates).withColumnRenamed("affine", "to_study")
-    chains = runs.unionByName(own, allowMissingColumns=True).join(F.broadcast(onward), "via")
+    chains = _for_templates(runs.unionByName(own, allowMissingColumns=True), onward, STUDY_TEMPLATE, STANDARD_TEMPLATE)
     returns = f"nx int, ny int, nz int, vox array<float>, {_AFFINE}, overlap double, correlation double"
     return map_rows(chains, _follow_chain, returns, keep=["session_id", "image", "template_name"])
 
@@ -98,6 +91,15 @@ def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str]) ->
     return carried.selectExpr(*RUN_KEY, f"stack({len(rois)}, {regions}) AS (roi, weights)")
 
 
+def _fixed(templates: DataFrame) -> DataFrame:
+    return templates.selectExpr("template_name", "vox AS fixed", f"{_SHAPE} AS fixed_shape")
+
+
+def _for_templates(images: DataFrame, templates: DataFrame, *names: str) -> DataFrame:
+    wanted = images.selectExpr("*", f"explode(array({literals(names)})) AS template_name")
+    return wanted.join(F.broadcast(templates), "template_name")
+
+
 def _structural(anatomy: DataFrame) -> DataFrame:
     images = anatomy.where("image_kind = 't1'").selectExpr("session_id", "vox", f"{_SHAPE} AS shape")
     return images.dropDuplicates(["session_id"])

@@ -5,11 +5,9 @@ is scored by a model that never saw its verdicts.
 """
 
 from collections.abc import Mapping
-from math import inf
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import total

@@ -104,14 +104,13 @@ def trigger_offsets(trials: DataFrame) -> DataFrame:
 
 
 def line_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per session of ``delivered``: how many lines it would insert, update and delete in ``stored``."""
+    """Per session: how many lines ``delivered`` inserts, updates and deletes. Neither log may hold copies."""
     cells = f"struct({', '.join(LOG_COLUMNS)})"
-    new = delivered.select(*LINE_KEY, *named(new=cells))
-    old = stored.select(*LINE_KEY, *named(old=cells)).join(new.select("session_id").distinct(), "session_id", "semi")
+    old, new = stored.select(*LINE_KEY, *named(old=cells)), delivered.select(*LINE_KEY, *named(new=cells))
     counts = named(
         n_inserted="count_if(old IS NULL)", n_updated="count_if(old != new)", n_deleted="count_if(new IS NULL)"
     )
-    return old.dropDuplicates(list(LINE_KEY)).join(new, list(LINE_KEY), "full").groupBy("session_id").agg(*counts)
+    return old.join(new, list(LINE_KEY), "full").groupBy("session_id").agg(*counts)
 
 
 def expected_columns(column_key: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, named
 from voxelmill.operators import behaviour, event_files, event_rules, events
+from voxelmill.operators.trials import distinct_lines
 from voxelmill.plans.incremental import refresh
 from voxelmill.plans.logs import screened_logs
 from voxelmill.protocol import SESSION_KEY
@@ -48,7 +49,8 @@ def event_store_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     study, outputs = Study(spark, data_dir), Outputs(spark, out_dir)
     store = outputs.store("event_store", SESSION_KEY)
     with screened_logs(study["log_drops"], outputs) as judged:
-        unseen = store.not_in("sessions", study["trial_log"], on=SESSION_KEY)
+        loaded = study["trial_log"]
+        unseen = loaded if store.is_empty() else store.not_in("sessions", distinct_lines(loaded), on=SESSION_KEY)
         with store.batch(replacing=unseen) as batch:
             no_file = named(arrived_at="cast(NULL AS timestamp_ntz)", file_id="bigint(NULL)")
             batch.add("sessions", unseen.select("session_id", *no_file).distinct())

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import named
+from voxelmill.functions.concurrency import cached
 from voxelmill.operators import trials
 from voxelmill.protocol import SESSION_KEY
 from voxelmill.sinks.store import MAX_LIVE_BATCHES, Outputs
@@ -63,14 +64,14 @@ def trial_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``sessions`` records the file each session came from, and ``changes`` how it differs from the loaded log.
     """
     study, outputs = Study(spark, data_dir), Outputs(spark, out_dir)
-    store, loaded = outputs.store("trial_store", SESSION_KEY), study["trial_log"]
-    with screened_logs(study["log_drops"], outputs) as judged:
+    store, loaded = outputs.store("trial_store", SESSION_KEY), trials.distinct_lines(study["trial_log"])
+    with screened_logs(study["log_drops"], outputs) as judged, cached(loaded):
         later = store.newer_than("sessions", judged.where("is_current"), raw_logs.FILE_VERSION)
         origins, delivered = later.select("session_id", *raw_logs.FILE_VERSION), raw_logs.read_trials(later)
         unseen = store.not_in("sessions", loaded, on=SESSION_KEY).join(origins, "session_id", "anti")
         with store.batch(replacing=origins.select("session_id").union(unseen.select("session_id"))) as batch:
-            batch.add("changes", trials.line_changes(loaded, delivered))
-            merged = batch.write("trials", trials.distinct_lines(unseen).unionByName(delivered.drop("file_id")))
+            batch.add("changes", trials.line_changes(loaded.join(origins, "session_id", "semi"), delivered))
+            merged = batch.write("trials", unseen.unionByName(delivered.drop("file_id")))
             sizes = merged.groupBy("session_id").agg(*named(n_rows="count(*)"))
             batch.add("sessions", sizes.join(origins, "session_id", "left"))
     counts = ["n_inserted", "n_updated", "n_deleted"]

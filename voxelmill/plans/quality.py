@@ -56,13 +56,14 @@ def session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_qa_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find runs with unusually much movement or low signal-to-noise among those of their site and task.
 
-    Writes the two measures of every run to ``cohort_qa/measures``.
+    Writes the two measures of every run to ``cohort_qa/measures`` and their limits to ``cohort_qa/limits``.
     """
     study = Study(spark, data_dir)
     scans, roster = Scans(study), study["scan_sessions"]
     measures = quality.run_measures(scans.lengths, roster, scans.fd, voxel_maps.median_tsnr(scans.brain_slabs))
     with Outputs(spark, out_dir).store("cohort_qa").batch() as batch:
-        return quality.cohort_outliers(batch.write("measures", measures))
+        measures = batch.write("measures", measures)
+        return quality.cohort_outliers(measures, batch.write("limits", quality.peer_limits(measures)))
 
 
 def subject_motion_history(spark: SparkSession, data_dir: str) -> DataFrame:
