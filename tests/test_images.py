@@ -13,8 +13,8 @@ from voxelmill.sinks.store import Store
 from voxelmill.sources.study import Study
 
 
-def assert_images_equal(stored, expected, key=("session_id", "run")):
-    volumes = slabs.to_volumes(stored, key=key).collect()
+def assert_images_equal(stored, expected, image="series", key=("session_id", "run")):
+    volumes = slabs.to_volumes(stored, image, key).collect()
     assert len(volumes) == sum(map(len, expected.values()))
     for row in volumes:
         assert np.allclose(row.vox, expected[row[:2]][row.t].ravel(), rtol=1e-6)
@@ -30,7 +30,14 @@ def test_cutting_into_slabs_loses_nothing(spark, awkward_dir, size):
 
 def test_prepared_images(spark, awkward, tmp_path):
     preprocess_runs(spark, awkward, tmp_path)
-    assert_images_equal(Store(spark, tmp_path / "prepared").read("images"), brute_force.prepared(awkward)[1])
+    stored, smoothed = Store(spark, tmp_path / "prepared").read("images"), brute_force.prepared(awkward)[1]
+    assert_images_equal(stored, smoothed)
+
+    expected = {run: brute_force.images(awkward)[run] * brute_force.mask(awkward, run) for run in smoothed}
+    assert_images_equal(stored, expected, "masked")
+    for voxel in by_sql(awkward, "despiked_voxels").query("spikiness > 2.5").itertuples():
+        expected[voxel.session_id, voxel.run][voxel.t, voxel.z, voxel.y, voxel.x] = voxel.value
+    assert_images_equal(stored, expected, "despiked")
 
 
 def test_difference_images_on_request(spark, awkward, tmp_path):

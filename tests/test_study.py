@@ -44,6 +44,8 @@ def test_only_what_depends_on_a_change_is_rebuilt(spark, awkward_dir, tmp_path):
     tables["run_masks"] = outside("run_masks", session_id=6, run="GNG1", roi="wm")
     tables["bold_volumes"] = outside("bold_volumes", session_id=8, run="GNG2")
     changed = write_study(tmp_path / "changed", tables)
+    waiting = process_study(spark, changed, out, stages=["events", "prepare"]).where("status = 'pending'")
+    assert waiting.select("session_id", "run", "peak_t").collect() == [(1, "WMFaces2", None)]
     assert_same_rows(process_study(spark, changed, out), brute_force.study_progress(changed), atol=1e-6)
     assert built_in(spark, out / "study_events", 2) == {(1,)}
     assert built_in(spark, out / "prepared", 2) == {(6, "GNG1"), (8, "GNG2")}

@@ -115,7 +115,7 @@ def smooth_volumes(
     """Smooth every volume within the brain, without blurring across edges. Writes ``smoothed/images``."""
     slabs = Scans(Study(spark, data_dir)).halo_slabs
     with Outputs(spark, out_dir).store("smoothed").batch() as batch:
-        images = batch.write("images", smoothing.smooth(slabs, half_width_mm=half_width_mm, stored_as="float32"))
+        images = batch.write("images", smoothing.smooth(slabs, half_width_mm))
     return to_voxels(images, *smoothing.SMOOTH_MAPS, inside="brain")
 
 
