@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from tests.support import brute_force
-from tests.support.awkward_study import head, image_columns, volume_rows
+from tests.support.awkward_study import SUBJECTS, head, image_columns, volume_rows
 from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
 from voxelmill.functions.resampling import warp
 from voxelmill.operators import realignment, registration, timing
-from voxelmill.plans import anatomy, images, outliers
+from voxelmill.plans import anatomy, images, models, outliers
 from voxelmill.sinks.store import Store
 from voxelmill.sources.study import INPUT_SETTING, Study
 
@@ -94,13 +94,15 @@ def test_a_map_follows_its_brain_into_standard_space(spark, tmp_path):
 
     places, values = np.flatnonzero(functional).tolist(), functional[functional != 0].tolist()
     maps = spark.createDataFrame(
-        [(1, "GNG1", 14, 13, 12, 30, [4], places, [values], [values])],
-        "session_id bigint, run string, nx int, ny int, nz int, dof int, contrast_nos array<int>,"
-        " places array<int>, cope array<array<double>>, varcope array<array<double>>",
+        [(1, "GNG1", 14, 13, 12, 30, [], [4], places, [values], [values])],
+        "session_id bigint, run string, nx int, ny int, nz int, dof int, left_out array<string>,"
+        " contrast_nos array<int>, places array<int>, cope array<array<double>>, varcope array<array<double>>",
     )
     (carried,) = registration.carry_maps(maps, aligned).collect()
-    assert (carried.contrast_no, carried.nx, carried.ny, carried.nz) == (4, 16, 17, 15)
-    assert np.corrcoef(carried.cope, adult.ravel())[0, 1] > 0.97
+    assert (carried.contrast_nos, carried.nx, carried.ny, carried.nz) == ([4], 16, 17, 15)
+    image = np.zeros(adult.size)
+    image[carried.places] = carried.cope[0]
+    assert np.corrcoef(image, adult.ravel())[0, 1] > 0.97
 
 
 def test_all_fitted_maps_of_registered_runs_are_carried(spark, study):
@@ -112,6 +114,16 @@ def test_all_fitted_maps_of_registered_runs_are_carried(spark, study):
     assert carried.to_dict() == {run: count for run, count in maps.items() if run[0] in set(fits.session_id)}
 
 
+def test_higher_levels_can_work_in_standard_space(spark, awkward_dir, tmp_path):
+    anatomy.register_to_template(spark, awkward_dir, tmp_path)
+    combined = as_pandas(models.second_level_combined(spark, awkward_dir, maps_from=tmp_path / "registration"))
+    voxel = ["task", "contrast_no", "x", "y", "z"]
+    subjects = combined.groupby([*voxel, combined.session_id.map(SUBJECTS)]).cope.mean()
+    expected = subjects.groupby(voxel).agg(n_subjects="size", mean_cope="mean").reset_index()
+    group = models.group_activation_map(spark, awkward_dir, maps_from=tmp_path / "registration")
+    assert_same_rows(group.drop("tstat"), expected)
+
+
 def test_realigned_volumes_can_feed_other_jobs(spark, moved_study, tmp_path):
     images.realign_volumes(spark, moved_study, tmp_path)
     before = images.time_difference_analysis(spark, moved_study).where("run = 'GNG2'").groupBy().max("volume_diff")

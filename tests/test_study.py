@@ -7,6 +7,7 @@ from tests.support.tables import as_pandas, assert_same_rows, setting, write_stu
 from voxelmill.operators import preparation
 from voxelmill.plans.images import tsnr_maps
 from voxelmill.plans.incremental import KEYS_PER_BATCH_SETTING
+from voxelmill.plans.models import rest_ica
 from voxelmill.plans.study import preprocess_runs, process_study
 from voxelmill.sinks.store import Store
 
@@ -63,6 +64,8 @@ def test_subjects_and_stages_can_be_chosen(spark, awkward_dir, tmp_path):
     assert set(early.status) == {"pending"} and set(early.session_id) == {6} and early.n_events.sum() > 0
     late = process_study(spark, awkward_dir, tmp_path, subjects=[14], stages=["prepare", "models"])
     assert_same_rows(late, brute_force.study_progress(awkward_dir).query("session_id == 6"), atol=1e-6)
+    loadings = rest_ica(spark, "unused", images_from=tmp_path / "study_models")
+    assert loadings.count() == 5 * brute_force.mask(awkward_dir, (6, "Rest")).sum()
 
 
 def test_a_stopped_job_resumes_with_the_unfinished_runs(spark, awkward_dir, tmp_path, monkeypatch):

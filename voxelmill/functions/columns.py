@@ -25,8 +25,8 @@ def derive(frame: DataFrame, **expressions: str) -> DataFrame:
 def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns that must be evaluated exactly once per row.
 
-    Catalyst inlines ordinary projections into filters, aggregates and lambda bodies, where an array
-    would be rebuilt for every element. It leaves the output of a generator alone.
+    Catalyst inlines ordinary projections into filters and lambda bodies, where an array would be
+    rebuilt for every element. It leaves the output of a generator alone.
     """
     return frame.selectExpr("*", f"inline(array({struct(**expressions)}))")
 

@@ -45,10 +45,13 @@ def incomplete_tasks(fit_report: DataFrame, needed: tuple[str, ...] = TASK_RUNS)
     return derive(lacking, task=task_of()).groupBy(*TASK_KEY).agg(*listed)
 
 
-def rescale(maps: DataFrame, volumes: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
-    """Carry each ``cope`` to the voxels of a common ``grid`` whose centres it covers, and add ``subject_id``."""
-    first_volumes = derive(volumes.where("t = 0"), task=task_of())
-    voxels = maps.join(first_volumes.select(*TASK_KEY, "subject_id", "nx", "ny", "nz").distinct(), list(TASK_KEY))
+def rescale(maps: DataFrame, runs: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
+    """Carry each ``cope`` to the voxels of a common ``grid`` whose centres it covers.
+
+    ``runs`` tells the ``subject_id`` of each run, and the ``nx``, ``ny`` and ``nz`` of its maps.
+    """
+    tasks = derive(runs, task=task_of()).select(*TASK_KEY, "subject_id", "nx", "ny", "nz").distinct()
+    voxels = maps.join(tasks, list(TASK_KEY))
     for axis, size in zip("xyz", grid):
         first, end = (f"int((2L * ({axis} + {step}) * {size} + n{axis} - 1) div (2 * n{axis}))" for step in (0, 1))
         covering = voxels.where(f"{end} > {first}")

@@ -61,10 +61,10 @@ def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFr
 
 
 def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_TEMPLATE) -> DataFrame:
-    """Resample first-level maps onto a template's grid: one row per run and contrast.
+    """Resample first-level maps onto a template's grid, keeping their layout so that higher levels can use them.
 
-    A template voxel is ``fitted`` if most of what it samples is. Values are averaged over fitted voxels
-    only, so the edge of the brain is not diluted.
+    A template voxel gets a value if most of what it samples was fitted. Values are averaged over fitted
+    voxels only, so the edge of the brain is not diluted.
     """
     contrasts = derive(
         maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)"),
@@ -73,13 +73,15 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     )
     images = ("places", "cope", "varcope")
     whole = {name: f"flatten(collect_list(struct({', '.join(images)})).{name})" for name in images}
-    per_map = named(shape=f"first({_SHAPE})", dof="max(dof)", **whole)
+    per_map = named(shape=f"first({_SHAPE})", dof="max(dof)", left_out="first(left_out)", **whole)
     native = across_cores(contrasts, *RUN_KEY).groupBy(*RUN_KEY, "contrast_no").agg(*per_map)
     links = registered.where(f"template_name = {literal(template)}")
     links = links.selectExpr("session_id", "image AS run", "template_name", "nx", "ny", "nz", "affine")
     pairs = merge_join(native, links, on=RUN_KEY, how="inner")
-    keep = [*RUN_KEY, "contrast_no", "template_name", "nx", "ny", "nz", "dof"]
-    return map_rows(pairs, _carry_map, "fitted array<boolean>, cope array<float>, varcope array<float>", keep=keep)
+    pairs = derive(pairs, problem="string(NULL)", contrast_nos="array(contrast_no)")
+    keep = [*RUN_KEY, "template_name", "nx", "ny", "nz", "problem", "left_out", "dof", "contrast_nos"]
+    returns = "peak_t double, places array<int>, cope array<array<double>>, varcope array<array<double>>"
+    return map_rows(pairs, _carry_map, returns, keep)
 
 
 def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str]) -> DataFrame:
@@ -199,8 +201,10 @@ def _carry_map(
     images = np.zeros((3, shape.prod()))
     images[:, places] = np.ones(len(places)), cope, varcope
     share, cope, varcope = warp(images.reshape(3, *shape), affine, (nz, ny, nx)).reshape(3, -1)
-    scale = np.divide(1, share, out=np.zeros_like(share), where=share >= 0.5)
-    return {"fitted": share >= 0.5, "cope": cope * scale, "varcope": varcope * scale}
+    covered = np.flatnonzero(share >= 0.5)
+    cope, varcope = (image[None, covered] / share[covered] for image in (cope, varcope))
+    peak_t = (cope / np.sqrt(varcope)).max() if len(covered) else None
+    return {"peak_t": peak_t, "places": covered, "cope": cope, "varcope": varcope}
 
 
 def _carry_masks(masks: np.ndarray, mask_shape: np.ndarray, affine: np.ndarray, shape: np.ndarray) -> dict:

@@ -41,7 +41,10 @@ def prewhitened_glm(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def first_level_maps(study: Study, maps_from: str | None) -> DataFrame:
-    """The maps in the store ``maps_from``, such as ``<out_dir>/study_models``, or else those of a new fit."""
+    """The maps in the store ``maps_from``, or else those of a new fit.
+
+    The stores ``study_models``, ``first_level``, ``prewhitened`` and ``registration`` hold such maps.
+    """
     return Scans.of_tasks(study).fit() if maps_from is None else Store(study.spark, maps_from).read("maps")
 
 
@@ -111,7 +114,11 @@ def group_activation_map(
     grid = study["std_templates"].where(f"template_name = '{STANDARD_TEMPLATE}'").select("nx", "ny", "nz").first()
     if grid is None:
         raise ValueError(f"std_templates lacks the template {STANDARD_TEMPLATE!r}")
-    common = higher_levels.rescale(_combined_maps(study, maps_from), study["bold_volumes"], tuple(grid))
+    if maps_from is None:
+        runs = study["bold_volumes"].where("t = 0")
+    else:
+        runs = first_level_maps(study, maps_from).join(study["scan_sessions"], "session_id")
+    common = higher_levels.rescale(_combined_maps(study, maps_from), runs, tuple(grid))
     with Outputs(spark, out_dir).store("group").batch() as batch:
         return batch.write("maps", higher_levels.group_test(common))
 
@@ -132,18 +139,26 @@ def rest_denoise(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def rest_ica(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_components: int = components.N_COMPONENTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    images_from: str | None = None,
+    n_components: int = components.N_COMPONENTS,
 ) -> DataFrame:
     """Decompose every denoised resting run into spatially independent components.
 
-    Writes the maps and time courses to ``rest_ica/components``, and the runs that were skipped or did not
-    converge to ``rest_ica/unfinished``.
+    Writes the maps and time courses to ``rest_ica/components``, and the runs that had too little signal or
+    did not converge to ``rest_ica/unfinished``. Unless ``images_from`` names a ``study_models`` store, the
+    runs are denoised first, and those for which that fails are listed in ``rest_ica/skipped``.
     """
     scans = Scans.resting(Study(spark, data_dir))
     with Outputs(spark, out_dir).store("rest_ica").batch() as batch:
-        designs = batch.write("designs", scans.nuisance.select(*nuisance.NUISANCE_COLUMNS))
-        cleaned = batch.cache(denoising.regress_out(scans.brain_slabs, designs))
+        if images_from is None:
+            designs = batch.write("designs", scans.nuisance.select(*nuisance.NUISANCE_COLUMNS))
+            cleaned = batch.cache(denoising.regress_out(scans.brain_slabs, designs))
+            batch.add("skipped", denoising.skipped_runs(designs, cleaned))
+        else:
+            cleaned = Store(spark, images_from).read("rest_images")
         learned = batch.write("components", components.decompose(cleaned, "brain", n_components, at_least=n_components))
-        undecomposed = components.unfinished_runs(cleaned.where("array_contains(brain, true)"), learned)
-        batch.add("unfinished", denoising.skipped_runs(designs, cleaned).unionByName(undecomposed))
+        batch.add("unfinished", components.unfinished_runs(cleaned.where("array_contains(brain, true)"), learned))
     return components.loadings(learned)

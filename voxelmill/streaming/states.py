@@ -57,11 +57,8 @@ def run_hours(volumes: DataFrame) -> DataFrame:
     lost_slice = f"exists({indices('nz')}, z -> array_max(slice(vox, z * nx * ny + 1, nx * ny)) = 0)"
     hour = ", ".join(f"{part}(acquired_at)" for part in ("year", "month", "day", "hour"))
     measures = struct(t="t", signal=f"{total('vox', '0L')} / size(vox)", lost=f"array_min(vox) = 0 AND {lost_slice}")
-    state = (
-        derive(volumes, hour_start=f"make_timestamp_ntz({hour}, 0, 0)")
-        .groupBy(*RUN_HOUR_KEY)
-        .agg(*named(seen=f"collect_set({measures})"))
-    )
+    measured = derive(volumes, hour_start=f"make_timestamp_ntz({hour}, 0, 0)", volume=measures)
+    state = measured.groupBy(*RUN_HOUR_KEY).agg(*named(seen="collect_set(volume)"))
     sums = named(
         n_volumes="size(seen)",
         signal=total("seen.signal"),
