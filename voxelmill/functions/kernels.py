@@ -26,16 +26,29 @@ def map_rows(frame: DataFrame, kernel: Callable[..., dict | None], returns: str,
     Its positional parameters name the columns it receives. It returns a dict with the columns declared
     in ``returns``, or None to give no row. The ``keep`` columns pass through.
     """
+    inputs = inputs_of(kernel)
+    needed = frame.selectExpr(*dict.fromkeys([*keep, *inputs]))
+    return map_records(needed, lambda row: kernel(*(row[name] for name in inputs)), returns, keep)
+
+
+def inputs_of(kernel: Callable) -> list[str]:
+    """The columns that a kernel asks for. Keyword-only parameters are its settings."""
     parameters = inspect.signature(kernel).parameters.values()
-    inputs = [parameter.name for parameter in parameters if parameter.kind is parameter.POSITIONAL_OR_KEYWORD]
+    return [parameter.name for parameter in parameters if parameter.kind is parameter.POSITIONAL_OR_KEYWORD]
+
+
+def map_records(
+    frame: DataFrame, kernel: Callable[[dict], dict | None], returns: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like ``map_rows``, for a kernel that takes the whole row as a dict."""
 
     def apply(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            result = kernel(*(row[name] for name in inputs))
+            result = kernel(row)
             if result is not None:
                 yield row | result
 
-    return _map_partitions(frame.select(*dict.fromkeys([*keep, *inputs])), apply, returns, keep)
+    return _map_partitions(frame, apply, returns, keep)
 
 
 def fold_groups(

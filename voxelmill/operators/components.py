@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, literal, named
-from voxelmill.functions.kernels import fold_groups, map_rows, unmask
-from voxelmill.operators.slabs import GRID, SLAB_KEY, attach, spread, to_voxels
+from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.operators.passes import Pass, run_passes
+from voxelmill.operators.slabs import GRID, to_voxels
 from voxelmill.protocol import NOISE_SPIKE_THRESHOLD, RUN_KEY, VOLUME_KEY
 
 N_COMPONENTS = 5
@@ -23,28 +24,27 @@ _MIN_SINGULAR_VALUE = 0.01
 # The mean of ln(cosh(x)) for a standard normal x.
 _GAUSSIAN_LEVEL = 0.3746
 _MAX_ITERATIONS, _TOLERANCE = 300, 1e-5
+_COURSES = "common_course array<double>, courses array<array<double>>"
 
 
-def decompose(slabs: DataFrame, inside: str, n_components: int = N_COMPONENTS, at_least: int = 1) -> DataFrame:
+def decompose(
+    slabs: DataFrame, inside: str, n_components: int = N_COMPONENTS, at_least: int = 1, unsplit: bool = False
+) -> DataFrame:
     """Up to ``n_components`` independent ``maps`` and their time ``courses`` per run, within a mask.
 
     Each voxel's mean over time and each volume's mean over the mask (kept as ``common_course``) are taken
     out first. Maps have mean 0 and deviation 1 ``inside``. Runs with fewer than ``at_least`` directions
     of signal are left out.
     """
-    run = (*RUN_KEY, *GRID)
-    slabs = derive(slabs, inside=inside)
-    summary = "n int, common_course array<double>, factor array<array<double>>"
-    factors = map_rows(slabs, _factor_slab, summary, keep=run)
-    leading = partial(_leading_courses, most=n_components, least=at_least)
-    subspaces = fold_groups(factors, run, leading, "common_course array<double>, courses array<array<double>>")
-    joined = attach(slabs, spread(subspaces).select(*SLAB_KEY, "common_course", "courses"))
-    carried = [*run, "slab", "inside", "common_course", "courses"]
-    whitened = map_rows(joined, _project_slab, "maps array<array<double>>", keep=carried)
-    returns = """
-        inside array<boolean>, maps array<array<double>>, courses array<array<double>>,
-        common_course array<double>, converged boolean"""
-    return fold_groups(whitened, run, _rotate_run, returns, order=["slab"])
+    reduce = Pass(
+        _factor_slab,
+        "n int, common_course array<double>, factor array<array<double>>",
+        partial(_leading_courses, most=n_components, least=at_least),
+        _COURSES,
+    )
+    maps = f"inside array<boolean>, maps array<array<double>>, {_COURSES}"
+    rotate = Pass(_project_slab, maps, _rotate_run, f"{maps}, converged boolean")
+    return run_passes(derive(slabs, inside=inside), reduce, rotate, unsplit=unsplit)
 
 
 def _centred(series: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -81,7 +81,8 @@ def _leading_courses(parts: Iterator[dict], *, most: int, least: int) -> dict |
 
 def _project_slab(series: np.ndarray, inside: np.ndarray, common_course: np.ndarray, courses: np.ndarray) -> dict:
     filters = courses / np.square(courses).sum(axis=1, keepdims=True)
-    return {"maps": filters @ (_centred(series, inside) - common_course[:, None])}
+    maps = filters @ (_centred(series, inside) - common_course[:, None])
+    return {"inside": inside, "maps": maps, "common_course": common_course, "courses": courses}
 
 
 def _rotate_run(parts: Iterator[dict]) -> dict:

@@ -44,6 +44,11 @@ IS_GNG_TRIAL = (
 )
 RECALL_TYPE = lookup("stimulus_trial", RECALL_STIMULI)
 IS_RECALL_TRIAL = f"startswith(run, 'ExtinctionRecall') AND stimulus_trial IN ({literals(RECALL_STIMULI)})"
+# Most lines lie inside a block and can be passed over before any rule is applied.
+MAY_START_OR_END_EVENT = (
+    f"sub_trial IN (1, {MEMORY_SUB_TRIALS}, {THREAT_SUB_TRIALS}) OR condition_log_level5 IS NOT NULL"
+    f" OR stimulus_trial IS NOT NULL OR {SHOWS_FILLER}"
+)
 
 
 def _mark(

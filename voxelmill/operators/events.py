@@ -100,7 +100,7 @@ def judged_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
         CASE WHEN NOT min(pair_ok) {over(CONDITION_KEY)} THEN 'unpaired_blocks'
              WHEN onset_s IS NULL THEN 'no_onset'
              WHEN duration_s IS NULL THEN 'no_duration' END"""
-    events = _events(trials, event_rules.all_tasks(), zero)
+    events = _events(trials.where(event_rules.MAY_START_OR_END_EVENT), event_rules.all_tasks(), zero)
     return events.select(*EVENT_KEY, "onset_s", "duration_s", *named(reason=reason))
 
 

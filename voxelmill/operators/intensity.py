@@ -1,10 +1,10 @@
 """Intensity levels of a run, and the volume-to-volume metrics that are scaled by them.
 
-Percentiles concern a whole run, so they take one pass over its slabs, and whatever depends on them a second.
-Both passes read the same shuffled slabs; only histograms and per-volume sums travel further.
+A run's *analysis mask* is its ``brain``, if the slabs carry one, narrowed to the voxels whose mean over time
+reaches the run's robust threshold. ``unsplit`` is passed on to ``run_passes`` throughout.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,103 +12,108 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, derive_once, named
 from voxelmill.functions.histograms import HISTOGRAM, histogram, merge, quantiles
-from voxelmill.functions.kernels import fold_groups, map_rows
-from voxelmill.operators.slabs import GRID, PLACEMENT, SLAB_KEY, attach, spread
+from voxelmill.functions.kernels import fold_groups
+from voxelmill.operators.passes import Pass, run_passes
+from voxelmill.operators.slabs import GRID
 from voxelmill.protocol import RUN_KEY
 
-LEVELS = ("p2", "p98", "threshold")
+_LEVELS = ("p2", "p98", "threshold")
+_TOTALS = "n_mask int, brain_median double, squares array<double>"
 
-_RUN_AND_GRID = (*RUN_KEY, *GRID)
 
+def percentiles(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
+    """Per run: ``p2``, ``p50`` and ``p98`` of its ``n_values`` non-zero values, and the robust ``threshold``."""
+    return run_passes(_with_brain(slabs), _levels_pass(), unsplit=unsplit).where("n_values > 0").drop(*GRID)
 
-def percentiles(slabs: DataFrame) -> DataFrame:
-    """Per run: ``p2``, ``p50`` and ``p98`` of its ``n_values`` non-zero values, and the robust ``threshold``.
 
-    If the slabs carry a ``brain`` mask, only its voxels count. Runs without such values have nulls.
-    """
-    histograms = map_rows(_with_brain(slabs), _count_levels, HISTOGRAM, keep=_RUN_AND_GRID)
-    returns = "n_values bigint, p2 double, p50 double, p98 double"
-    levels = fold_groups(histograms, _RUN_AND_GRID, _read_levels, returns)
-    return derive(levels, threshold="p2 + 0.1D * (p98 - p2)")
-
-
-def with_threshold(slabs: DataFrame) -> DataFrame:
-    """Give every slab the ``LEVELS`` that ``percentiles`` finds for its run."""
-    return attach(slabs, spread(percentiles(slabs)).select(*SLAB_KEY, *LEVELS))
+def analysis_masks(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
+    """Per slab: the analysis ``mask``, the histogram of the non-zero values in it, and the run's levels."""
+    columns = f"p2 double, p98 double, threshold double, mask array<boolean>, n_mask int, {HISTOGRAM}"
+    return run_passes(_with_brain(slabs), _levels_pass(), Pass(_mask_with_levels, columns), unsplit=unsplit)
 
 
-def mask_slabs(slabs: DataFrame, against: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Per slab: the analysis ``mask``, the histogram of its non-zero values, and its squared differences.
-
-    The mask is the ``brain``, if the slabs carry one, narrowed to the voxels whose mean over time reaches
-    the ``threshold``, if they carry one. ``squares`` sums, per volume, the squared differences
-    ``against`` the ``previous`` or the ``middle`` volume.
-    """
-    lowest_mean = "coalesce(threshold, 0D)" if "threshold" in slabs.columns else "double(NULL)"
-    returns = f"mask array<boolean>, n_mask int, squares array<double>, {HISTOGRAM}"
-    kernel = partial(_mask_slab, against=against)
-    return map_rows(derive(_with_brain(slabs), lowest_mean=lowest_mean), kernel, returns, keep=[*PLACEMENT, *keep])
-
+def normalisation(masks: DataFrame) -> DataFrame:
+    """Per run of ``analysis_masks``: its levels, the size of its mask and the median within; null if all is 0."""
+    totals = fold_groups(masks.drop("mask"), [*RUN_KEY, *GRID, *_LEVELS], _add_up, _TOTALS)
+    return totals.select(*RUN_KEY, *_LEVELS, "n_mask", *named(mask_fraction="n_mask / (nx * ny * nz)"), "brain_median")
 
-def mask_totals(masked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Add up ``mask_slabs`` per run: ``n_mask``, ``brain_median`` and ``squares``."""
-    run = [*RUN_KEY, *keep]
-    parts = masked.select(*run, "n_mask", "squares", "levels", "counts")
-    return fold_groups(parts, run, _add_up, "n_mask int, brain_median double, squares array<double>")
 
-
-def normalisation(masked: DataFrame) -> DataFrame:
-    """Per run: the ``LEVELS`` that its ``mask_slabs`` kept, the size of its mask and the median within."""
-    totals = mask_totals(masked, keep=[*GRID, *LEVELS])
-    return totals.select(*RUN_KEY, *LEVELS, "n_mask", *named(mask_fraction="n_mask / (nx * ny * nz)"), "brain_median")
-
-
-def dvars(brain_slabs: DataFrame) -> DataFrame:
-    """DVARS per run as ``steps`` from t = 1: the RMS change of the masked brain, per mille of its median."""
-    totals = mask_totals(mask_slabs(with_threshold(brain_slabs), "previous")).where("brain_median IS NOT NULL")
+def dvars(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
+    """DVARS per run as ``steps`` from t = 1: the RMS change within the analysis mask, per mille of its median."""
     steps = "transform(squares, square -> 1000 / brain_median * sqrt(square / n_mask))"
-    return totals.select(*RUN_KEY, *named(steps=steps))
+    return _squared_differences(slabs, "previous", True, unsplit).select(*RUN_KEY, *named(steps=steps))
 
 
-def distance_from_middle(slabs: DataFrame, root: bool = True) -> DataFrame:
-    """Each volume's (root) mean squared distance from the run's middle volume, and its changes as ``steps``."""
-    totals = mask_totals(mask_slabs(slabs, "middle")).where("brain_median IS NOT NULL")
+def distance_from_middle(slabs: DataFrame, root: bool, narrow_mask: bool, unsplit: bool = False) -> DataFrame:
+    """Each volume's (root) mean squared distance from the run's middle volume, and its changes as ``steps``.
+
+    It is measured within the analysis mask or, without ``narrow_mask``, within the ``brain`` as supplied.
+    """
     mean_square = "square / n_mask / (brain_median * brain_median)"
     distance = f"sqrt({mean_square})" if root else mean_square
+    totals = _squared_differences(slabs, "middle", narrow_mask, unsplit)
     series = derive_once(totals, ref_distance=f"transform(squares, square -> {distance})")
     steps = "transform(slice(ref_distance, 2, size(ref_distance)), (next, t) -> abs(next - ref_distance[t]))"
     return series.select(*RUN_KEY, "ref_distance", *named(steps=steps))
 
 
+def _squared_differences(slabs: DataFrame, against: str, narrow_mask: bool, unsplit: bool) -> DataFrame:
+    """The ``_TOTALS`` of each run with signal in its mask. ``squares`` has one sum over the mask per volume."""
+    kernel = partial(_measure_in_analysis_mask if narrow_mask else _measure_in_brain, against=against)
+    measure = Pass(kernel, f"n_mask int, squares array<double>, {HISTOGRAM}", _add_up, _TOTALS)
+    passes = [_levels_pass(), measure] if narrow_mask else [measure]
+    totals = run_passes(_with_brain(slabs), *passes, unsplit=unsplit)
+    return totals.where("brain_median IS NOT NULL")
+
+
 def _with_brain(slabs: DataFrame) -> DataFrame:
-    return slabs if "brain" in slabs.columns else derive(slabs, brain="cast(NULL AS array<boolean>)")
+    return slabs if "brain" in slabs.columns else derive(slabs, brain="array_repeat(true, n_voxels)")
+
 
+def _levels_pass() -> Pass:
+    columns = "n_values bigint, p2 double, p50 double, p98 double, threshold double"
+    return Pass(_count_levels, HISTOGRAM, _read_levels, columns)
 
-def _count_levels(series: np.ndarray, brain: np.ndarray | None) -> dict:
-    values = series if brain is None else series[:, brain]
+
+def _count_levels(series: np.ndarray, brain: np.ndarray) -> dict:
+    values = series[:, brain]
     return histogram(values[values != 0])
 
 
 def _read_levels(parts: Iterator[dict]) -> dict:
     merged = merge(parts)
     p2, p50, p98 = quantiles(merged, [0.02, 0.5, 0.98])
-    return {"n_values": merged["counts"].sum(), "p2": p2, "p50": p50, "p98": p98}
+    threshold = None if p2 is None else p2 + 0.1 * (p98 - p2)
+    return {"n_values": merged["counts"].sum(), "p2": p2, "p50": p50, "p98": p98, "threshold": threshold}
+
+
+def _analysis_mask(series: np.ndarray, brain: np.ndarray, threshold: float | None) -> np.ndarray:
+    """A run of nothing but zeros has no threshold, and no voxel with a positive mean either."""
+    means = series.mean(axis=0)
+    return brain & (means > 0) & (means >= (threshold or 0) - 1e-9)
+
+
+def _mask_with_levels(
+    series: np.ndarray, brain: np.ndarray, p2: float | None, p98: float | None, threshold: float | None
+) -> dict:
+    mask = _analysis_mask(series, brain, threshold)
+    return _count_levels(series, mask) | dict(mask=mask, n_mask=mask.sum(), p2=p2, p98=p98, threshold=threshold)
+
+
+def _measure_in_brain(series: np.ndarray, brain: np.ndarray, *, against: str) -> dict:
+    values = series[:, brain]
+    later, baseline = (values[1:], values[:-1]) if against == "previous" else (values, values[len(values) // 2])
+    squares = np.square(np.subtract(later, baseline, dtype=float)).sum(axis=1)
+    return _count_levels(series, brain) | {"n_mask": brain.sum(), "squares": squares}
 
 
-def _mask_slab(series: np.ndarray, brain: np.ndarray | None, lowest_mean: float | None, *, against: str | None) -> dict:
-    mask = np.ones(series.shape[1], bool) if brain is None else brain
-    if lowest_mean is not None:
-        means = series.mean(axis=0)
-        mask = mask & (means > 0) & (means >= lowest_mean - 1e-9)
-    values, squares = series[:, mask], np.empty(0)
-    if against is not None:
-        later, baseline = (values[1:], values[:-1]) if against == "previous" else (values, values[len(values) // 2])
-        squares = np.square(np.subtract(later, baseline, dtype=float)).sum(axis=1)
-    return {"mask": mask, "n_mask": mask.sum(), "squares": squares, **histogram(values[values != 0])}
+def _measure_in_analysis_mask(series: np.ndarray, brain: np.ndarray, threshold: float | None, *, against: str) -> dict:
+    return _measure_in_brain(series, _analysis_mask(series, brain, threshold), against=against)
 
 
 def _add_up(parts: Iterator[dict]) -> dict:
     total = next(parts)
     for part in parts:
-        total = merge([total, part]) | {name: total[name] + part[name] for name in ("n_mask", "squares")}
+        sums = {name: total[name] + part[name] for name in ("n_mask", "squares") if name in part}
+        total = merge([total, part]) | sums
     return total | {"brain_median": quantiles(total, [0.5])[0]}

@@ -23,7 +23,7 @@ from voxelmill.functions.shuffles import merge_join
 from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY
 
 SLAB_VOXELS_SETTING = "spark.voxelmill.slabVoxels"
-DEFAULT_SLAB_VOXELS = 8192
+DEFAULT_SLAB_VOXELS = 16384
 
 SLAB_KEY = (*RUN_KEY, "slab")
 GRID = ("nx", "ny", "nz", "voxel_mm")
@@ -43,6 +43,14 @@ def time_range(series: DataFrame, start: int, length: int | None = None) -> Data
     return derive(series.where(f"t >= {start}{end}"), t=f"t - {start}")
 
 
+def fits_one_slab(volumes: DataFrame) -> bool:
+    """Whether no image is large enough to be split. This runs a small job, which reads no image."""
+    size = _slab_voxels(volumes)
+    # A large image has a long edge, and that much can be ruled out from Parquet's column statistics.
+    long_edge = " OR ".join(f"{edge} >= {int(size ** (1 / 3))}" for edge in ("nx", "ny", "nz"))
+    return volumes.where(f"({long_edge}) AND nx * ny * nz > {size}").isEmpty()
+
+
 def spread(rows: DataFrame, n_voxels: str = "nx * ny * nz") -> DataFrame:
     """Repeat each row for every ``slab`` number of an image with that many voxels."""
     return rows.selectExpr("*", f"explode(sequence(0, int(({n_voxels} - 1) div {_slab_voxels(rows)}))) AS slab")

@@ -55,8 +55,8 @@ def intensity_normalisation(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes the automatic masks, with the histogram of what they hold, to ``intensity/masks``.
     """
-    slabs = Scans(Study(spark, data_dir)).slabs
-    masks = intensity.mask_slabs(intensity.with_threshold(slabs), keep=intensity.LEVELS)
+    scans = Scans(Study(spark, data_dir))
+    masks = intensity.analysis_masks(scans.slabs, scans.unsplit)
     with Outputs(spark, out_dir).store("intensity").batch() as batch:
         return intensity.normalisation(batch.write("masks", masks))
 
@@ -66,7 +66,8 @@ def approx_intensity_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
     The summary is a histogram with one bin per intensity level, so the estimates have no rank error.
     """
-    return intensity.percentiles(Scans(Study(spark, data_dir)).slabs).where("n_values > 0").drop(*GRID)
+    scans = Scans(Study(spark, data_dir))
+    return intensity.percentiles(scans.slabs, scans.unsplit)
 
 
 def tissue_mean_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,9 +114,9 @@ def smooth_volumes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM
 ) -> DataFrame:
     """Smooth every volume within the brain, without blurring across edges. Writes ``smoothed/images``."""
-    slabs = Scans(Study(spark, data_dir)).halo_slabs
+    scans = Scans(Study(spark, data_dir))
     with Outputs(spark, out_dir).store("smoothed").batch() as batch:
-        images = batch.write("images", smoothing.smooth(slabs, half_width_mm))
+        images = batch.write("images", smoothing.smooth(scans.halo_slabs, half_width_mm, scans.unsplit))
     return to_voxels(images, *smoothing.SMOOTH_MAPS, inside="brain")
 
 

@@ -8,7 +8,7 @@ from voxelmill.functions.columns import derive
 from voxelmill.functions.concurrency import cached
 from voxelmill.functions.labels import task_of
 from voxelmill.operators import clusters, components, denoising, first_level, higher_levels, nuisance
-from voxelmill.operators.slabs import to_voxels
+from voxelmill.operators.slabs import fits_one_slab, to_voxels
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import CLUSTER_THRESHOLD, RUN_KEY, STANDARD_TEMPLATE, TASK_KEY, TASK_RUNS
 from voxelmill.sinks.store import Outputs, Store
@@ -159,6 +159,8 @@ def rest_ica(
             batch.add("skipped", denoising.skipped_runs(designs, cleaned))
         else:
             cleaned = Store(spark, images_from).read("rest_images")
-        learned = batch.write("components", components.decompose(cleaned, "brain", n_components, at_least=n_components))
+        unsplit = scans.unsplit if images_from is None else fits_one_slab(cleaned)
+        learned = components.decompose(cleaned, "brain", n_components, at_least=n_components, unsplit=unsplit)
+        learned = batch.write("components", learned)
         batch.add("unfinished", components.unfinished_runs(cleaned.where("array_contains(brain, true)"), learned))
     return components.loadings(learned)

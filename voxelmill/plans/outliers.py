@@ -6,7 +6,7 @@ Where a job takes ``n_dummies``, it drops that many volumes from the start of ea
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, literal
-from voxelmill.operators import components, intensity, motion, outliers, regions, slabs
+from voxelmill.operators import components, intensity, motion, outliers, regions
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import DUMMY_VOLUMES, FD_THRESHOLD_MM, RUN_KEY
 from voxelmill.sinks.store import Batch, Outputs
@@ -14,11 +14,6 @@ from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
 
-def _brain_slabs(study: Study, n_dummies: int) -> DataFrame:
-    images = slabs.to_slabs(slabs.time_range(study["bold_volumes"], n_dummies))
-    return slabs.with_masks(images, study["run_masks"], "brain")
-
-
 def _write_metric(batch: Batch, series: DataFrame) -> DataFrame:
     written = batch.write("series", series)
     batch.add("flagged", outliers.flagged_volumes(written))
@@ -37,7 +32,7 @@ def fd_outliers(
     Without a threshold the box-plot rule applies. Writes ``fd_outliers/series``, and each run's threshold
     and outlier list to ``fd_outliers/flagged``.
     """
-    runs = motion.by_run(slabs.time_range(Study(spark, data_dir)["motion_params"], n_dummies))
+    runs = Scans(Study(spark, data_dir), n_dummies=n_dummies).motion
     if threshold is None:
         series = outliers.flag_steps(motion.displacement_steps(motion.framewise_displacement(runs)), "fd")
     else:
@@ -53,7 +48,7 @@ def dvars_outliers(
 
     Writes ``dvars_outliers/series``, and each run's cutoff and outlier list to ``dvars_outliers/flagged``.
     """
-    steps = intensity.dvars(_brain_slabs(Study(spark, data_dir), n_dummies))
+    steps = Scans(Study(spark, data_dir), n_dummies=n_dummies).dvars_steps
     with Outputs(spark, out_dir).store("dvars_outliers").batch() as batch:
         return _write_metric(batch, outliers.flag_steps(steps, "dvars", threshold))
 
@@ -75,8 +70,8 @@ def refrms_outliers(
     spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = 0
 ) -> DataFrame:
     """Flag sudden changes in the RMS distance from a run's middle volume, within its automatic mask."""
-    images = slabs.to_slabs(slabs.time_range(Study(spark, data_dir)["bold_volumes"], n_dummies))
-    distances = intensity.distance_from_middle(intensity.with_threshold(images))
+    scans = Scans(Study(spark, data_dir), n_dummies=n_dummies)
+    distances = intensity.distance_from_middle(scans.slabs, root=True, narrow_mask=True, unsplit=scans.unsplit)
     return outliers.flag_steps(distances, "refrms", threshold, alongside=["ref_distance"])
 
 
@@ -84,7 +79,8 @@ def refmse_outliers(
     spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = DUMMY_VOLUMES
 ) -> DataFrame:
     """Flag sudden changes in the mean squared distance from a run's middle volume, within its brain mask."""
-    distances = intensity.distance_from_middle(_brain_slabs(Study(spark, data_dir), n_dummies), root=False)
+    scans = Scans(Study(spark, data_dir), n_dummies=n_dummies)
+    distances = intensity.distance_from_middle(scans.brain_slabs, root=False, narrow_mask=False, unsplit=scans.unsplit)
     return outliers.flag_steps(distances, "refmse", threshold, alongside=["ref_distance"])
 
 
@@ -108,7 +104,8 @@ def scanner_noise_ica(
     and the runs without a usable decomposition to ``noise_ica/unfinished``.
     """
     scans = Scans(Study(spark, data_dir))
-    learned = components.decompose(regions.with_outside_mask(scans.slabs, scans.masks), "outside", n_components)
+    images = regions.with_outside_mask(scans.slabs, scans.masks)
+    learned = components.decompose(images, "outside", n_components, unsplit=scans.unsplit)
     with Outputs(spark, out_dir).store("noise_ica").batch() as batch:
         learned = batch.write("components", learned)
         batch.add("unfinished", components.unfinished_runs(scans.lengths, learned))

@@ -16,13 +16,15 @@ class Scans:
     """The lazily derived tables of a study's runs. They share one plan for the slabs, and so one shuffle.
 
     ``condition`` (SQL on ``run``) and ``among`` (a table of run keys) narrow all image inputs alike.
-    ``skip_broken`` is passed on to ``to_slabs``.
+    ``skip_broken`` is passed on to ``to_slabs``. ``n_dummies`` drops that many time points from the start
+    of images and motion; events and noise components are not shifted.
     """
 
     study: Study
     condition: str = "true"
     among: DataFrame | None = None
     skip_broken: bool = False
+    n_dummies: int = 0
 
     @classmethod
     def resting(cls, study: Study) -> "Scans":
@@ -39,10 +41,13 @@ class Scans:
         rows = rows.where(f"session_id IS NOT NULL AND run IS NOT NULL AND ({self.condition})")
         return rows if self.among is None else rows.join(self.among, list(RUN_KEY), "semi")
 
+    def _without_dummies(self, series: DataFrame) -> DataFrame:
+        return slabs.time_range(series, self.n_dummies) if self.n_dummies else series
+
     @cached_property
     def volumes(self) -> DataFrame:
         """The functional volumes."""
-        return self._narrow(self.study["bold_volumes"])
+        return self._without_dummies(self._narrow(self.study["bold_volumes"]))
 
     @cached_property
     def masks(self) -> DataFrame:
@@ -52,7 +57,7 @@ class Scans:
     @cached_property
     def motion(self) -> DataFrame:
         """The motion estimates, one row per run."""
-        return motion.by_run(self._narrow(self.study["motion_params"]))
+        return motion.by_run(self._without_dummies(self._narrow(self.study["motion_params"])))
 
     @cached_property
     def noise_files(self) -> DataFrame:
@@ -69,6 +74,11 @@ class Scans:
         """The images as slabs."""
         return slabs.to_slabs(self.volumes, skip_broken=self.skip_broken)
 
+    @cached_property
+    def unsplit(self) -> bool:
+        """Whether every run of the study is a single slab."""
+        return slabs.fits_one_slab(self.study["bold_volumes"])
+
     @cached_property
     def brain_slabs(self) -> DataFrame:
         """The slabs with their brain mask."""
@@ -87,7 +97,7 @@ class Scans:
     @cached_property
     def dvars_steps(self) -> DataFrame:
         """DVARS, one row per run."""
-        return intensity.dvars(self.brain_slabs)
+        return intensity.dvars(self.brain_slabs, self.unsplit)
 
     @cached_property
     def dvars(self) -> DataFrame:
