@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from voxelmill import cli
@@ -21,3 +24,8 @@ def test_lists_and_slice_orders_are_parsed():
     assert (staged.subjects, staged.stages, staged.out_dir) == ([4, 7], ["events"], None)
     assert parse(["realign_volumes", "--data-dir", "d", "--slice-order", "2,0,1"]).slice_order == [2, 0, 1]
     assert "process_study" in cli.build_parser().format_help()
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^- \*\*`(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(cli.JOBS)

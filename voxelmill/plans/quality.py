@@ -1,5 +1,6 @@
 """Jobs that report on the quality of runs, sessions and the cohort."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.operators import anatomy, bookkeeping, event_files, motion, quality, segmentation, triage, voxel_maps
@@ -95,7 +96,7 @@ def run_quality_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
         labelled = batch.write("features", labelled)
         model, held_out = triage.train(labelled)
         scored = triage.score_held_out(labelled, held_out)
-        batch.add("model", spark.createDataFrame([model]))
+        batch.add("model", spark.createDataFrame(pa.Table.from_pylist([model])))
         batch.add("held_out_quality", triage.evaluate(scored))
     return scored.select(*RUN_KEY, "was_failed", "fail_score")
 
