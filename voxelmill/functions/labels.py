@@ -1,6 +1,7 @@
 """SQL fragments for run labels such as ``WMFaces2`` and the names derived from them."""
 
 from voxelmill.functions.columns import lookup
+from voxelmill.functions.text import ascii_lower
 from voxelmill.protocol import RUN_LABELS, TASK_RUNS
 
 RUN_LABEL_PATTERN = "|".join(RUN_LABELS)
@@ -18,7 +19,7 @@ def run_number(run: str = "run") -> str:
 
 def folder_of(run: str = "run") -> str:
     """``WMFaces2`` gives ``wmfaces``."""
-    return f"lower({task_of(run)})"
+    return ascii_lower(task_of(run))
 
 
 def block_of(run: str = "run") -> str:

@@ -1,5 +1,7 @@
 """SQL fragments for the line- and number-oriented text files of the imaging tools."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from voxelmill.functions.columns import literal
 
 _TOKEN = literal(r"[^ \t\r\n]+")
@@ -21,6 +23,11 @@ def trimmed(text: str) -> str:
     return rf"btrim({text}, ' \t\r\n')"
 
 
+def ascii_lower(text: str) -> str:
+    """Lower the ASCII letters. ``lower`` would fold look-alike letters too, and is slow to set up."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def number(token: str) -> str:
     """The value of finite decimal text, else null. A plain cast would also accept ``nan`` or ``1f``."""
     value = f"try_cast({token} AS double)"

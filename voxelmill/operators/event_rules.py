@@ -44,11 +44,6 @@ IS_GNG_TRIAL = (
 )
 RECALL_TYPE = lookup("stimulus_trial", RECALL_STIMULI)
 IS_RECALL_TRIAL = f"startswith(run, 'ExtinctionRecall') AND stimulus_trial IN ({literals(RECALL_STIMULI)})"
-# Most lines lie inside a block and can be passed over before any rule is applied.
-MAY_START_OR_END_EVENT = (
-    f"sub_trial IN (1, {MEMORY_SUB_TRIALS}, {THREAT_SUB_TRIALS}) OR condition_log_level5 IS NOT NULL"
-    f" OR stimulus_trial IS NOT NULL OR {SHOWS_FILLER}"
-)
 
 
 def _mark(
@@ -143,5 +138,10 @@ def filler() -> list[str]:
 
 
 def all_tasks() -> list[str]:
-    """The rules behind the event table."""
-    return [*memory(), *threat(), *gng(), *recall(), *filler()]
+    """The rules behind the event table. Most lines lie inside a block, and are passed over at once."""
+    rules = ", ".join([*memory(), *threat(), *gng(), *recall(), *filler()])
+    may_matter = (
+        f"sub_trial IN (1, {MEMORY_SUB_TRIALS}, {THREAT_SUB_TRIALS}) OR condition_log_level5 IS NOT NULL"
+        f" OR stimulus_trial IS NOT NULL OR {SHOWS_FILLER}"
+    )
+    return [f"if({may_matter}, concat({rules}), array())"]

@@ -3,6 +3,7 @@
 A run's task and nuisance columns are spread to its slabs, each of which is fitted in one matrix product.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -141,14 +142,15 @@ def _refit_prewhitened(
     return {"cope": contrasts @ (beta + correction[:-1]), "varcope": unit_variances * rss / dof, "rho": rho}
 
 
-def contrast_voxels(maps: DataFrame) -> DataFrame:
+def contrast_voxels(maps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The maps of ``fit`` as one row per run, contrast and fitted voxel, with the t statistic."""
     contrasts = maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)")
     values = {"rho": "rho[member]"} if "rho" in maps.columns else {}
     values |= {"cope": "cope[number][member]", "varcope": "varcope[number][member]"}
     members = contrasts.selectExpr("*", "posexplode(places) AS (member, place)")
     voxels = derive(members, **coordinates("place"), **values)
-    return voxels.selectExpr(*RUN_KEY, "contrast_no", "x", "y", "z", *values, "cope / sqrt(varcope) AS tstat", "dof")
+    statistics = [*values, "cope / sqrt(varcope) AS tstat", "dof"]
+    return voxels.selectExpr(*RUN_KEY, *keep, "contrast_no", "x", "y", "z", *statistics)
 
 
 def fit_report(maps: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, literals, lookup, named
 from voxelmill.functions.labels import task_of
+from voxelmill.functions.shuffles import across_cores, merge_join
+from voxelmill.operators.first_level import contrast_voxels
 from voxelmill.protocol import RUN_KEY, TASK_KEY, TASK_RUN_COUNTS, TASK_RUNS
 
 MAP_KEY = (*TASK_KEY, "contrast_no")
@@ -13,7 +15,12 @@ _VOXEL_KEY = (*MAP_KEY, "x", "y", "z")
 _STATISTICS = ("cope", "varcope", "cope / sqrt(varcope) AS tstat", "dof")
 
 
-def combine_runs(contrasts: DataFrame) -> DataFrame:
+def _voxels_by_task(maps: DataFrame) -> DataFrame:
+    """First-level maps are shuffled while still compact. All later grouping within a task then stays local."""
+    return contrast_voxels(across_cores(derive(maps, task=task_of()), *TASK_KEY), keep=["task"])
+
+
+def combine_runs(maps: DataFrame) -> DataFrame:
     """Fixed effects: the precision-weighted mean over a task's runs, where all of them have the voxel."""
     pooled = named(
         n_runs="count(*)",
@@ -21,11 +28,11 @@ def combine_runs(contrasts: DataFrame) -> DataFrame:
         varcope="1 / sum(1 / varcope)",
         dof="int(sum(dof))",
     )
-    voxels = derive(contrasts, task=task_of()).groupBy(*_VOXEL_KEY).agg(*pooled)
+    voxels = _voxels_by_task(maps).groupBy(*_VOXEL_KEY).agg(*pooled)
     return voxels.where(f"n_runs = {lookup('task', TASK_RUN_COUNTS)}").selectExpr(*_VOXEL_KEY, *_STATISTICS)
 
 
-def compare_runs(contrasts: DataFrame) -> DataFrame:
+def compare_runs(maps: DataFrame) -> DataFrame:
     """A task's second run minus its first, where both have the voxel."""
     difference = named(
         n_runs="count(*)",
@@ -33,7 +40,7 @@ def compare_runs(contrasts: DataFrame) -> DataFrame:
         varcope="sum(varcope)",
         dof="int(sum(dof))",
     )
-    pairs = derive(contrasts.where(f"run IN ({literals(COMPARED_RUNS)})"), task=task_of())
+    pairs = _voxels_by_task(maps.where(f"run IN ({literals(COMPARED_RUNS)})"))
     return pairs.groupBy(*_VOXEL_KEY).agg(*difference).where("n_runs = 2").selectExpr(*_VOXEL_KEY, *_STATISTICS)
 
 
@@ -51,7 +58,7 @@ def rescale(maps: DataFrame, runs: DataFrame, grid: tuple[int, int, int]) -> Dat
     ``runs`` tells the ``subject_id`` of each run, and the ``nx``, ``ny`` and ``nz`` of its maps.
     """
     tasks = derive(runs, task=task_of()).select(*TASK_KEY, "subject_id", "nx", "ny", "nz").distinct()
-    voxels = maps.join(tasks, list(TASK_KEY))
+    voxels = merge_join(maps, tasks, on=TASK_KEY, how="inner")
     for axis, size in zip("xyz", grid):
         first, end = (f"int((2L * ({axis} + {step}) * {size} + n{axis} - 1) div (2 * n{axis}))" for step in (0, 1))
         covering = voxels.where(f"{end} > {first}")

@@ -89,7 +89,7 @@ def register_to_template(
     functional = registration.functional_links(study["bold_volumes"], structure)
     with Outputs(spark, out_dir).store("registration").batch() as batch:
         aligning = batch.add("images", registration.to_templates(batch.cache(structural), functional, templates))
-        native = batch.write("native_maps", first_level_maps(study, maps_from))
+        native = first_level_maps(study, maps_from)
         images = aligning.result()
         maps = batch.write("maps", registration.carry_maps(native, images))
     key = ["session_id", "image", "template_name"]

@@ -6,8 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.sinks.files import materialise
-from voxelmill.sinks.store import Batch, Store
+from voxelmill.sinks.store import Batch, Store, materialise
 
 INPUTS = "inputs"
 KEYS_PER_BATCH_SETTING = "spark.voxelmill.keysPerBatch"

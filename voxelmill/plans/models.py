@@ -5,13 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive
-from voxelmill.functions.concurrency import cached
 from voxelmill.functions.labels import task_of
 from voxelmill.operators import clusters, components, denoising, first_level, higher_levels, nuisance
 from voxelmill.operators.slabs import fits_one_slab, to_voxels
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import CLUSTER_THRESHOLD, RUN_KEY, STANDARD_TEMPLATE, TASK_KEY, TASK_RUNS
-from voxelmill.sinks.store import Outputs, Store
+from voxelmill.sinks.store import Outputs, Store, materialise
 from voxelmill.sources.study import Study
 
 
@@ -45,15 +44,17 @@ def first_level_maps(study: Study, maps_from: str | None) -> DataFrame:
 
     The stores ``study_models``, ``first_level``, ``prewhitened`` and ``registration`` hold such maps.
     """
-    return Scans.of_tasks(study).fit() if maps_from is None else Store(study.spark, maps_from).read("maps")
+    if maps_from is None:
+        return materialise(Scans.of_tasks(study).fit())
+    return Store(study.spark, maps_from).read("maps")
 
 
 def _second_level(
     maps: DataFrame, store: Store, combine: Callable[[DataFrame], DataFrame], needed: tuple[str, ...]
 ) -> DataFrame:
-    with cached(maps), store.batch(replacing=derive(maps, task=task_of())) as batch:
+    with store.batch(replacing=derive(maps, task=task_of())) as batch:
         batch.add("incomplete", higher_levels.incomplete_tasks(first_level.fit_report(maps), needed))
-        return batch.write("maps", combine(first_level.contrast_voxels(maps)))
+        return batch.write("maps", combine(maps))
 
 
 def second_level_combined(
@@ -82,10 +83,6 @@ def second_level_compared(
     return _second_level(maps, store, higher_levels.compare_runs, higher_levels.COMPARED_RUNS)
 
 
-def _combined_maps(study: Study, maps_from: str | None) -> DataFrame:
-    return higher_levels.combine_runs(first_level.contrast_voxels(first_level_maps(study, maps_from)))
-
-
 def activation_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +95,7 @@ def activation_clusters(
     Writes the active voxels with their cluster numbers to ``clusters/voxels``. The runs are fitted first
     unless ``maps_from`` names a store.
     """
-    combined = _combined_maps(Study(spark, data_dir), maps_from)
+    combined = higher_levels.combine_runs(first_level_maps(Study(spark, data_dir), maps_from))
     with Outputs(spark, out_dir).store("clusters").batch() as batch:
         return clusters.describe_clusters(batch.write("voxels", clusters.label_clusters(combined, threshold)))
 
@@ -114,11 +111,9 @@ def group_activation_map(
     grid = study["std_templates"].where(f"template_name = '{STANDARD_TEMPLATE}'").select("nx", "ny", "nz").first()
     if grid is None:
         raise ValueError(f"std_templates lacks the template {STANDARD_TEMPLATE!r}")
-    if maps_from is None:
-        runs = study["bold_volumes"].where("t = 0")
-    else:
-        runs = first_level_maps(study, maps_from).join(study["scan_sessions"], "session_id")
-    common = higher_levels.rescale(_combined_maps(study, maps_from), runs, tuple(grid))
+    maps = first_level_maps(study, maps_from)
+    subjects = study["bold_volumes"].select("session_id", "subject_id").distinct()
+    common = higher_levels.rescale(higher_levels.combine_runs(maps), maps.join(subjects, "session_id"), tuple(grid))
     with Outputs(spark, out_dir).store("group").batch() as batch:
         return batch.write("maps", higher_levels.group_test(common))
 

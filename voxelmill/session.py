@@ -6,6 +6,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Let adaptive execution size the partitions of cached tables as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows that stand for a whole run are small but take long to work through.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Plans are described anew after every stage; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One model job has more generated classes than the default cache of 100 holds.

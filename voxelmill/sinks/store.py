@@ -171,6 +171,13 @@ class Batch:
         self._start(write_text_files, files, self.folder(name))
 
 
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a costly intermediate table once, into the shared folder, where it outlives any executor."""
+    folder = fresh_shared_folder(frame.sparkSession)
+    frame.write.options(**_parquet_options(frame.schema)).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _parquet_options(schema: StructType) -> dict[str, str]:
     """Rows with images are few and large, and dictionaries do not pay for their values."""
     if any(kind in schema.simpleString() for kind in (":binary", "array<float>", "array<double>")):
