@@ -1,13 +1,16 @@
 """Streams reach the batch result whatever the order, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import awkward_study
-from tests.support.tables import assert_same_rows, by_sql, write_study
+from tests.support.tables import arrow_table, assert_same_rows, by_sql, write_study
 from voxelmill.sinks.store import Store
-from voxelmill.streaming import monitors
+from voxelmill.streaming import monitors, runner
 
 FOLLOWED_TABLES = {
     "stream_log_events": "log_drops",
@@ -44,3 +47,25 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name, tabl
     for folder in (table, "scan_sessions"):
         (tmp_path / f"{folder}.parquet").mkdir()
     assert getattr(monitors, name)(spark, tmp_path).isEmpty()
+
+
+def test_a_watching_stream_picks_up_new_logs_and_compacts_its_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_LIVE_BATCHES", 1)
+    data, store = write_study(tmp_path / "data", {}), Store(spark, tmp_path / "streamed_events")
+    logs = {session: awkward_study.trial_log(session) for session in (1, 6)}
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(monitors.stream_log_events, spark, data, tmp_path, every="200 milliseconds")
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for session, lines in logs.items():
+                file = awkward_study.drop(session, session, 0, "\n".join(awkward_study.log_text(lines)))
+                pq.write_table(arrow_table("log_drops", [file]), tmp_path / "upload")
+                (tmp_path / "upload").rename(f"{data}/log_drops.parquet/{session}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    expected = by_sql(data, "extract_events", trial_log=logs[1] + logs[6])
+    assert_same_rows(watching.result().drop("file_id"), expected)
+    assert len({path.split("batch=")[1].split("/")[0] for path in store.read("events").inputFiles()}) == 1

@@ -1,6 +1,7 @@
 """Outlier volumes: flagging them by a metric, merging the sources and turning them into spike regressors."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,9 @@ from voxelmill.protocol import FD_THRESHOLD_MM, NOISE_SPIKE_THRESHOLD, RUN_KEY,
 
 SOURCES = ("dvars", "fd", "noise")
 
+# The number of volume ``t`` among a run's ``spikes``; null if it is none of them.
+SPIKE_NO = "nullif(int(array_position(spikes, t)), 0)"
+
 
 def flag_steps(
     runs: DataFrame,
@@ -59,10 +63,8 @@ def component_spikes(components: DataFrame, threshold: float = NOISE_SPIKE_THRES
 def flags_by_source(dvars: DataFrame, fd: DataFrame, noise: DataFrame) -> DataFrame:
     """One row per volume and ``source`` that flags it."""
     flagged = (dvars.where("is_outlier"), fd.where("is_outlier"), noise)
-    first, *others = (rows.selectExpr(*VOLUME_KEY, f"'{name}' AS source") for name, rows in zip(SOURCES, flagged))
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    labelled = (rows.selectExpr(*VOLUME_KEY, f"'{name}' AS source") for name, rows in zip(SOURCES, flagged))
+    return reduce(lambda a, b: a.union(b), labelled)
 
 
 def merge_flags(flags: DataFrame) -> DataFrame:
@@ -92,9 +94,6 @@ def run_outliers(lengths: DataFrame, flags: DataFrame) -> DataFrame:
     return derive(lists.drop("flags"), percent_outliers="100D * size(spikes) / n_volumes")
 
 
-SPIKE_NO = "nullif(int(array_position(spikes, t)), 0)"
-
-
 def spike_cells() -> str:
     """SQL for volume ``t``'s row of the one-hot matrix of ``spikes``, as tab-separated text."""
     one_hot = rf"concat(repeat('0\t', {SPIKE_NO} - 1), '1', repeat('\t0', size(spikes) - {SPIKE_NO}))"
