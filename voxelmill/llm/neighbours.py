@@ -140,8 +140,8 @@ def _search_tile(tile: pa.RecordBatch, shape: tuple[int, int], k: int, skip_own_
     found = []
     for query_id, query, pivots in zip(*(column[is_query] for column in columns)):
         distance = files.footrule(pivots)
-        # The footrule sees directions only. A longer vector gains, or loses, more by the same direction.
-        promise = (distance.mean() - distance) * lengths
+        # The footrule only hints at the direction, and a longer vector gains more if that is better than it seems.
+        promise = (distance.mean() + 2 * distance.std() - distance) * lengths
         allowed = ids != query_id if skip_own_id else np.ones(len(ids), bool)
         rows, scores = _rerank(query, vectors, promise, allowed, k)
         found.append((np.full(len(rows), query_id), ids[rows], scores))
