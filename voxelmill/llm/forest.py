@@ -3,25 +3,47 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.sinks.store import materialise
+
 # Spark ML describes a tree node by node, the left branch first; the "Else" lines add nothing.
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>[^)]+)\)|Predict: (?P<vote>\S+)")
 
 
+class Node(NamedTuple):
+    """Leads to node ``low`` if the feature is at most ``limit``, else to ``high``. A leaf leads to itself."""
+
+    feature: int
+    limit: float
+    low: int
+    high: int
+    vote: int
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Each tree is SQL that gives 0 or 1, with ``{0}`` standing for the array of features."""
+    """The nodes of all trees, the places of their roots, and the most steps from a root to a leaf."""
 
-    trees: tuple[str, ...]
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
+    depth: int
 
     def vote(self, features: str) -> str:
-        """SQL for the share of the trees that say yes. ``features`` should be a name: it is repeated at every node."""
-        return f"({' + '.join(tree.format(features) for tree in self.trees)}) / {len(self.trees)}"
+        """SQL for the share of the trees that say yes to the array named ``features``.
+
+        The nodes are constant arrays that the expression walks through, so its size does not grow with the forest.
+        """
+        feature, limit, low, high, vote = map(_constant_array, zip(*self.nodes))
+        step = f"if({features}[{feature}[node]] <= {limit}[node], {low}[node], {high}[node])"
+        leaf = f"aggregate(sequence(1, {self.depth}), root, (node, level) -> {step})"
+        votes = f"aggregate({_constant_array(self.roots)}, 0, (votes, root) -> votes + {vote}[{leaf}])"
+        return f"{votes} / {len(self.roots)}"
 
 
 def train_forest(examples: DataFrame, n_trees: int, depth: int, max_examples: int, seed: int) -> Forest:
@@ -29,16 +51,28 @@ def train_forest(examples: DataFrame, n_trees: int, depth: int, max_examples: in
 
     The rows are chosen and ordered by a hash, so the forest does not depend on how they were partitioned.
     """
-    sample = examples.orderBy(F.xxhash64("features", "label", F.lit(seed))).limit(max_examples)
-    rows = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-    if rows.select("label").distinct().count() < 2:
+    sample = materialise(examples.orderBy(F.xxhash64("features", "label", F.lit(seed))).limit(max_examples))
+    if sample.select("label").distinct().count() < 2:
         raise ValueError("a forest needs examples of both answers")
+    rows = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    return Forest(tuple(_branch(_NODE.finditer(tree.toDebugString)) for tree in learner.fit(rows).trees))
+    nodes: list[Node] = []
+    roots = [_read_branch(_NODE.finditer(tree.toDebugString), nodes) for tree in learner.fit(rows).trees]
+    return Forest(tuple(nodes), tuple(roots), depth)
+
+
+def _read_branch(lines: Iterator[re.Match], nodes: list[Node]) -> int:
+    """Append the nodes of the next branch, and return the place of its top."""
+    line = next(lines)
+    if line["vote"] is None:
+        low, high = _read_branch(lines, nodes), _read_branch(lines, nodes)
+        nodes.append(Node(int(line["feature"]), float(line["limit"]), low, high, 0))
+    else:
+        nodes.append(Node(0, 0.0, len(nodes), len(nodes), round(float(line["vote"]))))
+    return len(nodes) - 1
 
 
-def _branch(nodes: Iterator[re.Match]) -> str:
-    node = next(nodes)
-    if node["vote"] is not None:
-        return str(round(float(node["vote"])))
-    return f"CASE WHEN {{0}}[{node['feature']}] <= {node['limit']}D THEN {_branch(nodes)} ELSE {_branch(nodes)} END"
+def _constant_array(values: tuple) -> str:
+    """One string is much quicker to parse than thousands of literals, and Spark folds it into an array once."""
+    kind = "double" if isinstance(values[0], float) else "int"
+    return f"CAST(split('{' '.join(map(repr, values))}', ' ') AS array<{kind}>)"

@@ -1,5 +1,7 @@
 """What may be a secret, and what the forest gets to know about it, as regular expressions and SQL."""
 
+from voxelmill.functions.columns import literal
+
 # How the keys of some well-known issuers begin.
 ISSUER_PREFIXES = "AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split()
 
@@ -51,25 +53,20 @@ CANDIDATE = rf"(?<!{_KEY_LETTER})(?=\S{{8}})(?:{'|'.join(_SHAPES)})"
 CONTEXT_CHARS = 60
 
 
-def quoted(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def features(value: str, before: str, after: str, path: str) -> str:
     """SQL for the array of a candidate's features, from SQL for its text, the text on either side and the path."""
 
     def share(pattern: str) -> str:
-        return f"regexp_count({value}, {quoted(pattern)}) / greatest(length({value}), 1)"
+        return f"regexp_count({value}, {literal(pattern)}) / greatest(length({value}), 1)"
 
     def matches(text: str, pattern: str) -> str:
-        return f"int(regexp_like({text}, {quoted(pattern)}))"
+        return f"int(regexp_like({text}, {literal(pattern)}))"
 
     def among_last(count: int, words: list[str]) -> str:
         return matches(before, rf"{_word(words)}(?:\P{{L}}++\p{{L}}++){{0,{count - 1}}}\P{{L}}*+\z")
 
     longest_first = sorted((word for word in DICTIONARY if len(word) > 2), key=len, reverse=True)
-    unknown = f"regexp_replace({value}, {quoted('(?i)' + '|'.join(longest_first))}, '')"
+    unknown = f"regexp_replace({value}, {literal('(?i)' + '|'.join(longest_first))}, '')"
     columns = [
         f"length({value})",
         # transitions: changes between small letters, capitals, digits and signs, and characters that repeat

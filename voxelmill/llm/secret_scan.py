@@ -9,12 +9,13 @@ document's own row, so no text is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.functions.columns import literal
 from voxelmill.llm.forest import Forest, train_forest
-from voxelmill.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features, quoted
+from voxelmill.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features
 
 
 def train_secret_filter(
-    findings: DataFrame, n_trees: int = 21, depth: int = 8, max_examples: int = 100_000, seed: int = 0
+    findings: DataFrame, n_trees: int = 31, depth: int = 10, max_examples: int = 100_000, seed: int = 0
 ) -> Forest:
     """Learn from labelled findings: ``value``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``.
 
@@ -73,7 +74,7 @@ def redact_secrets(
 
     Everything else stays exactly as it is, null texts included.
     """
-    kept = f"concat(found.gap, if(found.score >= {limit}, {quoted(replacement)}, found.value))"
+    kept = f"concat(found.gap, if(found.score >= {limit}, {literal(replacement)}, found.value))"
     rebuilt = f"concat(array_join(transform(candidates, found -> {kept}), ''), element_at(gaps, -1))"
     judged = _judged(docs, F.struct("*"), forest, text_col, path_col)
     return judged.select(F.col("row").withField(text_col, F.expr(rebuilt)).alias("row")).select("row.*")
