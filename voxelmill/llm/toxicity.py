@@ -1,9 +1,9 @@
 """Toxicity as an expected severity grade, by ordinal regression on the terms of the whole text.
 
 A text's terms are its words and their first few bytes, which lets inflected forms share a weight. A feature is a
-term's count per hundred words, with a hundred words added to the length: one stray word condemns neither a very
-short text nor a very long one. Only terms that are clearly more common in toxic texts get a weight, and no weight
-is negative, so polite words cannot cancel insults.
+term's count over the root of the text's length, with a hundred words added to that. So a stray word does not condemn
+a long text, and a long quotation does not drown a short insult. Only terms that are clearly more common in toxic
+texts get a weight, and no weight is negative, so polite words cannot cancel insults.
 """
 
 from collections.abc import Iterator
@@ -82,7 +82,7 @@ def train_toxicity(
 
     The fit uses at most ``max_examples`` labels, chosen by a hash of the id, and the ``max_terms`` terms with the most
     evidence. Where labels only say yes or no, ``split_top_grade`` adds a grade for the half of the worst texts in which
-    such terms are densest.
+    such terms weigh most.
 
     Null grades and labels without a document are ignored. Equal texts count once, with their highest grade. If fewer
     than two grades remain, the model gives that grade to everything, or 0 if none does.
@@ -150,7 +150,7 @@ def _features(texts: pa.Array, known: np.ndarray) -> SparseRows:
     hit = known[places] == terms[likely]
     cells, counts = np.unique(owners[likely[hit]] * len(known) + places[hit], return_counts=True)
     rows, columns = np.divmod(cells, max(len(known), 1))
-    return SparseRows(rows, columns, 100 * counts / (n_words[rows] + _ADDED_WORDS))
+    return SparseRows(rows, columns, counts / np.sqrt(1 + n_words[rows] / _ADDED_WORDS))
 
 
 def _count_texts_per_term(batches: Iterator[pa.RecordBatch], clean_grade: int) -> Iterator[pa.RecordBatch]:
