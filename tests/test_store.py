@@ -59,6 +59,17 @@ def test_compaction_keeps_the_rows_and_the_layout(store, split_by):
     assert stored(store) == [(0, "2"), (1, "x")]
 
 
+def test_compaction_leaves_large_old_batches_alone(store):
+    for key in range(5):
+        write(store, (key, "old"), replacing=[key])
+    store.compact()
+    write(store, (1, "first"), replacing=[0, 1])
+    write(store, (1, "second"), replacing=[1])
+    store.compact(max_batches=2)
+    assert stored(store) == [(1, "second"), (2, "old"), (3, "old"), (4, "old")]
+    assert {path.split("batch=")[1][0] for path in store.read("rows").inputFiles()} == {"6", "9"}
+
+
 def test_only_later_versions_count_as_newer(store):
     write(store, (1, "m"), (2, "m"), (3, "m"), (4, None))
     offered = rows(store, (1, "a"), (2, "m"), (3, "z"), (4, "a"), (5, "a"))
@@ -66,15 +77,15 @@ def test_only_later_versions_count_as_newer(store):
 
 
 def test_outputs_default_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
     first, second = Outputs(spark).path, Outputs(spark).path
     assert first != second
-    assert first.startswith(shared or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_text_files_get_their_exact_names(spark, tmp_path):
     files = {"1/gng/a.txt": "1 2\n", "1/gng/b-EMPTY.txt": "", "2/ü.gz": "plain"}
     for _ in range(2):
         write_text_files(spark.createDataFrame(list(files.items()), ["file_path", "file_text"]), tmp_path / "a b")
-    found = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert {str(path.relative_to(tmp_path / "a b")): path.read_text() for path in found} == files
+    for folders in ([tmp_path / "a b"], (tmp_path / "a b.superseded").iterdir()):
+        found = [(path, folder) for folder in folders for path in folder.rglob("*") if path.is_file()]
+        assert {str(path.relative_to(folder)): path.read_text() for path, folder in found} == files

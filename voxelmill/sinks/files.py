@@ -53,11 +53,13 @@ def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def fresh_shared_folder(spark: SparkSession) -> str:
-    """Name an unused folder that every executor can reach, below ``spark.checkpoint.dir``."""
+    """Name an unused folder that every executor can reach, below ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave that unset; it gets the temporary folder.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voxelmill-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}/voxelmill-{spark.sparkContext.applicationId}"
     return f"{shared.rstrip('/')}/voxelmill-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +56,7 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        commits = dict(self._live_commits())
-        rows = self._read_batches(table, commits)
-        columns = [name for name in rows.columns if name != "batch"]
-        if len(commits) > 1:
-            key = commits[max(commits)]["key"]
-            replaced = self._read_batches(_REPLACED_KEYS, commits).groupBy(*key).agg(*named(latest="max(batch)"))
-            rows = rows.join(replaced, key, "left").where("latest IS NULL OR batch >= latest")
-        return rows.select(*columns)
+        return self._current_rows(table, dict(self._live_commits()))
 
     def not_in(self, table: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The ``rows`` that no current row of ``table`` equals in the columns ``on``."""
@@ -77,8 +70,7 @@ class Store:
         stored = self.read(table).select(*self.key, *named(stored=stamp))
         return rows.join(stored, self.key, "left").where(f"stored IS NULL OR {stamp} > stored").select(*rows.columns)
 
-    @contextmanager
-    def batch(self, replacing: DataFrame | None = None) -> Iterator["Batch"]:
+    def batch(self, replacing: DataFrame | None = None) -> AbstractContextManager["Batch"]:
         """Write one batch, which becomes visible when the ``with`` block ends without an error.
 
         It replaces, in every table, all rows of the keys in ``replacing``, even if it brings no new rows
@@ -86,25 +78,50 @@ class Store:
         """
         if replacing is not None and not self.key:
             raise ValueError("a store needs a key to be replaced in parts")
-        partial = replacing is not None and not self.is_empty()
+        keys = None if replacing is None or self.is_empty() else replacing.select(*self.key)
+        return self._write_batch(keys)
+
+    def compact(self, max_batches: int = 1) -> None:
+        """Merge the latest batches into one if readers would have to look at more than ``max_batches``.
+
+        An older batch joins them only if it stands for no more writes than they do together. A row is thus rewritten
+        a logarithmic number of times, however long a stream runs.
+        """
+        commits = dict(self._live_commits())
+        if len(commits) <= max_batches:
+            return
+        merged, writes = {}, 0
+        for number, commit in commits.items():
+            if len(commits) - len(merged) < max_batches and commit.get("writes", 1) > writes:
+                break
+            merged[number], writes = commit, writes + commit.get("writes", 1)
+        oldest = merged[min(merged)]
+        keys = None if oldest["key"] is None else self._read_batches(_REPLACED_KEYS, merged).drop("batch")
+        tables = {name: layout for commit in merged.values() for name, layout in commit["tables"].items()}
+        with self._write_batch(keys, since=oldest.get("since", min(merged)), writes=writes) as batch:
+            for name in tables.keys() - {_REPLACED_KEYS}:
+                batch.add(name, self._current_rows(name, merged), tables[name]["split_by"])
+
+    @contextmanager
+    def _write_batch(self, keys: DataFrame | None, **stands_for: int) -> Iterator["Batch"]:
         number = self._next_number()
         self._log.create(f"{number}.started")
         with ExitStack() as cleanup, side_by_side(self.spark) as start:
             batch = Batch(self, number, start, cleanup)
-            if partial:
-                batch.add(_REPLACED_KEYS, replacing.select(*self.key).distinct())
+            if keys is not None:
+                batch.add(_REPLACED_KEYS, keys.distinct())
             yield batch
-        commit = {"key": self.key if partial else None, "tables": batch.tables}
+        commit = {"key": None if keys is None else keys.columns, "tables": batch.tables, **stands_for}
         self._log.publish(f"{number}.committed", json.dumps(commit))
 
-    def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the current rows as one batch if readers would have to merge more than ``max_batches``."""
-        commits = dict(self._live_commits())
-        if len(commits) > max_batches:
-            tables = {name: layout for commit in commits.values() for name, layout in commit["tables"].items()}
-            with self.batch() as batch:
-                for name in tables.keys() - {_REPLACED_KEYS}:
-                    batch.add(name, self.read(name), tables[name]["split_by"])
+    def _current_rows(self, table: str, commits: dict[int, dict]) -> DataFrame:
+        rows = self._read_batches(table, commits)
+        columns = [name for name in rows.columns if name != "batch"]
+        if len(commits) > 1:
+            key = commits[max(commits)]["key"]
+            replaced = self._read_batches(_REPLACED_KEYS, commits).groupBy(*key).agg(*named(latest="max(batch)"))
+            rows = rows.join(replaced, key, "left").where("latest IS NULL OR batch >= latest")
+        return rows.select(*columns)
 
     def _next_number(self) -> int:
         """Numbers have no gaps, so bisection finds the first free one without listing a long log."""
@@ -116,13 +133,13 @@ class Store:
         return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free)
 
     def _live_commits(self) -> Iterator[tuple[int, dict]]:
-        """The committed batches, from the latest back to the last one that replaced everything."""
-        for number in reversed(range(1, self._next_number())):
+        """The committed batches not merged since, from the latest back to the last one that replaced everything."""
+        number = self._next_number()
+        while (number := number - 1) > 0:
             if self._log.has(f"{number}.committed"):
                 commit = json.loads(self._log.read(f"{number}.committed"))
                 yield number, commit
-                if commit["key"] is None:
-                    return
+                number = 0 if commit["key"] is None else commit.get("since", number)
 
     def _read_batches(self, table: str, commits: dict[int, dict]) -> DataFrame:
         numbers = [number for number, commit in commits.items() if table in commit["tables"]]

@@ -1,10 +1,11 @@
-"""Write many small text files under exact names, which Spark's own text writer cannot choose."""
+"""Many small text files under exact names, which Spark's own text writer cannot choose."""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive
@@ -12,28 +13,63 @@ from voxelmill.functions.shuffles import across_cores
 from voxelmill.sinks.files import Folder, task_file_system
 
 
-def write_text_files(files: DataFrame, folder: str) -> None:
+def write_text_files(files: DataFrame, folder: str, order: str = "0") -> None:
     """Write each row's ``file_text`` to its ``file_path`` below ``folder``, from the executors.
 
-    A file gets its name only once it is complete, so a lost or repeated task never leaves half a file.
+    A file gets its name only once it is complete, so a lost or repeated task never leaves half a file. One task
+    writes all files of a top-level folder, by rising ``order`` (SQL). A null text says that the path must stay free.
+    Nothing is deleted: a file that is in the way moves to ``<folder>.superseded``, where it keeps its path.
     """
     uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = task_file_system(uri)
-        attempt, last_parent = uuid.uuid4().hex, None
+        writer = _Writer(*task_file_system(uri))
         for batch in batches:
             for path, text in zip(*(column.to_pylist() for column in batch.columns)):
-                parent, name = posixpath.split(f"{root}/{path}")
-                if parent != last_parent:
-                    system.create_dir(parent)
-                    last_parent = parent
-                draft = f"{parent}/.{name}.{attempt}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.encode())
-                system.move(draft, f"{parent}/{name}")
+                writer.put(path, text)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    shares = across_cores(derive(files, folder="substring_index(file_path, '/', 2)"), "folder")
-    in_order = shares.select("file_path", "file_text").sortWithinPartitions("file_path")
+    shares = across_cores(derive(files, top="substring_index(file_path, '/', 1)", step=order), "top")
+    in_order = shares.sortWithinPartitions("top", "step", "file_path").select("file_path", "file_text")
     in_order.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
+
+
+def read_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """The ``file_text`` of each ``file_path`` below ``folder``. Unlike Spark's reader, this keeps empty files."""
+    uri = Folder(files.sparkSession, folder).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = task_file_system(uri)
+        for batch in batches:
+            texts = []
+            for path in batch["file_path"].to_pylist():
+                with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    texts.append(stream.read().decode())
+            yield batch.append_column("file_text", pa.array(texts, pa.string()))
+
+    return across_cores(files.select("file_path"), "file_path").mapInArrow(read, "file_path string, file_text string")
+
+
+class _Writer:
+    """One task's writes. It lists a folder when it enters it, instead of asking after every file."""
+
+    def __init__(self, system: pyarrow.fs.FileSystem, root: str):
+        self._system, self._root, self._attempt = system, root, uuid.uuid4().hex
+        self._parent, self._present = None, set()
+
+    def put(self, path: str, text: str | None) -> None:
+        parent, name = posixpath.split(f"{self._root}/{path}")
+        if parent != self._parent:
+            self._system.create_dir(parent)
+            listing = self._system.get_file_info(pyarrow.fs.FileSelector(parent))
+            self._parent, self._present = parent, {entry.base_name for entry in listing}
+        if name in self._present:
+            kept = f"{self._root}.superseded/{self._attempt}/{path}"
+            self._system.create_dir(posixpath.dirname(kept))
+            self._system.move(f"{parent}/{name}", kept)
+            self._present.discard(name)
+        if text is not None:
+            draft = f"{parent}/.{name}.{self._attempt}"
+            with self._system.open_output_stream(draft, compression=None) as stream:
+                stream.write(text.encode())
+            self._system.move(draft, f"{parent}/{name}")
