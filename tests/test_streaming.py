@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import awkward_study
 from tests.support.tables import arrow_table, assert_same_rows, by_sql, write_study
+from voxelmill.protocol import MOTION_PARAMETERS
 from voxelmill.sinks.store import Store
 from voxelmill.streaming import monitors, runner
 
@@ -39,7 +40,7 @@ def test_shuffled_deliveries_with_a_crash_and_restarts(spark, awkward_dir, tmp_p
     assert_same_rows(job(spark, data, tmp_path, files_per_batch=1), job(spark, awkward_dir))
     if name == "stream_motion_alerts":
         alerts = by_sql(awkward_dir, "fd_outliers").query("is_outlier").drop(columns="is_outlier")
-        assert_same_rows(Store(spark, tmp_path / "motion_alerts").read("alerts"), alerts)
+        assert_same_rows(Store(spark, tmp_path / "motion_alerts").read("alerts").drop("part"), alerts)
 
 
 @pytest.mark.parametrize("name, table", FOLLOWED_TABLES.items())
@@ -49,6 +50,23 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name, tabl
     assert getattr(monitors, name)(spark, tmp_path).isEmpty()
 
 
+def test_a_late_row_reads_only_its_own_part_and_rewrites_only_its_own_run(spark, tmp_path):
+    def point(session, t, tx=0.0):
+        return {"session_id": session, "run": "Rest", "t": t, **dict.fromkeys(MOTION_PARAMETERS, 0.0), "tx": tx}
+
+    early = [point(session, t) for session in (1, 2, 50_000) for t in (0, 2)]
+    data, points = write_study(tmp_path / "data", {"motion_params": early}), tmp_path / "motion_alerts" / "points"
+    monitors.stream_motion_alerts(spark, data, tmp_path)
+    # Corrupted on purpose: reading the other part would now fail.
+    (other_part,) = points.glob("batch=1/part=5/*.parquet")
+    other_part.write_bytes(b"not parquet")
+
+    summary = monitors.stream_motion_alerts(spark, write_study(data, {"motion_params": [point(1, 1, 4.0)]}), tmp_path)
+    assert dict(summary.select("session_id", "n_alerts").collect()) == {1: 2, 2: 0, 50_000: 0}
+    assert pq.read_table(points / "batch=2")["session_id"].to_pylist() == [1, 1, 1]
+    assert not (tmp_path / "motion_alerts" / "_stream" / "state").exists()
+
+
 def test_a_watching_stream_picks_up_new_logs_and_compacts_its_store(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_LIVE_BATCHES", 1)
     data, store = write_study(tmp_path / "data", {}), Store(spark, tmp_path / "streamed_events")

@@ -7,15 +7,20 @@ returns the stored result. ``files_per_batch`` limits the size of a micro-batch.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill.functions.columns import derive
 from voxelmill.operators.events import EVENT_KEY
 from voxelmill.operators.motion import by_run, framewise_displacement
 from voxelmill.plans.events import apply_logs
 from voxelmill.plans.logs import screened_logs
-from voxelmill.protocol import RUN_KEY, SESSION_KEY
+from voxelmill.protocol import MOTION_PARAMETERS, RUN_KEY, SESSION_KEY, VOLUME_KEY
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 from voxelmill.streaming import states
-from voxelmill.streaming.runner import keep_current
+from voxelmill.streaming.runner import PART, keep_current, with_history
+
+# The parts into which the monitors split what they have seen.
+_SESSION_RANGE = "session_id div 10000"
+_MONTH = "100 * year(hour_start) + month(hour_start)"
 
 
 def stream_log_events(
@@ -70,19 +75,21 @@ def stream_motion_alerts(
 ) -> DataFrame:
     """Watch motion estimates, and keep ``motion_alerts/alerts`` and the summary ``motion_alerts/runs`` current.
 
-    A run is judged again whenever one of its points arrives, so late and repeated rows do no harm.
+    A run is judged again whenever one of its points arrives, so late and repeated rows do no harm. The stream has no
+    state: the ``points`` seen so far are stored by range of sessions, and only those of the run are read and written.
     """
-    store = Outputs(spark, out_dir).store("motion_alerts", RUN_KEY)
+    store = Outputs(spark, out_dir).store("motion_alerts", [PART, *RUN_KEY])
 
-    def apply(runs: DataFrame) -> None:
-        fd = framewise_displacement(runs)
-        with store.batch(replacing=runs) as batch:
-            batch.add("alerts", states.movement_alerts(fd))
-            batch.add("runs", states.movement_summary(fd))
+    def apply(estimates: DataFrame) -> None:
+        with store.batch(replacing=estimates) as batch:
+            points = batch.write("points", with_history(store, "points", estimates), split_by=[PART])
+            fd = framewise_displacement(by_run(points))
+            batch.add("alerts", derive(states.movement_alerts(fd), part=_SESSION_RANGE))
+            batch.add("runs", derive(states.movement_summary(fd), part=_SESSION_RANGE))
 
-    estimates = Study(spark, data_dir).stream("motion_params", files_per_batch)
-    keep_current(store, by_run(estimates), apply, every)
-    return store.read("runs")
+    estimates = derive(Study(spark, data_dir).stream("motion_params", files_per_batch), part=_SESSION_RANGE)
+    keep_current(store, estimates.select(*VOLUME_KEY, *MOTION_PARAMETERS, PART), apply, every)
+    return store.read("runs").drop(PART)
 
 
 def stream_scanner_monitor(
@@ -92,16 +99,18 @@ def stream_scanner_monitor(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Monitor each site's scanner in ``scanner_monitor/hours``. A late volume updates its own hour."""
-    study, store = Study(spark, data_dir), Outputs(spark, out_dir).store("scanner_monitor", ["hour_start"])
-
-    def apply(runs: DataFrame) -> None:
-        with store.batch(replacing=runs) as batch:
-            if not store.is_empty():
-                same_hours = store.read("runs").join(runs.select("hour_start").distinct(), "hour_start", "semi")
-                runs = runs.unionByName(same_hours.join(runs, list(states.RUN_HOUR_KEY), "anti"))
-            batch.add("runs", runs)
-            batch.add("hours", states.site_hours(runs, study["scan_sessions"]))
-
-    keep_current(store, states.run_hours(study.stream("bold_volumes", files_per_batch)), apply, every)
-    return store.read("hours")
+    """Monitor each site's scanner in ``scanner_monitor/hours``. A late volume updates its own hour.
+
+    The stream has no state: a few numbers about the ``volumes`` seen so far are stored by month, and only those of the
+    hour are read and written.
+    """
+    study, store = Study(spark, data_dir), Outputs(spark, out_dir).store("scanner_monitor", [PART, "hour_start"])
+
+    def apply(measured: DataFrame) -> None:
+        with store.batch(replacing=measured) as batch:
+            volumes = batch.write("volumes", with_history(store, "volumes", measured), split_by=[PART])
+            batch.add("hours", derive(states.site_hours(volumes, study["scan_sessions"]), part=_MONTH))
+
+    measured = states.volume_signals(study.stream("bold_volumes", files_per_batch))
+    keep_current(store, derive(measured, part=_MONTH), apply, every)
+    return store.read("hours").drop(PART)

@@ -1,19 +1,17 @@
-"""The running states of the monitors. They work on streams and on plain tables alike.
+"""What the monitors compute. It works on streams and on plain tables alike.
 
-Rows may come in any order and however late, so there is no watermark. The state per key is bounded: a few
-timestamps per session, or a few numbers per volume of one run.
+Rows may come in any order and however late, so there is no watermark. Only ``session_arrivals`` keeps streaming
+state, a few timestamps per session.
 """
 
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import indices, total
-from voxelmill.functions.columns import derive, literal, literals, named, over, struct
+from voxelmill.functions.columns import derive, literal, literals, named, over
 from voxelmill.operators.quality import with_site
 from voxelmill.protocol import RUN_KEY, VOLUME_KEY
 from voxelmill.sources.scan_headers import NEEDED_SCANS, name_scans
 
-RUN_HOUR_KEY = (*RUN_KEY, "hour_start")
-
 
 def session_arrivals(headers: DataFrame) -> DataFrame:
     """Per session: its deliveries so far, the scans still missing, and how long it took to have them all."""
@@ -49,31 +47,24 @@ def movement_summary(fd: DataFrame) -> DataFrame:
     return points.groupBy(*RUN_KEY).agg(*summary)
 
 
-def run_hours(volumes: DataFrame) -> DataFrame:
-    """Per run and clock hour: the summed signal, and how many volumes there were, were blank or lost a slice.
-
-    Volumes are reduced to a few numbers where they are read, so no image is ever shuffled or kept.
-    """
+def volume_signals(volumes: DataFrame) -> DataFrame:
+    """Per volume row: its clock hour, its mean ``signal``, and whether it ``lost`` a slice. No image is kept."""
     lost_slice = f"exists({indices('nz')}, z -> array_max(slice(vox, z * nx * ny + 1, nx * ny)) = 0)"
     hour = ", ".join(f"{part}(acquired_at)" for part in ("year", "month", "day", "hour"))
-    measures = struct(t="t", signal=f"{total('vox', '0L')} / size(vox)", lost=f"array_min(vox) = 0 AND {lost_slice}")
-    measured = derive(volumes, hour_start=f"make_timestamp_ntz({hour}, 0, 0)", volume=measures)
-    state = measured.groupBy(*RUN_HOUR_KEY).agg(*named(seen="collect_set(volume)"))
-    sums = named(
-        n_volumes="size(seen)",
-        signal=total("seen.signal"),
-        n_blank="size(filter(seen, volume -> volume.signal = 0))",
-        n_dropouts="size(filter(seen, volume -> volume.signal > 0 AND volume.lost))",
+    measures = named(
+        hour_start=f"make_timestamp_ntz({hour}, 0, 0)",
+        signal=f"{total('vox', '0L')} / size(vox)",
+        lost=f"array_min(vox) = 0 AND {lost_slice}",
     )
-    return state.select(*RUN_HOUR_KEY, *sums)
+    return volumes.select(*VOLUME_KEY, *measures)
 
 
-def site_hours(runs: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add up ``run_hours`` per site and hour."""
+def site_hours(volumes: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add up distinct ``volume_signals`` per site and hour."""
     hourly = named(
-        n_volumes="sum(n_volumes)",
-        mean_signal="sum(signal) / sum(n_volumes)",
-        n_blank="sum(n_blank)",
-        n_dropouts="sum(n_dropouts)",
+        n_volumes="count(*)",
+        mean_signal="avg(signal)",
+        n_blank="count_if(signal = 0)",
+        n_dropouts="count_if(signal > 0 AND lost)",
     )
-    return with_site(runs, roster).groupBy("site", "hour_start").agg(*hourly)
+    return with_site(volumes, roster).groupBy("site", "hour_start").agg(*hourly)
