@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import total
@@ -35,6 +36,8 @@ TYPICAL = {
 _HIGHER_IS_BETTER = ("median_tsnr",)
 _MOVING_MM = 0.5
 _PRIOR_PRECISION = 0.3
+# Spark scales the bounds by each measure's deviation, which may be 0, so they have to be finite.
+_MAX_WEIGHT = 1000.0
 # Training also sees this many unremarkable runs that passed, and as many that failed with 0.7 mm mean movement.
 _IMAGINED_RUNS = 2.0
 _RUNS_PER_PARTITION = 500_000
@@ -74,18 +77,25 @@ def train(labelled: DataFrame) -> tuple[Model, list[Model]]:
 
 
 def _fit(inspected: DataFrame, n_runs: int) -> Model:
-    """With few verdicts the fit leans on the imagined runs, and a measure that counts the wrong way is dropped."""
+    """With few verdicts the fit leans on the imagined runs. No measure may count the wrong way."""
     imagined = ", ".join("double(id)" if name == "mean_fd" else "0D" for name in TYPICAL)
     rows = inspected.select(*named(measures=f"array({', '.join(TYPICAL)})", label="double(was_failed)", weight="1D"))
     rows = rows.union(inspected.sparkSession.range(2).selectExpr(f"array({imagined})", "id", literal(_IMAGINED_RUNS)))
     # A fixed layout of the rows makes the sums, and so the fit, repeatable.
     rows = rows.repartition(n_runs // _RUNS_PER_PARTITION + 1, "measures").sortWithinPartitions(*rows.columns)
     penalty = _PRIOR_PRECISION / (n_runs + 2 * _IMAGINED_RUNS)
-    learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-4)
+    limits = [(-_MAX_WEIGHT, 0.0) if name in _HIGHER_IS_BETTER else (0.0, _MAX_WEIGHT) for name in TYPICAL]
+    lower, upper = (Matrices.dense(1, len(TYPICAL), side) for side in zip(*limits))
+    learner = LogisticRegression(
+        regParam=penalty,
+        standardization=False,
+        weightCol="weight",
+        tol=1e-4,
+        lowerBoundsOnCoefficients=lower,
+        upperBoundsOnCoefficients=upper,
+    )
     fitted = learner.fit(rows.withColumn("features", array_to_vector("measures")))
-    weights = zip(TYPICAL, fitted.coefficients.toArray().tolist())
-    sensible = {name: min(weight, 0.0) if name in _HIGHER_IS_BETTER else max(weight, 0.0) for name, weight in weights}
-    return {INTERCEPT: fitted.intercept, **sensible}
+    return {INTERCEPT: fitted.intercept, **dict(zip(TYPICAL, fitted.coefficients.toArray().tolist()))}
 
 
 def _chance(model: Model) -> str:
