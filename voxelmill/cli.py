@@ -2,24 +2,46 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from voxelmill.plans import anatomy, design, events, images, intake, logs, models, motion, outliers, quality, study
+from voxelmill.plans import (
+    anatomy,
+    design,
+    events,
+    images,
+    intake,
+    logs,
+    models,
+    motion,
+    outliers,
+    quality,
+    raw_runs,
+    study,
+)
+from voxelmill.plans.scans import METRIC_MASKS
 from voxelmill.session import session_builder
 from voxelmill.sources.study import INPUT_SETTING
 from voxelmill.streaming import monitors
 
-_MODULES = (study, intake, logs, events, motion, outliers, images, anatomy, design, models, quality, monitors)
+_MODULES = (study, raw_runs, intake, logs, events, motion, outliers, images, anatomy, design, models, quality, monitors)
 
-# A job is a public function whose parameters start with (spark, data_dir).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The functions of these modules whose parameters start with (spark, data_dir)."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_MODULES)
 
 
 def _threshold(text: str) -> float | None:
@@ -30,34 +52,34 @@ def _slice_order(text: str) -> str | list[int]:
     return [int(number) for number in text.split(",")] if text[0].isdigit() else text
 
 
-# How the jobs' parameters are read from the command line; all others are plain text.
+# How the jobs' parameters are read from the command line; all others have the type of their default.
 _OPTIONS = {
     "subjects": {"type": int, "nargs": "+"},
     "stages": {"choices": study.STAGES, "nargs": "+"},
     "threshold": {"type": _threshold, "help": "a number, or box-plot where the job flags outliers"},
-    "half_width_mm": {"type": float},
-    "n_dummies": {"type": int},
     "n_components": {"type": int},
     "files_per_batch": {"type": int},
     "slice_order": {"type": _slice_order},
     "write_images": {"action": "store_true"},
+    "write_intact": {"action": "store_true"},
+    "mask": {"choices": METRIC_MASKS},
+    "patterns": {"nargs": "+"},
     "eroded": {"action": "store_true"},
-    "sub_trials": {"type": int},
-    "tail_ms": {"type": int},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="voxelmill", description="Task-fMRI processing on Spark.")
+    parser = argparse.ArgumentParser(prog="voxelmill", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, **presence, **_OPTIONS.get(parameter.name, {}))
+            kind = type(parameter.default) if isinstance(parameter.default, int | float) else str
+            command.add_argument(option, **presence, **_OPTIONS.get(parameter.name, {"type": kind}))
         command.add_argument(
             "--input",
             nargs=2,
@@ -71,13 +93,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print the start of the table that it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, inputs, save, show = (options.pop(key) for key in ("job", "input", "save", "show"))
     replacements = {f"{INPUT_SETTING}.{table}": output for table, output in inputs}
     spark = session_builder(f"voxelmill {name}").config(map=replacements).getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

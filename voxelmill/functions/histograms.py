@@ -28,8 +28,8 @@ def merge(parts: Iterable[dict]) -> dict:
     merged = next(parts)
     for part in parts:
         levels, places = np.unique(np.concatenate([merged["levels"], part["levels"]]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([merged["counts"], part["counts"]])).astype(np.int64)
-        merged = {"levels": levels, "counts": counts}
+        counts = np.concatenate([merged["counts"], part["counts"]])
+        merged = {"levels": levels, "counts": np.bincount(places, counts).astype(counts.dtype)}
     return merged
 
 

@@ -23,32 +23,19 @@ _OUTPUT_BATCH_BYTES = 16 << 20
 def map_rows(frame: DataFrame, kernel: Callable[..., dict | None], returns: str, keep: Sequence[str]) -> DataFrame:
     """Call ``kernel`` once per row.
 
-    Its positional parameters name the columns it receives. It returns a dict with the columns declared
-    in ``returns``, or None to give no row. The ``keep`` columns pass through.
+    Its positional parameters name the columns it receives; keyword-only ones are its settings. It returns a dict
+    with the columns declared in ``returns``, or None to give no row. The ``keep`` columns pass through.
     """
-    inputs = inputs_of(kernel)
-    needed = frame.selectExpr(*dict.fromkeys([*keep, *inputs]))
-    return map_records(needed, lambda row: kernel(*(row[name] for name in inputs)), returns, keep)
-
-
-def inputs_of(kernel: Callable) -> list[str]:
-    """The columns that a kernel asks for. Keyword-only parameters are its settings."""
     parameters = inspect.signature(kernel).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.kind is parameter.POSITIONAL_OR_KEYWORD]
-
-
-def map_records(
-    frame: DataFrame, kernel: Callable[[dict], dict | None], returns: str, keep: Sequence[str]
-) -> DataFrame:
-    """Like ``map_rows``, for a kernel that takes the whole row as a dict."""
+    inputs = [parameter.name for parameter in parameters if parameter.kind is parameter.POSITIONAL_OR_KEYWORD]
 
     def apply(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            result = kernel(row)
+            result = kernel(*(row[name] for name in inputs))
             if result is not None:
                 yield row | result
 
-    return _map_partitions(frame, apply, returns, keep)
+    return _map_partitions(frame.selectExpr(*dict.fromkeys([*keep, *inputs])), apply, returns, keep)
 
 
 def fold_groups(
@@ -59,6 +46,13 @@ def fold_groups(
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce each group to one row. ``kernel`` gets the rows one at a time, so no group is held in memory."""
+    return fold_stretches(frame.repartition(*key).sortWithinPartitions(*key, *order), key, kernel, returns)
+
+
+def fold_stretches(
+    frame: DataFrame, key: Sequence[str], kernel: Callable[[Iterator[dict]], dict | None], returns: str
+) -> DataFrame:
+    """Reduce each stretch of neighbouring rows with the same key to one row, without a shuffle."""
 
     def apply(rows: Iterator[dict]) -> Iterator[dict]:
         for group, members in groupby(rows, lambda row: {name: row[name] for name in key}):
@@ -66,7 +60,7 @@ def fold_groups(
             if result is not None:
                 yield group | result
 
-    return _map_partitions(frame.repartition(*key).sortWithinPartitions(*key, *order), apply, returns, key)
+    return _map_partitions(frame, apply, returns, key)
 
 
 def unmask(values: np.ndarray, mask: np.ndarray) -> np.ndarray:

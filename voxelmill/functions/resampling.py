@@ -20,6 +20,13 @@ def curvatures(image: np.ndarray) -> np.ndarray:
     return np.reshape(bends, (3, -1))
 
 
+def blur(images: np.ndarray) -> np.ndarray:
+    """Smooth the last three axes with the weights 1, 2, 1. Beyond the grid the edge continues."""
+    for axis in (-3, -2, -1):
+        images = images + np.diff(images, 2, axis, images.take([0], axis), images.take([-1], axis)) / 4
+    return images
+
+
 def interpolate(images: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Trilinear values of a stack of images, each at its own points. Beyond the grid the edge continues."""
     count, nz, ny, nx = images.shape

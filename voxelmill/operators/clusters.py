@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, literal, named
 from voxelmill.functions.kernels import map_rows
-from voxelmill.functions.neighbours import neighbour_pairs
+from voxelmill.functions.neighbours import connected_parts
 from voxelmill.operators.higher_levels import MAP_KEY
 from voxelmill.protocol import CLUSTER_THRESHOLD
 
@@ -31,15 +31,7 @@ def label_clusters(maps: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> Dat
 def _number_clusters(z: np.ndarray, y: np.ndarray, x: np.ndarray) -> dict:
     active = np.zeros((z.max() + 1, y.max() + 1, x.max() + 1), bool)
     active[z, y, x] = True
-    here, there = np.hstack([(here, there) for _, here, there in neighbour_pairs(active)])
-    # Every voxel points at the first voxel of its cluster found so far: link the roots, then shorten the paths.
-    root = np.arange(len(z))
-    while (apart := root[here] != root[there]).any():
-        here, there = here[apart], there[apart]
-        np.minimum.at(root, np.maximum(root[here], root[there]), np.minimum(root[here], root[there]))
-        while (root[root] != root).any():
-            root = root[root]
-    _, cluster, sizes = np.unique(root, return_inverse=True, return_counts=True)
+    _, cluster, sizes = np.unique(connected_parts(active), return_inverse=True, return_counts=True)
     return {"cluster_no": np.argsort(np.argsort(-sizes, kind="stable"))[cluster] + 1}
 
 

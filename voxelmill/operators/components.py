@@ -9,10 +9,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, literal, named
 from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.operators.despiking import MAD_TO_SD
 from voxelmill.operators.passes import Pass, run_passes
 from voxelmill.operators.slabs import GRID, to_voxels
 from voxelmill.protocol import NOISE_SPIKE_THRESHOLD, RUN_KEY, VOLUME_KEY
@@ -24,17 +26,17 @@ _MIN_SINGULAR_VALUE = 0.01
 # The mean of ln(cosh(x)) for a standard normal x.
 _GAUSSIAN_LEVEL = 0.3746
 _MAX_ITERATIONS, _TOLERANCE = 300, 1e-5
+# A course's level is taken over this many volumes on either side.
+_NEIGHBOURS = 4
 _COURSES = "common_course array<double>, courses array<array<double>>"
 
 
-def decompose(
-    slabs: DataFrame, inside: str, n_components: int = N_COMPONENTS, at_least: int = 1, unsplit: bool = False
-) -> DataFrame:
+def decompose(slabs: DataFrame, inside: str, n_components: int | None = None, at_least: int = 1) -> DataFrame:
     """Up to ``n_components`` independent ``maps`` and their time ``courses`` per run, within a mask.
 
-    Each voxel's mean over time and each volume's mean over the mask (kept as ``common_course``) are taken
-    out first. Maps have mean 0 and deviation 1 ``inside``. Runs with fewer than ``at_least`` directions
-    of signal are left out.
+    By default a run gets as many as stand out of the noise in its spectrum. Each voxel's mean over time and each
+    volume's mean over the mask (kept as ``common_course``) are taken out first. Maps have mean 0 and deviation 1
+    ``inside``. Runs with fewer than ``at_least`` directions of signal are left out.
     """
     reduce = Pass(
         _factor_slab,
@@ -44,7 +46,7 @@ def decompose(
     )
     maps = f"inside array<boolean>, maps array<array<double>>, {_COURSES}"
     rotate = Pass(_project_slab, maps, _rotate_run, f"{maps}, converged boolean")
-    return run_passes(derive(slabs, inside=inside), reduce, rotate, unsplit=unsplit)
+    return run_passes(derive(slabs, inside=inside), reduce, rotate)
 
 
 def _centred(series: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -65,7 +67,7 @@ def _compress(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(rows, mode="r") if rows.shape[0] > rows.shape[1] else rows
 
 
-def _leading_courses(parts: Iterator[dict], *, most: int, least: int) -> dict | None:
+def _leading_courses(parts: Iterator[dict], *, most: int | None, least: int) -> dict | None:
     first = next(parts)
     n, common, factor = first["n"], first["common_course"], first["factor"]
     for part in parts:
@@ -73,12 +75,19 @@ def _leading_courses(parts: Iterator[dict], *, most: int, least: int) -> dict |
         factor = _compress(np.vstack([factor, part["factor"], np.sqrt(n * share) * gap]))
         n, common = n + part["n"], common + share * gap
     _, singular, directions = np.linalg.svd(factor, full_matrices=False)
-    count = min(most, np.count_nonzero(singular >= _MIN_SINGULAR_VALUE))
+    count = min(most or _above_noise(singular, n, len(common)), np.count_nonzero(singular >= _MIN_SINGULAR_VALUE))
     if count < max(least, 1):
         return None
     return {"common_course": common, "courses": directions[:count] * singular[:count, None] / np.sqrt(n)}
 
 
+def _above_noise(singular: np.ndarray, n_voxels: int, n_volumes: int) -> int:
+    """How many singular values pass the hard threshold of Gavish and Donoho (2014); at least one."""
+    shape = min(n_voxels, n_volumes) / max(n_voxels, n_volumes)
+    limit = np.polyval([0.56, -0.95, 1.82, 1.43], shape) * np.median(singular[: min(n_voxels, n_volumes)])
+    return max(np.count_nonzero(singular > limit), 1)
+
+
 def _project_slab(series: np.ndarray, inside: np.ndarray, common_course: np.ndarray, courses: np.ndarray) -> dict:
     filters = courses / np.square(courses).sum(axis=1, keepdims=True)
     maps = filters @ (_centred(series, inside) - common_course[:, None])
@@ -140,7 +149,10 @@ def unfinished_runs(runs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def course_spikes(components: DataFrame, threshold: float = NOISE_SPIKE_THRESHOLD) -> DataFrame:
-    """Per volume: the course that lies most standard deviations from its mean, and whether that is a spike.
+    """Per volume: the course that lies most standard deviations from its level, and whether that is a spike.
+
+    The level is the median of the neighbouring volumes, so a lasting step is no spike. The deviation is estimated
+    from the median absolute deviation, which spikes cannot inflate.
 
     The common course takes part as component 0, so that a spike which lifts all voxels alike is found too.
     """
@@ -152,6 +164,10 @@ def course_spikes(components: DataFrame, threshold: float = NOISE_SPIKE_THRESHOL
 
 def _peak_scores(common_course: np.ndarray, courses: np.ndarray) -> dict:
     series = np.vstack([common_course, courses])
-    deviations = series.std(axis=1, keepdims=True)
-    scores = np.abs(series) / np.where(deviations > 1e-9, deviations, np.inf)
+    spread = np.abs(series - np.median(series, axis=1, keepdims=True))
+    # Where most volumes are frozen or blank, the median deviation vanishes and the mean one sets a floor.
+    deviations = np.maximum(MAD_TO_SD * np.median(spread, axis=1), spread.mean(axis=1) / 2)[:, None]
+    around = np.pad(series, ((0, 0), (_NEIGHBOURS, _NEIGHBOURS)), mode="median")
+    level = np.median(sliding_window_view(around, 2 * _NEIGHBOURS + 1, axis=1), axis=2)
+    scores = np.abs(series - level) / np.where(deviations > 1e-9, deviations, np.inf)
     return {"component_no": scores.argmax(axis=0), "peak_z": scores.max(axis=0)}

@@ -52,18 +52,21 @@ def volume_overlap(events: DataFrame, lengths: DataFrame) -> DataFrame:
 def task_designs(events: DataFrame, lengths: DataFrame, model_evs: DataFrame) -> DataFrame:
     """One row per task run in ``lengths``, with the ``ev_names``, ``ev_nos`` and ``weights`` of its model.
 
-    Per variable, ``coverages`` holds the share of each volume that its events cover, and ``regressors``
-    that series convolved with the response kernel. Both are all 0 for a variable without events.
+    Per variable, ``coverages`` holds the share of each volume that its events cover, times their amplitudes, and
+    ``regressors`` that series convolved with the response kernel. Both are all 0 for a variable without events.
     """
     listed = {"ev_names": "ev_name", "ev_nos": "ev_no", "weights": "weights"}
     variables = model_evs.groupBy("task").agg(*named(**{k: collect_ordered(v, "ev_no") for k, v in listed.items()}))
-    timed = named(events=f"collect_list(struct(ev_name, {_ONSET_MS} AS start_ms, {_END_MS} AS end_ms))")
+    # Hand-timed events need not fall on whole milliseconds; the rounding only removes the error of binary fractions.
+    span = "round(onset_s * 1000, 7) AS start_ms, round((onset_s + duration_s) * 1000, 7) AS end_ms"
+    timed = named(events=f"sort_array(collect_list(struct(ev_name, {span}, amplitude)))")
     runs = derive(
         merge_join(lengths, events.groupBy(*RUN_KEY).agg(*timed), on=RUN_KEY),
         task=task_of(),
         names="events.ev_name",
         starts_ms="events.start_ms",
         ends_ms="events.end_ms",
+        amplitudes="events.amplitude",
     )
     # One row per task of the protocol, whatever the size of the study.
     runs = runs.join(F.broadcast(variables), "task")
@@ -77,6 +80,7 @@ def _convolve(
     names: np.ndarray | None,
     starts_ms: np.ndarray | None,
     ends_ms: np.ndarray | None,
+    amplitudes: np.ndarray | None,
     *,
     kernel: list[float],
 ) -> dict:
@@ -84,7 +88,7 @@ def _convolve(
     if names is not None:
         edges = TR_MS * np.arange(n_volumes + 1.0)
         overlaps = np.minimum(ends_ms[:, None], edges[1:]) - np.maximum(starts_ms[:, None], edges[:-1])
-        coverages = (ev_names[:, None] == names) @ np.maximum(overlaps, 0) / TR_MS
+        coverages = (ev_names[:, None] == names) * amplitudes @ np.maximum(overlaps, 0) / TR_MS
     return {"coverages": coverages, "regressors": np.array([np.convolve(row, kernel)[:n_volumes] for row in coverages])}
 
 

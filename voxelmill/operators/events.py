@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.columns import derive, named, over
+from voxelmill.functions.columns import derive, literal, named, over
 from voxelmill.functions.labels import task_of
+from voxelmill.functions.text import ascii_lower, number
 from voxelmill.operators import event_rules
 from voxelmill.operators.trials import scanned_trials, trigger
 from voxelmill.protocol import RUN_KEY
@@ -91,6 +92,30 @@ def filler_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
     return _events(trials, event_rules.filler(), zero).select(*EVENT_KEY, "filler", "onset_s", "duration_s")
 
 
+def found_filler_events(cells: DataFrame, zero: str = "rt") -> DataFrame:
+    """Like ``filler_events``, for whatever filler pictures the ``matching_cells`` of raw logs name, known or not."""
+    onset, length = (f"{event_rules.FILLER}{measure}" for measure in ("OnsetTime", "OnsetToOnsetTime"))
+    timed = derive(
+        scanned_trials(cells).where("NOT startswith(run, 'GNG')"),
+        picture=f"regexp_replace(clean_name, '{onset}|{length}', '')",
+        zero_ms=trigger(zero),
+        ms=number("cell_text"),
+    )
+    times = named(
+        clock_ms=f"max(ms) FILTER (WHERE contains(clean_name, '{onset}'))",
+        length_ms=f"max(ms) FILTER (WHERE contains(clean_name, '{length}'))",
+    )
+    shown = timed.groupBy(*RUN_KEY, "line_no", "zero_ms", "picture").agg(*times).where("clock_ms > 0")
+    columns = named(
+        ev_name=literal(event_rules.FILLER),
+        seq=f"row_number() {over(RUN_KEY, 'line_no, clock_ms, filler, picture')}",
+        filler="filler",
+        onset_s="(clock_ms - zero_ms) / 1000",
+        duration_s="length_ms / 1000",
+    )
+    return derive(shown, filler=ascii_lower("picture")).select(*RUN_KEY, *columns)
+
+
 def judged_events(trials: DataFrame, zero: str = "rt") -> DataFrame:
     """The events of all tasks, with the ``reason`` why an event cannot be used (null if it can).
 

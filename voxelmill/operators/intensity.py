@@ -1,10 +1,10 @@
 """Intensity levels of a run, and the volume-to-volume metrics that are scaled by them.
 
 A run's *analysis mask* is its ``brain``, if the slabs carry one, narrowed to the voxels whose mean over time
-reaches the run's robust threshold. ``unsplit`` is passed on to ``run_passes`` throughout.
+reaches the run's robust threshold.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,79 +12,127 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.columns import derive, derive_once, named
 from voxelmill.functions.histograms import HISTOGRAM, histogram, merge, quantiles
-from voxelmill.functions.kernels import fold_groups
+from voxelmill.functions.kernels import fold_groups, fold_stretches
 from voxelmill.operators.passes import Pass, run_passes
 from voxelmill.operators.slabs import GRID
-from voxelmill.protocol import RUN_KEY
+from voxelmill.protocol import RUN_KEY, VOLUME_KEY
+
+# What a slab contributes to a metric, and what ``add_up`` makes of it. ``squares`` has one sum per volume.
+MEASURES = f"n_mask int, squares array<double>, {HISTOGRAM}"
+TOTALS = "n_mask int, brain_median double, squares array<double>"
+
+# DVARS from t = 1, given the ``TOTALS`` of ``measure_changes``; null without signal in the mask.
+DVARS = "CASE WHEN brain_median != 0 THEN transform(squares, square -> 1000 / brain_median * sqrt(square / n_mask)) END"
 
 _LEVELS = ("p2", "p98", "threshold")
-_TOTALS = "n_mask int, brain_median double, squares array<double>"
+_PERCENTILES = "n_values bigint, p2 double, p50 double, p98 double, threshold double"
+
+
+def repeated_volumes(volumes: DataFrame) -> DataFrame:
+    """The volumes that come more than once, with their number of ``copies``. No image is read."""
+    return volumes.groupBy(*VOLUME_KEY).agg(*named(copies="count(*)")).where("copies > 1")
+
 
+def percentiles(volumes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per run: ``p2``, ``p50`` and ``p98`` of its ``n_values`` non-zero values, and the robust ``threshold``.
 
-def percentiles(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
-    """Per run: ``p2``, ``p50`` and ``p98`` of its ``n_values`` non-zero values, and the robust ``threshold``."""
-    return run_passes(_with_brain(slabs), _levels_pass(), unsplit=unsplit).where("n_values > 0").drop(*GRID)
+    Values are counted where they are read, and the copies of the ``repeated_volumes`` share one count. As long as
+    Spark finds that table small enough to broadcast, only histograms are shuffled.
+    """
+    weighted = volumes.join(repeated, list(VOLUME_KEY), "left").select(*RUN_KEY, "vox", "copies")
+    parts = fold_stretches(weighted, RUN_KEY, _count_volumes, "levels array<double>, counts array<double>")
+    return fold_groups(parts, RUN_KEY, read_levels, _PERCENTILES).where("n_values > 0")
 
 
-def analysis_masks(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
+def analysis_masks(slabs: DataFrame) -> DataFrame:
     """Per slab: the analysis ``mask``, the histogram of the non-zero values in it, and the run's levels."""
     columns = f"p2 double, p98 double, threshold double, mask array<boolean>, n_mask int, {HISTOGRAM}"
-    return run_passes(_with_brain(slabs), _levels_pass(), Pass(_mask_with_levels, columns), unsplit=unsplit)
+    return run_passes(_with_brain(slabs), levels_pass(), Pass(_mask_with_levels, columns))
 
 
 def normalisation(masks: DataFrame) -> DataFrame:
     """Per run of ``analysis_masks``: its levels, the size of its mask and the median within; null if all is 0."""
-    totals = fold_groups(masks.drop("mask"), [*RUN_KEY, *GRID, *_LEVELS], _add_up, _TOTALS)
+    totals = fold_groups(masks.drop("mask"), [*RUN_KEY, *GRID, *_LEVELS], partial(add_up, names=["n_mask"]), TOTALS)
     return totals.select(*RUN_KEY, *_LEVELS, "n_mask", *named(mask_fraction="n_mask / (nx * ny * nz)"), "brain_median")
 
 
-def dvars(slabs: DataFrame, unsplit: bool = False) -> DataFrame:
-    """DVARS per run as ``steps`` from t = 1: the RMS change within the analysis mask, per mille of its median."""
-    steps = "transform(squares, square -> 1000 / brain_median * sqrt(square / n_mask))"
-    return _squared_differences(slabs, "previous", True, unsplit).select(*RUN_KEY, *named(steps=steps))
+def dvars(slabs: DataFrame, narrow_mask: bool = True) -> DataFrame:
+    """DVARS per run as ``steps`` from t = 1: the RMS change within the mask, per mille of its median.
+
+    That is the analysis mask or, without ``narrow_mask``, the ``brain`` as supplied.
+    """
+    return _squared_differences(slabs, "previous", narrow_mask).select(*RUN_KEY, *named(steps=DVARS))
 
 
-def distance_from_middle(slabs: DataFrame, root: bool, narrow_mask: bool, unsplit: bool = False) -> DataFrame:
+def distance_from_middle(slabs: DataFrame, narrow_mask: bool, root: bool) -> DataFrame:
     """Each volume's (root) mean squared distance from the run's middle volume, and its changes as ``steps``.
 
-    It is measured within the analysis mask or, without ``narrow_mask``, within the ``brain`` as supplied.
+    The mask is chosen as in ``dvars``.
     """
     mean_square = "square / n_mask / (brain_median * brain_median)"
     distance = f"sqrt({mean_square})" if root else mean_square
-    totals = _squared_differences(slabs, "middle", narrow_mask, unsplit)
+    totals = _squared_differences(slabs, "middle", narrow_mask)
     series = derive_once(totals, ref_distance=f"transform(squares, square -> {distance})")
     steps = "transform(slice(ref_distance, 2, size(ref_distance)), (next, t) -> abs(next - ref_distance[t]))"
     return series.select(*RUN_KEY, "ref_distance", *named(steps=steps))
 
 
-def _squared_differences(slabs: DataFrame, against: str, narrow_mask: bool, unsplit: bool) -> DataFrame:
-    """The ``_TOTALS`` of each run with signal in its mask. ``squares`` has one sum over the mask per volume."""
-    kernel = partial(_measure_in_analysis_mask if narrow_mask else _measure_in_brain, against=against)
-    measure = Pass(kernel, f"n_mask int, squares array<double>, {HISTOGRAM}", _add_up, _TOTALS)
-    passes = [_levels_pass(), measure] if narrow_mask else [measure]
-    totals = run_passes(_with_brain(slabs), *passes, unsplit=unsplit)
-    return totals.where("brain_median IS NOT NULL")
-
-
-def _with_brain(slabs: DataFrame) -> DataFrame:
-    return slabs if "brain" in slabs.columns else derive(slabs, brain="array_repeat(true, n_voxels)")
-
+def levels_pass() -> Pass:
+    """The pass that gives later ones the run's percentiles and its robust ``threshold``."""
+    return Pass(count_levels, HISTOGRAM, read_levels, _PERCENTILES)
 
-def _levels_pass() -> Pass:
-    columns = "n_values bigint, p2 double, p50 double, p98 double, threshold double"
-    return Pass(_count_levels, HISTOGRAM, _read_levels, columns)
 
-
-def _count_levels(series: np.ndarray, brain: np.ndarray) -> dict:
+def count_levels(series: np.ndarray, brain: np.ndarray) -> dict:
+    """The histogram of the non-zero values within a mask."""
     values = series[:, brain]
     return histogram(values[values != 0])
 
 
-def _read_levels(parts: Iterator[dict]) -> dict:
+def read_levels(parts: Iterable[dict]) -> dict:
+    """The percentiles and the robust threshold of a run's histograms."""
     merged = merge(parts)
-    p2, p50, p98 = quantiles(merged, [0.02, 0.5, 0.98])
+    counted = merged | {"counts": np.rint(merged["counts"]).astype(np.int64)}
+    p2, p50, p98 = quantiles(counted, [0.02, 0.5, 0.98])
     threshold = None if p2 is None else p2 + 0.1 * (p98 - p2)
-    return {"n_values": merged["counts"].sum(), "p2": p2, "p50": p50, "p98": p98, "threshold": threshold}
+    return {"n_values": counted["counts"].sum(), "p2": p2, "p50": p50, "p98": p98, "threshold": threshold}
+
+
+def measure_changes(
+    series: np.ndarray, brain: np.ndarray, threshold: float | None, *, against: str = "previous"
+) -> dict:
+    """A slab's ``MEASURES`` within the analysis mask, against the ``previous`` or the ``middle`` volume."""
+    return _measure_in_brain(series, _analysis_mask(series, brain, threshold), against=against)
+
+
+def add_up(parts: Iterator[dict], names: Collection[str] = ("n_mask", "squares")) -> dict:
+    """Sum the named measures of a run's slabs, merge their histograms and find the median."""
+    total = next(parts)
+    for part in parts:
+        merged = merge([total, part])
+        total = {name: total[name] + part[name] for name in names if name not in merged} | merged
+    return total | {"brain_median": quantiles(total, [0.5])[0]}
+
+
+def _squared_differences(slabs: DataFrame, against: str, narrow_mask: bool) -> DataFrame:
+    """The ``TOTALS`` of each run with signal in its mask."""
+    kernel = partial(measure_changes if narrow_mask else _measure_in_brain, against=against)
+    measure = Pass(kernel, MEASURES, add_up, TOTALS)
+    passes = [levels_pass(), measure] if narrow_mask else [measure]
+    return run_passes(_with_brain(slabs), *passes).where("brain_median IS NOT NULL")
+
+
+def _with_brain(slabs: DataFrame) -> DataFrame:
+    return slabs if "brain" in slabs.columns else derive(slabs, brain="array_repeat(true, n_voxels)")
+
+
+def _count_volumes(volumes: Iterator[dict]) -> dict:
+    counts = np.zeros(1 << 16)
+    for volume in volumes:
+        found = np.bincount(volume["vox"].view(np.uint16))
+        counts[: len(found)] += found / (volume["copies"] or 1)
+    present = np.flatnonzero(counts[1:]) + 1
+    levels = np.sort(present.astype(np.int16))
+    return {"levels": levels, "counts": counts[levels]}
 
 
 def _analysis_mask(series: np.ndarray, brain: np.ndarray, threshold: float | None) -> np.ndarray:
@@ -97,23 +145,11 @@ def _mask_with_levels(
     series: np.ndarray, brain: np.ndarray, p2: float | None, p98: float | None, threshold: float | None
 ) -> dict:
     mask = _analysis_mask(series, brain, threshold)
-    return _count_levels(series, mask) | dict(mask=mask, n_mask=mask.sum(), p2=p2, p98=p98, threshold=threshold)
+    return count_levels(series, mask) | dict(mask=mask, n_mask=mask.sum(), p2=p2, p98=p98, threshold=threshold)
 
 
 def _measure_in_brain(series: np.ndarray, brain: np.ndarray, *, against: str) -> dict:
     values = series[:, brain]
     later, baseline = (values[1:], values[:-1]) if against == "previous" else (values, values[len(values) // 2])
     squares = np.square(np.subtract(later, baseline, dtype=float)).sum(axis=1)
-    return _count_levels(series, brain) | {"n_mask": brain.sum(), "squares": squares}
-
-
-def _measure_in_analysis_mask(series: np.ndarray, brain: np.ndarray, threshold: float | None, *, against: str) -> dict:
-    return _measure_in_brain(series, _analysis_mask(series, brain, threshold), against=against)
-
-
-def _add_up(parts: Iterator[dict]) -> dict:
-    total = next(parts)
-    for part in parts:
-        sums = {name: total[name] + part[name] for name in ("n_mask", "squares") if name in part}
-        total = merge([total, part]) | sums
-    return total | {"brain_median": quantiles(total, [0.5])[0]}
+    return count_levels(series, brain) | {"n_mask": brain.sum(), "squares": squares}

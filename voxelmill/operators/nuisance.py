@@ -16,7 +16,7 @@ NUISANCE_COLUMNS = (*RUN_KEY, "n_volumes", "image_voxels", "n_motion_points", "c
 
 
 def assemble(outliers: DataFrame, tissue: DataFrame, motion: DataFrame) -> DataFrame:
-    """Join ``run_outliers``, ``tissue_means`` and the motion ``by_run`` into one row per imaged run.
+    """Join ``run_outliers``, the tissue series and the motion ``by_run`` into one row per imaged run.
 
     ``confounds`` has a row per volume with the eight ``SERIES``, null where one is missing; motion beyond
     the image is ignored. ``is_complete`` tells whether all are there and finite. The spike columns stay a list.

@@ -6,12 +6,11 @@ small results travel between them.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.kernels import fold_groups, inputs_of, map_records, map_rows
+from voxelmill.functions.kernels import fold_groups, map_rows
 from voxelmill.operators.slabs import GRID, PLACEMENT, attach, spread
 from voxelmill.protocol import RUN_KEY
 
@@ -27,32 +26,10 @@ class Pass(NamedTuple):
     run_columns: str = ""
 
 
-def run_passes(slabs: DataFrame, *passes: Pass, unsplit: bool = False) -> DataFrame:
-    """The results of the last pass, per run or per slab.
-
-    If the runs are known to be ``unsplit`` (see ``fits_one_slab``), there is nothing to bring together, and all
-    passes are done in one go.
-    """
+def run_passes(slabs: DataFrame, *passes: Pass) -> DataFrame:
+    """The results of the last pass, per run or per slab."""
     *earlier, last = passes
-    if unsplit:
-        returns, keep = (last.run_columns, _RUN) if last.per_run else (last.slab_columns, PLACEMENT)
-        steps = [(step, inputs_of(step.per_slab)) for step in passes]
-        needed = {*keep, *(name for _, inputs in steps for name in inputs)}
-        rows = slabs.selectExpr(*(name for name in slabs.columns if name in needed))
-        return map_records(rows, partial(_in_one_go, steps), returns, keep)
     if earlier:
         slabs = attach(slabs, spread(run_passes(slabs, *earlier)).drop(*GRID))
     results = map_rows(slabs, last.per_slab, last.slab_columns, keep=PLACEMENT)
     return fold_groups(results, _RUN, last.per_run, last.run_columns, order=["slab"]) if last.per_run else results
-
-
-def _in_one_go(steps: list[tuple[Pass, list[str]]], slab: dict) -> dict | None:
-    result = {}
-    for step, inputs in steps:
-        known = slab | result
-        result = step.per_slab(*(known[name] for name in inputs))
-        if result is not None and step.per_run:
-            result = step.per_run(iter([result]))
-        if result is None:
-            break
-    return result

@@ -1,49 +1,89 @@
-"""Preparing runs for the model: what is measured on the despiked image, and the report on the result."""
+"""Preparing runs for the model: their images, the signals measured on the way, and the report on the result.
+
+One shuffle and two passes do it all. The first finds the run's intensity levels. The second masks, despikes and
+smooths each slab, and also takes its share of DVARS and of the tissue signals.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import total
 from voxelmill.functions.columns import derive, named
-from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.functions.histograms import HISTOGRAM, histogram, merge
+from voxelmill.functions.kernels import fold_groups, map_rows, unmask
 from voxelmill.functions.shuffles import merge_join
-from voxelmill.operators.despiking import SPIKE_FROM, despike_series
+from voxelmill.operators import intensity, smoothing
+from voxelmill.operators.despiking import SPIKE_FROM, column_medians, despike_series
+from voxelmill.operators.passes import Pass, run_passes
 from voxelmill.operators.regions import TISSUE_SUMS, TISSUES, tissue_aggregates, tissue_sums
 from voxelmill.operators.slabs import to_voxels
-from voxelmill.operators.smoothing import SMOOTH_MAPS
-from voxelmill.protocol import RUN_KEY
+from voxelmill.protocol import RUN_KEY, SMOOTHING_HALF_WIDTH_MM
 
 IS_INTACT = "intact_voxels <=> image_voxels"
 
+_COUNTS = "n_brain int, n_despiked bigint, intact_voxels int"
+_SIGNALS = f"{intensity.MEASURES}, {TISSUE_SUMS}, {_COUNTS}"
 
-def despiked_tissue_means(masked_slabs: DataFrame) -> DataFrame:
-    """Like ``tissue_means``, but on the masked and despiked image.
 
-    Adds the counts ``n_brain`` and ``n_despiked``, and the ``intact_voxels`` that the slabs cover.
+def prepare(halo_slabs: DataFrame, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM) -> DataFrame:
+    """The ``masked``, the ``despiked`` and the smoothed ``series`` of slabs with a halo and all three masks.
+
+    Each row also holds what ``run_signals`` adds up. Runs without brain voxels have no images. The smoothed image is
+    what models are fitted to, so it keeps double precision. Both passes despike, which costs less than a shuffle.
     """
-    returns = f"{TISSUE_SUMS}, n_brain int, n_despiked bigint"
-    sums = map_rows(masked_slabs, _despiked_sums, returns, keep=[*RUN_KEY, "n_voxels"])
-    counts = {"n_brain": "sum(n_brain)", "n_despiked": "sum(n_despiked)", "intact_voxels": "sum(n_voxels)"}
-    totals = named(**tissue_aggregates(), **counts)
-    return sums.groupBy(*RUN_KEY).agg(*totals)
+    survey = Pass(
+        _survey_slab,
+        f"{HISTOGRAM}, despiked_levels array<double>, despiked_counts array<bigint>",
+        _run_levels,
+        "threshold double, brightness double",
+    )
+    images = f"{smoothing.SMOOTHED}, masked binary, despiked binary, {_SIGNALS}"
+    return run_passes(halo_slabs, survey, Pass(partial(_prepare_slab, half_width_mm=half_width_mm), images))
 
 
-def _despiked_sums(series: np.ndarray, brain: np.ndarray, csf: np.ndarray, wm: np.ndarray) -> dict:
-    values, spikiness = despike_series(series[:, brain])
-    counts = {"n_brain": brain.sum(), "n_despiked": (spikiness > SPIKE_FROM).sum()}
-    return tissue_sums(unmask(values, brain), csf, wm) | counts
+def measure(masked_slabs: DataFrame) -> DataFrame:
+    """What ``run_signals`` adds up, taken from the original image of slabs with all three masks."""
+    return run_passes(masked_slabs, intensity.levels_pass(), Pass(_measure_slab, _SIGNALS))
+
+
+def run_signals(measured: DataFrame) -> DataFrame:
+    """Per run of ``prepare`` or ``measure``: DVARS as ``steps``, the series ``csf`` and ``wm``, and some counts.
+
+    A series is null if its mask is empty. ``intact_voxels`` is how much of the image the slabs cover.
+    """
+    names = [column.split()[0] for column in _SIGNALS.split(",")]
+    parts, returns = measured.select(*RUN_KEY, "slab", *names), f"{intensity.TOTALS}, {TISSUE_SUMS}, {_COUNTS}"
+    totals = fold_groups(parts, RUN_KEY, partial(intensity.add_up, names=names), returns, order=["slab"])
+    means = {roi: f"if(n_{roi} > 0, transform({roi}_sums, summed -> summed / n_{roi}), NULL)" for roi in TISSUES}
+    return totals.select(*RUN_KEY, "n_brain", "n_despiked", "intact_voxels", *named(steps=intensity.DVARS, **means))
+
+
+def despiked_tissue_means(masked_slabs: DataFrame) -> DataFrame:
+    """Only the tissue series of ``prepare``, with the run's number of brain voxels, ``n_brain``."""
+    sums = map_rows(masked_slabs, _despiked_sums, f"{TISSUE_SUMS}, n_brain int", keep=RUN_KEY)
+    return sums.groupBy(*RUN_KEY).agg(*named(**tissue_aggregates(), n_brain="sum(n_brain)"))
+
 
+def residual_deviations(prepared: DataFrame) -> DataFrame:
+    """Per run of ``prepare``: ``residual_mad``, the mean over its brain voxels of their median absolute deviation."""
+    masked = prepared.where("masked IS NOT NULL")
+    sums = map_rows(masked, _summed_deviation, "deviation double", keep=[*RUN_KEY, "n_brain"])
+    return sums.groupBy(*RUN_KEY).agg(*named(residual_mad="sum(deviation) / sum(n_brain)"))
 
-def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
+
+def preparation_report(nuisance: DataFrame, prepared: DataFrame) -> DataFrame:
     """Per run: whether it is fit for the model (``status``), and what the preparation did to it.
 
-    ``nuisance`` must have been assembled from ``despiked_tissue_means``.
+    ``nuisance`` must have been assembled from the ``run_signals`` of ``prepared``.
     """
     # All voxels have equally many values, so the variance within them and between them simply add up.
     pooled = named(
         pooled_mean="avg(smooth_mean)", pooled_sd="sqrt(avg(smooth_sd * smooth_sd) + var_pop(smooth_mean))"
     )
-    levels = to_voxels(smoothed, *SMOOTH_MAPS, inside="brain").groupBy(*RUN_KEY).agg(*pooled)
+    levels = to_voxels(prepared, *smoothing.SMOOTH_MAPS, inside="brain").groupBy(*RUN_KEY).agg(*pooled)
     status = f"""
         CASE WHEN NOT ({IS_INTACT}) THEN 'broken_image'
              WHEN n_brain = 0 THEN 'no_mask'
@@ -58,3 +98,62 @@ def preparation_report(nuisance: DataFrame, smoothed: DataFrame) -> DataFrame:
     if_masked = {name: f"CASE WHEN n_brain > 0 THEN {measure} END" for name, measure in measures.items()}
     runs = merge_join(derive(nuisance, status=status), levels, on=RUN_KEY)
     return runs.select(*RUN_KEY, "status", "n_volumes", *named(n_outliers="size(spikes)", **if_masked))
+
+
+def _survey_slab(series: np.ndarray, brain: np.ndarray, halo_voxels: int, n_voxels: int) -> dict:
+    own = slice(halo_voxels, halo_voxels + n_voxels)
+    despiked = histogram(despike_series(series[:, own][:, brain[own]])[0])
+    original = intensity.count_levels(series[:, own], brain[own])
+    return original | {f"despiked_{name}": part for name, part in despiked.items()}
+
+
+def _run_levels(parts: Iterator[dict]) -> dict:
+    original = despiked = histogram(np.empty(0))
+    for part in parts:
+        original = merge([original, part])
+        despiked = merge([despiked, {name: part[f"despiked_{name}"] for name in despiked}])
+    return intensity.read_levels([original]) | {"brightness": smoothing.brightness_of(despiked)}
+
+
+def _prepare_slab(
+    series: np.ndarray,
+    brain: np.ndarray,
+    csf: np.ndarray,
+    wm: np.ndarray,
+    threshold: float | None,
+    brightness: float | None,
+    nx: int,
+    ny: int,
+    voxel_mm: float,
+    halo_voxels: int,
+    n_voxels: int,
+    *,
+    half_width_mm: float,
+) -> dict:
+    own = slice(halo_voxels, halo_voxels + n_voxels)
+    values, spikiness = despike_series(series[:, brain])
+    despiked = unmask(values, brain)[:, own]
+    signals = intensity.measure_changes(series[:, own], brain[own], threshold)
+    signals |= tissue_sums(despiked, csf[own], wm[own])
+    n_despiked = unmask((spikiness > SPIKE_FROM).sum(axis=0), brain)[own].sum()
+    signals |= {"n_brain": brain[own].sum(), "n_despiked": n_despiked, "intact_voxels": n_voxels}
+    if brightness is None:
+        return signals
+    smoothed = smoothing.smooth_values(values, brain.reshape(-1, ny, nx), own, brightness, voxel_mm / half_width_mm)
+    return signals | smoothed | {"masked": (series * brain)[:, own], "despiked": despiked.astype(np.float32)}
+
+
+def _measure_slab(
+    series: np.ndarray, brain: np.ndarray, csf: np.ndarray, wm: np.ndarray, threshold: float | None
+) -> dict:
+    counts = {"n_brain": brain.sum(), "n_despiked": 0, "intact_voxels": len(brain)}
+    return intensity.measure_changes(series, brain, threshold) | tissue_sums(series, csf, wm) | counts
+
+
+def _despiked_sums(series: np.ndarray, brain: np.ndarray, csf: np.ndarray, wm: np.ndarray) -> dict:
+    return tissue_sums(unmask(despike_series(series[:, brain])[0], brain), csf, wm) | {"n_brain": brain.sum()}
+
+
+def _summed_deviation(masked: np.ndarray, brain: np.ndarray) -> dict:
+    values = masked[:, brain]
+    return {"deviation": column_medians(np.abs(values - column_medians(values))).sum()}

@@ -1,8 +1,8 @@
 """Correcting head movement and slice timing together, over all runs of a task.
 
 Slices are first shifted in time where the scanner took them. Each volume is then moved rigidly onto the
-task's target volume and resampled once, which amounts to interpolating in space and time at the moved
-position. Unlike the voxel-wise steps this needs whole volumes, so runs are cut along time instead of space.
+task's target volume, shifted in the same way, and resampled once. That amounts to interpolating in space and time
+at the moved position. Unlike the voxel-wise steps this needs whole volumes, so runs are cut along time, not space.
 """
 
 from functools import partial
@@ -10,66 +10,97 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import derive, named
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
-from voxelmill.functions.resampling import curvatures, gradients, grid_points, interpolate
+from voxelmill.functions.rigid import estimate_poses, undo_poses
 from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators.slabs import GRID
 from voxelmill.operators.timing import SliceOrder, slice_delays
-from voxelmill.protocol import HEAD_RADIUS_MM, MOTION_PARAMETERS, RUN_KEY, SLICE_ORDER, TASK_KEY
+from voxelmill.protocol import MOTION_PARAMETERS, RUN_KEY, SLICE_ORDER, VOLUME_KEY
 
 CHUNK_VALUES = 1 << 21
 
-_CHUNK_KEY = (*RUN_KEY, "chunk")
+_CHUNK_KEY = (*RUN_KEY, *GRID, "chunk")
+_TARGET_KEY = ("session_id", "task", *GRID)
+_STAMPS = ("t", "subject_id", "acquired_at")
 _TARGET_VOLUMES = 3
-_MAX_ITERATIONS, _SMALLEST_STEP_MM = 20, 0.005
+_FITTED_VALUES = 1 << 17
 
 
 def realign(volumes: DataFrame, order: SliceOrder = SLICE_ORDER, chunk_values: int = CHUNK_VALUES) -> DataFrame:
-    """One row per volume: the realigned ``vox``, the head's position and the RMS misfit before and after.
+    """One row per volume: the realigned ``vox``, the head's position, the RMS misfits and a ``status``.
 
-    The target is the median of the task's first three volumes, so one scanner spike does not spoil it; blank
-    ones are passed over. Positions are relative to it, about the centre of the grid. They are null if all
-    of the task's runs start blank.
+    The target is the median of the task's first three complete volumes, wherever in its runs they are, so that
+    neither a scanner spike nor a blank start spoils it. Positions are relative to it, about the centre of the grid.
+    The status is ``ok``, ``not_converged`` or, for a volume of zeros, ``blank``; that one has no position.
     """
     length = f"greatest(4, int({chunk_values} div (nx * ny * nz)))"
     # The last volume of a chunk also goes to the next, whose first volume is interpolated from it.
     members = volumes.selectExpr("*", f"explode(sequence(int(t div {length}), int((t + 1) div {length}))) AS chunk")
-    frames = "sort_array(collect_set(struct(t, acquired_at, vox)))"
-    contents = named(
-        **{name: f"max({name})" for name in ("subject_id", *GRID)},
-        first_t=f"max(chunk * {length})",
-        series=f"{frames}.vox",
-        times=f"{frames}.acquired_at",
-    )
-    chunks = members.groupBy(*_CHUNK_KEY).agg(*contents)
+    # Joins would add these null checks to the second pass only, and the two could not share the shuffle.
+    members = members.where(" AND ".join(f"{name} IS NOT NULL" for name in _CHUNK_KEY))
+    frames = named(frames=f"sort_array(collect_set(struct({', '.join(_STAMPS)}, vox)))")
+    gathered = members.groupBy(*_CHUNK_KEY).agg(*frames)
+    chunks = derive(gathered, series="frames.vox", n_borrowed=f"int(frames[0].t < chunk * {length})")
 
-    starts = derive(volumes.where(f"t < {_TARGET_VOLUMES} AND array_max(vox) > 0"), task=task_of())
-    earliest = f"slice(sort_array(collect_set(struct(run, t, vox))), 1, {_TARGET_VOLUMES}).vox"
-    targets = starts.groupBy(*TASK_KEY).agg(*named(earliest=earliest))
-    wanted = merge_join(derive(members.select(*_CHUNK_KEY).distinct(), task=task_of()), targets, on=TASK_KEY)
+    offers = map_rows(chunks, partial(_offer_target, order=order), "quality int, target array<float>", keep=_CHUNK_KEY)
+    best = named(target="min_by(target, struct(-quality, run, chunk))")
+    targets = derive(offers, task=task_of()).groupBy(*_TARGET_KEY).agg(*best)
+    wanted = merge_join(derive(members.select(*_CHUNK_KEY).distinct(), task=task_of()), targets, on=_TARGET_KEY)
 
     returns = """
-        vox array<array<smallint>>, poses array<array<double>>, rms_before array<double>, rms_after array<double>"""
-    joined = merge_join(chunks, wanted, on=_CHUNK_KEY)
-    carried = [*RUN_KEY, "subject_id", *GRID]
-    aligned = map_rows(joined, partial(_realign_chunk, order=order), returns, keep=[*carried, "first_t", "times"])
+        vox array<array<smallint>>, poses array<array<double>>, converged array<boolean>,
+        rms_before array<double>, rms_after array<double>"""
+    joined = derive(merge_join(chunks, wanted, on=_CHUNK_KEY), **{name: f"frames.{name}" for name in _STAMPS})
+    kept = [*RUN_KEY, *GRID, "n_borrowed", *_STAMPS]
+    aligned = map_rows(joined, partial(_realign_chunk, order=order), returns, kept)
+    measures = {name: f"poses[place][{index}]" for index, name in enumerate(MOTION_PARAMETERS)}
+    measures |= {name: f"{name}[place]" for name in ("rms_before", "rms_after")}
     per_volume = named(
-        t="first_t + place",
-        acquired_at="times[place + int(first_t > 0)]",
-        **{name: f"poses[place][{index}]" for index, name in enumerate(MOTION_PARAMETERS)},
-        rms_before="rms_before[place]",
-        rms_after="rms_after[place]",
+        **{name: f"{name}[place + n_borrowed]" for name in _STAMPS},
+        **{name: f"nanvl({measure}, NULL)" for name, measure in measures.items()},
+        status="if(isnan(rms_before[place]), 'blank', if(converged[place], 'ok', 'not_converged'))",
         vox="volume",
     )
-    return aligned.selectExpr("*", "posexplode(vox) AS (place, volume)").select(*carried, *per_volume)
+    return aligned.selectExpr("*", "posexplode(vox) AS (place, volume)").select(*RUN_KEY, *GRID, *per_volume)
+
+
+def pose_series(realigned: DataFrame) -> DataFrame:
+    """The positions of ``realign`` as one row per run, with six ``points`` per volume."""
+    points = collect_ordered(f"array({', '.join(MOTION_PARAMETERS)})", "t")
+    return realigned.groupBy(*RUN_KEY).agg(*named(points=points))
+
+
+def doubtful_volumes(realigned: DataFrame) -> DataFrame:
+    """The volumes of ``realign`` that have no position, or one whose search did not converge."""
+    return realigned.where("status != 'ok'").select(*VOLUME_KEY, "status")
+
+
+def _time_corrected(series: np.ndarray, shape: tuple[int, int, int], n_borrowed: int, order: SliceOrder) -> np.ndarray:
+    """The chunk's own volumes at their start. A slice that was lost is neither filled in nor mixed into the next."""
+    values = series.astype(np.float32).reshape(-1, *shape)
+    recorded = values.any(axis=(2, 3), keepdims=True)
+    change = np.diff(values, axis=0) * (recorded[1:] & recorded[:-1])
+    values[1:] -= slice_delays(shape[0], order)[:, None, None] * change
+    return values[n_borrowed:]
+
+
+def _offer_target(series: np.ndarray, n_borrowed: int, nx: int, ny: int, nz: int, *, order: SliceOrder) -> dict | None:
+    """A target from the chunk's first volumes with the most slices; its ``quality`` is how many they have in all."""
+    images = _time_corrected(series, (nz, ny, nx), n_borrowed, order)
+    n_slices = images.any(axis=(2, 3)).sum(axis=1)
+    if not n_slices.any():
+        return None
+    chosen = np.flatnonzero(n_slices == n_slices.max())[:_TARGET_VOLUMES]
+    return {"quality": n_slices[chosen].sum(), "target": np.median(images[chosen], axis=0).ravel()}
 
 
 def _realign_chunk(
     series: np.ndarray,
-    earliest: np.ndarray | None,
-    chunk: int,
+    target: np.ndarray | None,
+    n_borrowed: int,
     nx: int,
     ny: int,
     nz: int,
@@ -77,64 +108,21 @@ def _realign_chunk(
     *,
     order: SliceOrder,
 ) -> dict | None:
-    values = series.astype(np.float32).reshape(-1, nz, ny, nx)
-    values -= slice_delays(nz, order)[:, None, None] * np.diff(values, axis=0, prepend=values[:1])
-    images = values[1:] if chunk else values
+    images = _time_corrected(series, (nz, ny, nx), n_borrowed, order)
     if not len(images):
         return None
-    if earliest is None:
-        return {"vox": np.rint(images.reshape(len(images), -1))}
-    return _register_rigidly(images, np.median(earliest, axis=0).reshape(nz, ny, nx), voxel_mm)
-
-
-def _register_rigidly(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
-    # A single saturated voxel would outweigh all the others, so positions are estimated on clipped images.
-    ceiling = np.float32(1.25 * np.quantile(target[target >= target.mean()], 0.98, method="lower"))
-    estimates = _estimate_poses(np.minimum(images, ceiling), np.minimum(target, ceiling), voxel_mm)
-    return estimates | {"vox": np.rint(_resample(images, estimates["poses"], voxel_mm))}
-
-
-def _estimate_poses(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
-    """Gauss-Newton least squares for all volumes at once. A volume stops when a step no longer helps it."""
-    points, slopes = grid_points(target.shape), gradients(target)
-    movement = np.vstack([np.cross(points - points.mean(axis=1, keepdims=True), slopes, axis=0), slopes / voxel_mm])
-    # A change of brightness, and the blur that interpolation adds along each axis, must not pass for movement.
-    appearance = np.vstack([target.ravel(), curvatures(target)])
-    solver = np.linalg.pinv(np.vstack([movement, appearance]), rcond=1e-6)
-    appearance_solver = np.linalg.pinv(appearance, rcond=1e-6)
-
-    def misfit(rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.square(rows - rows @ appearance_solver @ appearance).mean(axis=1))
-
-    current, poses = images.reshape(len(images), -1), np.zeros((len(images), 6))
-    before = misfit(current)
-    after, moving = before.copy(), np.arange(len(images))
-    for _ in range(_MAX_ITERATIONS):
-        solved = current @ solver
-        steps = solved[:, :6] / np.maximum(solved[:, 6:7], 0.1)
-        worthwhile = np.abs(steps) @ np.repeat([HEAD_RADIUS_MM, 1], 3) >= _SMALLEST_STEP_MM
-        moving = moving[worthwhile]
-        if not len(moving):
-            break
-        trial = poses[moving] - steps[worthwhile]
-        resampled = _resample(images[moving], trial, voxel_mm)
-        errors = misfit(resampled)
-        better = errors < after[moving]
-        moving, current = moving[better], resampled[better]
-        poses[moving], after[moving] = trial[better], errors[better]
-    return {"poses": poses, "rms_before": before, "rms_after": after}
-
-
-def _resample(images: np.ndarray, poses: np.ndarray, voxel_mm: float) -> np.ndarray:
-    """Each volume as it would look had the head not moved to its pose."""
-    points = grid_points(images.shape[1:])
-    centre = points.mean(axis=1, keepdims=True)
-    moved = _rotation_matrices(poses[:, :3]) @ (points - centre) + (centre + poses[:, 3:, None] / voxel_mm)
-    return interpolate(images, moved.astype(np.float32))
-
-
-def _rotation_matrices(vectors: np.ndarray) -> np.ndarray:
-    """The matrix of each rotation vector (Rodrigues' formula)."""
-    angles = np.linalg.norm(vectors, axis=1)[:, None, None]
-    cross = np.cross(np.eye(3), vectors[:, None, :])
-    return np.eye(3) + np.sinc(angles / np.pi) * cross + np.sinc(angles / (2 * np.pi)) ** 2 / 2 * (cross @ cross)
+    result = {
+        "vox": np.zeros((len(images), images[0].size), np.int16),
+        "poses": np.full((len(images), len(MOTION_PARAMETERS)), np.nan),
+        "converged": np.zeros(len(images), bool),
+        "rms_before": np.full(len(images), np.nan),
+        "rms_after": np.full(len(images), np.nan),
+    }
+    filled, step = np.flatnonzero(images.any(axis=(1, 2, 3))), max(1, _FITTED_VALUES // images[0].size)
+    for start in range(0, len(filled), step):
+        some = filled[start : start + step]
+        estimates = estimate_poses(images[some], target.reshape(nz, ny, nx), voxel_mm)
+        estimates["vox"] = np.rint(undo_poses(images[some], estimates["poses"], voxel_mm))
+        for name, values in estimates.items():
+            result[name][some] = values
+    return result

@@ -8,6 +8,7 @@ The templates are a fixed pair of images that does not grow with the study, so t
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,52 +20,90 @@ from voxelmill.functions.resampling import gradients, grid_points, warp
 from voxelmill.functions.shuffles import across_cores, merge_join
 from voxelmill.protocol import RUN_KEY, SESSION_KEY, STANDARD_TEMPLATE, STUDY_TEMPLATE
 
+IMAGE_KEY = ("session_id", "image_name", "template_name")
+
 _SHAPE = "array(nz, ny, nx)"
-_AFFINE = "affine array<array<double>>"
-_MAX_ITERATIONS, _MIN_GAIN = 30, 1e-3
+_LINK = "affine array<array<double>>, converged boolean"
+_MAX_ITERATIONS, _MIN_GAIN = 60, 1e-3
 
 
 def structural_links(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per session: its ``t1`` image as ``vox`` and ``shape``, and the ``affine`` from the study template to it."""
-    pairs = _for_templates(_structural(anatomy), _fixed(templates), STUDY_TEMPLATE)
-    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["session_id", "vox", "shape"])
+    """Per session: its ``t1`` image as ``vox`` and ``shape``, and the ``affine`` from the study template to it.
+
+    The ``status`` is ``ok``, or ``blank`` for a constant image, which has no link.
+    """
+    images = derive(_structural(anatomy), status=f"if({_is_constant('vox')}, 'blank', 'ok')")
+    pairs = _for_templates(images, _fixed(templates), STUDY_TEMPLATE)
+    return map_rows(pairs, _link, _LINK, keep=["session_id", "status", "vox", "shape"])
 
 
-def functional_links(volumes: DataFrame, anatomy: DataFrame) -> DataFrame:
-    """Per run: its first volume as ``vox`` and ``shape``, and the ``affine`` from the structural image to it."""
-    firsts = volumes.where("t = 0").selectExpr(*RUN_KEY, "vox", f"{_SHAPE} AS shape").dropDuplicates(list(RUN_KEY))
-    brains = _structural(anatomy).selectExpr("session_id", "vox AS brain", "shape AS brain_shape")
-    pairs = merge_join(across_cores(firsts, *SESSION_KEY), brains, on=SESSION_KEY, how="inner")
-    return map_rows(pairs, _link_by_outline, _AFFINE, keep=[*RUN_KEY, "vox", "shape"])
+def functional_links(means: DataFrame, anatomy: DataFrame) -> DataFrame:
+    """Per run of ``mean_images``: that image as ``vox`` and ``shape``, and the ``affine`` from the ``t1`` to it.
+
+    Every run keeps its row. It has no link if its ``status`` is ``blank`` (constant) or ``no_t1``.
+    """
+    runs = across_cores(means.selectExpr(*RUN_KEY, "mean_value AS vox", f"{_SHAPE} AS shape"), *SESSION_KEY)
+    brains = _structural(anatomy).where(f"NOT {_is_constant('vox')}")
+    pairs = merge_join(runs, brains.selectExpr("session_id", "vox AS fixed", "shape AS fixed_shape"), on=SESSION_KEY)
+    status = f"CASE WHEN {_is_constant('vox')} THEN 'blank' WHEN fixed IS NULL THEN 'no_t1' ELSE 'ok' END"
+    return map_rows(derive(pairs, status=status), _link, _LINK, keep=[*RUN_KEY, "status", "vox", "shape"])
 
 
 def template_links(templates: DataFrame) -> DataFrame:
     """Per template: its image as ``fixed`` and ``fixed_shape``, and the ``affine`` from it to the study template."""
     study = templates.where(f"template_name = '{STUDY_TEMPLATE}'").selectExpr("vox", f"{_SHAPE} AS shape")
     pairs = _for_templates(study, _fixed(templates), STUDY_TEMPLATE, STANDARD_TEMPLATE)
-    return map_rows(pairs, _link_by_intensity, _AFFINE, keep=["template_name", "fixed", "fixed_shape"])
+    return map_rows(pairs, _link, _LINK, keep=["template_name", "fixed", "fixed_shape"])
 
 
-def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFrame) -> DataFrame:
-    """Chain the links. One row per session, ``image`` (``t1`` or a run label) and template.
+def to_templates(structural: DataFrame, functional: DataFrame, templates: DataFrame, masks: DataFrame) -> DataFrame:
+    """Chain the links. One row per session, ``image_name`` (``t1`` or a run label) and template, with its ``status``.
 
-    It holds the resampled ``vox``, the ``affine`` from the template to the image, the ``overlap`` (Dice)
-    of the two brain outlines and the ``correlation`` of the intensities.
+    If that is ``ok``, it holds the resampled ``vox`` and brain ``mask``, the ``affine`` from the template to the image
+    and its ``inverse``, and whether all links ``converged``. ``cc`` is the correlation with the template, and ``dice``
+    the overlap of the voxels that are brighter than their image's mean.
     """
-    own = structural.selectExpr("session_id", "'t1' AS image", "vox", "shape", "affine AS to_t1")
-    runs = functional.selectExpr("session_id", "run AS image", "vox", "shape", "affine AS to_run")
-    runs = merge_join(runs, own.select("session_id", "to_t1"), on=SESSION_KEY, how="inner")
-    onward = template_links(templates).withColumnRenamed("affine", "to_study")
-    chains = _for_templates(runs.unionByName(own, allowMissingColumns=True), onward, STUDY_TEMPLATE, STANDARD_TEMPLATE)
-    returns = f"nx int, ny int, nz int, vox array<float>, {_AFFINE}, overlap double, correlation double"
-    return map_rows(chains, _follow_chain, returns, keep=["session_id", "image", "template_name"])
+    links = ["status", "vox", "shape", "converged"]
+    own = structural.selectExpr("session_id", "'t1' AS image_name", *links, "affine AS to_t1")
+    brains = masks.where("roi = 'brain'").select(*RUN_KEY, "weights").dropDuplicates(list(RUN_KEY))
+    runs = merge_join(functional.selectExpr(*RUN_KEY, *links, "affine AS to_run"), brains, on=RUN_KEY)
+    runs = merge_join(runs, own.selectExpr("session_id", "to_t1", "converged AS t1_converged"), on=SESSION_KEY)
+    images = runs.withColumnRenamed("run", "image_name").unionByName(own, allowMissingColumns=True)
+    onward = template_links(templates).withColumnsRenamed({"affine": "to_study", "converged": "template_converged"})
+    chains = _for_templates(images, onward, STUDY_TEMPLATE, STANDARD_TEMPLATE)
+    chains = derive(chains, converged="converged AND t1_converged IS NOT FALSE AND template_converged")
+    returns = """
+        nx int, ny int, nz int, vox array<float>, mask array<float>,
+        affine array<array<double>>, inverse array<array<double>>, cc double, dice double"""
+    return map_rows(chains, _follow_chain, returns, keep=[*IMAGE_KEY, "status", "converged"])
+
+
+def with_inverse(links: DataFrame) -> DataFrame:
+    """The links without their images, each with the ``inverse`` of its ``affine``."""
+    keep = [name for name in links.columns if name not in ("vox", "shape")]
+    return map_rows(links.where("affine IS NOT NULL"), _invert, "inverse array<array<double>>", keep)
+
+
+def alignment_report(registered: DataFrame, carried: DataFrame) -> DataFrame:
+    """Per row of ``to_templates``: its matrix and fit, and the number and largest effect of its ``carry_maps``."""
+    maps = named(n_maps="int(count(*))", peak_cope="max(peak_cope)")
+    per_image = carried.withColumnRenamed("run", "image_name").groupBy(*IMAGE_KEY).agg(*maps)
+    matrix = {f"m{row + 1}{column + 1}": f"affine[{row}][{column}]" for row in range(3) for column in range(4)}
+    columns = named(**matrix, cc="cc", dice="dice", n_maps="if(status = 'ok', coalesce(n_maps, 0), NULL)")
+    return registered.join(per_image, list(IMAGE_KEY), "left").select(*IMAGE_KEY, "status", *columns, "peak_cope")
+
+
+def unfinished_images(registered: DataFrame) -> DataFrame:
+    """The rows of ``to_templates`` that were skipped or did not converge, with the ``reason``."""
+    reason = named(reason="if(status = 'ok', 'not_converged', status)")
+    return registered.where("converged IS NOT TRUE").select(*IMAGE_KEY, *reason)
 
 
 def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_TEMPLATE) -> DataFrame:
     """Resample first-level maps onto a template's grid, keeping their layout so that higher levels can use them.
 
     A template voxel gets a value if most of what it samples was fitted. Values are averaged over fitted
-    voxels only, so the edge of the brain is not diluted.
+    voxels only, so the edge of the brain is not diluted. ``peak_cope`` is the largest absolute effect before that.
     """
     contrasts = derive(
         maps.selectExpr("*", "posexplode(contrast_nos) AS (number, contrast_no)"),
@@ -75,20 +114,25 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     whole = {name: f"flatten(collect_list(struct({', '.join(images)})).{name})" for name in images}
     per_map = named(shape=f"first({_SHAPE})", dof="max(dof)", left_out="first(left_out)", **whole)
     native = across_cores(contrasts, *RUN_KEY).groupBy(*RUN_KEY, "contrast_no").agg(*per_map)
-    links = registered.where(f"template_name = {literal(template)}")
-    links = links.selectExpr("session_id", "image AS run", "template_name", "nx", "ny", "nz", "affine")
+    links = registered.where(f"status = 'ok' AND template_name = {literal(template)}")
+    links = links.selectExpr("session_id", "image_name AS run", "template_name", "nx", "ny", "nz", "affine")
     pairs = merge_join(native, links, on=RUN_KEY, how="inner")
     pairs = derive(pairs, problem="string(NULL)", contrast_nos="array(contrast_no)")
     keep = [*RUN_KEY, "template_name", "nx", "ny", "nz", "problem", "left_out", "dof", "contrast_nos"]
-    returns = "peak_t double, places array<int>, cope array<array<double>>, varcope array<array<double>>"
+    returns = """
+        peak_t double, peak_cope double, places array<int>, cope array<array<double>>, varcope array<array<double>>"""
     return map_rows(pairs, _carry_map, returns, keep)
 
 
-def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str]) -> DataFrame:
-    """Resample structural 0/1 masks, one column per region, onto each run's grid as rows of ``run_masks``."""
+def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str], peak: float = 1.0) -> DataFrame:
+    """Resample structural 0/1 masks, one column per region, onto each run's grid as rows of ``run_masks``.
+
+    A weight is a voxel's share in the region, scaled up if need be until the largest is ``peak``. A region that is
+    thinner than the run's voxels, as the fluid often is, thus still gets its purest voxels.
+    """
     stacked = masks.selectExpr("session_id", f"array({', '.join(rois)}) AS masks", f"{_SHAPE} AS mask_shape")
-    pairs = merge_join(functional, stacked, on=SESSION_KEY, how="inner")
-    carried = map_rows(pairs, _carry_masks, "shares array<array<float>>", keep=RUN_KEY)
+    pairs = merge_join(functional.where("status = 'ok'"), stacked, on=SESSION_KEY, how="inner")
+    carried = map_rows(pairs, partial(_carry_masks, peak=peak), "shares array<array<float>>", keep=RUN_KEY)
     regions = ", ".join(f"{literal(roi)}, shares[{place}]" for place, roi in enumerate(rois))
     return carried.selectExpr(*RUN_KEY, f"stack({len(rois)}, {regions}) AS (roi, weights)")
 
@@ -107,30 +151,26 @@ def _structural(anatomy: DataFrame) -> DataFrame:
     return images.dropDuplicates(["session_id"])
 
 
-def _outline(image: np.ndarray) -> np.ndarray:
-    """How much of each voxel is tissue, from 0 to 1, whatever the image's contrast."""
-    bright = image[image > 0.1 * image.max()]
-    return np.clip(image / np.sort(bright)[len(bright) // 4], 0, 1) if bright.size else np.zeros(image.shape)
+def _is_constant(image: str) -> str:
+    return f"array_min({image}) = array_max({image})"
 
 
-def _link_by_intensity(vox: np.ndarray, shape: np.ndarray, fixed: np.ndarray, fixed_shape: np.ndarray) -> dict | None:
-    affine = estimate_affine(vox.reshape(shape).astype(float), fixed.reshape(fixed_shape).astype(float))
-    return None if affine is None else {"affine": affine}
+def _link(vox: np.ndarray, shape: np.ndarray, fixed: np.ndarray | None, fixed_shape: np.ndarray | None) -> dict:
+    if fixed is None or not np.ptp(vox):
+        return {}
+    affine, converged = estimate_affine(vox.reshape(shape).astype(float), fixed.reshape(fixed_shape).astype(float))
+    return {"affine": affine, "converged": converged}
 
 
-def _link_by_outline(vox: np.ndarray, shape: np.ndarray, brain: np.ndarray, brain_shape: np.ndarray) -> dict | None:
-    """The two kinds of image differ in contrast, so their outlines are matched, on the coarser grid."""
-    affine = estimate_affine((brain > 0).reshape(brain_shape).astype(float), _outline(vox.reshape(shape)))
-    return None if affine is None else {"affine": np.linalg.inv(affine)}
+def _invert(affine: np.ndarray) -> dict:
+    return {"inverse": np.linalg.inv(affine)}
 
 
-def estimate_affine(moving: np.ndarray, fixed: np.ndarray) -> np.ndarray | None:
-    """The affine that makes ``moving`` look most like ``fixed``, up to brightness; None if either is blank.
+def estimate_affine(moving: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The affine that makes ``moving`` look most like ``fixed``, up to brightness, and whether the search converged.
 
     It starts by matching centre and extent, and is refined by damped least squares.
     """
-    if moving.max() <= 0 or fixed.max() <= 0:
-        return None
     to_frame = np.linalg.inv(_moment_frame(fixed))
     levers = to_frame @ np.vstack([grid_points(fixed.shape), np.ones(fixed.size)])
 
@@ -154,13 +194,13 @@ def estimate_affine(moving: np.ndarray, fixed: np.ndarray) -> np.ndarray | None:
         else:
             damping *= 10
         if abs(gain) <= _MIN_GAIN * error or damping > 10:
-            break
-    return affine
+            return affine, True
+    return affine, False
 
 
 def _moment_frame(image: np.ndarray) -> np.ndarray:
     """The affine from unit coordinates, centred on the image's mass and scaled by its extent, to its voxels."""
-    points, mass = grid_points(image.shape), np.maximum(image, 0).ravel()
+    points, mass = grid_points(image.shape), np.abs(image).ravel()
     centre = points @ mass / mass.sum()
     frame = np.diag([*np.sqrt(np.square(points - centre[:, None]) @ mass / mass.sum() + 1 / 12), 1.0])
     frame[:3, 3] = centre
@@ -168,23 +208,33 @@ def _moment_frame(image: np.ndarray) -> np.ndarray:
 
 
 def _follow_chain(
+    status: str,
     vox: np.ndarray,
+    weights: np.ndarray | None,
     shape: np.ndarray,
     to_run: np.ndarray | None,
-    to_t1: np.ndarray,
+    to_t1: np.ndarray | None,
     to_study: np.ndarray,
     fixed: np.ndarray,
     fixed_shape: np.ndarray,
 ) -> dict:
+    if status != "ok":
+        return {"vox": None}
     affine = (to_t1 if to_run is None else to_run @ to_t1) @ to_study
-    image = warp(vox.reshape(1, *shape), affine, tuple(fixed_shape)).ravel()
-    ours, theirs = _outline(image) >= 0.5, _outline(fixed) >= 0.5
+
+    def carry(image: np.ndarray) -> np.ndarray:
+        return warp(image.reshape(1, *shape), affine, tuple(fixed_shape)).ravel()
+
+    image = carry(vox)
+    ours, theirs = image > vox.mean(), fixed > fixed.mean()
     return {
         **dict(zip(("nz", "ny", "nx"), fixed_shape)),
         "vox": image,
+        "mask": carry(weights) if weights is not None and len(weights) == len(vox) else None,
         "affine": affine,
-        "overlap": 2 * (ours & theirs).sum() / (ours.sum() + theirs.sum()),
-        "correlation": np.corrcoef(image, fixed)[0, 1] if np.ptp(image) and np.ptp(fixed) else None,
+        "inverse": np.linalg.inv(affine),
+        "cc": np.corrcoef(image, fixed)[0, 1] if np.ptp(image) and np.ptp(fixed) else None,
+        "dice": 2 * (ours & theirs).sum() / max(ours.sum() + theirs.sum(), 1),
     }
 
 
@@ -201,16 +251,19 @@ def _carry_map(
     images = np.zeros((3, shape.prod()))
     images[:, places] = np.ones(len(places)), cope, varcope
     share, cope, varcope = warp(images.reshape(3, *shape), affine, (nz, ny, nx)).reshape(3, -1)
-    covered = np.flatnonzero(share >= 0.5)
+    covered, peak_cope = np.flatnonzero(share >= 0.5), np.abs(cope).max()
     cope, varcope = (image[None, covered] / share[covered] for image in (cope, varcope))
     peak_t = (cope / np.sqrt(varcope)).max() if len(covered) else None
-    return {"peak_t": peak_t, "places": covered, "cope": cope, "varcope": varcope}
+    return {"peak_t": peak_t, "peak_cope": peak_cope, "places": covered, "cope": cope, "varcope": varcope}
 
 
-def _carry_masks(masks: np.ndarray, mask_shape: np.ndarray, affine: np.ndarray, shape: np.ndarray) -> dict:
-    """Sample every coarse voxel at 2 by 2 by 2 points, so that its weight is its share in the region."""
+def _carry_masks(
+    masks: np.ndarray, mask_shape: np.ndarray, affine: np.ndarray, shape: np.ndarray, *, peak: float
+) -> dict:
+    """Sample every coarse voxel at 2 by 2 by 2 points to find its share in each region."""
     halving = np.diag([0.5, 0.5, 0.5, 1.0])
     halving[:3, 3] = -0.25
     fine = warp(masks.reshape(-1, *mask_shape), np.linalg.inv(affine) @ halving, tuple(2 * shape))
     nz, ny, nx = shape
-    return {"shares": fine.reshape(-1, nz, 2, ny, 2, nx, 2).mean(axis=(2, 4, 6)).reshape(len(masks), -1)}
+    shares = fine.reshape(-1, nz, 2, ny, 2, nx, 2).mean(axis=(2, 4, 6)).reshape(len(masks), -1)
+    return {"shares": shares / np.clip(shares.max(axis=1, keepdims=True), 1e-9, peak) * peak}

@@ -23,9 +23,9 @@ _MAX_ITERATIONS = 100
 
 
 def segment(anatomy: DataFrame) -> DataFrame:
-    """Per session: the ``brain`` mask, the three probability images and the mask ``in_wm_mask``."""
+    """Per session: the ``brain`` mask, the three probability images, ``in_wm_mask`` and ``converged``."""
     images = ", ".join(f"{name} array<double>" for name in PROBABILITIES)
-    returns = f"brain array<boolean>, {images}, in_wm_mask array<boolean>"
+    returns = f"brain array<boolean>, {images}, in_wm_mask array<boolean>, converged boolean"
     return map_rows(images_of(anatomy, "t1"), _segment_image, returns, keep=["session_id", *SHAPE])
 
 
@@ -34,12 +34,14 @@ def _segment_image(vox: np.ndarray) -> dict | None:
     if not brain.any():
         return None
     counted = histogram(vox[brain])
-    images = unmask(_fit_mixture(counted)[:, np.searchsorted(counted["levels"], vox[brain])], brain)
-    return {"brain": brain, **dict(zip(PROBABILITIES, images)), "in_wm_mask": images[2] >= MASK_THRESHOLD}
+    membership, converged = _fit_mixture(counted)
+    images = unmask(membership[:, np.searchsorted(counted["levels"], vox[brain])], brain)
+    masks = {"brain": brain, "in_wm_mask": images[2] >= MASK_THRESHOLD}
+    return masks | dict(zip(PROBABILITIES, images), converged=converged)
 
 
-def _fit_mixture(counted: dict) -> np.ndarray:
-    """Expectation-maximisation. Returns each class's probability at every intensity level."""
+def _fit_mixture(counted: dict) -> tuple[np.ndarray, bool]:
+    """Expectation-maximisation. Returns each class's probability at every intensity level, and whether it converged."""
     (top,) = quantiles(counted, [0.97])
     # Vessels and saturated voxels must not claim a class of their own.
     levels, counts = np.minimum(counted["levels"] / top, 1.2), counted["counts"]
@@ -53,9 +55,9 @@ def _fit_mixture(counted: dict) -> np.ndarray:
         previous, means = means, (membership @ (counts * levels) + _FIRST_MEANS) / sizes
         shares = sizes / sizes.sum()
         variance = max((membership * np.square(levels - means[:, None])).sum(axis=0) @ counts / counts.sum(), 1e-4)
-        if np.abs(means - previous).max() < 1e-6:
+        if converged := np.abs(means - previous).max() < 1e-6:
             break
-    return membership[np.argsort(means)]
+    return membership[np.argsort(means)], converged
 
 
 def segmented_voxels(segmented: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ SLAB_KEY = (*RUN_KEY, "slab")
 GRID = ("nx", "ny", "nz", "voxel_mm")
 PLACEMENT = (*SLAB_KEY, *GRID, "first_voxel")
 
+# The number of image values in a row of ``run_lengths``.
+RUN_VALUES = "bigint(n_volumes) * image_voxels"
+
 _GRID_CODE = "xxhash64(nx, ny, nz)"
 
 
@@ -43,12 +46,32 @@ def time_range(series: DataFrame, start: int, length: int | None = None) -> Data
     return derive(series.where(f"t >= {start}{end}"), t=f"t - {start}")
 
 
-def fits_one_slab(volumes: DataFrame) -> bool:
-    """Whether no image is large enough to be split. This runs a small job, which reads no image."""
-    size = _slab_voxels(volumes)
-    # A large image has a long edge, and that much can be ruled out from Parquet's column statistics.
-    long_edge = " OR ".join(f"{edge} >= {int(size ** (1 / 3))}" for edge in ("nx", "ny", "nz"))
-    return volumes.where(f"({long_edge}) AND nx * ny * nz > {size}").isEmpty()
+def run_integrity(volumes: DataFrame) -> DataFrame:
+    """Per run: its size, its numbers of repeated rows and blank volumes, and the ``problem`` that breaks it, if any.
+
+    Volumes are reduced to a hash where they are read, so no image is shuffled.
+    """
+    facts = named(
+        grid=_GRID_CODE,
+        image_voxels="nx * ny * nz",
+        fits="size(vox) <=> nx * ny * nz",
+        is_blank="array_max(vox) = 0",
+        digest="xxhash64(vox)",
+    )
+    different = volumes.groupBy(*RUN_KEY, "t", *facts).count()
+    problem = """
+        CASE WHEN NOT every(fits) THEN 'wrong_size'
+             WHEN min(grid) != max(grid) THEN 'several_grids'
+             WHEN count(*) > size(collect_set(t)) THEN 'conflicting_copies'
+             WHEN min(t) != 0 OR count(*) != max(t) + 1 THEN 'missing_volumes' END"""
+    measures = named(
+        n_volumes="max(t) + 1",
+        image_voxels="max(image_voxels)",
+        n_repeated="sum(count) - count(*)",
+        n_blank="count_if(is_blank)",
+        problem=problem,
+    )
+    return different.groupBy(*RUN_KEY).agg(*measures)
 
 
 def spread(rows: DataFrame, n_voxels: str = "nx * ny * nz") -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.functions.columns import derive, named
-from voxelmill.operators import anatomy, regions, registration, segmentation
+from voxelmill.functions.columns import derive, literals
+from voxelmill.operators import anatomy, regions, registration, segmentation, stripping
 from voxelmill.plans.models import first_level_maps
+from voxelmill.plans.scans import MASKS, Scans
+from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY, STUDY_TEMPLATE
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 
@@ -22,26 +24,41 @@ def tissue_masks_from_labels(spark: SparkSession, data_dir: str, out_dir: str |
 def build_run_masks(spark: SparkSession, data_dir: str, out_dir: str | None = None, eroded: bool = False) -> DataFrame:
     """Carry the brain, white-matter and fluid masks from each label image onto the grid of every run.
 
-    Writes ``run_masks/masks``, which other jobs can read in place of the supplied masks, and returns how
-    well the two agree. With ``eroded`` the tissues are eroded first, which suits grids of a few millimetres.
+    Writes ``run_masks/masks``, which other jobs can read in place of the supplied masks. Returns a row for every
+    imaged run and region: how well the two agree, and a ``status`` that tells why a mask is missing (``blank``,
+    ``no_t1``, ``no_labels``) or that it is ``empty``. With ``eroded`` the tissues are eroded first; one that then
+    fills no voxel by half keeps only its purest.
     """
     study = Study(spark, data_dir)
     structural = anatomy.tissue_masks(study["anat_images"])
     if eroded:
         structural = derive(structural, **{roi: f"{roi}_core" for roi in regions.TISSUES})
-    links = registration.functional_links(study["bold_volumes"], study["anat_images"])
     with Outputs(spark, out_dir).store("run_masks").batch() as batch:
-        masks = batch.write("masks", registration.carry_masks(structural, links, ("brain", *regions.TISSUES)))
-    return regions.compare_masks(masks, study["run_masks"])
+        links = batch.write("links", _functional_links(study).drop("vox"))
+        masks = batch.write(
+            "masks", registration.carry_masks(structural, links, MASKS, MASK_THRESHOLD if eroded else 1.0)
+        )
+        wanted = links.selectExpr(*RUN_KEY, f"explode(array({literals(MASKS)})) AS roi", "status")
+        scores = wanted.join(regions.compare_masks(masks, study["run_masks"]), [*RUN_KEY, "roi"], "left")
+        status = """
+            CASE WHEN status != 'ok' THEN status WHEN n_voxels IS NULL THEN 'no_labels'
+                 WHEN n_voxels = 0 THEN 'empty' ELSE 'ok' END"""
+        return batch.write("report", derive(scores, status=status))
+
+
+def _functional_links(study: Study) -> DataFrame:
+    return registration.functional_links(stripping.mean_images(Scans(study).slabs), study["anat_images"])
 
 
 def tissue_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split every structural brain image into fluid, grey and white matter by its own intensities.
 
-    Writes the three probability images and the white-matter mask to ``segmentation/images``.
+    Writes the three probability images and the white-matter mask to ``segmentation/images``, and the sessions whose
+    fit did not converge to ``segmentation/unfinished``.
     """
     with Outputs(spark, out_dir).store("segmentation").batch() as batch:
         images = batch.write("images", segmentation.segment(Study(spark, data_dir)["anat_images"]))
+        batch.add("unfinished", images.where("NOT converged").select("session_id"))
     return segmentation.segmented_voxels(images)
 
 
@@ -79,19 +96,21 @@ def register_to_template(
 ) -> DataFrame:
     """Align structural images and runs with the templates, and carry the contrast maps into standard space.
 
-    Writes the aligned images with their matrices to ``registration/images`` and the first-level maps on
-    the standard grid to ``registration/maps``. Returns how well each image fits each template. The runs
-    are fitted first unless ``maps_from`` names a store.
+    The store ``registration`` gets the aligned ``images`` and brain masks with their matrices and inverses, the
+    ``run_links`` to the structural images, and the ``unfinished`` images that were skipped or did not converge. The
+    first-level maps go to ``maps`` on the standard grid and to ``study_maps`` on the study template's. Returns the
+    matrix and the fit of every image and template. The runs are fitted first unless ``maps_from`` names a store.
     """
     study = Study(spark, data_dir)
-    structure, templates = study["anat_images"], study["std_templates"]
-    structural = registration.structural_links(structure, templates)
-    functional = registration.functional_links(study["bold_volumes"], structure)
+    templates = study["std_templates"]
     with Outputs(spark, out_dir).store("registration").batch() as batch:
-        aligning = batch.add("images", registration.to_templates(batch.cache(structural), functional, templates))
+        structural = batch.cache(registration.structural_links(study["anat_images"], templates))
+        functional = batch.cache(_functional_links(study))
+        aligning = batch.add("images", registration.to_templates(structural, functional, templates, study["run_masks"]))
         native = first_level_maps(study, maps_from)
         images = aligning.result()
+        batch.add("run_links", registration.with_inverse(functional))
+        batch.add("unfinished", registration.unfinished_images(images))
+        own_space = batch.add("study_maps", registration.carry_maps(native, images, STUDY_TEMPLATE))
         maps = batch.write("maps", registration.carry_maps(native, images))
-    key = ["session_id", "image", "template_name"]
-    carried = maps.withColumnRenamed("run", "image").groupBy(*key).agg(*named(n_maps="int(count(*))"))
-    return images.select(*key, "overlap", "correlation").join(carried, key, "left").fillna(0, ["n_maps"])
+    return registration.alignment_report(images, maps.union(own_space.result()))

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.functions.columns import derive, named
+from voxelmill.functions.columns import named
 from voxelmill.operators import behaviour, event_files, event_rules, events
 from voxelmill.operators.trials import distinct_lines
-from voxelmill.plans.incremental import refresh
+from voxelmill.plans.incremental import INPUTS, refresh
 from voxelmill.plans.logs import screened_logs
 from voxelmill.protocol import SESSION_KEY
-from voxelmill.sinks.store import Batch, Outputs, Store
+from voxelmill.sinks.store import Batch, Outputs, Store, materialise
 from voxelmill.sinks.text_files import write_text_files
 from voxelmill.sources import raw_logs
 from voxelmill.sources.study import Study
 
+# Writing the files of one session takes about as long as preparing this many image values.
+_SESSION_VALUES = 2_000_000
+
 
 def write_events(batch: Batch, trials: DataFrame, zero: str = "rt") -> DataFrame:
     """Write a log's ``events``, split by task, and the ``left_out`` ones with their reason."""
@@ -63,26 +66,24 @@ def event_store_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 def raw_logs_to_event_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take raw logs all the way to the three-column event files that a model set-up reads.
 
-    Files go to ``event_files/text/<session>/log_<file id>/<task>/``. Every log has a folder of its own, so
-    a corrected log never leaves an event file beside an old empty marker. ``_DONE`` appears there once all
-    files are written, and a restart skips the sessions that were finished.
+    Files go to ``event_files/text/<session>/<task>/``. ``_DONE`` appears in the session's folder once all its files
+    are written, and holds the id of their log. Only a later log renews a session, so a restart skips the finished
+    ones. Files that it replaces, markers included, move to ``event_files/text.superseded``.
     """
     outputs = Outputs(spark, out_dir)
     store = outputs.store("event_files", SESSION_KEY)
-    text_folder, log_folder = f"{store.path}/text", "concat(session_id, '/log_', file_id, '/')"
     with screened_logs(Study(spark, data_dir)["log_drops"], outputs) as judged:
         current = judged.where("is_current")
 
         def build(batch: Batch, sessions: DataFrame) -> None:
-            logs = current.join(sessions, "file_id", "semi")
+            logs = current.join(sessions, "session_id", "semi")
             found = events.extract_events(raw_logs.read_trials(logs))
             files = batch.write("files", event_files.file_texts(found, logs.select("session_id", "file_id")))
-            write_text_files(derive(files, file_path=f"{log_folder} || file_path"), text_folder)
-            write_text_files(derive(logs, file_path=f"{log_folder} || '_DONE'", file_text="''"), text_folder)
+            write_text_files(event_files.session_folders(files), f"{store.path}/text", order="stage")
 
-        origins = current.select("session_id", "file_id")
-        refresh(store, origins, origins, build)
-    return store.read("files").drop("file_id")
+        origins = materialise(current.select("session_id", *raw_logs.FILE_VERSION))
+        refresh(store, store.newer_than(INPUTS, origins, raw_logs.FILE_VERSION), build, values=str(_SESSION_VALUES))
+    return store.read("files").join(origins, "session_id", "semi").drop("file_id")
 
 
 def wm_events(spark: SparkSession, data_dir: str, zero: str = "rt") -> DataFrame:

@@ -2,14 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelmill.operators import despiking, differences, intensity, realignment, regions, smoothing, timing, voxel_maps
-from voxelmill.operators.slabs import GRID, to_voxels
+from voxelmill.operators import (
+    despiking,
+    differences,
+    intensity,
+    motion,
+    realignment,
+    regions,
+    smoothing,
+    stripping,
+    timing,
+    voxel_maps,
+)
+from voxelmill.operators.slabs import GRID, run_integrity, to_voxels, with_masks
 from voxelmill.plans.scans import Scans
-from voxelmill.protocol import DUMMY_VOLUMES, SLICE_ORDER, SMOOTHING_HALF_WIDTH_MM
-from voxelmill.sinks.store import Outputs
+from voxelmill.protocol import DUMMY_VOLUMES, RUN_KEY, SLICE_ORDER, SMOOTHING_HALF_WIDTH_MM
+from voxelmill.sinks.store import Outputs, materialise
 from voxelmill.sources.study import Study
 
 
+def image_integrity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, write_intact: bool = False
+) -> DataFrame:
+    """Check every run for missing, ill-fitting, repeated and blank volumes.
+
+    Jobs that only measure images stop at a broken run. With ``write_intact`` the volumes of all other runs go to
+    ``integrity/volumes``, which those jobs can read in place of ``bold_volumes``. Writes ``integrity/runs``.
+    """
+    volumes = Study(spark, data_dir)["bold_volumes"]
+    with Outputs(spark, out_dir).store("integrity").batch() as batch:
+        runs = batch.write("runs", run_integrity(volumes))
+        if write_intact:
+            broken = batch.write("broken", runs.where("problem IS NOT NULL"))
+            batch.add("volumes", volumes.join(broken, list(RUN_KEY), "anti"))
+    return runs
+
+
+def skull_strip_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make each run's brain mask from its own mean image, and strip everything else.
+
+    Writes ``skull_stripped/masks``, which other jobs can read in place of ``run_masks``, the stripped ``images``, and
+    the runs whose mask is ``empty``. Returns every voxel's mean and whether it is brain.
+    """
+    slabs = Scans(Study(spark, data_dir)).slabs
+    with Outputs(spark, out_dir).store("skull_stripped").batch() as batch:
+        brains = batch.write("means", stripping.find_brains(stripping.mean_images(slabs)))
+        batch.add("masks", stripping.as_run_masks(brains))
+        batch.add("images", stripping.strip(with_masks(slabs, stripping.as_run_masks(brains), "brain")))
+        batch.add("empty", brains.where("NOT array_contains(is_brain, true)").select(*RUN_KEY))
+    return to_voxels(brains, "mean_value", "is_brain")
+
+
 def tsnr_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map every run's temporal mean, deviation, maximum and signal-to-noise ratio. Writes ``tsnr/maps``."""
     with Outputs(spark, out_dir).store("tsnr").batch() as batch:
@@ -55,19 +98,18 @@ def intensity_normalisation(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes the automatic masks, with the histogram of what they hold, to ``intensity/masks``.
     """
-    scans = Scans(Study(spark, data_dir))
-    masks = intensity.analysis_masks(scans.slabs, scans.unsplit)
+    masks = intensity.analysis_masks(Scans(Study(spark, data_dir)).slabs)
     with Outputs(spark, out_dir).store("intensity").batch() as batch:
         return intensity.normalisation(batch.write("masks", masks))
 
 
 def approx_intensity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run's intensity percentiles and robust threshold in one pass, without sorting its values.
+    """Find each run's intensity percentiles and robust threshold in one pass, without sorting or shuffling images.
 
     The summary is a histogram with one bin per intensity level, so the estimates have no rank error.
     """
-    scans = Scans(Study(spark, data_dir))
-    return intensity.percentiles(scans.slabs, scans.unsplit)
+    volumes = Scans(Study(spark, data_dir)).volumes
+    return intensity.percentiles(volumes, materialise(intensity.repeated_volumes(volumes)))
 
 
 def tissue_mean_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +158,8 @@ def smooth_volumes(
     """Smooth every volume within the brain, without blurring across edges. Writes ``smoothed/images``."""
     scans = Scans(Study(spark, data_dir))
     with Outputs(spark, out_dir).store("smoothed").batch() as batch:
-        images = batch.write("images", smoothing.smooth(scans.halo_slabs, half_width_mm, scans.unsplit))
+        brains = with_masks(scans.halo_slabs, scans.masks, "brain")
+        images = batch.write("images", smoothing.smooth(brains, half_width_mm))
     return to_voxels(images, *smoothing.SMOOTH_MAPS, inside="brain")
 
 
@@ -135,10 +178,13 @@ def realign_volumes(
     """Correct head movement and slice timing over all runs of a task, and return the motion estimates.
 
     Writes every realigned volume with its six parameters to ``realigned/volumes``, which other jobs can
-    read in place of both ``bold_volumes`` and ``motion_params``.
+    read in place of both ``bold_volumes`` and ``motion_params``. Each run's ``.par`` file goes below
+    ``realigned/text``, and the volumes without a trustworthy position are listed in ``realigned/doubtful``.
     """
     with Outputs(spark, out_dir).store("realigned").batch() as batch:
         volumes = batch.write("volumes", realignment.realign(Study(spark, data_dir)["bold_volumes"], slice_order))
+        batch.add_text("text", motion.estimate_files(realignment.pose_series(volumes)))
+        batch.add("doubtful", realignment.doubtful_volumes(volumes))
     return volumes.drop("subject_id", "acquired_at", "vox", *GRID)
 
 

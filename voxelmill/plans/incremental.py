@@ -9,40 +9,41 @@ from pyspark.sql import functions as F
 from voxelmill.sinks.store import Batch, Store, materialise
 
 INPUTS = "inputs"
-KEYS_PER_BATCH_SETTING = "spark.voxelmill.keysPerBatch"
-DEFAULT_KEYS_PER_BATCH = 100_000
+VALUES_PER_BATCH_SETTING = "spark.voxelmill.valuesPerBatch"
 
+# By default a batch gives every core half a gigabyte of images, which is a few minutes of work.
+_VALUES_PER_CORE = 1 << 28
+# Work is measured in units, of which a batch has this many and every key at least one.
+_UNITS_PER_BATCH = 100_000
 
-def refresh(store: Store, keys: DataFrame, inputs: DataFrame, build: Callable[[Batch, DataFrame], None]) -> None:
-    """Rebuild those of the ``keys`` whose row in ``inputs`` is not the one they were last built from.
 
-    ``inputs`` has one row per key: the key, and whatever identifies its inputs. The work is cut into ranges
-    of sessions, each committed as its own batch. ``build`` writes the batch for the keys it is given. These
-    are counted and limited in number, so they carry a broadcast hint.
-    """
-    limit = int(store.spark.conf.get(KEYS_PER_BATCH_SETTING, str(DEFAULT_KEYS_PER_BATCH)))
-
-    def commit(portion: DataFrame, built_from: DataFrame) -> None:
-        with store.batch(replacing=portion) as batch:
-            batch.add(INPUTS, built_from)
-            build(batch, F.broadcast(portion))
+def refresh(store: Store, inputs: DataFrame, build: Callable[[Batch, DataFrame], None], values: str = "0") -> None:
+    """Rebuild the keys whose row in ``inputs`` is not the one they were last built from.
 
-    if store.is_empty() and keys.count() <= limit:
-        # There is nothing to compare the inputs with, so the work need not wait for them.
-        commit(keys, inputs)
-        return
+    ``inputs`` has one row per key: the key, and whatever identifies its inputs. ``values`` is SQL for the number of
+    image values that a key has. The work is cut into ranges of sessions with about equally many, each committed as its
+    own batch. ``build`` writes the batch for the keys it is given. These are limited in number, so they carry a
+    broadcast hint.
+    """
     pending = materialise(store.not_in(INPUTS, inputs, on=inputs.columns))
-    if count := pending.count():
-        for portion in _session_ranges(pending, ceil(count / limit)):
-            commit(portion, portion)
+    default = _VALUES_PER_CORE * store.spark.sparkContext.defaultParallelism
+    unit = int(store.spark.conf.get(VALUES_PER_BATCH_SETTING, str(default))) / _UNITS_PER_BATCH
+    own_units = f"least(greatest(ceil(({values}) / {unit}D), 1), {_UNITS_PER_BATCH})"
+    units = pending.selectExpr("session_id", f"explode(sequence(1, {own_units}))")
+    # A new store gets its tables even if they have no rows.
+    n_batches = max(ceil(units.count() / _UNITS_PER_BATCH), int(store.is_empty()))
+    for sessions in _session_ranges(units, n_batches):
+        portion = pending.where(sessions)
+        with store.batch(replacing=portion) as batch:
+            batch.add(INPUTS, portion)
+            build(batch, F.broadcast(portion.select(*store.key)))
 
 
-def _session_ranges(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut rows into about equal parts. Ranges, unlike hashes, let Parquet skip the other parts' data."""
+def _session_ranges(rows: DataFrame, count: int) -> Iterator[str]:
+    """Conditions that cut rows into about equal parts. Ranges, unlike hashes, let Parquet skip the other parts."""
     bounds = []
-    if count > 1:
-        shares = [part / count for part in range(1, count)]
+    if shares := [part / count for part in range(1, count)]:
         bounds = sorted(set(rows.select(F.percentile_approx("session_id", shares, 100 * count)).first()[0]))
-    for after, up_to in zip([None, *bounds], [*bounds, None]):
-        part = rows if after is None else rows.where(f"session_id > {after}")
-        yield part if up_to is None else part.where(f"session_id <= {up_to}")
+    after = ["true", *(f"session_id > {bound}" for bound in bounds)]
+    up_to = [*(f"session_id <= {bound}" for bound in bounds), "true"]
+    return (f"{low} AND {high}" for low, high in zip(after[:count], up_to))

@@ -1,19 +1,22 @@
 """Jobs on trial logs: validating raw files, loading and correcting them, and checking their shape."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import named
 from voxelmill.functions.concurrency import cached
-from voxelmill.operators import trials
+from voxelmill.operators import events, trials
 from voxelmill.protocol import SESSION_KEY
 from voxelmill.sinks.store import MAX_LIVE_BATCHES, Outputs
 from voxelmill.sources import raw_logs
 from voxelmill.sources.schemas import LOG_COLUMNS
 from voxelmill.sources.study import Study
 
+# Both time columns of every filler picture have this in their clean name.
+FILLER_PATTERN = "SimpsonOnset"
+
 
 @contextmanager
 def screened_logs(drops: DataFrame, outputs: Outputs) -> Iterator[DataFrame]:
@@ -57,6 +60,27 @@ def clean_log_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return clean
 
 
+def log_columns_by_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    patterns: Sequence[str] = (FILLER_PATTERN, "RecallITI"),
+) -> DataFrame:
+    """Select the cells of each session's current log by a part of their column's name, declared or not.
+
+    That way screens and filler pictures are found that were added to a task later. Writes the events of all filler
+    pictures in these logs to ``log_columns/filler_events``.
+    """
+    outputs = Outputs(spark, out_dir)
+    described = (*trials.LINE_KEY, "clean_name", "procedure_block", "log_column", "cell_text")
+    with screened_logs(Study(spark, data_dir)["log_drops"], outputs) as judged:
+        current = judged.where("is_current")
+        with outputs.store("log_columns").batch() as batch:
+            batch.add("filler_events", events.found_filler_events(raw_logs.matching_cells(current, [FILLER_PATTERN])))
+            cells = trials.rename_blocks(raw_logs.matching_cells(current, patterns))
+            return batch.write("cells", cells.select(*described))
+
+
 def trial_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new and corrected logs into the stored trial table, a whole session at a time.
 

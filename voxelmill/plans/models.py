@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive
 from voxelmill.functions.labels import task_of
-from voxelmill.operators import clusters, components, denoising, first_level, higher_levels, nuisance
-from voxelmill.operators.slabs import fits_one_slab, to_voxels
+from voxelmill.operators import (
+    clusters,
+    components,
+    denoising,
+    design,
+    event_files,
+    first_level,
+    higher_levels,
+    nuisance,
+)
+from voxelmill.operators.slabs import to_voxels
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import CLUSTER_THRESHOLD, RUN_KEY, STANDARD_TEMPLATE, TASK_KEY, TASK_RUNS
 from voxelmill.sinks.store import Outputs, Store, materialise
+from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
 
@@ -39,6 +49,27 @@ def prewhitened_glm(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _fit_runs(Study(spark, data_dir), Outputs(spark, out_dir).store("prewhitened", RUN_KEY), prewhiten=True)
 
 
+def event_files_to_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the task model to the three-column event files in the working folders, without any trial log.
+
+    A variable has no events if its file is missing or it has an empty marker. Writes ``maps`` and ``runs`` as
+    ``first_level_glm`` does, to ``event_file_models``. There, ``variables`` tells which are present, empty, missing or
+    in conflict, and ``invalid_lines`` what could not be read.
+    """
+    study = Study(spark, data_dir)
+    scans, files, model_evs = Scans.of_tasks(study), study["work_files"], study["model_evs"]
+    lines = work_files.event_sheets(files)
+    checked = event_files.file_status(work_files.event_inventory(files), model_evs, scans.lengths)
+    with Outputs(spark, out_dir).store("event_file_models", RUN_KEY).batch(replacing=scans.volumes) as batch:
+        batch.add("invalid_lines", lines.where("NOT is_valid").join(scans.lengths, list(RUN_KEY), "semi"))
+        variables = batch.write("variables", checked.join(scans.lengths, list(RUN_KEY), "semi"))
+        events = lines.where("is_valid").join(variables.where("status = 'present'"), [*RUN_KEY, "ev_name"], "semi")
+        designs = design.task_designs(events, scans.lengths, model_evs)
+        maps = batch.write("maps", first_level.fit(scans.brain_slabs, designs, scans.nuisance))
+        batch.add("runs", first_level.fit_report(maps))
+    return first_level.contrast_voxels(maps)
+
+
 def first_level_maps(study: Study, maps_from: str | None) -> DataFrame:
     """The maps in the store ``maps_from``, or else those of a new fit.
 
@@ -154,8 +185,7 @@ def rest_ica(
             batch.add("skipped", denoising.skipped_runs(designs, cleaned))
         else:
             cleaned = Store(spark, images_from).read("rest_images")
-        unsplit = scans.unsplit if images_from is None else fits_one_slab(cleaned)
-        learned = components.decompose(cleaned, "brain", n_components, at_least=n_components, unsplit=unsplit)
+        learned = components.decompose(cleaned, "brain", n_components, at_least=n_components)
         learned = batch.write("components", learned)
         batch.add("unfinished", components.unfinished_runs(cleaned.where("array_contains(brain, true)"), learned))
     return components.loadings(learned)

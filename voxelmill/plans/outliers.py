@@ -1,15 +1,17 @@
 """Jobs that find outlier volumes and turn them into regressors.
 
 Where a job takes ``n_dummies``, it drops that many volumes from the start of each run and counts the rest from 0.
+Its ``mask`` is the ``automatic`` one of bright voxels, the ``supplied`` brain mask, or what lies in ``both``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, literal
-from voxelmill.operators import components, intensity, motion, outliers, regions
+from voxelmill.operators import components, intensity, motion, outliers, preparation, regions, run_files
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import DUMMY_VOLUMES, FD_THRESHOLD_MM, RUN_KEY
 from voxelmill.sinks.store import Batch, Outputs
+from voxelmill.sinks.text_files import read_text_files, write_text_files
 from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
@@ -42,13 +44,18 @@ def fd_outliers(
 
 
 def dvars_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float | None = None, n_dummies: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float | None = None,
+    n_dummies: int = 0,
+    mask: str = "both",
 ) -> DataFrame:
     """Flag the volumes whose brain intensity jumps from the one before, by the box-plot rule or a threshold.
 
     Writes ``dvars_outliers/series``, and each run's cutoff and outlier list to ``dvars_outliers/flagged``.
     """
-    steps = Scans(Study(spark, data_dir), n_dummies=n_dummies).dvars_steps
+    steps = intensity.dvars(*Scans(Study(spark, data_dir), n_dummies=n_dummies).for_metric(mask))
     with Outputs(spark, out_dir).store("dvars_outliers").batch() as batch:
         return _write_metric(batch, outliers.flag_steps(steps, "dvars", threshold))
 
@@ -67,20 +74,24 @@ def fdrms_outliers(
 
 
 def refrms_outliers(
-    spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = 0
+    spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = 0, mask: str = "automatic"
 ) -> DataFrame:
-    """Flag sudden changes in the RMS distance from a run's middle volume, within its automatic mask."""
+    """Flag sudden changes in the RMS distance from a run's middle volume, by default within its automatic mask."""
     scans = Scans(Study(spark, data_dir), n_dummies=n_dummies)
-    distances = intensity.distance_from_middle(scans.slabs, root=True, narrow_mask=True, unsplit=scans.unsplit)
+    distances = intensity.distance_from_middle(*scans.for_metric(mask), root=True)
     return outliers.flag_steps(distances, "refrms", threshold, alongside=["ref_distance"])
 
 
 def refmse_outliers(
-    spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = DUMMY_VOLUMES
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float | None = None,
+    n_dummies: int = DUMMY_VOLUMES,
+    mask: str = "supplied",
 ) -> DataFrame:
-    """Flag sudden changes in the mean squared distance from a run's middle volume, within its brain mask."""
+    """Flag sudden changes in the mean squared distance from a run's middle volume, by default within its brain mask."""
     scans = Scans(Study(spark, data_dir), n_dummies=n_dummies)
-    distances = intensity.distance_from_middle(scans.brain_slabs, root=False, narrow_mask=False, unsplit=scans.unsplit)
+    distances = intensity.distance_from_middle(*scans.for_metric(mask), root=False)
     return outliers.flag_steps(distances, "refmse", threshold, alongside=["ref_distance"])
 
 
@@ -96,16 +107,17 @@ def scanner_noise_outliers(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def scanner_noise_ica(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_components: int = components.N_COMPONENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_components: int | None = None
 ) -> DataFrame:
     """Learn the noise components outside the body, and flag volumes where one passes six standard deviations.
 
+    Unless ``n_components`` is given, each run gets as many as stand out of its noise.
     Writes the maps and courses to ``noise_ica/components``, each run's spike volumes to ``noise_ica/lists``
     and the runs without a usable decomposition to ``noise_ica/unfinished``.
     """
     scans = Scans(Study(spark, data_dir))
     images = regions.with_outside_mask(scans.slabs, scans.masks)
-    learned = components.decompose(images, "outside", n_components, unsplit=scans.unsplit)
+    learned = components.decompose(images, "outside", n_components)
     with Outputs(spark, out_dir).store("noise_ica").batch() as batch:
         learned = batch.write("components", learned)
         batch.add("unfinished", components.unfinished_runs(scans.lengths, learned))
@@ -138,6 +150,22 @@ def spike_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return outliers.spike_matrix(runs)
 
 
+def export_run_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, mask: str = "both") -> DataFrame:
+    """Write each run's metric values, thresholds, outlier lists and tissue series as text, for outside tools.
+
+    Files go to ``run_files/text/<session>/<task>/``. Writing again replaces all files of a run; the earlier ones move
+    to ``run_files/text.superseded``. ``run_files/files`` lists every file, with the reason for those left out.
+    Returns the entries as read back from the files.
+    """
+    scans, store = Scans(Study(spark, data_dir)), Outputs(spark, out_dir).store("run_files", RUN_KEY)
+    dvars = outliers.flag_steps(intensity.dvars(*scans.for_metric(mask)), "dvars")
+    tissue = preparation.despiked_tissue_means(scans.with_all_masks(scans.slabs))
+    with store.batch(replacing=scans.volumes) as batch:
+        files = batch.write("files", run_files.file_texts(scans.lengths, dvars, scans.fd, scans.noise_spikes, tissue))
+        write_text_files(files, f"{store.path}/text")
+    return run_files.file_entries(read_text_files(files.where("reason IS NULL"), f"{store.path}/text"))
+
+
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each run's movement and intensity metric: range, peak, cutoff and number of outliers."""
     scans = Scans(Study(spark, data_dir))

@@ -5,11 +5,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from voxelmill.operators import design, events, first_level, intensity, motion, nuisance, outliers, regions, slabs
+from voxelmill.operators import (
+    design,
+    events,
+    first_level,
+    intensity,
+    motion,
+    nuisance,
+    outliers,
+    preparation,
+    regions,
+    slabs,
+)
 from voxelmill.protocol import REST, RUN_KEY
 from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
+MASKS = ("brain", *regions.TISSUES)
+
+# Where intensity metrics are taken: in the bright voxels, in the supplied brain mask, or in the bright ones of that.
+METRIC_MASKS = ("automatic", "supplied", "both")
+
 
 @dataclass(frozen=True)
 class Scans:
@@ -74,11 +90,6 @@ class Scans:
         """The images as slabs."""
         return slabs.to_slabs(self.volumes, skip_broken=self.skip_broken)
 
-    @cached_property
-    def unsplit(self) -> bool:
-        """Whether every run of the study is a single slab."""
-        return slabs.fits_one_slab(self.study["bold_volumes"])
-
     @cached_property
     def brain_slabs(self) -> DataFrame:
         """The slabs with their brain mask."""
@@ -86,8 +97,18 @@ class Scans:
 
     @cached_property
     def halo_slabs(self) -> DataFrame:
-        """Slabs with their brain mask and one neighbouring slice on either side."""
-        return slabs.with_masks(slabs.to_slabs(self.volumes, 1, self.skip_broken), self.masks, "brain")
+        """Slabs with one neighbouring slice on either side."""
+        return slabs.to_slabs(self.volumes, 1, self.skip_broken)
+
+    def with_all_masks(self, images: DataFrame) -> DataFrame:
+        """Slabs with their brain, fluid and white-matter masks."""
+        return slabs.with_masks(images, self.masks, *MASKS)
+
+    def for_metric(self, mask: str) -> tuple[DataFrame, bool]:
+        """The slabs for an intensity metric in one of the ``METRIC_MASKS``, and whether to narrow their mask."""
+        if mask not in METRIC_MASKS:
+            raise ValueError(f"the mask must be one of {', '.join(METRIC_MASKS)}, not {mask!r}")
+        return self.slabs if mask == "automatic" else self.brain_slabs, mask != "supplied"
 
     @cached_property
     def fd(self) -> DataFrame:
@@ -97,7 +118,7 @@ class Scans:
     @cached_property
     def dvars_steps(self) -> DataFrame:
         """DVARS, one row per run."""
-        return intensity.dvars(self.brain_slabs, self.unsplit)
+        return intensity.dvars(self.brain_slabs)
 
     @cached_property
     def dvars(self) -> DataFrame:
@@ -127,7 +148,14 @@ class Scans:
     @cached_property
     def nuisance(self) -> DataFrame:
         """The confounds of each imaged run."""
-        return nuisance.assemble(self.outliers, self.tissue_means, self.motion)
+        return self.nuisance_from(preparation.measure(self.with_all_masks(self.slabs)))
+
+    def nuisance_from(self, measured: DataFrame) -> DataFrame:
+        """The confounds, with DVARS and the tissue series taken together from measured or prepared slabs."""
+        signals = preparation.run_signals(measured)
+        dvars = outliers.flag_steps(signals.where("steps IS NOT NULL"), "dvars")
+        flagged = outliers.run_outliers(self.lengths, outliers.flags_by_source(dvars, self.fd, self.noise_spikes))
+        return nuisance.assemble(flagged, signals.drop("steps"), self.motion)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -25,6 +25,9 @@ SMOOTHING_HALF_WIDTH_MM = 3.0
 MASK_THRESHOLD = 0.5
 CLUSTER_THRESHOLD = 2.3
 
+# Prepared runs are rebuilt when one of these changes.
+PREPARATION_SETTINGS = (MASK_THRESHOLD, FD_THRESHOLD_MM, NOISE_SPIKE_THRESHOLD, SMOOTHING_HALF_WIDTH_MM)
+
 # Head position: rotations in radians, translations in millimetres.
 ROTATIONS = ("rx", "ry", "rz")
 TRANSLATIONS = ("tx", "ty", "tz")

@@ -51,6 +51,11 @@ BLOCK_FLAGS = {
     "gng_run2and3": "GNGRun2and3",
 }
 
+_VOLUMES = (
+    "session_id bigint, subject_id bigint, run string, t int, acquired_at timestamp_ntz,"
+    " nx int, ny int, nz int, voxel_mm double, vox array<smallint>"
+)
+
 SCHEMAS = {
     "scan_sessions": (
         "session_id bigint, subject_id bigint, site string, scanned_at timestamp_ntz, failed_runs array<string>"
@@ -67,10 +72,8 @@ SCHEMAS = {
         "session_id bigint, subject_id bigint, line_no int, "
         + ", ".join(f"{name} {kind}" for name, kind in LOG_COLUMNS.items())
     ),
-    "bold_volumes": (
-        "session_id bigint, subject_id bigint, run string, t int, acquired_at timestamp_ntz,"
-        " nx int, ny int, nz int, voxel_mm double, vox array<smallint>"
-    ),
+    "bold_volumes": _VOLUMES,
+    "raw_volumes": _VOLUMES,
     "motion_params": (
         "session_id bigint, subject_id bigint, run string, t int, acquired_at timestamp_ntz,"
         " rx double, ry double, rz double, tx double, ty double, tz double"

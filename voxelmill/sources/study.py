@@ -1,7 +1,7 @@
 """Access to a study folder: one Parquet file or folder ``<table>.parquet`` per input table."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,16 @@ class Study:
     spark: SparkSession
     data_dir: str
     subjects: Collection[int] | None = None
+    derived: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def with_tables(self, **tables: DataFrame) -> "Study":
+        """The same study, with some tables replaced by ones that a job has derived."""
+        return replace(self, derived={**self.derived, **tables})
 
     def __getitem__(self, table: str) -> DataFrame:
-        if replacement := self.spark.conf.get(f"{INPUT_SETTING}.{table}", None):
+        if table in self.derived:
+            rows = self.derived[table].to(StructType.fromDDL(SCHEMAS[table]))
+        elif replacement := self.spark.conf.get(f"{INPUT_SETTING}.{table}", None):
             folder, _, name = replacement.rstrip("/").rpartition("/")
             rows = Store(self.spark, folder).read(name).to(StructType.fromDDL(SCHEMAS[table]))
         else:
