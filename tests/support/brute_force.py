@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from functools import cache
 from itertools import product
+from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -105,11 +106,29 @@ def _smooth(image: np.ndarray, brain: np.ndarray, voxel_mm: float) -> np.ndarray
     return smoothed
 
 
-def fit(study: str, series: dict, confounds: dict, passes: int = 0) -> pd.DataFrame:
+def sheet_designs(study: str) -> pd.DataFrame:
+    """The task columns that the event files and their markers describe."""
+    names = {(row["session_id"], row["file_name"]) for row in read_rows(study, "work_files")}
+    sheets = dict(list(by_sql(study, "event_file_read").query("is_valid").groupby([*RUN, "ev_name"])))
+    kernel = np.array([np.exp(-s) * (s**5 / 120 - s**15 / (6 * factorial(15))) for s in range(0, 34, 2)])
+    rows = []
+    for ((session, run), image), variable in product(images(study).items(), read_rows(study, "model_evs")):
+        key, coverage = (session, run, variable["ev_name"]), np.zeros(len(image))
+        if key in sheets and (session, f"{run}_{key[2]}-EMPTY.txt") not in names:
+            for event, t in product(sheets[key].itertuples(), range(len(image))):
+                shared = min(event.onset_s + event.duration_s, 2 * t + 2) - max(event.onset_s, 2 * t)
+                coverage[t] += event.amplitude * max(shared, 0) / 2
+        if variable["task"] == run[:-1]:
+            column = np.convolve(coverage, kernel / kernel.sum())[: len(image)]
+            rows += [(session, run, variable["ev_no"], t, value) for t, value in enumerate(column)]
+    return pd.DataFrame(rows, columns=[*RUN, "ev_no", "t", "regressor"])
+
+
+def fit(study: str, series: dict, confounds: dict, passes: int = 0, from_sheets: bool = False) -> pd.DataFrame:
     """One least-squares fit per voxel, refitted ``passes`` times under autocorrelation."""
     weights = {(row["task"], row["ev_no"]): row["weights"] for row in read_rows(study, "model_evs")}
     rows = []
-    for run, design in by_sql(study, "task_design_matrix").groupby(RUN):
+    for run, design in (sheet_designs(study) if from_sheets else by_sql(study, "task_design_matrix")).groupby(RUN):
         if run not in confounds or np.isnan(confounds[run]).any():
             continue
         task = design.pivot(index="t", columns="ev_no", values="regressor")
@@ -187,6 +206,25 @@ def clusters(maps: pd.DataFrame, threshold: float = 2.3) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[*MAP_VOXEL[:3], *measures])
 
 
+def brain_of(mean: np.ndarray) -> np.ndarray:
+    """The largest bright part and its holes, by flood fill."""
+
+    def flood(starts: list[tuple], allowed: set[tuple]) -> set[tuple]:
+        reached = list(starts)
+        allowed = allowed.difference(starts)
+        for z, y, x in reached:
+            near = {(z + 1, y, x), (z - 1, y, x), (z, y + 1, x), (z, y - 1, x), (z, y, x + 1), (z, y, x - 1)}
+            reached += near & allowed
+            allowed -= near
+        return set(reached)
+
+    p2, p98 = np.percentile(mean, [2, 98])
+    bright = [voxel for voxel in np.ndindex(mean.shape) if mean[voxel] > p2 + 0.3 * (p98 - p2) + 1e-9]
+    rest = set(np.ndindex(mean.shape)) - max((flood([voxel], set(bright)) for voxel in bright), key=len, default=set())
+    outside = flood([voxel for voxel in rest if any(at in (0, n - 1) for at, n in zip(voxel, mean.shape))], rest)
+    return np.reshape([voxel not in outside for voxel in np.ndindex(mean.shape)], mean.shape)
+
+
 def group_map(study: str) -> pd.DataFrame:
     adult = next(row for row in read_rows(study, "std_templates") if row["template_name"] == "adult")
     sessions = {(row["session_id"], row["run"][:-1]): row for row in read_rows(study, "bold_volumes")}

@@ -5,10 +5,12 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.awkward_study import SUBJECTS, head, image_columns, volume_rows
-from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
+from tests.support.tables import as_pandas, assert_same_rows, read_rows, setting, write_study
 from voxelmill.functions.resampling import warp
-from voxelmill.operators import realignment, registration, timing
+from voxelmill.operators import realignment, registration, stripping, timing
 from voxelmill.plans import anatomy, images, models, outliers
+from voxelmill.plans.scans import Scans
+from voxelmill.plans.study import preprocess_runs
 from voxelmill.sinks.store import Store
 from voxelmill.sources.study import INPUT_SETTING, Study
 
@@ -53,6 +55,19 @@ def test_realignment_does_not_depend_on_how_runs_are_cut(spark, moved_study):
     assert_same_rows(cut, whole, atol=1e-3)
 
 
+def test_a_still_head_stays_still_despite_blank_starts_noise_spikes_and_lost_slices(spark, tmp_path):
+    series = head(SHAPE) + np.random.default_rng(0).normal(20, 5, (14, *SHAPE))
+    series[:3], series[4, 8], series[9, 6:8], series[12] = 0, 0, 0, 0
+    series[7, 9] += 400
+    data = write_study(tmp_path / "data", {"bold_volumes": volume_rows(1, "Rest", series.clip(0))})
+    poses = as_pandas(images.realign_volumes(spark, data, tmp_path)).sort_values("t")
+    assert list(poses.t[poses.status == "blank"]) == list(poses.t[poses.rx.isna()]) == [0, 1, 2, 12]
+    assert set(poses.status) == {"ok", "blank"}
+    assert (poses[brute_force.PARAMETERS].abs() @ [50, 50, 50, 1, 1, 1]).max() < 0.5
+    (file,) = (tmp_path / "realigned").glob("text/*/1/rest/Rest.par")
+    assert np.allclose(np.loadtxt(file), poses[brute_force.PARAMETERS], atol=1e-9, equal_nan=True)
+
+
 def test_every_odd_volume_is_realigned_and_none_gets_worse(spark, awkward):
     poses = as_pandas(images.realign_volumes(spark, awkward))
     assert len(poses) == sum(map(len, brute_force.images(awkward).values()))
@@ -82,15 +97,16 @@ def test_a_map_follows_its_brain_into_standard_space(spark, tmp_path):
             {"template_name": "child", **image_columns(head((14, 16, 15), shift=(0.5, 0, 0), scale=0.9))},
         ],
         "anat_images": [{"session_id": 1, "subject_id": 1, "image_kind": "t1", **image_columns(structural)}],
-        "bold_volumes": volume_rows(1, "GNG1", 800.0 * (functional[None] > 0)),
+        "bold_volumes": volume_rows(1, "GNG1", np.array([0 * functional, functional])),
     }
     study = Study(spark, write_study(tmp_path, tables))
     aligned = registration.to_templates(
         registration.structural_links(study["anat_images"], study["std_templates"]),
-        registration.functional_links(study["bold_volumes"], study["anat_images"]),
+        registration.functional_links(stripping.mean_images(Scans(study).slabs), study["anat_images"]),
         study["std_templates"],
+        study["run_masks"],
     )
-    assert [row.correlation > 0.99 for row in aligned.where("image = 't1'").collect()] == [True, True]
+    assert [row.cc > 0.99 for row in aligned.where("image_name = 't1'").collect()] == [True, True]
 
     places, values = np.flatnonzero(functional).tolist(), functional[functional != 0].tolist()
     maps = spark.createDataFrame(
@@ -105,13 +121,56 @@ def test_a_map_follows_its_brain_into_standard_space(spark, tmp_path):
     assert np.corrcoef(image, adult.ravel())[0, 1] > 0.97
 
 
-def test_all_fitted_maps_of_registered_runs_are_carried(spark, study):
-    fits = as_pandas(anatomy.register_to_template(spark, study))
-    assert not fits.duplicated(["session_id", "image", "template_name"]).any()
-    assert fits[fits.image == "t1"].correlation.min() > 0.8
-    maps = brute_force.first_level(study).groupby(brute_force.RUN).contrast_no.nunique()
-    carried = fits[fits.n_maps > 0].set_index(["session_id", "image"]).n_maps
-    assert carried.to_dict() == {run: count for run, count in maps.items() if run[0] in set(fits.session_id)}
+def carried(image, matrix, shape):
+    """Read an image at every voxel of a grid, as the sum over its voxels of value times tent weight."""
+    points = matrix @ np.vstack([np.indices(shape)[::-1].reshape(3, -1), np.ones(np.prod(shape))])
+    x, y, z = (np.clip(1 - abs(along[:, None] - np.arange(n)), 0, 1) for along, n in zip(points, image.shape[::-1]))
+    return np.einsum("pz,py,px,zyx->p", z, y, x, image, optimize=True)
+
+
+def test_every_image_is_registered_or_has_a_reason_and_its_measures_follow_from_its_matrix(spark, study):
+    def as_image(row):
+        return np.reshape(row["vox"], (row["nz"], row["ny"], row["nx"])).astype(float)
+
+    templates = {row["template_name"]: as_image(row) for row in read_rows(study, "std_templates")}
+    sources = {run: image.mean(axis=0) for run, image in brute_force.images(study).items()}
+    sources |= {
+        (row["session_id"], "t1"): as_image(row) for row in read_rows(study, "anat_images") if row["image_kind"] == "t1"
+    }
+    maps = dict(list(brute_force.first_level(study).groupby(brute_force.RUN)))
+    fits = anatomy.register_to_template(spark, study).collect()
+    assert sorted(row[:3] for row in fits) == sorted((*key, name) for key in sources for name in templates)
+    for row in fits:
+        image, template, t1 = sources[row[:2]], templates[row.template_name], sources.get((row.session_id, "t1"), 0)
+        assert row.status == ("blank" if not np.ptp(image) else "ok" if np.ptp(t1) else "no_t1")
+        if row.status != "ok":
+            assert set(row[4:]) == {None}
+            continue
+        matrix, peaks = np.reshape(row[4:16], (3, 4)), []
+        moved = carried(image, matrix, template.shape)
+        ours, theirs = moved > image.mean(), template.ravel() > template.mean()
+        assert row.cc == pytest.approx(np.corrcoef(moved, template.ravel())[0, 1])
+        assert row.dice == pytest.approx(2 * (ours & theirs).sum() / (ours.sum() + theirs.sum()))
+        assert row.image_name != "t1" or row.cc > 0.8
+        for _, voxels in maps[row[:2]].groupby("contrast_no") if row[:2] in maps else ():
+            cope = np.zeros(image.shape)
+            cope[voxels.z, voxels.y, voxels.x] = voxels.cope
+            peaks.append(abs(carried(cope, matrix, template.shape)).max())
+        assert (row.n_maps, row.peak_cope) == (len(peaks), pytest.approx(max(peaks)) if peaks else None)
+
+
+def test_the_sample_study_fits_its_templates_and_every_transform_has_its_inverse(spark, data_root, tmp_path):
+    fits = as_pandas(anatomy.register_to_template(spark, str(data_root / "sf0.01"), tmp_path))
+    mean_cc = fits.groupby(fits.image_name == "t1").cc.mean()
+    assert mean_cc[True] >= 0.97 and mean_cc[False] >= 0.9
+    store = Store(spark, tmp_path / "registration")
+    aligned = store.read("images").where("status = 'ok'").collect()
+    assert all(
+        np.allclose(np.dot(row.affine, row.inverse), np.eye(4)) for row in aligned + store.read("run_links").collect()
+    )
+    agreement = [np.corrcoef(row.mask, row.vox)[0, 1] for row in aligned if row.mask and max(row.mask) > 0.5]
+    assert len(agreement) > 150 and np.median(agreement) > 0.9
+    assert store.read("unfinished").count() >= (fits.status != "ok").sum() > 0
 
 
 def test_higher_levels_can_work_in_standard_space(spark, awkward_dir, tmp_path):
@@ -139,7 +198,9 @@ def test_realigned_volumes_can_feed_other_jobs(spark, moved_study, tmp_path):
 def test_carried_brain_masks_match_the_supplied_ones(spark, data_root, tmp_path):
     data = str(data_root / "sf0.01")
     scores = as_pandas(anatomy.build_run_masks(spark, data, tmp_path)).set_index(["session_id", "run", "roi"])
+    assert len(scores) == 3 * len(brute_force.images(data)) and "empty" not in set(scores.status)
     assert scores.dice[:, :, "brain"].min() > 0.85
+    assert scores.dice[:, :, "csf"].mean() > 0.7 and scores.dice[:, :, "wm"].mean() > 0.55
     for row in Store(spark, tmp_path / "run_masks").read("masks").collect():
         ours, theirs = np.array(row.weights) >= 0.5, brute_force.mask(data, row[:2], row.roi).ravel()
         assert scores.n_voxels[row[:3]] == ours.sum()
@@ -147,6 +208,14 @@ def test_carried_brain_masks_match_the_supplied_ones(spark, data_root, tmp_path)
             assert scores.dice[row[:3]] == pytest.approx(2 * (ours & theirs).sum() / (ours.sum() + theirs.sum()))
 
 
+def test_carried_masks_prepare_as_many_runs_as_the_supplied_ones(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    masked = as_pandas(anatomy.build_run_masks(spark, data, tmp_path).where("status = 'ok' AND roi = 'brain'"))
+    with setting(spark, f"{INPUT_SETTING}.run_masks", tmp_path / "run_masks" / "masks"):
+        ours = preprocess_runs(spark, data).where("status = 'ok'").count()
+    assert ours >= len(brute_force.prepared(data)[0].query("status == 'ok'").merge(masked)) > 80
+
+
 def test_eroding_first_only_shrinks_the_tissue_masks(spark, awkward):
     plain, eroded = (as_pandas(anatomy.build_run_masks(spark, awkward, eroded=choice)) for choice in (False, True))
     both = plain.merge(eroded, on=["session_id", "run", "roi"], validate="1:1")

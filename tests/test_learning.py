@@ -73,6 +73,26 @@ def test_noise_components_find_planted_scanner_spikes(spark, tmp_path):
     assert set(volumes.where("is_outlier").select("run", "t").collect()) == {("GNG1", 17), ("GNG1", 60), ("GNG2", 40)}
 
 
+def test_spikes_in_many_components_and_two_in_one_are_found_but_no_lasting_step(spark, tmp_path):
+    series, brain = np.random.default_rng(3).normal(20, 2, (3, 60, 8, 6, 6)), np.zeros(8 * 6 * 6)
+    for z in range(7):
+        series[0, 5 + 8 * z, z] += 400 - 50 * z
+    series[1, [10, 40], 3] += 200
+    series[2, 45:, 3] += 200
+    runs = ["GNG1", "GNG2", "GNG3"]
+    tables = {
+        "bold_volumes": [row for run, image in zip(runs, series) for row in volume_rows(1, run, image)],
+        "run_masks": [{"session_id": 1, "run": run, "roi": "brain", "weights": brain} for run in runs],
+    }
+    spikes = outliers.scanner_noise_ica(spark, write_study(tmp_path / "data", tables), tmp_path).where("is_outlier")
+    assert set(spikes.select("run", "t").collect()) == {
+        *(("GNG1", t) for t in range(5, 60, 8)),
+        ("GNG2", 10),
+        ("GNG2", 40),
+    }
+    assert len(Store(spark, tmp_path / "noise_ica").read("components").where("run = 'GNG1'").first().courses) == 7
+
+
 def test_runs_without_noise_components_are_reported(spark, awkward, tmp_path):
     scored = set(outliers.scanner_noise_ica(spark, awkward, tmp_path).select("session_id", "run").distinct().collect())
     unfinished = Store(spark, tmp_path / "noise_ica").read("unfinished").where("reason = 'too_few_dimensions'")

@@ -3,8 +3,8 @@
 import numpy as np
 import pandas as pd
 
-from tests.support import brute_force
-from tests.support.tables import as_pandas, assert_same_rows
+from tests.support import awkward_study, brute_force
+from tests.support.tables import as_pandas, assert_same_rows, write_study
 from voxelmill.operators import clusters
 from voxelmill.plans import models
 from voxelmill.sinks.store import Store
@@ -14,6 +14,40 @@ def test_first_level(spark, study):
     assert_same_rows(models.first_level_glm(spark, study), brute_force.first_level(study), atol=1e-6, rtol=1e-7)
 
 
+def test_a_model_from_the_sample_event_files(spark, data_root):
+    data = str(data_root / "sf0.01")
+    expected = brute_force.fit(data, brute_force.images(data), brute_force.nuisance(data), from_sheets=True)
+    assert_same_rows(models.event_files_to_model(spark, data), expected, atol=1e-6, rtol=1e-7)
+
+
+def test_event_files_with_markers_amplitudes_and_invalid_lines(spark, tmp_path):
+    sheets = {
+        "WMFaces1_calm.txt": "40.00025 9.5 -0.5\n-3 8 2\n-3 8 2\n20 -4 1\nno event\n90 1e6 1",
+        "WMFaces1_angry.txt": "60 10 1",
+        "WMFaces1_angry-EMPTY.txt": "",
+        "WMFaces2_calm-EMPTY.txt": "",
+    }
+    files = [
+        {"file_id": no, "session_id": 6, "file_name": name, "body": sheets[name]} for no, name in enumerate(sheets)
+    ]
+    data = write_study(tmp_path / "data", awkward_study.tables() | {"work_files": files, "trial_log": []})
+    expected = brute_force.fit(data, brute_force.images(data), brute_force.nuisance(data), from_sheets=True)
+    assert_same_rows(models.event_files_to_model(spark, data, tmp_path), expected, atol=1e-6, rtol=1e-7)
+
+    def stored(table, *columns):
+        rows = Store(spark, tmp_path / "event_file_models").read(table).where("session_id = 6 AND run LIKE 'WMFaces_'")
+        return sorted(rows.select("run", *columns).collect())
+
+    assert [
+        row.status for row in stored("variables", "ev_no", "status")
+    ][:4] == ["present", "conflict", "missing", "empty"]
+    assert stored("invalid_lines", "ev_name", "seq") == [("WMFaces1", "calm", 5)]
+    assert stored("runs", "status", "left_out") == [
+        ("WMFaces1", "fitted", ["angry", "Simpson"]),
+        ("WMFaces2", "no_task_column", ["calm", "angry", "Simpson"]),
+    ]
+
+
 def test_prewhitened(spark, study):
     assert_same_rows(models.prewhitened_glm(spark, study), brute_force.first_level(study, 3), atol=1e-6, rtol=1e-7)
 

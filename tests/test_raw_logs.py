@@ -93,22 +93,68 @@ def test_event_files(spark, study, tmp_path):
     for row in files:
         assert row.n_lines == row.file_text.count("\n")
         assert row.file_path.endswith("-EMPTY.txt") == (row.file_text == "")
-        folder = tmp_path / "event_files" / "text" / str(row.session_id) / f"log_{file_of[row.session_id]}"
+        folder = tmp_path / "event_files" / "text" / str(row.session_id)
         assert (folder / row.file_path).read_text() == row.file_text
-        assert (folder / "_DONE").exists()
+        assert (folder / "_DONE").read_text() == f"{file_of[row.session_id]}\n"
 
 
-def test_event_files_skip_finished_sessions_and_keep_logs_apart(spark, tmp_path):
-    drops = [drop(session, session, 0, "\n".join(log_text(trial_log(session)))) for session in (1, 6)]
-    data = write_study(tmp_path / "data", {"log_drops": drops})
+def test_only_a_later_log_renews_a_session_and_leaves_no_file_beside_its_marker(spark, tmp_path):
+    drops = [drop(session, session, 3, "\n".join(log_text(trial_log(session)))) for session in (1, 6)]
+    data, text = write_study(tmp_path / "data", {"log_drops": drops}), tmp_path / "event_files" / "text"
+
+    def folder(session):
+        return {path.name: path.stat().st_mtime_ns for path in (text / str(session)).rglob("*") if path.is_file()}
+
     events.raw_logs_to_event_files(spark, data, tmp_path)
-    text = tmp_path / "event_files" / "text"
-    finished_at = (text / "6" / "log_6" / "_DONE").stat().st_mtime_ns
+    finished, first_text = folder(6), (text / "1" / "wmfaces" / "WMFaces1_calm.txt").read_text()
 
     write_study(data, {"log_drops": [drop(9, 1, 5, "\n".join(log_text(trial_log(1)[:2])))]})
     assert events.raw_logs_to_event_files(spark, data, tmp_path).count() == 2 * 73
-    assert (text / "6" / "log_6" / "_DONE").stat().st_mtime_ns == finished_at
-    assert [path.name for path in text.glob("1/log_9/wmfaces/WMFaces1_calm*")] == ["WMFaces1_calm-EMPTY.txt"]
+    renewed = folder(1)
+    assert folder(6) == finished and len(renewed) == 73 + 1 and (text / "1" / "_DONE").read_text() == "9\n"
+    assert "WMFaces1_calm-EMPTY.txt" in renewed and "WMFaces1_calm.txt" not in renewed
+    (kept,) = (tmp_path / "event_files" / "text.superseded").rglob("WMFaces1_calm.txt")
+    assert kept.read_text() == first_text
+
+    only_older = events.raw_logs_to_event_files(
+        spark, write_study(tmp_path / "old", {"log_drops": drops[:1]}), tmp_path
+    )
+    assert only_older.groupBy("session_id").sum("n_lines").collect() == [(1, 3)]
+    assert folder(1) == renewed
+
+
+def test_columns_are_found_by_pattern_and_an_undeclared_filler_gives_events(spark, tmp_path):
+    header = "Block Procedure[Block] TriggerWAIT.RTTime[Block] RecallITI2.RT ApuSimpson.OnsetTime"
+    header += " ApuSimpson.OnsetToOnsetTime SimpsonsITI4a.OnsetTime ApuSimpson[OnsetTime] simpsononset"
+    lines = [
+        "1|WMFacesRun1|1000| x|3500|250|2000|9|9",
+        "ragged",
+        "8|GNGRun2and3|1000|0|4000||||",
+        "2|WMFacesRun1|||||0||",
+    ]
+    body = "\n".join([header.replace(" ", "|"), *lines]).replace("|", "\t")
+    data = write_study(
+        tmp_path / "data", {"log_drops": [drop(1, 1, 0, body), drop(2, 2, 0, "Block\tProcedure[Block]\n1\tx")]}
+    )
+    assert sorted(logs.log_columns_by_pattern(spark, data, tmp_path).collect()) == [
+        (1, 0, "ApuSimpsonOnsetTime", "WMFacesRun1", None, "3500"),
+        (1, 0, "ApuSimpsonOnsetToOnsetTime", "WMFacesRun1", None, "250"),
+        (1, 0, "NedSimpsonOnsetTime", "WMFacesRun1", "ned_simpson_onset_time", "2000"),
+        (1, 0, "RecallITIRT2", "WMFacesRun1", None, " x"),
+        (1, 1, "ApuSimpsonOnsetTime", "GNGRun2", None, "4000"),
+        (1, 1, "RecallITIRT2", "GNGRun2", None, "0"),
+        (1, 2, "NedSimpsonOnsetTime", "WMFacesRun1", "ned_simpson_onset_time", "0"),
+    ]
+    assert sorted(Store(spark, tmp_path / "log_columns").read("filler_events").collect()) == [
+        (1, "WMFaces1", "Simpson", 1, "ned", 1.0, None),
+        (1, "WMFaces1", "Simpson", 2, "apu", 2.5, 0.25),
+    ]
+
+
+def test_fillers_found_by_pattern_equal_the_declared_ones(spark, awkward_dir, tmp_path):
+    logs.log_columns_by_pattern(spark, awkward_dir, tmp_path)
+    expected = by_sql(awkward_dir, "filler_events", trial_log=brute_force.delivered_trials(awkward_dir))
+    assert_same_rows(Store(spark, tmp_path / "log_columns").read("filler_events"), expected)
 
 
 def test_rejects_are_quarantined_with_position_and_reason(spark, awkward, tmp_path):

@@ -5,16 +5,19 @@ import pytest
 from tests.support import awkward_study, brute_force
 from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
 from voxelmill.operators import preparation
-from voxelmill.plans.images import tsnr_maps
-from voxelmill.plans.incremental import KEYS_PER_BATCH_SETTING
+from voxelmill.plans.images import image_integrity, tsnr_maps
+from voxelmill.plans.incremental import VALUES_PER_BATCH_SETTING, refresh
 from voxelmill.plans.models import rest_ica
 from voxelmill.plans.study import preprocess_runs, process_study
 from voxelmill.sinks.store import Store
+from voxelmill.sources.study import INPUT_SETTING
+
+BUILT_FROM = ("fingerprint", "n_volumes", "image_voxels")
 
 
 def built_in(spark, store, number):
     """The keys that one batch of a stage worked on."""
-    return set(spark.read.parquet(str(store / "inputs" / f"batch={number}")).drop("fingerprint").collect())
+    return set(spark.read.parquet(str(store / "inputs" / f"batch={number}")).drop(*BUILT_FROM).collect())
 
 
 def commits(out_dir):
@@ -78,7 +81,7 @@ def test_a_stopped_job_resumes_with_the_unfinished_runs(spark, awkward_dir, tmp_
         return report(*tables)
 
     monkeypatch.setattr(preparation, "preparation_report", stop_in_second_batch)
-    with setting(spark, KEYS_PER_BATCH_SETTING, 40), pytest.raises(KeyboardInterrupt):
+    with setting(spark, VALUES_PER_BATCH_SETTING, 70_000), pytest.raises(KeyboardInterrupt):
         preprocess_runs(spark, awkward_dir, tmp_path)
     store = tmp_path / "prepared"
     finished = built_in(spark, store, 1)
@@ -89,6 +92,15 @@ def test_a_stopped_job_resumes_with_the_unfinished_runs(spark, awkward_dir, tmp_
     assert finished and finished.isdisjoint(built_in(spark, store, 3))
 
 
+def test_by_default_a_commit_is_bounded_by_its_image_values(spark, tmp_path):
+    quarter_batch = 2**26 * spark.sparkContext.defaultParallelism
+    inputs = spark.range(1000).selectExpr("id AS session_id", f"if(id < 11, {quarter_batch}, 1) AS n_values")
+    heavy = []
+    store = Store(spark, tmp_path, ["session_id"])
+    refresh(store, inputs, lambda _, keys: heavy.append(keys.where("session_id < 11").count()), values="n_values")
+    assert heavy == [4, 4, 3] and store.read("inputs").count() == 1000
+
+
 def test_runs_whose_inputs_do_not_fit_are_reported_and_stop_no_other(spark, awkward, tmp_path):
     tables = awkward_study.tables()
 
@@ -115,3 +127,12 @@ def test_runs_whose_inputs_do_not_fit_are_reported_and_stop_no_other(spark, awkw
 
     with pytest.raises(Exception, match="of session 6 has missing or ill-fitting volumes"):
         tsnr_maps(spark, data)
+    broken = image_integrity(spark, data, tmp_path, write_intact=True).where("problem IS NOT NULL")
+    assert dict(broken.select("run", "problem").collect()) == {
+        "GNG1": "missing_volumes",
+        "GNG2": "wrong_size",
+        "GNG3": "conflicting_copies",
+        "Rest": "several_grids",
+    }
+    with setting(spark, f"{INPUT_SETTING}.bold_volumes", tmp_path / "integrity" / "volumes"):
+        assert tsnr_maps(spark, data).where("session_id = 6").select("run").distinct().count() == 8
