@@ -54,7 +54,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def prose(rng: random.Random, n_words: int) -> list[str]:
     """Invented words."""
-    return ["".join(rng.choices(["ka", "lo", "mi", "ren", "tu", "vé", "sho", "bi"], k=rng.randint(1, 4))) for _ in range(n_words)]
+    return [
+        "".join(rng.choices(["ka", "lo", "mi", "ren", "tu", "vé", "sho", "bi"], k=rng.randint(1, 4)))
+        for _ in range(n_words)
+    ]
 
 
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

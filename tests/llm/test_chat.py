@@ -12,7 +12,9 @@ from voxelmill.llm.jobs import chat_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
 CONTROL = ["<s>", "</s>", "[INST]", "[/INST]", "<|", "|>"]
-HOSTILE = st.lists(st.sampled_from([*CONTROL, "&", "&lt;", "amp;", " ", "\n", "a", "user", "😀"]), max_size=6).map("".join)
+HOSTILE = st.lists(
+    st.sampled_from([*CONTROL, "&", "&lt;", "amp;", " ", "\n", "a", "user", "😀"]), max_size=6
+).map("".join)
 
 
 def messages(*turns: tuple[str, str]) -> list[dict]:
@@ -59,7 +61,10 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_every_answer_is
 
 def test_a_long_conversation_is_cut_into_parts_that_join_up_to_the_whole(spark):
     numbers = [*range(-3, 30), *[50] * 11, 1000, None]
-    rows = [(1, number, ["user", "assistant"][number != 50 and place % 2], f"t{place:03}") for place, number in enumerate(numbers)]
+    rows = [
+        (1, number, ["user", "assistant"][number != 50 and place % 2], f"t{place:03}")
+        for place, number in enumerate(numbers)
+    ]
     parts = format_chats(table(spark, rows[::-1], TURNS), window=4).orderBy("segment", "part").collect()
     assert "".join(part.text for part in parts) == render_instructions(messages(*(row[2:] for row in rows)))
     assert [text for part in parts for text in contents(part)] == [row[3] for row in rows]

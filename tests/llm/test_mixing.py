@@ -61,7 +61,9 @@ def test_the_arranged_mix_holds_every_draw_in_its_shard_and_runs_no_python(spark
     docs = table(spark, rows, SOURCED)
     arranged = mix.arrange(docs)
     placed = arranged.select("doc_id", F.spark_partition_id()).collect()
-    assert list(map(tuple, placed)) == [(row.doc_id, row.shard) for row in mix.draws.orderBy("shard", "order").collect()]
+    assert list(map(tuple, placed)) == [
+        (row.doc_id, row.shard) for row in mix.draws.orderBy("shard", "order").collect()
+    ]
     assert arranged.columns == docs.columns
     assert not any(word in plan_of(arranged) for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
@@ -99,4 +101,6 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     counts = dict(spark.range(20_000).groupBy(F.expr(hypergeometric("7L", "20L", "15L", "id"))).count().collect())
     assert set(counts) <= set(range(2, 8))
     for good in range(2, 8):
-        assert counts.get(good, 0) / 20_000 == pytest.approx(comb(7, good) * comb(13, 15 - good) / comb(20, 15), abs=0.012)
+        assert counts.get(good, 0) / 20_000 == pytest.approx(
+            comb(7, good) * comb(13, 15 - good) / comb(20, 15), abs=0.012
+        )

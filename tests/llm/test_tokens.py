@@ -95,7 +95,9 @@ def test_every_token_of_the_vocabulary_encodes_as_in_the_library(byte_bpe):
     library = tokenizers.Tokenizer.from_file(byte_bpe)
     model = json.loads(library.to_str())["model"]
     merge_table = MergeTable(model["vocab"], model["merges"])
-    assert all(merge_table.encode(word) == [token.id for token in library.model.tokenize(word)] for word in model["vocab"])
+    assert all(
+        merge_table.encode(word) == [token.id for token in library.model.tokenize(word)] for word in model["vocab"]
+    )
 
 
 def test_batches_hold_about_equally_many_bytes():
