@@ -1,4 +1,4 @@
-"""Small tables and plain reference computations for the corpus tests."""
+"""Small tables and brute-force computations for the corpus tests."""
 
 import random
 from collections.abc import Iterable

@@ -60,7 +60,7 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_every_answer_is
 
 
 def test_a_long_conversation_is_cut_into_parts_that_join_up_to_the_whole(spark):
-    numbers = [*range(-3, 30), *[50] * 11, 1000, None]
+    numbers = [*range(-3, 30), *[50] * 11, 1000, 10**7, 10**7 + 9, 10**9, None]
     rows = [
         (1, number, ["user", "assistant"][number != 50 and place % 2], f"t{place:03}")
         for place, number in enumerate(numbers)

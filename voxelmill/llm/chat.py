@@ -13,7 +13,7 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,7 @@ from voxelmill.sinks.store import materialise
 _SPAN = "role: string, start: long, end: long, content_start: long, content_end: long, in_loss: boolean"
 _PARTS = f"conv_id long, segment long, part long, text string, spans array<struct<{_SPAN}>>, rewrites_history boolean"
 _UNNUMBERED_SEGMENT = 2**63 - 1
+_SEGMENTS_PER_RANGE = 65_536
 _BATCH_BYTES = 4 << 20
 _SPAN_BYTES = 256
 
@@ -105,12 +106,16 @@ def _shared_length(one: str, other: str) -> int:
 
 
 def _as_history_of_next_segment(rows: DataFrame) -> DataFrame:
-    following = F.lead("segment").over(Window.partitionBy("conv_id").orderBy("segment"))
+    """Segments meet their successors range by range; only the ends of the ranges meet in the conversation's task."""
+    in_range = f"OVER (PARTITION BY conv_id, segment div {_SEGMENTS_PER_RANGE} ORDER BY segment)"
     segments = rows.select("conv_id", "segment").distinct()
-    # Few segments have a successor. Written down, their size is known, and the texts need not move for the join.
-    successors = materialise(
-        segments.select(F.struct("conv_id", "segment").alias("after"), following.alias("next")).dropna(subset="next")
+    near = segments.selectExpr("*", f"lead(segment) {in_range} AS next", f"lag(segment) {in_range} AS previous")
+    far = near.where("next IS NULL OR previous IS NULL").withColumn(
+        "next", F.expr("if(next IS NULL, lead(segment) OVER (PARTITION BY conv_id ORDER BY segment), NULL)")
     )
+    # Few segments have a successor. Written down, their size is known, and the texts need not move for the join.
+    followed = near.union(far).where("next IS NOT NULL")
+    successors = materialise(followed.selectExpr("struct(conv_id, segment) AS after", "next"))
     history = rows.join(successors, F.struct("conv_id", "segment") == F.col("after"))
     return history.selectExpr("conv_id", "turn", "role", "content", "next AS segment", "true AS is_history")
 
