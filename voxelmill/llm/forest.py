@@ -35,15 +35,15 @@ class Forest:
     depth: int
 
     def vote(self, features: str) -> str:
-        """SQL for the share of the trees that say yes to the array named ``features``.
+        """SQL for the share of the trees that say yes to the array ``features``, which is evaluated once.
 
         The nodes are constant arrays that the expression walks through, so its size does not grow with the forest.
         """
         feature, limit, low, high, vote = map(_constant_array, zip(*self.nodes))
-        step = f"if({features}[{feature}[node]] <= {limit}[node], {low}[node], {high}[node])"
+        step = f"if(features[{feature}[node]] <= {limit}[node], {low}[node], {high}[node])"
         leaf = f"aggregate(sequence(1, {self.depth}), root, (node, level) -> {step})"
         votes = f"aggregate({_constant_array(self.roots)}, 0, (votes, root) -> votes + {vote}[{leaf}])"
-        return f"{votes} / {len(self.roots)}"
+        return f"transform(array({features}), features -> {votes} / {len(self.roots)})[0]"
 
 
 def train_forest(examples: DataFrame, n_trees: int, depth: int, max_examples: int, seed: int) -> Forest:

@@ -3,12 +3,13 @@
 All values are drawn at random by the rules below; none is a real credential.
 """
 
+import json
 import random
 import string
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.llm.secret_features import (
     DICTIONARY,
@@ -23,13 +24,15 @@ from voxelmill.llm.secret_features import (
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 _ASSIGNMENTS = ((' = "', '"'), ("='", "'"), ('": "', '",'), (": ", "\n"), ("=", "\n"), (" ", " "), (" is ", ". "))
 _PLACEHOLDERS = ("your_{}_here", "insert-your-{}", "<replace_with_{}>", "${{SERVICE_{}}}", "change_this_{}")
+_FINDING = "path: string, before: string, value: string, after: string, is_secret: boolean"
 _PLAIN_FOLDERS = ["app", "src", "lib", "", "", "", "", ""]
 
 
 def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` made-up rows of ``path``, ``before``, ``value``, ``after`` and ``is_secret``."""
     maker = _FindingMaker(seed)
-    return spark.createDataFrame(pa.Table.from_pylist([maker.finding() for _ in range(count)]))
+    findings = F.lit(json.dumps([maker.finding() for _ in range(count)]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(findings, f"array<struct<{_FINDING}>>")))
 
 
 class _FindingMaker(random.Random):

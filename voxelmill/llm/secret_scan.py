@@ -86,13 +86,13 @@ def _judged(docs: DataFrame, row: Column, forest: Forest, text_col: str, path_co
     texts = docs.select(row.alias("row"), F.col(text_col).alias("text"), path.alias("path"))
     matched = texts.withColumn("matches", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
     gaps = F.when(F.size("matches") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    # A long name, such as AWS_SECRET_ACCESS_KEY, is a candidate itself, and also the context of the next one.
     in_context = f"""transform(matches, (value, place) -> named_struct(
         'gap', gaps[place],
         'value', value,
-        'before', right(gaps[place], {CONTEXT_CHARS}),
+        'before', right(concat_ws('', get(matches, place - 1), gaps[place]), {CONTEXT_CHARS}),
         'after', left(gaps[place + 1], {CONTEXT_CHARS})))"""
-    described = features("found.value", "found.before", "found.after", "path")
-    score = f"transform(array({described}), described -> {forest.vote('described')})[0]"
+    score = forest.vote(features("found.value", "found.before", "found.after", "path"))
     fields = ", ".join(f"'{name}', found.{name}" for name in ("gap", "value", "before", "after"))
     candidates = f"transform({in_context}, found -> named_struct({fields}, 'score', {score}))"
     return matched.withColumn("gaps", gaps).withColumn("candidates", F.expr(candidates))
