@@ -34,14 +34,14 @@ def prepare(halo_slabs: DataFrame, half_width_mm: float = SMOOTHING_HALF_WIDTH_M
     Each row also holds what ``run_signals`` adds up. Runs without brain voxels have no images. The smoothed image is
     what models are fitted to, so it keeps double precision. Both passes despike, which costs less than a shuffle.
     """
-    survey = Pass(
-        _survey_slab,
+    levels = Pass(
+        _count_slab,
         f"{HISTOGRAM}, despiked_levels array<double>, despiked_counts array<bigint>",
         _run_levels,
         "threshold double, brightness double",
     )
     images = f"{smoothing.SMOOTHED}, masked binary, despiked binary, {_SIGNALS}"
-    return run_passes(halo_slabs, survey, Pass(partial(_prepare_slab, half_width_mm=half_width_mm), images))
+    return run_passes(halo_slabs, levels, Pass(partial(_prepare_slab, half_width_mm=half_width_mm), images))
 
 
 def measure(masked_slabs: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def preparation_report(nuisance: DataFrame, prepared: DataFrame) -> DataFrame:
     return runs.select(*RUN_KEY, "status", "n_volumes", *named(n_outliers="size(spikes)", **if_masked))
 
 
-def _survey_slab(series: np.ndarray, brain: np.ndarray, halo_voxels: int, n_voxels: int) -> dict:
+def _count_slab(series: np.ndarray, brain: np.ndarray, halo_voxels: int, n_voxels: int) -> dict:
     own = slice(halo_voxels, halo_voxels + n_voxels)
     despiked = histogram(despike_series(series[:, own][:, brain[own]])[0])
     original = intensity.count_levels(series[:, own], brain[own])
