@@ -9,7 +9,6 @@ import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voxelmill.llm.secret_features import (
     DICTIONARY,
@@ -20,19 +19,19 @@ from voxelmill.llm.secret_features import (
     SECRET_WORDS,
     SETTINGS_PATH_WORDS,
 )
+from voxelmill.sinks.files import Folder, fresh_shared_folder
 
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 _ASSIGNMENTS = ((' = "', '"'), ("='", "'"), ('": "', '",'), (": ", "\n"), ("=", "\n"), (" ", " "), (" is ", ". "))
 _PLACEHOLDERS = ("your_{}_here", "insert-your-{}", "<replace_with_{}>", "${{SERVICE_{}}}", "change_this_{}")
-_FINDING = "path: string, before: string, value: string, after: string, is_secret: boolean"
 _PLAIN_FOLDERS = ["app", "src", "lib", "", "", "", "", ""]
 
 
 def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` made-up rows of ``path``, ``before``, ``value``, ``after`` and ``is_secret``."""
-    maker = _FindingMaker(seed)
-    findings = F.lit(json.dumps([maker.finding() for _ in range(count)]))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(findings, f"array<struct<{_FINDING}>>")))
+    maker, folder = _FindingMaker(seed), Folder(spark, fresh_shared_folder(spark))
+    folder.create("findings.json", "\n".join(json.dumps(maker.finding()) for _ in range(count)))
+    return spark.read.json(folder.uri, "path string, before string, value string, after string, is_secret boolean")
 
 
 class _FindingMaker(random.Random):
