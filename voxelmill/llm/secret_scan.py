@@ -69,15 +69,20 @@ def redact_secrets(
     replacement: str = "[REDACTED]",
     text_col: str = "text",
     path_col: str | None = None,
+    length_col: str | None = None,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with every secret that ``scan_secrets`` finds replaced in the text.
 
-    Everything else stays exactly as it is, null texts included.
+    Where a text changes, ``length_col`` gets its new length. Everything else stays as it is, null texts included.
     """
     kept = f"concat(found.gap, if(found.score >= {limit}, {literal(replacement)}, found.value))"
     rebuilt = f"concat(array_join(transform(candidates, found -> {kept}), ''), element_at(gaps, -1))"
-    judged = _judged(docs, F.struct("*"), forest, text_col, path_col)
-    return judged.select(F.col("row").withField(text_col, F.expr(rebuilt)).alias("row")).select("row.*")
+    judged = _judged(docs, F.struct("*"), forest, text_col, path_col).withColumn("redacted", F.expr(rebuilt))
+    row = F.col("row").withField(text_col, F.col("redacted"))
+    if length_col:
+        length = F.when(F.col("redacted") != F.col("text"), F.length("redacted")).otherwise(F.col("row")[length_col])
+        row = row.withField(length_col, length)
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def _judged(docs: DataFrame, row: Column, forest: Forest, text_col: str, path_col: str | None) -> DataFrame:
