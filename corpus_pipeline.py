@@ -5,7 +5,6 @@ last return the columns that they were given. An empty table passes through ever
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voxelmill.llm import bpe, jobs
 from voxelmill.llm.secret_scan import redact_secrets
@@ -26,8 +25,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and bring ``n_chars`` up to date. Every row stays; a null text is left alone."""
-    redacted = redact_secrets(docs, jobs.starter_secret_filter(spark), path_col="source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return redact_secrets(docs, jobs.starter_secret_filter(spark), path_col="source", length_col="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
