@@ -46,8 +46,10 @@ def undo_poses(images: np.ndarray, poses: np.ndarray, voxel_mm: float) -> np.nda
 def _without_slice_offsets(images: np.ndarray, target: np.ndarray) -> np.ndarray:
     """A scanner spike lifts a whole slice. By how much shows in the voxels that are background in the target."""
     levelled = images.copy()
-    for z, background in enumerate((target > 0) & (target < _BACKGROUND * target.max())):
-        if background.any():
+    for z, dark in enumerate(blur(target) < _BACKGROUND * target.max()):
+        # If the scanner has set the background to zero, the few dim voxels left are the head's rim and move with it.
+        background = dark & (target[z] > 0)
+        if background.sum() > dark.sum() / 3:
             levelled[:, z] -= np.median(images[:, z, background] - target[z, background], axis=1)[:, None, None]
     return levelled
 

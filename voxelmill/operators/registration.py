@@ -7,7 +7,7 @@ to standard template. They are multiplied, so any image is resampled only once.
 The templates are a fixed pair of images that does not grow with the study, so they are broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -124,17 +124,18 @@ def carry_maps(maps: DataFrame, registered: DataFrame, template: str = STANDARD_
     return map_rows(pairs, _carry_map, returns, keep)
 
 
-def carry_masks(masks: DataFrame, functional: DataFrame, rois: Sequence[str], peak: float = 1.0) -> DataFrame:
+def carry_masks(masks: DataFrame, functional: DataFrame, peaks: Mapping[str, float]) -> DataFrame:
     """Resample structural 0/1 masks, one column per region, onto each run's grid as rows of ``run_masks``.
 
-    A weight is a voxel's share in the region, scaled up if need be until the largest is ``peak``. A region that is
-    thinner than the run's voxels, as the fluid often is, thus still gets its purest voxels.
+    A weight is a voxel's share in the region, scaled up if need be until the largest is the region's entry in
+    ``peaks``. A region that is thinner than the run's voxels, as the fluid often is, thus still gets its purest voxels.
     """
-    stacked = masks.selectExpr("session_id", f"array({', '.join(rois)}) AS masks", f"{_SHAPE} AS mask_shape")
+    stacked = masks.selectExpr("session_id", f"array({', '.join(peaks)}) AS masks", f"{_SHAPE} AS mask_shape")
     pairs = merge_join(functional.where("status = 'ok'"), stacked, on=SESSION_KEY, how="inner")
-    carried = map_rows(pairs, partial(_carry_masks, peak=peak), "shares array<array<float>>", keep=RUN_KEY)
-    regions = ", ".join(f"{literal(roi)}, shares[{place}]" for place, roi in enumerate(rois))
-    return carried.selectExpr(*RUN_KEY, f"stack({len(rois)}, {regions}) AS (roi, weights)")
+    kernel = partial(_carry_masks, peak=np.array([[peak] for peak in peaks.values()]))
+    carried = map_rows(pairs, kernel, "shares array<array<float>>", keep=RUN_KEY)
+    regions = ", ".join(f"{literal(roi)}, shares[{place}]" for place, roi in enumerate(peaks))
+    return carried.selectExpr(*RUN_KEY, f"stack({len(peaks)}, {regions}) AS (roi, weights)")
 
 
 def _fixed(templates: DataFrame) -> DataFrame:
@@ -258,7 +259,7 @@ def _carry_map(
 
 
 def _carry_masks(
-    masks: np.ndarray, mask_shape: np.ndarray, affine: np.ndarray, shape: np.ndarray, *, peak: float
+    masks: np.ndarray, mask_shape: np.ndarray, affine: np.ndarray, shape: np.ndarray, *, peak: np.ndarray
 ) -> dict:
     """Sample every coarse voxel at 2 by 2 by 2 points to find its share in each region."""
     halving = np.diag([0.5, 0.5, 0.5, 1.0])

@@ -8,7 +8,8 @@ image therefore spreads over many tasks, and no task holds more than one stretch
 Slab numbers depend on nothing but the number of voxels. Small per-run inputs, such as masks and designs,
 are *spread* to those numbers and joined on the slab key, so the images are shuffled only once.
 
-Operators that make a new 4-D image return it packed; ``to_volumes`` turns it into plain volume rows.
+Operators that make a new 4-D image return it packed, which Parquet writes many times faster than nested lists;
+``to_volumes`` turns it into plain volume rows.
 """
 
 from collections.abc import Sequence
@@ -96,8 +97,9 @@ def to_slabs(volumes: DataFrame, halo: int = 0, skip_broken: bool = False) -> Da
 
 
 def chained_slabs(volumes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Slabs in which the runs that share a ``key``, and a grid, follow each other in time."""
-    return _gather(volumes, 0, key, "run, t").selectExpr("* EXCEPT (frames)", "frames.piece AS series")
+    """Slabs in which the runs that share a ``key``, and a grid, follow each other; ``runs`` and ``times`` say how."""
+    contents = ("frames.run AS runs", "frames.t AS times", "frames.piece AS series")
+    return _gather(volumes, 0, key, "run, t").selectExpr("* EXCEPT (frames)", *contents)
 
 
 def _gather(volumes: DataFrame, halo: int, key: Sequence[str], order: str) -> DataFrame:
@@ -153,11 +155,6 @@ def to_voxels(maps: DataFrame, *images: str, inside: str | None = None, key: Seq
     return (voxels.where("member") if inside else voxels).select(*key, *values)
 
 
-def pack(slabs: DataFrame) -> DataFrame:
-    """Pack ``series`` for storing. Parquet writes one block of bytes many times faster than nested lists."""
-    return map_rows(slabs, _same_series, "series binary", keep=[name for name in slabs.columns if name != "series"])
-
-
 def to_volumes(slabs: DataFrame, image: str = "series", key: Sequence[str] = RUN_KEY) -> DataFrame:
     """Put a 4-D image held in slabs, packed or not, back together as one row per volume."""
     placement = [*key, *GRID, "slab"]

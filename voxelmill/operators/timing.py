@@ -6,11 +6,11 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from voxelmill.functions.arrays import sum_arrays, total
-from voxelmill.functions.columns import derive, named, over
+from voxelmill.functions.arrays import sum_arrays
+from voxelmill.functions.columns import derive, named
 from voxelmill.functions.kernels import map_rows
 from voxelmill.functions.labels import task_of
-from voxelmill.operators.slabs import PLACEMENT, chained_slabs, pack
+from voxelmill.operators.slabs import PLACEMENT, chained_slabs
 from voxelmill.protocol import DUMMY_VOLUMES, RUN_KEY, SLICE_ORDER, TASK_KEY, VOLUME_KEY
 
 SliceOrder = str | Sequence[int]
@@ -52,16 +52,18 @@ def timing_shifts(corrected: DataFrame) -> DataFrame:
 
 
 def merged_images(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:
-    """Slabs of one continuous image per session and task, without the runs' dummy volumes."""
-    return pack(chained_slabs(_kept(volumes, n_dummies), TASK_KEY))
+    """Slabs of one continuous image per session and task, without the runs' dummy volumes, and each volume's sum."""
+    chained = chained_slabs(derive(volumes.where(f"t >= {n_dummies}"), task=task_of()), TASK_KEY)
+    return map_rows(chained, _with_sums, "series binary, sums array<bigint>", keep=chained.drop("series").columns)
 
 
-def merged_index(volumes: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:
+def merged_index(merged: DataFrame, n_dummies: int = DUMMY_VOLUMES) -> DataFrame:
     """For every volume of the ``merged_images``: where it came from, and the sum of its values."""
-    sums = _kept(volumes, n_dummies).select(*VOLUME_KEY, "task", *named(vox_sum=total("vox", "0L"))).distinct()
-    merged_t = f"row_number() {over(TASK_KEY, 'run, t')} - 1 AS merged_t"
-    return sums.selectExpr(*TASK_KEY, merged_t, "run", "t", f"t = {n_dummies} AS is_run_start", "vox_sum")
+    tasks = merged.groupBy(*TASK_KEY).agg(*named(run="first(runs)", t="first(times)", vox_sum=sum_arrays("sums")))
+    volumes = tasks.selectExpr(*TASK_KEY, "posexplode(arrays_zip(run, t, vox_sum)) AS (merged_t, origin)")
+    start = f"origin.t = {n_dummies} AS is_run_start"
+    return volumes.selectExpr(*TASK_KEY, "merged_t", "origin.run", "origin.t", start, "origin.vox_sum")
 
 
-def _kept(volumes: DataFrame, n_dummies: int) -> DataFrame:
-    return derive(volumes.where(f"t >= {n_dummies}"), task=task_of())
+def _with_sums(series: np.ndarray) -> dict:
+    return {"series": series, "sums": series.sum(axis=1)}

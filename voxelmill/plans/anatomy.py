@@ -30,14 +30,13 @@ def build_run_masks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     fills no voxel by half keeps only its purest.
     """
     study = Study(spark, data_dir)
-    structural = anatomy.tissue_masks(study["anat_images"])
+    structural, peaks = anatomy.tissue_masks(study["anat_images"]), dict.fromkeys(MASKS, 1.0)
     if eroded:
+        peaks |= dict.fromkeys(regions.TISSUES, MASK_THRESHOLD)
         structural = derive(structural, **{roi: f"{roi}_core" for roi in regions.TISSUES})
     with Outputs(spark, out_dir).store("run_masks").batch() as batch:
         links = batch.write("links", _functional_links(study).drop("vox"))
-        masks = batch.write(
-            "masks", registration.carry_masks(structural, links, MASKS, MASK_THRESHOLD if eroded else 1.0)
-        )
+        masks = batch.write("masks", registration.carry_masks(structural, links, peaks))
         wanted = links.selectExpr(*RUN_KEY, f"explode(array({literals(MASKS)})) AS roi", "status")
         scores = wanted.join(regions.compare_masks(masks, study["run_masks"]), [*RUN_KEY, "roi"], "left")
         status = """

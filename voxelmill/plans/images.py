@@ -197,5 +197,5 @@ def merge_task_runs(
     """
     volumes = Study(spark, data_dir)["bold_volumes"]
     with Outputs(spark, out_dir).store("merged_runs").batch() as batch:
-        batch.add("images", timing.merged_images(volumes, n_dummies))
-        return batch.write("index", timing.merged_index(volumes, n_dummies))
+        merged = batch.write("images", timing.merged_images(volumes, n_dummies))
+        return batch.write("index", timing.merged_index(merged, n_dummies))
