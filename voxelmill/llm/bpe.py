@@ -2,7 +2,8 @@
 
 A task cuts its texts at safe boundaries, encodes each new piece once with ``merges.MergeTable``, and assembles the
 ids of all texts in one Arrow gather. The ``tokenizers`` library only reads the file and splits pieces into words,
-so that both agree on what a letter is. Decoding is one gather from the table of each token's bytes.
+so that both agree on what a letter is. Decoding is one gather from the table of each token's bytes. Tasks get the
+tokenizer file as text and build these tables themselves.
 """
 
 import json
@@ -10,6 +11,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ def encode(
     included. Null and empty texts give no tokens.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain_text(F.col(text_col)).alias("text"))
-    kernel = partial(_encode_batches, encoder=_Encoder(_read_tokenizer(tokenizer_path)), packed=packed)
+    kernel = partial(_encode_batches, description=_read_description(tokenizer_path), packed=packed)
     return rows.mapInArrow(kernel, f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
 
 
@@ -51,18 +53,18 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_c
     Special tokens are written out. Null and unknown ids give no text, and bytes that are no UTF-8 give U+FFFD.
     """
     rows = encoded.drop(text_col)
-    spellings = _spellings(_read_tokenizer(tokenizer_path))
-    kernel = partial(_decode_batches, spellings=spellings, ids_col=ids_col, text_col=text_col)
+    kernel = partial(_decode_batches, description=_read_description(tokenizer_path), ids_col=ids_col, text_col=text_col)
     return rows.mapInArrow(kernel, StructType(list(rows.schema)).add(text_col, "string"))
 
 
 class _Encoder:
     """Turns a piece of text into packed ids: special tokens first, then word by word."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        model = json.loads(tokenizer.to_str())["model"]
+    def __init__(self, description: str):
+        tokenizer, model = tokenizers.Tokenizer.from_str(description), json.loads(description)["model"]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.separators = safe_separators(tokenizer)
-        self._merges = MergeTable(model["vocab"], model["merges"])
+        self._merges = MergeTable(model["vocab"], merges)
         self._splitter = tokenizer.pre_tokenizer
         self._special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -81,7 +83,8 @@ class _Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], encoder: _Encoder, packed: bool) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], description: str, packed: bool) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(description)
     ids_of = PieceMemo(lambda new: list(map(encoder, new)))
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
         pieces = split_pieces(batch["text"], encoder.separators)
@@ -92,8 +95,9 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], encoder: _Encoder, packed
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], spellings: pa.Array, ids_col: str, text_col: str
+    batches: Iterator[pa.RecordBatch], description: str, ids_col: str, text_col: str
 ) -> Iterator[pa.RecordBatch]:
+    spellings = _spellings(json.loads(description))
     unknown = len(spellings) - 1
     for batch in batches:
         all_ids, all_bounds = _flat_ids(batch[ids_col])
@@ -116,10 +120,10 @@ def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u4"), bounds // _ID_BYTES
 
 
-def _read_tokenizer(path: str) -> tokenizers.Tokenizer:
-    """Load a tokenizer file, and refuse it unless it describes plain byte-level BPE."""
-    tokenizer = tokenizers.Tokenizer.from_file(str(path))
-    layout = json.loads(tokenizer.to_str())
+def _read_description(path: str) -> str:
+    """The text of a tokenizer file. It is refused unless it describes plain byte-level BPE."""
+    description = Path(path).read_text(encoding="utf-8")
+    layout = json.loads(description)
     model, splitter = layout["model"], layout["pre_tokenizer"] or {}
     extras = [
         layout["normalizer"],
@@ -130,7 +134,7 @@ def _read_tokenizer(path: str) -> tokenizers.Tokenizer:
     is_byte_level = model["type"] == "BPE" and splitter.get("type") == "ByteLevel"
     if not is_byte_level or any(extras) or not _byte_of_letter().keys() <= model["vocab"].keys():
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return tokenizer
+    return description
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -140,11 +144,11 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
-def _spellings(tokenizer: tokenizers.Tokenizer) -> pa.Array:
+def _spellings(layout: dict) -> pa.Array:
     """The bytes of every id, and one empty entry more for unknown ids."""
     byte_of = _byte_of_letter()
-    known = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-    for text, number in tokenizer.get_vocab().items():
+    known = {token["id"]: token["content"].encode() for token in layout["added_tokens"]}
+    for text, number in layout["model"]["vocab"].items():
         if number not in known:
             known[number] = bytes(byte_of[letter] for letter in text)
     return pa.array([known.get(number, b"") for number in range(max(known) + 2)], pa.large_binary())
