@@ -40,7 +40,8 @@ def encode(
 
     ``ids`` is an array of integers or, if ``packed``, a binary of little-endian 32-bit integers. The strings of special
     tokens inside a text become those tokens; none is added. Every input row gives one row, repeated rows and null ids
-    included. Null and empty texts give no tokens.
+    included. Null and empty texts give no tokens, and long ones are never cut. An empty table gives no rows, and other
+    columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain_text(F.col(text_col)).alias("text"))
     kernel = partial(_encode_batches, description=_read_description(tokenizer_path), packed=packed)

@@ -49,7 +49,8 @@ def format_chats(
     Each turn is thus trained on once, in the context in which a model would have produced it.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
-    repeated rows are all kept. Rows without ``conv_id`` form one conversation.
+    repeated rows are all kept. Rows without ``conv_id`` form one conversation. Long texts are kept whole. An empty
+    table gives no rows, and other columns are ignored.
     """
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),

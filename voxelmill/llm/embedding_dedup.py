@@ -73,7 +73,7 @@ def embedding_components(
     One row per id: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that its
     links reach) and ``kept`` (it is that). Vectors that are null, zero or hold null or non-finite components link with
     nothing. Shorter vectors are filled up with zeros. Rows with the same id count once, and rows without an id not at
-    all.
+    all. An empty table gives no rows, and other columns are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold is a cosine between 0 and 1")

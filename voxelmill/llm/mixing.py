@@ -77,7 +77,8 @@ def plan_mix(
     however it is partitioned.
 
     A null source is a source, and the last. A null or negative weight is 0. Texts that are null or have no words
-    are never drawn. Rows that agree in id, source and text are one document; ids may be null or shared otherwise.
+    are never drawn. Rows that agree in id, source and text are one document; ids may be null or shared otherwise. An
+    empty table gives an empty mix. Other columns are ignored here, and passed through by ``Mix.arrange``.
     """
     doc_id, source, text = F.col(id_col).cast("long"), F.col(source_col).cast("string"), F.col(text_col)
     item = F.struct(doc_id.alias("id"), F.xxhash64(source, source.isNull(), text).alias("content"))

@@ -52,7 +52,8 @@ def build_index(
 
     The pivots are a seeded sample of at most ``n_pivots`` different vectors; nothing else leaves the cluster. Vectors
     that are null, zero or hold null or non-finite components take no part, nor do rows without an id. Rows with the
-    same id count once, and shorter vectors are filled up with zeros.
+    same id count once, and shorter vectors are filled up with zeros. An empty table gives an index that finds nothing,
+    and other columns are ignored.
     """
     vectors = usable_vectors(table, id_col, vector_col)
     different = vectors.rows.groupBy(F.xxhash64("vector", F.lit(seed)).alias("lot")).agg(F.min("id").alias("id"))

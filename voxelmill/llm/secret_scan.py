@@ -43,7 +43,8 @@ def scan_secrets(
     ``for_labelling`` it lists all candidates, and adds ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     Null and empty texts hold no secret, and a null path says nothing. Null ids are passed on. Rows that agree in id,
-    path and text are reported once.
+    path and text are reported once. Long texts are scanned in full. An empty table gives no rows, and other columns
+    are ignored.
     """
     judged = _judged(docs, F.col(id_col).cast("long"), forest, text_col, path_col)
     candidates = judged.withColumn("content", F.xxhash64("text")).selectExpr(

@@ -29,7 +29,8 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column, k
     Rows with an equal ``group``, null being one, share a shard. Slots count from 0 without gaps, in an order that is
     pseudo-random and the same in every run. The loads of two shards differ by at most the size of the smallest group in
     the fuller one, and by the rounding of groups over 65,535. A null or negative size is 0. Repeated rows each get a
-    slot.
+    slot. Groups of equal size go in the order of their hash, and of equally loaded shards the first is taken. An empty
+    table gives no rows; ``keep`` columns named like the new ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

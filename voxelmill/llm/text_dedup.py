@@ -47,7 +47,8 @@ def near_duplicate_classes(
 
     Case and the kind or amount of white space do not count. A text shorter than a shingle matches only texts of the
     same words; null, empty and blank texts match each other. Rows with the same id are one document. Rows without an
-    id cannot be referred to, and are neither compared nor returned.
+    id cannot be referred to, and are neither compared nor returned. Long texts count in full, and a similarity of
+    exactly ``threshold`` links. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), plain_text(F.col(text_col)).alias("text"))
     texts = texts.where("id IS NOT NULL")

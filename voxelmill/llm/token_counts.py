@@ -58,7 +58,8 @@ def count_tokens(
     """Count the tokens of every text: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     The counts are the library's own for the whole text, without added begin or end tokens, truncation or padding.
-    Every input row gives one row, repeated rows and null ids included. A null text counts as empty.
+    Every input row gives one row, repeated rows and null ids included. A null text counts as empty. An empty table
+    gives no rows, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain_text(F.col(text_col)).alias("text"))
     count = partial(_count, counter=TokenCounter(tokenizer_path), batch_bytes=batch_bytes)

@@ -115,7 +115,8 @@ def score_toxicity(
     """``doc_id``, ``severity`` (the expected grade), ``toxic_chance`` (of a grade above 0) and ``is_toxic``.
 
     A text is toxic from a severity of ``limit``. Every input row gives one row, repeated rows and null ids included.
-    Null and empty texts score like any text without weighted terms.
+    Null and empty texts score like any text without weighted terms, and long ones count in full. An empty table gives
+    no rows, and other columns are ignored.
     """
     margins = docs.select(F.col(id_col).cast("long").alias("doc_id"), model.margin(F.col(text_col)).alias("margin"))
     margin = F.col("margin")
