@@ -29,6 +29,8 @@ _BATCH_BYTES = 1 << 20
 
 # The likelihood-ratio statistic that a term unrelated to the labels passes with a chance of 1 in 1,000.
 _MIN_EVIDENCE = 10.83
+# With many labels even everyday words pass that, so a term must also be this many times as common in toxic texts.
+_MIN_LIFT = 4
 
 
 @dataclass(frozen=True)
@@ -165,7 +167,7 @@ def _count_texts_per_term(batches: Iterator[pa.RecordBatch], clean_grade: int) -
 
 
 def _telling_terms(examples: DataFrame, per_grade: dict[int, int], max_terms: int) -> np.ndarray:
-    """The terms that stand in toxic texts more often than chance explains, sorted."""
+    """The terms that stand in toxic texts far more often than chance explains, sorted."""
     clean_grade = min(per_grade)
     clean_share = per_grade[clean_grade] / sum(per_grade.values())
     count = partial(_count_texts_per_term, clean_grade=clean_grade)
@@ -176,7 +178,8 @@ def _telling_terms(examples: DataFrame, per_grade: dict[int, int], max_terms: in
         return F.when(seen > 0, 2 * seen * F.log(seen / (share * (toxic + clean)))).otherwise(0)
 
     evidence = surprise(toxic, 1 - clean_share) + surprise(clean, clean_share)
-    telling = counts.where((clean < clean_share * (toxic + clean)) & (evidence >= _MIN_EVIDENCE))
+    lifted = toxic / (1 - clean_share) >= _MIN_LIFT * clean / clean_share
+    telling = counts.where(lifted & (evidence >= _MIN_EVIDENCE))
     return np.sort(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
