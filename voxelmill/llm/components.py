@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from voxelmill.sinks.store import materialise
 
+_STEPS_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``id``, ``other``: every ``id`` that is in one, and its ``component``, the smallest id that it reaches.
 
     The graph is contracted until no edge is left. In each step every node takes the name of the first among itself
-    and its neighbours. Going by smallest id finishes stars and cliques at once; every second step goes by a fresh hash,
-    which removes a constant share of the nodes of any graph, so the steps are logarithmic in number. Every step is
-    written to the shared folder. That cuts the lineage, and lets Spark split the joins at nodes with many edges.
+    and its neighbours. Two steps in the same order finish any star. The order is that of the ids at first, and after
+    every few steps that of a fresh hash, which removes a constant share of the nodes of any graph. The steps are thus
+    logarithmic in number. Each is written to the shared folder. That cuts the lineage, and lets Spark split the joins
+    at nodes with many edges.
     """
     edges, steps = materialise(edges.select("id", "other")), []
     for step in count():
@@ -45,7 +48,7 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
 
 
 def _precedence(node: str, step: int) -> Column:
-    return F.xxhash64(F.lit(step), node) if step % 2 else F.col(node)
+    return F.xxhash64(F.lit(step // _STEPS_PER_ORDER), node) if step >= _STEPS_PER_ORDER else F.col(node)
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
