@@ -57,6 +57,11 @@ class SignHash:
                 keys = signs[:, _SKETCH_BITS:].reshape(len(rows), self.tables, self.bits) @ (1 << np.arange(self.bits))
                 yield rows.append_column("keys", lists(keys)).append_column("sketch", lists(sketch))
 
+    def members(self, signed: DataFrame) -> DataFrame:
+        """One row per vector and ``table_no``, with its ``bucket``."""
+        keyed = signed.selectExpr("* EXCEPT (vector, keys)", "posexplode(keys) AS (table_no, key)")
+        return keyed.withColumn("bucket", F.expr(f"shiftleft(bigint(table_no), {self.bits}) + key"))
+
 
 def embedding_components(
     table: DataFrame,
@@ -81,11 +86,9 @@ def embedding_components(
     sign_hash = SignHash.sized(vectors.count, vectors.width, threshold, miss_rate, seed)
     columns = f"id long, vector {dict(vectors.rows.dtypes)['vector']}, keys array<long>, sketch array<long>"
     signed = materialise(vectors.rows.mapInArrow(sign_hash.apply, columns))
-    members = signed.selectExpr("id", "sketch", "posexplode(keys) AS (table_no, key)")
-    members = members.withColumn("bucket", F.expr(f"shiftleft(bigint(table_no), {sign_hash.bits}) + key"))
 
-    balls = materialise(_balls(members, signed, vectors.width, threshold, block_rows))
-    tiles = deal_tiles(members.join(balls, "id", "left").withColumn("cost", F.lit(1)), block_rows)
+    balls = materialise(_balls(sign_hash.members(signed), signed, vectors.width, threshold, block_rows))
+    tiles = deal_tiles(sign_hash.members(signed.join(balls, "id", "left")).withColumn("cost", F.lit(1)), block_rows)
     likely = map_tiles(
         tiles.select("tile", "id", "side", "table_no", "group", "sketch"),
         partial(_screen, threshold=threshold),
