@@ -138,7 +138,7 @@ def _prepare_slab(
     n_despiked = unmask((spikiness > SPIKE_FROM).sum(axis=0), brain)[own].sum()
     signals |= {"n_brain": brain[own].sum(), "n_despiked": n_despiked, "intact_voxels": n_voxels}
     if brightness is None:
-        return signals
+        return signals | {"series": None, "brain": None}
     smoothed = smoothing.smooth_values(values, brain.reshape(-1, ny, nx), own, brightness, voxel_mm / half_width_mm)
     return signals | smoothed | {"masked": (series * brain)[:, own], "despiked": despiked.astype(np.float32)}
 

@@ -198,5 +198,5 @@ def materialise(frame: DataFrame) -> DataFrame:
 def _parquet_options(schema: StructType) -> dict[str, str]:
     """Rows with images are few and large, and dictionaries do not pay for their values."""
     if any(kind in schema.simpleString() for kind in (":binary", "array<float>", "array<double>")):
-        return {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+        return {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1", "compression": "zstd"}
     return {}
