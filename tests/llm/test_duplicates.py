@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from voxelmill.llm.bags import Bags, overlaps
 from voxelmill.llm.components import connected_components
 from voxelmill.llm.embedding_dedup import SignHash, embedding_components
 from voxelmill.llm.text_dedup import drop_near_duplicates, near_duplicate_classes
-from voxelmill.llm.tiles import deal_tiles
+from voxelmill.llm.tiles import deal_meetings, deal_tiles
 
 
 def bag(text: str | None, width: int = 5) -> Counter:
@@ -138,6 +138,18 @@ def test_tiles_cover_each_open_pair_once_and_a_core_costs_linear_rows(spark):
     assert max(map(len, tiles.values())) <= 40 and sum(map(len, tiles.values())) <= 6 * 325
 
 
+def test_every_host_meets_every_guest_once_and_travels_once_per_block_of_guests(spark):
+    def side(rows):
+        return table(spark, rows, "key long, id long, cost long").select("key", "id", "cost")
+
+    hosts, guests = side([*((1, node, 1) for node in range(95)), (2, 99, 1)]), side([(1, -1, 7), (1, -2, 70)])
+    tiles = defaultdict(list)
+    for tile, node in deal_meetings(hosts, guests, 10).collect():
+        tiles[tile].append(node)
+    met = Counter(pair for tile in tiles.values() for pair in product(tile, tile) if pair[0] >= 0 > pair[1])
+    assert met == Counter(product(range(95), (-1, -2))) and sum(map(len, tiles.values())) == 95 * 2 + 2 * 10
+
+
 def test_components_of_long_paths_stars_and_loops(spark):
     shuffled = random.Random(0).sample(range(1000, 1060), 60)
     edges = [*pairwise(range(-30, 30)), *pairwise(shuffled), *((5000, leaf) for leaf in range(2000, 2100)), (77, 77)]

@@ -2,9 +2,10 @@
 
 1. Every text gets a BagMinHash signature, cut into bands. Texts with equal bags shrink to one representative.
 2. Representatives that share a band with another are candidates. Only their bags are kept.
-3. Each candidate is checked against one partner, the text that leads most of its buckets. This settles groups of
-   copies in linear time.
-4. Buckets that still hold several groups are checked in full, tile by tile.
+3. Each candidate is checked once against the text that leads most of its buckets, and a block of that one's other
+   followers. This settles groups of copies in linear time, even if each copy is near only some of the others.
+4. Buckets that still hold several groups are checked in full, tile by tile. A large group, which fills a bucket in
+   every band, meets the strangers of all these buckets only once.
 5. The classes are the connected components of all links found.
 
 Every link is verified on the exact overlap of the two multisets. With the default bands, a pair at the threshold
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from voxelmill.llm.bags import Bags, overlaps
 from voxelmill.llm.batches import binaries, bounds_of, by_bytes, flat_bytes, lists, plain_text
 from voxelmill.llm.components import connected_components, local_roots
-from voxelmill.llm.tiles import deal_tiles, map_tiles
+from voxelmill.llm.tiles import deal_meetings, deal_tiles, map_tiles
 from voxelmill.llm.words import STEP, scramble
 from voxelmill.sinks.store import materialise
 
@@ -62,14 +63,12 @@ def near_duplicate_classes(
     bags = materialise(candidates.mapInArrow(partial(_pack_bags, width=shingle_words), "id long, bag binary"))
 
     def verified(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "id").join(bags.hint("merge"), "id")
+        filled = tiles.join(bags.hint("merge"), "id")
         return map_tiles(filled, partial(_link_tile, threshold=threshold), "id long, other long")
 
-    partners = members.where("id <> leader").groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader"))
-    first_links = materialise(verified(partners.selectExpr("id AS tile", "explode(array(id, leader)) AS id")))
-    groups = first_links.selectExpr("explode(array(id, other)) AS id", "other").groupBy("id").agg(F.min("other"))
-    grouped = members.join(groups.toDF("id", "group"), "id", "left").withColumn("cost", F.col("size") + _TEXT_COST)
-    other_links = verified(deal_tiles(grouped, block_shingles))
+    first_links = materialise(verified(_follower_tiles(members, block_shingles)))
+    grouped = materialise(members.drop("leader").join(_groups(first_links), "id", "left"))
+    other_links = verified(_remaining_tiles(grouped, block_shingles))
 
     links = compared.where("id <> other").select("id", "other").union(first_links).union(other_links)
     classes = signed.select("id").distinct().join(connected_components(links), "id", "left")
@@ -87,13 +86,41 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and ``size`` for the buckets with several members, and the smallest id as their ``leader``."""
-    members = signed.select(F.explode("buckets").alias("bucket"), "id", "size")
+    """``bucket``, ``id`` and ``cost`` for the buckets with several members, and the smallest id as their ``leader``."""
+    members = signed.selectExpr("explode(buckets) AS bucket", "id", f"size + {_TEXT_COST} AS cost")
     ranges = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = materialise(ranges.where("leader < last").drop("last"))
     return materialise(members.join(shared, "bucket"))
 
 
+def _follower_tiles(members: DataFrame, block_cost: int) -> DataFrame:
+    """One ``tile`` for every candidate, which it shares with its most frequent leader."""
+    choice = F.mode("leader", deterministic=True).alias("leader")
+    followers = members.where("id <> leader").groupBy("id").agg(choice, F.max("cost").alias("cost"))
+    blocks = materialise(followers.groupBy("leader").agg(F.ceil(F.sum("cost") / block_cost).alias("blocks")))
+    tile = "xxhash64(leader, pmod(xxhash64(id), blocks)) AS tile"
+    return followers.join(blocks, "leader").selectExpr(tile, "explode(array(id, leader)) AS id").distinct()
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """A ``group`` for every linked ``id``: the root of its root, since a leader is often a follower as well."""
+    ends = links.selectExpr("explode(array(id, other)) AS id", "other")
+    roots = materialise(ends.groupBy("id").agg(F.min("other").alias("root")))
+    return roots.toDF("id", "root").join(roots.toDF("root", "group"), "root").select("id", "group")
+
+
+def _remaining_tiles(members: DataFrame, block_cost: int) -> DataFrame:
+    """Tiles in which any two members of a bucket meet, unless they are of one group."""
+    shares = members.where("group IS NOT NULL").groupBy("bucket", "group").agg(F.sum("cost").alias("total"))
+    largest = F.max_by("group", F.struct("total", "group")).alias("core")
+    cores = materialise(shares.where(2 * F.col("total") > block_cost).groupBy("bucket").agg(largest))
+    strangers = members.join(cores, "bucket", "left").where("(group = core) IS NOT TRUE")
+    guests = strangers.where("core IS NOT NULL").selectExpr("core AS key", "id", "cost").distinct()
+    hosts = members.where("group IS NOT NULL").selectExpr("group AS key", "id", "cost").distinct()
+    among_strangers = deal_tiles(strangers.drop("core"), block_cost)
+    return among_strangers.select("tile", "id").union(deal_meetings(hosts, guests, block_cost))
+
+
 def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_slots: int) -> Iterator[pa.RecordBatch]:
     """Per text: the size of its bag, a 128-bit fingerprint of it, and one bucket per band."""
     slot_salts = np.arange(1, bands * band_slots + 1, dtype=np.uint64) * STEP

@@ -48,6 +48,18 @@ def deal_tiles(members: DataFrame, block_cost: int) -> DataFrame:
     return dealt.select(*members.columns, tile.alias("tile"), F.expr("tinyint(sign(block - partner)) AS side"))
 
 
+def deal_meetings(hosts: DataFrame, guests: DataFrame, block_cost: int) -> DataFrame:
+    """``tile`` and ``id`` for rows of ``key``, ``id`` and ``cost``, so that every host meets every guest of its key."""
+    both = hosts.withColumn("side", F.lit(0)).unionByName(guests.withColumn("side", F.lit(1)))
+    counts = (f"ceil(sum(least(cost, {block_cost})) FILTER (WHERE side = {side}) / {block_cost})" for side in (0, 1))
+    sizes = both.groupBy("key").agg(F.expr(f"array({', '.join(counts)}) AS blocks"))
+    layout = materialise(sizes.where("blocks[0] > 0 AND blocks[1] > 0"))
+    block = "pmod(xxhash64(id), blocks[side]) AS block"
+    partner = "explode(sequence(0L, blocks[1 - side] - 1)) AS partner"
+    tile = "xxhash64('meeting', key, if(side = 0, array(block, partner), array(partner, block))) AS tile"
+    return both.join(layout, "key").selectExpr("*", block, partner).selectExpr(tile, "id")
+
+
 def map_tiles(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str) -> DataFrame:
     """Call ``kernel`` with the rows of each ``tile``, sorted by ``id``."""
 
