@@ -1,18 +1,19 @@
 """The staged study job: its results, and that it rebuilds no more than it must."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import awkward_study, brute_force
-from tests.support.tables import as_pandas, assert_same_rows, setting, write_study
+from tests.support.tables import arrow_table, as_pandas, assert_same_rows, setting, write_study
 from voxelmill.operators import preparation
 from voxelmill.plans.images import image_integrity, tsnr_maps
 from voxelmill.plans.incremental import VALUES_PER_BATCH_SETTING, refresh
 from voxelmill.plans.models import rest_ica
 from voxelmill.plans.study import preprocess_runs, process_study
 from voxelmill.sinks.store import Store
-from voxelmill.sources.study import INPUT_SETTING
+from voxelmill.sources.study import INPUT_SETTING, Study
 
-BUILT_FROM = ("fingerprint", "n_volumes", "image_voxels")
+BUILT_FROM = ("fingerprint", "n_volumes", "image_voxels", "stamp")
 
 
 def built_in(spark, store, number):
@@ -57,6 +58,39 @@ def test_only_what_depends_on_a_change_is_rebuilt(spark, awkward_dir, tmp_path):
     assert Store(spark, out / "study_models").read("maps").where("session_id = 8 AND run = 'GNG2'").isEmpty()
 
 
+def test_only_the_images_of_new_or_rewritten_files_are_hashed_again(spark, tmp_path):
+    tables, out = awkward_study.tables(), tmp_path / "out"
+    data = write_study(tmp_path / "data", tables | {"bold_volumes": []})
+
+    def deliver(*runs):
+        volumes = [row for row in tables["bold_volumes"] if row["session_id"] == 6 and row["run"] in runs]
+        pq.write_table(arrow_table("bold_volumes", volumes), f"{data}/bold_volumes.parquet/{runs[0]}.parquet")
+        preprocess_runs(spark, data, out)
+
+    deliver("GNG1", "GNG2")
+    deliver("Rest")
+    assert built_in(spark, out / "image_digests", 2) == built_in(spark, out / "prepared", 2) == {(6, "Rest")}
+
+    for row in tables["bold_volumes"]:
+        if (row["run"], row["t"]) == ("GNG2", 3):
+            row["vox"] = [row["vox"][0] + 1, *row["vox"][1:]]
+    deliver("GNG1", "GNG2")
+    assert built_in(spark, out / "image_digests", 3) == {(6, "GNG1"), (6, "GNG2")}
+    assert built_in(spark, out / "prepared", 3) == {(6, "GNG2")}
+
+
+def test_stamps_of_files_need_no_voxels_and_those_of_derived_rows_follow_them(spark, awkward_dir):
+    study = Study(spark, awkward_dir, subjects=[14])
+    stamps = study.stamped("bold_volumes").select("session_id", "stamp").distinct()
+    assert "vox#" not in stamps._jdf.queryExecution().executedPlan().toString()
+    assert [row.session_id for row in stamps.collect()] == [6]
+
+    volumes = study["bold_volumes"]
+    altered = volumes.selectExpr("* EXCEPT (vox)", "if(t = 3, array_append(vox, 1S), vox) AS vox")
+    before, after = (study.with_tables(bold_volumes=rows).stamped("bold_volumes") for rows in (volumes, altered))
+    assert {row.t for row in after.join(before, "stamp", "anti").collect()} == {3}
+
+
 def test_subjects_and_stages_can_be_chosen(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown stages"):
         process_study(spark, awkward_dir, tmp_path, stages=["polish"])

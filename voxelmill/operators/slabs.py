@@ -36,9 +36,9 @@ RUN_VALUES = "bigint(n_volumes) * image_voxels"
 _GRID_CODE = "xxhash64(nx, ny, nz)"
 
 
-def run_lengths(volumes: DataFrame) -> DataFrame:
-    """Per run: ``n_volumes`` and the ``image_voxels`` in each, found without reading any image."""
-    return volumes.groupBy(*RUN_KEY).agg(*named(n_volumes="max(t) + 1", image_voxels="max(nx * ny * nz)"))
+def run_lengths(volumes: DataFrame, **more: str) -> DataFrame:
+    """Per run: ``n_volumes`` and the ``image_voxels`` in each, found without reading an image, and ``more`` totals."""
+    return volumes.groupBy(*RUN_KEY).agg(*named(n_volumes="max(t) + 1", image_voxels="max(nx * ny * nz)", **more))
 
 
 def time_range(series: DataFrame, start: int, length: int | None = None) -> DataFrame:

@@ -31,18 +31,19 @@ class Study:
         return replace(self, derived={**self.derived, **tables})
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.derived:
-            rows = self.derived[table].to(StructType.fromDDL(SCHEMAS[table]))
-        elif replacement := self.spark.conf.get(f"{INPUT_SETTING}.{table}", None):
-            folder, _, name = replacement.rstrip("/").rpartition("/")
-            rows = Store(self.spark, folder).read(name).to(StructType.fromDDL(SCHEMAS[table]))
-        else:
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-        if self.subjects is None or "session_id" not in rows.columns:
-            return rows
-        if "subject_id" in rows.columns:
-            return rows.where(F.col("subject_id").isin(list(self.subjects)))
-        return rows.join(self["scan_sessions"], "session_id", "semi").select(*rows.columns)
+        replaced = self._replaced(table)
+        return self._of_subjects(self._from_files(table) if replaced is None else replaced)
+
+    def stamped(self, table: str) -> DataFrame:
+        """A table with a ``stamp`` that changes whenever a row may have changed.
+
+        It stands for the name, size and time of the row's file, so no other column has to be read for it. The rows of
+        a replaced table are hashed instead.
+        """
+        if (replaced := self._replaced(table)) is not None:
+            return self._of_subjects(replaced.selectExpr("*", "xxhash64(*) AS stamp"))
+        stamp = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+        return self._of_subjects(self._from_files(table).select("*", stamp.alias("stamp")))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream: every Parquet file that appears in it is read once."""
@@ -56,5 +57,23 @@ class Study:
         """The columns really present in the files. A declared schema reads absent ones as null."""
         return self.spark.read.parquet(self._path(table)).columns
 
+    def _from_files(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+
+    def _replaced(self, table: str) -> DataFrame | None:
+        if table in self.derived:
+            return self.derived[table].to(StructType.fromDDL(SCHEMAS[table]))
+        if replacement := self.spark.conf.get(f"{INPUT_SETTING}.{table}", None):
+            folder, _, name = replacement.rstrip("/").rpartition("/")
+            return Store(self.spark, folder).read(name).to(StructType.fromDDL(SCHEMAS[table]))
+        return None
+
+    def _of_subjects(self, rows: DataFrame) -> DataFrame:
+        if self.subjects is None or "session_id" not in rows.columns:
+            return rows
+        if "subject_id" in rows.columns:
+            return rows.where(F.col("subject_id").isin(list(self.subjects)))
+        return rows.join(self["scan_sessions"], "session_id", "semi").select(*rows.columns)
+
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
