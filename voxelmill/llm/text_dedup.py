@@ -68,7 +68,7 @@ def near_duplicate_classes(
 
     first_links = materialise(verified(_follower_tiles(members, block_shingles)))
     grouped = materialise(members.drop("leader").join(_groups(first_links), "id", "left"))
-    other_links = verified(_remaining_tiles(grouped, block_shingles))
+    other_links = materialise(verified(_remaining_tiles(grouped, block_shingles)))
 
     links = compared.where("id <> other").select("id", "other").union(first_links).union(other_links)
     classes = signed.select("id").distinct().join(connected_components(links), "id", "left")
