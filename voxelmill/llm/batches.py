@@ -1,5 +1,7 @@
 """Moving texts and groups of rows between Spark's Arrow batches and numpy."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -33,6 +35,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iter
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         yield from (batch[rows] for rows in balanced_slices(sizes, limit))
+        release_memory()
 
 
 def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -48,6 +51,17 @@ def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBat
             current = keys[start]
     if pending:
         yield pa.concat_batches(pending)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers are reused, and the allocators of Arrow and numpy would each hold on to the most that any task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
