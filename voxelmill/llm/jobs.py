@@ -26,12 +26,23 @@ from voxelmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 _ID_BYTES = 8
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Have the session send texts to Python in small batches from now on, unless it names a size of its own.
+
+    Every running task holds several copies of a batch outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, max_bytes)
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
