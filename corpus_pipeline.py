@@ -15,11 +15,13 @@ from voxelmill.sinks.store import materialise
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn severity from the corpus's labels, and drop the documents that it rejects. Without labels all stay."""
+    jobs.limit_arrow_batches(spark)
     return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Null and blank texts are one group."""
+    jobs.limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the token ``ids`` of every row; a null text has none."""
+    jobs.limit_arrow_batches(spark)
     return bpe.encode(docs, jobs.default_tokenizer())
 
 
