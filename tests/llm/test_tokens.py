@@ -1,18 +1,22 @@
 """Token counts and BPE against the tokenizers' own libraries, and the prefix programme against textbook merging."""
 
 import json
+import os
 import random
+import uuid
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 import tokenizers
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, plan_of, table, tuples
 from voxelmill.llm import bpe, pieces
-from voxelmill.llm.batches import balanced_slices
+from voxelmill.llm.batches import balanced_slices, bounds_of
 from voxelmill.llm.merges import MergeTable
 from voxelmill.llm.token_counts import count_tokens
 
@@ -49,6 +53,13 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, byte_bpe,
     assert tuples(bpe.decode(encoded, byte_bpe)) == sorted(expected, key=repr)
 
 
+def test_the_first_alphabets_of_unicode_split_as_in_the_library(spark, byte_bpe):
+    library = tokenizers.Tokenizer.from_file(byte_bpe)
+    rows = [(point, f"{chr(point)} {chr(point) * 2}s t{chr(point)}e {chr(point)}1.") for point in range(1, 0x530)]
+    expected = [(point, library.encode(text, add_special_tokens=False).ids) for point, text in rows]
+    assert tuples(bpe.encode(table(spark, rows, DOCUMENTS), byte_bpe), "doc_id", "ids") == sorted(expected, key=repr)
+
+
 def test_any_ids_decode_as_in_the_library(spark, byte_bpe):
     library, rng = tokenizers.Tokenizer.from_file(byte_bpe), random.Random(2)
     drawn = [rng.choices([*range(94, 256), 50256, 447, 99_999], k=rng.randint(0, 8)) for _ in range(300)]
@@ -78,6 +89,12 @@ def merge_by_rank(word: str, merges: list[tuple[str, str]]) -> list[str]:
     return tokens
 
 
+def encode_together(merge_table: MergeTable, words: list[str]) -> list[list[int]]:
+    letters = np.array(list(map(ord, "".join(words))), np.int64)
+    ids, bounds = merge_table.encode_all(letters, bounds_of(list(map(len, words))))
+    return [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_prefix_programme_equals_merging_by_rank_for_any_vocabulary(seed):
     rng, vocabulary, merges = random.Random(seed), ["a", "b"], []
@@ -89,6 +106,17 @@ def test_the_prefix_programme_equals_merging_by_rank_for_any_vocabulary(seed):
     merge_table = MergeTable({text: token for token, text in enumerate(vocabulary)}, merges)
     for word in map("".join, product("ab", repeat=9)):
         assert [vocabulary[token] for token in merge_table.encode(word)] == merge_by_rank(word, merges)
+    words = ["".join(rng.choices("ab", k=length)) for length in [*range(0, 130, 3), *[9] * 200]]
+    together = [[vocabulary[token] for token in ids] for ids in encode_together(merge_table, words)]
+    assert together == [merge_by_rank(word, merges) for word in words]
+
+
+def test_a_letter_outside_the_vocabulary_is_an_error():
+    merge_table = MergeTable({"a": 0, "aa": 1}, [("a", "a")])
+    assert encode_together(merge_table, []) == []
+    for word in ("aab", "a" * 200 + "b"):
+        with pytest.raises(KeyError):
+            encode_together(merge_table, [word])
 
 
 def test_every_token_of_the_vocabulary_encodes_as_in_the_library(byte_bpe):
@@ -98,6 +126,7 @@ def test_every_token_of_the_vocabulary_encodes_as_in_the_library(byte_bpe):
     assert all(
         merge_table.encode(word) == [token.id for token in library.model.tokenize(word)] for word in model["vocab"]
     )
+    assert encode_together(merge_table, list(model["vocab"])) == list(map(merge_table.encode, model["vocab"]))
 
 
 def test_batches_hold_about_equally_many_bytes():
@@ -108,8 +137,19 @@ def test_batches_hold_about_equally_many_bytes():
 
 
 def test_a_full_memo_starts_afresh_and_stays_right(monkeypatch):
-    monkeypatch.setattr(pieces, "_MEMO_BYTES", 300)
+    monkeypatch.setattr(pieces, "_MEMO_BYTES", 25)
     asked = []
-    memo = pieces.PieceMemo(lambda new: asked.extend(new) or list(map(len, new)))
-    assert [memo(pa.array(batch)) for batch in (["", "bb"], ["", "ccc"], ["bb"])] == [[0, 2], [0, 3], [2]]
+    memo = partial(pieces.PieceMemo(), work=lambda new: asked.extend(new.to_pylist()) or pc.binary_length(new))
+    answers = [memo(pa.array(batch)).to_pylist() for batch in (["", "bb"], ["", "ccc"], ["bb"], ["bb"])]
+    assert answers == [[0, 2], [0, 3], [2], [2]]
     assert asked == ["", "bb", "ccc", "bb"]
+
+
+def test_a_worker_builds_its_tables_once_for_all_its_tasks(spark):
+    made = pieces.per_worker(spark, lambda: uuid.uuid4().hex)
+
+    def report(batches):
+        return (pa.record_batch({"worker": [os.getpid()], "value": [made()]}) for _ in batches)
+
+    reports = spark.range(40, numPartitions=40).mapInArrow(report, "worker long, value string").collect()
+    assert len(reports) == 40 and len(set(reports)) == len({row.worker for row in reports})

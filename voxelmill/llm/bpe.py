@@ -1,15 +1,14 @@
 """Exact byte-level BPE encoding and decoding of whole texts, without a shuffle.
 
-A task cuts its texts at safe boundaries, encodes each new piece once with ``merges.MergeTable``, and assembles the
+A task cuts its texts at safe boundaries, encodes the new pieces together with ``merges.MergeTable``, and assembles the
 ids of all texts in one Arrow gather. The ``tokenizers`` library only reads the file and splits pieces into words,
-so that both agree on what a letter is. Decoding is one gather from the table of each token's bytes. Tasks get the
-tokenizer file as text and build these tables themselves.
+so that both agree on what a letter is. Decoding is one gather from the table of each token's bytes. Workers get the
+tokenizer file as text, build these tables themselves, and keep them and the encoded pieces from task to task.
 """
 
 import json
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -23,14 +22,13 @@ from pyspark.sql.types import StructType
 
 from voxelmill.llm.batches import balanced_slices, binaries, bounds_of, by_bytes, flat_bytes, lists, plain_text
 from voxelmill.llm.merges import MergeTable
-from voxelmill.llm.pieces import PieceMemo, safe_separators, split_pieces
+from voxelmill.llm.pieces import PieceMemo, per_worker, safe_separators, split_pieces
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _ID_BYTES = 4
 
-# Most pieces are a space and ASCII letters. They are one word, in which only the space is spelled differently.
-_PLAIN_WORD = re.compile(" [A-Za-z]+")
-_SPACE_LETTER = "Ġ"
+# Most pieces are one word: Latin, Greek or Cyrillic characters that are letters in every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-Ωα-ωА-я]+$"
 
 
 def encode(
@@ -44,7 +42,8 @@ def encode(
     columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain_text(F.col(text_col)).alias("text"))
-    kernel = partial(_encode_batches, description=_read_description(tokenizer_path), packed=packed)
+    encoder = per_worker(docs.sparkSession, partial(_Encoder, _read_description(tokenizer_path)))
+    kernel = partial(_encode_batches, encoder=encoder, packed=packed)
     return rows.mapInArrow(kernel, f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
 
 
@@ -54,53 +53,77 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_c
     Special tokens are written out. Null and unknown ids give no text, and bytes that are no UTF-8 give U+FFFD.
     """
     rows = encoded.drop(text_col)
-    kernel = partial(_decode_batches, description=_read_description(tokenizer_path), ids_col=ids_col, text_col=text_col)
+    table = per_worker(encoded.sparkSession, partial(_spellings, _read_description(tokenizer_path)))
+    kernel = partial(_decode_batches, table=table, ids_col=ids_col, text_col=text_col)
     return rows.mapInArrow(kernel, StructType(list(rows.schema)).add(text_col, "string"))
 
 
 class _Encoder:
-    """Turns a piece of text into packed ids: special tokens first, then word by word."""
+    """Turns texts into ids: special tokens first, then the words between them."""
 
     def __init__(self, description: str):
         tokenizer, model = tokenizers.Tokenizer.from_str(description), json.loads(description)["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self.separators = safe_separators(tokenizer)
+        self._separators, self._memo = safe_separators(tokenizer), PieceMemo()
         self._merges = MergeTable(model["vocab"], merges)
         self._splitter = tokenizer.pre_tokenizer
         self._special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def __call__(self, piece: str) -> bytes:
-        ids = []
+        byte_of = _byte_of_letter()
+        self._letter_of_byte = np.array(list(map(ord, sorted(byte_of, key=byte_of.get))), np.int16)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds between them."""
+        pieces = split_pieces(texts, self._separators)
+        packed = self._memo(pieces.distinct, self._encode_pieces)
+        data, piece_bounds = flat_bytes(packed.cast(pa.large_binary()).take(pieces.order))
+        return data.view("<i4"), piece_bounds[pieces.bounds] // _ID_BYTES
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD)
+        for special in self._special:
+            is_plain = pc.and_not(is_plain, pc.match_substring(pieces, special))
+        plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+        split = pa.array(map(self._words, pieces.take(others).to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        ids, word_bounds = self._encode_words(pa.concat_arrays([pieces.take(plain), split.flatten()]))
+        first_words = np.concatenate([np.arange(len(plain)), len(plain) + split.offsets.to_numpy()])
+        return binaries(ids, word_bounds[first_words]).take(pc.sort_indices(pa.concat_arrays([plain, others])))
+
+    def _words(self, piece: str) -> list[str]:
+        words = []
         for part in self._at_special.split(piece):
             if part in self._special:
-                ids.append(self._special[part])
-            elif _PLAIN_WORD.fullmatch(part):
-                ids += self._merges.encode(_SPACE_LETTER + part[1:])
+                words.append(part)
             else:
-                for word, _ in self._splitter.pre_tokenize_str(part):
-                    ids += self._merges.encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+                words += [part[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(part)]
+        return words
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A single letter keeps the place of each special token, since it encodes to exactly one id."""
+        is_special = pc.is_in(words, pa.array(list(self._special), pa.string()))
+        data, bounds = flat_bytes(pc.if_else(is_special, "a", words))
+        ids, word_bounds = self._merges.encode_all(self._letter_of_byte[data], bounds)
+        special = pc.indices_nonzero(is_special).to_numpy()
+        ids[word_bounds[special]] = [self._special[word] for word in words.take(special).to_pylist()]
+        return ids, word_bounds
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], description: str, packed: bool) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(description)
-    ids_of = PieceMemo(lambda new: list(map(encoder, new)))
+def _encode_batches(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder], packed: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        pieces = split_pieces(batch["text"], encoder.separators)
-        data, piece_bounds = flat_bytes(pa.array(ids_of(pieces.distinct), pa.large_binary()).take(pieces.order))
-        ids, bounds = data.view("<i4"), piece_bounds[pieces.bounds] // _ID_BYTES
+        ids, bounds = encoder().encode(batch["text"])
         column = binaries(ids, bounds) if packed else lists(ids, bounds)
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": column})
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], description: str, ids_col: str, text_col: str
+    batches: Iterator[pa.RecordBatch], table: Callable[[], pa.Array], ids_col: str, text_col: str
 ) -> Iterator[pa.RecordBatch]:
-    spellings = _spellings(json.loads(description))
-    unknown = len(spellings) - 1
     for batch in batches:
+        spellings = table()
+        unknown = len(spellings) - 1
         all_ids, all_bounds = _flat_ids(batch[ids_col])
         for rows in balanced_slices(np.diff(all_bounds), _BATCH_BYTES // _ID_BYTES):
             bounds = all_bounds[rows.start : rows.stop + 1]
@@ -145,9 +168,9 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
-def _spellings(layout: dict) -> pa.Array:
+def _spellings(description: str) -> pa.Array:
     """The bytes of every id, and one empty entry more for unknown ids."""
-    byte_of = _byte_of_letter()
+    layout, byte_of = json.loads(description), _byte_of_letter()
     known = {token["id"]: token["content"].encode() for token in layout["added_tokens"]}
     for text, number in layout["model"]["vocab"].items():
         if number not in known:

@@ -1,17 +1,28 @@
-"""Byte-pair encoding of one word by dynamic programming over its prefixes.
+"""Byte-pair encoding of words by dynamic programming over their prefixes.
 
 A token sequence is the BPE encoding of its text exactly if every two neighbours are *compatible*: encoded on their
 own, they stay those two tokens. So every prefix of a word has one possible last token. It is the one vocabulary
-entry that ends there and is compatible with the last token of the prefix before it. An Aho-Corasick automaton
-lists the entries that end at each position, and following the last tokens backwards gives the encoding. The time
-is linear in the length of the word.
+entry that ends there and is compatible with the last token of the prefix before it. A suffix automaton lists the
+entries that end at each position, and following the last tokens backwards gives the encoding. The time is linear in
+the length of the word.
+
+The prefixes of one word depend on each other, but words do not. A batch therefore takes each step for all its words
+in one array operation.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+
+from voxelmill.llm.suffixes import SuffixAutomaton
 
-import ahocorasick
+# Few words are longer than this. They would have their array steps to themselves, and are faster letter by letter.
+_BATCHED_LETTERS = 96
 
-_MAX_VERDICTS = 400_000
+_MAX_VERDICTS = 1 << 16
+_NEVER = 1 << 62
 
 
 class MergeTable:
@@ -19,34 +30,29 @@ class MergeTable:
 
     def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]]):
         self._size = max(vocabulary.values()) + 1
-        self._length = [0] * self._size
         self._made_by: list[tuple[int, int, int]] = [(-1, -1, -1)] * self._size
         self._rank: dict[int, int] = {}
-        self._verdicts: dict[int, bool] = {}
-        self._automaton = ahocorasick.Automaton()
-        for text, token in vocabulary.items():
-            if len(text) == 1:
-                self._admit(text, token)
-        used = set()
+        reachable, used = {text: token for text, token in vocabulary.items() if len(text) == 1}, set()
         for rank, (first, second) in enumerate(merges):
             left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
             # A merge whose parts never stand side by side makes a token that no text encodes to.
-            if self._length[left] and self._length[right] and self.compatible(left, right):
+            if first in reachable and second in reachable and self.compatible(left, right):
                 if token in used:
                     raise ValueError(f"the token {first + second!r} is merged further before it is made")
-                self._admit(first + second, token)
+                reachable[first + second] = token
                 self._made_by[token] = rank, left, right
                 self._rank[left * self._size + right] = rank
             used.update((left, right))
-        self._automaton.make_automaton()
-
-    def _admit(self, text: str, token: int) -> None:
-        self._length[token] = len(text)
-        self._automaton.add_word(text, (token, len(text)))
+        self._automaton = SuffixAutomaton(reachable)
+        self._length = np.zeros(self._size, np.int64)
+        self._length[list(reachable.values())] = list(map(len, reachable))
+        self._made_at, self._left_part, self._right_part = np.array(self._made_by).T.copy()
+        # A pair that is no merge is found at -1, the last of the ranks.
+        self._pairs, self._pair_ranks = pd.Index(list(self._rank)), np.array([*self._rank.values(), _NEVER])
 
     def compatible(self, left: int, right: int) -> bool:
         """Undo the merges that made two tokens, latest first, and see that no merge across the gap would have won."""
-        deadline = float("inf")
+        deadline = _NEVER
         while self._rank.get(left * self._size + right, deadline) >= deadline:
             left_rank, _, left_end = self._made_by[left]
             right_rank, right_start, _ = self._made_by[right]
@@ -61,24 +67,70 @@ class MergeTable:
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word whose characters are all in the vocabulary."""
-        if len(self._verdicts) > _MAX_VERDICTS:
-            self._verdicts.clear()
-        verdicts, size = self._verdicts, self._size
-        last_token, settled = [], -1
-        for end, (token, length) in self._automaton.iter(word):
-            if end == settled:
-                continue
-            if length <= end:
-                before = last_token[end - length]
-                fits = verdicts.get(before * size + token)
-                if fits is None:
-                    fits = verdicts[before * size + token] = self.compatible(before, token)
-                if not fits:
-                    continue
-            last_token.append(token)
-            settled = end
-        ids = []
-        while settled >= 0:
-            ids.append(last_token[settled])
-            settled -= self._length[ids[-1]]
-        return ids[::-1]
+        last_tokens = self._last_tokens(list(map(ord, word)))
+        return [last_tokens[end] for end in self._token_ends(last_tokens)][::-1]
+
+    def encode_all(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words whose code points stand between neighbouring ``bounds``: all ids, and their bounds."""
+        last_tokens, ends_token = np.empty(len(letters), np.int32), np.zeros(len(letters), bool)
+        starts, stops = bounds[:-1], bounds[1:]
+        is_long = stops - starts > _BATCHED_LETTERS
+        for start, stop in zip(starts[is_long], stops[is_long]):
+            last_tokens[start:stop] = of_word = self._last_tokens(letters[start:stop].tolist())
+            ends_token[start:stop][self._token_ends(of_word)] = True
+        batched = ~is_long & (stops > starts)
+        starts, ends = starts[batched], stops[batched] - 1
+        self._fill_last_tokens(last_tokens, letters, starts, ends)
+        while len(ends):
+            ends_token[ends] = True
+            ends = ends - self._length[last_tokens[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        places = np.flatnonzero(ends_token)
+        return last_tokens[places], np.searchsorted(places, bounds)
+
+    def _last_tokens(self, letters: list[int]) -> list[int]:
+        """The last token of every prefix of one word."""
+        last_tokens, length, automaton = [], self._length.item, self._automaton
+        compatible = lru_cache(_MAX_VERDICTS)(self.compatible)
+        for end, token in enumerate(map(automaton.longest.item, automaton.states(letters))):
+            while length(token) <= end and not compatible(last_tokens[end - length(token)], token):
+                token = automaton.shorter.item(token)
+            last_tokens.append(token)
+        return last_tokens
+
+    def _token_ends(self, last_tokens: list[int]) -> list[int]:
+        """Where the tokens of the whole word end, from the back."""
+        ends, end = [], len(last_tokens) - 1
+        while end >= 0:
+            ends.append(end)
+            end -= self._length.item(last_tokens[end])
+        return ends
+
+    def _fill_last_tokens(self, last_tokens: np.ndarray, letters: np.ndarray, at: np.ndarray, ends: np.ndarray) -> None:
+        """``_last_tokens`` for the words that begin ``at`` and have their last letters at ``ends``."""
+        states, read = np.zeros(len(at), np.int64), 1
+        while len(at):
+            states = self._automaton.advance(states, letters[at])
+            unsettled, tokens = at, self._automaton.longest[states]
+            while len(unsettled):
+                last_tokens[unsettled] = tokens
+                follows = np.flatnonzero(self._length[tokens] < read)
+                unsettled, tokens = unsettled[follows], tokens[follows]
+                clashes = self._clashing(last_tokens[unsettled - self._length[tokens]].astype(np.int64), tokens)
+                unsettled, tokens = unsettled[clashes], self._automaton.shorter[tokens[clashes]]
+            going_on = np.flatnonzero(at < ends)
+            at, ends, states, read = at[going_on] + 1, ends[going_on], states[going_on], read + 1
+
+    def _clashing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of many pairs are not ``compatible``."""
+        clashes, pairs, deadline = np.zeros(len(left), bool), np.arange(len(left)), _NEVER
+        while len(pairs):
+            clashes[pairs] = lost = self._pair_ranks[self._pairs.get_indexer(left * self._size + right)] < deadline
+            left_rank, right_rank = self._made_at[left], self._made_at[right]
+            undo_left = left_rank > right_rank
+            undecided = np.flatnonzero(~lost & (undo_left | (right_rank >= 0)))
+            deadline = np.where(undo_left, left_rank, right_rank + 1)[undecided]
+            left = np.where(undo_left, self._right_part[left], left)[undecided]
+            right = np.where(undo_left, right, self._left_part[right])[undecided]
+            pairs = pairs[undecided]
+        return clashes

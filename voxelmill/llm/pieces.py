@@ -7,17 +7,21 @@ punctuation mark that follows an ASCII letter.
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
-from voxelmill.llm.batches import binaries, flat_bytes
+from voxelmill.llm.batches import binaries, flat_bytes, release_memory
 
 _WHITE_SPACE = frozenset(filter(str.isspace, map(chr, range(0x10000))))
 
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+_MEMO_BYTES = 12 << 20
+
+_Value = TypeVar("_Value")
 
 
 @dataclass(frozen=True)
@@ -61,22 +65,40 @@ def safe_separators(tokenizer: tokenizers.Tokenizer) -> str:
 
 
 class PieceMemo:
-    """Remembers what ``work`` gave for each piece, and starts afresh when it has used up its memory."""
-
-    def __init__(self, work: Callable[[list[str]], list]):
-        self._work, self._known, self._bytes = work, {}, 0
-
-    def __call__(self, pieces: pa.Array) -> list:
-        if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, texts))
-        missing = [place for place, result in enumerate(results) if result is None]
-        new = [texts[place] for place in missing]
-        for place, text, result in zip(missing, new, self._work(new)):
-            results[place] = self._known[text] = result
-        self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return results
+    """Remembers, in Arrow arrays, what ``work`` gave for each piece, and starts afresh when its memory is used up."""
+
+    def __init__(self):
+        self._known, self._results = pa.array([], pa.string()), []
+
+    def __call__(self, distinct: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        if sum(array.nbytes for array in (self._known, *self._results)) > _MEMO_BYTES:
+            self._known, self._results = self._known[:0], []
+        # The batch is the smaller side, so the hash table is made of it.
+        places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known) + np.arange(len(missing))
+        new = distinct.take(missing)
+        results = pa.concat_arrays([*self._results, work(new)])
+        self._known, self._results = pa.concat_arrays([self._known, new]), [results]
+        return results.take(entries)
+
+
+def per_worker(spark: SparkSession, make: Callable[[], _Value]) -> Callable[[], _Value]:
+    """Wrap ``make`` so that each Python worker calls it once for all its tasks of a job, and not once per task.
+
+    A worker keeps its copy of a broadcast value between those tasks, so an empty list can hold the result.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def made() -> _Value:
+        if not holder.value:
+            holder.value.append(make())
+            release_memory()
+        return holder.value[0]
+
+    return made
 
 
 def _is_among(characters: str, data: np.ndarray) -> np.ndarray:

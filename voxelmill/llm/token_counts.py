@@ -1,23 +1,25 @@
 """Token counts of whole texts, without ever moving token ids.
 
-Each task cuts its texts at safe boundaries and hands the pieces that it has not seen yet to the tokenizer's own
+Each task cuts its texts at safe boundaries and hands the pieces that its worker has not seen yet to the tokenizer's own
 library, in batches of about equal bytes. Only lengths come back, and they are summed per text. There is no shuffle,
 and the library never sees a long text at once.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.llm.batches import balanced_slices, bounds_of, by_bytes, plain_text
-from voxelmill.llm.pieces import PieceMemo, safe_separators, split_pieces
+from voxelmill.llm.pieces import PieceMemo, per_worker, safe_separators, split_pieces
 
 _LIBRARY_BATCH_BYTES = 64 << 10
 
@@ -26,25 +28,37 @@ _LEAD = "a"
 
 
 class TokenCounter:
-    """A ``tokenizers`` file (``.json``) or a ``sentencepiece`` file (``.model``), read where the job is launched."""
+    """Counts with the content of a ``sentencepiece`` file (``suffix`` is ``.model``) or of a ``tokenizers`` file."""
 
-    def __init__(self, path: str):
-        if str(path).endswith(".model"):
-            self._library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    def __init__(self, content: bytes, suffix: str):
+        if suffix == ".model":
+            self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
             vocabulary = self._library.id_to_piece(list(range(self._library.get_piece_size())))
-            self.separators = "" if any("▁" in token.lstrip("▁") for token in vocabulary) else " "
+            self._separators = "" if any("▁" in token.lstrip("▁") for token in vocabulary) else " "
         else:
-            self._library = tokenizers.Tokenizer.from_file(str(path))
+            self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
-            self.separators = safe_separators(self._library)
+            self._separators = safe_separators(self._library)
+        self._memo = PieceMemo()
 
-    def lengths(self, texts: list[str], lead: str = "") -> list[int]:
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each whole text."""
+        pieces = split_pieces(texts, self._separators)
+        is_first = np.bincount(pieces.bounds)[:-1] > 0
+        later = np.flatnonzero(np.bincount(pieces.order[~is_first]))
+        by_piece = np.zeros(len(pieces.distinct), np.int64)
+        by_piece[later] = self._memo(pieces.distinct.take(later), partial(self._lengths, lead=_LEAD)).to_numpy()
+        lengths = by_piece[pieces.order]
+        lengths[is_first] = self._lengths(pieces.distinct.take(pieces.order[is_first])).to_numpy()
+        return np.diff(bounds_of(lengths)[pieces.bounds])
+
+    def _lengths(self, texts: pa.Array, lead: str = "") -> pa.Array:
         """How many tokens each text adds behind ``lead``."""
         (own,) = self._encode([lead])
-        sizes = np.array([len(text.encode()) for text in texts])
-        batches = ([lead + text for text in texts[rows]] for rows in balanced_slices(sizes, _LIBRARY_BATCH_BYTES))
-        return [length - own for batch in batches for length in self._encode(batch)]
+        slices = balanced_slices(pc.binary_length(texts).to_numpy(), _LIBRARY_BATCH_BYTES)
+        batches = ([lead + text for text in texts[rows].to_numpy(zero_copy_only=False)] for rows in slices)
+        return pa.array([length - own for batch in batches for length in self._encode(batch)], pa.int64())
 
     def _encode(self, texts: list[str]) -> Iterator[int]:
         if isinstance(self._library, tokenizers.Tokenizer):
@@ -62,22 +76,17 @@ def count_tokens(
     gives no rows, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain_text(F.col(text_col)).alias("text"))
-    count = partial(_count, counter=TokenCounter(tokenizer_path), batch_bytes=batch_bytes)
+    file = Path(tokenizer_path)
+    counter = per_worker(docs.sparkSession, partial(TokenCounter, file.read_bytes(), file.suffix))
+    count = partial(_count, counter=counter, batch_bytes=batch_bytes)
     sized = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
     return sized.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def _count(batches: Iterator[pa.RecordBatch], counter: TokenCounter, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterator[pa.RecordBatch], counter: Callable[[], TokenCounter], batch_bytes: int
+) -> Iterator[pa.RecordBatch]:
     # Spark gives a task one core; the library would otherwise start a thread for every core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    later_lengths = PieceMemo(partial(counter.lengths, lead=_LEAD))
     for batch in by_bytes(batches, "text", batch_bytes):
-        pieces = split_pieces(batch["text"], counter.separators)
-        is_first = np.bincount(pieces.bounds)[:-1] > 0
-        later = np.flatnonzero(np.bincount(pieces.order[~is_first]))
-        by_piece = np.zeros(len(pieces.distinct), np.int64)
-        by_piece[later] = later_lengths(pieces.distinct.take(later))
-        lengths = by_piece[pieces.order]
-        lengths[is_first] = counter.lengths(pieces.distinct.take(pieces.order[is_first]).to_pylist())
-        n_tokens = np.diff(bounds_of(lengths)[pieces.bounds])
-        yield batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
+        yield batch.drop_columns("text").append_column("n_tokens", pa.array(counter().count(batch["text"])))
