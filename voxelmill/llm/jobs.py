@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, as jobs over a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations``, each as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``conversations``, each as
+``<name>.parquet``.
 """
 
 import hashlib
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.functions.kernels import fold_groups
-from voxelmill.llm import bpe, neighbours
+from voxelmill.llm import bpe, lexical_search, neighbours
 from voxelmill.llm.chat import format_chats
+from voxelmill.llm.chat_repair import repair_conversations, repair_report, repaired_turns
 from voxelmill.llm.chat_templates import parse_instructions, unescape
 from voxelmill.llm.embedding_dedup import embedding_components
+from voxelmill.llm.exact_dedup import exact_duplicate_groups
 from voxelmill.llm.forest import Forest
 from voxelmill.llm.mixing import Mix, plan_mix, repeating_weights
 from voxelmill.llm.secret_examples import starter_findings
@@ -23,6 +26,7 @@ from voxelmill.llm.sharding import assign_shards
 from voxelmill.llm.text_dedup import near_duplicate_classes
 from voxelmill.llm.token_counts import count_tokens
 from voxelmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from voxelmill.sinks.store import materialise
 
 _ID_BYTES = 8
 
@@ -129,6 +133,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best, which is where to look for leaked test questions."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items, k, lexical_search.Bm25(k1=8, b=90))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies, A-Z folded, of which the largest id stays, and the folded text's checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = exact_duplicate_groups(docs, bytes.lower, keep_largest_id=True, label=_checksum)
+    return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "label AS text_sha256")
+
+
+def _checksum(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that put it right."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in legal order, without blank and duplicate turns."""
+    return repaired_turns(materialise(repair_conversations(read_table(spark, data_dir, "conversations"))))
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read conversations back from the default template's output, to check them against their source.
 

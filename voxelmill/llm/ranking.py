@@ -1,25 +1,50 @@
-"""Running totals within groups that are too large for one task."""
+"""Totals and running totals within groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_total_before(
-    rows: DataFrame, name: str, value: Column, key: str, order: str, ties: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    key: str,
+    order: str,
+    ties: Sequence[str] = (),
+    cell: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``key``, which is never null.
 
     ``order`` is a column of evenly spread 64-bit hashes. Its leading bits cut each group into about as many cells as
     there are shuffle partitions, and only the sums of a group's cells meet in one task. The result does not depend
-    on the number of cells. ``rows`` is evaluated twice.
+    on the number of cells. Any other ``order`` needs a ``cell`` that rises with it. ``rows`` is evaluated twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_cells = rows.withColumn("cell", F.shiftright(order, 64 - max((partitions - 1).bit_length(), 1)))
+    if cell is None:
+        cell = F.shiftright(order, 64 - max((_partitions(rows) - 1).bit_length(), 1))
+    in_cells = rows.withColumn("cell", cell)
     sums = in_cells.groupBy(key, "cell").agg(F.sum(value).alias("in_cell"))
     up_to_cell = F.sum("in_cell").over(Window.partitionBy(key).orderBy("cell"))
     starts = sums.select(key, "cell", (up_to_cell - F.col("in_cell")).alias("before_cell"))
     up_to_row = Window.partitionBy(key, "cell").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("before_cell") + F.sum(value).over(up_to_row) - value
     return in_cells.join(starts, [key, "cell"]).select(*rows.columns, total.alias(name))
+
+
+def with_group_totals(
+    rows: DataFrame, key: Sequence[str], salt: Column, **totals: tuple[Callable[..., Column], Column]
+) -> DataFrame:
+    """Add totals over all rows of the same ``key``, which is never null, such as ``size=(F.sum, F.lit(1))``.
+
+    An aggregate must be able to merge its own results. The hash ``salt`` cuts each group into as many cells as there
+    are shuffle partitions, and only the totals of a group's cells meet in one task. ``rows`` is evaluated twice.
+    """
+    in_cells = rows.withColumn("cell", F.pmod(salt, F.lit(_partitions(rows))))
+    cells = in_cells.groupBy(*key, "cell").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    merged = {name: merge(name).over(Window.partitionBy(*key)) for name, (merge, _) in totals.items()}
+    return in_cells.join(cells.withColumns(merged), [*key, "cell"]).select(*rows.columns, *totals)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
