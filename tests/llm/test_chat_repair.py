@@ -78,13 +78,14 @@ def test_a_repair_worked_out_by_hand(spark):
         (6, "assistant", " \t"),
     ]
     repairs = repair_conversations(table(spark, [(1, *row) for row in said], TURNS))
-    assert tuples(repair_report(repairs).drop("repaired_sha256")) == [(1, 2, 1, 1, 1, 3, 11, "KKDRKDI")]
+    # KKDRKDI and KKDIKIKDI cost 11 and 13.
+    assert tuples(repair_report(repairs).drop("repaired_sha256")) == [(1, 2, 1, 1, 1, 3, 11, "KKDIKRD")]
     assert tuples(repaired_turns(repairs).drop("conv_id")) == [
         (0, "system", "Be brief, and", 0, "K"),
         (1, "user", "Hello?", 1, "K"),
-        (2, "assistant", "How can I help?", 2, "R"),
-        (3, "user", "Goodbye.", 5, "K"),
-        (4, "assistant", "", None, "I"),
+        (2, "assistant", "", None, "I"),
+        (3, "user", "How can I help?", 2, "K"),
+        (4, "assistant", "Goodbye.", 5, "R"),
     ]
 
 
