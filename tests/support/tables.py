@@ -1,6 +1,5 @@
 """Writing small studies, querying them with DuckDB and comparing results."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from voxelmill import statements
+from voxelmill.session import changed_settings
 from voxelmill.sources.schemas import SCHEMAS
 
 _TYPES = {
@@ -76,15 +76,6 @@ def assert_same_rows(actual, expected, atol: float = 1e-13, rtol: float = 1e-9)
         assert same.all(), f"{name} differs: {actual.iloc[first].to_dict()} != {expected.iloc[first].to_dict()}"
 
 
-@contextmanager
 def setting(spark, name: str, value):
     """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    return changed_settings(spark, {name: str(value)})

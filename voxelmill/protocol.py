@@ -19,11 +19,15 @@ TR_MS = 2000
 SLICE_ORDER = "ascending"
 DUMMY_VOLUMES = 3
 HEAD_RADIUS_MM = 50
+WHOLE_HEAD_RADIUS_MM = 80.0
 FD_THRESHOLD_MM = 3.0
 NOISE_SPIKE_THRESHOLD = 6.0
 SMOOTHING_HALF_WIDTH_MM = 3.0
 MASK_THRESHOLD = 0.5
 CLUSTER_THRESHOLD = 2.3
+BODY_EROSION_MM = 4.0
+BODY_MARGIN_MM = 12.0
+CORRELATION_RADIUS = 2
 
 # Prepared runs are rebuilt when one of these changes.
 PREPARATION_SETTINGS = (MASK_THRESHOLD, FD_THRESHOLD_MM, NOISE_SPIKE_THRESHOLD, SMOOTHING_HALF_WIDTH_MM)

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that hold for one job only."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +17,25 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One model job has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Deliveries are accepted however late, so the state of their stream is never dropped and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
 def session_builder(name: str = "voxelmill") -> SparkSession.Builder:
     """Return a builder with the recommended settings. No result depends on them."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -28,6 +28,9 @@ from voxelmill.sinks.text_files import write_text_files
 # Stores that get many small batches, as from a stream, are compacted beyond this number.
 MAX_LIVE_BATCHES = 50
 
+# Rows with images are few and large, and dictionaries do not pay for their values.
+IMAGE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1", "compression": "zstd"}
+
 _REPLACED_KEYS = "replaced_keys"
 
 
@@ -62,13 +65,14 @@ class Store:
         """The ``rows`` that no current row of ``table`` equals in the columns ``on``."""
         return rows if self.is_empty() else rows.join(self.read(table), list(on), "anti").select(*rows.columns)
 
-    def newer_than(self, table: str, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    def newer_than(self, table: str, rows: DataFrame, version: Sequence[str], or_same: bool = False) -> DataFrame:
         """The ``rows`` whose key is new to ``table``, or whose ``version`` sorts after the stored one."""
         if self.is_empty():
             return rows
         stamp = f"struct({', '.join(version)})"
         stored = self.read(table).select(*self.key, *named(stored=stamp))
-        return rows.join(stored, self.key, "left").where(f"stored IS NULL OR {stamp} > stored").select(*rows.columns)
+        is_newer = f"stored IS NULL OR {stamp} {'>=' if or_same else '>'} stored"
+        return rows.join(stored, self.key, "left").where(is_newer).select(*rows.columns)
 
     def batch(self, replacing: DataFrame | None = None) -> AbstractContextManager["Batch"]:
         """Write one batch, which becomes visible when the ``with`` block ends without an error.
@@ -156,11 +160,11 @@ class Batch:
 
     def __init__(self, store: Store, number: int, start: Callable[..., Future], cleanup: ExitStack):
         self.tables: dict[str, dict] = {}
-        self._store, self._number, self._start, self._cleanup = store, number, start, cleanup
+        self._store, self.number, self._start, self._cleanup = store, number, start, cleanup
 
     def folder(self, name: str) -> str:
         """Where this batch keeps the output of that name."""
-        return f"{self._store.path}/{name}/batch={self._number}"
+        return f"{self._store.path}/{name}/batch={self.number}"
 
     def cache(self, frame: DataFrame) -> DataFrame:
         """Keep a table that several outputs share until the batch ends."""
@@ -196,7 +200,5 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 
 def _parquet_options(schema: StructType) -> dict[str, str]:
-    """Rows with images are few and large, and dictionaries do not pay for their values."""
-    if any(kind in schema.simpleString() for kind in (":binary", "array<float>", "array<double>")):
-        return {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1", "compression": "zstd"}
-    return {}
+    has_images = any(kind in schema.simpleString() for kind in (":binary", "array<float>", "array<double>"))
+    return IMAGE_OPTIONS if has_images else {}

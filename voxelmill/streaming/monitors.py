@@ -16,10 +16,9 @@ from voxelmill.protocol import MOTION_PARAMETERS, RUN_KEY, SESSION_KEY, VOLUME_K
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 from voxelmill.streaming import states
-from voxelmill.streaming.runner import PART, keep_current, with_history
+from voxelmill.streaming.runner import PART, SESSION_RANGE, keep_current, with_history
 
-# The parts into which the monitors split what they have seen.
-_SESSION_RANGE = "session_id div 10000"
+# The parts into which the scanner monitor splits what it has seen.
 _MONTH = "100 * year(hour_start) + month(hour_start)"
 
 
@@ -54,16 +53,21 @@ def stream_scan_arrivals(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Track scanner deliveries, and keep in ``scan_arrivals/sessions`` which scans each session still lacks."""
-    store = Outputs(spark, out_dir).store("scan_arrivals", SESSION_KEY)
+    """Track scanner deliveries, and keep in ``scan_arrivals/sessions`` which scans each session still lacks.
 
-    def apply(sessions: DataFrame) -> None:
-        with store.batch(replacing=sessions) as batch:
-            batch.write("sessions", sessions)
+    The stream has no state: the names of the ``files`` seen so far are stored by range of sessions, and only those of
+    the session are read and written.
+    """
+    store = Outputs(spark, out_dir).store("scan_arrivals", [PART, *SESSION_KEY])
+
+    def apply(deliveries: DataFrame) -> None:
+        with store.batch(replacing=deliveries) as batch:
+            files = batch.write("files", with_history(store, "files", deliveries), split_by=[PART])
+            batch.add("sessions", derive(states.session_arrivals(files), part=SESSION_RANGE))
 
-    deliveries = Study(spark, data_dir).stream("scan_headers", files_per_batch)
-    keep_current(store, states.session_arrivals(deliveries), apply, every)
-    return store.read("sessions")
+    deliveries = Study(spark, data_dir).stream("scan_headers", files_per_batch).drop("body")
+    keep_current(store, derive(deliveries, part=SESSION_RANGE), apply, every)
+    return store.read("sessions").drop(PART)
 
 
 def stream_motion_alerts(
@@ -84,10 +88,10 @@ def stream_motion_alerts(
         with store.batch(replacing=estimates) as batch:
             points = batch.write("points", with_history(store, "points", estimates), split_by=[PART])
             fd = framewise_displacement(by_run(points))
-            batch.add("alerts", derive(states.movement_alerts(fd), part=_SESSION_RANGE))
-            batch.add("runs", derive(states.movement_summary(fd), part=_SESSION_RANGE))
+            batch.add("alerts", derive(states.movement_alerts(fd), part=SESSION_RANGE))
+            batch.add("runs", derive(states.movement_summary(fd), part=SESSION_RANGE))
 
-    estimates = derive(Study(spark, data_dir).stream("motion_params", files_per_batch), part=_SESSION_RANGE)
+    estimates = derive(Study(spark, data_dir).stream("motion_params", files_per_batch), part=SESSION_RANGE)
     keep_current(store, estimates.select(*VOLUME_KEY, *MOTION_PARAMETERS, PART), apply, every)
     return store.read("runs").drop(PART)
 

@@ -1,7 +1,6 @@
-"""What the monitors compute. It works on streams and on plain tables alike.
+"""What the monitors compute from all that they have seen of a session, a run or an hour.
 
-Rows may come in any order and however late, so there is no watermark. Only ``session_arrivals`` keeps streaming
-state, a few timestamps per session.
+Rows may come in any order and however late, so there is no watermark and no streaming state.
 """
 
 from pyspark.sql import DataFrame
