@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def merge_join(rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,6 +18,9 @@ def merge_join(rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str
 
 def across_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is heavy per byte, which adaptive execution would give to few tasks."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *key)
+    return rows.repartition(n_partitions(rows.sparkSession), *key)
+
+
+def n_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,7 +15,7 @@ Operators that make a new 4-D image return it packed, which Parquet writes many
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.arrays import collect_ordered, coordinates, indices
 from voxelmill.functions.columns import derive, derive_once, literal, literals, named, struct
@@ -36,6 +36,11 @@ RUN_VALUES = "bigint(n_volumes) * image_voxels"
 _GRID_CODE = "xxhash64(nx, ny, nz)"
 
 
+def slab_voxels(spark: SparkSession) -> int:
+    """The session's size of slabs."""
+    return int(spark.conf.get(SLAB_VOXELS_SETTING, str(DEFAULT_SLAB_VOXELS)))
+
+
 def run_lengths(volumes: DataFrame, **more: str) -> DataFrame:
     """Per run: ``n_volumes`` and the ``image_voxels`` in each, found without reading an image, and ``more`` totals."""
     return volumes.groupBy(*RUN_KEY).agg(*named(n_volumes="max(t) + 1", image_voxels="max(nx * ny * nz)", **more))
@@ -47,10 +52,11 @@ def time_range(series: DataFrame, start: int, length: int | None = None) -> Data
     return derive(series.where(f"t >= {start}{end}"), t=f"t - {start}")
 
 
-def run_integrity(volumes: DataFrame) -> DataFrame:
+def run_integrity(volumes: DataFrame, **more: str) -> DataFrame:
     """Per run: its size, its numbers of repeated rows and blank volumes, and the ``problem`` that breaks it, if any.
 
-    Volumes are reduced to a hash where they are read, so no image is shuffled.
+    Volumes are reduced to a hash where they are read, so no image is shuffled. ``more`` totals can use the ``t`` and
+    the hashes ``grid`` and ``digest`` of each different volume.
     """
     facts = named(
         grid=_GRID_CODE,
@@ -71,20 +77,22 @@ def run_integrity(volumes: DataFrame) -> DataFrame:
         n_repeated="sum(count) - count(*)",
         n_blank="count_if(is_blank)",
         problem=problem,
+        **more,
     )
     return different.groupBy(*RUN_KEY).agg(*measures)
 
 
 def spread(rows: DataFrame, n_voxels: str = "nx * ny * nz") -> DataFrame:
     """Repeat each row for every ``slab`` number of an image with that many voxels."""
-    return rows.selectExpr("*", f"explode(sequence(0, int(({n_voxels} - 1) div {_slab_voxels(rows)}))) AS slab")
+    last = f"int(({n_voxels} - 1) div {slab_voxels(rows.sparkSession)})"
+    return rows.selectExpr("*", f"explode(sequence(0, {last})) AS slab")
 
 
 def to_slabs(volumes: DataFrame, halo: int = 0, skip_broken: bool = False) -> DataFrame:
     """Cut volume rows into slabs. Copies of a volume collapse before the shuffle, however many there are.
 
-    With a ``halo``, ``series`` also covers that many neighbouring slices on either side. Its first
-    ``halo_voxels`` columns lie before the slab's own ``n_voxels``.
+    With a ``halo``, ``series`` also covers that many neighbouring slices on either side. The first ``halo_voxels``
+    of its ``width`` columns lie before the slab's own ``n_voxels``.
 
     A run is broken if it lacks a volume, has two different ones for a ``t``, or has one that does not fill
     its grid. That is an error, unless ``skip_broken`` leaves such slabs out for the caller to report.
@@ -103,7 +111,7 @@ def chained_slabs(volumes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _gather(volumes: DataFrame, halo: int, key: Sequence[str], order: str) -> DataFrame:
-    size, plane = _slab_voxels(volumes), "(nx * ny)"
+    size, plane = slab_voxels(volumes.sparkSession), "(nx * ny)"
     first, last = (f"int(least(ceil({slab} * {size}L / {plane}), nz) * {plane})" for slab in ("slab", "(slab + 1)"))
     start, end = f"greatest(first_voxel - {halo} * {plane}, 0)", f"(end_voxel + {halo} * {plane})"
     pieces = derive_once(
@@ -116,14 +124,31 @@ def _gather(volumes: DataFrame, halo: int, key: Sequence[str], order: str) -> Da
         **{name: name for name in (*GRID, "first_voxel")},
         n_voxels="end_voxel - first_voxel",
         halo_voxels=f"first_voxel - {start}",
+        width=f"least({end}, nx * ny * nz) - {start}",
     )
     columns = named(layout=f"first({layout})", frames=f"sort_array(collect_set(struct({order}, grid, piece)))")
     return pieces.groupBy(*key, "slab").agg(*columns).selectExpr(*key, "slab", "layout.*", "frames")
 
 
+def packed(slabs: DataFrame) -> DataFrame:
+    """The slabs with their ``series`` packed."""
+    return map_rows(slabs, _same_series, "series binary", keep=slabs.drop("series").columns)
+
+
+def in_buckets(slabs: DataFrame, n_buckets: int) -> DataFrame:
+    """Mark slabs of the session's size that are read from a table bucketed by ``SLAB_KEY``."""
+    return slabs.withMetadata("slab", {"n_buckets": n_buckets, "size": slab_voxels(slabs.sparkSession)})
+
+
 def attach(slabs: DataFrame, spread_rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``spread`` rows to their slabs."""
-    return merge_join(slabs, spread_rows, on=SLAB_KEY, how=how)
+    """Join ``spread`` rows to their slabs. Slabs ``in_buckets`` stream past them, neither shuffled nor sorted."""
+    stored = slabs.schema["slab"].metadata
+    if "n_buckets" not in stored:
+        return merge_join(slabs, spread_rows, on=SLAB_KEY, how=how)
+    if stored["size"] != slab_voxels(slabs.sparkSession):
+        raise ValueError(f"these slabs were stored with {SLAB_VOXELS_SETTING} set to {stored['size']}")
+    # Left to itself, Spark moves the side with fewer partitions, even if that is the images.
+    return slabs.join(spread_rows.repartition(stored["n_buckets"], *SLAB_KEY).hint("shuffle_hash"), list(SLAB_KEY), how)
 
 
 def spread_masks(masks: DataFrame, *rois: str) -> DataFrame:
@@ -139,11 +164,8 @@ def with_masks(slabs: DataFrame, masks: DataFrame, *rois: str) -> DataFrame:
 
     A mask that is missing, or is not as large as the image, has no members.
     """
-    start, width = "first_voxel - halo_voxels + 1", "size(series[0])"
-    cut = {
-        roi: f"if(size({roi}) = nx * ny * nz, slice({roi}, {start}, {width}), array_repeat(false, {width}))"
-        for roi in rois
-    }
+    start, nothing = "first_voxel - halo_voxels + 1", "array_repeat(false, width)"
+    cut = {roi: f"if(size({roi}) = nx * ny * nz, slice({roi}, {start}, width), {nothing})" for roi in rois}
     return derive(attach(slabs, spread_masks(masks, *rois), "left"), **cut)
 
 
@@ -165,7 +187,3 @@ def to_volumes(slabs: DataFrame, image: str = "series", key: Sequence[str] = RUN
 
 def _same_series(series: np.ndarray) -> dict:
     return {"series": series}
-
-
-def _slab_voxels(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(SLAB_VOXELS_SETTING, str(DEFAULT_SLAB_VOXELS)))

@@ -18,9 +18,9 @@ _MIN_DEVIATION = 1e-3
 
 
 def temporal_maps(slabs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Mean, population deviation, maximum and temporal signal-to-noise ratio of every voxel."""
-    returns = "mean_value array<double>, sd_value array<double>, max_value array<int>, tsnr array<double>"
-    return map_rows(slabs, _describe_series, returns, keep=[*PLACEMENT, *keep])
+    """Mean, population deviation, maximum and temporal signal-to-noise ratio of every voxel, and the ``value_sum``."""
+    maps = "mean_value array<double>, sd_value array<double>, max_value array<int>, tsnr array<double>"
+    return map_rows(slabs, _describe_series, f"{maps}, value_sum bigint", keep=[*PLACEMENT, *keep])
 
 
 def median_tsnr(brain_slabs: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def median_tsnr(brain_slabs: DataFrame) -> DataFrame:
 def _describe_series(series: np.ndarray) -> dict:
     mean, deviation = series.mean(axis=0), series.std(axis=0)
     ratio = np.divide(mean, deviation, out=np.zeros_like(mean), where=deviation > _MIN_DEVIATION)
-    return {"mean_value": mean, "sd_value": deviation, "max_value": series.max(axis=0), "tsnr": ratio}
+    maps = {"mean_value": mean, "sd_value": deviation, "max_value": series.max(axis=0), "tsnr": ratio}
+    return maps | {"value_sum": series.sum(dtype=np.int64)}
 
 
 def variance_maps(slabs: DataFrame) -> DataFrame:
