@@ -4,10 +4,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.functions.columns import named
 from voxelmill.functions.concurrency import cached
-from voxelmill.operators import events, trials
+from voxelmill.operators import events, full_log, trials
 from voxelmill.protocol import SESSION_KEY
 from voxelmill.sinks.store import MAX_LIVE_BATCHES, Outputs
 from voxelmill.sources import raw_logs
@@ -60,6 +61,25 @@ def clean_log_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return clean
 
 
+def full_width_clean_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one clean log with every column that any session logged, and describe the undeclared ones per session.
+
+    ``full_log/trials`` is the table of ``clean_log_files`` plus the undeclared columns, each with the narrowest type
+    that fits all files. ``full_log/columns`` tells under which names they are stored, and ``full_log/files`` which of
+    them each log has. Every session also gets ``<session>/behavior/clean_log.csv`` below ``full_log/text``.
+    """
+    outputs = Outputs(spark, out_dir)
+    with screened_logs(Study(spark, data_dir)["log_drops"], outputs) as judged:
+        current = judged.where("is_current")
+        columns = full_log.extra_columns(current)
+        with outputs.store("full_log").batch() as batch:
+            batch.add("columns", spark.range(1).select(F.inline(full_log.column_list(columns))))
+            layouts = batch.add("files", full_log.file_layouts(current, columns))
+            written = batch.write("trials", full_log.full_trials(current, columns))
+            batch.add_text("text", full_log.session_files(written, layouts.result()))
+    return full_log.describe_extra_columns(written, layouts.result(), columns)
+
+
 def log_columns_by_pattern(
     spark: SparkSession,
     data_dir: str,
