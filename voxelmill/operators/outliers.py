@@ -24,12 +24,13 @@ def flag_steps(
     threshold: float | None = None,
     slack: str = "1e-9 * cutoff",
     alongside: Sequence[str] = (),
+    negligible: float = 0.0,
 ) -> DataFrame:
     """Turn each run's ``steps`` (a metric from t = 1 on) into one row per volume, with the outliers flagged.
 
     The first volume gets a 0, which has no say in the ``cutoff``. That is the fixed ``threshold``, or else
-    the box-plot fence of the run's steps. A value short of it by no more than ``slack`` still counts.
-    Arrays named in ``alongside`` hold one value per volume and are unpacked too.
+    the box-plot fence of the run's steps. A value short of it by no more than ``slack`` still counts, unless it is
+    ``negligible``. Arrays named in ``alongside`` hold one value per volume and are unpacked too.
     """
     fence = upper_fence(quantile("ranked", 0.25), quantile("ranked", 0.75))
     runs = derive_once(runs, ranked="sort_array(array_compact(steps))", from_zero="array_prepend(steps, 0D)")
@@ -39,7 +40,7 @@ def flag_steps(
         *(f"{name}[t] AS {name}" for name in alongside),
         metric,
         "cutoff",
-        f"coalesce({metric} > 0 AND {metric} >= cutoff - {slack}, false) AS is_outlier",
+        f"coalesce({metric} > {literal(negligible)} AND {metric} >= cutoff - {slack}, false) AS is_outlier",
     )
 
 

@@ -7,14 +7,17 @@ Its ``mask`` is the ``automatic`` one of bright voxels, the ``supplied`` brain m
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelmill.functions.columns import derive, literal
-from voxelmill.operators import components, intensity, motion, outliers, preparation, regions, run_files
+from voxelmill.operators import components, intensity, motion, outliers, poses, preparation, regions, run_files
 from voxelmill.plans.scans import Scans
-from voxelmill.protocol import DUMMY_VOLUMES, FD_THRESHOLD_MM, RUN_KEY
-from voxelmill.sinks.store import Batch, Outputs
+from voxelmill.protocol import DUMMY_VOLUMES, FD_THRESHOLD_MM, RUN_KEY, VOLUME_KEY, WHOLE_HEAD_RADIUS_MM
+from voxelmill.sinks.store import Batch, Outputs, Store
 from voxelmill.sinks.text_files import read_text_files, write_text_files
 from voxelmill.sources import work_files
 from voxelmill.sources.study import Study
 
+# A head that moves no further than this is at rest, even in a run where it never moves at all.
+_AT_REST_MM = 1e-5
+
 
 def _write_metric(batch: Batch, series: DataFrame) -> DataFrame:
     written = batch.write("series", series)
@@ -73,6 +76,30 @@ def fdrms_outliers(
     return outliers.flag_steps(files.where("fault IS NULL"), "fdrms", threshold, slack="1e-12")
 
 
+def pose_rms_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float | None = None,
+    radius_mm: float = WHOLE_HEAD_RADIUS_MM,
+    poses_from: str | None = None,
+) -> DataFrame:
+    """Flag outliers by the RMS displacement of the head (FD-RMS), computed from the poses themselves.
+
+    These are ``motion_params``, unless ``poses_from`` names the store ``realigned`` or ``raw_prepared``. ``abs_rms`` is
+    the distance from the run's middle pose. Writes ``pose_rms/series``, each run's cutoff and outlier list to
+    ``pose_rms/flagged``, and both series as text below ``pose_rms/text``.
+    """
+    study = Study(spark, data_dir)
+    if poses_from is not None:
+        study = study.with_tables(motion_params=Store(spark, poses_from).read("volumes"))
+    with Outputs(spark, out_dir).store("pose_rms").batch() as batch:
+        runs = batch.cache(poses.rms_displacement(Scans(study).motion, radius_mm))
+        batch.add_text("text", poses.series_files(runs))
+        series = outliers.flag_steps(runs, "fdrms", threshold, "1e-9", alongside=["abs_rms"], negligible=_AT_REST_MM)
+        return _write_metric(batch, series.select(*VOLUME_KEY, "fdrms", "abs_rms", "cutoff", "is_outlier"))
+
+
 def refrms_outliers(
     spark: SparkSession, data_dir: str, threshold: float | None = None, n_dummies: int = 0, mask: str = "automatic"
 ) -> DataFrame:
