@@ -152,6 +152,19 @@ def despike_voxels(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return to_voxels(images, *despiking.DESPIKE_MAPS, inside="brain")
 
 
+def despike_about_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a slow, robust trend to every brain voxel and pull spikes back towards it, so that drift is kept.
+
+    Writes the despiked and the spikiness image to ``trend_despiked/images``. Runs that are too short for a trend pass
+    unchanged. ``trend_despiked/runs`` reports them, and ``trend_despiked/unconverged`` lists doubtful fits.
+    """
+    with Outputs(spark, out_dir).store("trend_despiked").batch() as batch:
+        images = batch.write("images", despiking.despike_about_trend(Scans(Study(spark, data_dir)).brain_slabs))
+        batch.add("runs", despiking.trend_report(images))
+        batch.add("unconverged", to_voxels(images, "abs_residual", inside="unconverged"))
+    return to_voxels(images, *despiking.TREND_MAPS, inside="fitted")
+
+
 def smooth_volumes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM
 ) -> DataFrame:
