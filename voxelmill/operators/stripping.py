@@ -4,6 +4,7 @@ Slabs are averaged over time where they lie, so only one 3-D image per run meets
 connected set of its bright voxels, with the holes filled.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import named
-from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.functions.kernels import fold_groups, fold_stretches, map_rows, unmask
 from voxelmill.functions.neighbours import connected_parts
 from voxelmill.operators.slabs import GRID, PLACEMENT
-from voxelmill.protocol import RUN_KEY
+from voxelmill.protocol import RUN_KEY, VOLUME_KEY
 
 # A voxel is bright from this share of the way from the image's 2nd to its 98th percentile.
 BRAIN_BRIGHTNESS = 0.3
@@ -29,6 +30,20 @@ def mean_images(slabs: DataFrame) -> DataFrame:
     return whole.where("size(mean_value) = nx * ny * nz")
 
 
+def mean_of_volumes(volumes: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """``mean_images`` straight from the volumes of intact runs, which are summed where they are read.
+
+    The copies of the ``intensity.repeated_volumes`` share one count. As long as Spark finds that table small enough to
+    broadcast, only one sum is shuffled for each stretch of neighbouring rows of a run.
+    """
+    if repeated is not None:
+        volumes = volumes.join(repeated, list(VOLUME_KEY), "left")
+    run = [*RUN_KEY, *GRID]
+    shares = volumes.select(*run, "vox", *named(share="1D" if repeated is None else "1 / coalesce(copies, 1)"))
+    sums = fold_stretches(shares, run, _sum_volumes, "share double, summed array<double>")
+    return fold_groups(sums, run, _mean_of_sums, "mean_value array<double>")
+
+
 def find_brains(means: DataFrame, brightness: float = BRAIN_BRIGHTNESS) -> DataFrame:
     """Add the image ``is_brain`` to ``mean_images``. It is all false for a run without bright voxels."""
     return map_rows(means, partial(_find_brain, brightness=brightness), "is_brain array<boolean>", keep=means.columns)
@@ -48,6 +63,21 @@ def _temporal_mean(series: np.ndarray) -> dict:
     return {"mean_value": series.mean(axis=0)}
 
 
+def _sum_volumes(volumes: Iterator[dict]) -> dict:
+    share = summed = 0.0
+    for volume in volumes:
+        share, summed = share + volume["share"], summed + volume["share"] * volume["vox"]
+    return {"share": share, "summed": summed}
+
+
+def _mean_of_sums(parts: Iterator[dict]) -> dict:
+    """Both totals are whole numbers, so rounding removes all that the shares and the order of the parts did to them."""
+    share = summed = 0.0
+    for part in parts:
+        share, summed = share + part["share"], summed + part["summed"]
+    return {"mean_value": np.rint(summed) / round(share)}
+
+
 def _find_brain(mean_value: np.ndarray, nx: int, ny: int, nz: int, *, brightness: float) -> dict:
     p2, p98 = np.percentile(mean_value, [2, 98])
     bright = mean_value > p2 + brightness * (p98 - p2) + 1e-9

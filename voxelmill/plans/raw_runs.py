@@ -6,13 +6,33 @@ from pyspark.sql import functions as F
 from voxelmill.functions.columns import derive, literal, named
 from voxelmill.functions.labels import task_of
 from voxelmill.functions.shuffles import merge_join
-from voxelmill.operators import components, motion, outliers, preparation, realignment, regions, slabs, stripping
+from voxelmill.operators import (
+    components,
+    intensity,
+    motion,
+    outliers,
+    outline,
+    preparation,
+    realignment,
+    regions,
+    slabs,
+    stripping,
+)
 from voxelmill.operators.fingerprints import fingerprint
 from voxelmill.operators.timing import SliceOrder
 from voxelmill.plans.incremental import refresh
 from voxelmill.plans.scans import Scans
-from voxelmill.protocol import MOTION_PARAMETERS, PREPARATION_SETTINGS, RUN_KEY, SLICE_ORDER, TASK_KEY, VOLUME_KEY
-from voxelmill.sinks.store import Batch, Outputs
+from voxelmill.protocol import (
+    BODY_EROSION_MM,
+    BODY_MARGIN_MM,
+    MOTION_PARAMETERS,
+    PREPARATION_SETTINGS,
+    RUN_KEY,
+    SLICE_ORDER,
+    TASK_KEY,
+    VOLUME_KEY,
+)
+from voxelmill.sinks.store import Batch, Outputs, materialise
 from voxelmill.sources.study import Study
 
 
@@ -42,6 +62,32 @@ def preprocess_raw_runs(
     return store.read("volumes").join(runs, list(RUN_KEY), "semi")
 
 
+def body_outline_margin(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    erosion_mm: float = BODY_EROSION_MM,
+    margin_mm: float = BODY_MARGIN_MM,
+) -> DataFrame:
+    """Outline the body in every unaligned run, with a safety margin that keeps the head's edge out of the noise search.
+
+    The store ``body_outline`` gets the ``outlines``, the out-of-body ``masks``, the ``images`` restricted to them, and
+    the ``unusable`` runs that have no core or nothing outside the body.
+    """
+    volumes = Study(spark, data_dir)["raw_volumes"]
+    with Outputs(spark, out_dir).store("body_outline").batch() as batch:
+        outlines = batch.write("outlines", outline.body_outlines(_unaligned_brains(volumes), erosion_mm, margin_mm))
+        batch.add("masks", outline.out_of_body_masks(outlines))
+        batch.add("images", regions.outside_body(outline.with_outside_mask(slabs.to_slabs(volumes), outlines)))
+        batch.add("unusable", outline.unusable_outlines(outlines))
+    return slabs.to_voxels(outlines, *outline.OUTLINE_MAPS)
+
+
+def _unaligned_brains(volumes: DataFrame, brightness: float = stripping.BRAIN_BRIGHTNESS) -> DataFrame:
+    means = stripping.mean_of_volumes(volumes, materialise(intensity.repeated_volumes(volumes)))
+    return stripping.find_brains(means, brightness)
+
+
 def _prepare_runs(batch: Batch, study: Study, volumes: DataFrame, slice_order: SliceOrder) -> None:
     checked = batch.write("integrity", slabs.run_integrity(volumes))
     # These are no more runs than the batch has keys.
