@@ -3,15 +3,18 @@
 The standard templates are a fixed pair of images that does not grow with the study, so they are broadcast.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import collect_ordered, coordinates, total
 from voxelmill.functions.columns import derive, derive_once, literal, literals, named
-from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.kernels import map_rows, unmask
+from voxelmill.functions.windows import window_correlations
 from voxelmill.operators.slabs import to_voxels
-from voxelmill.protocol import SESSION_KEY
+from voxelmill.protocol import CORRELATION_RADIUS, SESSION_KEY
 
 # Segmentation labels of white matter and ventricles, left and right. Any other label is grey matter.
 TISSUE_LABELS = {"wm": (2, 41), "csf": (4, 43)}
@@ -86,9 +89,13 @@ def _warps(anatomy: DataFrame) -> DataFrame:
     return derive(warps, template_name="substr(image_kind, length('to_') + 1)")
 
 
+def _with_templates(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
+    return _warps(anatomy).join(F.broadcast(templates.selectExpr("template_name", "vox AS template")), "template_name")
+
+
 def template_similarity(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
     """Mean squared difference, correlation and mutual information between each warp and its template."""
-    pairs = _warps(anatomy).join(F.broadcast(templates.selectExpr("template_name", "vox AS template")), "template_name")
+    pairs = _with_templates(anatomy, templates)
     return map_rows(pairs, _similarity, "msq double, cc double, mi double", keep=["session_id", "template_name"])
 
 
@@ -108,6 +115,33 @@ def _bins(values: np.ndarray) -> np.ndarray:
     return np.minimum(SIMILARITY_BINS * (values - values.min()) // max(np.ptp(values), 1), SIMILARITY_BINS - 1)
 
 
+def local_correlation(anatomy: DataFrame, templates: DataFrame, radius: int = CORRELATION_RADIUS) -> DataFrame:
+    """Correlate each warp with its template in windows of all voxels at most ``radius`` steps away on every axis.
+
+    A voxel ``has_window`` if the template is above its mean there and not constant around it. The map ``score`` is 0
+    elsewhere, and also where the image is constant. ``local_cc`` is the mean over the ``n_windows``. ``worst_cc`` is
+    the least, and ``worst_x``, ``worst_y`` and ``worst_z`` say where it is first reached.
+    """
+    if radius < 0:
+        raise ValueError("the radius of a window cannot be negative")
+    maps, key = "score array<double>, has_window array<boolean>", ["session_id", "template_name", *SHAPE]
+    returns = f"{maps}, n_windows int, local_cc double, worst_cc double, worst int"
+    scored = map_rows(_with_templates(anatomy, templates), partial(_local_scores, radius=radius), returns, key)
+    return derive(scored, **{f"worst_{axis}": place for axis, place in coordinates("worst").items()}).drop("worst")
+
+
+def _local_scores(vox: np.ndarray, template: np.ndarray, nx: int, ny: int, nz: int, *, radius: int) -> dict:
+    bright = template > template.sum(dtype=np.int64) // len(template)
+    image, standard, centres = (values.reshape(nz, ny, nx) for values in (vox, template, bright))
+    found = window_correlations(image, standard, radius, centres)
+    has_window, scores = unmask(~np.isnan(found), bright), found[~np.isnan(found)]
+    result = {"score": unmask(scores, has_window), "has_window": has_window, "n_windows": len(scores)}
+    if not len(scores):
+        return result
+    worst = np.flatnonzero(has_window)[np.argmax(scores <= scores.min() + 1e-9)]
+    return result | {"local_cc": scores.mean(), "worst_cc": scores.min(), "worst": worst}
+
+
 def study_template(anatomy: DataFrame, templates: DataFrame) -> DataFrame:
     """Mean and spread over subjects of the warped brains, each scaled to a mean brightness of 1.
 

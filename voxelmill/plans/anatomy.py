@@ -6,7 +6,7 @@ from voxelmill.functions.columns import derive, literals
 from voxelmill.operators import anatomy, regions, registration, segmentation, stripping
 from voxelmill.plans.models import first_level_maps
 from voxelmill.plans.scans import MASKS, Scans
-from voxelmill.protocol import MASK_THRESHOLD, RUN_KEY, STUDY_TEMPLATE
+from voxelmill.protocol import CORRELATION_RADIUS, MASK_THRESHOLD, RUN_KEY, STUDY_TEMPLATE
 from voxelmill.sinks.store import Outputs
 from voxelmill.sources.study import Study
 
@@ -78,6 +78,19 @@ def template_similarity(spark: SparkSession, data_dir: str, out_dir: str | None
     return scores
 
 
+def local_template_correlation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radius: int = CORRELATION_RADIUS
+) -> DataFrame:
+    """Score each warped structural image against its template window by window, and locate its worst spot.
+
+    A fault in one place hardly moves the correlation of the whole image. Writes ``local_correlation/maps``.
+    """
+    study = Study(spark, data_dir)
+    with Outputs(spark, out_dir).store("local_correlation").batch() as batch:
+        maps = batch.write("maps", anatomy.local_correlation(study["anat_images"], study["std_templates"], radius))
+    return maps.drop(*anatomy.SHAPE, "score", "has_window")
+
+
 def study_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the study's own template: the mean warped brain over all subjects, with its spread.
 
