@@ -19,14 +19,18 @@ from voxelmill.plans import (
     outliers,
     quality,
     raw_runs,
+    stored_images,
     study,
 )
 from voxelmill.plans.scans import METRIC_MASKS
 from voxelmill.session import session_builder
 from voxelmill.sources.study import INPUT_SETTING
-from voxelmill.streaming import monitors
+from voxelmill.streaming import folder_intake, monitors
 
-_MODULES = (study, raw_runs, intake, logs, events, motion, outliers, images, anatomy, design, models, quality, monitors)
+_MODULES = (
+    *(study, raw_runs, stored_images, intake, logs, events, motion, outliers),
+    *(images, anatomy, design, models, quality, folder_intake, monitors),
+)
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -58,6 +62,7 @@ _OPTIONS = {
     "stages": {"choices": study.STAGES, "nargs": "+"},
     "threshold": {"type": _threshold, "help": "a number, or box-plot where the job flags outliers"},
     "n_components": {"type": int},
+    "n_buckets": {"type": int},
     "files_per_batch": {"type": int},
     "slice_order": {"type": _slice_order},
     "write_images": {"action": "store_true"},
