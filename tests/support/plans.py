@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from voxelmill.plans import incremental
 from voxelmill.sinks.store import Batch
 
 
@@ -21,8 +22,12 @@ def scans_of(plan: str, column: str) -> int:
 
 @contextmanager
 def plans_of_writes(monkeypatch) -> Iterator[dict[str, str]]:
-    """The final plan of each table that is written to a store within the ``with`` block."""
-    plans, write = {}, Batch.write
+    """The final plan of each table that is written to a store within the ``with`` block, and of pending work."""
+    plans, write, materialise = {}, Batch.write, incremental.materialise
+
+    def explain_and_materialise(frame):
+        plans[f"pending {len(plans)}"] = final_plan(frame)
+        return materialise(frame)
 
     def explain_and_write(batch, table, frame, split_by=()):
         plans[table] = final_plan(frame)
@@ -30,4 +35,5 @@ def plans_of_writes(monkeypatch) -> Iterator[dict[str, str]]:
 
     with monkeypatch.context() as patch:
         patch.setattr(Batch, "write", explain_and_write)
+        patch.setattr(incremental, "materialise", explain_and_materialise)
         yield plans

@@ -1,17 +1,21 @@
 """Masks from a run's own image, and the way from unaligned images to outlier regressors."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.awkward_study import head, volume_rows
+from tests.support.plans import plans_of_writes, scans_of
 from tests.support.tables import as_pandas, assert_same_rows, by_sql, read_rows, setting, write_study
 from voxelmill.operators.slabs import SLAB_VOXELS_SETTING, to_volumes
 from voxelmill.plans.images import skull_strip_runs
-from voxelmill.plans.raw_runs import preprocess_raw_runs
+from voxelmill.plans.raw_runs import preprocess_raw_runs, scanner_noise_beyond_margin
 from voxelmill.sinks.store import Store
 
 SHAPE = (12, 16, 14)
+IMAGE_SHUFFLE = r"partial_collect_set\(struct\([^)]*\b(?:vox|piece)#"
 
 
 def test_masks_equal_a_flood_fill_and_the_images_are_stripped(spark, study, tmp_path):
@@ -58,7 +62,7 @@ def test_the_sample_runs_come_to_rest_and_their_metrics_follow_from_what_was_wri
     assert (runs.residual_mad.isna() == (runs.n_brain == 0)).all()
 
 
-def test_planted_faults_are_flagged_bad_runs_reported_and_finished_tasks_kept(spark, tmp_path):
+def test_planted_faults_are_flagged_bad_runs_reported_and_finished_tasks_kept(spark, tmp_path, monkeypatch):
     shifts = [(0, 0, 0)] * 20 + [(1.6, -1.2, 0.4)] * 10
     series = np.array(
         [head(SHAPE, shift, 0.7) for shift in shifts]
@@ -69,8 +73,10 @@ def test_planted_faults_are_flagged_bad_runs_reported_and_finished_tasks_kept(sp
     data, store = write_study(
         tmp_path / "data", {"raw_volumes": rows + rows[:4]}
     ), Store(spark, tmp_path / "raw_prepared")
-    with setting(spark, SLAB_VOXELS_SETTING, 1000):
+    with setting(spark, SLAB_VOXELS_SETTING, 1000), plans_of_writes(monkeypatch) as plans:
         volumes = as_pandas(preprocess_raw_runs(spark, data, tmp_path)).sort_values(["run", "t"])
+    shuffles = {table: len(re.findall(IMAGE_SHUFFLE, plan)) for table, plan in plans.items()}
+    assert {table: count for table, count in shuffles.items() if count} == {"noise": 1, "realigned": 1, "images": 1}
     assert len(volumes) == 35 and list(volumes.t[volumes.by_noise]) == [8]
     assert {20} <= set(volumes.t[volumes.by_fd]) <= {20, 21}
     flagged = volumes[volumes.by_fd | volumes.by_dvars | volumes.by_noise]
@@ -81,6 +87,22 @@ def test_planted_faults_are_flagged_bad_runs_reported_and_finished_tasks_kept(sp
     (matrix,) = (tmp_path / "raw_prepared").glob("text/*/1/gng/GNG1_outlier_regressors.txt")
     assert list(np.loadtxt(matrix).argmax(axis=0)) == list(flagged.t)
 
+    with plans_of_writes(monkeypatch) as plans:
+        preprocess_raw_runs(spark, data, tmp_path)
+    assert not any(scans_of(plan, "vox") for plan in plans.values())
+
     write_study(data, {"raw_volumes": volume_rows(1, "WMFaces2", series[:1])})
     assert preprocess_raw_runs(spark, data, tmp_path).count() == 36
     assert spark.read.parquet(f"{store.path}/runs/batch=2").select("run", "status").collect() == [("WMFaces2", "ok")]
+
+
+def test_a_lurch_of_the_head_stays_out_of_the_search_beyond_the_margin(spark, tmp_path):
+    series = np.array([head(SHAPE, (0, 1.5 * (t == 20), 0), 0.6) for t in range(30)])
+    series += np.random.default_rng(0).normal(12, 2, series.shape)
+    series[8, 2] += 150
+    data = write_study(tmp_path, {"raw_volumes": volume_rows(1, "Rest", series)})
+
+    def flagged(**radii):
+        return [row.t for row in scanner_noise_beyond_margin(spark, data, **radii).where("is_outlier").collect()]
+
+    assert 20 in flagged(erosion_mm=0, margin_mm=0) and flagged() == [8]

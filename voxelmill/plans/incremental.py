@@ -6,7 +6,12 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.functions.shuffles import merge_join
+from voxelmill.operators import slabs
+from voxelmill.operators.fingerprints import fingerprint
+from voxelmill.protocol import RUN_KEY
 from voxelmill.sinks.store import Batch, Store, materialise
+from voxelmill.sources.study import Study
 
 INPUTS = "inputs"
 VALUES_PER_BATCH_SETTING = "spark.voxelmill.valuesPerBatch"
@@ -39,6 +44,17 @@ def refresh(store: Store, inputs: DataFrame, build: Callable[[Batch, DataFrame],
             build(batch, F.broadcast(portion.select(*store.key)))
 
 
+def image_digests(study: Study, table: str, store: Store) -> DataFrame:
+    """The size and ``fingerprint`` of every run's image. Only runs with a new or rewritten file are hashed."""
+
+    def build(batch: Batch, runs: DataFrame) -> None:
+        batch.add("digests", fingerprint(RUN_KEY, study[table].join(runs, list(RUN_KEY), "semi")))
+
+    stamps = slabs.run_lengths(study.stamped(table), stamp="xxhash64(sort_array(collect_set(stamp)))")
+    refresh(store, stamps, build, values=slabs.RUN_VALUES)
+    return merge_join(stamps.drop("stamp"), store.read("digests"), on=RUN_KEY)
+
+
 def _session_ranges(rows: DataFrame, count: int) -> Iterator[str]:
     """Conditions that cut rows into about equal parts. Ranges, unlike hashes, let Parquet skip the other parts."""
     bounds = []

@@ -144,12 +144,18 @@ def scanner_noise_ica(
     """
     scans = Scans(Study(spark, data_dir))
     images = regions.with_outside_mask(scans.slabs, scans.masks)
-    learned = components.decompose(images, "outside", n_components)
     with Outputs(spark, out_dir).store("noise_ica").batch() as batch:
-        learned = batch.write("components", learned)
-        batch.add("unfinished", components.unfinished_runs(scans.lengths, learned))
-        volumes = components.course_spikes(learned)
-        batch.add("lists", outliers.volume_lists(volumes.where("is_outlier")))
+        return write_noise_components(batch, images, scans.lengths, n_components)
+
+
+def write_noise_components(
+    batch: Batch, outside_slabs: DataFrame, lengths: DataFrame, n_components: int | None = None
+) -> DataFrame:
+    """Learn and write the components within the slabs' mask ``outside``, and return each volume's highest peak."""
+    learned = batch.write("components", components.decompose(outside_slabs, "outside", n_components))
+    batch.add("unfinished", components.unfinished_runs(lengths, learned))
+    volumes = components.course_spikes(learned)
+    batch.add("lists", outliers.volume_lists(volumes.where("is_outlier")))
     return volumes
 
 

@@ -20,7 +20,8 @@ from voxelmill.operators import (
 )
 from voxelmill.operators.fingerprints import fingerprint
 from voxelmill.operators.timing import SliceOrder
-from voxelmill.plans.incremental import refresh
+from voxelmill.plans.incremental import image_digests, refresh
+from voxelmill.plans.outliers import write_noise_components
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import (
     BODY_EROSION_MM,
@@ -48,17 +49,16 @@ def preprocess_raw_runs(
 
     Returns the measures. ``residual_mad`` tells how much the brain's voxels still vary after realignment.
     """
-    study, store = Study(spark, data_dir), Outputs(spark, out_dir).store("raw_prepared", RUN_KEY)
-    raw = study["raw_volumes"]
+    study, outputs = Study(spark, data_dir), Outputs(spark, out_dir)
+    store = outputs.store("raw_prepared", RUN_KEY)
 
     def build(batch: Batch, pending: DataFrame) -> None:
-        _prepare_runs(batch, study, raw.join(pending, list(RUN_KEY), "semi"), slice_order)
+        _prepare_runs(batch, study, pending, slice_order)
 
     # The runs of a task share their target, so a change in one of them renews them all.
-    runs = derive(slabs.run_lengths(raw), task=task_of())
-    settings = derive(runs, settings=literal(repr([slice_order, *PREPARATION_SETTINGS])))
-    tasks = fingerprint(TASK_KEY, settings, derive(raw, task=task_of()))
-    refresh(store, runs.join(tasks, list(TASK_KEY)), build, values=slabs.RUN_VALUES)
+    runs = derive(image_digests(study, "raw_volumes", outputs.store("raw_digests", RUN_KEY)), task=task_of())
+    tasks = fingerprint(TASK_KEY, derive(runs, settings=literal(repr([slice_order, *PREPARATION_SETTINGS]))))
+    refresh(store, runs.drop("fingerprint").join(tasks, list(TASK_KEY)), build, values=slabs.RUN_VALUES)
     return store.read("volumes").join(runs, list(RUN_KEY), "semi")
 
 
@@ -83,20 +83,42 @@ def body_outline_margin(
     return slabs.to_voxels(outlines, *outline.OUTLINE_MAPS)
 
 
+def scanner_noise_beyond_margin(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    erosion_mm: float = BODY_EROSION_MM,
+    margin_mm: float = BODY_MARGIN_MM,
+) -> DataFrame:
+    """Seek scanner spikes in the unaligned runs as ``scanner_noise_ica`` does, but only beyond the body's margin.
+
+    Writes ``components``, ``lists`` and ``unfinished`` as that job does, to ``margin_noise``. A run with nothing
+    outside its outline gives no rows.
+    """
+    study = Study(spark, data_dir)
+    scans = Scans(study.with_tables(bold_volumes=study["raw_volumes"]))
+    outlines = materialise(outline.body_outlines(_unaligned_brains(scans.volumes), erosion_mm, margin_mm))
+    with Outputs(spark, out_dir).store("margin_noise").batch() as batch:
+        return write_noise_components(batch, outline.with_outside_mask(scans.slabs, outlines), scans.lengths)
+
+
 def _unaligned_brains(volumes: DataFrame, brightness: float = stripping.BRAIN_BRIGHTNESS) -> DataFrame:
     means = stripping.mean_of_volumes(volumes, materialise(intensity.repeated_volumes(volumes)))
     return stripping.find_brains(means, brightness)
 
 
-def _prepare_runs(batch: Batch, study: Study, volumes: DataFrame, slice_order: SliceOrder) -> None:
+def _prepare_runs(batch: Batch, study: Study, pending: DataFrame, slice_order: SliceOrder) -> None:
+    """Images are shuffled three times: into slabs for the noise, along time to be realigned, and into slabs again."""
+    volumes = study["raw_volumes"].join(pending, list(RUN_KEY), "semi")
     checked = batch.write("integrity", slabs.run_integrity(volumes))
     # These are no more runs than the batch has keys.
-    intact = volumes.join(F.broadcast(checked.where("problem IS NULL")), list(RUN_KEY), "semi")
-    finding_noise = batch.add("noise", _scanner_spikes(study.with_tables(bold_volumes=intact)))
+    usable = F.broadcast(materialise(checked.where("problem IS NULL").select(*RUN_KEY)))
+    unaligned = Scans(study.with_tables(bold_volumes=study["raw_volumes"]), among=usable)
+    finding_noise = batch.add("noise", _scanner_spikes(unaligned))
 
-    realigned = batch.write("realigned", realignment.realign(intact, slice_order))
+    realigned = batch.write("realigned", realignment.realign(unaligned.volumes, slice_order))
     study = study.with_tables(bold_volumes=realigned, motion_params=realigned)
-    masks = batch.write("masks", _own_masks(Scans(study).slabs, stripping.BRAIN_BRIGHTNESS))
+    masks = batch.write("masks", stripping.as_run_masks(stripping.find_brains(stripping.mean_of_volumes(realigned))))
     scans = Scans(study.with_tables(run_masks=masks))
     images = batch.write("images", preparation.prepare(scans.with_all_masks(scans.halo_slabs)))
 
@@ -119,14 +141,10 @@ def _prepare_runs(batch: Batch, study: Study, volumes: DataFrame, slice_order: S
     batch.add("volumes", merge_join(series, runs, on=RUN_KEY).select(*measures))
 
 
-def _own_masks(images: DataFrame, brightness: float) -> DataFrame:
-    return stripping.as_run_masks(stripping.find_brains(stripping.mean_images(images), brightness))
-
-
-def _scanner_spikes(unaligned: Study) -> DataFrame:
+def _scanner_spikes(unaligned: Scans) -> DataFrame:
     """Spikes belong to the scanner's grid, so they are sought before realignment, away from wherever the head went."""
-    images = Scans(unaligned).slabs
-    background = regions.with_outside_mask(images, _own_masks(images, stripping.BODY_BRIGHTNESS))
+    bodies = materialise(stripping.as_run_masks(_unaligned_brains(unaligned.volumes, stripping.BODY_BRIGHTNESS)))
+    background = regions.with_outside_mask(unaligned.slabs, bodies)
     return components.course_spikes(components.decompose(background, "outside")).where("is_outlier")
 
 
