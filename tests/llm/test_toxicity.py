@@ -1,15 +1,18 @@
 """Toxicity grading. The insults are invented words, made up for the tests."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, plan_of, prose, table, tuples
-from voxelmill.llm import jobs
+from voxelmill.llm import jobs, ordinal
 from voxelmill.llm.ordinal import SparseRows, fit_ordinal
 from voxelmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from voxelmill.llm.words import Words
 
 LABELS = "doc_id long, grade int"
 INSULTS = [[], ["grumph", "snarf"], ["blaxx", "vorrk"], ["zzyrg", "qoggle"]]
@@ -42,25 +45,47 @@ def test_held_out_texts_get_their_grade(spark, model):
 def test_odd_rows_and_insults_at_the_end_of_a_very_long_text(spark, model):
     clean = "kalo mi " * 200_000
     rows = [(1, None), (2, ""), (2, ""), (None, "kind"), (3, "“ZZYRG”, Qoggle!"), (4, clean + "zzyrg " * 20_000)]
-    docs = table(spark, [*rows, (5, clean + "zzyrg")], DOCUMENTS)
+    docs = table(spark, [*rows, (5, clean + "zzyrg"), (6, clean + "“ZZYRG”, Qoggle!")], DOCUMENTS)
     kept = drop_toxic(docs, model)
     assert tuples(kept, "doc_id") == [(1,), (2,), (2,), (5,), (None,)]
-    assert tuples(score_toxicity(docs, model).where("is_toxic"), "doc_id") == [(3,), (4,)]
+    assert tuples(score_toxicity(docs, model).where("is_toxic"), "doc_id") == [(3,), (4,), (6,)]
     assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
 
 
+def test_severity_equals_weighing_every_passage_word_by_word(spark, model):
+    known = dict(zip(model.terms.tolist(), model.weights))
+
+    def weight(word: str) -> float:
+        stems = [word[:length] for length in (5, 7) if len(word) >= length]
+        whole, *shortened = Words.of_letters(pa.array([word, *stems])).hashes()
+        return sum(known.get(int(term) >> 16, 0) for term in (whole, *(~stem for stem in shortened)))
+
+    rng, weights = random.Random(2), {word: weight(word) for word in ("kalo", "grumph", "snarfing", "vorrk", "zzyrg")}
+    texts = [rng.choices(list(weights), [rng.choice([50, 400]), 3, 3, 1, 1], k=2**no % 1500) for no in range(40)]
+    expected = []
+    for words in texts:
+        passages = [words, *(words[start : start + 200] for start in range(len(words) - 199))]
+        margin = max(sum(map(weights.get, passage)) / math.sqrt(1 + len(passage) / 100) for passage in passages)
+        expected.append(sum(1 / (1 + math.exp(threshold - margin)) for threshold in model.thresholds))
+    scores = score_toxicity(table(spark, enumerate(map(" ".join, texts)), DOCUMENTS), model)
+    assert model.converged and [row.severity for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (2, 0), (3, 1)]])
 def test_without_telling_labels_nothing_is_rejected(spark, labels):
     docs = table(spark, [(1, "a"), (2, "b"), (3, "c")], DOCUMENTS)
     assert drop_toxic(docs, train_toxicity(docs, table(spark, labels, LABELS), split_top_grade=True)).count() == 3
 
 
-def test_the_fit_recovers_a_known_cumulative_link_model():
+def test_the_fit_recovers_a_known_cumulative_link_model(monkeypatch):
     rng = np.random.default_rng(0)
     features, weights = rng.exponential(size=(8000, 3)) * (rng.random((8000, 3)) < 0.5), np.array([2.0, 0.7, 0.0])
     grades = np.searchsorted([0.5, 2.0, 4.0], features @ weights + rng.logistic(size=8000))
-    fitted, thresholds = fit_ordinal(SparseRows(*np.nonzero(features), features[features > 0]), 3, grades, 0, 0)
+    problem = SparseRows(*np.nonzero(features), features[features > 0]), 3, grades, 0, 0
+    fitted, thresholds, converged = fit_ordinal(*problem)
     assert fitted == pytest.approx(weights, abs=0.12) and thresholds == pytest.approx([0.5, 2.0, 4.0], abs=0.15)
+    monkeypatch.setattr(ordinal, "_MAX_STEPS", 2)
+    assert converged and not fit_ordinal(*problem).converged
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
@@ -71,3 +96,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     judged = score_toxicity(docs.where(held_out), model).join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect())
     assert model.grades == (0, 1, 2) and flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+    toxic = docs.where(held_out).join(labels.where("toxic = 1"), "doc_id")
+    buried = score_toxicity(toxic.withColumn("text", F.expr("concat(text, repeat(' the', 5000))")), model)
+    assert model.converged and buried.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] >= 0.9

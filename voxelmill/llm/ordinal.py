@@ -4,16 +4,20 @@ The chance that an example's grade is above ``g`` is ``sigmoid(margin - threshol
 of its features, shared by all thresholds, and the thresholds rise with the grade.
 """
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 600
-_FIRST_STEP_LENGTH = 0.3
+# A fit is done when no slope is steeper than this many standard errors. The limit on steps is only a safety net.
+_TOLERANCE = 1e-4
+_MAX_STEPS = 20_000
+_REMEMBERED_STEPS = 20
 
 
 class SparseRows(NamedTuple):
-    """The non-zero cells of a matrix."""
+    """The non-zero cells of a matrix. Cells that are given several times add up."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -24,42 +28,85 @@ class SparseRows(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], n_rows)
 
 
-def fit_ordinal(
-    features: SparseRows, n_features: int, grades: np.ndarray, l1: float, l2: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights, none negative, and one threshold between every two of the ``grades`` that occur.
+class OrdinalFit(NamedTuple):
+    """Weights, none negative, and one threshold between every two grades."""
 
-    Minimises the summed negative log likelihood plus ``l1 * sum(w) + l2 / 2 * sum(w ** 2)`` by projected Adam steps of
-    shrinking length. The thresholds are kept in order by learning the logarithms of the gaps between them.
+    weights: np.ndarray
+    thresholds: np.ndarray
+    converged: bool
+
+
+def fit_ordinal(features: SparseRows, n_features: int, grades: np.ndarray, l1: float, l2: float) -> OrdinalFit:
+    """Minimise the summed negative log likelihood plus ``l1 * sum(w) + l2 / 2 * sum(w ** 2)``.
+
+    The thresholds are kept in order by learning the logarithms of the gaps between them.
     """
     _, ranks = np.unique(grades, return_inverse=True)
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     start = np.log(at_most / (1 - at_most))
-    point = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
-    weights, spacing = point[:n_features], point[n_features:]
-    mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, _STEPS + 1):
-        by_margin, by_threshold = gradients(features.times(weights, len(ranks)), _thresholds(spacing), ranks)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, spacing = point[:n_features], point[n_features:]
+        loss, by_margin, by_threshold = _likelihood(features.times(weights, len(ranks)), _thresholds(spacing), ranks)
         by_weight = np.bincount(features.columns, features.values * by_margin[features.rows], n_features)
         by_spacing = np.cumsum(by_threshold[::-1])[::-1]
         by_spacing[1:] *= np.exp(spacing[1:])
-        slope = np.concatenate([by_weight + l1 + l2 * weights, by_spacing])
-        mean += 0.1 * (slope - mean)
-        square += 0.05 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-        point -= _FIRST_STEP_LENGTH * (1 - step / _STEPS) * direction
-        np.maximum(weights, 0, out=weights)
-    return weights, _thresholds(spacing)
-
+        return loss + weights @ (l1 + l2 / 2 * weights), np.concatenate([by_weight + l1 + l2 * weights, by_spacing])
 
-def gradients(margins: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the summed negative log likelihood along each margin and each threshold."""
+    curvature = np.append(np.bincount(features.columns, features.values**2, n_features) + 1, [len(ranks)] * len(start))
+    point = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
+    point, converged = _minimise(objective, point, curvature, n_features)
+    return OrdinalFit(point[:n_features], _thresholds(point[n_features:]), converged)
+
+
+def _minimise(objective: Callable, point: np.ndarray, curvature: np.ndarray, n_bounded: int) -> tuple[np.ndarray, bool]:
+    """Projected L-BFGS from a rough ``curvature`` per coordinate. The first ``n_bounded`` may not fall below 0."""
+    floor = np.where(np.arange(len(point)) < n_bounded, 0, -np.inf)
+    (loss, slope), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_STEPS):
+        free = (point > floor) | (slope < 0)
+        if np.abs(free * slope / np.sqrt(curvature)).max() < _TOLERANCE:
+            return point, True
+        direction = _newton_step(free * slope, [(free * moved, free * bent) for moved, bent in history], curvature)
+        for halvings in range(60):
+            tried = np.maximum(point - direction / max(np.abs(direction).max(), 1) / 2**halvings, floor)
+            tried_loss, tried_slope = objective(tried)
+            if tried_loss < loss + 1e-4 * min(slope @ (tried - point), 0):
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+            continue
+        history.append((tried - point, tried_slope - slope))
+        point, loss, slope = tried, tried_loss, tried_slope
+    return point, False
+
+
+def _newton_step(slope: np.ndarray, history: list[tuple], curvature: np.ndarray) -> np.ndarray:
+    """The slope divided by the curvature that the last steps have shown, by the two-loop recursion."""
+    history, shares = [(moved, bent) for moved, bent in history if moved @ bent > 1e-12], []
+    for moved, bent in reversed(history):
+        shares.append(moved @ slope / (moved @ bent))
+        slope = slope - shares[-1] * bent
+    step = slope / curvature
+    if history:
+        moved, bent = history[-1]
+        step *= moved @ bent / (bent @ (bent / curvature))
+    for (moved, bent), share in zip(history, reversed(shares)):
+        step += (share - bent @ step / (moved @ bent)) * moved
+    return step
+
+
+def _likelihood(margins: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed negative log likelihood, and its slopes along each margin and each threshold."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     lower, upper = edges[ranks], edges[ranks + 1]
     too_low, too_high = _sigmoid(lower - margins), _sigmoid(margins - upper)
     squeeze = 1 / np.expm1(np.minimum(upper - lower, 700))
+    loss = (np.logaddexp(0, lower - margins) + np.logaddexp(0, margins - upper) + np.log1p(squeeze)).sum()
     by_edge = np.bincount(ranks, too_low + squeeze, len(edges)) - np.bincount(ranks + 1, too_high + squeeze, len(edges))
-    return too_high - too_low, by_edge[1:-1]
+    return loss, too_high - too_low, by_edge[1:-1]
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:

@@ -1,14 +1,15 @@
-"""Toxicity as an expected severity grade, by ordinal regression on the terms of the whole text.
+"""Toxicity as an expected severity grade, by ordinal regression on the terms of a text.
 
 A text's terms are its words and their first few bytes, which lets inflected forms share a weight. A feature is a
-term's count over the root of the text's length, with a hundred words added to that. So a stray word does not condemn
-a long text, and a long quotation does not drown a short insult. Only terms that are clearly more common in toxic
-texts get a weight, and no weight is negative, so polite words cannot cancel insults.
+term's count over the root of the text's length, with a hundred words added to that. A long text is judged both as a
+whole and by the worst of all its passages, whichever is worse, so clean pages do not drown an insult. Only terms that
+are clearly more common in toxic texts get a weight, and no weight is negative, so polite words cannot cancel insults.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.llm.batches import balanced_slices, by_bytes, lists, plain_text
+from voxelmill.llm.batches import balanced_slices, bounds_of, by_bytes, lists, plain_text
 from voxelmill.llm.ordinal import SparseRows, fit_ordinal
 from voxelmill.llm.words import Words
 from voxelmill.sinks.store import materialise
@@ -25,6 +26,7 @@ _STEM_BYTES = (5, 7)
 _TERM_BITS = 48
 _FILTER_BITS = 20
 _ADDED_WORDS = 100
+_PASSAGE_WORDS = 200
 _BATCH_BYTES = 1 << 20
 
 # The likelihood-ratio statistic that a term unrelated to the labels passes with a chance of 1 in 1,000.
@@ -33,14 +35,41 @@ _MIN_EVIDENCE = 10.83
 _MIN_LIFT = 4
 
 
+class _Hits(NamedTuple):
+    """Where known terms occur, in order: the text, the word within it, and the term's place among the known ones."""
+
+    rows: np.ndarray
+    words: np.ndarray
+    columns: np.ndarray
+    n_words: np.ndarray
+
+    def features(self, weights: np.ndarray) -> SparseRows:
+        """The features of each text's heaviest passage if that outweighs the whole text, and else those of the text."""
+        places = bounds_of(self.n_words + _PASSAGE_WORDS)[self.rows] + self.words
+        starts, ends = np.searchsorted(places, places), np.searchsorted(places, places + _PASSAGE_WORDS)
+        running = np.append(0, np.cumsum(weights[self.columns]))
+        passages = running[ends] - running[starts]
+        heaviest = np.lexsort((-passages, self.rows))[np.searchsorted(self.rows, self.rows)]
+
+        whole = SparseRows(self.rows, self.columns, _length_scale(self.n_words[self.rows]))
+        narrowed = passages[heaviest] * _length_scale(_PASSAGE_WORDS) > whole.times(weights, 0)[self.rows]
+        kept = ~narrowed | ((starts >= starts[heaviest]) & (starts < ends[heaviest]))
+        values = np.where(narrowed, _length_scale(_PASSAGE_WORDS), whole.values)
+        return SparseRows(self.rows[kept], self.columns[kept], values[kept])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes with their weights, the rising ``grades``, and one threshold between every two of them."""
+    """Sorted term hashes with their weights, the rising ``grades``, and one threshold between every two of them.
+
+    ``converged`` tells whether the fit reached its optimum.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
+    converged: bool = True
 
     def margin(self, text: Column) -> Column:
         """The weighted sum of a text's features."""
@@ -49,7 +78,8 @@ class ToxicityModel:
         def toxicity_margin(texts: pa.Array) -> pa.Array:
             margins = np.zeros(len(texts))
             for rows in balanced_slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-                margins[rows] = _features(texts[rows], self.terms).times(self.weights, len(texts[rows]))
+                features = _find_terms(texts[rows], self.terms).features(self.weights)
+                margins[rows] = features.times(self.weights, len(texts[rows]))
             return pa.array(margins)
 
         return toxicity_margin(plain_text(text))
@@ -74,7 +104,6 @@ def train_toxicity(
     *,
     split_top_grade: bool = False,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
     l1: float = 0.02,
     l2: float = 0.02,
     id_col: str = "doc_id",
@@ -82,12 +111,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` that give documents a whole-numbered grade, 0 for clean and more for worse.
 
-    The fit uses at most ``max_examples`` labels, chosen by a hash of the id, and the ``max_terms`` terms with the most
-    evidence. Where labels only say yes or no, ``split_top_grade`` adds a grade for the half of the worst texts in which
-    such terms weigh most.
+    The fit uses at most ``max_examples`` labels, chosen by a hash of the id, and every term that is telling in them.
+    A first fit on whole texts shows which passages matter, and a second learns from these. Where labels only say yes
+    or no, ``split_top_grade`` adds a grade for the half of the worst texts in which such terms weigh most.
 
-    Null grades and labels without a document are ignored. Equal texts count once, with their highest grade. If fewer
-    than two grades remain, the model gives that grade to everything, or 0 if none does.
+    Null grades and labels without a document are ignored. Equal texts count once, with their highest grade. A null
+    text is empty, and long ones count in full. If fewer than two grades remain, as with empty tables, the model gives
+    that grade to everything, or 0 if none does. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), plain_text(F.col(text_col)).alias("text"))
     graded = labels.select(F.col(id_col).cast("long").alias("id"), F.col(grade_col).cast("int").alias("grade")).dropna()
@@ -100,15 +130,16 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), tuple(per_grade) or (0,), ())
 
     examples = texts.join(F.broadcast(chosen), "id")
-    terms = _telling_terms(examples, per_grade, max_terms)
-    features, grades = _collect_features(examples, terms)
-    weights, thresholds = fit_ordinal(features, len(terms), grades, l1, l2)
+    terms = _telling_terms(examples, per_grade)
+    hits, grades = _collect_hits(examples, terms)
+    first = fit_ordinal(hits.features(np.zeros(len(terms))), len(terms), grades, l1, l2)
+    features = hits.features(first.weights)
     if split_top_grade:
-        margins, worst = features.times(weights, len(grades)), grades == grades.max()
+        margins, worst = features.times(first.weights, len(grades)), grades == grades.max()
         grades = grades + (worst & (margins > np.median(margins[worst])))
-        weights, thresholds = fit_ordinal(features, len(terms), grades, l1, l2)
-    used = weights > 0
-    return ToxicityModel(terms[used], weights[used], tuple(np.unique(grades).tolist()), tuple(thresholds.tolist()))
+    weights, thresholds, converged = fit_ordinal(features, len(terms), grades, l1, l2)
+    used, levels = weights > 0, tuple(np.unique(grades).tolist())
+    return ToxicityModel(terms[used], weights[used], levels, tuple(thresholds.tolist()), converged)
 
 
 def score_toxicity(
@@ -131,42 +162,46 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_c
     return docs.where(model.severity(model.margin(F.col(text_col))) < limit)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and hash of every term as it occurs, and each text's number of words."""
-    words = Words.of_letters(texts)
-    owners, hashes = [words.owners()], [words.hashes()]
+def _length_scale(n_words: np.ndarray | int) -> np.ndarray:
+    return 1 / np.sqrt(1 + n_words / _ADDED_WORDS)
+
+
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word and the hash of every term as it occurs."""
+    numbers, hashes = [np.arange(len(words.starts))], [words.hashes()]
     for length in _STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= length)
-        owners.append(owners[0][long_enough])
-        hashes.append(~words.stems(long_enough, length).hashes())
-    return np.concatenate(owners), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64), words.per_text
+        numbers.append(np.flatnonzero(words.lengths >= length))
+        hashes.append(~words.stems(numbers[-1], length).hashes())
+    return np.concatenate(numbers), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def _features(texts: pa.Array, known: np.ndarray) -> SparseRows:
-    """The features of each text, in the order of the texts; columns are places in the sorted ``known`` terms."""
-    owners, terms, n_words = _terms(texts)
+def _find_terms(texts: pa.Array, known: np.ndarray) -> _Hits:
+    """Where the sorted ``known`` terms occur."""
+    words = Words.of_letters(texts)
+    numbers, terms = _terms(words)
     # Nearly all terms are unknown, and a look at their leading bits is much cheaper than a search.
     may_be_known = np.zeros(1 << _FILTER_BITS, bool)
     may_be_known[known >> (_TERM_BITS - _FILTER_BITS)] = True
     likely = np.flatnonzero(may_be_known[terms >> (_TERM_BITS - _FILTER_BITS)])
+    likely = likely[np.argsort(numbers[likely], kind="stable")]
     places = np.minimum(np.searchsorted(known, terms[likely]), len(known) - 1)
-    hit = known[places] == terms[likely]
-    cells, counts = np.unique(owners[likely[hit]] * len(known) + places[hit], return_counts=True)
-    rows, columns = np.divmod(cells, max(len(known), 1))
-    return SparseRows(rows, columns, counts / np.sqrt(1 + n_words[rows] / _ADDED_WORDS))
+    hit, bounds = known[places] == terms[likely], bounds_of(words.per_text)
+    rows = np.searchsorted(bounds, numbers[likely[hit]], "right") - 1
+    return _Hits(rows, numbers[likely[hit]] - bounds[rows], places[hit], words.per_text)
 
 
 def _count_texts_per_term(batches: Iterator[pa.RecordBatch], clean_grade: int) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        owners, terms, _ = _terms(batch["text"])
-        pairs = np.unique_counts(owners << _TERM_BITS | terms).values
+        words = Words.of_letters(batch["text"])
+        numbers, terms = _terms(words)
+        pairs = np.unique_counts(words.owners()[numbers] << _TERM_BITS | terms).values
         distinct, term = np.unique(pairs & (2**_TERM_BITS - 1), return_inverse=True)
         is_toxic = (batch["grade"].to_numpy() > clean_grade)[pairs >> _TERM_BITS]
         toxic, clean = (np.bincount(term[chosen], minlength=len(distinct)) for chosen in (is_toxic, ~is_toxic))
         yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": clean})
 
 
-def _telling_terms(examples: DataFrame, per_grade: dict[int, int], max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, per_grade: dict[int, int]) -> np.ndarray:
     """The terms that stand in toxic texts far more often than chance explains, sorted."""
     clean_grade = min(per_grade)
     clean_share = per_grade[clean_grade] / sum(per_grade.values())
@@ -180,21 +215,21 @@ def _telling_terms(examples: DataFrame, per_grade: dict[int, int], max_terms: in
     evidence = surprise(toxic, 1 - clean_share) + surprise(clean, clean_share)
     lifted = toxic / (1 - clean_share) >= _MIN_LIFT * clean / clean_share
     telling = counts.where(lifted & (evidence >= _MIN_EVIDENCE))
-    return np.sort(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
-def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The features and grades of the bounded sample, in the order of its ids."""
+def _collect_hits(examples: DataFrame, terms: np.ndarray) -> tuple[_Hits, np.ndarray]:
+    """The hits and grades of the bounded sample, in the order of its ids."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
-            found = _features(batch["text"], terms)
+            found = _find_terms(batch["text"], terms)
             bounds = np.searchsorted(found.rows, np.arange(len(batch) + 1))
-            cells = {"columns": lists(found.columns.astype(np.int32), bounds), "values": lists(found.values, bounds)}
-            yield pa.record_batch({"id": batch["id"], "grade": batch["grade"]} | cells)
+            cells = {name: lists(getattr(found, name).astype(np.int32), bounds) for name in ("words", "columns")}
+            yield pa.record_batch({"id": batch["id"], "grade": batch["grade"], "n_words": found.n_words} | cells)
 
-    described = examples.mapInArrow(describe, "id long, grade int, columns array<int>, values array<double>")
+    described = examples.mapInArrow(describe, "id long, grade int, n_words long, words array<int>, columns array<int>")
     table = described.dropDuplicates(["id", "grade"]).toArrow().sort_by("id")
     rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(rows, columns, values), table["grade"].to_numpy()
+    words, columns = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "columns"))
+    return _Hits(rows, words, columns, table["n_words"].to_numpy()), table["grade"].to_numpy()
