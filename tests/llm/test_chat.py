@@ -2,12 +2,13 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import table, tuples
 from voxelmill.llm.chat import format_chats, locate_turns
-from voxelmill.llm.chat_templates import escape, parse_instructions, render_instructions
+from voxelmill.llm.chat_templates import escape, looks_back, parse_instructions, render_instructions
 from voxelmill.llm.jobs import chat_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -25,6 +26,15 @@ def contents(part) -> list[str]:
     return [part["text"][span["content_start"] : span["content_end"]] for span in part["spans"]]
 
 
+def numbered(said):
+    return "".join(f"{number} {turn['role']}: {turn['content'].strip()}a\n" for number, turn in enumerate(said))
+
+
+def forgetful(said):
+    texts = [turn["content"].split("</think>")[-1] for turn in said[:-1]] + [said[-1]["content"]]
+    return "".join(f"[{text}]" for text in texts)
+
+
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | HOSTILE, HOSTILE), min_size=1, max_size=5))
 def test_any_conversation_is_located_and_read_back_exactly(turns):
     (part,) = locate_turns(render_instructions, [], messages(*turns), {"assistant"})
@@ -35,9 +45,6 @@ def test_any_conversation_is_located_and_read_back_exactly(turns):
 
 
 def test_the_spans_of_an_unknown_template_are_found():
-    def numbered(said):
-        return "".join(f"{number} {turn['role']}: {turn['content'].strip()}a\n" for number, turn in enumerate(said))
-
     (part,) = locate_turns(numbered, [], messages(("user", "  a  "), ("assistant", "user: aa"), ("user", "")), {"user"})
     assert contents(part) == ["a", "user: aa", ""]
     assert [(span["start"], span["end"], span["in_loss"]) for span in part["spans"]] == [
@@ -48,10 +55,6 @@ def test_the_spans_of_an_unknown_template_are_found():
 
 
 def test_a_template_that_drops_earlier_reasoning_is_detected_and_every_answer_is_learned_once():
-    def forgetful(said):
-        texts = [turn["content"].split("</think>")[-1] for turn in said[:-1]] + [said[-1]["content"]]
-        return "".join(f"[{text}]" for text in texts)
-
     turns = messages(("user", "q1"), ("assistant", "hm</think>a1"), ("user", "q2"), ("assistant", "so</think>a2"))
     first, second = locate_turns(forgetful, [], turns, {"assistant"})
     assert (first["text"], first["rewrites_history"]) == ("[q1][hm</think>a1]", False)
@@ -71,6 +74,24 @@ def test_a_long_conversation_is_cut_into_parts_that_join_up_to_the_whole(spark):
     assert max(len(part.spans) for part in parts) == 4
 
 
+def test_long_and_sparsely_numbered_conversations_are_rendered_as_a_whole_by_any_template(spark):
+    said = [("system", "rules"), *((("assistant", f"hm</think>a{no}"), ("user", f"q{no}"))[no % 2] for no in range(99))]
+    turns = table(spark, [(step, no * step, *turn) for step in (1, 100) for no, turn in enumerate(said)], TURNS)
+
+    def texts(template):
+        return [part.text for part in format_chats(turns, template).orderBy("conv_id", "segment", "part").collect()]
+
+    @looks_back(3)
+    def quoting(turns):
+        return "".join(f"{turn['content']} (see {turns[max(no - 3, 0)]['content']})" for no, turn in enumerate(turns))
+
+    assert texts(numbered) == 2 * [numbered(messages(*said))]
+    assert texts(forgetful) == 2 * [forgetful(messages(*said[:end])) for end in range(2, 101, 2)]
+    assert len(quoted := texts(quoting)) == 8 and "".join(quoted) == 2 * quoting(messages(*said))
+    with pytest.raises(Exception, match="looks back further"):
+        texts(looks_back(2)(quoting))
+
+
 def test_digests_of_odd_conversations(spark):
     long_text = "é<" * 200_000
     rows = [

@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 from voxelmill.functions.shuffles import across_cores
 from voxelmill.llm.batches import by_bytes, plain_text
 from voxelmill.llm.chat_templates import Message, Template, render_instructions
+from voxelmill.llm.ranking import with_total_before
 from voxelmill.sinks.store import materialise
 
 _SPAN = "role: string, start: long, end: long, content_start: long, content_end: long, in_loss: boolean"
 _PARTS = f"conv_id long, segment long, part long, text string, spans array<struct<{_SPAN}>>, rewrites_history boolean"
-_UNNUMBERED_SEGMENT = 2**63 - 1
-_SEGMENTS_PER_RANGE = 65_536
+_LAST = 2**63 - 1
+_NUMBERS_PER_CELL = 1024
 _BATCH_BYTES = 4 << 20
 _SPAN_BYTES = 256
 
@@ -42,11 +43,14 @@ def format_chats(
     The result has ``conv_id``, ``segment``, ``part``, ``text``, ``spans`` and ``rewrites_history``. ``spans`` gives, in
     code points of that row's text, where each turn and its content start and end, and whether the loss covers it.
 
-    Most conversations give one row. A long one is cut into segments of ``window`` turn numbers, which different tasks
-    render, each behind the segment before it. In the order of ``segment`` and ``part``, its texts join up to the
-    whole, provided that the template looks back no further than that. Where the template rewrites history, a new part
-    begins: it has ``rewrites_history`` set and repeats the history as rewritten, with spans for its new turns only.
-    Each turn is thus trained on once, in the context in which a model would have produced it.
+    Every turn is rendered behind all turns before it, so a conversation is one task's work and usually one row. Where
+    the template rewrites history, a new part begins: it has ``rewrites_history`` set and repeats the history as
+    rewritten, with spans for its new turns only. Each turn is thus trained on once, in the context in which a model
+    would have produced it.
+
+    If the template declares that it ``looks_back`` only so far, as the default one does, a long conversation is cut
+    into segments of ``window`` turns, which different tasks render. In the order of ``segment`` and ``part``, their
+    texts join up to the whole. A template that is seen to break its promise raises a ``ValueError``.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are all kept. Rows without ``conv_id`` form one conversation. Long texts are kept whole. An empty
@@ -57,13 +61,18 @@ def format_chats(
         F.col("turn").cast("long").alias("turn"),
         plain_text(F.col("role")).alias("role"),
         plain_text(F.col("text")).alias("content"),
-    ).withColumn("segment", F.expr(f"coalesce(turn div {window}, {_UNNUMBERED_SEGMENT})"))
-    both = rows.withColumn("is_history", F.lit(False)).unionByName(_as_history_of_next_segment(rows))
+    )
+    look_back = getattr(template, "look_back", None)
+    if look_back is None:
+        window, both = None, rows.selectExpr("*", "0L AS segment", "false AS is_history")
+    else:
+        window = max(window, look_back)
+        both = _in_segments(rows, window, look_back)
     in_order = across_cores(both, "conv_id", "segment").sortWithinPartitions(
         "conv_id", "segment", F.asc_nulls_last("turn"), "role", "content"
     )
     schema = StructType.fromDDL(_PARTS)
-    render = partial(_render_segment, template=template, loss_roles=frozenset(loss_roles), window=window)
+    render = partial(_render_segment, template, frozenset(loss_roles), window, look_back)
     return in_order.mapInArrow(partial(_render_batches, render=render, schema=to_arrow_schema(schema)), schema)
 
 
@@ -106,31 +115,44 @@ def _shared_length(one: str, other: str) -> int:
     return low
 
 
-def _as_history_of_next_segment(rows: DataFrame) -> DataFrame:
-    """Segments meet their successors range by range; only the ends of the ranges meet in the conversation's task."""
-    in_range = f"OVER (PARTITION BY conv_id, segment div {_SEGMENTS_PER_RANGE} ORDER BY segment)"
-    segments = rows.select("conv_id", "segment").distinct()
-    near = segments.selectExpr("*", f"lead(segment) {in_range} AS next", f"lag(segment) {in_range} AS previous")
-    far = near.where("next IS NULL OR previous IS NULL").withColumn(
-        "next", F.expr("if(next IS NULL, lead(segment) OVER (PARTITION BY conv_id ORDER BY segment), NULL)")
-    )
-    # Few segments have a successor. Written down, their size is known, and the texts need not move for the join.
-    followed = near.union(far).where("next IS NOT NULL")
-    successors = materialise(followed.selectExpr("struct(conv_id, segment) AS after", "next"))
-    history = rows.join(successors, F.struct("conv_id", "segment") == F.col("after"))
-    return history.selectExpr("conv_id", "turn", "role", "content", "next AS segment", "true AS is_history")
+def _in_segments(rows: DataFrame, window: int, look_back: int) -> DataFrame:
+    """Cut by the position of a turn's number among the conversation's. A segment's last turns also go to the next."""
+    key = F.expr(f"struct(struct(conv_id) AS conversation, coalesce(turn, {_LAST}) AS number)")
+    numbers, cell = rows.select(key.alias("key")).select("key.*").distinct(), F.expr(f"number div {_NUMBERS_PER_CELL}")
+    ranked = with_total_before(numbers, "position", F.lit(1), "conversation", "number", cell=cell)
+    # Few turns come this late. Written down, their number is known, and the texts need not move for the join.
+    late = ranked.where(f"position >= {window - look_back}")
+    late = materialise(late.selectExpr("struct(conversation, number) AS key", "position"))
+    own, onward = (f"coalesce((position + {ahead}) div {window}, 0)" for ahead in (0, look_back))
+    placed = rows.join(late, key == F.col("key"), "left")
+    segments = placed.selectExpr("*", f"explode(sequence({own}, {onward})) AS segment")
+    return segments.selectExpr(*rows.columns, "segment", f"segment > {own} AS is_history")
 
 
-def _render_segment(rows: Iterator[dict], template: Template, loss_roles: frozenset, window: int) -> Iterator[dict]:
-    history: deque[Message] = deque(maxlen=window)
+def _render_segment(
+    template: Template, loss_roles: frozenset, window: int | None, look_back: int | None, rows: Iterator[dict]
+) -> Iterator[dict]:
+    history: deque[Message] = deque(maxlen=look_back)
     for is_history, stretch in groupby(rows, itemgetter("is_history")):
         messages = ({"role": row["role"], "content": row["content"]} for row in stretch)
         while taken := list(islice(messages, window)):
             if not is_history:
+                if look_back and (history or len(taken) == window):
+                    _check_promise(template, [*history, *taken], look_back)
                 yield from locate_turns(template, history, taken, loss_roles)
             history.extend(taken)
 
 
+def _check_promise(template: Template, said: list[Message], look_back: int) -> None:
+    """The text of these turns must be what each adds behind its ``look_back`` turns alone."""
+    pieces = [template(said[:look_back])]
+    for start in range(len(said) - look_back):
+        before = said[start : start + look_back]
+        pieces.append(template([*before, said[start + look_back]]).removeprefix(template(before)))
+    if "".join(pieces) != template(said):
+        raise ValueError(f"the template rewrites history or looks back further than its declared {look_back} turns")
+
+
 def _render_batches(batches: Iterator[pa.RecordBatch], render: Callable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in by_bytes(batches, "content", _BATCH_BYTES))
     pending, size = [], 0

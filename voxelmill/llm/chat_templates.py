@@ -14,6 +14,21 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;", "|": "&#124;"}
 _TURN = re.compile(r"\[INST\] (?P<asked>[^\[]*) \[/INST\]|<\|(?P<role>[^|]*)\|>(?P<said>[^<]*)</s>")
 
 
+def looks_back(n_turns: int) -> Callable[[Template], Template]:
+    """Promise that a template never rewrites history, and adds a turn by it and the ``n_turns`` before it alone.
+
+    Long conversations can then be rendered in segments. It takes one turn to tell that a conversation has begun.
+    """
+    if n_turns < 1:
+        raise ValueError("a template looks back at least one turn")
+
+    def declare(template: Template) -> Template:
+        template.look_back = n_turns
+        return template
+
+    return declare
+
+
 def escape(text: str) -> str:
     """Write the characters of control strings as entities."""
     for character, entity in _ENTITIES.items():
@@ -28,6 +43,7 @@ def unescape(text: str) -> str:
     return text
 
 
+@looks_back(1)
 def render_instructions(messages: Sequence[Message]) -> str:
     """``<s>``, then ``[INST] text [/INST]`` for each turn of the user and ``<|role|>text</s>`` for any other."""
     turns = ((escape(message["role"]), escape(message["content"])) for message in messages)
