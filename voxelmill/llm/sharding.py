@@ -2,12 +2,14 @@
 
 Groups go, largest first, to the shard that holds least so far. Groups of equal size are interchangeable, so the heap
 only needs to see how many groups there are of each size, and it answers with a quota per size and shard. Spark ranks
-the groups of each size and fills the quotas.
+the groups of each size and fills the quotas. Sizes are exact: there are fewer different ones than the square root of
+twice their total, which is 15 million for 100 TB.
 """
 
 import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -17,10 +19,9 @@ from pyspark.sql import functions as F
 from voxelmill.llm.ranking import with_total_before
 from voxelmill.sinks.store import materialise
 
-# Sizes are scheduled to this many leading bits, so there are at most 32,768 of them per doubling of the size.
-SIZE_BITS = 16
-
-_QUOTAS = pa.schema({"rounded": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())})
+_QUOTAS = pa.schema({"total": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())})
+# The driver writes the quotas out whenever it holds this many.
+_QUOTAS_PER_WRITE = 500_000
 
 
 def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column, keep: Iterable[str]) -> DataFrame:
@@ -28,9 +29,9 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column, k
 
     Rows with an equal ``group``, null being one, share a shard. Slots count from 0 without gaps, in an order that is
     pseudo-random and the same in every run. The loads of two shards differ by at most the size of the smallest group in
-    the fuller one, and by the rounding of groups over 65,535. A null or negative size is 0. Repeated rows each get a
-    slot. Groups of equal size go in the order of their hash, and of equally loaded shards the first is taken. An empty
-    table gives no rows; ``keep`` columns named like the new ones are replaced.
+    the fuller one. A null or negative size is 0. Repeated rows each get a slot. Groups of equal size go in the order of
+    their hash, and of equally loaded shards the first is taken. An empty table gives no rows; ``keep`` columns named
+    like the new ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -38,11 +39,11 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column, k
     # Two groups with the same hash would merely share a shard.
     identity = F.xxhash64(group, group.isNull()).alias("group")
     own_size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    items = materialise(rows.select(identity, own_size, F.struct(*keep).alias("kept")))
+    items = materialise(rows.select(identity, F.struct(*keep, own_size).alias("kept")))
     placed = items.join(materialise(_place_groups(items, n_shards)), "group")
     shuffled = materialise(placed.withColumn("order", F.xxhash64("kept", "group")))
-    slotted = with_total_before(shuffled, "slot", F.lit(1), "shard", "order", ["size", "kept"])
-    return slotted.select("kept.*", "size", "shard", "slot")
+    slotted = with_total_before(shuffled, "slot", F.lit(1), "shard", "order", ["kept"])
+    return slotted.select("kept.*", "shard", "slot")
 
 
 def write_shards(
@@ -77,15 +78,22 @@ def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Co
 
 def _place_groups(items: DataFrame, n_shards: int) -> DataFrame:
     """The ``shard`` of every ``group``."""
-    unit = f"shiftleft(1L, greatest(length(bin(total)) - {SIZE_BITS}, 0))"
-    totals = items.groupBy("group").agg(F.greatest(F.sum("size"), F.lit(1)).alias("total"))
-    groups = materialise(totals.selectExpr("group", f"(total + {unit} div 2) div {unit} * {unit} AS rounded"))
-    counted = groups.groupBy("rounded").count().toArrow().sort_by([("rounded", "descending")])
-    histogram = zip(counted["rounded"].to_pylist(), counted["count"].to_pylist())
-    quotas = {"rounded": counted["rounded"], "shards": [], "ends": []}
-    for quota in schedule(histogram, n_shards):
-        quotas["shards"].append(list(quota))
-        quotas["ends"].append(list(accumulate(quota.values())))
-    ranked = with_total_before(groups, "rank", F.lit(1), "rounded", "group")
-    with_quotas = ranked.join(items.sparkSession.createDataFrame(pa.table(quotas, schema=_QUOTAS)), "rounded")
-    return with_quotas.selectExpr("group", "shards[size(filter(ends, filled -> filled <= rank))] AS shard")
+    groups = materialise(items.groupBy("group").agg(F.greatest(F.sum("kept.size"), F.lit(1)).alias("total")))
+    counted = groups.groupBy("total").count().toArrow().sort_by([("total", "descending")])
+    portions = (materialise(items.sparkSession.createDataFrame(table)) for table in _quota_tables(counted, n_shards))
+    quotas = reduce(lambda one, other: one.union(other), portions)
+    ranked = with_total_before(groups, "rank", F.lit(1), "total", "group").join(quotas, "total")
+    return ranked.selectExpr("group", "shards[size(filter(ends, filled -> filled <= rank))] AS shard")
+
+
+def _quota_tables(counted: pa.Table, n_shards: int) -> Iterator[pa.Table]:
+    """For each ``total``: the ``shards`` that get such groups, and the ranks at which their quotas end."""
+    totals, counts = (counted[name].to_numpy() for name in ("total", "count"))
+    rows, held = [], 0
+    for total, quota in zip(totals, schedule(zip(map(int, totals), map(int, counts)), n_shards)):
+        if held >= _QUOTAS_PER_WRITE:
+            yield pa.Table.from_pylist(rows, _QUOTAS)
+            rows, held = [], 0
+        rows.append({"total": total, "shards": list(quota), "ends": list(accumulate(quota.values()))})
+        held += len(quota)
+    yield pa.Table.from_pylist(rows, _QUOTAS)
