@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ class Forest:
     roots: tuple[int, ...]
     depth: int
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> "Forest":
+        """The trees of a Spark ML model with continuous features and two classes."""
+        nodes: list[Node] = []
+        roots = [_read_branch(_NODE.finditer(tree.toDebugString), nodes) for tree in model.trees]
+        return cls(tuple(nodes), tuple(roots), model.getMaxDepth())
+
     def vote(self, features: str) -> str:
         """SQL for the share of the trees that say yes to the array ``features``, which is evaluated once.
 
@@ -56,9 +63,7 @@ def train_forest(examples: DataFrame, n_trees: int, depth: int, max_examples: in
         raise ValueError("a forest needs examples of both answers")
     rows = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    nodes: list[Node] = []
-    roots = [_read_branch(_NODE.finditer(tree.toDebugString), nodes) for tree in learner.fit(rows).trees]
-    return Forest(tuple(nodes), tuple(roots), depth)
+    return Forest.of(learner.fit(rows))
 
 
 def _read_branch(lines: Iterator[re.Match], nodes: list[Node]) -> int:

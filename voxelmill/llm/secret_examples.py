@@ -45,7 +45,7 @@ class _FindingMaker(random.Random):
                 (self.issued_key, self.choice([SECRET_WORDS, IDENTIFIER_WORDS, None]), True),
                 (self.choice([self.hex_string, self.random_key]), IDENTIFIER_WORDS, False),
                 (self.choice([self.hex_string, self.random_key, self.password]), None, False),
-                (self.choice([self.placeholder, self.program_name]), SECRET_WORDS, False),
+                (self.choice([self.placeholder, self.program_name, self.plain_words]), SECRET_WORDS, False),
                 (self.choice([self.program_name, self.number, self.long_word]), None, False),
             ]
         )
@@ -53,6 +53,8 @@ class _FindingMaker(random.Random):
         folders = [*SETTINGS_PATH_WORDS, *_PLAIN_FOLDERS, self.choice(HARMLESS_PATH_WORDS)]
         if not is_secret:
             folders += HARMLESS_PATH_WORDS
+            if self.random() < 0.05:
+                before, after = f"{self.prose()} mailto:", f"@{self.word()} {self.prose()}"
         elif make_value == self.password and self.random() < 0.25:
             before, after = f"{self.prose()} {self.word()}://{self.word()}:", f"@{self.word()}/{self.prose()}"
         elif make_value != self.issued_key and self.random() < 0.15:
@@ -90,13 +92,15 @@ class _FindingMaker(random.Random):
 
     def password(self) -> str:
         remembered = self.word().capitalize() + self.word() + self.letters(string.digits, 2, 4) + self.choice("!#%*")
-        return self.choice([remembered, self.letters(_LETTERS_AND_DIGITS + "!#$%*", 8, 24)])
+        generated = self.letters(_LETTERS_AND_DIGITS + "!#$%*&", 6, self.choice([10, 24, 24, 400]))
+        return self.choice([remembered, generated, generated, self.letters(string.ascii_lowercase, 12, 32)])
 
     def issued_key(self) -> str:
         prefix, kind = self.choice(ISSUER_PREFIXES), self.random()
         if kind < 0.1:
             lines = "\n".join(self.letters(_LETTERS_AND_DIGITS + "+/", 64, 64) for _ in range(self.randint(1, 12)))
-            return f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----"
+            mark = self.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+            return f"-----BEGIN {mark}-----\n{lines}\n-----END {mark}-----".replace("\n", self.choice(["\n", "\\n"]))
         if kind < 0.2:
             return "eyJ" + ".".join(self.letters(_LETTERS_AND_DIGITS + "-_", 20, 90) for _ in range(3))
         if prefix.isupper():
@@ -113,6 +117,10 @@ class _FindingMaker(random.Random):
         styles = ["".join(map(str.capitalize, words)), "_".join(words).upper(), self.choice("_./-").join(words)]
         return self.choice(styles) + self.letters(string.digits, 0, 2)
 
+    def plain_words(self) -> str:
+        plain = self.choice([self.word(), self.prose(), self.choice(DICTIONARY), self.letters(string.digits, 1, 4)])
+        return self.choice([plain, plain, plain.capitalize(), f"{plain}."])
+
     def number(self) -> str:
         return self.letters(string.digits + self.choice(["", "", "-", "."]), 8, 24)
 

@@ -30,25 +30,44 @@ _COMMON_WORDS = """
 """.split()
 DICTIONARY = SECRET_WORDS + IDENTIFIER_WORDS + EXAMPLE_WORDS + _COMMON_WORDS
 
+_KEY_MARK = r"[A-Z0-9 ]*?PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_MARK}"
+    # all that lies before its end mark or, if it was cut off, all that looks like its headers and its body
+    rf"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_MARK}"
+    r"|(?:[A-Z][a-zA-Z]*+(?:-[a-zA-Z]++)?: [^\r\n\\]*+|[A-Za-z0-9+/=]++|\s++|\\++[nr])*+)"
+)
+
 _KEY_LETTER = r"[\w+/-]"
-_VALUE_LETTER = r"""[^\s"',;&]"""
-_SHAPES = (
-    # a private key block
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+_VALUE_LETTER = r"""(?:(?!-----BEGIN )[^\s"',;&])"""
+# A sign that can separate values belongs to this one, unless it stands at the end or before the next name.
+_VALUE = rf"""{_VALUE_LETTER}(?:{_VALUE_LETTER}|[,;&](?![\s"']|\z|[\w.-]++=))*+"""
+_NAMED = rf"""(?i:{"|".join(SECRET_WORDS)})["']? ?[=:] ?"""
+_SHAPES_OF_ANY_LENGTH = (
+    # the password in a URL
+    r"(?<=:)[^\s:/@]++(?=@)",
+    # whatever is assigned to a secret word, in quotes or bare
+    rf'(?<=")(?<={_NAMED}")(?:(?!-----BEGIN )[^"\r\n])++(?=")',
+    rf"(?<=')(?<={_NAMED}')(?:(?!-----BEGIN )[^'\r\n])++(?=')",
+    rf"(?<={_NAMED})(?![\w.+-]++://){_VALUE}",
+)
+_LONG_SHAPES = (
     # a JSON web token
     r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
-    # the password in a URL
-    r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s:/@]{6,256}+(?=@)",
     # a quoted value
     r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
     # a bare value with a digit or a capital inside
-    rf"(?<=[=:] |=)(?![\w.+-]{{1,20}}://)(?={_VALUE_LETTER}{{1,64}}[0-9A-Z]){_VALUE_LETTER}{{8,}}+",
+    rf"""(?<=[=:] |=)(?![\w.+-]++://)(?={_VALUE_LETTER}{{8}})(?=.[^\s"',;&=0-9A-Z]*+[0-9A-Z]){_VALUE}""",
     # a long run of key letters with a digit or a capital inside
-    rf"(?={_KEY_LETTER}{{16}})(?={_KEY_LETTER}{{1,64}}[0-9A-Z]){_KEY_LETTER}++={{0,2}}",
+    rf"(?={_KEY_LETTER}{{16}})(?=.[a-z_+/-]*+[0-9A-Z])(?:(?!-----BEGIN ){_KEY_LETTER})++={{0,2}}",
 )
 
-# A candidate starts a word. Every repetition is possessive or bounded, so a scan takes linear time.
-CANDIDATE = rf"(?<!{_KEY_LETTER})(?=\S{{8}})(?:{'|'.join(_SHAPES)})"
+# Apart from a private key, a candidate starts a word. No repetition goes back over the text, and none looks past the
+# next place where a candidate could start, so a scan takes linear time without any limit on lengths.
+CANDIDATE = (
+    rf"{_KEY_BLOCK}|(?<!{_KEY_LETTER})"
+    rf"""(?:(?<=[=:] ?["']?)(?:{"|".join(_SHAPES_OF_ANY_LENGTH)})|(?=\S{{8}})(?:{"|".join(_LONG_SHAPES)}))"""
+)
 
 CONTEXT_CHARS = 60
 
@@ -69,9 +88,10 @@ def features(value: str, before: str, after: str, path: str) -> str:
     unknown = f"regexp_replace({value}, {literal('(?i)' + '|'.join(longest_first))}, '')"
     columns = [
         f"length({value})",
-        # transitions: changes between small letters, capitals, digits and signs, and characters that repeat
+        # transitions: changes between small letters, capitals, digits and signs, repeats, and runs of consonants
         share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^a-zA-Z0-9](?=[a-zA-Z0-9])"),
         share(r"(.)(?=\1)"),
+        share("(?i)[b-df-hj-np-tv-xz](?=[b-df-hj-np-tv-xz]{2})"),
         share("[0-9]"),
         share("[A-Z]"),
         share("[^a-zA-Z0-9]"),
@@ -87,7 +107,7 @@ def features(value: str, before: str, after: str, path: str) -> str:
         among_last(4, EXAMPLE_WORDS),
         matches(after, rf"\A\P{{L}}*+(?:\p{{L}}++\P{{L}}++){{0,2}}{_word(EXAMPLE_WORDS)}"),
         matches(before, r"""[=:]\s*+["']?\z"""),
-        matches(before, r"://[\w.-]++:\z"),
+        matches(before, rf"(?:://[^\s:/]*+|\A/{{0,2}}[^\s:/]{{{CONTEXT_CHARS - 3},}}+):\z"),
     ]
     return f"CAST(array({', '.join(columns)}) AS array<double>)"
 
