@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import SOURCED, plan_of, table, tuples
 from tests.support.tables import setting
+from voxelmill.llm import splitting_tree
 from voxelmill.llm.mixing import plan_mix, repeating_weights
 from voxelmill.llm.splitting_tree import hypergeometric, split_quotas
 
@@ -66,6 +67,16 @@ def test_the_arranged_mix_holds_every_draw_in_its_shard_and_runs_no_python(spark
     ]
     assert arranged.columns == docs.columns
     assert not any(word in plan_of(arranged) for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    # Two shuffles of the texts, and one of the draws.
+    assert plan_of(arranged).count("Exchange") == 3
+
+    shards = defaultdict(list)
+    for doc_id, shard in placed:
+        shards[shard].append(doc_id)
+    for row in mix.usage().collect():
+        assert [shards[shard][position] for shard, position in zip(row.shards, row.positions)] == [row.doc_id] * (
+            row.taken // max(row.size, 1)
+        )
 
 
 def test_the_mix_does_not_depend_on_the_partitioning(spark, mix, rows):
@@ -82,7 +93,9 @@ def test_weights_by_name_and_a_share_that_cannot_be_met(spark):
     assert tuples(usage, "doc_id", "target", "taken") == [(1, 4.0, 4), (2, 0.0, 0), (3, 0.0, 0)]
 
 
-def test_the_tree_deals_out_every_block_once_and_spreads_like_a_shuffle(spark):
+@pytest.mark.parametrize("sources_per_bundle", [128, 2])
+def test_the_tree_deals_out_every_block_once_and_spreads_like_a_shuffle(spark, monkeypatch, sources_per_bundle):
+    monkeypatch.setattr(splitting_tree, "_SOURCES_PER_BUNDLE", sources_per_bundle)
     quotas, n_shards = {0: 5000, 1: 1, 2: 9000, 5: 3}, 100
     leaves = split_quotas(table(spark, quotas.items(), "source_no int, blocks long"), n_shards, seed=1).collect()
     blocks, loads = defaultdict(list), Counter()

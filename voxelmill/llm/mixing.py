@@ -38,15 +38,24 @@ class Mix:
     item: Column
 
     def usage(self) -> DataFrame:
-        """``documents`` with the words ``taken`` of each, repeats counted."""
-        taken = self.draws.groupBy("item").agg(F.sum("size").alias("taken"))
-        return self.documents.join(taken, "item", "left").fillna(0, "taken").drop("item")
+        """``documents`` with the words ``taken`` of each, repeats counted.
+
+        ``shards`` and ``positions`` tell where its copies stand in the result of ``arrange``, both counting from 0.
+        """
+        placed = with_total_before(self.draws, "position", F.lit(1), "shard", "order", ["item"])
+        places = "sort_array(collect_list(struct(shard, position))) AS places"
+        drawn = placed.groupBy("item").agg(F.sum("size").alias("taken"), F.expr(places))
+        lists = (f"coalesce(places.{name}, array()) AS {name}s" for name in ("shard", "position"))
+        used = self.documents.join(drawn, "item", "left").fillna(0, "taken")
+        return used.selectExpr("* EXCEPT (item, places)", *lists)
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as often as it is drawn, in one shuffled partition per shard."""
-        rows = docs.select(self.item.alias("item"), F.struct("*").alias("row"))
-        copy_no = F.row_number().over(Window.partitionBy("item").orderBy("item"))
-        drawn = rows.withColumn("copy_no", copy_no).where("copy_no = 1").join(self.draws.hint("merge"), "item")
+        # With plain columns for a key, the shuffle that drops repeated rows serves the join as well.
+        key = {"id": F.expr("coalesce(item.id, 0)"), "content": F.expr("xxhash64(item.content, item.id IS NULL)")}
+        rows = docs.select(self.item.alias("item"), F.struct("*").alias("row")).withColumns(key).drop("item")
+        once = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+        drawn = once.where("copy_no = 1").join(self.draws.withColumns(key).hint("merge"), list(key))
         return drawn.repartitionById(self.n_shards, "shard").sortWithinPartitions("order", "item").select("row.*")
 
 
@@ -77,8 +86,9 @@ def plan_mix(
     however it is partitioned.
 
     A null source is a source, and the last. A null or negative weight is 0. Texts that are null or have no words
-    are never drawn. Rows that agree in id, source and text are one document; ids may be null or shared otherwise. An
-    empty table gives an empty mix. Other columns are ignored here, and passed through by ``Mix.arrange``.
+    are never drawn, and long ones are counted and drawn whole. Rows that agree in id, source and text are one
+    document; ids may be null or shared otherwise. An empty table gives an empty mix. Other columns are ignored here,
+    and passed through by ``Mix.arrange``.
     """
     doc_id, source, text = F.col(id_col).cast("long"), F.col(source_col).cast("string"), F.col(text_col)
     item = F.struct(doc_id.alias("id"), F.xxhash64(source, source.isNull(), text).alias("content"))
@@ -93,7 +103,7 @@ def plan_mix(
     order = F.xxhash64(F.lit(seed), F.lit("shuffle"), "item", "epoch").alias("order")
     return Mix(
         documents.selectExpr("item", "item.id AS doc_id", "source", "size", "source_size", "target"),
-        placed.select("item", F.col("item.id").alias("doc_id"), "size", "epoch", "shard", order),
+        materialise(placed.select("item", F.col("item.id").alias("doc_id"), "size", "epoch", "shard", order)),
         n_shards,
         item,
     )

@@ -4,32 +4,54 @@ The root of the tree stands for all shards and holds every source's quota. A nod
 many blocks as they have room for, drawn without replacement from its own. That is one multivariate hypergeometric
 draw, made source by source. The right half gets the rest. Each source's counts thus add up to its quota exactly, and
 the shards' totals differ by one at most.
+
+Many sources are first split as bundles. What a bundle gets in each shard is then the room in a tree of its own, which
+splits its sources. That gives the same distribution, and the bundles' trees run in different tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.shuffles import across_cores
+from voxelmill.sinks.store import materialise
 
 _LEVELS_PER_TASK = 6
+_SOURCES_PER_BUNDLE = 128
 
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """From ``source_no`` and ``blocks``: the ``count`` of its blocks, from ``first`` on, that each ``shard`` takes."""
-    listed = quotas.agg(F.sort_array(F.collect_list(F.struct("source_no", "blocks"))).alias("quotas"))
-    nodes = listed.selectExpr(
-        "0 AS shard",
-        f"{n_shards} AS width",
-        "quotas.source_no AS source_no",
-        "transform(quotas, quota -> 0L) AS first",
-        "quotas.blocks AS count",
-    )
-    for level in range(1, (n_shards - 1).bit_length() + 1):
+    sources = quotas.selectExpr(f"source_no div {_SOURCES_PER_BUNDLE} AS tree", "source_no AS member", "blocks")
+    roots = materialise(_roots(sources))
+    even = f"transform(sequence(0, {n_shards - 1}), no -> total div {n_shards} + int(no < total % {n_shards})) AS rooms"
+    if roots.count() <= 1:
+        roots = roots.selectExpr("*", even)
+    else:
+        bundles = _roots(roots.selectExpr("-1L AS tree", "tree AS member", "total AS blocks")).selectExpr("*", even)
+        shares = _leaves(bundles, n_shards, seed).groupBy(F.col("member").alias("tree"))
+        roots = roots.join(shares.agg(F.expr(f"{collect_ordered('count', 'shard')} AS rooms")), "tree")
+    leaves = _leaves(across_cores(roots, "tree"), n_shards, seed).where("count > 0")
+    return leaves.withColumnRenamed("member", "source_no")
+
+
+def _roots(quotas: DataFrame) -> DataFrame:
+    listed = quotas.groupBy("tree").agg(F.expr("sort_array(collect_list(struct(member, blocks))) AS quotas"))
+    return listed.selectExpr("tree", "quotas.member", "quotas.blocks AS count", f"{_sum('quotas.blocks')} AS total")
+
+
+def _leaves(roots: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Split the ``count`` of each ``member`` of a tree among shards with the given ``rooms``."""
+    nodes = roots.drop("total").selectExpr("*", "0 AS shard", "array_repeat(0L, size(count)) AS first")
+    for level in range((n_shards - 1).bit_length()):
+        if level and level % _LEVELS_PER_TASK == 0:
+            nodes = across_cores(nodes, "tree", "shard")
         nodes = _children(nodes, seed)
-        if level % _LEVELS_PER_TASK == 0:
-            nodes = across_cores(nodes, "shard")
-    leaves = across_cores(nodes, "shard").selectExpr("shard", "inline(arrays_zip(source_no, first, count))")
-    return leaves.where("count > 0")
+    return across_cores(nodes, "tree", "shard").selectExpr("shard", "inline(arrays_zip(member, first, count))")
+
+
+def _sum(counts: str) -> str:
+    return f"aggregate({counts}, 0L, (sum, blocks) -> sum + blocks)"
 
 
 def hypergeometric(good: str, total: str, draws: str, seed: str) -> str:
@@ -57,9 +79,8 @@ def hypergeometric(good: str, total: str, draws: str, seed: str) -> str:
 
 def _children(nodes: DataFrame, seed: int) -> DataFrame:
     """Split every node in two. A leaf has an empty left half and so gives itself."""
-    total = "aggregate(count, 0L, (sum, blocks) -> sum + blocks)"
-    room = f"{total} div width * (width div 2) + least({total} % width, width div 2)"
-    drawn = hypergeometric("blocks", "urn.rest", "urn.room", f"{seed}L, shard, width, size(urn.taken)")
+    total, room = _sum("count"), _sum("slice(rooms, 1, half)")
+    drawn = hypergeometric("blocks", "urn.rest", "urn.room", f"{seed}L, tree, shard, size(rooms), size(urn.taken)")
     left = f"""aggregate(
         count,
         named_struct('rest', {total}, 'room', {room}, 'taken', CAST(array() AS array<long>)),
@@ -67,11 +88,11 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
             'rest', urn.rest - blocks, 'room', urn.room - drawn, 'taken', concat(urn.taken, array(drawn))))[0],
         urn -> urn.taken)"""
     halves = """inline(array(
-        named_struct('shard', shard, 'width', half, 'first', first, 'count', left_count),
+        named_struct('shard', shard, 'rooms', slice(rooms, 1, half), 'first', first, 'count', left_count),
         named_struct(
             'shard', shard + half,
-            'width', width - half,
+            'rooms', slice(rooms, half + 1, size(rooms)),
             'first', zip_with(first, left_count, (start, taken) -> start + taken),
             'count', zip_with(count, left_count, (blocks, taken) -> blocks - taken))))"""
-    drawn_nodes = nodes.selectExpr("*", "int(width div 2) AS half", f"{left} AS left_count")
-    return drawn_nodes.selectExpr("source_no", halves).where("width > 0")
+    drawn_nodes = nodes.selectExpr("*", "int(size(rooms) div 2) AS half").selectExpr("*", f"{left} AS left_count")
+    return drawn_nodes.selectExpr("tree", "member", halves).where("size(rooms) > 0")
