@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. All but the
-last return the columns that they were given. An empty table passes through every stage.
+last return the columns that they were given. Every stage reads long texts in full, lets an empty table pass, and
+needs no column but ``doc_id``, ``text`` and ``source``; others may have any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +11,47 @@ from voxelmill.llm import bpe, jobs
 from voxelmill.llm.secret_scan import redact_secrets
 from voxelmill.llm.text_dedup import drop_near_duplicates
 from voxelmill.llm.toxicity import drop_toxic
+from voxelmill.session import changed_settings
 from voxelmill.sinks.store import materialise
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn severity from the corpus's labels, and drop the documents that it rejects. Without labels all stay."""
+    """Learn severity from the corpus's labels, and drop the documents that it rejects.
+
+    Null and empty texts stay, repeated rows stay or go together, and without labels all stay.
+    """
     jobs.limit_arrow_batches(spark)
     return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Null and blank texts are one group."""
+    """Keep the smallest id of each group of near copies.
+
+    Null and blank texts are one group. A repeated row stays once, and rows without an id all stay.
+    """
     jobs.limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and bring ``n_chars`` up to date. Every row stays; a null text is left alone."""
-    return redact_secrets(docs, jobs.starter_secret_filter(spark), path_col="source", length_col="n_chars")
+    """Replace credentials by a marker, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated ones too, and a null text is left alone.
+    """
+    length_col = "n_chars" if "n_chars" in docs.columns else None
+    return redact_secrets(docs, jobs.starter_secret_filter(spark), path_col="source", length_col=length_col)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents to meet the sources' weights, in shuffled shards. Wordless texts go."""
+    """Repeat or leave out whole documents to meet the sources' weights, in shuffled shards.
+
+    Null and wordless texts go, a null source is a source, and repeated rows are one document.
+    """
     return jobs.standard_mix(docs).arrange(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the token ``ids`` of every row; a null text has none."""
+    """``doc_id``, ``n_tokens`` and the token ``ids`` of every row, repeated ones too; a null text has none."""
     jobs.limit_arrow_batches(spark)
     return bpe.encode(docs, jobs.default_tokenizer())
 
@@ -53,6 +68,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the cluster's shared folder and read again."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    with changed_settings(spark, {jobs.ARROW_BYTES_SETTING: jobs.arrow_batch_bytes(spark)}):
+        for _, stage in STAGES:
+            docs = materialise(stage(spark, docs, sf_dir))
     return docs

@@ -51,6 +51,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_c
     """Add the text of each row's ids, packed or not, as ``text_col``; it replaces a column of that name.
 
     Special tokens are written out. Null and unknown ids give no text, and bytes that are no UTF-8 give U+FFFD.
+    Every row stays with its other columns, repeated ones too, however long. An empty table gives no rows.
     """
     rows = encoded.drop(text_col)
     table = per_worker(encoded.sparkSession, partial(_spellings, _read_description(tokenizer_path)))

@@ -30,7 +30,8 @@ from voxelmill.sinks.store import materialise
 
 _ID_BYTES = 8
 
-_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,13 +39,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
-    """Have the session send texts to Python in small batches from now on, unless it names a size of its own.
+def arrow_batch_bytes(spark: SparkSession, max_bytes: int = _ARROW_BYTES) -> str:
+    """A small size for the batches in which texts go to Python, unless the session names one of its own.
 
     Every running task holds several copies of a batch outside the heap. No result depends on the size.
     """
-    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
-        spark.conf.set(_ARROW_BYTES_SETTING, max_bytes)
+    return spark.conf.get(ARROW_BYTES_SETTING, None) or str(max_bytes)
+
+
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = _ARROW_BYTES) -> None:
+    """Have the session use ``arrow_batch_bytes`` from now on, for the sake of plans that are run later."""
+    spark.conf.set(ARROW_BYTES_SETTING, arrow_batch_bytes(spark, max_bytes))
 
 
 def default_tokenizer() -> str:
@@ -128,9 +133,9 @@ def encoding_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes of every document, beside its source's size and target."""
+    """How many words the standard mix takes of every document and where, beside its source's size and target."""
     usage = standard_mix(read_table(spark, data_dir, "documents")).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "shards", "positions")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each task cuts its texts at safe boundaries and hands the pieces that its worker has not seen yet to the tokenizer's own
 library, in batches of about equal bytes. Only lengths come back, and they are summed per text. There is no shuffle,
-and the library never sees a long text at once.
+and the library sees a long text at once only if it has no safe boundary.
 """
 
 import os
