@@ -81,9 +81,11 @@ def features(value: str, before: str, after: str, path: str) -> str:
     def matches(text: str, pattern: str) -> str:
         return f"int(regexp_like({text}, {literal(pattern)}))"
 
-    def among_last(count: int, words: list[str]) -> str:
-        return matches(before, rf"{_word(words)}(?:\P{{L}}++\p{{L}}++){{0,{count - 1}}}\P{{L}}*+\z")
+    def among_last(count: int, word: str) -> str:
+        return matches(before, rf"{word}(?:\P{{L}}++\p{{L}}++){{0,{count - 1}}}\P{{L}}*+\z")
 
+    # A host such as example.com says nothing about the credential beside it.
+    remark = rf"{_word(EXAMPLE_WORDS)}(?!\.\p{{L}})"
     longest_first = sorted((word for word in DICTIONARY if len(word) > 2), key=len, reverse=True)
     unknown = f"regexp_replace({value}, {literal('(?i)' + '|'.join(longest_first))}, '')"
     columns = [
@@ -101,11 +103,11 @@ def features(value: str, before: str, after: str, path: str) -> str:
         matches(path, _word(SETTINGS_PATH_WORDS)),
         matches(path, _word(HARMLESS_PATH_WORDS)),
         # neighbouring words and signs
-        among_last(1, SECRET_WORDS),
-        among_last(4, SECRET_WORDS),
-        among_last(1, IDENTIFIER_WORDS),
-        among_last(4, EXAMPLE_WORDS),
-        matches(after, rf"\A\P{{L}}*+(?:\p{{L}}++\P{{L}}++){{0,2}}{_word(EXAMPLE_WORDS)}"),
+        among_last(1, _word(SECRET_WORDS)),
+        among_last(4, _word(SECRET_WORDS)),
+        among_last(1, _word(IDENTIFIER_WORDS)),
+        among_last(4, remark),
+        matches(after, rf"\A\P{{L}}*+(?:\p{{L}}++\P{{L}}++){{0,2}}{remark}"),
         matches(before, r"""[=:]\s*+["']?\z"""),
         matches(before, rf"(?:://[^\s:/]*+|\A/{{0,2}}[^\s:/]{{{CONTEXT_CHARS - 3},}}+):\z"),
     ]
