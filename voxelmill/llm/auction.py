@@ -7,6 +7,7 @@ the dual problem, and every shortest path consists of *tight* arcs, which cost j
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from math import inf
 from typing import NamedTuple
 
@@ -47,11 +48,12 @@ def shortcut(layers: Sequence[Layer]) -> Layer:
 
 
 def opening_prices(layers: Sequence[Layer], goal: int) -> Prices:
-    """What the cheapest arcs of the layers ahead add up to. States beside the goal are dead ends."""
+    """What the cheapest usable arcs of the layers ahead add up to, and infinity where the goal is out of reach."""
     prices, ahead = [[0 if state == goal else inf for state in range(len(layers[0]))]], 0
     for layer in reversed(layers):
-        ahead += min((arc.cost for arcs in layer for arc in arcs), default=0)
-        prices.append([ahead] * len(layer))
+        costs = [[arc.cost for arc in arcs if prices[-1][arc.head] < inf] for arcs in layer]
+        ahead += min(chain(*costs), default=0)
+        prices.append([ahead if usable else inf for usable in costs])
     return prices[::-1]
 
 

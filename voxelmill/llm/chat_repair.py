@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 from voxelmill.functions.arrays import collect_ordered, total
 from voxelmill.functions.columns import derive, derive_once, literal, named, struct
 from voxelmill.functions.kernels import fold_groups
+from voxelmill.functions.shuffles import across_cores
 from voxelmill.llm.auction import Arc, Layer, shortcut, shortest_path
 from voxelmill.llm.ranking import with_group_totals, with_total_before
 from voxelmill.llm.turn_lattice import END, MUST_GO, OUTSIDE, EditCosts, TurnLattice
@@ -164,7 +165,7 @@ def _parts(rows: DataFrame, lattice: TurnLattice, part_turns: int) -> DataFrame:
 
     crossing = _per_row(lattice.crossing, _CROSSING, remember=True)(F.expr(_shape("roles")))
     n_parts = numbered.agg(F.max("part")).first()[0] + 1
-    ends = _route(linked.select(*_PART_KEY, crossing.alias("crossing")), n_parts, part_turns)
+    ends = _route(across_cores(linked, *_PART_KEY).select(*_PART_KEY, crossing.alias("crossing")), n_parts, part_turns)
     planned = linked.join(ends, _PART_KEY).select(*stretch, "part", "faults", "after", "start", "goal")
     return placed.groupBy(stretch).agg(*named(rows=_ROWS)).join(planned.hint("merge"), stretch).drop("stretch")
 
