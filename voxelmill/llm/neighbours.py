@@ -1,47 +1,63 @@
 """Approximate nearest neighbours by inner product, with a permutation index.
 
-A vector is described by its nearest pivots, in order: near vectors see the pivots in a similar order. The index is cut
-into shards of bounded size. Within a shard, every pivot has a posting list of the vectors that name it, and at which
-place. A query reads the lists of its own pivots, which gives its Spearman footrule distance to every vector. It then
-scores vectors exactly in that order, in steps of doubling length, until a step no longer improves its result. The
-depth has no cap, so a query that the footrule serves badly goes on, if need be through the whole shard.
+A vector is described by its nearest pivots, in order: near vectors see the pivots in a similar order. It is stored
+once, in the home of its first pivot (see ``pivot_directory``), and copies of it are only listed. A search has three
+steps:
+
+1. A query opens its most promising homes, and travels only to their shards. How many homes it takes to reach the
+   wanted recall is measured beforehand, by brute force on a bounded sample of the queries.
+2. Within a shard, every pivot has a posting list of the vectors that name it, and at which place. The query reads the
+   lists of its own pivots, which gives its Spearman footrule distance to the vectors.
+3. It scores the vectors of its homes exactly in that order, in steps of doubling length, until a step no longer
+   improves its result. This has no cap, so a query that the footrule serves badly goes on through all of them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.llm.batches import lists
-from voxelmill.llm.tiles import map_tiles
-from voxelmill.llm.vectors import directions, matrix, usable_vectors
+from voxelmill.llm.pivot_directory import Directory, lay_out, side_by_side
+from voxelmill.llm.tiles import map_numbered_tiles
+from voxelmill.llm.vectors import collapse_copies, directions, matrix, usable_vectors
 from voxelmill.sinks.store import materialise
 
-_DESCRIBED_ROWS = 1024
+FEWEST_PIVOTS, MOST_PIVOTS = 1024, 16_384
+
+# Rows are set against pivots, homes or sampled queries in matrices of about this many numbers.
+_MATRIX_CELLS = 1 << 20
 
 # The first step of reranking takes this many rows per neighbour asked for.
 _FIRST_STEP = 4
 
+_FOUND = "query_id long, vec_id long, score double"
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and ``entries`` of ``id``, ``vector``, its ``nearest`` pivots and its ``shard``."""
+    """Unit ``pivots``, and ``entries`` of ``id``, ``vector``, its ``nearest`` pivots, its ``home`` and its ``shard``.
+
+    ``copies`` lists each ``id`` whose vector occurs several times, with the ``original`` that is the entry for them.
+    """
 
     pivots: np.ndarray
     prefix: int
-    n_shards: int
+    directory: Directory
     entries: DataFrame
+    copies: DataFrame
 
 
 def build_index(
     table: DataFrame,
     *,
-    n_pivots: int = 1024,
+    n_pivots: int | None = None,
     prefix: int = 48,
     shard_rows: int = 16_384,
     seed: int = 0,
@@ -50,18 +66,19 @@ def build_index(
 ) -> PermutationIndex:
     """Index every vector by its ``prefix`` nearest pivots.
 
-    The pivots are a seeded sample of at most ``n_pivots`` different vectors; nothing else leaves the cluster. Vectors
+    The pivots are a seeded sample of at most ``n_pivots`` different vectors. By default that is the square root of the
+    number of vectors, from ``FEWEST_PIVOTS`` to ``MOST_PIVOTS``. Only they and the directory leave the cluster. Vectors
     that are null, zero or hold null or non-finite components take no part, nor do rows without an id. Rows with the
     same id count once, and shorter vectors are filled up with zeros. An empty table gives an index that finds nothing,
     and other columns are ignored.
     """
     vectors = usable_vectors(table, id_col, vector_col)
-    different = vectors.rows.groupBy(F.xxhash64("vector", F.lit(seed)).alias("lot")).agg(F.min("id").alias("id"))
-    sample = vectors.rows.join(F.broadcast(different.orderBy("lot").limit(n_pivots)), "id").toArrow().sort_by("lot")
-    pivots = directions(matrix(sample["vector"].combine_chunks(), vectors.width))
-    prefix, n_shards = min(prefix, len(pivots)), max(math.ceil(vectors.count / shard_rows), 1)
-    entries = _described(vectors.rows, pivots, prefix).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
-    return PermutationIndex(pivots, prefix, n_shards, materialise(entries))
+    different, copies = collapse_copies(vectors.rows)
+    n_pivots = n_pivots or min(max(math.isqrt(vectors.count), FEWEST_PIVOTS), MOST_PIVOTS)
+    pivots = side_by_side(_units(_sample(different, n_pivots, seed), vectors.width))
+    prefix = min(prefix, len(pivots))
+    directory, entries = lay_out(materialise(_described(different, pivots, prefix)), shard_rows)
+    return PermutationIndex(pivots, prefix, directory, entries, copies)
 
 
 def search(
@@ -69,6 +86,8 @@ def search(
     queries: DataFrame,
     k: int,
     *,
+    recall: float = 0.98,
+    trial_queries: int = 256,
     skip_own_id: bool = True,
     block_rows: int = 16_384,
     id_col: str = "vec_id",
@@ -77,24 +96,49 @@ def search(
     """Each query's ``k`` nearest vectors found, or all if there are fewer, as ``query_id, rank, vec_id, score``.
 
     ``score`` is the inner product of the original vectors in double precision. Ranks count from 1, and ties go to the
-    smaller id. Queries are read as in ``build_index``; those that take no part get no rows. They meet the shards in
-    blocks of about ``block_rows`` at most, so nothing is broadcast but the pivots.
+    smaller id. Queries are read as in ``build_index``; those that take no part get no rows.
+
+    Queries open so many homes that these hold the share ``recall`` of the true neighbours of a sample of at most
+    ``trial_queries`` of them; with a ``recall`` of 1 they open all. A shard meets its visitors in blocks of about
+    ``block_rows`` at most, so one that many queries want is spread over many tasks.
     """
-    asked = usable_vectors(queries, id_col, vector_col)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(asked.count / block_rows), math.ceil(cores / index.n_shards))
-    stored = index.entries.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block", "false AS is_query")
-    sent = _described(asked.rows, index.pivots, index.prefix).selectExpr(
-        "*",
-        f"explode(sequence(0L, {index.n_shards - 1})) AS shard",
-        f"pmod(xxhash64(id, 'block'), {n_blocks}) AS block",
-        "true AS is_query",
-    )
-    tiles = stored.unionByName(sent).selectExpr(f"shard * {n_blocks} + block AS tile", "* EXCEPT (shard, block)")
-    kernel = partial(_search_tile, shape=index.pivots.shape, k=k, skip_own_id=skip_own_id)
-    found = map_tiles(tiles, kernel, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if k < 1 or trial_queries < 1 or not 0 < recall <= 1:
+        raise ValueError("k and trial_queries must be at least 1, and recall a share above 0")
+    asked, n_wanted = usable_vectors(queries, id_col, vector_col).rows, k + skip_own_id
+    depth = needed_depth(index, _sample(asked, trial_queries), n_wanted, recall)
+    tiles = _tiles(index, materialise(route(index, asked, depth, n_wanted)), block_rows)
+    kernel = partial(_search_tile, shape=index.pivots.shape, directory=index.directory, k=n_wanted)
+    found = _with_copies(_best(map_numbered_tiles(tiles, kernel, _FOUND), n_wanted), index.copies, n_wanted)
+    others = found.where("vec_id != query_id") if skip_own_id else found
+    return _best(others, k).select("query_id", "rank", "vec_id", "score")
+
+
+def needed_depth(index: PermutationIndex, trials: pa.Array, k: int, recall: float) -> int:
+    """How many homes the vectors ``trials`` must open to reach the share ``recall`` of their ``k`` nearest entries."""
+    if recall == 1 or not len(trials) or not len(index.directory):
+        return len(index.directory)
+    width = index.pivots.shape[1]
+    scan = partial(_score_all, queries=matrix(trials, width), k=k)
+    truth = _best(index.entries.select("id", "vector", "home").mapInArrow(scan, f"{_FOUND}, home long"), k).toArrow()
+    places = index.directory.by_promise(_units(trials, width), index.pivots).argsort(axis=1)
+    return int(np.quantile(places[truth["query_id"].to_numpy(), truth["home"].to_numpy()], recall, method="higher")) + 1
+
+
+def route(index: PermutationIndex, queries: DataFrame, depth: int, least_rows: int) -> DataFrame:
+    """For rows of ``id`` and ``vector``: one row per ``shard`` that the query visits, flagging the ``opened`` homes."""
+    pivots, directory = index.pivots, index.directory
+    described = _described(queries.where(F.lit(len(directory) > 0)), pivots, index.prefix).drop("length", "closeness")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_parts(batches, len(directory)):
+            order = directory.by_promise(_units(part["vector"], pivots.shape[1]), pivots)
+            opened = directory.opened(order, depth, least_rows)
+            for shard, homes in enumerate(directory.shards):
+                if len(visitors := np.flatnonzero(opened[:, homes].any(axis=1))):
+                    visits = part.take(visitors).append_column("shard", pa.array(np.full(len(visitors), shard)))
+                    yield visits.append_column("opened", lists(opened[visitors, homes]))
+
+    return described.mapInArrow(send, f"{described.schema.toDDL()}, shard long, opened array<boolean>")
 
 
 class PivotFiles:
@@ -103,65 +147,133 @@ class PivotFiles:
     def __init__(self, nearest: np.ndarray, n_pivots: int):
         self._rows, self._prefix = nearest.shape
         postings = np.argsort(nearest, axis=None, kind="stable")
-        cuts = np.cumsum(np.bincount(nearest.ravel(), minlength=n_pivots))[:-1]
+        self._sizes = np.bincount(nearest.ravel(), minlength=n_pivots)
+        cuts = np.cumsum(self._sizes)[:-1]
         self._holders = np.split(postings // self._prefix, cuts)
-        self._places = np.split((postings % self._prefix).astype(np.float64), cuts)
+        self._places = np.split((postings % self._prefix).astype(np.int32), cuts)
 
     def footrule(self, nearest: np.ndarray) -> np.ndarray:
         """Every row's summed differences in the pivots' places. Pivots beyond a prefix share the place after it."""
         pivots = nearest.tolist()
         holders = np.concatenate([self._holders[pivot] for pivot in pivots])
-        later = np.concatenate([np.maximum(self._places[pivot], place) for place, pivot in enumerate(pivots)])
+        theirs = np.concatenate([self._places[pivot] for pivot in pivots])
+        later = np.maximum(theirs, np.repeat(np.arange(self._prefix, dtype=np.int32), self._sizes[nearest]))
         return self._prefix * (self._prefix + 1) - 2 * np.bincount(holders, self._prefix - later, self._rows)
 
 
+def _sample(rows: DataFrame, size: int, seed: int = 0) -> pa.Array:
+    """The vectors of at most ``size`` rows, drawn by a hash of their ids."""
+    drawn = rows.select(F.xxhash64("id", F.lit(seed)).alias("lot"), "id").orderBy("lot").limit(size)
+    return rows.join(F.broadcast(drawn), "id").toArrow().sort_by("lot")["vector"].combine_chunks()
+
+
+def _units(vectors: pa.Array, width: int) -> np.ndarray:
+    """The first ``width`` components of the vectors' directions."""
+    return directions(matrix(vectors, max(width, pc.max(pc.list_value_length(vectors)).as_py() or 0)))[:, :width]
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    rows = _MATRIX_CELLS // max(cells_per_row, 1) + 1
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _described(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    """Add ``nearest``: the numbers of the pivots at the smallest angles, in order."""
+    """Add ``nearest``, the pivots at the smallest angles in order, the ``length``, and the first pivot's cosine."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _DESCRIBED_ROWS):
-                part = batch.slice(start, _DESCRIBED_ROWS)
-                nearest = np.argsort(-matrix(part["vector"], pivots.shape[1]) @ pivots.T, axis=1)[:, :prefix]
-                yield part.append_column("nearest", lists(nearest.astype(np.int32)))
+        for part in _in_parts(batches, len(pivots)):
+            units = _units(part["vector"], pivots.shape[1])
+            cosines = units @ pivots.T
+            chosen = np.argpartition(-cosines, prefix - 1, axis=1)[:, :prefix]
+            nearest = np.take_along_axis(chosen, np.argsort(-np.take_along_axis(cosines, chosen, 1), axis=1), 1)
+            lengths = np.nan_to_num(np.einsum("ij,ij->i", matrix(part["vector"], pivots.shape[1]), units))
+            added = {"nearest": lists(nearest.astype(np.int32)), "length": lengths, "closeness": cosines.max(axis=1)}
+            yield pa.record_batch({"id": part["id"], "vector": part["vector"]} | added)
+
+    columns = f"id long, vector {dict(rows.dtypes)['vector']}, nearest array<int>, length double, closeness double"
+    return rows.select("id", "vector").mapInArrow(describe, columns)
+
+
+def _score_all(batches: Iterator[pa.RecordBatch], queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """The task's ``k`` best entries by brute force, with the place of the query as its ``query_id``."""
+    best = {name: np.empty((len(queries), 0), np.int64) for name in ("vec_id", "score", "home")}
+    for part in _in_parts(batches, len(queries)):
+        scores = queries @ matrix(part["vector"], queries.shape[1]).T
+        new = {"vec_id": part["id"].to_numpy(), "score": scores, "home": part["home"].to_numpy()}
+        both = {name: np.hstack([best[name], np.broadcast_to(new[name], scores.shape)]) for name in best}
+        winners = np.argpartition(-both["score"], min(k, both["score"].shape[1]) - 1, axis=1)[:, :k]
+        best = {name: np.take_along_axis(values, winners, 1) for name, values in both.items()}
+    if n_best := best["score"].shape[1]:
+        owners = np.repeat(np.arange(len(queries)), n_best)
+        yield pa.record_batch({"query_id": owners} | {name: values.ravel() for name, values in best.items()})
+
 
-    return rows.mapInArrow(describe, f"id long, vector {dict(rows.dtypes)['vector']}, nearest array<int>")
+def _tiles(index: PermutationIndex, visits: DataFrame, block_rows: int) -> DataFrame:
+    """One ``tile`` per visited shard and block of its visitors. A small index is repeated to keep all cores busy."""
+    n_shards = max(len(index.directory.shards), 1)
+    fewest = math.ceil(visits.sparkSession.sparkContext.defaultParallelism / n_shards)
+    n_blocks = F.expr(f"greatest(ceil(count(*) / {block_rows}), {fewest}) AS blocks")
+    blocks = materialise(visits.groupBy("shard").agg(n_blocks))
+    stored = index.entries.join(blocks, "shard").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    sent = visits.join(blocks, "shard").selectExpr("*", "pmod(xxhash64(id, 'block'), blocks) AS block")
+    both = stored.unionByName(sent, allowMissingColumns=True)
+    return both.selectExpr(f"block * {n_shards} + shard AS tile", "* EXCEPT (blocks, block)")
 
 
-def _search_tile(tile: pa.RecordBatch, shape: tuple[int, int], k: int, skip_own_id: bool) -> pa.RecordBatch:
-    """The ``k`` best of one shard for each query of one block."""
+def _search_tile(tile: pa.RecordBatch, shape: tuple[int, int], directory: Directory, k: int) -> pa.RecordBatch:
+    """The ``k`` best of one shard for each visitor of one block."""
     n_pivots, width = shape
-    is_query = tile["is_query"].to_numpy(zero_copy_only=False)
-    if is_query.all() or not is_query.any():
+    stored, visits = tile.filter(tile["home"].is_valid()), tile.filter(tile["home"].is_null())
+    if not len(stored) or not len(visits):
         return tile.slice(0, 0)
-    nearest = tile["nearest"].flatten().to_numpy().reshape(len(tile), -1)
-    columns = tile["id"].to_numpy(), matrix(tile["vector"], width), nearest
-    ids, vectors, described = (column[~is_query] for column in columns)
-    files, lengths = PivotFiles(described, n_pivots), np.linalg.norm(vectors, axis=1)
+    ids, vectors = stored["id"].to_numpy(), matrix(stored["vector"], width)
+    homes = stored["home"].to_numpy() - directory.shards[tile["shard"][0].as_py()].start
+    files, lengths = PivotFiles(_as_rows(stored["nearest"]), n_pivots), np.linalg.norm(vectors, axis=1)
+    asking = visits["id"].to_numpy(), matrix(visits["vector"], width), _as_rows(visits["nearest"])
     found = []
-    for query_id, query, pivots in zip(*(column[is_query] for column in columns)):
-        distance = files.footrule(pivots)
+    for query_id, query, pivots, opened in zip(*asking, _as_rows(visits["opened"])):
+        distance, candidates = files.footrule(pivots), np.flatnonzero(opened[homes])
         # The footrule only hints at the direction, and a longer vector gains more if that is better than it seems.
         promise = (distance.mean() + 2 * distance.std() - distance) * lengths
-        allowed = ids != query_id if skip_own_id else np.ones(len(ids), bool)
-        rows, scores = _rerank(query, vectors, promise, allowed, k)
+        rows, scores = _rerank(query, vectors, candidates, promise[candidates], k)
         found.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
+def _as_rows(equally_long: pa.Array) -> np.ndarray:
+    return equally_long.flatten().to_numpy(zero_copy_only=False).reshape(len(equally_long), -1)
+
+
 def _rerank(
-    query: np.ndarray, vectors: np.ndarray, promise: np.ndarray, waiting: np.ndarray, k: int
+    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, promise: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Score the ``waiting`` rows by falling promise, equal ones together, until a step brings none into the best."""
-    falling = np.sort(promise)[::-1]
-    best, scores, depth = np.empty(0, np.int64), np.empty(0), _FIRST_STEP * k
-    while waiting.any():
-        reached = promise >= falling[min(depth, len(falling) - 1)]
-        step = np.flatnonzero(waiting & reached)
-        rows, scores = np.concatenate([best, step]), np.concatenate([scores, (vectors[step] * query).sum(axis=1)])
+    """Score the ``candidates`` by falling promise, equal ones together, until a step brings none into the best."""
+    order = np.argsort(-promise)
+    queue, doubt = candidates[order], -promise[order]
+    best, scores, done = np.empty(0, np.int64), np.empty(0), 0
+    while done < len(queue):
+        reach = np.searchsorted(doubt, doubt[min(max(2 * done, _FIRST_STEP * k), len(queue) - 1)], "right")
+        step = queue[done:reach]
+        # Unlike a matrix product, this adds up every row in the same order, so equal scores stay equal.
+        gains = np.einsum("ij,j->i", vectors.take(step, axis=0), query)
+        rivals = gains >= (scores[-1] if len(best) == k else -np.inf)
+        rows, scores = np.concatenate([best, step[rivals]]), np.concatenate([scores, gains[rivals]])
         winners = np.lexsort((rows, -scores))[:k]
         improved = (winners >= len(best)).any()
-        best, scores, waiting, depth = rows[winners], scores[winners], waiting & ~reached, 2 * reached.sum()
+        best, scores, done = rows[winners], scores[winners], reach
         if not improved:
             break
     return best, scores
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _with_copies(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Let the copies of an entry share its score. Ties go by id, so only the first ``k`` can be among the best."""
+    place = F.row_number().over(Window.partitionBy("original").orderBy("id"))
+    first = materialise(copies.withColumn("place", place).where(F.col("place") <= k))
+    joined = found.join(first, F.col("vec_id") == F.col("original"), "left")
+    return joined.selectExpr("query_id", "coalesce(id, vec_id) AS vec_id", "score")

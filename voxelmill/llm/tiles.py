@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.shuffles import across_cores
+from voxelmill.functions.shuffles import across_cores, n_partitions
 from voxelmill.llm.batches import by_key
 from voxelmill.sinks.store import materialise
 
+Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 def deal_tiles(members: DataFrame, block_cost: int) -> DataFrame:
     """Send rows of ``bucket``, ``id``, ``group`` (null: none) and ``cost`` to their tiles.
@@ -60,10 +62,19 @@ def deal_meetings(hosts: DataFrame, guests: DataFrame, block_cost: int) -> DataF
     return both.join(layout, "key").selectExpr("*", block, partner).selectExpr(tile, "id")
 
 
-def map_tiles(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str) -> DataFrame:
+def map_tiles(rows: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
     """Call ``kernel`` with the rows of each ``tile``, sorted by ``id``."""
+    return _map_placed(across_cores(rows, "tile"), kernel, returns)
+
+
+def map_numbered_tiles(rows: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
+    """Like ``map_tiles``, for few and heavy tiles that are numbered in a row: the tasks take them in turn."""
+    n_tasks = n_partitions(rows.sparkSession)
+    return _map_placed(rows.repartitionById(n_tasks, F.pmod("tile", F.lit(n_tasks)).cast("int")), kernel, returns)
+
 
+def _map_placed(rows: DataFrame, kernel: Kernel, returns: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from filter(len, map(kernel, by_key(batches, "tile")))
 
-    return across_cores(rows, "tile").sortWithinPartitions("tile", "id").mapInArrow(apply, returns)
+    return rows.sortWithinPartitions("tile", "id").mapInArrow(apply, returns)

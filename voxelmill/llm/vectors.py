@@ -36,6 +36,16 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> Vectors:
     return Vectors(once, count, width or 1)
 
 
+def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every different ``vector`` with its smallest ``id`` and its number of rows as ``weight``, and the copies.
+
+    The copies are the ``id`` and that smallest one, the ``original``, of all rows whose vector occurs more than once.
+    """
+    different = materialise(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+    repeated = materialise(different.where("weight > 1").selectExpr("vector", "id AS original"))
+    return different, materialise(rows.join(repeated, "vector").select("id", "original"))
+
+
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix of doubles. Components that a vector lacks are 0; those beyond ``width`` go."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()
