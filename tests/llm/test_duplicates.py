@@ -81,7 +81,8 @@ def test_dropping_keeps_one_row_of_a_class_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(2, "Same"), (7, None), (None, "same"), (None, "x")]
 
 
-def test_vector_links_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("limits", [{}, {"cell_rows": 190}], ids=["whole cells", "overfull cells"])
+def test_vector_links_equal_those_of_all_pairs(spark, limits):
     rng = np.random.default_rng(0)
     centre, angles = rng.normal(size=24), np.arange(12) * 0.44
     vectors = np.vstack(
@@ -93,6 +94,7 @@ def test_vector_links_equal_those_of_all_pairs(spark):
             np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22))),
         ]
     )
+    vectors = np.vstack([vectors, vectors[::9], np.tile(vectors[280], (70, 1))])
     rng.shuffle(vectors)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
@@ -101,7 +103,7 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     unusable = dict(enumerate([None, [], [0.0] * 24, [0.0] * 24, [None] * 24, [np.nan] * 24, [np.inf] * 24], 1000))
     expected += [(node, 0, node, True) for node in unusable]
     rows = [*enumerate(vectors.tolist()), *unusable.items(), (0, vectors[0].tolist()), (None, centre.tolist())]
-    found = embedding_components(table(spark, rows, VECTORS), block_rows=25, miss_rate=1e-7)
+    found = embedding_components(table(spark, rows, VECTORS), block_rows=25, miss_rate=1e-7, **limits)
     assert tuples(found) == sorted(expected, key=repr)
 
 
@@ -120,6 +122,19 @@ def test_hash_tables_grow_with_the_data():
     assert 10**9 / 2**large.bits <= 128 and small.tables < large.tables
 
 
+def test_families_of_tables_miss_pairs_at_the_threshold_no_more_often_than_asked():
+    rng = np.random.default_rng(1)
+    one, across = np.linalg.qr(rng.normal(size=(4000, 64, 2))).Q.transpose(2, 0, 1)
+    sign_hash = SignHash.sized(5 * 10**6, 64, 0.9, 0.05, 0)
+
+    def keys(vectors: np.ndarray) -> np.ndarray:
+        rows = pa.record_batch({"id": np.arange(len(vectors)), "vector": vectors.tolist()})
+        return np.vstack([batch["keys"].to_pylist() for batch in sign_hash.apply([rows])])
+
+    missed = (keys(one) != keys(0.9 * one + np.sqrt(1 - 0.9**2) * across)).all(axis=1)
+    assert 0.02 <= missed.mean() <= 0.06
+
+
 def test_tiles_cover_each_open_pair_once_and_a_core_costs_linear_rows(spark):
     members = [(1, node, 0 if node < 300 else 300 if node < 304 else None, 1) for node in range(325)]
     settled = [(2, 1, 0, 1), (2, 2, 0, 1), (3, 310, None, 1)]

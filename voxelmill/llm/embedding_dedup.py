@@ -2,11 +2,14 @@
 
 1. In each of several tables, a vector's bucket is the side on which it lies of a few random hyperplanes. Bits and
    tables grow with the data, so that buckets stay small and a pair at the threshold still meets in one of them.
-2. In a crowded bucket, the vectors within half the threshold's angle of one member form a *ball*. Any two of them are
-   linked, by the triangle inequality, so a large group of copies is counted and never compared.
-3. All other pairs of a bucket are screened tile by tile on 256 more sign bits. Vectors themselves travel only to the
-   tiles in which they have a likely partner, and the exact cosine decides. A pair counts in the first table it shares.
-4. Tiles return a number of links and one edge per vector, and the edges are joined into connected components.
+2. The tables of a *family* share their first hyperplanes, which cut the space into *cells*. A vector's sketch, 256 more
+   sign bits, travels once per family, and its cell's task screens the buckets of all these tables. Only *suspects*,
+   which have a likely partner or lie in a crowd, go on. Exact copies among them shrink to one weighted vector.
+3. In a crowded bucket, the vectors within half the threshold's angle of one member form a *ball*. Any two of them are
+   linked, by the triangle inequality, so a large group of near copies is counted and never compared.
+4. All other pairs of a bucket meet tile by tile. Vectors themselves travel only to the tiles in which they have a
+   likely partner, and the exact cosine decides. A pair counts in the first table it shares.
+5. Tiles return a number of links and one edge per vector, and the edges are joined into connected components.
 """
 
 import math
@@ -21,46 +24,67 @@ from pyspark.sql import functions as F
 
 from voxelmill.llm.batches import lists
 from voxelmill.llm.components import connected_components, local_roots
-from voxelmill.llm.tiles import deal_tiles, map_tiles
-from voxelmill.llm.vectors import directions, matrix, usable_vectors
+from voxelmill.llm.tiles import deal_tiles, map_numbered_tiles, map_tiles
+from voxelmill.llm.vectors import collapse_copies, directions, matrix, usable_vectors
 from voxelmill.sinks.store import materialise
 
 _BUCKET_ROWS = 128
 _SKETCH_BITS = 256
 _PROJECTED_ROWS = 1024
 
+# A family has this many tables, each with at most this many bits of its own.
+_FAMILY_TABLES, _OWN_BITS = 6, 9
+
 
 @dataclass(frozen=True)
 class SignHash:
-    """The random hyperplanes of ``tables`` tables with ``bits`` bits each, and those of the sketch."""
+    """Random hyperplanes for the sketch and for ``families`` of tables that share ``cell_bits`` of their ``bits``."""
 
     width: int
     bits: int
-    tables: int
+    cell_bits: int
+    families: int
     seed: int
 
     @classmethod
     def sized(cls, count: int, width: int, threshold: float, miss_rate: float, seed: int) -> "SignHash":
         """Enough tables that a pair at ``threshold`` misses all of them with a chance of ``miss_rate`` at most."""
         bits = max((count // _BUCKET_ROWS).bit_length(), 4)
-        meets = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(width, bits, math.ceil(math.log(miss_rate) / math.log1p(-meets)), seed)
+        cell_bits, agrees = max(bits - _OWN_BITS, 1), 1 - math.acos(threshold) / math.pi
+        meets = agrees**cell_bits * (1 - (1 - agrees ** (bits - cell_bits)) ** _FAMILY_TABLES)
+        return cls(width, bits, cell_bits, math.ceil(math.log(miss_rate) / math.log1p(-meets)), seed)
+
+    @property
+    def tables(self) -> int:
+        """How many tables there are. They are numbered family by family."""
+        return self.families * _FAMILY_TABLES
 
     def apply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``keys``, one per table, and its ``sketch``."""
-        planes = np.random.default_rng(self.seed).standard_normal((self.width, _SKETCH_BITS + self.tables * self.bits))
+        """Each vector's ``id``, its ``keys``, one per table, and its ``sketch``."""
+        own_bits = self.bits - self.cell_bits
+        cuts = np.cumsum([_SKETCH_BITS, self.families * self.cell_bits, self.tables * own_bits])
+        planes = np.random.default_rng(self.seed).standard_normal((self.width, cuts[-1]))
         for batch in batches:
             for start in range(0, len(batch), _PROJECTED_ROWS):
                 rows = batch.slice(start, _PROJECTED_ROWS)
-                signs = directions(matrix(rows["vector"], self.width)) @ planes > 0
-                sketch = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.int64)
-                keys = signs[:, _SKETCH_BITS:].reshape(len(rows), self.tables, self.bits) @ (1 << np.arange(self.bits))
-                yield rows.append_column("keys", lists(keys)).append_column("sketch", lists(sketch))
-
-    def members(self, signed: DataFrame) -> DataFrame:
-        """One row per vector and ``table_no``, with its ``bucket``."""
-        keyed = signed.selectExpr("* EXCEPT (vector, keys)", "posexplode(keys) AS (table_no, key)")
-        return keyed.withColumn("bucket", F.expr(f"shiftleft(bigint(table_no), {self.bits}) + key"))
+                sketch, shared, own = np.hsplit(directions(matrix(rows["vector"], self.width)) @ planes > 0, cuts[:-1])
+                cells = np.repeat(_numbers(shared, self.cell_bits), _FAMILY_TABLES, axis=1)
+                keys, sketch = cells << own_bits | _numbers(own, own_bits), np.packbits(sketch, axis=1).view(np.int64)
+                yield pa.record_batch({"id": rows["id"], "keys": lists(keys), "sketch": lists(sketch)})
+
+    def cells(self, signed: DataFrame) -> DataFrame:
+        """One row per vector and ``family``, with only that family's ``keys``, and with its cell as ``tile``."""
+        rows = signed.selectExpr("*", f"explode(sequence(0, {self.families - 1})) AS family")
+        rows = rows.withColumn("keys", F.slice("keys", F.col("family") * _FAMILY_TABLES + 1, _FAMILY_TABLES))
+        cell = f"shiftleft(bigint(family), {self.cell_bits}) + shiftright(keys[0], {self.bits - self.cell_bits})"
+        return rows.withColumn("tile", F.expr(cell))
+
+    def members(self, suspects: DataFrame) -> DataFrame:
+        """One row with ``table_no`` and ``bucket`` for each bit that is set in a signed suspect's ``tables``."""
+        places = suspects.selectExpr("*", f"explode(sequence(0, {_FAMILY_TABLES - 1})) AS place")
+        table_no = f"family * {_FAMILY_TABLES} + place AS table_no"
+        bucket = f"shiftleft(bigint(table_no), {self.bits}) + keys[table_no] AS bucket"
+        return places.where("bit_get(tables, place) = 1").selectExpr("id", "sketch", table_no, bucket)
 
 
 def embedding_components(
@@ -69,6 +93,7 @@ def embedding_components(
     *,
     miss_rate: float = 1e-4,
     block_rows: int = 512,
+    cell_rows: int = 1 << 18,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -79,37 +104,63 @@ def embedding_components(
     links reach) and ``kept`` (it is that). Vectors that are null, zero or hold null or non-finite components link with
     nothing. Shorter vectors are filled up with zeros. Rows with the same id count once, and rows without an id not at
     all. An empty table gives no rows, and other columns are ignored.
+
+    A task holds the sketches of at most ``cell_rows`` vectors, or two blocks of about ``block_rows`` vectors. All
+    members of a larger cell are suspects, so neither limit loses a link.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold is a cosine between 0 and 1")
     vectors = usable_vectors(table, id_col, vector_col)
     sign_hash = SignHash.sized(vectors.count, vectors.width, threshold, miss_rate, seed)
-    columns = f"id long, vector {dict(vectors.rows.dtypes)['vector']}, keys array<long>, sketch array<long>"
-    signed = materialise(vectors.rows.mapInArrow(sign_hash.apply, columns))
+    signed = materialise(vectors.rows.mapInArrow(sign_hash.apply, "id long, keys array<long>, sketch array<long>"))
+    suspects = materialise(_suspects(sign_hash.cells(signed), threshold, cell_rows, block_rows))
+    different, copies = collapse_copies(vectors.rows.join(suspects.select("id").distinct(), "id", "semi"))
+    involved = materialise(different.join(signed, "id"))
+    members = materialise(sign_hash.members(suspects.join(involved, "id")))
+    links = materialise(_links(members, involved, vectors.width, threshold, block_rows))
+
+    totals = links.groupBy("id").agg(F.sum("n_links").alias("linked"))
+    linked = materialise(totals.join(connected_components(links.select("id", "other").distinct()), "id"))
+    ids = table.select(F.col(id_col).cast("long").alias("id")).dropna().distinct()
+    standing_in = ids.join(copies, "id", "left").selectExpr("id AS vec_id", "coalesce(original, id) AS id")
+    return standing_in.join(linked, "id", "left").selectExpr(
+        "vec_id",
+        "coalesce(linked, 0) AS n_links",
+        "coalesce(component, vec_id) AS component_id",
+        "component_id = vec_id AS kept",
+    )
+
+
+def _numbers(signs: np.ndarray, bits: int) -> np.ndarray:
+    return signs.reshape(len(signs), -1, bits) @ (1 << np.arange(bits))
+
+
+def _suspects(cells: DataFrame, threshold: float, cell_rows: int, crowd: int) -> DataFrame:
+    """``id``, ``family``, and one bit in ``tables`` for each of its tables in which the vector may have a link."""
+    overfull = materialise(cells.groupBy("tile").count().where(F.col("count") > cell_rows))
+    screen = partial(_screen_cell, threshold=threshold, crowd=crowd)
+    screened = map_numbered_tiles(cells.join(overfull, "tile", "anti"), screen, "id long, family int, tables int")
+    return screened.union(cells.join(overfull, "tile", "semi").select("id", "family", F.lit(2**_FAMILY_TABLES - 1)))
+
 
-    balls = materialise(_balls(sign_hash.members(signed), signed, vectors.width, threshold, block_rows))
-    tiles = deal_tiles(sign_hash.members(signed.join(balls, "id", "left")).withColumn("cost", F.lit(1)), block_rows)
+def _links(members: DataFrame, vectors: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of ``id``, an ``other`` that it reaches, and its ``n_links`` in a tile, a ball or among copies."""
+    weights = vectors.select("id", "weight")
+    balls = materialise(_balls(members, vectors, width, threshold, block_rows).join(weights, "id"))
+    tiles = deal_tiles(members.join(balls, "id", "left").withColumn("cost", F.lit(1)), block_rows)
     likely = map_tiles(
         tiles.select("tile", "id", "side", "table_no", "group", "sketch"),
         partial(_screen, threshold=threshold),
         "tile long, id long, side byte, table_no int, group long",
     )
     found = map_tiles(
-        likely.join(signed.drop("sketch").hint("merge"), "id"),
-        partial(_compare, width=vectors.width, threshold=threshold),
+        likely.join(vectors.drop("sketch").hint("merge"), "id"),
+        partial(_compare, width=width, threshold=threshold),
         "id long, other long, n_links long",
     )
-
-    ball_sizes = materialise(balls.groupBy("group").agg((F.count("*") - 1).alias("n_links")))
-    links = materialise(found.union(balls.join(ball_sizes, "group").select("id", "group", "n_links")))
-    ids = table.select(F.col(id_col).cast("long").alias("id")).dropna().distinct()
-    counted = ids.join(links.groupBy("id").agg(F.sum("n_links").alias("linked")), "id", "left")
-    return counted.join(connected_components(links.select("id", "other").distinct()), "id", "left").selectExpr(
-        "id AS vec_id",
-        "coalesce(linked, 0) AS n_links",
-        "coalesce(component, id) AS component_id",
-        "component_id = id AS kept",
-    )
+    ball_sizes = materialise(balls.groupBy("group").agg(F.sum("weight").alias("total")))
+    in_balls = balls.join(ball_sizes, "group").selectExpr("id", "group", "total - weight")
+    return found.union(in_balls).union(weights.where("weight > 1").selectExpr("id", "id AS other", "weight - 1"))
 
 
 def _balls(members: DataFrame, vectors: DataFrame, width: int, threshold: float, crowd: int) -> DataFrame:
@@ -141,13 +192,35 @@ def _open_pairs(tile: pa.RecordBatch) -> np.ndarray:
     return pairs
 
 
-def _screen(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """Keep the rows with a partner whose sketch differs by less than six deviations more than at the threshold."""
+def _rows_of(tile: pa.RecordBatch, column: str) -> np.ndarray:
+    return tile[column].flatten().to_numpy().reshape(len(tile), -1)
+
+
+def _alike(sketches: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs whose sketches differ by less than six deviations more than at the threshold."""
     flips = math.acos(threshold) / math.pi
-    most = _SKETCH_BITS * flips + 6 * math.sqrt(_SKETCH_BITS * flips * (1 - flips)) + 2
-    bits = np.unpackbits(tile["sketch"].flatten().to_numpy().view(np.uint8)).reshape(len(tile), _SKETCH_BITS)
-    signs = bits.astype(np.float32) * 2 - 1
-    likely = (signs @ signs.T >= _SKETCH_BITS - 2 * most) & _open_pairs(tile)
+    most = int(_SKETCH_BITS * flips + 6 * math.sqrt(_SKETCH_BITS * flips * (1 - flips)) + 2)
+    return sum(np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in sketches.view(np.uint64).T) <= most
+
+
+def _screen_cell(cell: pa.RecordBatch, threshold: float, crowd: int) -> pa.RecordBatch:
+    """Mark the tables in which a row first meets a likely partner, or has a bucket of more than ``crowd`` rows."""
+    keys, sketches, tables = _rows_of(cell, "keys"), _rows_of(cell, "sketch"), np.zeros(len(cell), np.int32)
+    for place, own in enumerate(keys.T):
+        order = np.argsort(own)
+        for bucket in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+            if len(bucket) > crowd:
+                tables[bucket] |= 1 << place
+            else:
+                pairs = bucket[np.argwhere(np.triu(_alike(sketches[bucket], threshold), 1))]
+                is_new = (keys[pairs[:, 0], :place] != keys[pairs[:, 1], :place]).all(axis=1)
+                tables[pairs[is_new]] |= 1 << place
+    return cell.select(["id", "family"]).append_column("tables", pa.array(tables)).filter(tables > 0)
+
+
+def _screen(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Keep the rows that have a likely partner in the tile."""
+    likely = _alike(_rows_of(tile, "sketch"), threshold) & _open_pairs(tile)
     return tile.drop_columns("sketch").filter(likely.any(axis=1))
 
 
@@ -155,9 +228,8 @@ def _compare(tile: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBat
     """Each row's links that no earlier table has, and the first row that it reaches by them."""
     units = directions(matrix(tile["vector"], width))
     linked = np.triu(units @ units.T >= threshold) & _open_pairs(tile)
-    keys = tile["keys"].flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in keys.T[: tile["table_no"][0].as_py()]:
+    for earlier in _rows_of(tile, "keys").T[: tile["table_no"][0].as_py()]:
         linked &= earlier[:, None] != earlier
     linked |= linked.T
-    ids, roots = tile["id"].to_numpy(), local_roots(linked)
-    return pa.record_batch({"id": ids, "other": ids[roots], "n_links": linked.sum(axis=1)}).filter(roots >= 0)
+    ids, roots, n_links = tile["id"].to_numpy(), local_roots(linked), linked @ tile["weight"].to_numpy()
+    return pa.record_batch({"id": ids, "other": ids[roots], "n_links": n_links}).filter(roots >= 0)
