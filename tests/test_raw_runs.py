@@ -10,8 +10,8 @@ from tests.support.awkward_study import head, volume_rows
 from tests.support.plans import plans_of_writes, scans_of
 from tests.support.tables import as_pandas, assert_same_rows, by_sql, read_rows, setting, write_study
 from voxelmill.operators.slabs import SLAB_VOXELS_SETTING, to_volumes
-from voxelmill.plans.images import skull_strip_runs
-from voxelmill.plans.raw_runs import preprocess_raw_runs, scanner_noise_beyond_margin
+from voxelmill.plans.images import despike_about_trend, skull_strip_runs
+from voxelmill.plans.raw_runs import preprocess_raw_runs, preprocess_restless_runs, scanner_noise_beyond_margin
 from voxelmill.sinks.store import Store
 
 SHAPE = (12, 16, 14)
@@ -106,3 +106,33 @@ def test_a_lurch_of_the_head_stays_out_of_the_search_beyond_the_margin(spark, tm
         return [row.t for row in scanner_noise_beyond_margin(spark, data, **radii).where("is_outlier").collect()]
 
     assert 20 in flagged(erosion_mm=0, margin_mm=0) and flagged() == [8]
+
+
+def test_restless_runs_get_what_the_margin_the_trend_and_the_rms_jobs_give_alone(spark, tmp_path):
+    series = np.array([head(SHAPE, (0, 1.5 * (t == 20), 0), 0.6) * (1 + t / 300) for t in range(30)])
+    series += np.random.default_rng(0).normal(12, 2, series.shape)
+    series[8, 2] += 150
+    rows = volume_rows(1, "Rest", series) + volume_rows(1, "GNG1", series[:3]) + volume_rows(1, "GNG2", 0 * series[:2])
+    data, store = write_study(tmp_path / "data", {"raw_volumes": rows}), Store(spark, tmp_path / "restless_prepared")
+    with setting(spark, SLAB_VOXELS_SETTING, 1000):
+        volumes = as_pandas(preprocess_restless_runs(spark, data, tmp_path)).sort_values(["run", "t"])
+    rest = volumes[volumes.run == "Rest"]
+    assert len(volumes) == 35 and list(volumes.t[volumes.by_noise]) == [8]
+    assert rest.t[rest.abs_rms.idxmax()] in (20, 21)
+
+    realigned, masks = (store.read(table).toArrow().to_pylist() for table in ("realigned", "masks"))
+    rms = by_sql(data, "pose_rms_outliers", motion_params=realigned).drop(columns=["cutoff", "is_outlier"])
+    assert_same_rows(volumes[rms.columns], rms, atol=1e-5)
+    (steps,) = (tmp_path / "restless_prepared").glob("rms/*/1/*/Rest_rel.rms")
+    assert np.loadtxt(steps) == pytest.approx(rest.fdrms.to_numpy()[1:], abs=1e-6)
+
+    def rest_image(slabs) -> np.ndarray:
+        return np.array([row.vox for row in to_volumes(slabs.where("run = 'Rest'")).orderBy("t").collect()])
+
+    aligned = write_study(tmp_path / "aligned", {"bold_volumes": realigned, "run_masks": masks})
+    despike_about_trend(spark, aligned, tmp_path)
+    images, brain = store.read("images"), brute_force.mask(aligned, (1, "Rest")).ravel()
+    despiked = rest_image(images.withColumn("series", images.despiked))[:, brain]
+    alone = rest_image(Store(spark, tmp_path / "trend_despiked").read("images"))[:, brain]
+    assert np.abs(despiked - alone).max() < 0.01
+    assert np.abs(despiked - brute_force.images(aligned)[1, "Rest"].reshape(30, -1)[:, brain]).max() > 10

@@ -16,7 +16,7 @@ from voxelmill.functions.histograms import HISTOGRAM, histogram, merge
 from voxelmill.functions.kernels import fold_groups, map_rows, unmask
 from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators import intensity, smoothing
-from voxelmill.operators.despiking import SPIKE_FROM, column_medians, despike_series
+from voxelmill.operators.despiking import SPIKE_FROM, Despiker, column_medians, despike_series
 from voxelmill.operators.passes import Pass, run_passes
 from voxelmill.operators.regions import TISSUE_SUMS, TISSUES, tissue_aggregates, tissue_sums
 from voxelmill.operators.slabs import to_voxels
@@ -28,20 +28,23 @@ _COUNTS = "n_brain int, n_despiked bigint, intact_voxels int"
 _SIGNALS = f"{intensity.MEASURES}, {TISSUE_SUMS}, {_COUNTS}"
 
 
-def prepare(halo_slabs: DataFrame, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM) -> DataFrame:
+def prepare(
+    halo_slabs: DataFrame, half_width_mm: float = SMOOTHING_HALF_WIDTH_MM, despike: Despiker = despike_series
+) -> DataFrame:
     """The ``masked``, the ``despiked`` and the smoothed ``series`` of slabs with a halo and all three masks.
 
     Each row also holds what ``run_signals`` adds up. Runs without brain voxels have no images. The smoothed image is
     what models are fitted to, so it keeps double precision. Both passes despike, which costs less than a shuffle.
     """
     levels = Pass(
-        _count_slab,
+        partial(_count_slab, despike=despike),
         f"{HISTOGRAM}, despiked_levels array<double>, despiked_counts array<bigint>",
         _run_levels,
         "threshold double, brightness double",
     )
     images = f"{smoothing.SMOOTHED}, masked binary, despiked binary, {_SIGNALS}"
-    return run_passes(halo_slabs, levels, Pass(partial(_prepare_slab, half_width_mm=half_width_mm), images))
+    prepare_slab = partial(_prepare_slab, half_width_mm=half_width_mm, despike=despike)
+    return run_passes(halo_slabs, levels, Pass(prepare_slab, images))
 
 
 def measure(masked_slabs: DataFrame) -> DataFrame:
@@ -100,9 +103,9 @@ def preparation_report(nuisance: DataFrame, prepared: DataFrame) -> DataFrame:
     return runs.select(*RUN_KEY, "status", "n_volumes", *named(n_outliers="size(spikes)", **if_masked))
 
 
-def _count_slab(series: np.ndarray, brain: np.ndarray, halo_voxels: int, n_voxels: int) -> dict:
+def _count_slab(series: np.ndarray, brain: np.ndarray, halo_voxels: int, n_voxels: int, *, despike: Despiker) -> dict:
     own = slice(halo_voxels, halo_voxels + n_voxels)
-    despiked = histogram(despike_series(series[:, own][:, brain[own]])[0])
+    despiked = histogram(despike(series[:, own][:, brain[own]])[0])
     original = intensity.count_levels(series[:, own], brain[own])
     return original | {f"despiked_{name}": part for name, part in despiked.items()}
 
@@ -129,9 +132,10 @@ def _prepare_slab(
     n_voxels: int,
     *,
     half_width_mm: float,
+    despike: Despiker,
 ) -> dict:
     own = slice(halo_voxels, halo_voxels + n_voxels)
-    values, spikiness = despike_series(series[:, brain])
+    values, spikiness = despike(series[:, brain])
     despiked = unmask(values, brain)[:, own]
     signals = intensity.measure_changes(series[:, own], brain[own], threshold)
     signals |= tissue_sums(despiked, csf[own], wm[own])

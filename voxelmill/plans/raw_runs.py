@@ -1,5 +1,9 @@
 """From unaligned scanner images to prepared images and outlier regressors, with nothing else supplied."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +12,12 @@ from voxelmill.functions.labels import task_of
 from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators import (
     components,
+    despiking,
     intensity,
     motion,
     outliers,
     outline,
+    poses,
     preparation,
     realignment,
     regions,
@@ -32,11 +38,24 @@ from voxelmill.protocol import (
     SLICE_ORDER,
     TASK_KEY,
     VOLUME_KEY,
+    WHOLE_HEAD_RADIUS_MM,
 )
 from voxelmill.sinks.store import Batch, Outputs, materialise
 from voxelmill.sources.study import Study
 
 
+@dataclass(frozen=True)
+class _Recipe:
+    """How raw runs are prepared. ``background`` gives their slabs with the mask ``outside``, where noise is sought."""
+
+    slice_order: SliceOrder
+    background: Callable[[Scans], DataFrame]
+    despike: despiking.Despiker = despiking.despike_series
+    with_rms: bool = False
+    # Further values whose change renews the stored runs.
+    settings: tuple[float, ...] = ()
+
+
 def preprocess_raw_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, slice_order: SliceOrder = SLICE_ORDER
 ) -> DataFrame:
@@ -49,17 +68,33 @@ def preprocess_raw_runs(
 
     Returns the measures. ``residual_mad`` tells how much the brain's voxels still vary after realignment.
     """
-    study, outputs = Study(spark, data_dir), Outputs(spark, out_dir)
-    store = outputs.store("raw_prepared", RUN_KEY)
+    recipe = _Recipe(slice_order, _beyond_faint_body)
+    return _refresh_runs(Study(spark, data_dir), Outputs(spark, out_dir), "raw_prepared", recipe)
 
-    def build(batch: Batch, pending: DataFrame) -> None:
-        _prepare_runs(batch, study, pending, slice_order)
 
-    # The runs of a task share their target, so a change in one of them renews them all.
-    runs = derive(image_digests(study, "raw_volumes", outputs.store("raw_digests", RUN_KEY)), task=task_of())
-    tasks = fingerprint(TASK_KEY, derive(runs, settings=literal(repr([slice_order, *PREPARATION_SETTINGS]))))
-    refresh(store, runs.drop("fingerprint").join(tasks, list(TASK_KEY)), build, values=slabs.RUN_VALUES)
-    return store.read("volumes").join(runs, list(RUN_KEY), "semi")
+def preprocess_restless_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    slice_order: SliceOrder = SLICE_ORDER,
+    erosion_mm: float = BODY_EROSION_MM,
+    margin_mm: float = BODY_MARGIN_MM,
+) -> DataFrame:
+    """Do the work of ``preprocess_raw_runs`` with the methods that suit restless heads and drifting scanners.
+
+    Scanner spikes are sought beyond the margin of ``body_outline_margin``, voxels are despiked as in
+    ``despike_about_trend``, and every volume gets ``fdrms`` and ``abs_rms`` from the run's own realignment, as in
+    ``pose_rms_outliers``. The store ``restless_prepared`` has the same tables, and both series as files below ``rms``.
+    A run with nothing outside its outline has no scanner spikes, and one too short for a trend is not despiked.
+    """
+    recipe = _Recipe(
+        slice_order,
+        partial(_beyond_margin, erosion_mm=erosion_mm, margin_mm=margin_mm),
+        despiking.despike_series_about_trend,
+        with_rms=True,
+        settings=(float(erosion_mm), float(margin_mm), WHOLE_HEAD_RADIUS_MM),
+    )
+    return _refresh_runs(Study(spark, data_dir), Outputs(spark, out_dir), "restless_prepared", recipe)
 
 
 def body_outline_margin(
@@ -97,9 +132,22 @@ def scanner_noise_beyond_margin(
     """
     study = Study(spark, data_dir)
     scans = Scans(study.with_tables(bold_volumes=study["raw_volumes"]))
-    outlines = materialise(outline.body_outlines(_unaligned_brains(scans.volumes), erosion_mm, margin_mm))
     with Outputs(spark, out_dir).store("margin_noise").batch() as batch:
-        return write_noise_components(batch, outline.with_outside_mask(scans.slabs, outlines), scans.lengths)
+        return write_noise_components(batch, _beyond_margin(scans, erosion_mm, margin_mm), scans.lengths)
+
+
+def _refresh_runs(study: Study, outputs: Outputs, name: str, recipe: _Recipe) -> DataFrame:
+    """Prepare the runs that the store of that name lacks or holds out of date, and return the measures of all."""
+    store, settings = outputs.store(name, RUN_KEY), [recipe.slice_order, *PREPARATION_SETTINGS, *recipe.settings]
+
+    def build(batch: Batch, pending: DataFrame) -> None:
+        _prepare_runs(batch, study, pending, recipe)
+
+    # The runs of a task share their target, so a change in one of them renews them all.
+    runs = derive(image_digests(study, "raw_volumes", outputs.store("raw_digests", RUN_KEY)), task=task_of())
+    tasks = fingerprint(TASK_KEY, derive(runs, settings=literal(repr(settings))))
+    refresh(store, runs.drop("fingerprint").join(tasks, list(TASK_KEY)), build, values=slabs.RUN_VALUES)
+    return store.read("volumes").join(runs, list(RUN_KEY), "semi")
 
 
 def _unaligned_brains(volumes: DataFrame, brightness: float = stripping.BRAIN_BRIGHTNESS) -> DataFrame:
@@ -107,20 +155,21 @@ def _unaligned_brains(volumes: DataFrame, brightness: float = stripping.BRAIN_BR
     return stripping.find_brains(means, brightness)
 
 
-def _prepare_runs(batch: Batch, study: Study, pending: DataFrame, slice_order: SliceOrder) -> None:
+def _prepare_runs(batch: Batch, study: Study, pending: DataFrame, recipe: _Recipe) -> None:
     """Images are shuffled three times: into slabs for the noise, along time to be realigned, and into slabs again."""
     volumes = study["raw_volumes"].join(pending, list(RUN_KEY), "semi")
     checked = batch.write("integrity", slabs.run_integrity(volumes))
     # These are no more runs than the batch has keys.
     usable = F.broadcast(materialise(checked.where("problem IS NULL").select(*RUN_KEY)))
     unaligned = Scans(study.with_tables(bold_volumes=study["raw_volumes"]), among=usable)
-    finding_noise = batch.add("noise", _scanner_spikes(unaligned))
+    noise = components.decompose(recipe.background(unaligned), "outside")
+    finding_noise = batch.add("noise", components.course_spikes(noise).where("is_outlier"))
 
-    realigned = batch.write("realigned", realignment.realign(unaligned.volumes, slice_order))
+    realigned = batch.write("realigned", realignment.realign(unaligned.volumes, recipe.slice_order))
     study = study.with_tables(bold_volumes=realigned, motion_params=realigned)
     masks = batch.write("masks", stripping.as_run_masks(stripping.find_brains(stripping.mean_of_volumes(realigned))))
     scans = Scans(study.with_tables(run_masks=masks))
-    images = batch.write("images", preparation.prepare(scans.with_all_masks(scans.halo_slabs)))
+    images = batch.write("images", preparation.prepare(scans.with_all_masks(scans.halo_slabs), despike=recipe.despike))
 
     signals = batch.cache(preparation.run_signals(images))
     dvars = outliers.flag_steps(signals.where("steps IS NOT NULL"), "dvars")
@@ -136,16 +185,29 @@ def _prepare_runs(batch: Batch, study: Study, pending: DataFrame, slice_order: S
         dvars.select(*VOLUME_KEY, "dvars"),
         on=VOLUME_KEY,
     )
+    if recipe.with_rms:
+        series = merge_join(series, _write_rms(batch, scans), on=VOLUME_KEY)
     sources = {f"by_{source}": f"array_contains({source}_spikes, t)" for source in ("fd", "dvars", "noise")}
     measures = [*series.columns, *named(**sources, spike_no=outliers.SPIKE_NO), "n_brain", "residual_mad"]
     batch.add("volumes", merge_join(series, runs, on=RUN_KEY).select(*measures))
 
 
-def _scanner_spikes(unaligned: Scans) -> DataFrame:
+def _beyond_faint_body(unaligned: Scans) -> DataFrame:
     """Spikes belong to the scanner's grid, so they are sought before realignment, away from wherever the head went."""
     bodies = materialise(stripping.as_run_masks(_unaligned_brains(unaligned.volumes, stripping.BODY_BRIGHTNESS)))
-    background = regions.with_outside_mask(unaligned.slabs, bodies)
-    return components.course_spikes(components.decompose(background, "outside")).where("is_outlier")
+    return regions.with_outside_mask(unaligned.slabs, bodies)
+
+
+def _beyond_margin(unaligned: Scans, erosion_mm: float, margin_mm: float) -> DataFrame:
+    outlines = materialise(outline.body_outlines(_unaligned_brains(unaligned.volumes), erosion_mm, margin_mm))
+    return outline.with_outside_mask(unaligned.slabs, outlines)
+
+
+def _write_rms(batch: Batch, scans: Scans) -> DataFrame:
+    """Write the RMS displacement of the runs as text, and return it per volume."""
+    runs = batch.cache(poses.rms_displacement(scans.motion))
+    batch.add_text("rms", poses.series_files(runs))
+    return outliers.flag_steps(runs, "fdrms", alongside=["abs_rms"]).select(*VOLUME_KEY, "fdrms", "abs_rms")
 
 
 def _run_report(flagged: DataFrame, realigned: DataFrame, images: DataFrame, signals: DataFrame) -> DataFrame:
