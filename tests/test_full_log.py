@@ -3,10 +3,12 @@
 import csv
 
 from tests.support.awkward_study import drop
+from tests.support.drop_folder import deliver
 from tests.support.tables import assert_same_rows, by_sql, write_study
 from voxelmill.operators.full_log import DECLARED
 from voxelmill.plans.logs import clean_log_files, full_width_clean_log
 from voxelmill.sinks.store import Store
+from voxelmill.streaming.evolving_log import STORE, read_full_log, stream_full_log
 
 # Each column's header, and its cells in two lines.
 FIRST = [
@@ -73,3 +75,28 @@ def test_logs_as_wide_as_real_ones_and_none_at_all(spark, tmp_path):
     assert dict(described.select("clean_name", "max_number").collect()) == {
         f"Screen{no}OnsetTime": no for no in range(600)
     }
+
+
+def test_streamed_columns_widen_and_narrow_again_while_other_sessions_stay_untouched(spark, tmp_path):
+    folder, store = tmp_path / "drop", Store(spark, tmp_path / STORE)
+
+    def types_after(*files: dict) -> dict[str, str]:
+        for file in files:
+            deliver(folder, file)
+        stream_full_log(spark, str(folder), tmp_path, raw_files=True)
+        return {column.clean_name: column.data_type for column in read_full_log(store)[1]}
+
+    first, second = drop(1, 1, 1, log(FIRST)), drop(2, 2, 1, log([*SECOND, ("New", "x", "")]))
+    before, widened = types_after(first), types_after(second)
+    assert (before["Rate"], before["Note"]) == ("bigint", "bigint")
+    assert widened == before | {"Rate": "double", "Note": "string", "New": "string"}
+    full_width_clean_log(spark, write_study(tmp_path / "data", {"log_drops": [first, second]}), tmp_path / "at_once")
+    streamed, at_once = read_full_log(store)[0], Store(spark, tmp_path / "at_once" / "full_log").read("trials")
+    assert streamed.dtypes == at_once.dtypes
+    assert_same_rows(streamed, at_once)
+
+    corrected, outdated = drop(3, 2, 5, log([*SECOND[:2], ("Rate", "2", "3")])), drop(4, 1, 0, log(SECOND))
+    assert types_after(corrected, outdated, drop(5, 1, 9, "no;usable;header\n1;2;3")) == before
+    rates = read_full_log(store)[0].orderBy("session_id", "line_no").select("Rate")
+    assert [rate for (rate,) in rates.collect()] == [1, 0, 2, 3]
+    assert spark.read.parquet(f"{store.path}/trials").where("session_id = 1").count() == 2

@@ -25,11 +25,11 @@ from voxelmill.plans import (
 from voxelmill.plans.scans import METRIC_MASKS
 from voxelmill.session import session_builder
 from voxelmill.sources.study import INPUT_SETTING
-from voxelmill.streaming import folder_intake, monitors
+from voxelmill.streaming import evolving_log, folder_intake, monitors
 
 _MODULES = (
     *(study, raw_runs, stored_images, intake, logs, events, motion, outliers),
-    *(images, anatomy, design, models, quality, folder_intake, monitors),
+    *(images, anatomy, design, models, quality, folder_intake, monitors, evolving_log),
 )
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
@@ -70,6 +70,7 @@ _OPTIONS = {
     "mask": {"choices": METRIC_MASKS},
     "patterns": {"nargs": "+"},
     "eroded": {"action": "store_true"},
+    "raw_files": {"action": "store_true"},
 }
 
 

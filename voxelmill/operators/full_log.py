@@ -40,21 +40,25 @@ class ExtraColumn(NamedTuple):
     stored_name: str
 
 
-def extra_columns(logs: DataFrame) -> list[ExtraColumn]:
-    """The undeclared columns of judged logs, in the order of their names. One without any value holds strings.
-
-    Spark ignores the case of names. So ``trial_ID`` after ``Trial_id`` is stored as ``trial_ID[2]``, and so is any name
-    that the declared table has itself. No clean name has brackets, so these never clash in turn.
-    """
-    files = derive_once(logs, extra=_EXTRA_NAMES)
-    files = derive_once(files, places="transform(extra, name -> int(array_position(names, name)) - 1)")
-    lines = files.selectExpr("extra", "places", "explode(filter(lines, (line, i) -> faults[i] IS NULL)) AS line")
+def column_widths(logs: DataFrame) -> DataFrame:
+    """Per session of judged logs and extra column ``name``: how wide a type its cells need, or null without any."""
+    good_lines = "explode(filter(lines, (line, i) -> faults[i] IS NULL)) AS line"
+    lines = _with_extra_places(logs).selectExpr("session_id", "extra", "places", good_lines)
     cells = derive_once(lines, cells=r"split(line, '\t')").selectExpr("*", "posexplode(places) AS (no, place)")
     width = f"""
         CASE WHEN cell = '' THEN NULL WHEN cell RLIKE {_WHOLE_NUMBER} THEN 0
              WHEN {number("cell")} IS NOT NULL THEN 1 ELSE 2 END"""
-    widest = derive(cells, name="extra[no]", cell="cells[place]").groupBy("name").agg(*named(width=f"max({width})"))
+    by_column = derive(cells, name="extra[no]", cell="cells[place]").groupBy("session_id", "name")
+    return by_column.agg(*named(width=f"max({width})"))
+
 
+def extra_columns(widths: DataFrame) -> list[ExtraColumn]:
+    """The columns that fit all ``column_widths``, in the order of their names. One without any value holds strings.
+
+    Spark ignores the case of names. So ``trial_ID`` after ``Trial_id`` is stored as ``trial_ID[2]``, and so is any name
+    that the declared table has itself. No clean name has brackets, so these never clash in turn.
+    """
+    widest = widths.groupBy("name").agg(F.max("width"))
     # Stores use "batch" themselves, and backticks and stars cannot stand in a column reference.
     taken, columns = {_folded(name) for name in (*DECLARED, "batch")}, []
     for name, width in sorted(widest.collect()):
@@ -85,6 +89,28 @@ def full_trials(logs: DataFrame, columns: Sequence[ExtraColumn]) -> DataFrame:
     return trials.toDF(*DECLARED, *(column.stored_name for column in columns))
 
 
+def untyped_trials(logs: DataFrame) -> DataFrame:
+    """The corrected trial rows of judged logs, with their filled ``extra_cells`` as a map from clean name to text.
+
+    This form has the same schema whatever the logs hold, so sessions can be stored one at a time.
+    """
+    cells = "map_from_arrays(extra, transform(places, place -> get(cells, place)))"
+    filled = f"map_filter({cells}, (name, cell) -> cell != '') AS extra_cells"
+    return correct(read_trials(_with_extra_places(logs), filled)).select(*DECLARED, "extra_cells")
+
+
+def typed_trials(untyped: DataFrame, columns: Sequence[ExtraColumn]) -> DataFrame:
+    """Turn ``untyped_trials`` into ``full_trials``."""
+    cells = {column: F.try_element_at("extra_cells", F.lit(column.clean_name)) for column in columns}
+    typed = (cell.cast(column.data_type).alias(column.stored_name) for column, cell in cells.items())
+    return untyped.select(*DECLARED, *typed)
+
+
+def with_extra_names(logs: DataFrame) -> DataFrame:
+    """Add ``extra`` to judged logs: the clean names of their undeclared columns, each once."""
+    return derive_once(logs, extra=_EXTRA_NAMES)
+
+
 def file_layouts(logs: DataFrame, columns: Sequence[ExtraColumn]) -> DataFrame:
     """Per log: the clean names of its ``extra`` columns, and the ``stored`` names of all its columns in file order."""
     known = logs.withColumn("known", column_list(columns))
@@ -130,6 +156,10 @@ def session_files(trials: DataFrame, layouts: DataFrame) -> DataFrame:
     return sessions.select(*named(file_path=f"concat(session_id, '/{LOG_FOLDER}/clean_log.csv')", file_text=text))
 
 
+def _with_extra_places(logs: DataFrame) -> DataFrame:
+    return derive_once(with_extra_names(logs), places="transform(extra, name -> int(array_position(names, name)) - 1)")
+
+
 def _comma_separated(cells: str) -> str:
     quoted = """concat('"', replace(cell, '"', '""'), '"')"""
     return rf"""array_join(transform({cells}, cell -> if(cell RLIKE '[",\r\n]', {quoted}, cell)), ',', '')"""

@@ -71,7 +71,7 @@ def full_width_clean_log(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs(spark, out_dir)
     with screened_logs(Study(spark, data_dir)["log_drops"], outputs) as judged:
         current = judged.where("is_current")
-        columns = full_log.extra_columns(current)
+        columns = full_log.extra_columns(full_log.column_widths(current))
         with outputs.store("full_log").batch() as batch:
             batch.add("columns", spark.range(1).select(F.inline(full_log.column_list(columns))))
             layouts = batch.add("files", full_log.file_layouts(current, columns))

@@ -61,6 +61,11 @@ class Store:
         """The current rows of a table."""
         return self._current_rows(table, dict(self._live_commits()))
 
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """The current rows of several tables as of the same batch, even while another one is being committed."""
+        commits = dict(self._live_commits())
+        return [self._current_rows(table, commits) for table in tables]
+
     def not_in(self, table: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The ``rows`` that no current row of ``table`` equals in the columns ``on``."""
         return rows if self.is_empty() else rows.join(self.read(table), list(on), "anti").select(*rows.columns)
