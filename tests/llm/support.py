@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,16 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or frame.columns).collect()), key=repr)
 
 
+def by_sql(folder: Path, statement: str) -> tuple[list[str], list[tuple]]:
+    """The columns and, in the order of ``tuples``, the rows that DuckDB finds in a corpus."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "conversations"):
+            if (path := folder / f"{name}.parquet").exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        result = connection.sql(statement)
+        return result.columns, sorted(result.fetchall(), key=repr)
+
+
 def prose(rng: random.Random, n_words: int) -> list[str]:
     """Invented words."""
     return [
