@@ -38,8 +38,8 @@ class Folder:
             stream.close()
 
     def publish(self, name: str, text: str) -> None:
-        """Write a new small file that readers see whole or not at all."""
-        draft = f"{name}.draft"
+        """Write a new small file that readers see whole or not at all. A stopped attempt is in nobody's way."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.create(draft, text)
         if not self._files.rename(self._path(self.uri, draft), self._path(self.uri, name)):
             raise OSError(f"cannot publish {self.uri}/{name}")
