@@ -2,12 +2,12 @@
 
 import re
 
-import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import awkward_study, brute_force
 from tests.support.awkward_study import volume_rows
+from tests.support.image_store import assert_holds, noise
 from tests.support.plans import final_plan, plans_of_writes
 from tests.support.tables import as_pandas, assert_same_rows, by_sql, read_rows, setting, write_study
 from voxelmill.operators import intensity
@@ -22,19 +22,6 @@ from voxelmill.sources.study import Study
 RUN = brute_force.RUN
 
 
-def noise(seed: int, n_volumes: int, nz: int = 4) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 4096, (n_volumes, nz, 3, 5))
-
-
-def by_volume(rows: list[dict]) -> dict[tuple, dict]:
-    return {(row["session_id"], row["run"], row["t"]): row for row in rows}
-
-
-def assert_holds(store: ImageStore, rows: list[dict]) -> None:
-    stored = store.volumes().toArrow().to_pylist()
-    assert by_volume(stored) == by_volume(rows) and len(stored) == len(by_volume(rows))
-
-
 def test_the_analyses_equal_those_of_the_input_table(spark, study, tmp_path):
     summary, results = image_store_analyses(spark, study, tmp_path), Store(spark, tmp_path / "stored_analyses")
     dvars, fits = by_sql(study, "dvars_outliers"), as_pandas(first_level_glm(spark, study))
@@ -69,6 +56,34 @@ def test_a_later_job_needs_neither_the_input_nor_the_catalog_and_moves_no_image(
         assert ways and not any(re.search("Exchange|Sort", way) for way in ways)
 
 
+def test_only_runs_with_a_changed_input_are_analysed_again(spark, awkward, tmp_path):
+    before, tables = as_pandas(image_store_analyses(spark, awkward, tmp_path)), awkward_study.tables()
+    fitted = sorted(before[before.n_estimates > 0][RUN].itertuples(index=False, name=None))
+    rescanned, unmasked, moved = fitted[:3]
+
+    def change(table, run, column, new):
+        rows = tables[table]
+        tables[table] = [row | {column: new(row)} if (row["session_id"], row["run"]) == run else row for row in rows]
+
+    change("bold_volumes", rescanned, "vox", lambda row: row["vox"][::-1])
+    change("run_masks", unmasked, "weights", lambda row: [0.0] * len(row["weights"]))
+    change("motion_params", moved, "tx", lambda row: 5.0 * (row["t"] == 3))
+    changed = write_study(tmp_path / "changed", tables)
+    assert_same_rows(image_store_analyses(spark, changed, tmp_path), image_store_analyses(spark, changed))
+
+    def analysed_in(batch):
+        return set(spark.read.parquet(f"{tmp_path}/stored_analyses/runs/batch={batch}").select(RUN).collect())
+
+    assert analysed_in(2) == {rescanned, unmasked, moved}
+    analyse_stored_images(spark, changed, tmp_path)
+    assert not (tmp_path / "stored_analyses/runs/batch=3").exists()
+
+    tables["trial_log"] = [row for row in tables["trial_log"] if row["session_id"] != rescanned[0]]
+    unlogged = analyse_stored_images(spark, write_study(tmp_path / "unlogged", tables), tmp_path)
+    assert {session for session, _ in analysed_in(3)} == {rescanned[0]}
+    assert unlogged.where(f"session_id = {rescanned[0]} AND n_estimates > 0").isEmpty()
+
+
 def test_deliveries_add_and_replace_whole_runs_in_any_order(spark, awkward, tmp_path):
     first = volume_rows(1, "Rest", noise(1, 6)) + volume_rows(1, "GNG1", noise(2, 4))
     smaller, other, broken = (volume_rows(n, "Rest", noise(3 + n, 3, nz=1)) for n in (1, 2, 3))

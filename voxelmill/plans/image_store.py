@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.functions.columns import derive, named
 from voxelmill.functions.shuffles import merge_join, n_partitions
@@ -29,6 +30,9 @@ from voxelmill.sinks.files import Folder
 from voxelmill.sinks.store import MAX_LIVE_BATCHES, Batch, Store, materialise
 from voxelmill.sources.study import Study
 
+# Where the jobs keep the store within their output folder.
+FOLDER = "image_store"
+
 _LAYOUT = "_layout.json"
 _SLABS = """
     session_id bigint, run string, slab int, nx int, ny int, nz int, voxel_mm double,
@@ -65,7 +69,7 @@ class ImageStore:
         portions, and after a stop the finished ones count as unchanged.
         """
         runs, outcome = _describe(volumes), "coalesce(problem, 'added')"
-        if not self._index.is_empty():
+        if not self.is_empty():
             runs = runs.join(self.runs().selectExpr(*RUN_KEY, "content AS stored"), list(RUN_KEY), "left")
             outcome = """
                 CASE WHEN problem IS NOT NULL THEN problem WHEN stored IS NULL THEN 'added'
@@ -87,36 +91,45 @@ class ImageStore:
         with self._own_layout(), self._index.batch() as batch:
             batch.add(INPUTS, self._index.read(INPUTS))
             batch.add("runs", derive(self.runs(), load=str(batch.number)))
-            self._files.write(self._current_slabs(self.runs()), batch.number)
+            self._files.write(self._current_slabs(), batch.number)
 
-    def runs(self) -> DataFrame:
-        """The index: each stored run with its size, its subject, when its volumes were taken, and its ``load``."""
-        return self._index.read("runs")
+    def is_empty(self) -> bool:
+        """Whether no load has been finished yet."""
+        return self._index.is_empty()
 
-    def volumes(self) -> DataFrame:
+    def runs(self, among: DataFrame | None = None) -> DataFrame:
+        """The index: each stored run with its size, its subject, when its volumes were taken, and its ``load``.
+
+        Here and below, ``among`` is a table of run keys. Loads that hold none of these runs are not opened.
+        """
+        runs = self._index.read("runs")
+        return runs if among is None else runs.join(among, list(RUN_KEY), "semi")
+
+    def volumes(self, among: DataFrame | None = None) -> DataFrame:
         """The stored images as the rows of ``bold_volumes`` that they came from, each once."""
-        runs = self.runs()
         with self._own_layout():
-            volumes = derive(slabs.to_volumes(self._current_slabs(runs)), vox="CAST(vox AS array<smallint>)")
-        stamps = runs.selectExpr(*RUN_KEY, "subject_id", "posexplode(times) AS (t, acquired_at)")
+            volumes = derive(slabs.to_volumes(self._current_slabs(among)), vox="CAST(vox AS array<smallint>)")
+        stamps = self.runs(among).selectExpr(*RUN_KEY, "subject_id", "posexplode(times) AS (t, acquired_at)")
         columns = ("session_id", "subject_id", "run", "t", "acquired_at", *slabs.GRID, "vox")
         return merge_join(volumes, stamps, on=VOLUME_KEY).select(*columns)
 
     @contextmanager
-    def scans(self, study: Study) -> Iterator[Scans]:
+    def scans(self, study: Study, among: DataFrame | None = None) -> Iterator[Scans]:
         """The study's ``Scans`` with the stored images in place of its own, for plans built in the ``with`` block."""
-        runs = self.runs()
+        runs = self.runs(among)
         with self._own_layout():
-            yield _StoredScans(study, stored_runs=runs, stored_slabs=self._current_slabs(runs))
+            yield _StoredScans(study, among=among, stored_runs=runs, stored_slabs=self._current_slabs(among))
 
     def _own_layout(self, more: dict | None = None) -> AbstractContextManager[None]:
         return changed_settings(self._spark, {slabs.SLAB_VOXELS_SETTING: self._slab_voxels, **(more or {})})
 
-    def _current_slabs(self, runs: DataFrame) -> DataFrame:
+    def _current_slabs(self, among: DataFrame | None = None) -> DataFrame:
         """Replaced versions are left out within their buckets. Asking for an equal batch would make it a join key."""
-        loads = [load for (load,) in runs.select("load").distinct().collect()]
-        stored = slabs.in_buckets(self._files.read(loads), self._n_buckets)
-        if len(loads) > 1:
+        runs = self.runs(among)
+        loads, first, last = runs.selectExpr("collect_set(load)", "min(session_id)", "max(session_id)").first()
+        in_range = self._files.read(loads).where(F.col("session_id").between(F.lit(first), F.lit(last)))
+        stored = slabs.in_buckets(in_range, self._n_buckets)
+        if len(loads) > 1 or among is not None:
             current = slabs.spread(runs, "image_voxels").select(*slabs.SLAB_KEY, "load")
             stored = slabs.attach(stored, current).where("batch >= load").drop("load")
         return derive(stored.drop("batch"), halo_voxels="0", width="n_voxels")

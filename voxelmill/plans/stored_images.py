@@ -1,17 +1,22 @@
 """Jobs that fill the image store (see ``plans.image_store``) and analyse what it holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelmill.functions.arrays import total
-from voxelmill.functions.columns import named
+from voxelmill.functions.columns import literals, named
 from voxelmill.functions.shuffles import merge_join
 from voxelmill.operators import first_level, outliers, preparation, voxel_maps
-from voxelmill.plans.image_store import ImageStore
-from voxelmill.protocol import RUN_KEY
-from voxelmill.sinks.store import Outputs
+from voxelmill.operators.event_files import expected_variables
+from voxelmill.operators.fingerprints import fingerprint
+from voxelmill.operators.slabs import RUN_VALUES
+from voxelmill.plans.image_store import FOLDER, ImageStore
+from voxelmill.plans.incremental import refresh
+from voxelmill.plans.scans import Scans
+from voxelmill.protocol import PREPARATION_SETTINGS, RUN_KEY, SESSION_KEY, TR_MS
+from voxelmill.sinks.store import MAX_LIVE_BATCHES, Batch, Outputs
 from voxelmill.sources.study import Study
-
-_STORE = "image_store"
+from voxelmill.sources.work_files import noise_component_files
 
 
 def load_image_store(
@@ -22,7 +27,7 @@ def load_image_store(
     Other stored runs keep their values, and a broken run is refused. ``n_buckets`` counts only for a new store; it is
     the number of tasks of every later analysis.
     """
-    store = ImageStore.open_or_create(spark, f"{Outputs(spark, out_dir).path}/{_STORE}", n_buckets)
+    store = ImageStore.open_or_create(spark, f"{Outputs(spark, out_dir).path}/{FOLDER}", n_buckets)
     return store.load(Study(spark, data_dir)["bold_volumes"])
 
 
@@ -31,19 +36,19 @@ def analyse_stored_images(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
     ``bold_volumes`` is not needed, and no image is shuffled. ``stored_analyses`` gets the ``dvars`` series with the
     ``flagged`` volumes, the ``tsnr`` maps, the first-level ``maps`` with a report on the ``fits``, and the ``runs``.
+    A run is analysed again only if its image or another of its inputs has changed, and finished work survives a stop.
     """
-    outputs = Outputs(spark, out_dir)
-    images, results = ImageStore(spark, f"{outputs.path}/{_STORE}"), outputs.store("stored_analyses")
-    with images.scans(Study(spark, data_dir)) as scans, results.batch() as batch:
-        tsnr = batch.add("tsnr", voxel_maps.temporal_maps(scans.brain_slabs, keep=["brain"]))
-        measured = batch.write("signals", preparation.measure(scans.with_all_masks(scans.slabs)))
-        steps = preparation.run_signals(measured).where("steps IS NOT NULL")
-        dvars = batch.add("dvars", outliers.flag_steps(steps, "dvars"))
-        nuisance = scans.nuisance_from(measured)
-        maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, nuisance))
-        batch.add("fits", first_level.fit_report(maps))
-        batch.add("flagged", outliers.flagged_volumes(dvars.result()))
-        return batch.write("runs", _run_summaries(scans.lengths, dvars.result(), tsnr.result(), maps))
+    outputs, study = Outputs(spark, out_dir), Study(spark, data_dir)
+    images, results = ImageStore(spark, f"{outputs.path}/{FOLDER}"), outputs.store("stored_analyses", RUN_KEY)
+
+    def build(batch: Batch, pending: DataFrame) -> None:
+        trials = study["trial_log"].join(pending, "session_id", "semi")
+        with images.scans(study.with_tables(trial_log=trials), among=pending) as scans:
+            _analyse(batch, scans)
+
+    refresh(results, _analysis_inputs(study, images.runs()), build, values=RUN_VALUES)
+    results.compact(MAX_LIVE_BATCHES)
+    return results.read("runs")
 
 
 def image_store_analyses(
@@ -58,6 +63,32 @@ def image_store_analyses(
     return analyse_stored_images(spark, data_dir, out_dir)
 
 
+def _analysis_inputs(study: Study, runs: DataFrame) -> DataFrame:
+    """Each run's size and a fingerprint of all that its results depend on. The index stands in for the image."""
+    keys = runs.select(*RUN_KEY)
+    inputs = fingerprint(
+        RUN_KEY,
+        runs.select(*RUN_KEY, "content", *named(settings=f"array({literals([*PREPARATION_SETTINGS, TR_MS])})")),
+        study["run_masks"],
+        study["motion_params"],
+        noise_component_files(study["work_files"]).select(*RUN_KEY, "suffix", "body"),
+        keys.join(fingerprint(SESSION_KEY, study["trial_log"]), "session_id"),
+        keys.join(F.broadcast(expected_variables(study["model_evs"])), "run"),
+    )
+    return merge_join(inputs, runs.select(*RUN_KEY, "n_volumes", "image_voxels"), on=RUN_KEY)
+
+
+def _analyse(batch: Batch, scans: Scans) -> None:
+    tsnr = batch.add("tsnr", voxel_maps.temporal_maps(scans.brain_slabs, keep=["brain"]))
+    measured = batch.write("signals", preparation.measure(scans.with_all_masks(scans.slabs)))
+    steps = preparation.run_signals(measured).where("steps IS NOT NULL")
+    dvars = batch.add("dvars", outliers.flag_steps(steps, "dvars"))
+    maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, scans.nuisance_from(measured)))
+    batch.add("fits", first_level.fit_report(maps))
+    batch.add("flagged", outliers.flagged_volumes(dvars.result()))
+    batch.add("runs", _run_summaries(scans.lengths, dvars.result(), tsnr.result(), maps))
+
+
 def _run_summaries(lengths: DataFrame, dvars: DataFrame, tsnr: DataFrame, maps: DataFrame) -> DataFrame:
     def per_run(rows: DataFrame, **totals: str) -> DataFrame:
         return rows.groupBy(*RUN_KEY).agg(*named(**totals))
