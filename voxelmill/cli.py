@@ -25,11 +25,11 @@ from voxelmill.plans import (
 from voxelmill.plans.scans import METRIC_MASKS
 from voxelmill.session import session_builder
 from voxelmill.sources.study import INPUT_SETTING
-from voxelmill.streaming import evolving_log, folder_intake, monitors
+from voxelmill.streaming import evolving_log, folder_intake, image_intake, monitors
 
 _MODULES = (
     *(study, raw_runs, stored_images, intake, logs, events, motion, outliers),
-    *(images, anatomy, design, models, quality, folder_intake, monitors, evolving_log),
+    *(images, anatomy, design, models, quality, folder_intake, monitors, evolving_log, image_intake),
 )
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
