@@ -1,7 +1,8 @@
 -- uses: volumes
 -- For volumes that fit their run and do not contradict each other.
 WITH placed AS (
-    SELECT session_id, run, acquired_at, t + 1 = row_number() OVER (PARTITION BY session_id, run ORDER BY t) AS is_stored
+    SELECT session_id, run, acquired_at,
+           t + 1 = row_number() OVER (PARTITION BY session_id, run ORDER BY t) AS is_stored
     FROM volumes
 )
 SELECT session_id, run, (count(*) FILTER (is_stored))::INT AS n_volumes,
