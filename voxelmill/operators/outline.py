@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from voxelmill.functions.columns import derive, named
 from voxelmill.functions.distances import distance_to
 from voxelmill.functions.kernels import map_rows
+from voxelmill.functions.shuffles import across_cores
 from voxelmill.operators.slabs import GRID, attach, spread
 from voxelmill.protocol import BODY_EROSION_MM, BODY_MARGIN_MM, RUN_KEY
 
@@ -32,7 +33,9 @@ def body_outlines(
     x and y is within ``margin_mm`` of the core.
     """
     returns = "is_core array<boolean>, distance_mm array<double>, is_body array<boolean>, beyond array<boolean>"
-    return map_rows(brains, partial(_outline, erosion_mm=erosion_mm, margin_mm=margin_mm), returns, [*RUN_KEY, *GRID])
+    # In a stage of its own, this reuses the Python workers that found the masks instead of starting as many again.
+    masks = across_cores(brains, *RUN_KEY)
+    return map_rows(masks, partial(_outline, erosion_mm=erosion_mm, margin_mm=margin_mm), returns, [*RUN_KEY, *GRID])
 
 
 def out_of_body_masks(outlines: DataFrame) -> DataFrame:
