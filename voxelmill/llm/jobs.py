@@ -26,20 +26,18 @@ from voxelmill.llm.sharding import assign_shards
 from voxelmill.llm.text_dedup import near_duplicate_classes
 from voxelmill.llm.token_counts import count_tokens
 from voxelmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from voxelmill.session import ARROW_BYTES, ARROW_BYTES_SETTING
 from voxelmill.sinks.store import materialise
 
 _ID_BYTES = 8
 
-ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def arrow_batch_bytes(spark: SparkSession, max_bytes: int = _ARROW_BYTES) -> str:
+def arrow_batch_bytes(spark: SparkSession, max_bytes: int = ARROW_BYTES) -> str:
     """A small size for the batches in which texts go to Python, unless the session names one of its own.
 
     Every running task holds several copies of a batch outside the heap. No result depends on the size.
@@ -47,7 +45,7 @@ def arrow_batch_bytes(spark: SparkSession, max_bytes: int = _ARROW_BYTES) -> str
     return spark.conf.get(ARROW_BYTES_SETTING, None) or str(max_bytes)
 
 
-def limit_arrow_batches(spark: SparkSession, max_bytes: int = _ARROW_BYTES) -> None:
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = ARROW_BYTES) -> None:
     """Have the session use ``arrow_batch_bytes`` from now on, for the sake of plans that are run later."""
     spark.conf.set(ARROW_BYTES_SETTING, arrow_batch_bytes(spark, max_bytes))
 
