@@ -29,20 +29,24 @@ def blur(images: np.ndarray) -> np.ndarray:
 
 def interpolate(images: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Trilinear values of a stack of images, each at its own points. Beyond the grid the edge continues."""
-    count, nz, ny, nx = images.shape
-    flat = images.reshape(-1)
-    corner = np.arange(count)[:, None] * (nz * ny * nx)
-    offsets, fractions = [0], []
+    nz, ny, nx = images.shape[1:]
+    flat = images.reshape(-1).astype(np.result_type(images, points), copy=False)
+    corner, offsets, fractions = np.zeros(points[:, 0].shape, np.int32), [0], []
     for axis, (size, stride) in enumerate(((nx, 1), (ny, nx), (nz, nx * ny))):
-        position = np.clip(points[:, axis], 0, size - 1)
-        below = np.minimum(np.floor(position), max(size - 2, 0))
-        corner = corner + below.astype(np.intp) * stride
         if size > 1:
+            position = points[:, axis].clip(0, size - 1)
+            below = np.floor(position).clip(0, size - 2)
+            corner += below.astype(np.int32) * stride
             offsets += [offset + stride for offset in offsets]
             fractions.append(position - below)
+    corner = corner + np.arange(0, flat.size, nz * ny * nx)[:, None]
     values = [flat[offset:].take(corner) for offset in offsets]
     for fraction in fractions:
-        values = [low + fraction * (high - low) for low, high in zip(values[::2], values[1::2])]
+        for low, high in zip(values[::2], values[1::2]):
+            high -= low
+            high *= fraction
+            high += low
+        values = values[1::2]
     return values[0]
 
 

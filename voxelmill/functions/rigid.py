@@ -5,6 +5,7 @@ A *pose* is a rotation vector about the centre of the grid, in radians, followed
 
 import numpy as np
 
+from voxelmill.functions.cross_products import CrossProducts
 from voxelmill.functions.resampling import blur, curvatures, gradients, grid_points, interpolate
 from voxelmill.protocol import HEAD_RADIUS_MM
 
@@ -14,6 +15,12 @@ _ROUGH_STEP_MM, _FINE_STEP_MM = 0.3, 0.02
 _OUTLYING = 4.0
 # Voxels below this share of the brightest are background.
 _BACKGROUND = 0.05
+# The products of all pairs of effects are kept if they are no more numbers than this.
+_MAX_PRODUCTS = 1 << 19
+
+_MM_PER_UNIT = np.repeat([HEAD_RADIUS_MM, 1], 3)
+# Multiplying a vector by this gives the flattened matrix of its cross product.
+_CROSS = np.cross(np.eye(3), np.eye(3)[:, None, :]).reshape(3, 9)
 
 
 def estimate_poses(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> dict:
@@ -27,20 +34,26 @@ def estimate_poses(images: np.ndarray, target: np.ndarray, voxel_mm: float) -> d
     recorded = images.any(axis=(2, 3))
     images, target = np.minimum(_without_slice_offsets(images, target), ceiling), np.minimum(target, ceiling)
     filled = np.where(recorded[:, :, None, None], images, target)
-    rough, fine, still = _Fit(blur(target), voxel_mm), _Fit(target, voxel_mm), np.zeros((len(images), 6))
-
-    before = fine.misfit(filled, recorded, still)
-    poses, _ = rough.search(blur(filled), recorded, still, _ROUGH_STEP_MM)
-    poses[fine.misfit(filled, recorded, poses) >= before] = 0
-    poses, converged = fine.search(filled, recorded, poses, _FINE_STEP_MM)
-    after = fine.misfit(filled, recorded, poses)
+    grid, still, blurred = _Grid(target.shape, voxel_mm), np.zeros((len(images), 6)), blur(filled)
+    rough, fine = _Fit(blur(target), grid), _Fit(target, grid)
+    slices = np.zeros((len(images), len(target) + 2, 1, 1), np.float32)
+    slices[:, 1:-1, 0, 0] = recorded
+
+    unmoved = fine.sample(filled, slices, still[:1])
+    before = fine.misfit(*unmoved)
+    poses, _ = rough.search(blurred, slices, still, rough.sample(blurred, slices, still[:1]), _ROUGH_STEP_MM)
+    values, weights = fine.sample(filled, slices, poses)
+    worse = fine.misfit(values, weights) >= before
+    poses[worse], values[worse], weights[worse] = 0, unmoved[0][worse], unmoved[1][worse]
+    poses, converged = fine.search(filled, slices, poses, (values, weights), _FINE_STEP_MM)
+    after = fine.misfit(*fine.sample(filled, slices, poses))
     poses[after >= before] = 0
     return {"poses": poses, "converged": converged, "rms_before": before, "rms_after": np.minimum(after, before)}
 
 
 def undo_poses(images: np.ndarray, poses: np.ndarray, voxel_mm: float) -> np.ndarray:
     """Each image, flattened, as it would look had the head not moved to its pose."""
-    return interpolate(images, _moved_points(images.shape[1:], poses, voxel_mm))
+    return interpolate(images, _Grid(images.shape[1:], voxel_mm).moved(poses))
 
 
 def _without_slice_offsets(images: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -54,68 +67,104 @@ def _without_slice_offsets(images: np.ndarray, target: np.ndarray) -> np.ndarray
     return levelled
 
 
+class _Grid:
+    """The voxels of an image, and where a pose takes them."""
+
+    def __init__(self, shape: tuple[int, ...], voxel_mm: float):
+        points = grid_points(shape)
+        self.voxel_mm, self._centre = voxel_mm, points.mean(axis=1, keepdims=True)
+        self.levers = points - self._centre
+        self._homogeneous = np.vstack([self.levers, np.ones(points.shape[1])])
+
+    def moved(self, poses: np.ndarray) -> np.ndarray:
+        """The points of each pose. In memory they lie axis by axis, which is how they are read."""
+        affines = np.empty((3, len(poses), 4))
+        affines[:, :, :3] = _rotation_matrices(poses[:, :3]).swapaxes(0, 1)
+        affines[:, :, 3] = self._centre + poses[:, 3:].T / self.voxel_mm
+        return (affines.reshape(-1, 4) @ self._homogeneous).astype(np.float32).reshape(3, len(poses), -1).swapaxes(0, 1)
+
+
+class _Regression:
+    """Weighted least squares of many rows of values on the same ``effects``, each row with its own weights."""
+
+    def __init__(self, effects: np.ndarray):
+        self._effects, self._products = effects, None
+        if len(effects) * effects.size <= 2 * _MAX_PRODUCTS:
+            self._products = CrossProducts(effects)
+
+    def solve(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The size of every effect in each row."""
+        effects, size = self._effects, len(self._effects)
+        if self._products is None:
+            normal = ((effects * weights[:, None, :]) @ effects.T).reshape(len(weights), -1)
+        else:
+            normal = self._products.weighted(weights)
+        diagonal = normal[:, :: size + 1]
+        diagonal += 1e-9 * diagonal.sum(axis=1, keepdims=True) + 1e-12
+        return np.linalg.solve(normal.reshape(-1, size, size), ((values * weights) @ effects.T)[..., None])[..., 0]
+
+    def errors(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the effects cannot explain."""
+        return values - self.solve(values, weights) @ self._effects
+
+
 class _Fit:
-    """Weighted least squares of images against one target, all images at once."""
+    """Weighted least squares of images against one target, all images at once.
+
+    Their ``slices`` are images of one voxel per slice, and one more at either end: 1 where recorded, else 0.
+    """
 
-    def __init__(self, target: np.ndarray, voxel_mm: float):
-        points, slopes = grid_points(target.shape), gradients(target)
-        turning = np.cross(points - points.mean(axis=1, keepdims=True), slopes, axis=0)
+    def __init__(self, target: np.ndarray, grid: _Grid):
+        slopes = gradients(target)
+        turning = np.cross(grid.levers, slopes, axis=0)
         # A change of brightness, and the blur that interpolation adds along each axis, must not pass for movement.
-        self._appearance = np.vstack([target.ravel(), curvatures(target)], dtype=float)
-        self._effects = np.vstack([turning / HEAD_RADIUS_MM, slopes / voxel_mm, self._appearance])
-        self._in_target = np.repeat(target.any(axis=(1, 2)), target[0].size)
-        self._voxel_mm = voxel_mm
+        appearance = np.vstack([target.ravel(), curvatures(target)], dtype=float)
+        self._appearance = _Regression(appearance)
+        self._effects = _Regression(np.vstack([turning / HEAD_RADIUS_MM, slopes / grid.voxel_mm, appearance]))
+        self._in_target = np.repeat(target.any(axis=(1, 2)), target[0].size).astype(np.float32)
+        self._grid = grid
 
     def search(
-        self, images: np.ndarray, recorded: np.ndarray, start: np.ndarray, smallest_step_mm: float
+        self, images: np.ndarray, slices: np.ndarray, start: np.ndarray, sampled: tuple, smallest_step_mm: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Gauss-Newton steps, in which voxels that fit far worse than the rest lose their say."""
-        poses, moving = start.copy(), np.arange(len(images))
+        """Gauss-Newton steps from the ``sample`` at ``start``. Voxels that fit far worse than most lose their say."""
+        poses, moving, (values, weights) = start.copy(), np.arange(len(images)), sampled
+        longest_step_mm, converged = 2 * self._grid.voxel_mm, np.ones(len(images), bool)
         for iteration in range(_MAX_ITERATIONS):
-            values, weights = self._sample(images[moving], recorded[moving], poses[moving])
-            errors = np.abs(values - _solve(self._effects, values, weights) @ self._effects)
+            if iteration:
+                values, weights = self.sample(images[moving], slices[moving], poses[moving])
+            errors = np.abs(self._effects.errors(values, weights))
             usual = _weighted_mean(errors, weights)[:, None] + 1e-6
-            solved = _solve(self._effects, values, weights / (1 + np.square(errors / (_OUTLYING * usual))))
+            solved = self._effects.solve(values, weights / (1 + np.square(errors / (_OUTLYING * usual))))
             steps_mm = solved[:, :6] / np.maximum(solved[:, 6:7], 0.1)
             # On coarse grids full steps can overshoot back and forth, so later ones are shortened.
-            steps_mm = np.clip(steps_mm, -2 * self._voxel_mm, 2 * self._voxel_mm) / (1 + iteration / 5)
-            poses[moving] -= steps_mm / np.repeat([HEAD_RADIUS_MM, 1], 3)
+            steps_mm = steps_mm.clip(-longest_step_mm, longest_step_mm) / (1 + iteration / 5)
+            poses[moving] -= steps_mm / _MM_PER_UNIT
             moving = moving[np.abs(steps_mm).sum(axis=1) >= smallest_step_mm]
             if not len(moving):
                 break
-        return poses, ~np.isin(np.arange(len(images)), moving)
+        converged[moving] = False
+        return poses, converged
 
-    def misfit(self, images: np.ndarray, recorded: np.ndarray, poses: np.ndarray) -> np.ndarray:
-        """The RMS of what brightness and blur cannot explain."""
-        values, weights = self._sample(images, recorded, poses)
-        errors = values - _solve(self._appearance, values, weights) @ self._appearance
-        return np.sqrt(_weighted_mean(np.square(errors), weights))
+    def misfit(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The RMS of what brightness and blur cannot explain in a ``sample``."""
+        return np.sqrt(_weighted_mean(np.square(self._appearance.errors(values, weights)), weights))
 
-    def _sample(self, images: np.ndarray, recorded: np.ndarray, poses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        points = _moved_points(images.shape[1:], poses, self._voxel_mm)
-        slices = np.pad(recorded, ((0, 0), (1, 1))).astype(np.float32)[:, :, None, None]
-        return interpolate(images, points), interpolate(slices, points + 1) ** 4 * self._in_target
-
-
-def _solve(effects: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    normal = (effects * weights[:, None, :]) @ effects.T
-    ridge = (1e-9 * np.trace(normal, axis1=1, axis2=2)[:, None, None] + 1e-12) * np.eye(len(effects))
-    return np.linalg.solve(normal + ridge, ((values * weights) @ effects.T)[..., None])[..., 0]
+    def sample(self, images: np.ndarray, slices: np.ndarray, poses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the images in their poses, or all in the same one, and the weight of each value."""
+        points = self._grid.moved(poses)
+        weights = interpolate(slices, points + 1)
+        partly = (weights != 0) & (weights != 1)
+        weights[partly] **= 4
+        return interpolate(images, points), weights * self._in_target
 
 
 def _weighted_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (values * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
 
 
-def _moved_points(shape: tuple[int, ...], poses: np.ndarray, voxel_mm: float) -> np.ndarray:
-    points = grid_points(shape)
-    centre = points.mean(axis=1, keepdims=True)
-    moved = _rotation_matrices(poses[:, :3]) @ (points - centre) + (centre + poses[:, 3:, None] / voxel_mm)
-    return moved.astype(np.float32)
-
-
 def _rotation_matrices(vectors: np.ndarray) -> np.ndarray:
     """The matrix of each rotation vector (Rodrigues' formula)."""
-    angles = np.linalg.norm(vectors, axis=1)[:, None, None]
-    cross = np.cross(np.eye(3), vectors[:, None, :])
-    return np.eye(3) + np.sinc(angles / np.pi) * cross + np.sinc(angles / (2 * np.pi)) ** 2 / 2 * (cross @ cross)
+    angles = np.maximum(np.sqrt(np.square(vectors).sum(axis=1)), 1e-20)[:, None, None]
+    cross = (vectors @ _CROSS).reshape(-1, 3, 3)
+    return np.eye(3) + np.sin(angles) / angles * cross + 2 * np.square(np.sin(angles / 2) / angles) * (cross @ cross)
