@@ -3,7 +3,9 @@
 import numpy as np
 
 from tests.support.awkward_study import head
+from tests.support.plans import plans_of_writes, scans_of
 from voxelmill.functions import rigid
+from voxelmill.plans.study import preprocess_runs
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -26,3 +28,9 @@ def test_poses_are_the_same_with_and_without_shared_products(monkeypatch):
     monkeypatch.setattr(rigid, "_MAX_PRODUCTS", 0)
     assert shared.any(axis=1).all()
     np.testing.assert_allclose(rigid.estimate_poses(images, target, 3.0)["poses"], shared, atol=1e-7)
+
+
+def test_the_confounds_of_prepared_runs_do_not_merge_the_histograms_again(spark, awkward_dir, monkeypatch):
+    with plans_of_writes(monkeypatch) as plans:
+        preprocess_runs(spark, awkward_dir)
+    assert scans_of(plans["nuisance"], "levels") == 0

@@ -83,7 +83,8 @@ def _analyse(batch: Batch, scans: Scans) -> None:
     measured = batch.write("signals", preparation.measure(scans.with_all_masks(scans.slabs)))
     steps = preparation.run_signals(measured).where("steps IS NOT NULL")
     dvars = batch.add("dvars", outliers.flag_steps(steps, "dvars"))
-    maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, scans.nuisance_from(measured)))
+    confounds = scans.nuisance_from(preparation.run_signals(measured))
+    maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, confounds))
     batch.add("fits", first_level.fit_report(maps))
     batch.add("flagged", outliers.flagged_volumes(dvars.result()))
     batch.add("runs", _run_summaries(scans.lengths, dvars.result(), tsnr.result(), maps))
