@@ -5,6 +5,7 @@ import numpy as np
 from tests.support.awkward_study import head
 from tests.support.plans import plans_of_writes, scans_of
 from voxelmill.functions import rigid
+from voxelmill.plans.stored_images import image_store_analyses
 from voxelmill.plans.study import preprocess_runs
 
 
@@ -34,3 +35,9 @@ def test_the_confounds_of_prepared_runs_do_not_merge_the_histograms_again(spark,
     with plans_of_writes(monkeypatch) as plans:
         preprocess_runs(spark, awkward_dir)
     assert scans_of(plans["nuisance"], "levels") == 0
+
+
+def test_the_analyses_of_stored_images_do_not_merge_the_histograms_again(spark, awkward_dir, monkeypatch):
+    with plans_of_writes(monkeypatch) as plans:
+        image_store_analyses(spark, awkward_dir)
+    assert [scans_of(plans[table], "levels") for table in ("dvars", "maps")] == [0, 0]

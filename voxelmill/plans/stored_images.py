@@ -14,7 +14,7 @@ from voxelmill.plans.image_store import FOLDER, ImageStore
 from voxelmill.plans.incremental import refresh
 from voxelmill.plans.scans import Scans
 from voxelmill.protocol import PREPARATION_SETTINGS, RUN_KEY, SESSION_KEY, TR_MS
-from voxelmill.sinks.store import MAX_LIVE_BATCHES, Batch, Outputs
+from voxelmill.sinks.store import MAX_LIVE_BATCHES, Batch, Outputs, materialise
 from voxelmill.sources.study import Study
 from voxelmill.sources.work_files import noise_component_files
 
@@ -81,10 +81,9 @@ def _analysis_inputs(study: Study, runs: DataFrame) -> DataFrame:
 def _analyse(batch: Batch, scans: Scans) -> None:
     tsnr = batch.add("tsnr", voxel_maps.temporal_maps(scans.brain_slabs, keep=["brain"]))
     measured = batch.write("signals", preparation.measure(scans.with_all_masks(scans.slabs)))
-    steps = preparation.run_signals(measured).where("steps IS NOT NULL")
-    dvars = batch.add("dvars", outliers.flag_steps(steps, "dvars"))
-    confounds = scans.nuisance_from(preparation.run_signals(measured))
-    maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, confounds))
+    signals = materialise(preparation.run_signals(measured))
+    dvars = batch.add("dvars", outliers.flag_steps(signals.where("steps IS NOT NULL"), "dvars"))
+    maps = batch.write("maps", first_level.fit(scans.brain_slabs, scans.task_designs, scans.nuisance_from(signals)))
     batch.add("fits", first_level.fit_report(maps))
     batch.add("flagged", outliers.flagged_volumes(dvars.result()))
     batch.add("runs", _run_summaries(scans.lengths, dvars.result(), tsnr.result(), maps))
