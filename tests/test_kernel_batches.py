@@ -1,5 +1,9 @@
 """What a Python worker holds at a time does not grow with its partition."""
 
+import weakref
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from voxelmill.functions import kernels
@@ -14,3 +18,17 @@ def test_images_reach_a_kernel_in_small_batches_and_a_chosen_size_stays(spark, c
     images = session.range(1000, numPartitions=1).selectExpr("array_repeat(double(id), 2000) AS vox")
     held = kernels.map_rows(images, lambda vox: {"n_bytes": vox.base.nbytes}, "n_bytes bigint", keep=[]).collect()
     assert len(held) == 1000 and max(row.n_bytes for row in held) <= most
+
+
+def test_a_waiting_result_does_not_keep_the_array_that_it_was_cut_from():
+    wholes = []
+
+    def results():
+        for number in range(10):
+            whole = np.full(1000, number)
+            wholes.append(weakref.ref(whole))
+            yield {"piece": whole[:1]}
+        assert sum(reference() is not None for reference in wholes) == 1
+
+    (batch,) = kernels._to_batches(results(), pa.schema({"piece": pa.list_(pa.int64())}))
+    assert batch["piece"].to_pylist() == [[number] for number in range(10)]
