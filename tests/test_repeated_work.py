@@ -1,10 +1,11 @@
 """Costly intermediate results are computed once, and sharing them changes no result."""
 
 import numpy as np
+import pytest
 
 from tests.support.awkward_study import head
 from tests.support.plans import plans_of_writes, scans_of
-from voxelmill.functions import rigid
+from voxelmill.functions import resampling, rigid
 from voxelmill.plans.stored_images import image_store_analyses
 from voxelmill.plans.study import preprocess_runs
 
@@ -41,3 +42,17 @@ def test_the_analyses_of_stored_images_do_not_merge_the_histograms_again(spark,
     with plans_of_writes(monkeypatch) as plans:
         image_store_analyses(spark, awkward_dir)
     assert [scans_of(plans[table], "levels") for table in ("dvars", "maps")] == [0, 0]
+
+
+def test_warps_onto_one_grid_lay_out_its_points_once(monkeypatch):
+    image, calls = np.arange(30.0).reshape(1, 2, 3, 5), calls_of(monkeypatch, np, "indices")
+    for _ in range(3):
+        np.testing.assert_array_equal(resampling.warp(image, np.eye(4), (2, 3, 5)), image)
+    assert len(calls) <= 1
+
+
+@pytest.mark.parametrize("shape", [(4, 5, 3), (2, 1, 3)])
+def test_slopes_are_those_of_numpy(shape):
+    image = np.random.default_rng(0).random(shape, np.float32)
+    expected = [np.gradient(image, axis=axis) if shape[axis] > 1 else 0 * image for axis in (2, 1, 0)]
+    np.testing.assert_array_equal(resampling.gradients(image), np.reshape(expected, (3, -1)), strict=True)

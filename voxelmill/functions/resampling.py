@@ -1,17 +1,27 @@
 """Sampling 3-D images between their voxels. Images are indexed [z, y, x]; points are columns (x, y, z)."""
 
+from functools import lru_cache
+
 import numpy as np
 
 
+@lru_cache(maxsize=4)
 def grid_points(shape: tuple[int, ...]) -> np.ndarray:
-    """The coordinates of all voxels of an image, in image order."""
-    return np.indices(shape, dtype=float)[::-1].reshape(3, -1)
+    """The coordinates of all voxels of an image, in image order. Images on one grid share them, read-only."""
+    points = np.indices(shape, dtype=float)[::-1].reshape(3, -1).copy()
+    points.flags.writeable = False
+    return points
 
 
 def gradients(image: np.ndarray) -> np.ndarray:
-    """The slope along x, y and z at every voxel; 0 along an axis of length 1."""
-    slopes = [np.gradient(image, axis=axis) if image.shape[axis] > 1 else np.zeros_like(image) for axis in (2, 1, 0)]
-    return np.reshape(slopes, (3, -1))
+    """The slope along x, y and z at every voxel, one-sided at the edges; 0 along an axis of length 1."""
+    slopes = np.zeros((3, *image.shape), np.result_type(image, 1.0))
+    for axis, along in zip((2, 1, 0), slopes):
+        if image.shape[axis] > 1:
+            values, slope = image.swapaxes(0, axis), along.swapaxes(0, axis)
+            slope[0], slope[-1] = values[1] - values[0], values[-1] - values[-2]
+            slope[1:-1] = (values[2:] - values[:-2]) / 2
+    return slopes.reshape(3, -1)
 
 
 def curvatures(image: np.ndarray) -> np.ndarray:
