@@ -2,8 +2,14 @@
 
 import re
 
+import numpy as np
+import pytest
+
+from tests.support.awkward_study import head, volume_rows
 from tests.support.plans import final_plan
+from tests.support.tables import write_study
 from voxelmill.operators import outline, stripping
+from voxelmill.sources.study import Study
 
 
 def workers_per_task(plan: str) -> int:
@@ -23,3 +29,14 @@ def test_outlines_need_no_second_worker_beside_the_one_that_finds_the_masks(spar
     outlines = outline.body_outlines(stripping.find_brains(means), erosion_mm=0, margin_mm=0)
     assert workers_per_task(final_plan(outlines)) == 1
     assert outlines.first().is_body == [False, True, False]
+
+
+@pytest.fixture(scope="module")
+def raw_dir(tmp_path_factory) -> str:
+    images = head((6, 12, 12)) + np.random.default_rng(0).integers(0, 9, (8, 6, 12, 12))
+    return write_study(tmp_path_factory.mktemp("raw"), {"raw_volumes": volume_rows(1, "Rest", images)})
+
+
+def test_masks_need_no_second_worker_beside_the_one_that_averages_the_volumes(spark, raw_dir):
+    brains = stripping.find_brains(stripping.mean_of_volumes(Study(spark, raw_dir)["raw_volumes"]))
+    assert workers_per_task(final_plan(brains)) == 1

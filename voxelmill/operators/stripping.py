@@ -14,6 +14,7 @@ from voxelmill.functions.arrays import collect_ordered
 from voxelmill.functions.columns import named
 from voxelmill.functions.kernels import fold_groups, fold_stretches, map_rows, unmask
 from voxelmill.functions.neighbours import connected_parts
+from voxelmill.functions.shuffles import across_cores
 from voxelmill.operators.slabs import GRID, PLACEMENT
 from voxelmill.protocol import RUN_KEY, VOLUME_KEY
 
@@ -45,8 +46,12 @@ def mean_of_volumes(volumes: DataFrame, repeated: DataFrame | None = None) -> Da
 
 
 def find_brains(means: DataFrame, brightness: float = BRAIN_BRIGHTNESS) -> DataFrame:
-    """Add the image ``is_brain`` to ``mean_images``. It is all false for a run without bright voxels."""
-    return map_rows(means, partial(_find_brain, brightness=brightness), "is_brain array<boolean>", keep=means.columns)
+    """Add the image ``is_brain`` to ``mean_images``. It is all false for a run without bright voxels.
+
+    The means are dealt out anew, since kernels that follow each other within a task each need their own Python worker.
+    """
+    runs = across_cores(means, *RUN_KEY)
+    return map_rows(runs, partial(_find_brain, brightness=brightness), "is_brain array<boolean>", keep=means.columns)
 
 
 def as_run_masks(brains: DataFrame) -> DataFrame:
