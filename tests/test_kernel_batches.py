@@ -32,3 +32,9 @@ def test_a_waiting_result_does_not_keep_the_array_that_it_was_cut_from():
 
     (batch,) = kernels._to_batches(results(), pa.schema({"piece": pa.list_(pa.int64())}))
     assert batch["piece"].to_pylist() == [[number] for number in range(10)]
+
+
+def test_maps_leave_a_kernel_in_small_batches():
+    maps = ({"cope": np.zeros(10_000)} for _ in range(200))
+    batches = list(kernels._to_batches(maps, pa.schema({"cope": pa.list_(pa.float64())})))
+    assert sum(map(len, batches)) == 200 and max(batch.nbytes for batch in batches) <= 3 << 20
