@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from voxelmill.functions import kernels
+from voxelmill.plans.design import design_column_ranges
 from voxelmill.session import ARROW_BYTES_SETTING
 
 
@@ -38,3 +39,8 @@ def test_maps_leave_a_kernel_in_small_batches():
     maps = ({"cope": np.zeros(10_000)} for _ in range(200))
     batches = list(kernels._to_batches(maps, pa.schema({"cope": pa.list_(pa.float64())})))
     assert sum(map(len, batches)) == 200 and max(batch.nbytes for batch in batches) <= 3 << 20
+
+
+def test_a_result_that_is_computed_later_gets_small_batches_too(spark, awkward_dir):
+    ranges = design_column_ranges(spark.newSession(), awkward_dir)
+    assert ranges.sparkSession.conf.get(ARROW_BYTES_SETTING, None) == str(4 << 20)
