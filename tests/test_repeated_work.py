@@ -5,7 +5,8 @@ import pytest
 
 from tests.support.awkward_study import head
 from tests.support.plans import plans_of_writes, scans_of
-from voxelmill.functions import resampling, rigid
+from voxelmill.functions import resampling, rigid, robust_fit
+from voxelmill.operators.despiking import trend_terms
 from voxelmill.plans.stored_images import image_store_analyses
 from voxelmill.plans.study import preprocess_runs
 
@@ -56,3 +57,13 @@ def test_slopes_are_those_of_numpy(shape):
     image = np.random.default_rng(0).random(shape, np.float32)
     expected = [np.gradient(image, axis=axis) if shape[axis] > 1 else 0 * image for axis in (2, 1, 0)]
     np.testing.assert_array_equal(resampling.gradients(image), np.reshape(expected, (3, -1)), strict=True)
+
+
+def test_the_terms_of_a_trend_are_paired_once_for_all_steps_and_chunks(monkeypatch):
+    terms, series = trend_terms(60), np.random.default_rng(0).normal(500, 9, (60, 12))
+    together, _ = robust_fit.least_absolute_fit(terms, series)
+    monkeypatch.setattr(robust_fit, "_CHUNK_ELEMENTS", 1)
+    calls = calls_of(monkeypatch, np, "triu_indices")
+    apart, converged = robust_fit.least_absolute_fit(terms, series)
+    assert converged.all() and len(calls) <= 1
+    np.testing.assert_allclose(apart, together, atol=1e-5)
