@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from tests.support.awkward_study import head, volume_rows
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, plans_of_writes
 from tests.support.tables import write_study
 from voxelmill.operators import outline, stripping
+from voxelmill.plans import raw_runs
 from voxelmill.sources.study import Study
 
 
@@ -40,3 +41,9 @@ def raw_dir(tmp_path_factory) -> str:
 def test_masks_need_no_second_worker_beside_the_one_that_averages_the_volumes(spark, raw_dir):
     brains = stripping.find_brains(stripping.mean_of_volumes(Study(spark, raw_dir)["raw_volumes"]))
     assert workers_per_task(final_plan(brains)) == 1
+
+
+def test_every_output_of_the_outline_job_takes_one_worker_per_task_at_most(spark, raw_dir, monkeypatch):
+    with plans_of_writes(monkeypatch) as plans:
+        raw_runs.body_outline_margin(spark, raw_dir)
+    assert max(map(workers_per_task, plans.values())) == 1
