@@ -10,6 +10,7 @@ from tests.support.plans import final_plan, plans_of_writes
 from tests.support.tables import write_study
 from voxelmill.operators import outline, stripping
 from voxelmill.plans import raw_runs
+from voxelmill.sinks.store import materialise
 from voxelmill.sources.study import Study
 
 
@@ -47,3 +48,10 @@ def test_every_output_of_the_outline_job_takes_one_worker_per_task_at_most(spark
     with plans_of_writes(monkeypatch) as plans:
         raw_runs.body_outline_margin(spark, raw_dir)
     assert max(map(workers_per_task, plans.values())) == 1
+
+
+def test_the_noise_search_finds_its_margin_with_one_worker_per_task(spark, raw_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(raw_runs, "materialise", lambda frame: plans.append(final_plan(frame)) or materialise(frame))
+    raw_runs.scanner_noise_beyond_margin(spark, raw_dir)
+    assert max(map(workers_per_task, plans)) == 1
