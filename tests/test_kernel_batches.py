@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.support.memory import with_peak_bytes
 from voxelmill.functions import kernels
 from voxelmill.plans.design import design_column_ranges
 from voxelmill.session import ARROW_BYTES_SETTING
@@ -44,3 +45,19 @@ def test_maps_leave_a_kernel_in_small_batches():
 def test_a_result_that_is_computed_later_gets_small_batches_too(spark, awkward_dir):
     ranges = design_column_ranges(spark.newSession(), awkward_dir)
     assert ranges.sparkSession.conf.get(ARROW_BYTES_SETTING, None) == str(4 << 20)
+
+
+@pytest.mark.parametrize("kind", ["binary", "array<double>"])
+def test_a_worker_reads_all_input_before_it_sends_a_result_and_holds_neither(spark, monkeypatch, kind):
+    images = spark.createDataFrame([], "t int, vox array<double>")
+    monkeypatch.setattr(type(images), "mapInArrow", lambda frame, function, schema: function)
+    work = kernels.map_rows(images, lambda vox: {"series": vox + 1}, f"series {kind}", keep=["t"])
+    unread = (pa.record_batch({"t": [t], "vox": [np.full(1 << 17, float(t))]}) for t in range(100))
+
+    results, arrow_before = work(unread), pa.total_allocated_bytes()
+    first, peak = with_peak_bytes(next, results)
+    assert next(unread, None) is None
+    assert peak + pa.total_allocated_bytes() - arrow_before < 20 << 20
+    rows = [(row["t"], row["series"].sum()) for row in kernels._to_rows([first, *results])]
+    assert rows == [(t, (t + 1) << 17) for t in range(100)]
+    assert list(work(iter([]))) == []
