@@ -12,6 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from voxelmill.functions.blocks import blocks
 from voxelmill.functions.columns import derive, literal, named
 from voxelmill.functions.kernels import map_rows, unmask
 from voxelmill.operators.despiking import MAD_TO_SD
@@ -28,6 +29,8 @@ _GAUSSIAN_LEVEL = 0.3746
 _MAX_ITERATIONS, _TOLERANCE = 300, 1e-5
 # A course's level is taken over this many volumes on either side.
 _NEIGHBOURS = 4
+# Up to this many values, one factorisation takes little memory and saves merging several.
+_VALUES_AT_ONCE = 1 << 20
 _COURSES = "common_course array<double>, courses array<array<double>>"
 
 
@@ -49,17 +52,25 @@ def decompose(slabs: DataFrame, inside: str, n_components: int | None = None, at
     return run_passes(derive(slabs, inside=inside), reduce, rotate)
 
 
-def _centred(series: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    values = series[:, inside]
-    return values - values.mean(axis=0)
+def _centred_blocks(series: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
+    """The series within a mask less their means over time, in blocks of enough voxels to be worth a factorisation."""
+    members = np.flatnonzero(inside)
+    at_least = len(members) if len(members) * len(series) <= _VALUES_AT_ONCE else len(series)
+    for voxels in blocks(len(members), len(series), at_least):
+        values = series[:, members[voxels]]
+        yield values - values.mean(axis=0)
 
 
 def _factor_slab(series: np.ndarray, inside: np.ndarray) -> dict | None:
     if not inside.any():
         return None
-    voxels = _centred(series, inside).T
+    merged = _merge_factors(_about_common_course(block.T) for block in _centred_blocks(series, inside))
+    return merged | {"factor": _compress(merged["factor"])}
+
+
+def _about_common_course(voxels: np.ndarray) -> dict:
     common = voxels.mean(axis=0)
-    return {"n": len(voxels), "common_course": common, "factor": _compress(voxels - common)}
+    return {"n": len(voxels), "common_course": common, "factor": voxels - common}
 
 
 def _compress(rows: np.ndarray) -> np.ndarray:
@@ -67,14 +78,20 @@ def _compress(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(rows, mode="r") if rows.shape[0] > rows.shape[1] else rows
 
 
-def _leading_courses(parts: Iterator[dict], *, most: int | None, least: int) -> dict | None:
+def _merge_factors(parts: Iterator[dict]) -> dict:
     first = next(parts)
     n, common, factor = first["n"], first["common_course"], first["factor"]
     for part in parts:
         gap, share = part["common_course"] - common, part["n"] / (n + part["n"])
         factor = _compress(np.vstack([factor, part["factor"], np.sqrt(n * share) * gap]))
         n, common = n + part["n"], common + share * gap
-    _, singular, directions = np.linalg.svd(factor, full_matrices=False)
+    return {"n": n, "common_course": common, "factor": factor}
+
+
+def _leading_courses(parts: Iterator[dict], *, most: int | None, least: int) -> dict | None:
+    merged = _merge_factors(parts)
+    n, common = merged["n"], merged["common_course"]
+    _, singular, directions = np.linalg.svd(merged["factor"], full_matrices=False)
     count = min(most or _above_noise(singular, n, len(common)), np.count_nonzero(singular >= _MIN_SINGULAR_VALUE))
     if count < max(least, 1):
         return None
@@ -90,7 +107,7 @@ def _above_noise(singular: np.ndarray, n_voxels: int, n_volumes: int) -> int:
 
 def _project_slab(series: np.ndarray, inside: np.ndarray, common_course: np.ndarray, courses: np.ndarray) -> dict:
     filters = courses / np.square(courses).sum(axis=1, keepdims=True)
-    maps = filters @ (_centred(series, inside) - common_course[:, None])
+    maps = np.hstack([filters @ (block - common_course[:, None]) for block in _centred_blocks(series, inside)])
     return {"inside": inside, "maps": maps, "common_course": common_course, "courses": courses}
 
 
